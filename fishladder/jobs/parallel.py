@@ -1,0 +1,19 @@
+"""Running independent writes side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Submit Spark actions at once, so that small ones fill the cores that a large one leaves idle.
+
+    Waits for all of them and raises the first failure.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        for outcome in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            outcome.result()
