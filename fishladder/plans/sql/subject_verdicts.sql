@@ -5,6 +5,6 @@ SELECT *, CASE
 END AS verdict
 FROM (
     SELECT DISTINCT tag, species, capture_ts,
-        nullif(fork_length, 'nan'::DOUBLE) AS fork_length, nullif(weight, 'nan'::DOUBLE) AS weight
+        if(isnan(fork_length), NULL, fork_length) AS fork_length, if(isnan(weight), NULL, weight) AS weight
     FROM subjects
 )

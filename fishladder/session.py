@@ -10,6 +10,10 @@ DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column expression slows planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The queries share most of their stages. These let them share the compiled code as well.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -143,3 +144,9 @@ def assert_matches_sql(result: DataFrame, study_dir: str, statement: str) -> Non
     columns, rows = run_sql(study_dir, statement)
     assert result.dtypes == columns, f"\nfound  {result.dtypes}\nwanted {columns}"
     assert_same_rows(rows_of(result), rows)
+
+
+def check_together(checks: Mapping[str, Callable[[], object]]) -> dict[str, Future]:
+    """Run independent checks side by side; one small Spark job leaves most cores idle."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(check) for name, check in checks.items()}
