@@ -90,7 +90,7 @@ def repeatability(ascents: DataFrame) -> DataFrame:
     varies = F.min("least") < F.max("most")
     between = F.greatest(F.sum(n * mean**2) - F.sum(n * mean) ** 2 / n_ascents, F.lit(0.0))
     ms_between = F.try_divide(F.when(varies, between).otherwise(0.0), n_fish - 1)
-    ms_within = F.sum(n * F.col("variance")) / (n_ascents - n_fish)
+    ms_within = F.when(varies, F.sum(n * F.col("variance"))).otherwise(0.0) / (n_ascents - n_fish)
     typical_n = F.try_divide(n_ascents - F.sum(n * n) / n_ascents, n_fish - 1)
     return (
         fish.groupBy("species", "flow")

@@ -26,8 +26,8 @@ def unknown_tags(rows: DataFrame, excluded_tags: DataFrame, register: DataFrame)
     seen = rows.groupBy("tag").agg(
         F.count("*").alias("n_reads"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
-    unknown = exclude_tags(exclude_tags(seen, excluded_tags), register)
     registered = register.select(F.col("tag").alias("candidate")).distinct()
+    unknown = exclude_tags(exclude_tags(seen, excluded_tags), registered.toDF("tag"))
     n_candidates = F.count("candidate")
     return (
         unknown.withColumn("pattern", F.explode_outer(_one_digit_blanked("tag")))

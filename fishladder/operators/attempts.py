@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from fishladder.functions.clock import seconds_between, to_micros
 from fishladder.operators.sessions import number_runs, sessionize
-from fishladder.operators.slots import (
-    apply_drop_rule,
-    at_first_read,
-    at_peak,
-    condense_with_drop_rule,
-    merge_stretches,
-    with_slot,
-)
+from fishladder.operators.slots import apply_drop_rule, at_peak, condense_with_drop_rule, merge_slots, with_slot
 
 _FROM_PEAK = ("flow", "trial_date", "trial_start", "trial_stop", "risk_origin")
 
@@ -40,9 +33,9 @@ def summarize_attempts(kept_slots: DataFrame) -> DataFrame:
     """
 
     def first_known(name: str) -> Column:
-        return F.min_by(name, F.when(F.col(name).isNotNull(), F.col("slot"))).alias(name)
+        return F.expr(f"min_by({name}, slot) FILTER (WHERE {name} IS NOT NULL) AS {name}")
 
-    merged = merge_stretches(
+    merged = merge_slots(
         kept_slots,
         ["tag", "presence"],
         F.max("category").alias("category"),
@@ -97,7 +90,7 @@ def best_attempts(attempts: DataFrame) -> DataFrame:
 def plain_runs(slots: DataFrame, gap_s: float) -> DataFrame:
     """Attempts by the gap rule alone, from slots that carry their ``source_file``."""
     numbered = number_runs(slots, to_micros(gap_s))
-    return merge_stretches(numbered, ["tag", "run"], at_first_read("source_file").alias("source_file")).select(
+    return merge_slots(numbered, ["tag", "run"], F.min_by("source_file", "slot").alias("source_file")).select(
         "tag",
         "run",
         F.col("first_ts").alias("run_start"),

@@ -95,7 +95,9 @@ def fill_forward(slots: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def find_presences(slots: DataFrame, calendar: DataFrame, config: StudyConfig) -> DataFrame:
     """Place slots in their own periods and number presences under the study's stitch rules."""
-    return sessionize(assign_periods(slots, calendar, at="first_ts"), config.gap_s, stitch_rule(config))
+    # Slots are brought to their tag's task before the period's columns make them wider.
+    placed = assign_periods(slots.repartition("tag"), calendar, at="first_ts")
+    return sessionize(placed, config.gap_s, stitch_rule(config))
 
 
 def label_presences(slots: DataFrame, calendar: DataFrame, config: StudyConfig) -> DataFrame:
@@ -125,3 +127,13 @@ def attach_category(presences: DataFrame, trial_flows: Sequence[str]) -> DataFra
             "configuration_changed": ~F.col("configuration").eqNullSafe(F.col("first_configuration")),
         }
     )
+
+
+def mark_excluded_pairs(slots: DataFrame, excluded_pairs: DataFrame) -> DataFrame:
+    """Add ``excluded_pair``: whether the fish is to be left out under the slot's configuration.
+
+    The join is on the tag alone, so that slots stay where they are even if the list is large.
+    """
+    layouts = excluded_pairs.groupBy("tag").agg(F.collect_set("configuration").alias("layouts"))
+    listed = is_true("array_contains(layouts, configuration)")
+    return slots.join(layouts, "tag", "left").withColumn("excluded_pair", listed).drop("layouts")

@@ -13,13 +13,14 @@ columns in ``STRETCH_COLUMNS`` and can be merged in any order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fishladder.functions.clock import MINUTE_US, epoch_micros, to_micros
-from fishladder.functions.numbers import floor_to, is_true
+from fishladder.functions.numbers import as_column, floor_to, is_true
 from fishladder.operators.reads import LOAD
 
 STRETCH_COLUMNS = (
@@ -31,7 +32,6 @@ STRETCH_COLUMNS = (
 )
 
 # A read's offset in its slot shares one 64-bit sort key with a 32-bit value.
-_HALF_BITS = 32
 _MAX_SLOT_US = 30 * MINUTE_US
 
 
@@ -57,65 +57,49 @@ def with_slot(reads: DataFrame, gap_s: float, cuts: DataFrame | None = None) ->
 def condense(slotted: DataFrame, split_by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """Summarise the output of :func:`with_slot` as one stretch per tag and slot.
 
+    Picking first and last reads by struct keys would make Spark sort all reads. With 64-bit keys it
+    hashes them, which is three times as fast. Such a key has room for only half of ``seq``, so reads
+    are merged by the low half first, and the few rows that remain by the high half.
+
     Args:
         split_by: Columns that get a stretch of their own per value within a slot.
         carry: Columns whose value on the first read is kept.
     """
     keys = ["tag", "slot", *split_by]
-    load = [LOAD] if LOAD in slotted.columns else []
-    offset = F.col("clock_us") - F.col("slot")
-    height = F.shiftleft(F.col("antenna").cast("bigint"), _HALF_BITS)
-    # Struct keys would make Spark sort the reads. With plain integers it hashes them, which is
-    # three times as fast. What does not fit the integer goes into the grouping and is merged below.
-    order = F.shiftleft(offset, _HALF_BITS) + F.col("seq").bitwiseAND(2**_HALF_BITS - 1)
-
-    def full_seq(seq: Column) -> Column:
-        return F.struct(LOAD, seq.alias("seq")) if load else seq
-
-    parts = slotted.groupBy(*keys, *carry, *load, F.shiftright("seq", _HALF_BITS)).agg(
-        F.min("ts").alias("first_ts"),
-        full_seq(F.min_by("seq", order)).alias("first_seq"),
-        F.min_by("antenna", order).alias("first_antenna"),
-        F.max("ts").alias("last_ts"),
-        full_seq(F.max_by("seq", order)).alias("last_seq"),
-        F.max_by("antenna", order).alias("last_antenna"),
-        F.min("antenna").alias("min_antenna"),
-        F.min_by("ts", height + offset).alias("low_ts"),
-        F.max("antenna").alias("max_antenna"),
-        F.max_by("ts", height - offset).alias("peak_ts"),
-        F.count("*").alias("n_reads"),
+    has_load = LOAD in slotted.columns
+    unpackable = [LOAD, *carry] if has_load else carry
+    seq = f"struct({LOAD}, seq)" if has_load else "seq"
+    singles = slotted.selectExpr(
+        *keys,
+        *unpackable,
+        *(f"ts AS {point}_ts" for point in ("first", "last", "low", "peak")),
+        *(f"antenna AS {point}_antenna" for point in ("first", "last", "min", "max")),
+        *(f"{seq} AS {point}_seq" for point in ("first", "last")),
+        "1 AS n_reads",
+        "clock_us - slot AS offset_us",
+        "shiftright(seq, 32) AS seq_high",
+        "seq & 4294967295 AS seq_low",
     )
-    return merge_stretches(parts, keys, *(at_first_read(name).alias(name) for name in carry))
+    parts = _merge(singles, [*keys, *unpackable, "seq_high"], _packed_ranks(lambda _: F.col("offset_us"), "seq_low"))
+    if unpackable:
+        first = _general_ranks().first
+        return merge_stretches(parts, keys, *(F.min_by(name, first).alias(name) for name in carry))
+    return _merge(parts, keys, _packed_ranks(lambda ts: epoch_micros(ts) - F.col("slot"), "seq_high"))
 
 
 def merge_stretches(stretches: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Merge the stretches that share ``keys`` into one, computing further ``aggregates`` alongside."""
-    first = F.min(F.struct("first_ts", "first_seq", "first_antenna"))
-    last = F.max(F.struct("last_ts", "last_seq", "last_antenna"))
-    return stretches.groupBy(*keys).agg(
-        F.min("first_ts").alias("first_ts"),
-        first["first_seq"].alias("first_seq"),
-        first["first_antenna"].alias("first_antenna"),
-        F.max("last_ts").alias("last_ts"),
-        last["last_seq"].alias("last_seq"),
-        last["last_antenna"].alias("last_antenna"),
-        F.min("min_antenna").alias("min_antenna"),
-        F.min(F.struct("min_antenna", "low_ts"))["low_ts"].alias("low_ts"),
-        F.max("max_antenna").alias("max_antenna"),
-        at_peak("peak_ts").alias("peak_ts"),
-        F.sum("n_reads").alias("n_reads"),
-        *aggregates,
-    )
+    return _merge(stretches, keys, _general_ranks(), *aggregates)
 
 
-def at_first_read(value: Column | str) -> Column:
-    """Aggregate: ``value`` on the stretch that holds the very first read."""
-    return F.min_by(value, F.struct("first_ts", "first_seq"))
+def merge_slots(slots: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """:func:`merge_stretches` for different slots, which need no ``seq`` to be put in order."""
+    return _merge(slots, keys, _general_ranks()._replace(first="slot", last="slot"), *aggregates)
 
 
 def at_peak(value: Column | str) -> Column:
     """Aggregate: ``value`` on the stretch that first reaches the highest antenna."""
-    return F.min_by(value, F.struct(F.bitwise_not("max_antenna"), "peak_ts"))
+    return F.min_by(value, _general_ranks().peak)
 
 
 def condense_with_drop_rule(slotted: DataFrame, drop_when: Column | str) -> DataFrame:
@@ -138,3 +122,50 @@ def apply_drop_rule(presences: DataFrame) -> DataFrame:
         .withColumns(summary | {"stitched": F.col("stitched") & first_is_spared})
         .drop("spared")
     )
+
+
+class _Ranks(NamedTuple):
+    """Sort keys that pick a stretch: the greatest for ``last``, and the least for the others."""
+
+    first: Column | str
+    last: Column | str
+    low: Column
+    peak: Column
+
+
+def _general_ranks() -> _Ranks:
+    return _Ranks(
+        first=F.expr("struct(first_ts, first_seq)"),
+        last=F.expr("struct(last_ts, last_seq)"),
+        low=F.expr("struct(min_antenna, low_ts)"),
+        peak=F.expr("struct(~max_antenna, peak_ts)"),
+    )
+
+
+def _packed_ranks(offset_of: Callable[[str], Column], seq_half: str) -> _Ranks:
+    """The same order within one slot, with the two parts of each key packed into one integer."""
+    half = F.col(seq_half)
+    return _Ranks(
+        first=F.shiftleft(offset_of("first_ts"), 32) + half,
+        last=F.shiftleft(offset_of("last_ts"), 32) + half,
+        low=F.expr("shiftleft(bigint(min_antenna), 32)") + offset_of("low_ts"),
+        peak=F.expr("shiftleft(bigint(~max_antenna), 32)") + offset_of("peak_ts"),
+    )
+
+
+def _merge(stretches: DataFrame, keys: Sequence[str], ranks: _Ranks, *aggregates: Column) -> DataFrame:
+    summary = (
+        "min(first_ts) AS first_ts",
+        "min_by(first_seq, first_rank) AS first_seq",
+        "min_by(first_antenna, first_rank) AS first_antenna",
+        "max(last_ts) AS last_ts",
+        "max_by(last_seq, last_rank) AS last_seq",
+        "max_by(last_antenna, last_rank) AS last_antenna",
+        "min(min_antenna) AS min_antenna",
+        "min_by(low_ts, low_rank) AS low_ts",
+        "max(max_antenna) AS max_antenna",
+        "min_by(peak_ts, peak_rank) AS peak_ts",
+        "sum(n_reads) AS n_reads",
+    )
+    ranked = stretches.withColumns({f"{name}_rank": as_column(rank) for name, rank in ranks._asdict().items()})
+    return ranked.groupBy(*keys).agg(*map(F.expr, summary), *aggregates)

@@ -4,6 +4,8 @@ The statements go read by read with ordinary windows and ignore scale, which mak
 independent check on the Spark plans. Each file is one SELECT. A first line such as
 ``-- uses: reads, full_calendar`` names the files that it builds on. An entry ``name=other`` there
 lets another file stand in for ``name`` in all of them.
+
+NaN is recognised by its text, as DuckDB takes Parquet statistics to prove that there is none.
 """
 
 from __future__ import annotations

@@ -3,4 +3,4 @@ SELECT *, CASE
     WHEN count(*) OVER (PARTITION BY antenna) > 1 THEN 'conflict'
     ELSE 'accepted'
 END AS verdict
-FROM (SELECT DISTINCT antenna, if(isnan(distance), NULL, distance) AS distance FROM antennas)
+FROM (SELECT DISTINCT antenna, if(distance::VARCHAR LIKE '%nan', NULL, distance) AS distance FROM antennas)

@@ -1,5 +1,5 @@
 WITH entries AS (
-    SELECT DISTINCT * REPLACE (if(isnan(temp), NULL, temp) AS temp) FROM periods
+    SELECT DISTINCT * REPLACE (if(temp::VARCHAR LIKE '%nan', NULL, temp) AS temp) FROM periods
 ), checked AS (
     SELECT *, CASE
         WHEN calendar IS NULL OR trial IS NULL THEN 'null_key'

@@ -5,6 +5,7 @@ SELECT *, CASE
 END AS verdict
 FROM (
     SELECT DISTINCT tag, species, capture_ts,
-        if(isnan(fork_length), NULL, fork_length) AS fork_length, if(isnan(weight), NULL, weight) AS weight
+        if(fork_length::VARCHAR LIKE '%nan', NULL, fork_length) AS fork_length,
+        if(weight::VARCHAR LIKE '%nan', NULL, weight) AS weight
     FROM subjects
 )

@@ -50,4 +50,4 @@ SHEET_KEYS: dict[str, tuple[str, ...]] = {
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Spell column names and types as a Spark schema string."""
-    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

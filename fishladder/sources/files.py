@@ -6,6 +6,7 @@ They go through the session's Hadoop file system, so they work wherever Spark ca
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -35,25 +36,37 @@ class SharedPath:
         entries = self._fs.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
+    def parquet_columns(self) -> list[str] | None:
+        """The columns of the Parquet table here, from one footer and its folder names; None if empty.
+
+        Asking Spark would list all files once more and run a job.
+        """
+        root = self._fs.makeQualified(self._path).toString()
+        files = self._fs.listFiles(self._path, True)
+        while files.hasNext():
+            file = files.next().getPath()
+            folders = file.toString().removeprefix(root).split("/")
+            if not any(name.startswith(("_", ".")) for name in folders):
+                parquet = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+                with closing(parquet.open(self._fs.getConf(), file)) as reader:
+                    schema = reader.getFileMetaData().getSchema()
+                stored = [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+                return stored + [name.partition("=")[0] for name in folders if "=" in name]
+        return None
+
     def make_folder(self) -> None:
         """Create this folder and its parents."""
         self._fs.mkdirs(self._path)
 
     def read_text(self) -> str:
         """The content of a small file."""
-        stream = self._fs.open(self._path)
-        try:
+        with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, text: str) -> None:
         """Create a small file that others see either whole or not at all."""
         draft = SharedPath(self._spark, f"{self._path.getParent().toString()}/_{uuid.uuid4().hex}")
-        stream = self._fs.create(draft._path, False)
-        try:
+        with closing(self._fs.create(draft._path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(self.uri())

@@ -9,9 +9,9 @@ the study differs from the defaults of :class:`fishladder.config.StudyConfig`.
 from __future__ import annotations
 
 import tomllib
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fishladder.schemas import TABLES, ddl
 from fishladder.sources.downloads import scan_logs
@@ -21,6 +21,8 @@ from fishladder.sources.scratch import small_table
 # A study without these excludes nothing.
 OPTIONAL_TABLES = ("excluded_tags", "excluded_pairs")
 
+_CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+
 
 class StudyFolder:
     """Reads a study's tables with their declared schemas."""
@@ -79,18 +81,15 @@ class StudyFolder:
                 return small_table(self.spark, [], ddl(columns))
             raise FileNotFoundError(f"{self.path} has neither {table}.parquet nor {table}.csv")
         if path.endswith(".csv"):
-            stored = self.spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-        else:
-            stored = self.spark.read.parquet(path)
-        found = dict(stored.dtypes)
-        missing = [name for name in columns if name not in found]
-        if missing:
-            raise ValueError(f"{path} lacks the column(s) {', '.join(missing)}")
-        return stored.select(*(name if found[name] == kind else _strictly(name, kind) for name, kind in columns.items()))
-
-
-def _strictly(name: str, kind: str) -> Column:
-    """Convert a column, naming it and the offending value if that is not possible."""
-    value, converted = F.col(name), F.col(name).try_cast(kind)
-    complaint = F.concat(F.lit(f"column {name} needs a {kind} but holds "), value.cast("string"))
-    return F.when(value.isNotNull() & converted.isNull(), F.raise_error(complaint)).otherwise(converted).alias(name)
+            header = self.spark.read.csv(path, **_CSV_OPTIONS).columns
+            _check_columns(path, header, columns)
+            in_file_order = ddl({name: columns.get(name, "string") for name in header})
+            return self.spark.read.schema(in_file_order).csv(path, **_CSV_OPTIONS).select(*columns)
+        _check_columns(path, SharedPath(self.spark, path).parquet_columns() or columns, columns)
+        return self.spark.read.schema(ddl(columns)).parquet(path)
+
+
+def _check_columns(path: str, found: Collection[str], declared: Collection[str]) -> None:
+    missing = [name for name in declared if name not in found]
+    if missing:
+        raise ValueError(f"{path} lacks the column(s) {', '.join(missing)}")

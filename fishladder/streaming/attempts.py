@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fishladder.functions.clock import to_micros
 from fishladder.operators.sessions import find_presences, merge_runs
-from fishladder.operators.slots import merge_stretches
+from fishladder.operators.slots import merge_slots, merge_stretches
 from fishladder.sources.scratch import checkpoint
 from fishladder.streaming.base import LiveTable
 
@@ -45,7 +45,7 @@ class LivePresences(LiveTable):
         touched = self.remember(self.study_of(batch).slots, label).select("tag").distinct()
         slots = merge_stretches(self.history.read().join(touched, "tag", "left_semi"), ["tag", "slot"])
         numbered = find_presences(slots, self.study.calendar(), self.study.config)
-        presences = merge_stretches(numbered, ["tag", "presence"], F.count_if("stitched").alias("n_holds")).select(
+        presences = merge_slots(numbered, ["tag", "presence"], F.count_if("stitched").alias("n_holds")).select(
             "tag",
             F.col("first_ts").alias("presence_start"),
             F.col("last_ts").alias("presence_stop"),

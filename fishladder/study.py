@@ -20,7 +20,7 @@ from fishladder.functions.rules import KEPT, fate
 from fishladder.operators import products, risk, sessions, tracks
 from fishladder.operators.attempts import number_attempts, plain_runs, summarize_attempts
 from fishladder.operators.calendar import period_edges, select_calendar
-from fishladder.operators.reads import exclude_tags, is_complete, mark_listed
+from fishladder.operators.reads import exclude_tags, is_complete
 from fishladder.operators.sheets import accepted_rows
 from fishladder.operators.slots import apply_drop_rule, condense, condense_with_drop_rule, with_slot
 from fishladder.sources.scratch import checkpoint
@@ -161,7 +161,7 @@ class Study:
         per_calendar = []
         for calendar in dict.fromkeys(mode.calendar for mode in modes):
             if self.config.categories:
-                slots = mark_listed(self.categorised(calendar), self.table("excluded_pairs"), "excluded_pair")
+                slots = sessions.mark_excluded_pairs(self.categorised(calendar), self.table("excluded_pairs"))
             else:
                 slots = self.presences(calendar).withColumn("category", F.lit(Category.WITHIN_TRIAL))
             rulings = (

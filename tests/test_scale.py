@@ -54,6 +54,7 @@ def test_reads_are_scanned_once_and_condensed_before_any_shuffle(no_guessing, ca
 
     assert "partial_" in above_scan.rsplit("Exchange hashpartitioning", 1)[1]
     assert "IsNotNull(ts)" in scan.splitlines()[0] and "source_file" not in scan.splitlines()[0]
+    assert not re.search(r"hashpartitioning\(tag#\w+, (presence|configuration|trial_date)", plan)
     assert not re.search("NestedLoop|Cartesian|Python|SinglePartition", plan)
 
 

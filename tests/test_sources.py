@@ -55,13 +55,22 @@ def test_broken_sheets_fail_clearly(spark, tmp_path):
     folder = StudyFolder(spark, str(tmp_path))
     with pytest.raises(ValueError, match="lacks the column.*trial"):
         folder.read("roster")
-    with pytest.raises(PySparkException, match="distance needs a double but holds far"):
+    with pytest.raises(Exception, match='antennas.csv(?s:.*)"far"'):
         folder.read("antennas").collect()
     with pytest.raises(FileNotFoundError, match="periods"):
         folder.read("periods")
     assert folder.read("excluded_tags").collect() == []
 
 
+def test_parquet_tables_may_be_partitioned_but_not_incomplete(spark, tmp_path):
+    spark.sql("SELECT 1L AS tag, 11 AS trial").write.partitionBy("trial").parquet(f"{tmp_path}/roster.parquet")
+    spark.sql("SELECT 1 AS antenna").write.parquet(f"{tmp_path}/antennas.parquet")
+    folder = StudyFolder(spark, str(tmp_path))
+    assert rows_of(folder.read("roster")) == [(1, 11)]
+    with pytest.raises(ValueError, match="lacks the column.*distance"):
+        folder.read("antennas")
+
+
 def test_settings_come_from_the_study_file_and_the_caller(spark, tmp_path):
     (tmp_path / "study.toml").write_text('gap_s = 20\ntrial_flows = [80, 120]\nspecies = ["S", "T"]\n')
     config = Study.open(spark, str(tmp_path), gap_s=30).config
