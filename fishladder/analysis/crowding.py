@@ -60,23 +60,22 @@ def run_starts(runs: DataFrame) -> DataFrame:
 def following_pairs(starts: DataFrame, entry_antenna: int, within_s: float = 5) -> DataFrame:
     """How often one fish came through the entrance at most ``within_s`` behind another.
 
-    Entries meet only in cells of that length within one download, so the work follows the number
-    of pairs found and not the size of the download.
+    The distinct times of entry are paired first, within cells of that length in one download, and
+    the fish are attached afterwards. The work thus follows the number of pairs found, however
+    large a download is and however many fish enter at the same instant.
     """
     reach = to_micros(within_s)
-    entries = starts.where(F.col("first_antenna") == entry_antenna)
-    cell = floor_to("start_us", reach)
-    leaders = entries.select(
-        "source_file",
-        F.explode(F.array(cell, cell + reach)).alias("cell"),
-        F.col("tag").alias("leader_tag"),
-        F.col("start_us").alias("leader_us"),
-    )
-    followers = entries.select("source_file", cell.alias("cell"), F.col("tag").alias("follower_tag"), "start_us")
+    entries = starts.where(F.col("first_antenna") == entry_antenna).select("source_file", "start_us", "tag")
+    instants = entries.drop("tag").distinct().withColumn("cell", floor_to("start_us", reach))
     lag_us = F.col("start_us") - F.col("leader_us")
     return (
-        leaders.join(followers, ["source_file", "cell"])
-        .where(lag_us.between(1, reach) & (F.col("leader_tag") != F.col("follower_tag")))
+        instants.withColumnRenamed("start_us", "leader_us")
+        .withColumn("cell", F.explode(F.array("cell", F.col("cell") + reach)))
+        .join(instants, ["source_file", "cell"])
+        .where(lag_us.between(1, reach))
+        .join(entries.toDF("source_file", "leader_us", "leader_tag"), ["source_file", "leader_us"])
+        .join(entries.toDF("source_file", "start_us", "follower_tag"), ["source_file", "start_us"])
+        .where(F.col("leader_tag") != F.col("follower_tag"))
         .groupBy("leader_tag", "follower_tag")
         .agg(
             F.count("*").alias("n_follows"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fishladder.operators.blocks import earlier, throughout
+from fishladder.operators.calendar import assign_periods
 from fishladder.operators.reads import is_complete, mark_listed
 from fishladder.sources.scratch import checkpoint
 
@@ -34,7 +35,9 @@ def holding_episodes(presences: DataFrame) -> DataFrame:
     )
 
 
-def read_attrition(detections: DataFrame, excluded_tags: DataFrame, fates: DataFrame, modes: Sequence[str]) -> DataFrame:
+def read_attrition(
+    detections: DataFrame, excluded_tags: DataFrame, fates: DataFrame, modes: Sequence[str]
+) -> DataFrame:
     """Rows and tags per mode and fate: those lost before any rule, and the ``fates`` of the rest."""
     per_tag = detections.groupBy("tag", is_complete().alias("complete")).agg(F.count("*").alias("n_reads"))
     early_fate = F.when(~F.col("complete"), "incomplete").when(F.col("excluded"), "excluded_tag")
@@ -50,6 +53,26 @@ def read_attrition(detections: DataFrame, excluded_tags: DataFrame, fates: DataF
     )
 
 
+def calendar_holes(slots: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The stretches between successive accepted periods that hold reads, with how many.
+
+    A busy hole is mostly a trial whose row was rejected or never entered.
+    """
+    timeline = Window.orderBy("trial_start")
+    holes = calendar.select(
+        F.col("trial").alias("after_trial"),
+        F.lead("trial").over(timeline).alias("before_trial"),
+        F.col("trial_stop").alias("hole_start"),
+        F.lead("trial_start").over(timeline).alias("hole_stop"),
+    ).where(F.col("hole_start") < F.col("hole_stop"))
+    as_periods = holes.withColumns({"trial_start": F.col("hole_start"), "trial_stop": F.col("hole_stop")})
+    return (
+        assign_periods(slots, as_periods, at="first_ts", how="inner")
+        .groupBy(*holes.columns)
+        .agg(F.sum("n_reads").alias("n_reads"), F.count_distinct("tag").alias("n_tags"))
+    )
+
+
 def compare_calendars(full_attempts: DataFrame, two_hour_attempts: DataFrame) -> DataFrame:
     """Each fish's attempts and furthest antenna per trial, under both calendars side by side."""
 

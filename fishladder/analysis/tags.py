@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fishladder.functions.clock import MINUTE_US, epoch_micros
-from fishladder.functions.log_format import TAG_DIGITS, tag_text
+from fishladder.functions.clock import MINUTE_US, SECOND_US, epoch_micros, from_epoch_micros
+from fishladder.functions.log_format import TAG_DIGITS, reader_of, tag_text
 from fishladder.functions.numbers import floor_to
 from fishladder.operators.reads import exclude_tags, mark_listed
 from fishladder.sources.scratch import checkpoint
@@ -71,6 +71,23 @@ def parked_tags(rows: DataFrame, excluded_tags: DataFrame, min_reads: int = 200)
     )
 
 
+def cloned_tags(rows: DataFrame) -> DataFrame:
+    """Tags that two or more readers saw within one clock second, which no single fish can manage."""
+    n_readers = F.col("n_readers")
+    return (
+        rows.groupBy("tag", floor_to(epoch_micros("ts"), SECOND_US).alias("second"))
+        .agg(F.count_distinct(reader_of("source_file")).alias("n_readers"))
+        .where(n_readers > 1)
+        .groupBy("tag")
+        .agg(
+            F.count("*").alias("n_seconds"),
+            F.max(n_readers).alias("most_readers"),
+            from_epoch_micros(F.min("second")).alias("first_ts"),
+            from_epoch_micros(F.max("second")).alias("last_ts"),
+        )
+    )
+
+
 def dominant_tags(detections: DataFrame, excluded_tags: DataFrame, min_share: float = 0.0075) -> DataFrame:
     """Tags with about ``min_share`` of all rows or more, found in one pass and in fixed memory."""
     most = F.expr(f"approx_top_k(tag, {int(2 / min_share)}, {TRACKED_TAGS})")

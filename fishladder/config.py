@@ -70,6 +70,7 @@ class StudyConfig:
         station_holding: Whether a fish that only hid behind a baffle continues its attempt.
         hold_configurations: Baffle layouts in which fish can hide.
         hold_max_step: How many antennas from where it vanished a hidden fish may reappear.
+        fill_periods: Whether a read outside every period inherits its fish's latest period.
         categories: Whether presences are classified and filtered by the export's mode.
             If not, each one counts as lying within a trial and no read is dropped.
         stitch_when: SQL condition for further long gaps that do not open an attempt.
@@ -87,6 +88,7 @@ class StudyConfig:
     station_holding: bool = True
     hold_configurations: tuple[int, ...] = (500,)
     hold_max_step: int = 2
+    fill_periods: bool = True
     categories: bool = True
     stitch_when: str | None = None
     drop_when: str | None = None
@@ -108,6 +110,3 @@ class StudyConfig:
             raise ValueError(f"unknown setting(s) {', '.join(unknown)}")
         config = cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()})
         return replace(config, gap_s=float(config.gap_s), trial_flows=tuple(map(str, config.trial_flows)))
-
-
-DEFAULT_CONFIG = StudyConfig()

@@ -32,7 +32,7 @@ _READ = rf'^[0-9]{{1,2}},"[0-9]{{{TAG_DIGITS}}}",'
 _SERIAL = r"^[0-9]{5}(\.[0-9]{0,10})?\z"
 _MARKER_TIME = r'^[^=]*= (\d\d-\d\d-\d\d \d\d:\d\d:[0-5]\d)"\z'
 _SERIAL_ZERO = "TIMESTAMP_NTZ '1899-12-30 00:00:00'"
-_SERIAL_DECIMALS = 10
+_SERIAL_DIGITS, _SERIAL_DECIMALS = 5, 10
 # The tenth decimal of a day is 8.64 microseconds, so a hundred such ticks are a whole number.
 _HUNDRED_TICKS_US = 864
 
@@ -51,16 +51,17 @@ def line_kind(text: Column) -> Column:
 
 def read_fields(text: Column) -> tuple[Column, Column, Column]:
     """The antenna, the tag and the time's text of a line that is known to be a read."""
-    comma = F.instr(text, ",")
-    antenna = F.substring(text, 1, comma - 1).cast("int")
-    tag = F.substring(text, comma + len(',"'), TAG_DIGITS).cast("bigint")
-    return antenna, tag, F.substr(text, comma + len(',"",') + TAG_DIGITS)
+    antenna = F.substring_index(text, ",", 1)
+    tag_start = F.octet_length(antenna) + len(',"') + 1
+    tag = _ascii_slice(text, tag_start, TAG_DIGITS)
+    serial = _ascii_slice(text, tag_start + TAG_DIGITS + len('",'), F.octet_length(text))
+    return antenna.cast("int"), tag.cast("bigint"), serial
 
 
 def serial_to_timestamp(serial: Column) -> Column:
     """Convert serial days to the nearest microsecond; null if the text is not a serial time."""
-    decimals = F.rpad(F.substring(serial, 7, _SERIAL_DECIMALS), _SERIAL_DECIMALS, "0")
-    ticks = F.concat(F.substring(serial, 1, 5), decimals).cast("bigint")
+    digits = F.concat(F.replace(serial, F.lit(".")), F.lit("0" * _SERIAL_DECIMALS))
+    ticks = _ascii_slice(digits, 1, _SERIAL_DIGITS + _SERIAL_DECIMALS).cast("bigint")
     micros = whole_div(ticks * _HUNDRED_TICKS_US + 50, 100)
     return F.when(serial.rlike(_SERIAL), add_micros(_SERIAL_ZERO, micros))
 
@@ -103,3 +104,8 @@ def read_line(antenna: Column | str, tag: Column | str, ts: Column | str) -> Col
 def reader_of(source_file: Column | str) -> Column:
     """The reader that made a download: its file name up to the first underscore."""
     return F.substring_index(source_file, "_", 1)
+
+
+def _ascii_slice(text: Column, start: Column | int, length: Column | int) -> Column:
+    """A substring by byte positions, which spares Spark counting characters."""
+    return F.substring(text.cast("binary"), start, length).cast("string")

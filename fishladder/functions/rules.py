@@ -53,8 +53,10 @@ def classify_presence(first_flow: Column, last_flow: Column, trial_flows: Sequen
     )
 
 
-def fate(mode: Mode) -> Column:
+def fate(mode: Mode, config: StudyConfig) -> Column:
     """The first reason for which ``mode`` drops a categorised read, or ``KEPT``."""
+    if not config.categories:
+        return F.lit(KEPT)
     category, flow = F.col("category"), F.col("flow")
     reason = (
         F.when(F.col("configuration_changed"), "configuration_changed")

@@ -48,8 +48,8 @@ class Archive:
         touched = checkpoint(arriving.unionByName(superseded).select("tag").distinct())
 
         merged = _study_of(stored.join(files, "source_file", "left_anti").unionByName(arriving), study)
-        merged.restrict_to(touched)
-        self.attempts.upsert(merged.attempts(), keys=touched)
+        affected = merged.with_slots(merged.slots.join(touched, "tag", "left_semi"))
+        self.attempts.upsert(affected.attempts(), keys=touched)
         self.merge(clean_reads)
 
 
@@ -81,10 +81,11 @@ def with_change_kind(after: DataFrame, before: DataFrame, key: list[str]) -> Dat
 
 
 def _archive_rows(reads: DataFrame, read_no: str, origin: str) -> DataFrame:
-    return reads.select("source_file", F.col(read_no).alias("read_no"), "tag", "antenna", "ts", F.lit(origin).alias("origin"))
+    numbered = reads.select("source_file", F.col(read_no).alias("read_no"), "tag", "antenna", "ts")
+    return numbered.withColumn("origin", F.lit(origin))
 
 
 def _study_of(archive_rows: DataFrame, study: Study) -> Study:
     """At equal times, seeded reads come first in their own order, then downloads by name and line."""
     order = {LOAD: F.when(F.col("origin") == "log", F.col("source_file")), "seq": F.col("read_no")}
-    return Study(study.folder, study.config, archive_rows.withColumns(order))
+    return study.with_rows(archive_rows.withColumns(order))

@@ -102,7 +102,7 @@ def run_study(
     digest = _digest(study)
     slots = StoredTable(spark, f"{output_dir}/slots")
     _prepare(study, slots, f"{output_dir}/quarantine", digest)
-    study.slots = slots.read()
+    study = study.with_slots(slots.read())
 
     label = f"{digest}-{file_format}"
     for mode, table in exports.items():
@@ -126,7 +126,7 @@ def describe_exports(exports: Mapping[str, StoredTable]) -> DataFrame:
         )
         for name, table in exports.items()
     )
-    return reduce(lambda left, right: left.unionByName(right), descriptions)
+    return reduce(DataFrame.unionByName, descriptions)
 
 
 def _prepare(study: Study, slots: StoredTable, quarantine_dir: str, digest: str) -> None:
@@ -137,7 +137,7 @@ def _prepare(study: Study, slots: StoredTable, quarantine_dir: str, digest: str)
         if slots.last_label() == lines.last_label() == digest:
             return
         downloads = Downloads.parse(study.folder.log_lines())
-        logged = Study(study.folder, study.config, in_download_order(downloads.reads()))
+        logged = study.with_rows(in_download_order(downloads.reads()))
         run_together(
             study.spark,
             lambda: slots.replace(logged.slots, digest),

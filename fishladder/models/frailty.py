@@ -74,9 +74,9 @@ def mixed_effects_model(waits: DataFrame, terms: dict[str, Column]) -> DataFrame
     known += [("variance", "fish", None, parameters.fish_variance, None)]
     known += [("variance", "trial", None, parameters.trial_variance, None)]
     known += [("random", "trial", trial, *results[index - len(trials)].tolist()) for index, trial in enumerate(trials)]
-    fish_effects = fish.mapInArrow(partial(_fish_effects, parameters), "level bigint, estimate double, std_error double")
+    effects = fish.mapInArrow(partial(_fish_effects, parameters), "level bigint, estimate double, std_error double")
     labels = {"component": F.lit("random"), "term": F.lit("fish")}
-    return small_table(spark, known, SCHEMA).unionByName(fish_effects.withColumns(labels))
+    return small_table(spark, known, SCHEMA).unionByName(effects.withColumns(labels))
 
 
 def _knots(rows: DataFrame) -> list[int]:

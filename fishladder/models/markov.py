@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from fishladder.operators.tracks import direction_of
 from fishladder.sources.scratch import collect_bounded, small_table
 
 # A hundred antennas, all that the log format allows, give at most 30,000 kinds of move.
@@ -20,18 +21,29 @@ def count_moves(visits: DataFrame) -> DataFrame:
     Every visit is filed under its own number and that of the visit before, so successive visits
     meet in groups of two and no run has to be sorted.
     """
+    is_own = F.col("back") == 0
+    antenna, next_antenna = F.col("antenna"), F.col("next_antenna")
+    came_up = F.when(F.col("visit") > 1, F.col("direction") == "up")
 
-    def state_where(role: int) -> Column:
-        fields = (F.max(F.when(F.col("back") == role, F.col(name))).alias(name) for name in ("antenna", "direction"))
-        return F.when(F.bool_or(F.col("back") == role), F.struct(*fields))
+    def state(at: Column, climbed: Column) -> Column:
+        return F.struct(at.alias("antenna"), direction_of(climbed).alias("direction"))
 
     return (
         visits.withColumn("back", F.explode(F.lit([0, 1])))
         .where(F.col("visit") > F.col("back"))
         .groupBy("tag", "run", F.col("visit") - F.col("back"))
-        .agg(state_where(0).alias("state"), state_where(1).alias("successor"))
-        .groupBy("state", "successor")
+        .agg(
+            F.max(F.when(is_own, antenna)).alias("antenna"),
+            F.max(F.when(is_own, came_up)).alias("came_up"),
+            F.max(F.when(~is_own, antenna)).alias("next_antenna"),
+        )
+        .groupBy("antenna", "came_up", "next_antenna")
         .count()
+        .select(
+            state(antenna, F.col("came_up")).alias("state"),
+            F.when(next_antenna.isNotNull(), state(next_antenna, next_antenna > antenna)).alias("successor"),
+            "count",
+        )
     )
 
 

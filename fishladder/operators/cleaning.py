@@ -41,11 +41,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ts = F.when(_is_read(), log_format.serial_to_timestamp(F.col("serial"))).when(
         F.col("kind").isin("start", "end"), log_format.marker_timestamp(text)
     )
+    # Spark cannot push a filter through a generator. Without one it would copy the whole parse
+    # into every later condition on these columns.
+    once = F.inline(F.array(F.struct("kind", "antenna", "tag", ts.alias("ts"))))
     return (
         lines.withColumn("text", F.btrim("line", F.lit(" \t\r")))
         .withColumn("kind", log_format.line_kind(text))
         .withColumns({name: F.when(_is_read(), field) for name, field in fields.items()})
-        .select(*lines.columns, "kind", "antenna", "tag", ts.alias("ts"))
+        .select(*lines.columns, once)
     )
 
 

@@ -105,7 +105,8 @@ def label_presences(slots: DataFrame, calendar: DataFrame, config: StudyConfig)
 
     Filling comes second so that a fish read outside every period is never taken to be hiding.
     """
-    return fill_forward(find_presences(slots, calendar, config), PERIOD_COLUMNS)
+    presences = find_presences(slots, calendar, config)
+    return fill_forward(presences, PERIOD_COLUMNS) if config.fill_periods else presences
 
 
 def attach_category(presences: DataFrame, trial_flows: Sequence[str]) -> DataFrame:

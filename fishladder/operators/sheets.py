@@ -51,7 +51,7 @@ def judge_sheets(sheets: Mapping[str, DataFrame]) -> DataFrame:
         )
         for sheet, rows in sheets.items()
     )
-    return reduce(lambda left, right: left.unionByName(right), judged)
+    return reduce(DataFrame.unionByName, judged)
 
 
 def _without_nan(sheet: str, rows: DataFrame) -> DataFrame:

@@ -68,19 +68,20 @@ def condense(slotted: DataFrame, split_by: Sequence[str] = (), carry: Sequence[s
     keys = ["tag", "slot", *split_by]
     has_load = LOAD in slotted.columns
     unpackable = [LOAD, *carry] if has_load else carry
-    seq = f"struct({LOAD}, seq)" if has_load else "seq"
     singles = slotted.selectExpr(
         *keys,
         *unpackable,
         *(f"ts AS {point}_ts" for point in ("first", "last", "low", "peak")),
         *(f"antenna AS {point}_antenna" for point in ("first", "last", "min", "max")),
-        *(f"{seq} AS {point}_seq" for point in ("first", "last")),
+        *(f"seq AS {point}_seq" for point in ("first", "last")),
         "1 AS n_reads",
         "clock_us - slot AS offset_us",
         "shiftright(seq, 32) AS seq_high",
         "seq & 4294967295 AS seq_low",
     )
     parts = _merge(singles, [*keys, *unpackable, "seq_high"], _packed_ranks(lambda _: F.col("offset_us"), "seq_low"))
+    if has_load:
+        parts = parts.withColumns({name: F.struct(LOAD, name) for name in ("first_seq", "last_seq")})
     if unpackable:
         first = _general_ranks().first
         return merge_stretches(parts, keys, *(F.min_by(name, first).alias(name) for name in carry))

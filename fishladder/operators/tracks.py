@@ -3,7 +3,7 @@
 These need every read in order, so summaries of slots are not enough. To keep any tag, minute or
 pile of copies from filling one task, a tag's reads are ordered in blocks. A block ends every
 minute and at each quantile of the reads' times. An instant that is itself a quantile, as one with
-very many copies must be, is split further by ``seq``.
+very many copies must be, is split further by ``seq``, which here must be unique across downloads.
 """
 
 from __future__ import annotations
@@ -78,7 +78,6 @@ def antenna_visits(steps: DataFrame, gap_s: float) -> DataFrame:
     """
     pieces = checkpoint(_visit_pieces(steps, gap_s))
     continued = F.when(F.col("new_runs") == 0, F.col("visits_before")).otherwise(0)
-    climb = F.max("climb")
     return (
         pieces.join(_counts_before(pieces), ["tag", *_BLOCK])
         .groupBy(
@@ -92,11 +91,16 @@ def antenna_visits(steps: DataFrame, gap_s: float) -> DataFrame:
             F.max("leave_ts").alias("leave_ts"),
             seconds_between(F.min("arrive_ts"), F.max("leave_ts")).alias("residence_s"),
             F.sum("n_reads").alias("n_reads"),
-            F.when(climb.isNull(), "first").when(climb, "up").otherwise("down").alias("direction"),
+            direction_of(F.max("climb")).alias("direction"),
         )
     )
 
 
+def direction_of(climbed: Column) -> Column:
+    """Name the way by which a fish came to an antenna; ``climbed`` is null on a run's first visit."""
+    return F.when(climbed.isNull(), "first").when(climbed, "up").otherwise("down")
+
+
 def _visit_pieces(steps: DataFrame, gap_s: float) -> DataFrame:
     """The part of each visit that lies in one block, numbered from the start of that block.
 

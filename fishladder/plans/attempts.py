@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +32,8 @@ def assign_periods(spark: SparkSession, study_dir: str) -> DataFrame:
     row = ("seq", "tag", "ts")
     two_hour = {"trial": "two_hour_trial", "flow": "two_hour_flow"}
     in_two_hour = calendar.assign_periods(study.table("detections"), study.calendar(TWO_HOUR_CALENDAR))
-    in_both = calendar.assign_periods(in_two_hour.select(*row, *two_hour).withColumnsRenamed(two_hour), study.calendar())
+    renamed = in_two_hour.select(*row, *two_hour).withColumnsRenamed(two_hour)
+    in_both = calendar.assign_periods(renamed, study.calendar())
     return in_both.select(*row, "trial", "trial_date", "flow", "configuration", "temp", *two_hour.values())
 
 
@@ -65,8 +64,7 @@ def presence_categories(spark: SparkSession, study_dir: str) -> DataFrame:
 
 def mode_reads(spark: SparkSession, study_dir: str) -> DataFrame:
     """The reads that each export mode keeps after its exception rules."""
-    study = Study.open(spark, study_dir)
-    study.checkpoint_slots()
+    study = Study.open(spark, study_dir).condensed()
     kept = study.fates(*MODES).where(F.col("fate") == KEPT)
     return study.spread_to_reads(kept).select("mode", "seq", "tag", "presence", "category", "trial")
 
@@ -79,7 +77,9 @@ def attempt_table(spark: SparkSession, study_dir: str) -> DataFrame:
 def attempt_report(spark: SparkSession, study_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write as CSV, and return, every attempt with its distance, its wait, its fish and its trial."""
     study = Study.open(spark, study_dir)
-    report = products.attempt_report(study.attempts(), study.calendar(), study.sheet("subjects"), study.lookup("antennas"))
+    report = products.attempt_report(
+        study.attempts(), study.calendar(), study.sheet("subjects"), study.lookup("antennas")
+    )
     return write_result(report, output_dir or scratch_folder(spark, "attempt-report"), "csv")
 
 
@@ -88,6 +88,21 @@ def risk_intervals(spark: SparkSession, study_dir: str) -> DataFrame:
     return Study.open(spark, study_dir).risk_intervals().drop("start_us", "stop_us")
 
 
+def attempt_rate(spark: SparkSession, study_dir: str) -> DataFrame:
+    """The attempt-rate export of the archive: every wait with its covariates, for survival analysis."""
+    return Study.open(spark, study_dir).attempt_rate().select(*products.ATTEMPT_RATE_COLUMNS)
+
+
+def max_ascent(spark: SparkSession, study_dir: str) -> DataFrame:
+    """The maximum-ascent export of the archive: each fish's furthest attempt per two-hour trial."""
+    return Study.open(spark, study_dir).max_ascent().select(*products.MAX_ASCENT_COLUMNS)
+
+
+def video_clips(spark: SparkSession, study_dir: str) -> DataFrame:
+    """The video export of the archive: where each attempt lies in the recordings of its trial."""
+    return Study.open(spark, study_dir).video_clips().select(*products.VIDEO_COLUMNS)
+
+
 def attempt_rate_without_exceptions(
     spark: SparkSession,
     study_dir: str,
@@ -97,8 +112,7 @@ def attempt_rate_without_exceptions(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store and return the attempt-rate export of the archive with the optional rules switched off."""
-    usual = Study.open(spark, study_dir)
-    study = Study(usual.folder, replace(usual.config, station_holding=station_holding, categories=categories))
+    study = Study.open(spark, study_dir, station_holding=station_holding, categories=categories)
     return write_result(EXPORTS[ATTEMPT_RATE].rows(study), output_dir or scratch_folder(spark, "attempt-rate"))
 
 

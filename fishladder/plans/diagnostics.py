@@ -23,8 +23,7 @@ def roster_reconciliation(spark: SparkSession, study_dir: str) -> DataFrame:
 
 def read_attrition(spark: SparkSession, study_dir: str) -> DataFrame:
     """For each export mode, how many archived rows each rule drops and how many are kept."""
-    study = Study.open(spark, study_dir)
-    study.checkpoint_slots()
+    study = Study.open(spark, study_dir).condensed()
     return exceptions.read_attrition(
         study.table("detections"), study.table("excluded_tags"), study.fates(*MODES), [mode.name for mode in MODES]
     )
@@ -42,6 +41,12 @@ def parked_tags(spark: SparkSession, study_dir: str) -> DataFrame:
     return tags.parked_tags(study.complete_rows, study.table("excluded_tags"))
 
 
+def cloned_tags(spark: SparkSession, study_dir: str) -> DataFrame:
+    """Tags read in two channels at once, whose attempts therefore mix several fish."""
+    study = Study.open(spark, study_dir)
+    return study.fish_only(tags.cloned_tags(study.complete_rows))
+
+
 def approx_dominant_tags(spark: SparkSession, study_dir: str) -> DataFrame:
     """Tags that hold about a hundredth of the archive or more, and whether they are excluded."""
     study = Study.open(spark, study_dir)
@@ -50,7 +55,7 @@ def approx_dominant_tags(spark: SparkSession, study_dir: str) -> DataFrame:
 
 def approx_active_tags(spark: SparkSession, study_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of the tags per day and antenna; return estimates by day, week and season."""
-    sketches = tags.daily_tag_sketches(Study.open(spark, study_dir).reads)
+    sketches = tags.daily_tag_sketches(Study.open(spark, study_dir).reads())
     return tags.active_tags(write_result(sketches, output_dir or scratch_folder(spark, "tag-sketches")))
 
 
@@ -87,10 +92,15 @@ def station_holding_episodes(spark: SparkSession, study_dir: str) -> DataFrame:
     return exceptions.holding_episodes(Study.open(spark, study_dir).presences())
 
 
+def calendar_holes(spark: SparkSession, study_dir: str) -> DataFrame:
+    """Holes in the calendar in which fish were read, and so borrow a period from an earlier read."""
+    study = Study.open(spark, study_dir)
+    return exceptions.calendar_holes(study.slots, study.calendar())
+
+
 def calendar_sensitivity(spark: SparkSession, study_dir: str) -> DataFrame:
     """What each fish loses, in attempts and antennas, when trials are cut to two hours."""
-    study = Study.open(spark, study_dir)
-    study.checkpoint_slots()
+    study = Study.open(spark, study_dir).condensed()
     uncut = replace(MAX_ASCENT, calendar=FULL_CALENDAR)
     return exceptions.compare_calendars(study.attempts(uncut), study.attempts(MAX_ASCENT))
 

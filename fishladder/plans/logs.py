@@ -25,6 +25,11 @@ def log_manifest(spark: SparkSession, study_dir: str) -> DataFrame:
     return cleaning.describe_downloads(_parsed(spark, study_dir)).drop("footer_line_no", "last_timed_line_no")
 
 
+def clean_reads(spark: SparkSession, study_dir: str) -> DataFrame:
+    """The reads that an ingest of the downloads would store, with any repair made to their times."""
+    return Downloads.parse(StudyFolder(spark, study_dir).log_lines()).reads()
+
+
 def log_cleaning_audit(spark: SparkSession, study_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store and return the lines that cleaning drops or repairs, so that it can be checked."""
     logs = Downloads.parse(StudyFolder(spark, study_dir).log_lines())
@@ -41,7 +46,8 @@ def rewrite_clean_logs(spark: SparkSession, study_dir: str, *, output_dir: str |
 
 def garbled_bursts(spark: SparkSession, study_dir: str) -> DataFrame:
     """Stretches of garbled lines, each with the times between which reads may have been lost."""
-    return downloads.garbled_bursts(_parsed(spark, study_dir))
+    kinds = _parsed(spark, study_dir).select("source_file", "line_no", "kind", "ts")
+    return downloads.garbled_bursts(spool(kinds, "line-kinds"))
 
 
 def reader_outages(spark: SparkSession, study_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: run_reads, accepted_antennas
 WITH runs AS (
-    SELECT min(ts)::DATE AS run_date, list(antenna) FILTER (antenna IN (SELECT antenna FROM accepted_antennas)) AS seen_by
+    SELECT min(ts)::DATE AS run_date,
+        list(antenna) FILTER (antenna IN (SELECT antenna FROM accepted_antennas)) AS seen_by
     FROM run_reads
     GROUP BY tag, run
 )

@@ -11,5 +11,7 @@ WITH records AS (
     GROUP BY tag, species
 )
 SELECT *,
-    CASE WHEN n_attempts > 0 THEN rank() OVER (PARTITION BY species ORDER BY best_antenna DESC NULLS LAST) END AS species_rank
+    CASE
+        WHEN n_attempts > 0 THEN rank() OVER (PARTITION BY species ORDER BY best_antenna DESC NULLS LAST)
+    END AS species_rank
 FROM records

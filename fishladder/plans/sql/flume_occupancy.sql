@@ -1,6 +1,7 @@
 -- uses: plain_attempts
 WITH runs AS (
-    SELECT split_part(source_file, '_', 1) AS reader, run_start::DATE AS run_date, run_start, run_stop FROM plain_attempts
+    SELECT split_part(source_file, '_', 1) AS reader, run_start::DATE AS run_date, run_start, run_stop
+    FROM plain_attempts
 ), instants AS (
     SELECT *, date_diff('us', ts, lead(ts) OVER (PARTITION BY reader, run_date ORDER BY ts)) AS until_next_us
     FROM (SELECT DISTINCT reader, run_date, unnest([run_start, run_stop]) AS ts FROM runs)

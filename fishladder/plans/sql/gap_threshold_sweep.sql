@@ -5,7 +5,8 @@ WITH thresholds AS (
     SELECT *, count(*) FILTER (gap_s > threshold_s) OVER (PARTITION BY threshold_s, tag ORDER BY read_no) AS run
     FROM (SELECT *, unnest((SELECT list(threshold_s) FROM thresholds)) AS threshold_s FROM steps)
 ), runs AS (
-    SELECT threshold_s, count(*) AS n_reads, date_diff('us', min(ts), max(ts)) / 1e6 AS duration_s, max(antenna) AS height
+    SELECT threshold_s, count(*) AS n_reads,
+        date_diff('us', min(ts), max(ts)) / 1e6 AS duration_s, max(antenna) AS height
     FROM numbered
     GROUP BY threshold_s, tag, run
 )

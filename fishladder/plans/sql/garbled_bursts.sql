@@ -8,7 +8,8 @@ WITH marked AS (
     WINDOW forwards AS (PARTITION BY source_file ORDER BY line_no),
         backwards AS (PARTITION BY source_file ORDER BY line_no DESC)
 )
-SELECT source_file, min(line_no) AS first_line_no, max(line_no) AS last_line_no, count(*) AS n_lines, ts_before, ts_after
+SELECT source_file, min(line_no) AS first_line_no, max(line_no) AS last_line_no, count(*) AS n_lines,
+    ts_before, ts_after
 FROM marked
 WHERE kind = 'garbled'
 GROUP BY source_file, burst, ts_before, ts_after

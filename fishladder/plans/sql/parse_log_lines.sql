@@ -12,7 +12,8 @@ WITH stripped AS (
         END AS kind,
         regexp_extract(body, '^(\d{1,2}),"(\d{14})",', ['antenna', 'tag']) AS fields,
         regexp_extract(body, '^\d{1,2},"\d{14}",(\d{5}(\.\d{0,10})?)$', 1) AS serial,
-        regexp_extract(body, '^0,0,"(?:Start|End) Time = (\d\d-\d\d-)(\d\d \d\d:\d\d:\d\d)"$', ['head', 'tail']) AS stamp
+        regexp_extract(body, '^0,0,"(?:Start|End) Time = (\d\d-\d\d-)(\d\d \d\d:\d\d:\d\d)"$',
+            ['head', 'tail']) AS stamp
     FROM stripped
 )
 SELECT source_file, line_no, kind,

@@ -22,8 +22,15 @@ WHOLE_FILE_BYTES = 8 * 1024 * 1024
 LINES_PER_CHUNK = 10_000
 LINE_END = "\r\n"
 
-# The name of the file being scanned, which Spark reports percent-encoded.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+# Characters that would make a written file unreadable or invisible to Spark, with the places in a
+# name where they do. They are percent-encoded on disk. The percent sign must come first.
+_UNSAFE_IN_NAMES = {
+    "%": "%(?=25|2E|2F|3A|5F)",
+    "/": "/",
+    ":": ":",
+    "_": "^_",
+    ".": r"^\.|\.(?=(?i:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd|_COPYING_)$)",
+}
 
 
 def scan_logs(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
@@ -42,14 +49,13 @@ def scan_logs(spark: SparkSession, folder: str, only: Sequence[str] | None = Non
     large = scan(~is_small, lineSep="\n")
     if not large.isEmpty():
         lines = lines.unionByName(_number_split_files(large))
-    line = F.col("line")
-    return lines.withColumn("line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
+    return lines.withColumn("line", _without_last(F.col("line"), "\r"))
 
 
 def list_files(spark: SparkSession, paths: list[str], recursive: bool = False) -> DataFrame:
     """The ``source_file``, ``n_bytes`` and ``modified`` time of files, without opening them."""
     return spark.read.load(paths, "binaryFile", recursiveFileLookup=recursive).select(
-        F.expr(_FILE_NAME).alias("source_file"),
+        F.expr(_source_file_sql()).alias("source_file"),
         F.col("length").alias("n_bytes"),
         F.col("modificationTime").alias("modified"),
     )
@@ -81,12 +87,10 @@ def write_logs(lines: DataFrame, folder: str) -> None:
 
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     text = F.concat(F.array_join(in_order, LINE_END), F.lit(LINE_END)).cast("binary")
-    name = F.col("source_file")
-    plain_name = F.when(name.contains("/"), F.raise_error(F.concat(name, F.lit(" is not a file name")))).otherwise(name)
     (
         lines.groupBy("source_file", whole_div("line_no", LINES_PER_CHUNK).alias("chunk"))
         .agg(text.alias("text"))
-        .withColumn("source_file", plain_name)
+        .withColumn("source_file", _name_on_disk())
         .repartition("source_file")
         .sortWithinPartitions("source_file", "chunk")
         .mapInArrow(write_files, "source_file string")
@@ -96,18 +100,37 @@ def write_logs(lines: DataFrame, folder: str) -> None:
     )
 
 
+def _name_on_disk() -> Column:
+    name = F.col("source_file")
+    for character, pattern in _UNSAFE_IN_NAMES.items():
+        name = F.regexp_replace(name, pattern, f"%{ord(character):X}")
+    return name
+
+
+def _source_file_sql(file_name: str = "_metadata.file_name") -> str:
+    """The download being scanned. Spark reports its file's name with an encoding of its own on top."""
+    name = f"url_decode(replace({file_name}, '+', '%2B'))"
+    for character in reversed(_UNSAFE_IN_NAMES):
+        name = f"replace({name}, '%{ord(character):X}', '{character}')"
+    return name
+
+
 def _is_named(names: Sequence[str]) -> Column:
     """Written as SQL text, since ``isin`` would make several calls to the JVM for each name."""
     literals = ", ".join(f"X'{name.encode().hex()}'" for name in names)
-    return F.expr(f"CAST({_FILE_NAME} AS BINARY) IN ({literals})") if names else F.lit(False)
+    return F.expr(f"CAST({_source_file_sql()} AS BINARY) IN ({literals})") if names else F.lit(False)
+
+
+def _without_last(text: Column, character: str) -> Column:
+    shorter = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    return F.when(text.endswith(character), shorter).otherwise(text)
 
 
 def _number_whole_files(files: DataFrame) -> DataFrame:
     """Number lines by their place in the file's text, which takes no shuffle."""
-    text = F.col("value")
-    body = F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
+    body = _without_last(F.col("value"), "\n")
     return (
-        files.select(F.expr(_FILE_NAME).alias("source_file"), F.split(body, "\n").alias("lines"))
+        files.select(F.expr(_source_file_sql()).alias("source_file"), F.split(body, "\n").alias("lines"))
         .select("source_file", F.posexplode("lines").alias("index", "line"))
         .select("source_file", (F.col("index").cast("bigint") + 1).alias("line_no"), "line")
     )
@@ -118,20 +141,18 @@ def _number_split_files(lines: DataFrame) -> DataFrame:
 
     Where Spark splits a file can change from one scan to the next, so the one scan is stored.
     """
-    scanned = spool(
-        lines.select(
-            F.expr(_FILE_NAME).alias("source_file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line"),
-        ),
-        "large-downloads",
+    placed = lines.select(
+        "_metadata.file_name",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("line"),
     )
-    lines_so_far = F.sum("n_lines").over(so_far(Window.partitionBy("source_file").orderBy("split")))
-    shifts = (
-        scanned.groupBy("source_file", "split")
+    scanned = spool(placed, "large-downloads")
+    lines_so_far = F.sum("n_lines").over(so_far(Window.partitionBy("file_name").orderBy("split")))
+    splits = (
+        scanned.groupBy("file_name", "split")
         .agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_id"))
-        .select("source_file", "split", (lines_so_far - F.col("last_id")).alias("shift"))
+        .withColumns({"shift": lines_so_far - F.col("last_id"), "source_file": F.expr(_source_file_sql("file_name"))})
     )
     line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
-    return scanned.join(shifts, ["source_file", "split"]).select("source_file", line_no, "line")
+    return scanned.join(splits, ["file_name", "split"]).select("source_file", line_no, "line")

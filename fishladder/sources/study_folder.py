@@ -13,6 +13,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fishladder.operators.sheets import accepted_rows
 from fishladder.schemas import TABLES, ddl
 from fishladder.sources.downloads import scan_logs
 from fishladder.sources.files import SharedPath
@@ -20,6 +21,10 @@ from fishladder.sources.scratch import small_table
 
 # A study without these excludes nothing.
 OPTIONAL_TABLES = ("excluded_tags", "excluded_pairs")
+# These describe the season and not the fish. They are broadcast, provided that their files really are
+# this small. Larger ones, and all tables that grow with the fish, are joined as Spark sees fit.
+SEASON_SHEETS = ("periods", "cameras", "antennas")
+SMALL_SHEET_BYTES = 2 * 1024 * 1024
 
 _CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
 
@@ -32,6 +37,8 @@ class StudyFolder:
         self.path = str(path).rstrip("/")
         self._downloads = downloads
         self._opened: dict[str, DataFrame] = {}
+        self._accepted: dict[str, DataFrame] = {}
+        self._small: dict[str, bool] = {}
 
     def settings(self) -> dict[str, object]:
         """The content of ``study.toml``, if there is one."""
@@ -48,10 +55,12 @@ class StudyFolder:
         usual = f"{self.path}/downloads"
         return self._downloads or (usual if SharedPath(self.spark, usual).exists() else None)
 
-    def size(self, table: str) -> int:
-        """The stored size of a table in bytes."""
-        path = self.locate(table)
-        return SharedPath(self.spark, path).size() if path else 0
+    def is_small(self, table: str) -> bool:
+        """Whether a table is one of the season's sheets, and its files are small enough to broadcast."""
+        if table not in self._small:
+            path = self.locate(table) if table in SEASON_SHEETS else None
+            self._small[table] = path is not None and SharedPath(self.spark, path).size() <= SMALL_SHEET_BYTES
+        return self._small[table]
 
     def read(self, table: str) -> DataFrame:
         """The declared columns of a table, found by name.
@@ -60,9 +69,17 @@ class StudyFolder:
         type fails the job; neither turns silently into nulls.
         """
         if table not in self._opened:
-            self._opened[table] = self._open(table)
+            rows = self._open(table)
+            # In one partition a small sheet is validated without any shuffle.
+            self._opened[table] = rows.coalesce(1) if self.is_small(table) else rows
         return self._opened[table]
 
+    def accepted(self, sheet: str) -> DataFrame:
+        """The rows of a hand-kept sheet that pass validation."""
+        if sheet not in self._accepted:
+            self._accepted[sheet] = accepted_rows(sheet, self.read(sheet))
+        return self._accepted[sheet]
+
     def require(self, *tables: str) -> None:
         """Fail now if one of the tables, or one of their columns, is missing."""
         for table in tables:

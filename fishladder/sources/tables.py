@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fishladder.sources.files import SharedPath
@@ -38,9 +37,17 @@ class Commit(NamedTuple):
     label: str
 
 
+class _Layout(NamedTuple):
+    """What a reader must know of a table; each marker holds it as JSON."""
+
+    schema: StructType
+    key: Sequence[str]
+    file_format: str
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in a folder.
+    """A table in a folder. To read one, its path is enough.
 
     Attributes:
         key: Columns by which :meth:`upsert` supersedes rows; several rows may share a key.
@@ -78,11 +85,11 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, label: str = "done") -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(Commit(self._write(rows), "replace", label), rows.schema)
+        self._commit(Commit(self._write(rows), "replace", label), self._layout_of(rows))
 
     def append(self, rows: DataFrame, label: str = "done") -> None:
         """Add ``rows`` to the table."""
-        self._commit(Commit(self._write(rows), "append", label), rows.schema)
+        self._commit(Commit(self._write(rows), "append", label), self._layout_of(rows))
 
     def upsert(self, rows: DataFrame, label: str = "done", keys: DataFrame | None = None) -> None:
         """Add ``rows`` and retire all earlier rows with the same keys.
@@ -91,30 +98,31 @@ class StoredTable:
         """
         version = self._write(rows)
         if self.exists():
-            retired = self._read("rows", [version], rows.schema) if keys is None else keys
+            retired = self._read("rows", [version], self._layout_of(rows)) if keys is None else keys
             writer = retired.select(*self.key).distinct().write.options(**WRITE_OPTIONS[self.file_format])
             writer.save(self._folder("keys", version), self.file_format)
-            self._commit(Commit(version, "upsert", label), rows.schema)
+            self._commit(Commit(version, "upsert", label), self._layout_of(rows))
         else:
-            self._commit(Commit(version, "replace", label), rows.schema)
+            self._commit(Commit(version, "replace", label), self._layout_of(rows))
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         live = self._live_commits()
-        schema = self._schema(live[-1])
-        rows = self._read("rows", [commit.version for commit in live], schema)
+        layout = self._layout(live[-1])
+        rows = self._read("rows", [commit.version for commit in live], layout)
         upserts = [commit.version for commit in live if commit.action == "upsert"]
         if upserts:
-            retired = self._read("keys", upserts, StructType([schema[name] for name in self.key]))
-            same_key = [rows[name] == retired[name] for name in self.key]
+            key_schema = StructType([layout.schema[name] for name in layout.key])
+            retired = self._read("keys", upserts, layout._replace(schema=key_schema))
+            same_key = [rows[name] == retired[name] for name in layout.key]
             rows = rows.join(retired, [*same_key, rows["version"] < retired["version"]], "left_anti")
-        return rows.select(*schema.names)
+        return rows.select(*layout.schema.names)
 
     def read_latest(self) -> DataFrame:
         """Only the rows of the latest write."""
         latest = self._live_commits()[-1]
-        schema = self._schema(latest)
-        return self._read("rows", [latest.version], schema).select(*schema.names)
+        layout = self._layout(latest)
+        return self._read("rows", [latest.version], layout).select(*layout.schema.names)
 
     def compact(self, after_upserts: int = 1) -> None:
         """Rewrite the table in one piece, if reading it has to apply that many upserts."""
@@ -137,16 +145,20 @@ class StoredTable:
         writer.save(self._folder("rows", version), self.file_format)
         return version
 
-    def _read(self, part: str, versions: Sequence[int], schema: StructType) -> DataFrame:
-        reader = self.spark.read.options(basePath=f"{self.path}/{part}", **READ_OPTIONS[self.file_format])
+    def _read(self, part: str, versions: Sequence[int], layout: _Layout) -> DataFrame:
+        reader = self.spark.read.options(basePath=f"{self.path}/{part}", **READ_OPTIONS[layout.file_format])
         folders = [self._folder(part, version) for version in versions]
-        return reader.load(folders, self.file_format, StructType(list(schema)).add("version", "integer"))
+        return reader.load(folders, layout.file_format, StructType(list(layout.schema)).add("version", "integer"))
+
+    def _layout_of(self, rows: DataFrame) -> _Layout:
+        return _Layout(rows.schema, self.key, self.file_format)
 
-    def _commit(self, commit: Commit, schema: StructType) -> None:
-        self._marker(commit).publish_text(schema.json())
+    def _commit(self, commit: Commit, layout: _Layout) -> None:
+        self._marker(commit).publish_text(json.dumps(layout._asdict() | {"schema": layout.schema.jsonValue()}))
 
-    def _schema(self, commit: Commit) -> StructType:
-        return StructType.fromJson(json.loads(self._marker(commit).read_text()))
+    def _layout(self, commit: Commit) -> _Layout:
+        stored = json.loads(self._marker(commit).read_text())
+        return _Layout(**stored | {"schema": StructType.fromJson(stored["schema"])})
 
     def _marker(self, commit: Commit) -> SharedPath:
         return self._at(f"_commits/{commit.version}.{commit.action}.{commit.label}")

@@ -29,7 +29,7 @@ class BestAscents(LiveTable):
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         trials = self.study.in_trials(self.study.calendar(TWO_HOUR_CALENDAR))
         bests = (
-            assign_periods(self.study_of(feed).reads, trials, how="inner")
+            assign_periods(self.study.with_rows(feed).reads(), trials, how="inner")
             .groupBy(*self.key)
             .agg(
                 F.max("antenna").alias("max_antenna"),
@@ -65,7 +65,7 @@ class FullPassages(LiveTable):
     def _end_reads(self, batch: DataFrame) -> DataFrame:
         config, clock = self.study.config, epoch_micros("ts")
         instants = (
-            self.study_of(batch)
+            self.study.with_rows(batch)
             .complete_rows.where(F.col("antenna").isin(config.entry_antenna, config.top_antenna))
             .groupBy("tag", "ts", (F.col("antenna") == config.top_antenna).alias("at_top"))
             .count()

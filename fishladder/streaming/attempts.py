@@ -22,7 +22,8 @@ class LiveRuns(LiveTable):
 
     def update(self, batch: DataFrame, label: str) -> None:
         gap_s = self.study.config.gap_s
-        spans = self.study_of(batch).plain_slots(gap_s).select("tag", "first_ts", "last_ts", "n_reads", "max_antenna")
+        slots = self.study.with_rows(batch).plain_slots(gap_s)
+        spans = slots.select("tag", "first_ts", "last_ts", "n_reads", "max_antenna")
         if self.table.exists():
             spans = checkpoint(spans)
             spans = spans.unionByName(self.table.read().join(spans.select("tag").distinct(), "tag", "left_semi"))
@@ -42,7 +43,7 @@ class LivePresences(LiveTable):
     key = ("tag",)
 
     def update(self, batch: DataFrame, label: str) -> None:
-        touched = self.remember(self.study_of(batch).slots, label).select("tag").distinct()
+        touched = self.remember(self.study.with_rows(batch).slots, label).select("tag").distinct()
         slots = merge_stretches(self.history.read().join(touched, "tag", "left_semi"), ["tag", "slot"])
         numbered = find_presences(slots, self.study.calendar(), self.study.config)
         presences = merge_slots(numbered, ["tag", "presence"], F.count_if("stitched").alias("n_holds")).select(

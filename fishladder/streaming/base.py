@@ -98,10 +98,6 @@ class LiveTable(LiveJob):
     def update(self, batch: DataFrame, label: str) -> None:
         """Write the batch's effect to ``table`` under ``label``, as the last thing it does."""
 
-    def study_of(self, batch: DataFrame) -> Study:
-        """The study with this batch as its only reads."""
-        return Study(self.study.folder, self.study.config, batch)
-
     def remember(self, summaries: DataFrame, label: str) -> DataFrame:
         """Add a batch's summaries to ``history`` exactly once, and return them as stored."""
         if self.history.last_label() != label:

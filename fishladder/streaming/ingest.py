@@ -60,7 +60,7 @@ class DistinctReads(LiveTable):
     partition_by = internal_columns = ("read_date",)
 
     def update(self, batch: DataFrame, label: str) -> None:
-        reads = self.study.fish_only(first_copies(self.study_of(batch).complete_rows)).drop("n_copies")
+        reads = self.study.fish_only(first_copies(self.study.with_rows(batch).complete_rows)).drop("n_copies")
         if self.table.exists():
             reads = checkpoint(reads)
             reads = reads.join(on_days_of(self.table.read(), reads, "read_date"), ["tag", "antenna", "ts"], "left_anti")

@@ -22,7 +22,7 @@ class AntennaActivity(LiveTable):
 
     def update(self, batch: DataFrame, label: str) -> None:
         panes = (
-            self.study_of(batch)
+            self.study.with_rows(batch)
             .complete_rows.groupBy("tag", "antenna", floor_to(epoch_micros("ts"), SLIDE_US).alias("pane"))
             .count()
         )
@@ -49,7 +49,7 @@ class OffRosterAlerts(LiveTable):
         pair = ["tag", "trial"]
         trials = self.study.in_trials(self.study.calendar())
         firsts = (
-            assign_periods(self.study_of(batch).complete_rows, trials, how="inner")
+            assign_periods(self.study.with_rows(batch).complete_rows, trials, how="inner")
             .groupBy(*pair)
             .agg(F.min_by(F.struct("seq", "ts", "antenna", "source_file"), "seq").alias("first"))
             .select(*pair, "first.*")

@@ -9,46 +9,32 @@ Members are lazy DataFrames that wire the operators together::
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fishladder.config import ATTEMPT_RATE, DEFAULT_CONFIG, FULL_CALENDAR, MAX_ASCENT, VIDEO, Category, Mode, StudyConfig
+from fishladder.config import ATTEMPT_RATE, FULL_CALENDAR, MAX_ASCENT, VIDEO, Category, Mode, StudyConfig
 from fishladder.functions.clock import to_micros
 from fishladder.functions.rules import KEPT, fate
 from fishladder.operators import products, risk, sessions, tracks
 from fishladder.operators.attempts import number_attempts, plain_runs, summarize_attempts
 from fishladder.operators.calendar import period_edges, select_calendar
 from fishladder.operators.reads import exclude_tags, is_complete
-from fishladder.operators.sheets import accepted_rows
 from fishladder.operators.slots import apply_drop_rule, condense, condense_with_drop_rule, with_slot
 from fishladder.sources.scratch import checkpoint
 from fishladder.sources.study_folder import StudyFolder
 
-# Sheets that describe the season and not the fish are broadcast, provided their files really are
-# this small. Larger ones, and all sheets that grow with the fish, are joined as Spark sees fit.
-SEASON_SHEETS = ("periods", "cameras", "antennas")
-BROADCAST_BYTES = 2 * 1024 * 1024
-
 
+@dataclass(frozen=True)
 class Study:
-    """The tables of one study under one configuration.
-
-    Args:
-        folder: Where the inputs are.
-        config: The study's settings.
-        stored_rows: Reads to analyse instead of the folder's ``detections``.
-    """
-
-    def __init__(
-        self, folder: StudyFolder, config: StudyConfig = DEFAULT_CONFIG, stored_rows: DataFrame | None = None
-    ) -> None:
-        self.spark = folder.spark
-        self.folder = folder
-        self.config = config
-        self._stored_rows = stored_rows
-        self._accepted: dict[str, DataFrame] = {}
+    """The tables of one study under one configuration."""
+
+    folder: StudyFolder
+    config: StudyConfig
+    _rows: DataFrame | None = None
+    _slots: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, study_dir: str, downloads_dir: str | None = None, **settings: object) -> Study:
@@ -56,23 +42,36 @@ class Study:
         folder = StudyFolder(spark, study_dir, downloads_dir)
         return cls(folder, StudyConfig.of(folder.settings() | settings))
 
+    def with_rows(self, rows: DataFrame) -> Study:
+        """The same study with other reads in place of its ``detections``."""
+        return replace(self, _rows=rows, _slots=None)
+
+    def with_slots(self, slots: DataFrame) -> Study:
+        """The same study with presences, and all that follows from them, built on these slots."""
+        return replace(self, _slots=slots)
+
+    def condensed(self) -> Study:
+        """The same study with its reads condensed now, so that several modes share one scan."""
+        return self.with_slots(checkpoint(self.slots))
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session in which the study was opened."""
+        return self.folder.spark
+
+    # Inputs
+
     def table(self, name: str) -> DataFrame:
         """An input table as it is stored."""
-        if name == "detections" and self._stored_rows is not None:
-            return self._stored_rows
-        rows = self.folder.read(name)
-        # In one partition a small sheet is validated without any shuffle.
-        return rows.coalesce(1) if self._is_small(name) else rows
+        return self._rows if name == "detections" and self._rows is not None else self.folder.read(name)
 
     def sheet(self, name: str) -> DataFrame:
         """The accepted rows of a hand-kept sheet."""
-        if name not in self._accepted:
-            self._accepted[name] = accepted_rows(name, self.table(name))
-        return self._accepted[name]
+        return self.folder.accepted(name)
 
     def lookup(self, name: str) -> DataFrame:
-        """The accepted rows of a sheet, for joining onto a large table."""
-        return F.broadcast(self.sheet(name)) if self._is_small(name) else self.sheet(name)
+        """The accepted rows of a sheet for joining onto a large table: broadcast if checked to be small."""
+        return F.broadcast(self.sheet(name)) if self.folder.is_small(name) else self.sheet(name)
 
     def calendar(self, name: str = FULL_CALENDAR) -> DataFrame:
         """The accepted periods of one calendar, for joining onto a large table."""
@@ -95,7 +94,8 @@ class Study:
         """Stored rows with a tag, an antenna and a time, excluded tags among them."""
         return self.table("detections").where(is_complete())
 
-    @cached_property
+    # Tables that need no calendar
+
     def reads(self) -> DataFrame:
         """The reads of fish."""
         return self.fish_only(self.complete_rows)
@@ -121,31 +121,23 @@ class Study:
         slots = self.plain_slots(self.config.gap_s, split_by=["antenna"])
         return sessions.number_runs(slots, to_micros(self.config.gap_s))
 
-    @cached_property
-    def slotted_rows(self) -> DataFrame:
-        """Complete rows with the key of their row in :attr:`slots`."""
-        return with_slot(self.complete_rows, self.config.gap_s, period_edges(self.lookup("periods")))
+    # From reads to attempts
 
     @cached_property
     def slots(self) -> DataFrame:
         """The condensed reads, cut at the edges of all calendars so that they serve every mode."""
+        if self._slots is not None:
+            return self._slots
         if self.config.drop_when:
-            return self.fish_only(condense_with_drop_rule(self.slotted_rows, self.config.drop_when))
-        return self.fish_only(condense(self.slotted_rows))
-
-    def checkpoint_slots(self) -> None:
-        """Condense the reads now, so that several modes share one scan of them."""
-        self.slots = checkpoint(self.slots)
-
-    def restrict_to(self, tags: DataFrame) -> None:
-        """Build presences, and all that follows from them, for these tags only."""
-        self.slots = self.slots.join(tags, "tag", "left_semi")
+            return self.fish_only(condense_with_drop_rule(self._slotted_rows, self.config.drop_when))
+        return self.fish_only(condense(self._slotted_rows))
 
     def spread_to_reads(self, slots: DataFrame) -> DataFrame:
-        """The reads behind some rows derived from :attr:`slots`, each with the columns of its slot."""
-        key = ["tag", "slot"]
-        own_columns = (name for name in self.slotted_rows.columns if name not in key)
-        return self.slotted_rows.join(slots.drop(*own_columns), key)
+        """The reads behind rows of :meth:`presences` or a later table, each with the columns of its slot."""
+        key, reads = ["tag", "slot"], self._slotted_rows
+        if self.config.drop_when:
+            reads = reads.where(f"({self.config.drop_when}) IS NOT TRUE")
+        return reads.join(slots.drop(*(name for name in reads.columns if name not in key)), key)
 
     def presences(self, calendar: str = FULL_CALENDAR) -> DataFrame:
         """Slots with their presence number and their filled period."""
@@ -160,21 +152,17 @@ class Study:
         """Slots once for each ``mode``, with the ``fate`` of their reads in it."""
         per_calendar = []
         for calendar in dict.fromkeys(mode.calendar for mode in modes):
-            if self.config.categories:
-                slots = sessions.mark_excluded_pairs(self.categorised(calendar), self.table("excluded_pairs"))
-            else:
-                slots = self.presences(calendar).withColumn("category", F.lit(Category.WITHIN_TRIAL))
-            rulings = (
-                F.struct(F.lit(mode.name), fate(mode) if self.config.categories else F.lit(KEPT))
-                for mode in modes
-                if mode.calendar == calendar
-            )
-            per_calendar.append(slots.select("*", F.inline(F.array(*rulings)).alias("mode", "fate")))
-        return reduce(lambda left, right: left.unionByName(right), per_calendar)
+            sharing = [mode for mode in modes if mode.calendar == calendar]
+            rulings = F.array(*(F.struct(F.lit(mode.name), fate(mode, self.config)) for mode in sharing))
+            per_calendar.append(self._judged(calendar).select("*", F.inline(rulings).alias("mode", "fate")))
+        return reduce(DataFrame.unionByName, per_calendar)
 
     def attempts(self, mode: Mode = ATTEMPT_RATE) -> DataFrame:
         """One row per attempt that ``mode`` keeps."""
-        return number_attempts(summarize_attempts(self.fates(mode).where(F.col("fate") == KEPT)))
+        kept = self._judged(mode.calendar).where(fate(mode, self.config) == KEPT)
+        return number_attempts(summarize_attempts(kept))
+
+    # From attempts to exports
 
     def risk_intervals(self) -> DataFrame:
         """Every wait for an attempt, those of fish that never tried included."""
@@ -182,7 +170,8 @@ class Study:
 
     def attempt_rate(self) -> DataFrame:
         """The waits of the study species, with covariates."""
-        return products.attempt_rate(self.risk_intervals(), self.calendar(), self.sheet("subjects"), self.config.species)
+        intervals = self.risk_intervals()
+        return products.attempt_rate(intervals, self.calendar(), self.sheet("subjects"), self.config.species)
 
     def trial_waits(self) -> DataFrame:
         """The waits that rates and models are estimated from: valid ones within real trials."""
@@ -212,5 +201,12 @@ class Study:
             self.config.video_configurations,
         )
 
-    def _is_small(self, sheet: str) -> bool:
-        return sheet in SEASON_SHEETS and self.folder.size(sheet) <= BROADCAST_BYTES
+    @cached_property
+    def _slotted_rows(self) -> DataFrame:
+        return with_slot(self.complete_rows, self.config.gap_s, period_edges(self.lookup("periods")))
+
+    def _judged(self, calendar: str) -> DataFrame:
+        """Slots with all that their fate depends on."""
+        if not self.config.categories:
+            return self.presences(calendar).withColumn("category", F.lit(Category.WITHIN_TRIAL))
+        return sessions.mark_excluded_pairs(self.categorised(calendar), self.table("excluded_pairs"))

@@ -113,13 +113,15 @@ def _swim(random: Random, tag: int, start: datetime, length: int) -> list[tuple]
     for _ in range(length):
         reads += [(tag, antenna, start)] * random.choice([1, 1, 1, 1, 2])
         start += timedelta(seconds=random.choice(GAPS_S))
-        antenna = min(max(antenna + random.choice([-11, -3, -2, -1, 0, 0, 1, 1, 2, 3, 11]), 1), random.choice([12, 12, 14]))
+        step = random.choice([-11, -3, -2, -1, 0, 0, 1, 1, 2, 3, 11])
+        antenna = min(max(antenna + step, 1), random.choice([12, 12, 14]))
     return reads
 
 
 def _reads(random: Random, edges: list[datetime], n_swims: int) -> list[tuple]:
     tags = [*FISH, *STRAYS, *[TEST_TAG] * 3, *[FISH[0]] * 15]
-    starts = (random.choice(edges) + timedelta(seconds=random.choice([-41, -5, -1e-6, 0, 0, 2, 5, 200])) for _ in range(n_swims))
+    offsets_s = [-41, -5, -1e-6, 0, 0, 2, 5, 200]
+    starts = (random.choice(edges) + timedelta(seconds=random.choice(offsets_s)) for _ in range(n_swims))
     return [read for start in starts for read in _swim(random, random.choice(tags), start, random.randint(1, 14))]
 
 
@@ -129,7 +131,10 @@ def _detections(random: Random, edges: list[datetime]) -> list[tuple]:
     reads += [(FISH[0], random.choice([1, 2, 12]), DAY_STARTS[2] + timedelta(minutes=9)) for _ in range(300)]
     random.shuffle(reads)
     rows = [
-        (*(None if random.random() < 0.01 else field for field in read), f"R{random.randint(1, 2)}_{read[2]:%y%m%d}A.txt")
+        (
+            *(None if random.random() < 0.01 else field for field in read),
+            f"R{random.randint(1, 2)}_{read[2]:%y%m%d}A.txt",
+        )
         for read in reads
     ]
     original = [row[:3] for row in rows if row[3] == "R1_220313A.txt"]
@@ -146,6 +151,7 @@ def _log_lines(random: Random, edges: list[datetime]) -> list[tuple]:
 
     reads = [read for read in _reads(random, edges, 300) if 0 <= read[0] < 10**14]
     rows = download("no reads", "0,0,0") + download("R9_é +%41#[1].txt", "", "")
+    rows += [row for name in ("_a", "../b:c", "d%2F.gz") for row in download(name, "0,0,0", "?")]
     for reader in (1, 2):
         pending = sorted(reads[reader - 1 :: 2], key=lambda read: read[2])
         letters: dict[str, int] = {}
@@ -156,7 +162,8 @@ def _log_lines(random: Random, edges: list[datetime]) -> list[tuple]:
             for tag, antenna, ts in taken:
                 lines += random.choices(NOISE, k=random.choice([0] * 20 + [1, 2, 9]))
                 lines += [f'{antenna},"{tag:014d}",{random.choice(BAD_TIMES)}'] * random.choice([0] * 15 + [1, 9])
-                lines += [random.choice(["{}", "{}", " {}\t"]).format(f'{antenna:0{random.randint(1, 2)}d},"{tag:014d}",{serial(ts)}')]
+                padding = random.choice(["{}", "{}", " {}\t"])
+                lines += [padding.format(f'{antenna:0{random.randint(1, 2)}d},"{tag:014d}",{serial(ts)}')]
             lines[-1] = lines[-1].rstrip()[: random.choice([None, -8, -10, -11, -12])]
             end = marker("End", taken[-1][2])
             lines += random.choice([[], ["0,0,0"], [end], [end], [end, ""], [end, marker("Start", taken[-1][2])]])

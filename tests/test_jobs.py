@@ -72,7 +72,10 @@ def test_a_restart_keeps_finished_exports_and_does_the_rest(spark, study_dir, tm
     ]
     lines, sheets = (StoredTable(spark, f"{tmp_path}/out/quarantine/{name}").read() for name in ("lines", "sheets"))
     assert rows_of(lines) == [("R1_A.txt", 3, "???", "garbled"), ("R1_B.txt", 3, "???", "garbled")]
-    assert rows_of(sheets) == [("roster", "null_key", 1, '{"trial":11}'), ("roster", "repeat", 1, '{"tag":2,"trial":11}')]
+    assert rows_of(sheets) == [
+        ("roster", "null_key", 1, '{"trial":11}'),
+        ("roster", "repeat", 1, '{"tag":2,"trial":11}'),
+    ]
 
 
 def test_a_rerun_with_other_settings_or_inputs_replaces_the_export(spark, study_dir, tmp_path, capsys):
@@ -129,13 +132,13 @@ def test_refresh_touches_only_affected_fish_and_can_be_repeated(spark, tmp_path,
         swim(2, "09:20@1", source_file="A"),
         swim(3, "09:30@1", source_file="B"),
     )
-    study = Study.open(spark, write_study(tmp_path, detections=detections, periods=[period(11, "100", "09:00", "12:00")]))
+    periods = [period(11, "100", "09:00", "12:00")]
+    study = Study.open(spark, write_study(tmp_path, detections=detections, periods=periods))
     archive = Archive(spark, f"{tmp_path}/archive")
     archive.seed(study.table("detections"))
     archive.build_attempts(study)
-    refetched = small_table(
-        spark, [("B", 3, 1, 4, at("09:10:30"))], "source_file string, line_no bigint, tag bigint, antenna int, ts timestamp_ntz"
-    )
+    schema = "source_file string, line_no bigint, tag bigint, antenna int, ts timestamp_ntz"
+    refetched = small_table(spark, [("B", 3, 1, 4, at("09:10:30"))], schema)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(archive, "merge", stop)

@@ -6,6 +6,7 @@ import math
 from collections import Counter, defaultdict
 from functools import partial
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -46,6 +47,10 @@ def complete(records, *names):
     return [row for row in records if all(row[name] is not None for name in names)]
 
 
+def arrays(records, *names):
+    return [np.array([row[name] for row in records]) for name in names]
+
+
 def common_terms(row):
     return [row["flow"] == "150", row["species"] == "K", row["temp"], row["fork_length"]]
 
@@ -64,7 +69,7 @@ def scattered(spark, monkeypatch):
 def test_cox_model_maximises_the_partial_likelihood(scattered, awkward_study, query):
     rows = complete(sql_records(awkward_study, "trial_waits"), "temp", "fork_length", "holding_days")
     terms = np.array([[*common_terms(row), row["holding_days"]] for row in rows], dtype=float)
-    start, stop, event, wait_no = (np.array([row[name] for row in rows]) for name in ("start_us", "stop_us", "event", "wait_no"))
+    start, stop, event, wait_no = arrays(rows, "start_us", "stop_us", "event", "wait_no")
     if query is models.cox_gap_time_model:
         start, stop = 0 * start, stop - start
     stratum, times = np.minimum(wait_no, 5), stop[event == 1, None]
@@ -113,7 +118,8 @@ def test_mixed_model_recovers_simulated_effects(scattered):
 def test_weibull_model_maximises_the_censored_likelihood(spark, awkward_study):
     rows = complete(sql_records(awkward_study, "trial_ascents"), "temp", "fork_length", "distance")
     terms = np.array([[1, *common_terms(row)] for row in rows], dtype=float)
-    distance, stopped = np.array([row["distance"] for row in rows]), np.array([row["max_antenna"] != 12 for row in rows])
+    distance, max_antenna = arrays(rows, "distance", "max_antenna")
+    stopped = max_antenna != 12
 
     def log_likelihood(theta):
         hazard = (distance / np.exp(terms @ theta[:-1])) ** theta[-1]
@@ -124,19 +130,24 @@ def test_weibull_model_maximises_the_censored_likelihood(spark, awkward_study):
     assert_is_maximum(log_likelihood, [row.estimate for row in fit], [1e-4, 1e-4, 1e-4, 1e-5, 1e-6, 1e-4])
 
 
-def test_passage_is_predicted_from_other_fish_only(spark, awkward_study, tmp_path):
-    rows = complete(sql_records(awkward_study, "trial_ascents"), "temp", "fork_length")
+@pytest.mark.parametrize(("kind", "has_maximum"), [("sample", True), ("awkward", False)])
+def test_passage_is_predicted_from_other_fish_only(spark, awkward_study, tmp_path, kind, has_maximum):
+    study = sample_study("sf0.001") if kind == "sample" else awkward_study
+    rows = complete(sql_records(study, "trial_ascents"), "temp", "fork_length")
     terms = np.array([[1, *common_terms(row), row["configuration"] == 500] for row in rows], dtype=float)
     passed, held_out = np.array([(row["max_antenna"] >= 6, row["tag"] % 5 == 0) for row in rows]).T
     beta, known = np.zeros(6), terms[~held_out]
     for _ in range(25):
         chance = 1 / (1 + np.exp(-known @ beta))
-        beta += np.linalg.solve((known.T * chance * (1 - chance)) @ known, known.T @ (passed[~held_out] - chance))
+        step = np.linalg.solve((known.T * chance * (1 - chance)) @ known, known.T @ (passed[~held_out] - chance))
+        beta += step
+    assert (np.abs(step).max() < 1e-9) == has_maximum
 
-    keys = ([row[name] for row in rows] for name in ("tag", "trial"))
-    expected = zip(*keys, held_out, passed, 1 / (1 + np.exp(-terms @ beta)), strict=True)
-    assert_same_rows(rows_of(models.passage_prediction(spark, awkward_study, output_dir=str(tmp_path))), expected)
-    assert [row.coefficient for row in StoredTable(spark, str(tmp_path)).read().collect()] == pytest.approx(beta)
+    chances = 1 / (1 + np.exp(-terms @ beta)) if has_maximum else [None] * len(rows)
+    expected = zip(*arrays(rows, "tag", "trial"), held_out, passed, chances, strict=True)
+    assert_same_rows(rows_of(models.passage_prediction(spark, study, output_dir=str(tmp_path))), expected)
+    stored = [row.coefficient for row in StoredTable(spark, str(tmp_path)).read().collect()]
+    assert stored == (pytest.approx(beta) if has_maximum else [None] * 6)
 
 
 def test_separable_passages_have_no_probabilities(spark):
@@ -195,9 +206,9 @@ def test_no_mixture_where_one_exponential_does_as_well(gaps):
 
 
 def test_shape_clusters_are_tight_and_settled(spark, awkward_study, tmp_path):
-    attempts = sorted(sql_records(awkward_study, "attempt_table"), key=lambda row: (row["tag"], row["presence"]))
-    raw = np.array([[row["max_antenna"], row["last_antenna"], row["duration_s"], abs(row["time_to_max_s"])] for row in attempts])
-    raw[:, 2:] = np.log1p(raw[:, 2:])
+    attempts = sorted(sql_records(awkward_study, "attempt_table"), key=itemgetter("tag", "presence"))
+    raw = np.column_stack(arrays(attempts, "max_antenna", "last_antenna", "duration_s", "time_to_max_s"))
+    raw[:, 2:] = np.log1p(np.abs(raw[:, 2:]))
     points = (raw - raw.mean(axis=0)) / raw.std(axis=0)
 
     result = rows_of(models.attempt_shape_clusters(spark, awkward_study, output_dir=str(tmp_path)))
@@ -222,7 +233,7 @@ def test_fewer_shapes_than_clusters(spark):
 
 
 def test_passage_chances_match_stepping_through_the_chain(spark, awkward_study):
-    visits = sorted(sql_records(awkward_study, "antenna_visits"), key=lambda row: (row["tag"], row["run"], row["visit"]))
+    visits = sorted(sql_records(awkward_study, "antenna_visits"), key=itemgetter("tag", "run", "visit"))
     states = [(visit["antenna"], visit["direction"]) for visit in visits]
     n_visits, moves = Counter(states), Counter(move for move in pairwise(states) if move[1][1] != "first")
     chance = dict.fromkeys(n_visits, 0.0)

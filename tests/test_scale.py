@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fishladder import Study
-from fishladder import study as study_module
 from fishladder.operators import graph, tracks
 from fishladder.operators.slots import condense, with_slot
 from fishladder.plans import attempts
+from fishladder.sources import study_folder
 from fishladder.sources.scratch import checkpoint, small_table
 from tests.support import rows_of, sample_study
 
@@ -60,7 +60,7 @@ def test_reads_are_scanned_once_and_condensed_before_any_shuffle(no_guessing, ca
 
 def test_an_oversized_calendar_is_joined_without_a_broadcast(no_guessing, awkward_study, monkeypatch, capsys):
     usual = attempts.presence_starts(no_guessing, awkward_study)
-    monkeypatch.setattr(study_module, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(study_folder, "SMALL_SHEET_BYTES", 0)
     shuffled = attempts.presence_starts(no_guessing, awkward_study)
 
     assert "Broadcast" in plan_of(usual, capsys)

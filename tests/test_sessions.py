@@ -40,6 +40,9 @@ def test_holes_in_the_calendar_are_filled_within_a_tag_only(spark, tmp_path):
         (5, None, 1, False),
     ]
 
+    (tmp_path / "study.toml").write_text("fill_periods = false")
+    assert rows_of(attempts.presence_labels(spark, study).dropna(subset="trial"), "seq") == [(2,)]
+
 
 def test_changed_configurations_and_excluded_pairs_drop_reads(spark, tmp_path):
     study = write_study(

@@ -91,7 +91,7 @@ def test_replacing_a_table_leaves_only_the_new_rows(spark, tmp_path, file_format
     rows = [("", 1), (" padded ", None), ('a,"b"\nc', 2), (None, 3)]
     table.replace(pairs(spark, ("old", 0)))
     table.replace(pairs(spark, *rows))
-    assert rows_of(table.read()) == rows
+    assert rows_of(StoredTable(spark, str(tmp_path)).read()) == rows
 
 
 def test_upserts_supersede_by_key(spark, tmp_path):
@@ -103,7 +103,7 @@ def test_upserts_supersede_by_key(spark, tmp_path):
     table.append(pairs(spark, ("b", 5)), "last")
 
     expected = [("a", 3), ("b", 5), ("c", 1)]
-    assert rows_of(table.read()) == expected
+    assert rows_of(StoredTable(spark, str(tmp_path)).read()) == expected
     assert first.count() == 4
     table.compact()
     assert rows_of(spark.read.parquet(table.location())) == rows_of(table.read()) == expected

@@ -98,7 +98,8 @@ def test_attempt_rate(spark, study_dir):
 
 
 def test_max_ascent(spark, study_dir):
-    assert rows_of(Study.open(spark, study_dir).max_ascent(), "tag", "trial", "presence", "max_antenna", "distance") == [
+    ascents = Study.open(spark, study_dir).max_ascent()
+    assert rows_of(ascents, "tag", "trial", "presence", "max_antenna", "distance") == [
         (1, 11, 1, 3, 1.0),
         (1, 21, 3, 4, 1.5),
         (2, 11, 1, 5, 2.0),
