@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fishladder.operators.reads import mark_listed
-from fishladder.sources.scratch import collect_bounded
+from fishladder.scratch import collect_bounded
 
 # The log format has room for a hundred antennas; a sheet ten times as long is a mistake.
 MAX_ANTENNAS = 1_000

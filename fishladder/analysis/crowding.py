@@ -10,7 +10,7 @@ from fishladder.functions.log_format import reader_of
 from fishladder.functions.numbers import floor_to
 from fishladder.operators.blocks import with_running_totals
 from fishladder.operators.graph import both_ways, connected_components
-from fishladder.sources.scratch import checkpoint
+from fishladder.scratch import checkpoint
 
 
 def occupancy(runs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from fishladder.functions.numbers import floor_to
 from fishladder.operators.blocks import earlier, with_neighbours
 from fishladder.operators.calendar import period_days
 from fishladder.operators.cleaning import MIN_DOWNLOAD_US
-from fishladder.sources.scratch import checkpoint
+from fishladder.scratch import checkpoint
 
 
 def garbled_bursts(parsed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fishladder.operators.blocks import earlier, throughout
 from fishladder.operators.calendar import assign_periods
 from fishladder.operators.reads import is_complete, mark_listed
-from fishladder.sources.scratch import checkpoint
+from fishladder.scratch import checkpoint
 
 
 def holding_episodes(presences: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fishladder.functions.clock import SECOND_US, seconds_between, to_micros
 from fishladder.operators.blocks import earlier, median_micros, row_block
-from fishladder.sources.scratch import checkpoint
+from fishladder.scratch import checkpoint
 
 MM_PER_METRE = 1000
 
@@ -48,7 +48,11 @@ def ascent_speeds(antenna_slots: DataFrame, antennas: DataFrame, subjects: DataF
         .join(antennas.toDF("from_antenna", "from_distance"), "from_antenna", "left")
         .join(antennas.toDF("to_antenna", "to_distance"), "to_antenna", "left")
         .select(
-            *("tag", "run", "from_antenna", "to_antenna", "travel_s"),
+            "tag",
+            "run",
+            "from_antenna",
+            "to_antenna",
+            "travel_s",
             metres.alias("metres"),
             speed.alias("speed_m_s"),
             F.when(length > 0, MM_PER_METRE * speed / length).alias("body_lengths_s"),
@@ -92,7 +96,9 @@ def common_paths(visits: DataFrame, top: int = 50) -> DataFrame:
         .limit(top)
         .select(
             F.row_number().over(Window.orderBy(*ranking)).cast("bigint").alias("route_rank"),
-            *("route", "n_runs", "n_tags"),
+            "route",
+            "n_runs",
+            "n_tags",
             (F.col("n_runs") / all_runs).alias("run_share"),
         )
     )

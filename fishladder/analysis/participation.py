@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fishladder.functions.clock import SECOND_US, micros_between
 from fishladder.operators.blocks import earlier, median_micros
 from fishladder.operators.reads import mark_listed
-from fishladder.sources.scratch import checkpoint
+from fishladder.scratch import checkpoint
 
 
 def match_roster(attempts: DataFrame, roster: DataFrame) -> DataFrame:

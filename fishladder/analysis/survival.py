@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fishladder.functions.clock import MINUTE_US
 from fishladder.functions.numbers import whole_div
 from fishladder.operators.blocks import so_far, with_running_totals
-from fishladder.sources.scratch import checkpoint
+from fishladder.scratch import checkpoint
 
 
 def first_waits(waits: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from fishladder.functions.clock import MINUTE_US, SECOND_US, epoch_micros, from_
 from fishladder.functions.log_format import TAG_DIGITS, reader_of, tag_text
 from fishladder.functions.numbers import floor_to
 from fishladder.operators.reads import exclude_tags, mark_listed
-from fishladder.sources.scratch import checkpoint
+from fishladder.scratch import checkpoint
 
 # 2^14 registers: at most 16 KB per summary, with a standard error of 0.8 percent.
 SKETCH_LG_SIZE = 14
@@ -28,10 +28,12 @@ def unknown_tags(rows: DataFrame, excluded_tags: DataFrame, register: DataFrame)
     )
     registered = register.select(F.col("tag").alias("candidate")).distinct()
     unknown = exclude_tags(exclude_tags(seen, excluded_tags), registered.toDF("tag"))
+    # Spark's size estimate overlooks the fourteenfold growth, so it must not choose to broadcast.
+    candidates = registered.withColumn("pattern", F.explode(_one_digit_blanked("candidate"))).hint("merge")
     n_candidates = F.count("candidate")
     return (
         unknown.withColumn("pattern", F.explode_outer(_one_digit_blanked("tag")))
-        .join(registered.withColumn("pattern", F.explode(_one_digit_blanked("candidate"))), "pattern", "left")
+        .join(candidates, "pattern", "left")
         .groupBy(*unknown.columns)
         .agg(n_candidates.alias("n_candidates"), F.when(n_candidates == 1, F.max("candidate")).alias("likely_tag"))
     )
@@ -111,11 +113,8 @@ def active_tags(sketches: DataFrame) -> DataFrame:
     """Distinct tags per antenna and day, week and season, from :func:`daily_tag_sketches` alone."""
     day = F.col("read_date")
     first_day = sketches.agg(F.min(day)).first()[0]
-    spans = F.create_map(
-        *(F.lit("day"), day),
-        *(F.lit("week"), F.date_sub(day, F.weekday(day))),
-        *(F.lit("season"), F.lit(first_day)),
-    )
+    starts = F.array(day, F.date_sub(day, F.weekday(day)), F.lit(first_day))
+    spans = F.map_from_arrays(F.lit(["day", "week", "season"]), starts)
     return (
         sketches.select("*", F.explode(spans).alias("grain", "span_start"))
         .groupBy("grain", "span_start", "antenna")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fishladder.functions.numbers import is_true
 from fishladder.operators.blocks import earlier, so_far
-from fishladder.sources.scratch import checkpoint
+from fishladder.scratch import checkpoint
 
 
 def clip_reels(clips: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fishladder.jobs.parallel import run_together
 from fishladder.operators.reads import LOAD, first_copies, is_complete
-from fishladder.sources.scratch import checkpoint
+from fishladder.parallel import run_together
+from fishladder.scratch import checkpoint
 from fishladder.sources.tables import StoredTable
 from fishladder.study import Study
 

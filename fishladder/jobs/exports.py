@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from fishladder.config import ATTEMPT_RATE, MAX_ASCENT, VIDEO, mode_named
 from fishladder.jobs.ingest import Downloads
-from fishladder.jobs.parallel import run_together
 from fishladder.jobs.sheets import rejected_rows
 from fishladder.operators import products
 from fishladder.operators.reads import in_download_order
+from fishladder.parallel import run_together
 from fishladder.schemas import SHEET_KEYS
 from fishladder.sources.downloads import list_files
 from fishladder.sources.study_folder import OPTIONAL_TABLES

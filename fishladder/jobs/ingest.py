@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fishladder.jobs.parallel import run_together
 from fishladder.operators import cleaning
+from fishladder.parallel import run_together
+from fishladder.scratch import checkpoint, spool
 from fishladder.sources.downloads import list_files, scan_logs
-from fishladder.sources.scratch import checkpoint, spool
 from fishladder.sources.tables import StoredTable
 
 FILES_PER_BATCH = 100_000

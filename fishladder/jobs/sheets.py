@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fishladder.jobs.parallel import run_together
 from fishladder.operators.sheets import ACCEPTED, judge_sheets
+from fishladder.parallel import run_together
 from fishladder.schemas import SHEET_KEYS
 from fishladder.sources.tables import StoredTable
 from fishladder.study import Study

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fishladder.config import StudyConfig
 from fishladder.models.design import Scaling, common_terms, indicator, term_columns, with_terms
 from fishladder.models.newton import Score, maximise
-from fishladder.sources.scratch import checkpoint, collect_bounded, small_table
+from fishladder.scratch import checkpoint, collect_bounded, small_table
 
 _PREDICTOR = "predictor"
 

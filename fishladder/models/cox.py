@@ -20,7 +20,7 @@ from fishladder.config import StudyConfig
 from fishladder.models.design import Scaling, common_terms, term_columns, with_terms
 from fishladder.models.newton import Fit, Score, maximise
 from fishladder.models.passes import sum_vectors
-from fishladder.sources.scratch import checkpoint, small_table
+from fishladder.scratch import checkpoint, small_table
 
 # Waits from this number on are too few for a baseline each, and share one.
 LAST_STRATUM = 5

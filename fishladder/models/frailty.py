@@ -26,7 +26,7 @@ from fishladder.models.cox import model_rows
 from fishladder.models.design import Scaling, term_columns
 from fishladder.models.newton import Fit, invert_information
 from fishladder.models.passes import sum_vectors
-from fishladder.sources.scratch import checkpoint, collect_bounded, small_table
+from fishladder.scratch import checkpoint, collect_bounded, small_table
 
 SCHEMA = "component string, term string, level bigint, estimate double, std_error double"
 BASELINE_PIECES = 10

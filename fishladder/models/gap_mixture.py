@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fishladder.functions.clock import SECOND_US
 from fishladder.models.passes import Histogram, log_histograms
-from fishladder.sources.scratch import small_table
+from fishladder.scratch import small_table
 
 STARTS = 24
 SCOUTING_STEPS = 60

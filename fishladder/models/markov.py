@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fishladder.operators.tracks import direction_of
-from fishladder.sources.scratch import collect_bounded, small_table
+from fishladder.scratch import collect_bounded, small_table
 
 # A hundred antennas, all that the log format allows, give at most 30,000 kinds of move.
 MAX_KINDS_OF_MOVE = 100_000

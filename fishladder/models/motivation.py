@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fishladder.models.passes import Histogram, log_histograms
-from fishladder.sources.scratch import checkpoint, small_table
+from fishladder.scratch import checkpoint, small_table
 
 SHAPE_RANGE = (0.001, 1000.0)
 SHAPE_GRID = 37

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fishladder.models.design import Scaling, term_columns, with_terms
-from fishladder.sources.scratch import checkpoint, small_table
+from fishladder.parallel import run_together
+from fishladder.scratch import checkpoint, small_table
+
+STARTS = 4
 
 
 class Clustering(NamedTuple):
@@ -39,8 +43,7 @@ def cluster_attempts(attempts: DataFrame, n_clusters: int = 4, seed: int = 0) ->
     scaling = Scaling.of(rows, term_columns(len(features)))
     scaled = scaling.apply(rows).withColumn("features", array_to_vector(F.array(*scaling.columns)))
     if scaling.n_rows:
-        k_means = KMeans(k=n_clusters, seed=seed, initSteps=3, maxIter=100, tol=1e-3, predictionCol="cluster")
-        assigned = k_means.fit(scaled).transform(scaled)
+        assigned = _best_k_means(scaled.select("features"), n_clusters, seed).transform(scaled)
     else:
         assigned = scaled.withColumn("cluster", F.lit(0))
 
@@ -60,3 +63,13 @@ def cluster_attempts(attempts: DataFrame, n_clusters: int = 4, seed: int = 0) ->
             "cluster_id int, n_attempts bigint, feature string, centre double, feature_mean double, feature_std double",
         ),
     )
+
+
+def _best_k_means(points: DataFrame, n_clusters: int, seed: int) -> KMeansModel:
+    """The best of several starts, since one alone may spend a whole cluster on an outlier."""
+    starts = (
+        KMeans(k=n_clusters, seed=seed * STARTS + start, maxIter=100, tol=1e-3, predictionCol="cluster")
+        for start in range(STARTS)
+    )
+    models = run_together(points.sparkSession, *(partial(start.fit, points) for start in starts))
+    return min(models, key=lambda model: model.summary.trainingCost)

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from fishladder.functions.clock import seconds_between, to_micros
 from fishladder.operators.sessions import number_runs, sessionize
-from fishladder.operators.slots import apply_drop_rule, at_peak, condense_with_drop_rule, merge_slots, with_slot
+from fishladder.operators.slots import (
+    apply_drop_rule,
+    at_first_read,
+    at_peak,
+    condense_with_drop_rule,
+    merge_slots,
+    with_slot,
+)
 
 _FROM_PEAK = ("flow", "trial_date", "trial_start", "trial_stop", "risk_origin")
 
@@ -41,7 +48,7 @@ def summarize_attempts(kept_slots: DataFrame) -> DataFrame:
         F.max("category").alias("category"),
         first_known("trial"),
         first_known("configuration"),
-        at_peak(F.struct(*_FROM_PEAK)).alias("peak"),
+        *map(at_peak, _FROM_PEAK),
     )
     return merged.where(F.col("trial").isNotNull()).select(
         "tag",
@@ -57,7 +64,7 @@ def summarize_attempts(kept_slots: DataFrame) -> DataFrame:
         attempt_duration(),
         "peak_ts",
         time_to_max(),
-        "peak.*",
+        *_FROM_PEAK,
     )
 
 
@@ -67,7 +74,9 @@ def number_attempts(attempts: DataFrame) -> DataFrame:
     def number_within(column: str) -> Column:
         return F.row_number().over(Window.partitionBy("tag", column).orderBy("presence")).cast("bigint")
 
-    return attempts.withColumns({"trial_attempt": number_within("trial"), "day_attempt": number_within("trial_date")})
+    # The trial comes last because the steps that follow need the rows in that order again.
+    in_day = attempts.withColumn("day_attempt", number_within("trial_date"))
+    return in_day.select(*attempts.columns, number_within("trial").alias("trial_attempt"), "day_attempt")
 
 
 def with_previous_attempt(attempts: DataFrame) -> DataFrame:
@@ -90,7 +99,7 @@ def best_attempts(attempts: DataFrame) -> DataFrame:
 def plain_runs(slots: DataFrame, gap_s: float) -> DataFrame:
     """Attempts by the gap rule alone, from slots that carry their ``source_file``."""
     numbered = number_runs(slots, to_micros(gap_s))
-    return merge_slots(numbered, ["tag", "run"], F.min_by("source_file", "slot").alias("source_file")).select(
+    return merge_slots(numbered, ["tag", "run"], at_first_read("source_file")).select(
         "tag",
         "run",
         F.col("first_ts").alias("run_start"),

@@ -181,10 +181,9 @@ def render_downloads(reads: DataFrame, manifest: DataFrame) -> DataFrame:
     footer = F.when(
         F.col("shutdown") == "clean", log_format.marker_line(log_format.END_PREFIX, "end_ts")
     ).otherwise(log_format.UNCLEAN_FOOTER)
-    frame = F.create_map(
-        *(F.lit(1), log_format.marker_line(log_format.START_PREFIX, "start_ts")),
-        *(F.lit(2), F.lit(log_format.HEADER)),
-        *(F.col("count") + 3, footer),
+    frame = F.map_from_arrays(
+        F.array(F.lit(1), F.lit(2), F.col("count") + 3),
+        F.array(log_format.marker_line(log_format.START_PREFIX, "start_ts"), F.lit(log_format.HEADER), footer),
     )
     files = reads.groupBy("source_file").count().join(manifest, "source_file")
     return body.unionByName(files.select("source_file", F.explode(frame).alias("line_no", "line")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fishladder.sources.scratch import checkpoint
+from fishladder.scratch import checkpoint
 
 
 def both_ways(links: DataFrame, one: str, other: str) -> DataFrame:

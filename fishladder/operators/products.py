@@ -14,23 +14,68 @@ from fishladder.operators.attempts import best_attempts, with_previous_attempt
 _COVARIATES = ("configuration", "flow", "temp", "holding_days", "trial_date", "species", "fork_length")
 
 ATTEMPT_RATE_COLUMNS = (
-    *("tag", "presence", "category", "trial"),
+    "tag",
+    "presence",
+    "category",
+    "trial",
     *_COVARIATES,
-    *("trial_attempt", "day_attempt", "attempt_start", "attempt_stop", "event"),
-    *("start_min", "stop_min", "gap_start_min", "gap_stop_min", "day_interval", "valid_interval"),
+    "trial_attempt",
+    "day_attempt",
+    "attempt_start",
+    "attempt_stop",
+    "event",
+    "start_min",
+    "stop_min",
+    "gap_start_min",
+    "gap_stop_min",
+    "day_interval",
+    "valid_interval",
 )
 MAX_ASCENT_COLUMNS = (
-    *("tag", "trial", "presence", "category"),
+    "tag",
+    "trial",
+    "presence",
+    "category",
     *_COVARIATES,
-    *("trial_attempt", "attempt_start", "attempt_stop", "max_antenna", "distance", "duration_s", "time_to_max_s"),
+    "trial_attempt",
+    "attempt_start",
+    "attempt_stop",
+    "max_antenna",
+    "distance",
+    "duration_s",
+    "time_to_max_s",
 )
 VIDEO_COLUMNS = (
-    *("tag", "attempt_start", "attempt_stop", "trial", "trial_attempt", "max_antenna", "configuration"),
-    *("duration_s", "video_start", "clip_start_s", "clip_end_s"),
+    "tag",
+    "attempt_start",
+    "attempt_stop",
+    "trial",
+    "trial_attempt",
+    "max_antenna",
+    "configuration",
+    "duration_s",
+    "video_start",
+    "clip_start_s",
+    "clip_end_s",
 )
 REPORT_COLUMNS = (
-    *("tag", "presence", "trial", "trial_attempt", "category", "attempt_start", "max_antenna", "distance"),
-    *("time_to_max_s", "duration_s", "first_wait_s", "rest_s", "species", "fork_length", "weight", "flow", "temp"),
+    "tag",
+    "presence",
+    "trial",
+    "trial_attempt",
+    "category",
+    "attempt_start",
+    "max_antenna",
+    "distance",
+    "time_to_max_s",
+    "duration_s",
+    "first_wait_s",
+    "rest_s",
+    "species",
+    "fork_length",
+    "weight",
+    "flow",
+    "temp",
 )
 
 

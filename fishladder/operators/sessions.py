@@ -24,15 +24,19 @@ def _tag_timeline() -> WindowSpec:
     return Window.partitionBy("tag").orderBy("slot")
 
 
+def _ordinal(timeline: WindowSpec) -> Column:
+    return F.row_number().over(timeline).cast("bigint")
+
+
 def number_runs(stretches: DataFrame, gap_us: Column | int, per: Sequence[str] = ("tag",)) -> DataFrame:
-    """Add ``run``, which counts from 1 and rises at every gap above ``gap_us``.
+    """Add ``run``, which counts from 1 and rises at every gap above ``gap_us``, and ``slot_no``.
 
     The stretches may overlap, as slots split by antenna or runs and late reads do.
     """
     timeline = Window.partitionBy(*per).orderBy("first_ts")
     unseen_us = micros_between(F.max("last_ts").over(earlier(timeline)), "first_ts")
     opens = ~is_true(unseen_us <= gap_us)
-    marked = stretches.withColumn("opens", opens)
+    marked = stretches.withColumns({"opens": opens, "slot_no": _ordinal(timeline)})
     return marked.withColumn("run", F.count_if("opens").over(timeline)).drop("opens")
 
 
@@ -60,7 +64,7 @@ def sessionize(slots: DataFrame, gap_s: float, stitch_when: Column | str) -> Dat
     and any other column of ``slots``, such as those of the read's period.
 
     Returns:
-        The slots with those columns, ``presence``, and the flags ``opens`` and ``stitched``.
+        The slots with those columns, ``slot_no``, ``presence``, and the flags ``opens`` and ``stitched``.
         Only a slot's first read can follow a long gap, so they all describe that read.
     """
     timeline = _tag_timeline()
@@ -70,6 +74,7 @@ def sessionize(slots: DataFrame, gap_s: float, stitch_when: Column | str) -> Dat
     return (
         slots.withColumns(
             {
+                "slot_no": _ordinal(timeline),
                 "ts": F.col("first_ts"),
                 "antenna": F.col("first_antenna"),
                 "previous_ts": previous_ts,

@@ -24,10 +24,16 @@ from fishladder.functions.numbers import as_column, floor_to, is_true
 from fishladder.operators.reads import LOAD
 
 STRETCH_COLUMNS = (
-    *("first_ts", "first_seq", "first_antenna"),
-    *("last_ts", "last_seq", "last_antenna"),
-    *("min_antenna", "low_ts"),
-    *("max_antenna", "peak_ts"),
+    "first_ts",
+    "first_seq",
+    "first_antenna",
+    "last_ts",
+    "last_seq",
+    "last_antenna",
+    "min_antenna",
+    "low_ts",
+    "max_antenna",
+    "peak_ts",
     "n_reads",
 )
 
@@ -83,24 +89,34 @@ def condense(slotted: DataFrame, split_by: Sequence[str] = (), carry: Sequence[s
     if has_load:
         parts = parts.withColumns({name: F.struct(LOAD, name) for name in ("first_seq", "last_seq")})
     if unpackable:
-        first = _general_ranks().first
-        return merge_stretches(parts, keys, *(F.min_by(name, first).alias(name) for name in carry))
+        return merge_stretches(parts, keys, *map(at_first_read, carry))
     return _merge(parts, keys, _packed_ranks(lambda ts: epoch_micros(ts) - F.col("slot"), "seq_high"))
 
 
 def merge_stretches(stretches: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Merge the stretches that share ``keys`` into one, computing further ``aggregates`` alongside."""
-    return _merge(stretches, keys, _general_ranks(), *aggregates)
+    ranks = _Ranks(
+        first="struct(first_ts, first_seq)",
+        last="struct(last_ts, last_seq)",
+        low="struct(min_antenna, low_ts)",
+        peak="struct(~max_antenna, peak_ts)",
+    )
+    return _merge(stretches, keys, ranks, *aggregates)
 
 
 def merge_slots(slots: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """:func:`merge_stretches` for different slots, which need no ``seq`` to be put in order."""
-    return _merge(slots, keys, _general_ranks()._replace(first="slot", last="slot"), *aggregates)
+    """A faster :func:`merge_stretches` for whole slots whose ``slot_no`` gives their order in the tag."""
+    return _merge(slots, keys, _packed_ranks(lambda _: F.col("slot_no"), tie_break="0"), *aggregates)
+
 
+def at_first_read(name: str) -> Column:
+    """Aggregate for a merge: a column's value on the stretch that holds the first read."""
+    return F.expr(f"min_by({name}, first_rank) AS {name}")
 
-def at_peak(value: Column | str) -> Column:
-    """Aggregate: ``value`` on the stretch that first reaches the highest antenna."""
-    return F.min_by(value, _general_ranks().peak)
+
+def at_peak(name: str) -> Column:
+    """Aggregate for a merge: a column's value on the stretch that first reaches the highest antenna."""
+    return F.expr(f"min_by({name}, peak_rank) AS {name}")
 
 
 def condense_with_drop_rule(slotted: DataFrame, drop_when: Column | str) -> DataFrame:
@@ -130,27 +146,17 @@ class _Ranks(NamedTuple):
 
     first: Column | str
     last: Column | str
-    low: Column
-    peak: Column
-
-
-def _general_ranks() -> _Ranks:
-    return _Ranks(
-        first=F.expr("struct(first_ts, first_seq)"),
-        last=F.expr("struct(last_ts, last_seq)"),
-        low=F.expr("struct(min_antenna, low_ts)"),
-        peak=F.expr("struct(~max_antenna, peak_ts)"),
-    )
+    low: Column | str
+    peak: Column | str
 
 
-def _packed_ranks(offset_of: Callable[[str], Column], seq_half: str) -> _Ranks:
-    """The same order within one slot, with the two parts of each key packed into one integer."""
-    half = F.col(seq_half)
+def _packed_ranks(order_of: Callable[[str], Column], tie_break: str) -> _Ranks:
+    """Ranks packed into one integer each; ``order_of`` maps a time column to 31 bits in the same order."""
     return _Ranks(
-        first=F.shiftleft(offset_of("first_ts"), 32) + half,
-        last=F.shiftleft(offset_of("last_ts"), 32) + half,
-        low=F.expr("shiftleft(bigint(min_antenna), 32)") + offset_of("low_ts"),
-        peak=F.expr("shiftleft(bigint(~max_antenna), 32)") + offset_of("peak_ts"),
+        first=F.shiftleft(order_of("first_ts"), 32) + F.expr(tie_break),
+        last=F.shiftleft(order_of("last_ts"), 32) + F.expr(tie_break),
+        low=F.expr("shiftleft(bigint(min_antenna), 32)") + order_of("low_ts"),
+        peak=F.expr("shiftleft(bigint(~max_antenna), 32)") + order_of("peak_ts"),
     )
 
 

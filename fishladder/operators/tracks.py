@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from fishladder.functions.clock import epoch_micros, micros_between, seconds_between, to_micros
 from fishladder.functions.numbers import is_true
 from fishladder.operators.blocks import row_block, so_far
+from fishladder.operators.reads import exclude_tags
 from fishladder.operators.slots import condense, with_slot
-from fishladder.sources.scratch import checkpoint
+from fishladder.scratch import checkpoint
 
 BLOCK_SECONDS = 60
 TIME_QUANTILES = 256
@@ -50,22 +51,26 @@ def with_blocks(reads: DataFrame) -> DataFrame:
     return with_slot(reads, BLOCK_SECONDS, F.broadcast(cuts)).withColumn("chunk", chunk)
 
 
-def with_previous_read(blocked: DataFrame) -> DataFrame:
-    """Add ``previous_ts``, ``previous_antenna`` and ``gap_us`` to the output of :func:`with_blocks`.
+def with_previous_read(rows: DataFrame, excluded_tags: DataFrame) -> DataFrame:
+    """The reads of fish with ``previous_ts``, ``previous_antenna`` and ``gap_us``, null on a tag's first.
 
-    They are null on a tag's first read. The last read of each block is copied to the front of the
-    next one, without a ``seq``, and removed again once it has been looked at.
+    Each block is headed by a lead-in: the last read of the block before, without its ``seq``.
+    Excluded tags get no lead-ins and are recognised by that, which spares the reads a join.
     """
-    lead_ins = condense(blocked, split_by=["chunk"]).select(
+    blocked = with_blocks(rows)
+    lead_ins = exclude_tags(condense(blocked, split_by=["chunk"]), excluded_tags).select(
         "tag",
         *_BLOCK,
         F.lag("last_ts").over(_across_blocks()).alias("ts"),
         F.lag("last_antenna").over(_across_blocks()).alias("antenna"),
     )
+    previous = {f"previous_{name}": F.lag(name).over(_in_block()) for name in ("ts", "antenna")}
+    has_lead_in = F.first("seq").over(so_far(_in_block())).isNull()
     return (
         blocked.unionByName(lead_ins, allowMissingColumns=True)
-        .withColumns({f"previous_{name}": F.lag(name).over(_in_block()) for name in ("ts", "antenna")})
-        .where(F.col("seq").isNotNull())
+        .withColumns(previous | {"is_fish": has_lead_in})
+        .where(F.col("is_fish") & F.col("seq").isNotNull())
+        .drop("is_fish")
         .withColumn("gap_us", micros_between("previous_ts", "ts"))
     )
 

@@ -7,13 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from fishladder.analysis import downloads
 from fishladder.jobs.archive import Archive, compact_reads, with_change_kind
 from fishladder.jobs.ingest import Downloads
-from fishladder.sources.scratch import scratch_folder, spool
+from fishladder.scratch import scratch_folder, spool
 from fishladder.sources.study_folder import StudyFolder
 from fishladder.study import Study
 
 _COMPARED = (
-    *("tag", "presence", "category", "trial", "attempt_start", "attempt_stop"),
-    *("max_antenna", "peak_ts", "trial_attempt", "day_attempt"),
+    "tag",
+    "presence",
+    "category",
+    "trial",
+    "attempt_start",
+    "attempt_stop",
+    "max_antenna",
+    "peak_ts",
+    "trial_attempt",
+    "day_attempt",
 )
 
 

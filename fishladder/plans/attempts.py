@@ -12,7 +12,7 @@ from fishladder.jobs.exports import EXPORTS
 from fishladder.operators import calendar, products
 from fishladder.operators.attempts import apply_rules
 from fishladder.operators.sessions import find_presences
-from fishladder.sources.scratch import scratch_folder
+from fishladder.scratch import scratch_folder
 from fishladder.sources.tables import write_result
 from fishladder.study import Study
 

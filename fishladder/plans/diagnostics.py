@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fishladder.analysis import antennas, exceptions, gaps, participation, tags
 from fishladder.config import FULL_CALENDAR, MAX_ASCENT, MODES
-from fishladder.sources.scratch import scratch_folder
+from fishladder.scratch import scratch_folder
 from fishladder.sources.tables import write_result
 from fishladder.study import Study
 

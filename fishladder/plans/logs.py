@@ -8,8 +8,8 @@ from fishladder.analysis import downloads
 from fishladder.jobs.ingest import Downloads
 from fishladder.jobs.sheets import load_sheets
 from fishladder.operators import cleaning
+from fishladder.scratch import scratch_folder, spool
 from fishladder.sources.downloads import scan_logs, write_logs
-from fishladder.sources.scratch import scratch_folder, spool
 from fishladder.sources.study_folder import StudyFolder
 from fishladder.sources.tables import write_result
 from fishladder.study import Study

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fishladder.analysis.rates import exposure
 from fishladder.models import ascent, cox, frailty, gap_mixture, markov, motivation, shapes
 from fishladder.models.design import common_terms
-from fishladder.sources.scratch import scratch_folder
+from fishladder.scratch import scratch_folder
 from fishladder.sources.tables import write_result
 from fishladder.study import Study
 

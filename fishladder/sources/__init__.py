@@ -1 +1 @@
-"""Reading and writing: study folders, reader downloads, stored tables and scratch space."""
+"""Reading and writing: study folders, reader downloads and stored tables."""

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from fishladder.functions.numbers import whole_div
 from fishladder.operators.blocks import so_far
+from fishladder.scratch import spool
 from fishladder.sources.files import SharedPath
-from fishladder.sources.scratch import spool
 
 # Files up to this size are read in one piece; larger ones are split between tasks.
 WHOLE_FILE_BYTES = 8 * 1024 * 1024

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fishladder.operators.sheets import accepted_rows
 from fishladder.schemas import TABLES, ddl
+from fishladder.scratch import small_table
 from fishladder.sources.downloads import scan_logs
 from fishladder.sources.files import SharedPath
-from fishladder.sources.scratch import small_table
 
 # A study without these excludes nothing.
 OPTIONAL_TABLES = ("excluded_tags", "excluded_pairs")

@@ -29,7 +29,7 @@ class BestAscents(LiveTable):
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         trials = self.study.in_trials(self.study.calendar(TWO_HOUR_CALENDAR))
         bests = (
-            assign_periods(self.study.with_rows(feed).reads(), trials, how="inner")
+            assign_periods(self.study.with_rows(feed).complete_rows, trials, how="inner")
             .groupBy(*self.key)
             .agg(
                 F.max("antenna").alias("max_antenna"),
@@ -42,7 +42,7 @@ class BestAscents(LiveTable):
         return super().writers(bests)
 
     def update(self, batch: DataFrame, label: str) -> None:
-        self.table.upsert(batch, label)
+        self.table.upsert(self.study.fish_only(batch), label)
 
 
 class FullPassages(LiveTable):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fishladder.functions.clock import to_micros
 from fishladder.operators.sessions import find_presences, merge_runs
 from fishladder.operators.slots import merge_slots, merge_stretches
-from fishladder.sources.scratch import checkpoint
+from fishladder.scratch import checkpoint
 from fishladder.streaming.base import LiveTable
 
 
@@ -26,11 +26,10 @@ class LiveRuns(LiveTable):
         spans = slots.select("tag", "first_ts", "last_ts", "n_reads", "max_antenna")
         if self.table.exists():
             spans = checkpoint(spans)
-            spans = spans.unionByName(self.table.read().join(spans.select("tag").distinct(), "tag", "left_semi"))
-        self.table.upsert(merge_runs(spans, to_micros(gap_s)), label)
-
-    def result(self) -> DataFrame:
-        return super().result().withColumnsRenamed({"first_ts": "run_start", "last_ts": "run_stop"})
+            stored = self.table.read().withColumnsRenamed({"run_start": "first_ts", "run_stop": "last_ts"})
+            spans = spans.unionByName(stored.join(spans.select("tag").distinct(), "tag", "left_semi"))
+        runs = merge_runs(spans, to_micros(gap_s))
+        self.table.upsert(runs.withColumnsRenamed({"first_ts": "run_start", "last_ts": "run_stop"}), label)
 
 
 class LivePresences(LiveTable):
@@ -50,6 +49,9 @@ class LivePresences(LiveTable):
             "tag",
             F.col("first_ts").alias("presence_start"),
             F.col("last_ts").alias("presence_stop"),
-            *("n_reads", "n_holds", "max_antenna", "last_antenna"),
+            "n_reads",
+            "n_holds",
+            "max_antenna",
+            "last_antenna",
         )
         self.table.upsert(presences, label)

@@ -10,7 +10,7 @@ from fishladder.operators.calendar import assign_periods
 from fishladder.operators.cleaning import parse_lines
 from fishladder.operators.reads import first_copies
 from fishladder.schemas import ddl
-from fishladder.sources.scratch import checkpoint
+from fishladder.scratch import checkpoint
 from fishladder.streaming.base import LiveJob, LiveTable, on_days_of
 
 _PLACED_READ = {

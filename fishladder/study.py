@@ -23,7 +23,7 @@ from fishladder.operators.attempts import number_attempts, plain_runs, summarize
 from fishladder.operators.calendar import period_edges, select_calendar
 from fishladder.operators.reads import exclude_tags, is_complete
 from fishladder.operators.slots import apply_drop_rule, condense, condense_with_drop_rule, with_slot
-from fishladder.sources.scratch import checkpoint
+from fishladder.scratch import checkpoint
 from fishladder.sources.study_folder import StudyFolder
 
 
@@ -102,7 +102,7 @@ class Study:
 
     def steps(self) -> DataFrame:
         """Every read with the one before it."""
-        return tracks.with_previous_read(self.fish_only(tracks.with_blocks(self.complete_rows)))
+        return tracks.with_previous_read(self.complete_rows, self.table("excluded_tags"))
 
     def visits(self) -> DataFrame:
         """Every stay of a run at an antenna."""

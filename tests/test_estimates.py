@@ -13,7 +13,7 @@ from fishladder.analysis.exceptions import stratified_sample
 from fishladder.analysis.rates import bootstrap_rate
 from fishladder.analysis.tags import active_tags, daily_tag_sketches, dominant_tags
 from fishladder.plans import diagnostics
-from fishladder.sources.scratch import small_table
+from fishladder.scratch import small_table
 from tests.support import rows_of, sql_records
 
 

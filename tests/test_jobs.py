@@ -13,9 +13,9 @@ from fishladder.cli import main
 from fishladder.jobs.archive import Archive, compact_reads
 from fishladder.jobs.exports import describe_exports
 from fishladder.jobs.ingest import LogIngest
-from fishladder.sources.scratch import small_table
+from fishladder.scratch import small_table
 from fishladder.sources.tables import StoredTable
-from tests.support import at, loaded, period, rows_of, serial, swim, write_study
+from tests.support import at, loaded, period, rows_of, serial, swim, write_study, write_table
 
 MODES = ["attempt_rate", "max_ascent", "video"]
 
@@ -168,3 +168,15 @@ def test_queries_run_from_the_command_line(spark, study_dir, tmp_path, capsys):
     assert "log_manifest" in capsys.readouterr().out
     main(["query", "log_manifest", str(study_dir), f"{tmp_path}/out"])
     assert rows_of(spark.read.parquet(capsys.readouterr().out.strip()), "n_reads") == [(1,), (2,)]
+
+
+def test_ingest_and_live_jobs_run_from_the_command_line(spark, study_dir, tmp_path, capsys):
+    main(["ingest", f"{study_dir}/downloads", f"{tmp_path}/ingested"])
+    assert "|usable|    2|" in capsys.readouterr().out
+
+    for seq, *read in loaded(swim(1, "09:00:00@1 09:00:30@2")):
+        write_table(tmp_path / f"feed/{seq}.parquet", "detections", [(seq, *read)])
+    main(["watch", "runs", str(study_dir), f"{tmp_path}/feed", f"{tmp_path}/live", "--files-per-batch", "1"])
+    runs = StoredTable(spark, f"{tmp_path}/live/result")
+    assert len(runs.commits()) == 2
+    assert rows_of(runs.read(), "run_start", "run_stop") == [(at("09:00"), at("09:00:30"))]

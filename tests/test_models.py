@@ -17,9 +17,9 @@ from fishladder.models.gap_mixture import fit_mixture
 from fishladder.models.motivation import fish_motivation
 from fishladder.models.shapes import cluster_attempts
 from fishladder.plans import models, named_queries, sql
-from fishladder.sources.scratch import small_table
+from fishladder.scratch import small_table
 from fishladder.sources.tables import StoredTable
-from tests.support import assert_same_rows, check_together, rows_of, sql_records
+from tests.support import assert_same_rows, check_together, rows_of, sample_study, sql_records
 
 WAITS = "tag bigint, trial bigint, trial_interval bigint, start_us bigint, stop_us bigint, event int, x double"
 

@@ -12,8 +12,8 @@ from fishladder import Study
 from fishladder.operators import graph, tracks
 from fishladder.operators.slots import condense, with_slot
 from fishladder.plans import attempts
+from fishladder.scratch import checkpoint, small_table
 from fishladder.sources import study_folder
-from fishladder.sources.scratch import checkpoint, small_table
 from tests.support import rows_of, sample_study
 
 

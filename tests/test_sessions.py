@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from fishladder import Study
 from fishladder.plans import attempts
 from tests.support import at, loaded, period, rows_of, swim, write_study
 
@@ -65,3 +66,11 @@ def test_rules_that_give_null_count_as_false(spark, tmp_path):
         drop_when="CASE WHEN antenna = 4 THEN true END",
     )
     assert rows_of(result) == [(1, 1, at("09:00"), at("09:10"), 5, 3, 1), (1, 2, at("09:20"), at("09:20"), 3, 1, 0)]
+
+
+def test_attempts_depend_neither_on_row_order_nor_on_other_fish(spark, awkward_study):
+    study = Study.open(spark, awkward_study)
+    rows = study.table("detections")
+    stranger = rows.withColumns({"tag": F.lit(42).cast("bigint"), "seq": F.col("seq") + 10**12})
+    crowded = study.with_rows(rows.unionByName(stranger).repartition(13))
+    assert rows_of(crowded.attempts().where(F.col("tag") != 42)) == rows_of(study.attempts())

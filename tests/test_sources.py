@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
 from fishladder import Study
+from fishladder.scratch import collect_bounded, scratch_folder, shared_folder, small_table
 from fishladder.sources import downloads
-from fishladder.sources.scratch import collect_bounded, scratch_folder, shared_folder, small_table
 from fishladder.sources.study_folder import StudyFolder
 from fishladder.sources.tables import StoredTable
 from tests.support import at, download, rows_of
@@ -31,7 +32,15 @@ def test_lines_keep_their_file_and_number(spark, tmp_path, monkeypatch, whole_fi
         *download("long.txt", *long),
         *download("unix.txt", "", " a\rb "),
     ]
-    assert downloads.scan_logs(session, str(tmp_path), only=["blank end é+%20.txt"]).count() == 2
+
+
+def test_downloads_that_are_not_asked_for_are_not_opened(spark, tmp_path):
+    wanted = [f"é +%20'{number}.txt" for number in range(12)]
+    for name in wanted:
+        (tmp_path / name).write_text("line")
+    # A broken archive made up for the test: opening it would fail.
+    (tmp_path / "other.gz").write_text("not compressed")
+    assert downloads.scan_logs(spark, str(tmp_path), only=wanted).count() == len(wanted)
 
 
 def test_written_downloads_read_back_exactly(spark, awkward_study, tmp_path):
@@ -126,6 +135,12 @@ def test_scratch_folders_are_new_and_shared(spark):
     assert Path(first).parent == Path(spark.conf.get("spark.checkpoint.dir", shared_folder(spark)))
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_table_that_must_be_small_is_never_cut_short(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="more than 2 rows"):
