@@ -6,9 +6,10 @@ from pyspark import cloudpickle
 
 from fishladder.config import StudyConfig
 from fishladder.jobs.exports import run_study
+from fishladder.sources.tables import StoredTable
 from fishladder.study import Study
 
-__all__ = ["Study", "StudyConfig", "run_study"]
+__all__ = ["StoredTable", "Study", "StudyConfig", "run_study"]
 
 # The few functions that run inside Python tasks travel with the task,
 # so executors do not need this package installed.

@@ -45,7 +45,7 @@ class LogIngest:
     The output folder gets three tables: ``reads``, partitioned by day; ``quarantine``; and
     ``manifest``, which doubles as the ledger of finished downloads. A batch is stored first and
     recorded afterwards. If the job stops in between, the batch is still pending at the next start,
-    and storing a download again supersedes its earlier rows, so nothing is lost or repeated.
+    and storing it again retires the rows of the stopped attempt, so nothing is lost or repeated.
     """
 
     def __init__(
@@ -69,9 +69,7 @@ class LogIngest:
 
     def next_batch(self) -> list[str]:
         """The names of the next pending downloads."""
-        pending = list_files(self._spark, [self._downloads_dir]).select("source_file")
-        if self.manifest.exists():
-            pending = pending.join(self.manifest.read(), "source_file", "left_anti")
+        pending = self._unrecorded(list_files(self._spark, [self._downloads_dir]))
         return [row.source_file for row in pending.orderBy("source_file").take(self._files_per_batch)]
 
     def store(self, batch: Sequence[str]) -> Downloads:
@@ -80,14 +78,14 @@ class LogIngest:
         by_day = downloads.reads().withColumn("read_date", F.col("ts").cast("date")).hint("rebalance", "read_date")
         run_together(
             self._spark,
-            lambda: self.reads.upsert(by_day, keys=downloads.manifest),
-            lambda: self.quarantine.upsert(downloads.quarantine(), keys=downloads.manifest),
+            lambda: self._add(self.reads, by_day),
+            lambda: self._add(self.quarantine, downloads.quarantine()),
         )
         return downloads
 
     def record(self, downloads: Downloads) -> None:
         """Enter a stored batch in the ledger."""
-        self.manifest.append(downloads.manifest)
+        self.manifest.append(downloads.manifest, self._batch_label())
 
     def summary(self) -> DataFrame:
         """Each finished download with what the stored table really holds of it."""
@@ -103,3 +101,18 @@ class LogIngest:
         )
         ledger = self.manifest.read().select("source_file", "status", "n_lines")
         return ledger.join(stored, "source_file", "left").fillna(0, ["n_stored", "n_repaired"])
+
+    def _add(self, table: StoredTable, rows: DataFrame) -> None:
+        label = self._batch_label()
+        if table.last_label() == label:
+            table.upsert(rows, label, keys=self._unrecorded(table.read_latest().select("source_file").distinct()))
+        else:
+            table.append(rows, label)
+
+    def _batch_label(self) -> str:
+        """The number of the first batch that the ledger has not recorded."""
+        return str(int(self.manifest.last_label() or 0) + 1)
+
+    def _unrecorded(self, files: DataFrame) -> DataFrame:
+        names = files.select("source_file")
+        return names.join(self.manifest.read(), "source_file", "left_anti") if self.manifest.exists() else names

@@ -8,6 +8,7 @@ from __future__ import annotations
 import uuid
 from contextlib import closing
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -16,7 +17,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._path = self._java("org.apache.hadoop.fs.Path")(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -32,9 +33,12 @@ class SharedPath:
         return self._fs.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
-        """The entries of a small folder; none if it does not exist."""
-        entries = self._fs.listStatus(self._path) if self.exists() else []
-        return [entry.getPath().getName() for entry in entries]
+        """The entries of a folder; none if it does not exist. They leave the JVM as one text."""
+        if not self.exists():
+            return []
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def parquet_columns(self) -> list[str] | None:
         """The columns of the Parquet table here, from one footer and its folder names; None if empty.
@@ -47,7 +51,7 @@ class SharedPath:
             file = files.next().getPath()
             folders = file.toString().removeprefix(root).split("/")
             if not any(name.startswith(("_", ".")) for name in folders):
-                parquet = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+                parquet = self._java("org.apache.parquet.hadoop.ParquetFileReader")
                 with closing(parquet.open(self._fs.getConf(), file)) as reader:
                     schema = reader.getFileMetaData().getSchema()
                 stored = [schema.getFieldName(index) for index in range(schema.getFieldCount())]
@@ -70,3 +74,6 @@ class SharedPath:
             stream.write(text.encode())
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(self.uri())
+
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self._spark._jvm, class_name)

@@ -30,24 +30,24 @@ READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"multiLine": True, "nullValue": "\
 
 
 class Commit(NamedTuple):
-    """One finished write. ``label`` lets a restarted job recognise work that it has done."""
+    """One finished write; its marker is named after these fields.
+
+    Attributes:
+        version: Number of its folder.
+        since: It stands in for all versions from this one up to its own.
+        action: ``upsert`` if it also retires earlier rows by key, else ``add``.
+        label: Lets a restarted job recognise work that it has done.
+    """
 
     version: int
+    since: int
     action: str
     label: str
 
 
-class _Layout(NamedTuple):
-    """What a reader must know of a table; each marker holds it as JSON."""
-
-    schema: StructType
-    key: Sequence[str]
-    file_format: str
-
-
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in a folder. To read one, its path is enough.
+    """A table in a folder. Use :meth:`open` for one that exists.
 
     Attributes:
         key: Columns by which :meth:`upsert` supersedes rows; several rows may share a key.
@@ -65,103 +65,131 @@ class StoredTable:
         if self.file_format not in WRITE_OPTIONS:
             raise ValueError(f"unknown format {self.file_format!r}; choose from {list(WRITE_OPTIONS)}")
 
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        markers = (name.split(".", 2) for name in self._at("_commits").names() if name[0].isdigit())
-        return sorted(Commit(int(version), action, label) for version, action, label in markers)
-
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self.commits())
-
-    def last_label(self) -> str | None:
-        """The label of the latest finished write."""
-        commits = self.commits()
-        return commits[-1].label if commits else None
-
-    def location(self) -> str:
-        """The folder of the latest write: after :meth:`replace`, the whole table as plain files."""
-        return self._folder("rows", self._live_commits()[-1].version)
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> StoredTable:
+        """An existing table, with the key, partitioning and format with which it was last written."""
+        table = cls(spark, path)
+        return cls(spark, path, **table._describe(table._live_commits()[-1])["layout"])
 
     def replace(self, rows: DataFrame, label: str = "done") -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(Commit(self._write(rows), "replace", label), self._layout_of(rows))
+        self._commit(Commit(self._write(rows), 0, "add", label), rows.schema)
 
     def append(self, rows: DataFrame, label: str = "done") -> None:
         """Add ``rows`` to the table."""
-        self._commit(Commit(self._write(rows), "append", label), self._layout_of(rows))
+        version = self._write(rows)
+        self._commit(Commit(version, version, "add", label), rows.schema)
 
     def upsert(self, rows: DataFrame, label: str = "done", keys: DataFrame | None = None) -> None:
         """Add ``rows`` and retire all earlier rows with the same keys.
 
         ``keys`` names the retired keys instead, for when some of them get no new row.
         """
+        if not self.exists():
+            self.replace(rows, label)
+            return
         version = self._write(rows)
-        if self.exists():
-            retired = self._read("rows", [version], self._layout_of(rows)) if keys is None else keys
-            writer = retired.select(*self.key).distinct().write.options(**WRITE_OPTIONS[self.file_format])
-            writer.save(self._folder("keys", version), self.file_format)
-            self._commit(Commit(version, "upsert", label), self._layout_of(rows))
-        else:
-            self._commit(Commit(version, "replace", label), self._layout_of(rows))
+        retired = self._load("rows", [version], rows.schema) if keys is None else keys
+        writer = retired.select(*self.key).distinct().write.options(**WRITE_OPTIONS[self.file_format])
+        writer.save(self._folder("keys", version), self.file_format)
+        self._commit(Commit(version, version, "upsert", label), rows.schema)
+
+    def compact(self, after_writes: int = 1) -> None:
+        """Merge the appends and upserts since the last compaction, if there are that many.
+
+        Upserts are applied, which rewrites the table. Appends alone are only merged with each other.
+        """
+        live = self._live_commits()
+        recent = [commit for commit in live if commit.since == commit.version]
+        if len(recent) >= after_writes:
+            merged = live if any(commit.action == "upsert" for commit in recent) else recent
+            rows = self._read(merged).hint("rebalance", *self.partition_by)
+            self._commit(Commit(self._write(rows), merged[0].since, "add", live[-1].label), rows.schema)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        live = self._live_commits()
-        layout = self._layout(live[-1])
-        rows = self._read("rows", [commit.version for commit in live], layout)
-        upserts = [commit.version for commit in live if commit.action == "upsert"]
-        if upserts:
-            key_schema = StructType([layout.schema[name] for name in layout.key])
-            retired = self._read("keys", upserts, layout._replace(schema=key_schema))
-            same_key = [rows[name] == retired[name] for name in layout.key]
-            rows = rows.join(retired, [*same_key, rows["version"] < retired["version"]], "left_anti")
-        return rows.select(*layout.schema.names)
+        return self._read(self._live_commits())
 
     def read_latest(self) -> DataFrame:
         """Only the rows of the latest write."""
-        latest = self._live_commits()[-1]
-        layout = self._layout(latest)
-        return self._read("rows", [latest.version], layout).select(*layout.schema.names)
+        return self._read(self._live_commits()[-1:])
 
-    def compact(self, after_upserts: int = 1) -> None:
-        """Rewrite the table in one piece, if reading it has to apply that many upserts."""
-        live = self._live_commits()
-        if sum(commit.action == "upsert" for commit in live) >= after_upserts:
-            self.replace(self.read().hint("rebalance", *self.partition_by), live[-1].label)
+    def commits(self) -> list[Commit]:
+        """All finished writes, oldest first."""
+        markers = (name.split(".", 3) for name in self._at("_commits").names() if name[0].isdigit())
+        return sorted(Commit(int(version), int(since), action, label) for version, since, action, label in markers)
 
-    def _live_commits(self) -> list[Commit]:
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self.commits())
+
+    def last_label(self) -> str | None:
+        """The label of the latest finished write."""
         commits = self.commits()
-        if not commits:
+        return commits[-1].label if commits else None
+
+    def location(self) -> str:
+        """The folder of the latest write: after :meth:`replace`, the whole table as plain files."""
+        return self._folder("rows", self._live_commits()[-1].version)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that the table no longer needs, which its owner may delete."""
+        live = [commit.version for commit in self._live_commits()]
+        return [
+            self._folder(part, version)
+            for part in ("rows", "keys")
+            for version in self._versions(part)
+            if version < live[-1] and version not in live
+        ]
+
+    def _live_commits(self) -> list[Commit]:
+        live: list[Commit] = []
+        for commit in reversed(self.commits()):
+            if not live or commit.version < live[-1].since:
+                live.append(commit)
+        if not live:
             raise FileNotFoundError(f"no finished write in {self.path}")
-        base = max((commit.version for commit in commits if commit.action == "replace"), default=0)
-        return [commit for commit in commits if commit.version >= base]
+        return live[::-1]
 
     def _write(self, rows: DataFrame) -> int:
         # Folders of unfinished writes count too, so that their numbers are never reused.
-        taken = (name.partition("=")[2] for name in self._at("rows").names())
-        version = max((int(number) for number in taken if number.isdigit()), default=0) + 1
+        version = max(self._versions("rows"), default=0) + 1
         writer = rows.write.options(**WRITE_OPTIONS[self.file_format]).partitionBy(*self.partition_by)
         writer.save(self._folder("rows", version), self.file_format)
         return version
 
-    def _read(self, part: str, versions: Sequence[int], layout: _Layout) -> DataFrame:
-        reader = self.spark.read.options(basePath=f"{self.path}/{part}", **READ_OPTIONS[layout.file_format])
+    def _read(self, commits: Sequence[Commit]) -> DataFrame:
+        stored = self._describe(commits[-1])
+        if stored["layout"] != self._layout():
+            raise ValueError(f"{self.path} was written with {stored['layout']}; use StoredTable.open")
+        schema = StructType.fromJson(stored["schema"])
+        rows = self._load("rows", [commit.version for commit in commits], schema)
+        upserts = [commit.version for commit in commits[1:] if commit.action == "upsert"]
+        if upserts:
+            retired = self._load("keys", upserts, StructType([schema[name] for name in self.key]))
+            same_key = [rows[name] == retired[name] for name in self.key]
+            rows = rows.join(retired, [*same_key, rows["version"] < retired["version"]], "left_anti")
+        return rows.select(*schema.names)
+
+    def _load(self, part: str, versions: Sequence[int], schema: StructType) -> DataFrame:
+        reader = self.spark.read.options(basePath=f"{self.path}/{part}", **READ_OPTIONS[self.file_format])
         folders = [self._folder(part, version) for version in versions]
-        return reader.load(folders, layout.file_format, StructType(list(layout.schema)).add("version", "integer"))
+        return reader.load(folders, self.file_format, StructType(list(schema)).add("version", "integer"))
+
+    def _commit(self, commit: Commit, schema: StructType) -> None:
+        self._marker(commit).publish_text(json.dumps({"layout": self._layout(), "schema": schema.jsonValue()}))
 
-    def _layout_of(self, rows: DataFrame) -> _Layout:
-        return _Layout(rows.schema, self.key, self.file_format)
+    def _describe(self, commit: Commit) -> dict:
+        return json.loads(self._marker(commit).read_text())
 
-    def _commit(self, commit: Commit, layout: _Layout) -> None:
-        self._marker(commit).publish_text(json.dumps(layout._asdict() | {"schema": layout.schema.jsonValue()}))
+    def _layout(self) -> dict:
+        return {"key": list(self.key), "partition_by": list(self.partition_by), "file_format": self.file_format}
 
-    def _layout(self, commit: Commit) -> _Layout:
-        stored = json.loads(self._marker(commit).read_text())
-        return _Layout(**stored | {"schema": StructType.fromJson(stored["schema"])})
+    def _versions(self, part: str) -> list[int]:
+        return sorted(int(name.partition("=")[2]) for name in self._at(part).names() if name.startswith("version="))
 
     def _marker(self, commit: Commit) -> SharedPath:
-        return self._at(f"_commits/{commit.version}.{commit.action}.{commit.label}")
+        return self._at(f"_commits/{'.'.join(map(str, commit))}")
 
     def _folder(self, part: str, version: int) -> str:
         return f"{self.path}/{part}/version={version}"

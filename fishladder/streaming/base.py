@@ -89,7 +89,8 @@ class LiveTable(LiveJob):
         label = f"batch-{batch_id}"
         if self.table.last_label() != label:
             self.update(batch, label)
-            self.table.compact(COMPACT_AFTER_BATCHES)
+            for table in filter(StoredTable.exists, (self.table, self.history)):
+                table.compact(COMPACT_AFTER_BATCHES)
         else:
             # Stateful steps upstream only save their state if the batch is read to its end.
             batch.write.format("noop").mode("append").save()

@@ -70,7 +70,8 @@ def test_a_restart_keeps_finished_exports_and_does_the_rest(spark, study_dir, tm
         ("max_ascent", 1, 1, at("09:09:27")),
         ("video", 1, 1, at("09:09:27")),
     ]
-    lines, sheets = (StoredTable(spark, f"{tmp_path}/out/quarantine/{name}").read() for name in ("lines", "sheets"))
+    quarantine = f"{tmp_path}/out/quarantine"
+    lines, sheets = (StoredTable.open(spark, f"{quarantine}/{name}").read() for name in ("lines", "sheets"))
     assert rows_of(lines) == [("R1_A.txt", 3, "???", "garbled"), ("R1_B.txt", 3, "???", "garbled")]
     assert rows_of(sheets) == [
         ("roster", "null_key", 1, '{"trial":11}'),
@@ -111,8 +112,9 @@ def test_ingest_survives_a_stop_between_reads_and_ledger(spark, study_dir, tmp_p
 
     # The ledger lists the first download, so this change to it must go unseen.
     write_download(study_dir / "downloads/R1_A.txt", *swim(7, "10:30@1"))
+    # This one sorts first, so the restart does not begin with the batch that was stopped.
     write_download(study_dir / "downloads/R0_A.txt")
-    restarted = LogIngest(*arguments)
+    restarted = LogIngest(*arguments, files_per_batch=1)
     restarted.run()
     restarted.run()
 
@@ -122,7 +124,7 @@ def test_ingest_survives_a_stop_between_reads_and_ledger(spark, study_dir, tmp_p
         ("R1_B.txt", "usable", 1, at("09:18")),
     ]
     assert restarted.quarantine.read().count() == 6
-    assert len(restarted.manifest.commits()) == 2
+    assert len(restarted.manifest.commits()) == 3
     assert (Path(restarted.reads.location()) / "read_date=2022-08-03").is_dir()
 
 
@@ -158,7 +160,7 @@ def test_compacted_files_are_sorted_and_incomplete_rows_set_aside(spark, awkward
 
     files = [pq.ParquetFile(path).read() for path in Path(reads.location()).glob("read_date=*/*.parquet")]
     assert all(file.equals(file.sort_by([("tag", "ascending"), ("ts", "ascending")])) for file in files)
-    set_aside = rows_of(StoredTable(spark, f"{tmp_path}/quarantine").read(), "reason")
+    set_aside = rows_of(StoredTable.open(spark, f"{tmp_path}/quarantine").read(), "reason")
     assert set(set_aside) == {("null_tag",), ("null_antenna",), ("null_ts",)}
     assert sum(sum(file["n_copies"].to_pylist()) for file in files) + len(set_aside) == detections.count()
 
@@ -177,6 +179,6 @@ def test_ingest_and_live_jobs_run_from_the_command_line(spark, study_dir, tmp_pa
     for seq, *read in loaded(swim(1, "09:00:00@1 09:00:30@2")):
         write_table(tmp_path / f"feed/{seq}.parquet", "detections", [(seq, *read)])
     main(["watch", "runs", str(study_dir), f"{tmp_path}/feed", f"{tmp_path}/live", "--files-per-batch", "1"])
-    runs = StoredTable(spark, f"{tmp_path}/live/result")
+    runs = StoredTable.open(spark, f"{tmp_path}/live/result")
     assert len(runs.commits()) == 2
     assert rows_of(runs.read(), "run_start", "run_stop") == [(at("09:00"), at("09:00:30"))]

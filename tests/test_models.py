@@ -146,7 +146,7 @@ def test_passage_is_predicted_from_other_fish_only(spark, awkward_study, tmp_pat
     chances = 1 / (1 + np.exp(-terms @ beta)) if has_maximum else [None] * len(rows)
     expected = zip(*arrays(rows, "tag", "trial"), held_out, passed, chances, strict=True)
     assert_same_rows(rows_of(models.passage_prediction(spark, study, output_dir=str(tmp_path))), expected)
-    stored = [row.coefficient for row in StoredTable(spark, str(tmp_path)).read().collect()]
+    stored = [row.coefficient for row in StoredTable.open(spark, str(tmp_path)).read().collect()]
     assert stored == (pytest.approx(beta) if has_maximum else [None] * 6)
 
 
@@ -220,7 +220,7 @@ def test_shape_clusters_are_tight_and_settled(spark, awkward_study, tmp_path):
     assert (np.diff(np.bincount(cluster)) <= 0).all()
     assert (distances.argmin(axis=1) == cluster).mean() >= 0.98
     assert np.choose(cluster, distances.T).sum() <= sum(len(part) * part.var(axis=0).sum() for part in quarters)
-    stored = StoredTable(spark, str(tmp_path)).read().collect()
+    stored = StoredTable.open(spark, str(tmp_path)).read().collect()
     assert [row.centre for row in stored] == pytest.approx(centres.ravel())
     assert [row.feature_std for row in stored[:4]] == pytest.approx(raw.std(axis=0))
 

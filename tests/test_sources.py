@@ -100,7 +100,7 @@ def test_replacing_a_table_leaves_only_the_new_rows(spark, tmp_path, file_format
     rows = [("", 1), (" padded ", None), ('a,"b"\nc', 2), (None, 3)]
     table.replace(pairs(spark, ("old", 0)))
     table.replace(pairs(spark, *rows))
-    assert rows_of(StoredTable(spark, str(tmp_path)).read()) == rows
+    assert rows_of(StoredTable.open(spark, str(tmp_path)).read()) == rows
 
 
 def test_upserts_supersede_by_key(spark, tmp_path):
@@ -112,13 +112,31 @@ def test_upserts_supersede_by_key(spark, tmp_path):
     table.append(pairs(spark, ("b", 5)), "last")
 
     expected = [("a", 3), ("b", 5), ("c", 1)]
-    assert rows_of(StoredTable(spark, str(tmp_path)).read()) == expected
+    assert rows_of(StoredTable.open(spark, str(tmp_path)).read()) == expected
     assert first.count() == 4
     table.compact()
     assert rows_of(spark.read.parquet(table.location())) == rows_of(table.read()) == expected
     assert table.last_label() == "last"
 
 
+def test_compacting_appends_leaves_older_rows_where_they_are(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    for size in range(5):
+        table.append(pairs(spark, ("a", size)))
+        table.compact(after_writes=2)
+
+    assert rows_of(table.read()) == [("a", size) for size in range(5)]
+    superseded = table.superseded_folders()
+    assert [folder.rpartition("=")[2] for folder in superseded] == ["1", "2", "4", "5"]
+    assert not any(f"{folder}/" in file for folder in superseded for file in table.read().inputFiles())
+
+
+def test_a_table_is_not_read_under_the_wrong_key(spark, tmp_path):
+    StoredTable(spark, str(tmp_path), key=["name"]).upsert(pairs(spark, ("a", 1)))
+    with pytest.raises(ValueError, match="was written with"):
+        StoredTable(spark, str(tmp_path)).read()
+
+
 def test_a_failed_write_changes_nothing(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), key=["name"])
     table.replace(pairs(spark, ("a", 1)))

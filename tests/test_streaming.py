@@ -39,15 +39,16 @@ def follow(job_class, study: Study, folder: Path, *deliveries: list[tuple]) -> l
     return results
 
 
-def test_a_late_read_joins_two_runs(study, tmp_path, monkeypatch):
-    monkeypatch.setattr(base, "COMPACT_AFTER_BATCHES", 1)
+def test_a_late_read_joins_two_runs(study, tmp_path):
     early = swim(1, "09:00:00@1 09:01:20@2") + swim(2, "09:00@1") + swim(99, "09:00@1")
     before, after = follow(streaming.LiveRuns, study, tmp_path, early, swim(1, "09:00:40@3"))
     assert len(before) == 3
     assert after == [(1, at("09:00"), at("09:01:20"), 3, 3), (2, at("09:00"), at("09:00"), 1, 1)]
 
 
-def test_a_late_read_splits_a_presence(study, tmp_path):
+@pytest.mark.parametrize("compact_after", [1, 50])
+def test_a_late_read_splits_a_presence(study, tmp_path, monkeypatch, compact_after):
+    monkeypatch.setattr(base, "COMPACT_AFTER_BATCHES", compact_after)
     before, after = follow(streaming.LivePresences, study, tmp_path, swim(1, "09:00@4 11:00@5"), swim(1, "10:00@1"))
     assert before == [(1, at("09:00"), at("11:00"), 2, 1, 5, 5)]
     assert [presence[1:5] for presence in after] == [(at(time), at(time), 1, 0) for time in ("09:00", "10:00", "11:00")]
