@@ -1,7 +1,6 @@
 """From the raw lines of reader downloads to clean reads, with a reason for every change.
 
-Lines are ``(source_file, line_no, line)``, numbered from 1 without holes in each file.
-No step needs a whole file in one task.
+Lines are ``(source_file, line_no, line)``. No step needs a whole file in one task.
 """
 
 from __future__ import annotations
@@ -57,21 +56,27 @@ def describe_downloads(parsed: DataFrame) -> DataFrame:
 
     The footer is the last marker, provided that no read follows it. Where a marker gives no
     time, the earliest or latest read stands in. ``status`` is ``usable``, ``too_short`` or
-    ``no_reads``.
+    ``no_reads``. ``landmarks`` holds the line numbers that cleaning goes by.
     """
     line_no, kind = F.col("line_no"), F.col("kind")
     marker_line_no = F.when(kind.isin(*log_format.MARKER_KINDS), line_no)
     last_marker = F.max(marker_line_no)
     has_footer = last_marker > F.max(F.when(_is_read(), line_no).otherwise(0))
-    opened = F.max(F.when((line_no == 1) & (kind == "start"), F.col("ts")))
+    opened = F.min_by(F.when(kind == "start", F.col("ts")), line_no)
     closed = F.when(has_footer, F.max_by("ts", marker_line_no))
     shutdown = (
         F.when(has_footer & F.max_by(kind == "end", marker_line_no), "clean")
         .when(has_footer & F.max_by(kind == "unclean", marker_line_no), "unclean")
         .otherwise("missing")
     )
+    landmarks = F.struct(
+        F.min(line_no).alias("first"),
+        F.max(F.when(_read_ts().isNotNull(), line_no)).alias("last_timed"),
+        F.when(has_footer, last_marker).alias("footer"),
+        F.max(line_no).alias("last"),
+    )
     status = (
-        F.when(F.col("last_timed_line_no").isNull(), "no_reads")
+        F.when(F.col("landmarks.last_timed").isNull(), "no_reads")
         .when(micros_between("start_ts", "end_ts") < MIN_DOWNLOAD_US, "too_short")
         .otherwise("usable")
     )
@@ -84,8 +89,7 @@ def describe_downloads(parsed: DataFrame) -> DataFrame:
             F.count_if(_is_read()).alias("n_reads"),
             F.count_if(kind == "garbled").alias("n_garbled"),
             shutdown.alias("shutdown"),
-            F.when(has_footer, last_marker).alias("footer_line_no"),
-            F.max(F.when(_read_ts().isNotNull(), line_no)).alias("last_timed_line_no"),
+            landmarks.alias("landmarks"),
         )
         .withColumn("status", status)
     )
@@ -97,17 +101,16 @@ def with_drop_reason(parsed: DataFrame, manifest: DataFrame) -> DataFrame:
     # One manifest row per block spreads a huge file over many tasks in the join.
     blocks = manifest.select(
         "source_file",
-        F.explode(F.sequence(F.lit(0), row_block("n_lines"))).alias(BLOCK),
+        F.explode(F.sequence(row_block("landmarks.first"), row_block("landmarks.last"))).alias(BLOCK),
         "status",
-        "footer_line_no",
-        "last_timed_line_no",
+        "landmarks",
     )
-    is_surplus = (line_no > 1) & ~line_no.eqNullSafe(F.col("footer_line_no"))
+    is_surplus = (line_no > F.col("landmarks.first")) & ~line_no.eqNullSafe(F.col("landmarks.footer"))
     reason = (
         F.when(F.col("status") != "usable", F.col("status"))
         .when(F.col("kind") == "garbled", "garbled")
         .when(F.col("kind").isin(*log_format.MARKER_KINDS) & is_surplus, "surplus_marker")
-        .when(_is_read() & (line_no > F.col("last_timed_line_no")), "no_time")
+        .when(_is_read() & (line_no > F.col("landmarks.last_timed")), "no_time")
     )
     blocked = parsed if BLOCK in parsed.columns else parsed.withColumn(BLOCK, row_block(line_no))
     return blocked.join(blocks, ["source_file", BLOCK]).select(*parsed.columns, reason.alias("reason"))

@@ -22,7 +22,7 @@ def parse_log_lines(spark: SparkSession, study_dir: str) -> DataFrame:
 
 def log_manifest(spark: SparkSession, study_dir: str) -> DataFrame:
     """One row per download: when the reader ran, how it stopped and whether the file can be used."""
-    return cleaning.describe_downloads(_parsed(spark, study_dir)).drop("footer_line_no", "last_timed_line_no")
+    return cleaning.describe_downloads(_parsed(spark, study_dir)).drop("landmarks")
 
 
 def clean_reads(spark: SparkSession, study_dir: str) -> DataFrame:

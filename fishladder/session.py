@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.ui.enabled": "false",
     # Downloads are a few kilobytes each; the stock 4 MB would put only 32 of them in a task.
-    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.files.openCostInBytes": "16k",
     # Condensed rows carry much work per byte, so even small shuffles are worth spreading out.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every column expression slows planning severalfold.

@@ -17,11 +17,12 @@ from fishladder.operators.blocks import so_far
 from fishladder.scratch import spool
 from fishladder.sources.files import SharedPath
 
-# Files up to this size are read in one piece; larger ones are split between tasks.
+# Files up to this size are read in one piece; larger and compressed ones line by line.
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 LINES_PER_CHUNK = 10_000
 LINE_END = "\r\n"
 
+_COMPRESSED = "(?i:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)"
 # Characters that would make a written file unreadable or invisible to Spark, with the places in a
 # name where they do. They are percent-encoded on disk. The percent sign must come first.
 _UNSAFE_IN_NAMES = {
@@ -29,24 +30,23 @@ _UNSAFE_IN_NAMES = {
     "/": "/",
     ":": ":",
     "_": "^_",
-    ".": r"^\.|\.(?=(?i:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd|_COPYING_)$)",
+    ".": rf"^\.|\.(?=({_COMPRESSED}|_COPYING_)$)",
 }
 
 
 def scan_logs(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
     """Read the downloads in ``folder`` as ``(source_file, line_no, line)``.
 
-    Lines may end in CRLF or LF, and the last needs no line end. As everywhere in Spark, files
-    whose names begin with ``.`` or ``_`` are not data. With ``only``, no other files are opened.
+    Lines may end in CRLF or LF, and the last needs no line end. Bytes that are not UTF-8 become the
+    replacement character. As everywhere in Spark, files whose names begin with ``.`` or ``_`` are
+    not data. With ``only``, no other files are opened.
     """
-
-    def scan(is_wanted: Column, **options: object) -> DataFrame:
-        files = spark.read.text(folder, **options).where(is_wanted)
-        return files if only is None else files.where(_is_named(only))
-
-    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    lines = _number_whole_files(scan(is_small, wholetext=True))
-    large = scan(~is_small, lineSep="\n")
+    is_wanted = F.lit(True) if only is None else _is_named(only)
+    is_compressed = F.col("_metadata.file_name").rlike(rf"\.{_COMPRESSED}$")
+    is_small = (F.col("_metadata.file_size") <= WHOLE_FILE_BYTES) & ~is_compressed
+    # Opening a file as bytes costs a quarter of opening it as text, and most downloads are tiny.
+    lines = _number_whole_files(spark.read.load(folder, "binaryFile").where(is_wanted & is_small))
+    large = spark.read.text(folder, lineSep="\n").where(is_wanted & ~is_small)
     if not large.isEmpty():
         lines = lines.unionByName(_number_split_files(large))
     return lines.withColumn("line", _without_last(F.col("line"), "\r"))
@@ -65,7 +65,7 @@ def write_logs(lines: DataFrame, folder: str) -> None:
     """Write one text file per ``source_file`` into a new folder, in line order and with CRLF.
 
     Lines are sorted and joined in chunks all over the cluster. A file can only have one writer,
-    but all that is left for it to do is to append finished chunks.
+    but all that is left for it to do is to append finished chunks. ``_SUCCESS`` appears last.
     """
     target = SharedPath(lines.sparkSession, folder)
     if target.exists():
@@ -98,6 +98,7 @@ def write_logs(lines: DataFrame, folder: str) -> None:
         .mode("append")
         .save()
     )
+    SharedPath(lines.sparkSession, f"{folder}/_SUCCESS").publish_text("")
 
 
 def _name_on_disk() -> Column:
@@ -128,10 +129,11 @@ def _without_last(text: Column, character: str) -> Column:
 
 def _number_whole_files(files: DataFrame) -> DataFrame:
     """Number lines by their place in the file's text, which takes no shuffle."""
-    body = _without_last(F.col("value"), "\n")
+    body = _without_last(F.col("content").cast("string"), "\n")
+    # The outer form keeps Spark from adding a check for empty arrays, which would split each file again.
     return (
         files.select(F.expr(_source_file_sql()).alias("source_file"), F.split(body, "\n").alias("lines"))
-        .select("source_file", F.posexplode("lines").alias("index", "line"))
+        .select("source_file", F.posexplode_outer("lines").alias("index", "line"))
         .select("source_file", (F.col("index").cast("bigint") + 1).alias("line_no"), "line")
     )
 
@@ -145,7 +147,7 @@ def _number_split_files(lines: DataFrame) -> DataFrame:
         "_metadata.file_name",
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line"),
+        F.make_valid_utf8("value").alias("line"),
     )
     scanned = spool(placed, "large-downloads")
     lines_so_far = F.sum("n_lines").over(so_far(Window.partitionBy("file_name").orderBy("split")))

@@ -62,7 +62,7 @@ def test_rewritten_downloads_are_sound_files(spark, study, tmp_path):
     folder = tmp_path / "downloads"
     logs.rewrite_clean_logs(spark, study, output_dir=str(folder))
 
-    assert len(list(folder.iterdir())) == 7
+    assert len(list(folder.glob("[!._]*"))) == 7 and (folder / "_SUCCESS").exists()
     expected = [START, "Antenna, Tag number, Time", read("44776.7500000000"), read("44776.7500000116"), "0,0,0", ""]
     assert (folder / "cut short").read_bytes() == "\r\n".join(expected).encode()
     assert rows_of(logs.log_cleaning_audit(spark, str(tmp_path))) == []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -25,11 +26,16 @@ def test_lines_keep_their_file_and_number(spark, tmp_path, monkeypatch, whole_fi
     (tmp_path / "long.txt").write_bytes("\r\n".join(long).encode())
     (tmp_path / "blank end é+%20.txt").write_bytes(b"a\r\n\r\n")
     (tmp_path / "unix.txt").write_bytes(b"\n a\rb \n")
+    # Line noise made up for the test.
+    (tmp_path / "noise.txt").write_bytes(b"a\xff\r\nb\xe2\r\n")
+    (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(b"a\r\nb"))
     (tmp_path / "empty.txt").write_bytes(b"")
 
     assert rows_of(downloads.scan_logs(session, str(tmp_path))) == [
         *download("blank end é+%20.txt", "a", ""),
         *download("long.txt", *long),
+        *download("noise.txt", "a\ufffd", "b\ufffd"),
+        *download("packed.txt.gz", "a", "b"),
         *download("unix.txt", "", " a\rb "),
     ]
 
