@@ -47,6 +47,7 @@ class Mode:
     trim_overrun: bool = False
 
 
+# The three exports, each with the codes of the categories that it keeps.
 ATTEMPT_RATE = Mode("attempt_rate", FULL_CALENDAR, categories=(0, 2, 3, 4, 5, 6, 7))
 MAX_ASCENT = Mode("max_ascent", TWO_HOUR_CALENDAR, categories=(0, 2, 3, 5, 6, 7), trim_overrun=True)
 VIDEO = Mode("video", FULL_CALENDAR, categories=(0,))

@@ -19,7 +19,8 @@ from fishladder.operators.slots import condense, with_slot
 from fishladder.scratch import checkpoint
 
 BLOCK_SECONDS = 60
-TIME_QUANTILES = 256
+# There is a quantile for each shuffle partition, within this range.
+MIN_QUANTILES, MAX_QUANTILES = 256, 16_384
 QUANTILE_SAMPLE = 0.01
 
 _BLOCK = ("slot", "chunk")
@@ -38,9 +39,11 @@ def with_blocks(reads: DataFrame) -> DataFrame:
 
     The sample only decides where blocks end; results are the same wherever that is.
     """
-    shares = [step / TIME_QUANTILES for step in range(1, TIME_QUANTILES)]
+    partitions = int(reads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_quantiles = min(max(partitions, MIN_QUANTILES), MAX_QUANTILES)
+    shares = ", ".join(f"{step} / {n_quantiles}" for step in range(1, n_quantiles))
     times = reads.sample(QUANTILE_SAMPLE, seed=0).select(epoch_micros("ts").alias("clock_us"))
-    busy = times.agg(F.percentile_approx("clock_us", shares, 10 * TIME_QUANTILES)).first()[0]
+    busy = times.selectExpr(f"percentile_approx(clock_us, array({shares}), {10 * n_quantiles})").first()[0]
     instants = ", ".join(f"{instant}L" for instant in sorted(set(busy or [0])))
     cuts = (
         reads.sparkSession.range(1, numPartitions=1)
