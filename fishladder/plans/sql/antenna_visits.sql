@@ -1,7 +1,7 @@
 -- uses: run_reads
 WITH numbered AS (
     SELECT *,
-        1 + count(*) FILTER (gap_s <= 40 AND antenna <> previous_antenna)
+        1 + count(if(gap_s <= 40 AND antenna <> previous_antenna, 1, NULL))
             OVER (PARTITION BY tag, run ORDER BY read_no) AS visit
     FROM run_reads
 )

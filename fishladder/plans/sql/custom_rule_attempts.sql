@@ -3,7 +3,7 @@ WITH flagged AS (
     SELECT *, coalesce(gap_s > 60 AND antenna >= 3 AND previous_antenna >= 3 AND gap_s <= 600, false) AS stitched
     FROM steps
 ), numbered AS (
-    SELECT *, count(*) FILTER (read_no = 1 OR gap_s > 60 AND NOT stitched)
+    SELECT *, count(if(read_no = 1 OR gap_s > 60 AND NOT stitched, 1, NULL))
         OVER (PARTITION BY tag ORDER BY read_no) AS presence
     FROM flagged
 )

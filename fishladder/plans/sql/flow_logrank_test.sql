@@ -3,8 +3,8 @@ WITH times AS (
     SELECT DISTINCT species, time_us,
         count(*) OVER later AS n,
         avg((flow = '150')::INTEGER) OVER later AS p,
-        count(*) FILTER (event = 1) OVER same AS d,
-        count(*) FILTER (event = 1 AND flow = '150') OVER same AS d_150
+        count(if(event = 1, 1, NULL)) OVER same AS d,
+        count(if(event = 1 AND flow = '150', 1, NULL)) OVER same AS d_150
     FROM first_waits
     WINDOW later AS (PARTITION BY species ORDER BY time_us DESC), same AS (PARTITION BY species, time_us)
 )

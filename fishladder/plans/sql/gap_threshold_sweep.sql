@@ -2,7 +2,7 @@
 WITH thresholds AS (
     SELECT unnest([5, 10, 20, 40, 80, 160, 320, 640]) AS threshold_s
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap_s > threshold_s) OVER (PARTITION BY threshold_s, tag ORDER BY read_no) AS run
+    SELECT *, count(if(gap_s > threshold_s, 1, NULL)) OVER (PARTITION BY threshold_s, tag ORDER BY read_no) AS run
     FROM (SELECT *, unnest((SELECT list(threshold_s) FROM thresholds)) AS threshold_s FROM steps)
 ), runs AS (
     SELECT threshold_s, count(*) AS n_reads,

@@ -1,7 +1,7 @@
 -- uses: parse_log_lines
 WITH marked AS (
     SELECT *,
-        count(*) FILTER (kind <> 'garbled') OVER forwards AS burst,
+        count(if(kind <> 'garbled', 1, NULL)) OVER forwards AS burst,
         last_value(if(kind = 'read', ts, NULL) IGNORE NULLS) OVER forwards AS ts_before,
         last_value(if(kind = 'read', ts, NULL) IGNORE NULLS) OVER backwards AS ts_after
     FROM parse_log_lines
