@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fishladder.functions.clock import SECOND_US, seconds_between, to_micros
 from fishladder.operators.blocks import earlier, median_micros, row_block
-from fishladder.scratch import checkpoint
+from fishladder.scratch import checkpoint, spool
 
 MM_PER_METRE = 1000
 
@@ -85,9 +85,10 @@ def common_paths(visits: DataFrame, top: int = 50) -> DataFrame:
     fewest_listed = routes.orderBy(F.desc("n_runs")).limit(top).agg(F.min("n_runs")).scalar()
     all_runs = routes.agg(F.sum("n_runs")).scalar()
     example = ["tag", "run", "n_runs", "n_tags"]
+    contenders = spool(routes.where(F.col("n_runs") >= fewest_listed).select(*example), "common-routes")
     ranking = (F.desc("n_runs"), "route")
     return (
-        visits.join(routes.where(F.col("n_runs") >= fewest_listed), ["tag", "run"])
+        visits.join(contenders, ["tag", "run"])
         .groupBy(*example, row_block("visit").alias("leg"))
         .agg(_joined_in_order("visit", F.col("antenna").cast("string")).alias("route"))
         .groupBy(*example)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fishladder.operators.reads import LOAD, first_copies, is_complete
 from fishladder.parallel import run_together
-from fishladder.scratch import checkpoint
+from fishladder.scratch import spool
 from fishladder.sources.tables import StoredTable
 from fishladder.study import Study
 
@@ -43,9 +43,9 @@ class Archive:
         """
         stored = self.reads.read()
         arriving = _archive_rows(clean_reads, read_no="line_no", origin="log")
-        files = arriving.select("source_file").distinct()
+        files = spool(arriving.select("source_file").distinct(), "arriving-files")
         superseded = stored.join(files, "source_file", "left_semi")
-        touched = checkpoint(arriving.unionByName(superseded).select("tag").distinct())
+        touched = spool(arriving.unionByName(superseded).select("tag").distinct(), "touched-tags")
 
         merged = _study_of(stored.join(files, "source_file", "left_anti").unionByName(arriving), study)
         affected = merged.with_slots(merged.slots.join(touched, "tag", "left_semi"))

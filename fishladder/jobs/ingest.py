@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fishladder.operators import cleaning
 from fishladder.parallel import run_together
-from fishladder.scratch import checkpoint, spool
+from fishladder.scratch import spool
 from fishladder.sources.downloads import list_files, scan_logs
 from fishladder.sources.tables import StoredTable
 
@@ -28,7 +28,7 @@ class Downloads:
     def parse(cls, lines: DataFrame) -> Downloads:
         """Parse and describe ``lines``; this is the only pass over the raw text."""
         parsed = spool(cleaning.parse_lines(lines), "parsed-lines")
-        return cls(parsed, checkpoint(cleaning.describe_downloads(parsed)))
+        return cls(parsed, spool(cleaning.describe_downloads(parsed), "manifest"))
 
     def reads(self) -> DataFrame:
         """The clean reads."""

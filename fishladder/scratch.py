@@ -40,7 +40,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def spool(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`checkpoint` for large tables: stored as Parquet, so each use reads only its columns."""
+    """Like :func:`checkpoint`, but stored as Parquet.
+
+    Each use of a large table then reads only its own columns. And Spark learns the true size of a
+    summary, so it can broadcast one that is small instead of first shuffling the other side.
+    """
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

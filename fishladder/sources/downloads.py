@@ -157,4 +157,4 @@ def _number_split_files(lines: DataFrame) -> DataFrame:
         .withColumns({"shift": lines_so_far - F.col("last_id"), "source_file": F.expr(_source_file_sql("file_name"))})
     )
     line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
-    return scanned.join(splits, ["file_name", "split"]).select("source_file", line_no, "line")
+    return scanned.join(spool(splits, "splits"), ["file_name", "split"]).select("source_file", line_no, "line")
