@@ -2,7 +2,8 @@
 
 In each pass every node merges into the neighbour with the smallest hash, or stays. The graph
 shrinks by a constant factor on average, so even a long chain takes a logarithmic number of passes
-(Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+(Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). The first pass
+prefers the neighbour with the most links, which does away with a hub and its spokes at once.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fishladder.scratch import checkpoint
+from fishladder.operators.skew import with_group_totals
+from fishladder.scratch import Workspace, spool
 
 
 def both_ways(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -20,24 +22,29 @@ def both_ways(links: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Map each ``node`` of the output of :func:`both_ways` to a ``component``, one of its members."""
-    merges: list[DataFrame] = []
-    while not edges.isEmpty():
-        merges.append(_choose_targets(edges, seed=len(merges)))
-        edges = checkpoint(_contract(edges, merges[-1]))
-
-    # Later passes have fewer nodes, so the targets are resolved from the last pass backwards.
-    components = edges.select("node", F.col("node").alias("component"))
-    for merge in reversed(merges):
-        resolved = merge.join(components.withColumnRenamed("node", "target"), "target", "left")
-        components = resolved.select("node", F.coalesce("component", "target").alias("component"))
-    return components
+    """Map each ``node`` of the stored output of :func:`both_ways` to a ``component``, one of its members."""
+    components = edges.select("node", F.col("node").alias("component")).limit(0)
+    with Workspace(edges.sparkSession, "components") as work:
+        merges: list[DataFrame] = []
+        while not edges.isEmpty():
+            # With both sides of a join stored, adaptive execution can split the partition of a hub.
+            merges.append(work.spool(_choose_targets(edges, seed=len(merges))))
+            edges = work.spool(_contract(edges, merges[-1]))
+
+        # Later passes have fewer nodes, so the targets are resolved from the last pass backwards.
+        for merge in reversed(merges):
+            resolved = merge.join(components.withColumnRenamed("node", "target"), "target", "left")
+            components = resolved.select("node", F.coalesce("component", "target").alias("component"))
+        return spool(components, "components")
 
 
 def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
-    candidates = edges.select("node", F.explode(F.array("node", "neighbour")).alias("target"))
-    draw = F.xxhash64(F.lit(seed), "target")
-    return candidates.groupBy("node").agg(F.min_by("target", draw).alias("target"))
+    draw = F.xxhash64(F.lit(seed), "node")
+    if seed == 0:
+        edges = with_group_totals(edges, ["node"], ["neighbour"], degree=(F.sum, F.lit(1)))
+        draw = F.struct(-F.col("degree"), draw)
+    offers = edges.select(F.col("node").alias("target"), draw.alias("draw"), F.explode(F.array("node", "neighbour")))
+    return offers.groupBy(F.col("col").alias("node")).agg(F.min_by("target", "draw").alias("target"))
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from fishladder.sources.files import SharedPath
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -45,7 +47,32 @@ def spool(rows: DataFrame, purpose: str) -> DataFrame:
     Each use of a large table then reads only its own columns. And Spark learns the true size of a
     summary, so it can broadcast one that is small instead of first shuffling the other side.
     """
-    path = scratch_folder(rows.sparkSession, purpose)
+    return _store(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+class Workspace:
+    """A new scratch folder for the steps of one computation, which is removed when its block ends.
+
+    Whatever leaves the ``with`` block must be stored elsewhere, for example by :func:`spool`.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._folder = scratch_folder(spark, purpose)
+
+    def __enter__(self) -> Workspace:
+        SharedPath(self._spark, self._folder).make_folder()
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        SharedPath(self._spark, self._folder).remove()
+
+    def spool(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`spool`, until the block ends."""
+        return _store(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

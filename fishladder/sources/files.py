@@ -62,6 +62,10 @@ class SharedPath:
         """Create this folder and its parents."""
         self._fs.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Remove a scratch folder. Only for one that the caller has just made, under a name it drew itself."""
+        self._fs.delete(self._path, True)
+
     def read_text(self) -> str:
         """The content of a small file."""
         with closing(self._fs.open(self._path)) as stream:
