@@ -7,12 +7,14 @@ of each block, where an ordinary window over the block alone picks it up.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fishladder.functions.numbers import as_column, floor_to, whole_div
+from fishladder.scratch import small_table
 
 BLOCK = "block"
 ROWS_PER_BLOCK = 100_000
@@ -112,6 +114,20 @@ def with_running_totals(
     )
 
 
+def with_row_numbers(rows: DataFrame, order: Sequence[str], store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add ``row_no``, from 0 in a total ``order`` of the whole table, without sorting it in one task.
+
+    The sorted rows go through ``store``, which fixes their partitions. One count per partition is fetched.
+    """
+    serials = {BLOCK: F.spark_partition_id(), "row_no": F.monotonically_increasing_id()}
+    stored = store(rows.orderBy(*order).withColumns(serials))
+    blocks = sorted(stored.groupBy(BLOCK).agg(F.min("row_no"), F.count("*")).collect())
+    starts = accumulate((size for *_, size in blocks), initial=0)
+    shifts = [(block, start - first) for (block, first, _), start in zip(blocks, starts, strict=False)]
+    shifted = stored.join(F.broadcast(small_table(rows.sparkSession, shifts, f"{BLOCK} int, shift long")), BLOCK)
+    return shifted.select(*rows.columns, (F.col("row_no") + F.col("shift")).alias("row_no"))
+
+
 def median_micros(rows: DataFrame, group: Sequence[str], time_us: str) -> DataFrame:
     """The exact ``median_us`` of each group; group columns must not be null.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fishladder.operators.skew import with_group_totals
+from fishladder.operators.skew import lookup
 from fishladder.scratch import Workspace, spool
 
 
@@ -21,37 +21,43 @@ def both_ways(links: DataFrame, one: str, other: str) -> DataFrame:
     return links.select(F.inline(F.array(*ends))).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Map each ``node`` of the stored output of :func:`both_ways` to a ``component``, one of its members."""
-    components = edges.select("node", F.col("node").alias("component")).limit(0)
-    with Workspace(edges.sparkSession, "components") as work:
+def connected_components(links: DataFrame) -> DataFrame:
+    """Map each end of the stored ``links`` from ``node`` to ``neighbour`` to a ``component``, one of its members."""
+    links = links.select("node", "neighbour")
+    components = links.toDF("node", "component").limit(0)
+    with Workspace(links.sparkSession, "components") as work:
         merges: list[DataFrame] = []
-        while not edges.isEmpty():
-            # With both sides of a join stored, adaptive execution can split the partition of a hub.
-            merges.append(work.spool(_choose_targets(edges, seed=len(merges))))
-            edges = work.spool(_contract(edges, merges[-1]))
+        while not links.isEmpty():
+            offers = _offers(links, seed=len(merges))
+            if not merges:
+                degrees = work.spool(offers.groupBy("target").count())
+                offers = lookup(offers, degrees, ["target"], ["other"])
+                offers = offers.withColumn("draw", F.struct(-F.col("count"), "draw"))
+            merges.append(work.spool(_choose_targets(offers)))
+            links = work.spool(_contract(links, merges[-1]))
 
         # Later passes have fewer nodes, so the targets are resolved from the last pass backwards.
         for merge in reversed(merges):
-            resolved = merge.join(components.withColumnRenamed("node", "target"), "target", "left")
-            components = resolved.select("node", F.coalesce("component", "target").alias("component"))
-        return spool(components, "components")
-
-
-def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
-    draw = F.xxhash64(F.lit(seed), "node")
-    if seed == 0:
-        edges = with_group_totals(edges, ["node"], ["neighbour"], degree=(F.sum, F.lit(1)))
-        draw = F.struct(-F.col("degree"), draw)
-    offers = edges.select(F.col("node").alias("target"), draw.alias("draw"), F.explode(F.array("node", "neighbour")))
-    return offers.groupBy(F.col("col").alias("node")).agg(F.min_by("target", "draw").alias("target"))
-
-
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    return (
-        edges.join(merge, "node")
-        .join(merge.toDF("neighbour", "neighbour_target"), "neighbour")
-        .where(F.col("target") != F.col("neighbour_target"))
-        .select(F.col("target").alias("node"), F.col("neighbour_target").alias("neighbour"))
-        .distinct()
-    )
+            resolved = lookup(merge, components.toDF("target", "component"), ["target"], ["node"], "left")
+            resolved = resolved.select("node", F.coalesce("component", "target").alias("component"))
+            components = spool(resolved, "components") if merge is merges[0] else work.spool(resolved)
+    return components
+
+
+def _offers(links: DataFrame, seed: int) -> DataFrame:
+    """Each end of a link as a ``target``, with the ``other`` end and its ``draw``."""
+    ends = F.explode(F.array(F.array("node", "neighbour"), F.array("neighbour", "node"))).alias("ends")
+    offers = links.select(ends).select(F.col("ends")[0].alias("target"), F.col("ends")[1].alias("other"))
+    return offers.withColumn("draw", F.xxhash64(F.lit(seed), "target"))
+
+
+def _choose_targets(offers: DataFrame) -> DataFrame:
+    choices = offers.withColumn("node", F.explode(F.array("target", "other")))
+    return choices.groupBy("node").agg(F.min_by("target", "draw").alias("target"))
+
+
+def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
+    moved = lookup(links, merge, ["node"], ["neighbour"])
+    moved = lookup(moved, merge.toDF("neighbour", "neighbour_target"), ["neighbour"], ["node"])
+    apart = moved.where(F.col("target") != F.col("neighbour_target"))
+    return apart.select(F.col("target").alias("node"), F.col("neighbour_target").alias("neighbour"))

@@ -1,21 +1,21 @@
-"""Grouping and joining on keys of which one may hold a large share of all rows.
+"""Joining on keys of which one may hold a large share of all rows.
 
-A key's rows are dealt over many *salts* by a hash of what tells them apart. The salt depends on
-the row alone, so a task that is run again deals its rows in the same way.
+Totals of such groups are best made by an aggregate, which merges on the map side, then stored and
+brought back to the rows by :func:`lookup`. A window over the group would need it in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SALT = "salt"
 # Several salts per partition, as they fall into the partitions at random.
 SALTS_PER_PARTITION = 4
-# A hash table of this many rows of a few numbers takes about 100 MB.
-MAX_BROADCAST_ROWS = 1_000_000
+# A hash table of this many rows of a few numbers takes under 100 MB.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def salt_count(spark: SparkSession) -> int:
@@ -24,32 +24,23 @@ def salt_count(spark: SparkSession) -> int:
 
 
 def with_salt(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Add ``SALT``, drawn from the ``identity`` columns."""
+    """Add ``SALT``. It is a hash of the ``identity`` columns, so a task that is run again deals alike."""
     return rows.withColumn(SALT, F.pmod(F.xxhash64(*identity), F.lit(salt_count(rows.sparkSession))).cast("int"))
 
 
-def with_group_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    identity: Sequence[str],
-    **totals: tuple[Callable[[Column | str], Column], Column | str],
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Give each row totals over its group, as a window would, but without a task per group.
+    """An inner or left join to a stored, narrow ``table`` that never gathers the ``rows`` of a key in one task.
 
-    Each total is ``(F.sum | F.min | F.max, value)``. Keys must not be null; ``rows`` is read twice.
+    The table is broadcast if a count shows it to be small. Otherwise each key's rows are salted by
+    what tells them apart, their ``identity``, and the table's rows are copied to the salts that occur.
     """
-    salted = with_salt(rows, identity)
-    parts = salted.groupBy(*keys, SALT).agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
-    group = Window.partitionBy(*keys)
-    wholes = parts.withColumns({name: merge(name).over(group) for name, (merge, _) in totals.items()})
-    return salted.join(wholes, [*keys, SALT]).drop(SALT)
-
-
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
-    """Inner join to a ``table`` with one row per key, which is copied to the salts that ask for it."""
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
     salted = with_salt(rows, identity)
     copies = salted.select(*keys, SALT).distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, SALT]).drop(SALT)
+    return salted.join(copies, [*keys, SALT], how).drop(SALT)
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
