@@ -23,9 +23,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from fishladder.llm.batches import enumerate_runs, text_function
-from fishladder.llm.documents import KEY, key_columns, without
+from fishladder.llm.documents import KEY, common_prefix, key_columns, without
 from fishladder.llm.words import Words, encoded, phrase_hashes
-from fishladder.operators.skew import salted_lookup
+from fishladder.operators.skew import lookup
 from fishladder.scratch import Workspace, spool
 
 _WINNOWED = """n_words long, prints array<struct<
@@ -97,7 +97,7 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFr
 
         prints = rows.select("row", F.inline("prints"))
         in_items = items.withColumnsRenamed({"before": "item_before", "after": "item_after"})
-        hits = salted_lookup(prints, in_items, ["fingerprint", "width", "gram"], ["row"])
+        hits = lookup(prints, in_items, ["fingerprint", "width", "gram"], ["row"])
         judged = _judge(rows.drop("prints").join(_extend(hits), "row", "left"), rule)
         return spool(judged, "benchmark-overlap")
 
@@ -147,13 +147,8 @@ def _bit_set(items: DataFrame, n_bits: int) -> np.ndarray:
 
 def _extend(hits: DataFrame) -> DataFrame:
     """For each document with a hit that fills a window: the numbers of its ``hit_words``, and ``item_ids``."""
-
-    def agreeing(side: str) -> Column:
-        same = F.zip_with(side, f"item_{side}", lambda one, other: one.eqNullSafe(other))
-        return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
-
-    first = F.col("position") - agreeing("before")
-    last = F.col("position") + F.regexp_count("gram", F.lit(" ")) + agreeing("after")
+    first = F.col("position") - common_prefix("before", "item_before")
+    last = F.col("position") + F.regexp_count("gram", F.lit(" ")) + common_prefix("after", "item_after")
     return (
         hits.select("row", "item_id", "width", F.sequence(first, last).alias("shared"))
         .where(F.size("shared") >= F.col("width"))

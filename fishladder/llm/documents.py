@@ -44,6 +44,12 @@ def digest(value: Column) -> Column:
     return F.struct(F.xxhash64(value).alias("high"), F.xxhash64(F.lit(1), value).alias("low"))
 
 
+def common_prefix(one: str, other: str) -> Column:
+    """The number of equal elements with which two array columns begin; 0 if one is null."""
+    same = F.zip_with(one, other, lambda a, b: a.eqNullSafe(b))
+    return F.coalesce(F.array_position(F.array_append(same, False), False) - 1, F.lit(0)).cast("int")
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether a document's id falls into one of so many stable folds. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

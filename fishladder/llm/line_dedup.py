@@ -9,12 +9,11 @@ The first occurrence of every line always stays.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fishladder.llm.documents import KEY, digest, key_columns
-from fishladder.llm.suffix_array import PLACE, longest_repeats
-from fishladder.operators.blocks import so_far
+from fishladder.llm.suffix_array import longest_repeats
 from fishladder.scratch import Workspace, spool
 
 MIN_RUN_CHARS = 50
@@ -29,17 +28,21 @@ def drop_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_line
     under one id are ordered by their hash.
     """
     with Workspace(docs.sparkSession, "line-dedup") as work:
-        lines = work.spool(_number_lines(docs))
-        runs = _maximal_runs(longest_repeats(lines, work), lines)
-        long = runs.where((F.col("n_chars") >= min_chars) & (F.col("stop") - F.col("start") >= min_lines))
-        listed = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("runs")
-        removals = spool(long.groupBy(*KEY).agg(listed), "repeated-runs")
+        digests = docs.select(*key_columns(), F.transform(_lines("text"), digest).alias("digests"))
+        lines = work.spool(digests).select(*KEY, F.posexplode("digests").alias("line", "digest"))
+        copies = spool(_maximal_runs(longest_repeats(lines, work)), "repeated-runs")
+
+    def is_long(run: Column) -> Column:
+        n_lines = run.stop - run.start
+        n_chars = F.length(F.array_join(F.slice("lines", run.start + 1, n_lines), ""))
+        return (n_lines >= min_lines) & (n_chars >= min_chars)
 
     removed = F.flatten(F.transform("runs", lambda run: F.sequence(run.start, run.stop - 1)))
     rows = (
         docs.select(F.struct("*").alias("document"), *key_columns())
-        .join(removals, list(KEY), "left")
-        .withColumn("lines", F.when(F.isnotnull("runs"), _lines(F.col("document.text"))))
+        .join(copies, list(KEY), "left")
+        .withColumn("lines", F.when(F.isnotnull("runs"), _lines("document.text")))
+        .withColumn("runs", F.filter("runs", is_long))
         .withColumn("kept", F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), removed))
     )
     shortened = F.array_join(F.transform("kept", lambda line: F.get("lines", line)), "\n")
@@ -52,29 +55,11 @@ def drop_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_line
     return rows.select(*(value.alias(name) for name, value in columns.items()))
 
 
-def _lines(text: Column) -> Column:
+def _lines(text: str) -> Column:
     return F.split(text, "\n")
 
 
-def _number_lines(docs: DataFrame) -> DataFrame:
-    """Each line's place, id and ``n_chars``, and the characters of its document up to its end."""
-    described = F.transform(
-        _lines(F.col("text")), lambda line: F.struct(digest(line).alias("line_id"), F.length(line).alias("n_chars"))
-    )
-    return (
-        docs.select(*key_columns(), described.alias("lines"))
-        .dropDuplicates(list(KEY))
-        .select(*KEY, F.posexplode("lines").alias("line", "described"))
-        .select(*PLACE, "described.*")
-        .withColumn("chars_so_far", F.sum("n_chars").over(so_far(Window.partitionBy(*KEY).orderBy("line"))))
-    )
-
-
-def _maximal_runs(repeats: DataFrame, lines: DataFrame) -> DataFrame:
-    """Of the repeats that stop at one line, the longest: ``start``, ``stop`` and ``n_chars``."""
+def _maximal_runs(repeats: DataFrame) -> DataFrame:
+    """Each document's ``runs``: of the repeats that stop at one line, the longest."""
     runs = repeats.groupBy(*KEY, (F.col("line") + F.col("n_lines")).alias("stop")).agg(F.min("line").alias("start"))
-    chars_before = (F.col("chars_so_far") - F.col("n_chars")).alias("before")
-    starts = lines.select(*KEY, F.col("line").alias("start"), chars_before)
-    stops = lines.select(*KEY, (F.col("line") + 1).alias("stop"), "chars_so_far")
-    measured = runs.join(starts, [*KEY, "start"]).join(stops, [*KEY, "stop"])
-    return measured.select(*KEY, "start", "stop", (F.col("chars_so_far") - F.col("before")).alias("n_chars"))
+    return runs.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("runs"))

@@ -7,7 +7,8 @@ classes are exact without listing the pairs of a bucket:
 1. Exact copies become one node.
 2. Each member of a bucket is checked against the bucket's *pivot*, its most typical text. That
    joins a pile of near copies with one comparison per member.
-3. Members left outside their bucket's main class are checked against the members of other classes.
+3. Members that followed one pivot form a *clan*. Those outside a bucket's main clan are checked
+   against the members of other clans.
 
 Shingles that no other candidate has cannot overlap with anything, which bounds the similarity from
 above. Comparisons that this bound rules out are skipped, and so are members that it rules out for a
@@ -20,15 +21,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fishladder.llm.bag_minhash import band_keys, signatures, weighted_jaccard
 from fishladder.llm.batches import lists, structs, text_function
 from fishladder.llm.documents import KEY, digest, key_columns, only, whole_text, without
 from fishladder.llm.words import SHINGLE_WORDS, shingle_bags
-from fishladder.operators.graph import both_ways, connected_components
-from fishladder.operators.skew import broadcast_if_few, salted_lookup, with_group_totals
+from fishladder.operators.blocks import so_far
+from fishladder.operators.graph import connected_components
+from fishladder.operators.skew import SALT, broadcast_if_few, lookup, with_salt
 from fishladder.scratch import Workspace, spool
 
 # A bucket's members meet its outsiders in parts of about this size, each under its own join key.
@@ -56,15 +58,14 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     row of each class is its representative, also among repeated rows. Null and empty texts form one
     class. Texts shorter than a shingle are linked only to texts of the same words.
     """
-    return _classify(docs, likeness).drop(*KEY)
+    return _classify(docs, likeness).drop(*KEY, "repeats_representative")
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The representative of each class of :func:`near_duplicate_classes`, with all its columns."""
     classes = _classify(docs, likeness)
-    others = classes.where(~F.col("is_representative"))
-    kept = without(docs, others)
-    repeated = classes.where("is_representative").join(others.select(*KEY).distinct(), list(KEY), "left_semi")
+    kept = without(docs, classes.where(~F.col("is_representative")))
+    repeated = classes.where("repeats_representative")
     if repeated.isEmpty():
         return kept
     # A representative with the same id and text as another row went with it. One of them comes back.
@@ -75,27 +76,22 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
     with Workspace(docs.sparkSession, "near-duplicates") as work:
-        sketches = work.spool(_sketch(docs, likeness))
-        rows = work.spool(with_group_totals(sketches, ["digest"], ["row"], node=(F.min, "row")))
-        nodes = rows.where(F.col("row") == F.col("node"))
-
-        banded = nodes.select("node", F.explode("buckets").alias("bucket"))
-        counted = with_group_totals(banded, ["bucket"], ["node"], n_members=(F.sum, F.lit(1)))
-        members = work.spool(counted.where(F.col("n_members") > 1))
-        candidates = members.groupBy("node").agg((F.max("n_members") > 2).alias("in_crowd"))
-        candidates = work.spool(candidates.join(nodes.select("node", "weight", *KEY), "node"))
-        texts = work.spool(_texts_of(candidates, docs))
-        members = work.spool(_with_pivots(work.spool(_with_profiles(members, texts, likeness))))
+        rows = work.spool(_sketch(docs, likeness))
+        nodes = work.spool(_distinct_texts(rows))
+        banded = nodes.select("node", "weight", "first.*", F.explode("buckets").alias("bucket")).drop("row", "doc_id")
+        shared = work.spool(banded.groupBy("bucket").agg(F.count("*").alias("n_members")).where("n_members > 1"))
+        members = work.spool(lookup(banded, shared, ["bucket"], ["node"]))
 
-        links = _verified(work.spool(_pairs_with_pivots(members, likeness)), texts, likeness)
-        classes = connected_components(work.spool(both_ways(links, "node", "other")))
-        pairs = _pairs_with_outsiders(work.spool(_undecided(members, classes, likeness)), likeness)
-        links = _verified(work.spool(pairs), texts, likeness)
-        merged = connected_components(work.spool(both_ways(links, "class", "other_class")))
+        candidates = work.spool(members.groupBy("node", *KEY).agg(F.max(_in_crowd()).alias("in_crowd")))
+        texts = work.spool(_texts_of(candidates, docs))
+        members = _with_profiles(members, work.spool(_private_weights(texts, likeness)))
+        members = work.spool(lookup(members, work.spool(_pivots(members)), ["bucket"], ["profile.node"]))
 
-        labels = _relabel(_relabel(nodes.select("node", F.col("node").alias("class")), classes), merged)
-        labelled = work.spool(salted_lookup(rows.select("doc_id", *KEY, "row", "node"), labels, ["node"], ["row"]))
-        return spool(_name_classes(labelled), "near-duplicate-classes")
+        to_pivots = work.spool(_verified(_pairs_with_pivots(members, likeness), texts, likeness))
+        undecided = work.spool(_undecided(members, work.spool(_clans(to_pivots)), likeness))
+        to_outsiders = work.spool(_verified(_pairs_with_outsiders(undecided, likeness, work), texts, likeness))
+        links = to_pivots.union(to_outsiders).select("node", F.col("other.node").alias("neighbour"))
+        return spool(_name_classes(rows, nodes, connected_components(links), work), "near-duplicate-classes")
 
 
 def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -112,23 +108,35 @@ def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
     return rows.select("doc_id", *KEY, "digest", "sketch.*", F.monotonically_increasing_id().alias("row"))
 
 
+def _row() -> Column:
+    """A document, such that the least of several is the one to keep."""
+    return F.struct(*KEY, "row", "doc_id")
+
+
+def _in_crowd() -> Column:
+    """Whether a bucket takes more than one comparison."""
+    return F.col("n_members") > 2
+
+
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    sketch = (F.first(name).alias(name) for name in ("weight", "buckets"))
+    texts = rows.groupBy("digest").agg(F.min(_row()).alias("first"), F.count("*").alias("n_copies"), *sketch)
+    return texts.withColumn("node", F.col("first.row"))
+
+
 def _texts_of(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     keyed = docs.select(*key_columns(), "text")
     return keyed.join(broadcast_if_few(candidates), list(KEY)).drop(*KEY).dropDuplicates(["node"])
 
 
-def _with_profiles(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Replace ``node`` by a ``profile``, which sorts a bucket's most typical member first.
-
-    Its ``private`` weight is that of the shingles which no other member of a crowd has. A bucket of
-    two takes one comparison anyway, so there it is left at 0.
-    """
+def _private_weights(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """For each member of a crowd, how many of its shingles no other such text has."""
 
     def shingles(some: pa.Array) -> pa.Array:
         bags = shingle_bags(some, likeness.shingle_words)
         return lists(bags.owners, structs(shingle=bags.elements.view(np.int64), n=bags.weights), len(some))
 
-    private = (
+    return (
         texts.where("in_crowd")
         .select("node", F.inline_outer(text_function(shingles, "array<struct<shingle long, n long>>")("text")))
         .groupBy("shingle")
@@ -137,21 +145,19 @@ def _with_profiles(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
         .groupBy("node")
         .agg(F.sum("n").alias("private"))
     )
-    known = F.coalesce(F.when(F.col("n_members") > 2, F.col("private")), F.lit(0))
-    profile = F.struct(F.try_divide(known, "weight").alias("oddness"), "node", "weight", known.alias("private"))
-    weights = texts.select("node", "weight").join(private, "node", "left")
-    return members.join(weights, "node").select("bucket", "n_members", profile.alias("profile"))
-
-
-def _with_pivots(members: DataFrame) -> DataFrame:
-    return with_group_totals(
-        members,
-        ["bucket"],
-        ["profile.node"],
-        pivot=(F.min, "profile"),
-        least_weight=(F.min, "profile.weight"),
-        least_private=(F.min, "profile.private"),
-    )
+
+
+def _with_profiles(members: DataFrame, private_weights: DataFrame) -> DataFrame:
+    """Describe each member by a ``profile``, which sorts a bucket's most typical one first."""
+    private = F.coalesce(F.when(_in_crowd(), F.col("private")), F.lit(0))
+    profile = F.struct(F.try_divide(private, "weight").alias("oddness"), "node", "weight", private.alias("private"))
+    known = members.join(broadcast_if_few(private_weights), "node", "left")
+    return known.select("bucket", "n_members", profile.alias("profile"))
+
+
+def _pivots(members: DataFrame) -> DataFrame:
+    least = (F.min(f"profile.{name}").alias(f"least_{name}") for name in ("weight", "private"))
+    return members.groupBy("bucket").agg(F.min("profile").alias("pivot"), *least)
 
 
 def _could_link(one: Column, other: Column, likeness: Likeness) -> Column:
@@ -163,62 +169,84 @@ def _could_link(one: Column, other: Column, likeness: Likeness) -> Column:
 def _pairs_with_pivots(members: DataFrame, likeness: Likeness) -> DataFrame:
     own, pivot = F.col("profile"), F.col("pivot")
     hopeful = members.where((own.node != pivot.node) & _could_link(own, pivot, likeness))
-    return hopeful.select(own.node.alias("node"), pivot.node.alias("other")).distinct()
+    return hopeful.select(own.node.alias("node"), pivot.alias("other"))
+
 
+def _clans(to_pivots: DataFrame) -> DataFrame:
+    """The best pivot to which each node is linked. Nodes of one clan are connected through it."""
+    return to_pivots.groupBy("node").agg(F.min("other").node.alias("clan"))
 
-def _undecided(members: DataFrame, classes: DataFrame, likeness: Likeness) -> DataFrame:
-    """Members that could be linked to another besides the pivot, with their ``class`` so far."""
+
+def _undecided(members: DataFrame, clans: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that could be linked to another besides the pivot, with their ``clan``."""
     own = F.col("profile")
     least_union = F.greatest(own.weight + F.col("least_private"), own.private + F.col("least_weight"))
     hopeful = F.try_divide(own.weight - own.private, least_union) >= likeness.threshold
-    rest = members.where((F.col("n_members") > 2) & (own.node != F.col("pivot.node")) & hopeful)
-    return _relabel(rest.select("bucket", "profile", own.node.alias("class")), classes)
+    rest = members.where(_in_crowd() & (own.node != F.col("pivot.node")) & hopeful).withColumn("node", own.node)
+    in_clans = rest.join(broadcast_if_few(clans), "node", "left")
+    return in_clans.select("bucket", "profile", F.coalesce("clan", "node").alias("clan"))
 
 
-def _pairs_with_outsiders(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs that could still join two classes. Members of a bucket's main class never meet each other."""
-    members = with_group_totals(
-        members, ["bucket"], ["profile.node"], main=(F.min, F.struct("profile", "class")), n_left=(F.sum, F.lit(1))
-    )
-    own, other = F.col("profile"), F.col("outsider")
-    n_parts = F.ceil(F.col("n_left") / MEMBERS_PER_PART)
-    in_main = F.col("class") == F.col("main.class")
-    outsiders = members.where(~in_main).select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part"),
-        own.alias("outsider"),
-        F.col("class").alias("other_class"),
+def _pairs_with_outsiders(members: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
+    """The pairs that could still join two clans. Members of one clan never meet each other."""
+    divided = members.groupBy("bucket").agg(
+        F.min_by("clan", "profile").alias("main_clan"),
+        F.ceil(F.count("*") / MEMBERS_PER_PART).alias("n_parts"),
+        (F.min("clan") < F.max("clan")).alias("is_divided"),
     )
+    members = lookup(members, work.spool(divided.where("is_divided")), ["bucket"], ["profile.node"])
+    own, other = F.col("profile"), F.col("other")
+    in_main = F.col("clan") == F.col("main_clan")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
+    outsiders = members.where(~in_main).select("bucket", every_part, own.alias("other"), F.col("clan").alias("rival"))
     return (
-        members.withColumn("part", F.pmod(F.xxhash64(own.node), n_parts))
+        members.withColumn("part", F.pmod(F.xxhash64(own.node), "n_parts"))
         .join(outsiders, ["bucket", "part"])
-        .where((in_main | (F.col("class") < F.col("other_class"))) & _could_link(own, other, likeness))
-        .select(own.node.alias("node"), other.node.alias("other"), "class", "other_class")
-        .distinct()
+        .where((in_main | (F.col("clan") < F.col("rival"))) & _could_link(own, other, likeness))
+        .select(own.node.alias("node"), "other")
     )
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of ``node`` and ``other`` whose whole texts reach the threshold."""
+    """The distinct pairs of a ``node`` and an ``other`` profile whose whole texts reach the threshold.
+
+    The other text may have very many partners. They are salted, and it is sent once to each salt.
+    """
 
     def similarity(*both: pa.Array) -> pa.Array:
         return pa.array(weighted_jaccard(*(shingle_bags(some, likeness.shingle_words) for some in both)))
 
-    own = salted_lookup(pairs, texts.select("node", "text"), ["node"], ["other"])
-    other_texts = texts.select(F.col("node").alias("other"), F.col("text").alias("other_text"))
-    others = salted_lookup(pairs.select("node", "other"), other_texts, ["other"], ["node"])
-    alike = text_function(similarity, "double")("text", "other_text") >= likeness.threshold
-    return own.join(others.hint("merge"), ["node", "other"]).where(alike).select(*pairs.columns)
-
-
-def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(components.withColumnRenamed("node", "class"), "class", "left")
-    return joined.withColumn("class", F.coalesce("component", "class")).drop("component")
+    is_host = F.col("node") == F.col("host")
+    host_text = F.first("text").over(so_far(Window.partitionBy("host", SALT).orderBy(is_host.desc())))
+    return (
+        with_salt(pairs, ["node"])
+        .withColumn("host", F.col("other.node"))
+        .withColumn("node", F.explode(F.array("node", "host")))
+        .groupBy("host", SALT, "node")
+        .agg(F.max("other").alias("other"))
+        .join(texts.select("node", "text"), "node")
+        .withColumn("host_text", host_text)
+        .where(~is_host & (text_function(similarity, "double")("text", "host_text") >= likeness.threshold))
+        .select("node", "other")
+    )
 
 
-def _name_classes(rows: DataFrame) -> DataFrame:
-    totals = with_group_totals(
-        rows, ["class"], ["row"], first=(F.min, F.struct(*KEY, "row", "doc_id")), class_size=(F.sum, F.lit(1))
+def _name_classes(rows: DataFrame, nodes: DataFrame, components: DataFrame, work: Workspace) -> DataFrame:
+    """Every row with its class. Only texts with a copy or a link have to be looked up."""
+    in_company = work.spool(
+        nodes.join(broadcast_if_few(components), "node", "left")
+        .where(F.isnotnull("component") | (F.col("n_copies") > 1))
+        .select("digest", "first", "n_copies", F.coalesce("component", "node").alias("class"))
+    )
+    totals = in_company.groupBy("class").agg(F.min("first").alias("first"), F.sum("n_copies").alias("class_size"))
+    classes = work.spool(lookup(in_company.select("digest", "class"), work.spool(totals), ["class"], ["digest"]))
+    first = F.coalesce("first", _row())
+    is_first = F.col("row") == first.row
+    return lookup(rows, classes, ["digest"], ["row"], "left").select(
+        "doc_id",
+        first.doc_id.alias("class_id"),
+        F.coalesce("class_size", F.lit(1)).alias("class_size"),
+        is_first.alias("is_representative"),
+        (~is_first & (F.array(*KEY) == F.array(*(first[name] for name in KEY)))).alias("repeats_representative"),
+        *KEY,
     )
-    is_first = (F.col("row") == F.col("first.row")).alias("is_representative")
-    return totals.select("doc_id", F.col("first.doc_id").alias("class_id"), "class_size", is_first, *KEY)

@@ -1,182 +1,172 @@
 """A distributed suffix array over the line sequences of documents, and the repeats that it shows.
 
-A *suffix* is a document from one of its lines on. Its *rank* is the number of suffixes that sort
-before it. Prefix doubling (Manber and Myers, 1993) gets the ranks by the first ``2n`` lines from
-pairs of ranks by the first ``n``, so the passes grow with the logarithm of the longest repeat.
-
-A line that occurs only once can be part of no repeat. It is discarded after the first pass, and
-ends the suffixes before it as the end of a document does. No step gathers equal suffixes in one task.
+A *suffix* is a document from one of its lines on. Suffixes are first sorted by their *head*, a fixed
+number of line ids. Prefix doubling (Manber and Myers, 1993; Flick and Aluru, 2015) then gets their
+order by ``2n`` lines from the order by ``n`` of each suffix and of the one ``n`` lines further on.
+
+Each pass sorts the distinct keys only, so equal suffixes never fill a task, and gives them ascending
+names. A suffix is discarded once it has ended or stands alone. The list of its names up to then
+sorts like the suffix itself. A line that occurs only once can be part of no repeat: it gets no id,
+and ends the suffixes before it as the end of a document does.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fishladder.functions.numbers import whole_div
-from fishladder.llm.documents import KEY
-from fishladder.operators.blocks import earlier
-from fishladder.operators.skew import SALT, broadcast_if_few, salt_count, with_salt
+from fishladder.llm.documents import KEY, common_prefix, digest
+from fishladder.operators.blocks import with_row_numbers
+from fishladder.operators.skew import broadcast_if_few, lookup, salt_count
 from fishladder.scratch import Workspace
 
 # Where a suffix begins. Places are ordered like the corpus.
 PLACE = (*KEY, "line")
-# A task works on at most so many neighbouring ranks, and then on what is left of so many such blocks.
+HEAD_LINES = 32
+# A task walks at most so many neighbouring suffixes, and then what is left of so many such blocks.
 MAX_RANKS_PER_BLOCK = 100_000
 BLOCKS_PER_MERGE = 1024
 
 
-def suffix_array(lines: DataFrame, work: Workspace) -> DataFrame:
-    """Rank the suffixes that begin with a repeated line, given stored ``PLACE`` and ``line_id`` of all lines.
+class SuffixArray(NamedTuple):
+    """The suffixes that begin with a repeated line.
 
-    Returns:
-        ``PLACE``; ``remaining``, the suffix's number of lines; ``rank``, which equal suffixes share;
-        and ``ranks``, by its first 1, 2, 4 ... lines, until it ended or stood alone.
+    Attributes:
+        suffixes: Each one's ``PLACE``, ``remaining`` lines, ``head`` and ``names``.
+        entries: The same of the earliest of each set of equal suffixes, with its ``rank`` from 0.
     """
-    n_lines = lines.count()
-    unsorted = lines.select(*PLACE, F.lit(n_lines).cast("long").alias("end"), F.col("line_id").alias("key"))
-    ranked = _split_groups(unsorted, F.pmod(F.xxhash64("key"), F.lit(salt_count(lines.sparkSession))), "inner")
-    segment = Window.partitionBy(*KEY, "segment")
-    active = work.spool(
-        ranked.where(F.col("new_size") > 1)
-        .withColumn("segment", F.col("line") - F.row_number().over(Window.partitionBy(*KEY).orderBy("line")))
-        .select(
-            *PLACE,
-            (F.max("line").over(segment) - F.col("line") + 1).alias("remaining"),
-            F.count("*").over(segment).alias("segment_lines"),
-            F.col("new_rank").alias("rank"),
-            F.col("new_size").alias("size"),
-            F.array("new_rank").alias("ranks"),
-        )
-    )
 
-    finished, span = [], 1
-    while not active.where(_is_open(span)).isEmpty():
-        finished.append(active.where(F.col("segment_lines") <= span))
-        active = work.spool(_double(active.where(F.col("segment_lines") > span), span, _block_width(lines, n_lines)))
+    suffixes: DataFrame
+    entries: DataFrame
+
+
+def suffix_array(lines: DataFrame, work: Workspace) -> SuffixArray:
+    """Sort the suffixes, given the stored ``PLACE`` and ``digest`` of all lines."""
+    keyed, span = _with_heads(lines, work), HEAD_LINES
+    in_document = Window.partitionBy(*KEY).orderBy("line")
+    extended = F.array_append("names", F.col("name"))
+    columns = [*PLACE, "remaining", "head", "names"]
+    suffixes, entries = [], []
+    while True:
+        keyed = work.spool(keyed)
+        names = work.spool(_name_keys(keyed.where(F.isnotnull("key")), F.struct(*columns)))
+        closed = names.where(~F.col("is_open")).select("first.*", "name")
+        entries.append(closed.withColumn("names", extended).drop("name"))
+
+        hashed = {"key": F.when(F.isnotnull("key"), digest(F.col("key")))}
+        named = lookup(keyed.withColumns(hashed), names.drop("first").withColumns(hashed), ["key"], PLACE, "left")
+        named = named.withColumn("names", F.array_compact(extended))
+        if names.where("is_open").isEmpty():
+            break
+        # The suffixes of a longer segment stay, open or not, since open ones need their names.
+        suffixes.append(named.where(F.col("segment_lines") <= span).select(*columns))
+        key = F.when(F.col("is_open"), _key(F.lead("names", span).over(in_document), 2 * span))
+        keyed = named.where(F.col("segment_lines") > span).select(*columns, "segment_lines", key.alias("key"))
         span *= 2
-    return reduce(DataFrame.union, finished, active).select(*PLACE, "remaining", "rank", "ranks")
+    ranked = with_row_numbers(reduce(DataFrame.union, entries), ["names"], work.spool)
+    every = work.spool(reduce(DataFrame.union, suffixes, named.select(*columns)))
+    return SuffixArray(every, ranked.withColumnRenamed("row_no", "rank"))
 
 
 def longest_repeats(lines: DataFrame, work: Workspace) -> DataFrame:
     """For each ``PLACE``, the most lines from there on that also begin at an earlier place: ``n_lines``, if any.
 
     An *interval* of the suffix array holds all suffixes with some common prefix. A suffix repeats as
-    many lines as the narrowest interval around it in which it is not the earliest.
+    many lines as the narrowest interval around it in which it is not the earliest. For all but the
+    earliest of equal suffixes, that is their whole length. The result is partitioned by document.
     """
-    suffixes = suffix_array(lines, work)
-    suffix = F.struct(*PLACE, "remaining", "ranks")
-    # Equal suffixes are the narrowest intervals. Only the earliest of each has to look further.
-    earliest = work.spool(suffixes.groupBy("rank").agg(F.min(suffix).alias("suffix"), F.count("*").alias("n_equal")))
-    entries = earliest.select("rank", *(f"suffix.{name}" for name in PLACE))
-    with_prefixes = entries.join(_common_prefixes(earliest, suffixes, work), "rank", "left").fillna(0, ["n_lines"])
-    outranked = _close_intervals(with_prefixes, lines, work)
-    at_most = suffixes.select(*PLACE, F.col("remaining").alias("n_lines")).unionByName(outranked)
-    return at_most.groupBy(*PLACE).agg(F.min("n_lines").alias("n_lines")).where(F.col("n_lines") > 0)
-
-
-def _is_open(span: int) -> Column:
-    """Whether a suffix goes on beyond ``span`` lines and shares these with another."""
-    return (F.col("remaining") > span) & (F.col("size") > 1)
-
-
-def _block_width(lines: DataFrame, n_lines: int) -> int:
-    return min(n_lines // salt_count(lines.sparkSession) + 1, MAX_RANKS_PER_BLOCK)
-
-
-def _double(suffixes: DataFrame, span: int, block_width: int) -> DataFrame:
-    """Go from ranks by ``span`` lines to ranks by twice as many. A suffix that has ended stays first in its group."""
-    following = F.lead("rank", span).over(Window.partitionBy(*KEY).orderBy("line"))
-    keyed = suffixes.withColumns({"end": F.col("rank") + F.col("size"), "key": F.when(_is_open(span), following)})
-    return _split_groups(keyed, whole_div("key", block_width), "left").select(
-        *PLACE,
-        "remaining",
-        "segment_lines",
-        F.coalesce("new_rank", "rank").alias("rank"),
-        F.coalesce("new_size", "size").alias("size"),
-        F.when(F.isnull("key"), F.col("ranks")).otherwise(F.array_append("ranks", F.col("new_rank"))).alias("ranks"),
+    array = suffix_array(lines, work)
+    outranked = _close_intervals(_with_common_prefixes(array, work), work)
+    at_most = array.suffixes.select(*PLACE, F.col("remaining").alias("n_lines")).unionByName(outranked)
+    return at_most.repartition(*KEY).groupBy(*PLACE).agg(F.min("n_lines").alias("n_lines")).where("n_lines > 0")
+
+
+def _with_heads(lines: DataFrame, work: Workspace) -> DataFrame:
+    """The suffixes with their first sort key. A *segment* is a stretch of successive repeated lines."""
+    repeated = lines.groupBy("digest").count().where("count > 1")
+    ids = work.spool(repeated.select("digest", F.monotonically_increasing_id().alias("line_id")))
+    segment = Window.partitionBy(*KEY, "segment")
+    return (
+        lookup(lines, ids, ["digest"], PLACE)
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_set(F.struct("line", "line_id"))).alias("lines"))
+        .select(*KEY, F.posexplode("lines"))
+        .select(*KEY, "col.*", (F.col("col.line") - F.col("pos")).alias("segment"))
+        .select(
+            *PLACE,
+            (F.max("line").over(segment) - F.col("line") + 1).alias("remaining"),
+            F.collect_list("line_id").over(segment.orderBy("line").rowsBetween(0, HEAD_LINES - 1)).alias("head"),
+            F.array().cast("array<long>").alias("names"),
+            F.count("*").over(segment).alias("segment_lines"),
+        )
+        .withColumn("key", _key(F.col("head"), HEAD_LINES))
     )
 
 
-def _split_groups(suffixes: DataFrame, block: Column, how: str) -> DataFrame:
-    """Sort each group of suffixes, known by the ``end`` of its ranks, by ``key``: ``new_rank`` and ``new_size``.
+def _key(continuation: Column, span: int) -> Column:
+    """Orders suffixes by their first ``span`` lines, those that end there before those that go on."""
+    return F.struct("names", continuation.alias("continuation"), (F.col("remaining") > span).alias("goes_on"))
 
-    Only counts are sorted, block by block; the total of the higher blocks enters each as an extra row.
-    """
-    salted = with_salt(suffixes, PLACE)
-    counts = salted.where(F.isnotnull("key")).groupBy("end", "key", SALT).count().withColumn("block", block)
-    higher_blocks = (
-        counts.groupBy("end", "block")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("count", F.sum("count").over(earlier(Window.partitionBy("end").orderBy(F.desc("block")))))
-        .dropna()
-    )
-    from_top = Window.partitionBy("end", "block").orderBy(F.desc_nulls_first("key"))
-    ranks = counts.unionByName(higher_blocks, allowMissingColumns=True).select(
-        "end",
-        "key",
-        SALT,
-        (F.col("end") - F.sum("count").over(from_top)).alias("new_rank"),
-        F.sum("count").over(from_top.rangeBetween(Window.currentRow, Window.currentRow)).alias("new_size"),
-    )
-    return salted.join(ranks, ["end", "key", SALT], how)
+
+def _name_keys(keyed: DataFrame, suffix: Column) -> DataFrame:
+    """Each distinct ``key`` with its ``name``, its ``first`` suffix, and whether it needs another pass."""
+    is_open = ((F.count("*") > 1) & F.col("key.goes_on")).alias("is_open")
+    keys = keyed.groupBy("key").agg(F.min(suffix).alias("first"), is_open)
+    return keys.orderBy("key").withColumn("name", F.monotonically_increasing_id())
 
 
-def _common_prefixes(earliest: DataFrame, suffixes: DataFrame, work: Workspace) -> DataFrame:
-    """How many lines each ``rank`` shares with the one before it: ``n_lines``.
+def _with_common_prefixes(array: SuffixArray, work: Workspace) -> DataFrame:
+    """Each entry's ``rank`` and ``PLACE``, and the ``n_lines`` that it shares with the entry before.
 
-    Equal ranks by ``2 ** k`` lines prove so many equal lines. A pair skips the longest such stretch
-    and compares the suffixes behind it, so it takes a step per binary digit of the result at most.
+    Each equal name proves twice as many equal lines as the one before it. A pair skips the longest
+    such stretch and goes on with the suffixes behind it, until their heads differ.
     """
 
     def behind(side: str) -> Column:
         return F.struct(*(f"{side}.{name}" for name in KEY), (F.col(f"{side}.line") + F.col("step")).alias("line"))
 
-    def look_up(pairs: DataFrame, side: str) -> DataFrame:
-        wanted = broadcast_if_few(pairs.select("rank", "n_lines", f"{side}.*"))
-        return suffixes.join(wanted, list(PLACE)).select("rank", "n_lines", F.col("suffix").alias(side))
-
-    suffixes = suffixes.select(*PLACE, F.struct(*PLACE, "remaining", "ranks").alias("suffix"))
-    before = earliest.select((F.col("rank") + F.col("n_equal")).alias("rank"), F.col("suffix").alias("other"))
-    pairs = earliest.select("rank", F.lit(0).alias("n_lines"), F.col("suffix").alias("one")).join(before, "rank")
-    levels = F.size(F.filter(F.zip_with("one.ranks", "other.ranks", lambda a, b: a.eqNullSafe(b)), lambda same: same))
-    shorter = F.least("one.remaining", "other.remaining")
-    step = F.least(F.call_function("shiftleft", F.lit(1), F.col("levels") - 1), shorter)
+    suffix = F.struct(*array.suffixes.columns)
+    before = array.entries.select((F.col("rank") + 1).alias("rank"), suffix.alias("other"))
+    pairs = array.entries.select("rank", *PLACE, F.lit(0).alias("n_lines"), suffix.alias("one"))
+    pairs = pairs.join(before, "rank", "left")
+    n_names, shorter = F.col("n_names"), F.least("one.remaining", "other.remaining")
+    proven = F.least(F.call_function("shiftleft", F.lit(HEAD_LINES), n_names - 1), shorter)
 
     settled = []
     while True:
         advanced = work.spool(
-            pairs.withColumn("levels", levels)
-            .withColumn("step", F.when(F.col("levels") > 0, step).otherwise(0))
-            .withColumn("goes_on", (F.col("levels") > 1) & (shorter > F.col("step")))
-            .select(
-                "rank",
-                (F.col("n_lines") + F.col("step")).alias("n_lines"),
-                "goes_on",
-                *(F.when(F.col("goes_on"), behind(side)).alias(side) for side in ("one", "other")),
-            )
+            pairs.withColumn("n_names", common_prefix("one.names", "other.names"))
+            .withColumn("step", F.when(n_names > 0, proven).otherwise(common_prefix("one.head", "other.head")))
+            .withColumn("n_lines", F.col("n_lines") + F.col("step"))
+            .withColumn("goes_on", (n_names > 0) & (shorter > F.col("step")))
+            .withColumns({side: F.when(F.col("goes_on"), behind(side)) for side in ("one", "other")})
         )
-        settled.append(advanced.where(~F.col("goes_on")).select("rank", "n_lines"))
+        settled.append(advanced.where(~F.col("goes_on")).select("rank", *PLACE, "n_lines"))
         unsettled = advanced.where("goes_on")
         if unsettled.isEmpty():
             return reduce(DataFrame.union, settled)
-        pairs = look_up(unsettled, "one").join(look_up(unsettled, "other"), ["rank", "n_lines"])
+        wanted = unsettled.select("rank", F.posexplode(F.array("one", "other"))).select("rank", "pos", "col.*")
+        sides = (F.max(F.when(F.col("pos") == pos, suffix)).alias(side) for pos, side in enumerate(("one", "other")))
+        found = array.suffixes.join(broadcast_if_few(wanted), list(PLACE)).groupBy("rank").agg(*sides)
+        pairs = unsettled.drop("one", "other").join(found, "rank")
 
 
-def _close_intervals(entries: DataFrame, lines: DataFrame, work: Workspace) -> DataFrame:
+def _close_intervals(entries: DataFrame, work: Workspace) -> DataFrame:
     """Each entry's longest common prefix with an earlier one, from its common prefix with its neighbour."""
-    n_lines = lines.count()
-    width = _block_width(lines, n_lines)
+    n_entries = entries.count()
+    width = min(n_entries // salt_count(entries.sparkSession) + 1, MAX_RANKS_PER_BLOCK)
     entries = entries.withColumn("outranked", F.lit(False))
     results = []
     while True:
-        blocks = entries.withColumns({"block": whole_div("rank", width), "is_last": F.lit(width > n_lines)})
+        blocks = entries.withColumns({"block": whole_div("rank", width), "is_last": F.lit(width >= n_entries)})
         walked = work.spool(blocks.groupBy("block").applyInArrow(_walk_block, entries.schema))
         results.append(walked.where("outranked").select(*PLACE, "n_lines"))
-        if width > n_lines:
+        if width >= n_entries:
             return reduce(DataFrame.union, results)
         entries, width = walked.where(~F.col("outranked")), width * BLOCKS_PER_MERGE
 

@@ -26,10 +26,10 @@ from pyspark.sql.types import DataType
 
 from fishladder.functions.numbers import whole_div
 from fishladder.llm.batches import text_function
-from fishladder.llm.documents import nulls_last
+from fishladder.llm.documents import digest, nulls_last
 from fishladder.llm.json_values import canonical, check_schema, parse_object, violations
-from fishladder.operators.blocks import with_running_totals
-from fishladder.operators.skew import broadcast_if_few, salted_lookup
+from fishladder.operators.blocks import with_row_numbers
+from fishladder.operators.skew import broadcast_if_few, lookup
 from fishladder.scratch import Workspace, spool
 
 Tools = Mapping[str, Mapping[str, Any]]
@@ -217,8 +217,9 @@ def _link(steps: DataFrame, work: Workspace) -> DataFrame:
     either_place = F.explode(F.array_compact(F.array("call_place", "result_place")))
     partners = links.withColumn("place", either_place).drop("call_id")
 
-    needs = steps.select(*position, F.explode("needs").alias("call_id"))
-    met = salted_lookup(needs, links, identifier, ["place"]).where(F.col("call_place") < F.col("place"))
+    hashed_id = digest(F.struct(*identifier)).alias("needed")
+    needs = steps.withColumn("call_id", F.explode("needs")).select(*position, hashed_id)
+    met = lookup(needs, links.select(hashed_id, "call_place"), ["needed"], ["place"]).where("call_place < place")
     n_met = met.groupBy(*position).agg(F.count("*").alias("n_met"))
 
     has_call, has_result = F.isnotnull("call_place"), F.isnotnull("result_place")
@@ -236,8 +237,8 @@ def _link(steps: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _cut_into_parts(steps: DataFrame, max_steps: int) -> DataFrame:
-    """Number the steps of conversations too long for one task. A stored sort gives them ascending serials."""
-    in_order = steps.distinct().orderBy("conversation", "place").withColumn("serial", F.monotonically_increasing_id())
-    stored = spool(in_order, "long-steps")
-    numbered = with_running_totals(stored, ["conversation"], "serial", {"number": F.lit(1)}, max_steps)
-    return numbered.withColumn("part", whole_div(F.col("number") - 1, max_steps)).drop("serial", "number")
+    """Give the steps of conversations that are too long for one task their ``part``."""
+    numbered = with_row_numbers(steps.distinct(), ["conversation", "place"], lambda rows: spool(rows, "long-steps"))
+    starts = spool(numbered.groupBy("conversation").agg(F.min("row_no").alias("start")), "long-starts")
+    part = whole_div(F.col("row_no") - F.col("start"), max_steps).alias("part")
+    return lookup(numbered, starts, ["conversation"], ["row_no"]).select(*steps.columns, part)
