@@ -12,7 +12,7 @@ that smoothing blurs, and leaves out dense text elsewhere, such as unmarked noti
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -122,23 +122,38 @@ def _article_lines(lines: Sequence[Line], elements: Sequence[Element], dense: np
         return article is not None and article.first <= element.first and element.stop <= article.stop
 
     best = max(votes, key=lambda one: votes[one] * MARKUP_BONUS ** (in_article(one) + (one in at_headline)))
-    wanted = np.zeros(len(lines), bool)
-    if in_article(best):
-        wanted[article.first : article.stop] = True
-        return wanted
-
-    # An article may be cut into like parts, and its headline and lead may stand before them.
+    # An article may be cut into like parts.
     parts = [
         one
         for one in votes
         if (one.parent, one.tag, one.classes) == (best.parent, best.tag, best.classes)
         and (one is best or one.classes or one.tag == "section")
     ]
-    for part in parts:
-        wanted[part.first : part.stop] = True
+    wanted = np.zeros(len(lines), bool)
+    for whole in [article] if in_article(best) else parts:
+        wanted[whole.first : whole.stop] = True
+    for inset in _insets(lines, elements, parts):
+        wanted[inset.first : inset.stop] = False
+
+    # Its headline and lead may stand before them.
     around = containers[best.parent or best]
-    if headline and around.first <= headline.first and around.tag not in ("html", "body"):
-        for number in range(headline.first, parts[-1].first):
+    if headline and around.first <= headline.first and (around.tag != "body" or headline.stop == parts[0].first):
+        for number in range(headline.first, max(parts[-1].first, headline.stop)):
             element = lines[number].element
-            wanted[number] |= element.tag in HEADINGS or (dense[number] and containers[element] is around)
+            is_lead = dense[number] and element.tag == "p" and element.parent is around
+            wanted[number] |= number < parts[-1].stop and (element.tag in HEADINGS or is_lead)
     return wanted
+
+
+def _insets(lines: Sequence[Line], elements: Sequence[Element], parts: Sequence[Element]) -> Iterator[Element]:
+    """Unmarked boxes among or beside the article's paragraphs that are built like adverts or comments."""
+    own = set(parts)
+    if not any(line.element.tag == "p" and line.element.parent in own for line in lines):
+        return
+    for box in elements[1:]:
+        if box.tag in CONTAINERS and box not in own and (box.parent in own or box.parent is parts[0].parent):
+            inside = [line for line in lines[box.first : box.stop] if not line.element.is_furniture]
+            has_link = any(line.n_plain_chars < len(line.text) for line in inside)
+            is_snippet = len(inside) == 1 and (has_link or inside[0].element.tag == "div")
+            if box.parent.tag == "body" or is_snippet or not all(map(_is_prose, inside)):
+                yield box

@@ -25,6 +25,8 @@ KEYWORD_BYTES = 6
 # Raking has settled when a sweep moves less than this share of the tokens wanted.
 TOLERANCE = 1e-7
 MAX_SWEEPS = 100_000
+# Margins that contradict each other would drive their factors apart for ever. They stop at this bound.
+MAX_FACTOR = 1e6
 
 
 @dataclass(frozen=True)
@@ -123,18 +125,26 @@ def mix(
 
 
 def rake(tokens: np.ndarray, categories: Sequence[np.ndarray], targets: Sequence[np.ndarray]) -> np.ndarray:
-    """Probabilities of cells, each a product of one factor per margin or else 1, that meet the ``targets``."""
+    """Probabilities of cells, each a product of one factor per margin or else 1, that meet the ``targets``.
+
+    The first margin is raked last, and its factors may outweigh all others together.
+    """
     weights = np.ones(len(tokens))
+    factors = [np.ones(len(target)) for target in targets]
+    bounds = [MAX_FACTOR ** len(targets), *[MAX_FACTOR] * (len(targets) - 1)]
+    margins = list(zip(categories, targets, factors, bounds, strict=True))[::-1]
     for _ in range(MAX_SWEEPS):
         before = np.minimum(weights, 1)
-        for category, target in zip(reversed(categories), reversed(targets), strict=True):
+        for category, target, factor, bound in margins:
             full = np.bincount(category, tokens * (weights >= 1), len(target))
             partial = np.bincount(category, tokens * weights * (weights < 1), len(target))
             # Cells that are kept whole cannot grow, so a shortfall is put on the others alone.
             fixed = np.where(target > full + partial, full, 0)
             movable = full - fixed + partial
-            factors = np.divide(target - fixed, movable, out=np.ones(len(target)), where=movable > 1e-100)
-            weights = np.minimum(weights * factors[category], 1e100)
+            step = np.divide(target - fixed, movable, out=np.ones(len(target)), where=movable > 0)
+            step = np.clip(factor * step, 1 / bound, bound) / factor
+            factor *= step
+            weights *= step[category]
         if tokens @ np.abs(np.minimum(weights, 1) - before) <= TOLERANCE * targets[0].sum():
             return np.minimum(weights, 1)
     raise ArithmeticError(f"raking did not settle in {MAX_SWEEPS} sweeps")

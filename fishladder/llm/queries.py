@@ -19,6 +19,37 @@ from fishladder.llm.near_duplicates import near_duplicate_classes
 from fishladder.llm.sharding import assign_shards
 from fishladder.llm.toxicity import fit_toxicity_model, score_toxicity
 
+# What ``benchmark_contamination`` returns, in plain SQL for DuckDB that spells out every window.
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT true, item_id, text FROM benchmark
+), worded AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(words), 13) AS width FROM worded WHERE is_item AND len(words) > 0
+), windows AS (
+    SELECT is_item, id, width, unnest(range(len(words) - width + 1)) AS first, unnest(
+        [array_to_string(words[place + 1 : place + width], ' ') FOR place IN range(len(words) - width + 1)]) AS phrase
+    FROM worded JOIN widths ON NOT is_item OR width = least(len(words), 13)
+), hits AS (
+    SELECT document.id, item.id::VARCHAR AS item_id, unnest(range(document.first, document.first + item.width)) AS word
+    FROM windows document JOIN windows item USING (phrase)
+    WHERE item.is_item AND NOT document.is_item
+), totals AS (
+    SELECT id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id))) AS items FROM hits GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+    sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
+    coalesce(20 * totals.n_hit >= len(words), false) AS contaminated
+FROM worded LEFT JOIN totals USING (id)
+WHERE NOT is_item
+"""
+
 
 def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's toxicity. The labels of a fifth of them, marked ``held_out``, are kept for judging it."""
