@@ -1,15 +1,10 @@
-"""Cox regression for repeated attempts, stratified by the number of the wait in its trial.
-
-The partial likelihood needs, at every attempt, sums over all fish then at risk. Going backwards in
-time, a wait joins the risk set at its stop and leaves at its start, so those sums are running
-totals. The changes are range-partitioned and sorted once. Each Newton step then takes two passes
-without a shuffle: one for the total of each partition, and one to run on from the totals before it.
-"""
+"""Cox regression for repeated attempts, stratified by the number of the wait in its trial, and its checks."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +13,30 @@ from pyspark.sql import functions as F
 
 from fishladder.config import StudyConfig
 from fishladder.models.design import Scaling, common_terms, term_columns, with_terms
-from fishladder.models.newton import Fit, Score, maximise
+from fishladder.models.newton import Fit, Score, invert_information, maximise
 from fishladder.models.passes import sum_vectors
+from fishladder.models.risk_sets import Batches, build_timeline, sweep, sweep_with_hazards
 from fishladder.scratch import checkpoint, small_table
 
 # Waits from this number on are too few for a baseline each, and share one.
 LAST_STRATUM = 5
 
-Segment = tuple[int, int]
+
+@dataclass(frozen=True)
+class _Cox:
+    """A model on standardised terms. ``fit`` is None if the likelihood has no unique finite maximum."""
+
+    rows: DataFrame
+    scaling: Scaling
+    n_events: int
+    timeline: DataFrame | None = None
+    fit: Fit | None = None
+
+    def per_unit(self, *others: np.ndarray | None) -> list[list[float | None]]:
+        """For each term, in its own unit: the coefficient, its standard error and any ``others``."""
+        if self.fit is None:
+            return [[None] * (2 + len(others))] * len(self.scaling.columns)
+        return (np.array([self.fit.estimate, self.fit.std_error, *others]) / self.scaling.spread).T.tolist()
 
 
 def attempt_terms(config: StudyConfig) -> dict[str, Column]:
@@ -49,100 +60,98 @@ def cox_model(waits: DataFrame, terms: dict[str, Column]) -> DataFrame:
 
     Coefficients and standard errors are null if the likelihood has no unique finite maximum.
     """
-    rows = model_rows(waits, terms)
-    scaling = Scaling.of(rows, term_columns(len(terms)))
-    scaled = scaling.apply(rows)
-    attempts = scaled.where(F.col("event") == 1)
-    n_events, *event_sums = attempts.agg(F.count("*"), *map(F.sum, scaling.columns)).first()
-
-    fit = _fit(scaled, scaling.columns, np.array(event_sums)) if n_events and scaling.all_vary else None
-    unknown = [None] * len(terms)
-    coefficients = (fit.estimate / scaling.spread).tolist() if fit else unknown
-    std_errors = (fit.std_error / scaling.spread).tolist() if fit else unknown
+    cox = _fit(waits, terms)
+    sizes = (cox.scaling.n_rows, cox.n_events)
     return small_table(
         waits.sparkSession,
-        [(*result, scaling.n_rows, n_events) for result in zip(terms, coefficients, std_errors, strict=True)],
+        [(term, *estimates, *sizes) for term, estimates in zip(terms, cox.per_unit(), strict=True)],
         "term string, coefficient double, std_error double, n_rows bigint, n_events bigint",
     )
 
 
-def _fit(rows: DataFrame, columns: Sequence[str], event_sums: np.ndarray) -> Fit | None:
-    timeline = _timeline(rows, columns)
+def robust_errors(waits: DataFrame, terms: dict[str, Column]) -> DataFrame:
+    """:func:`cox_model` with sandwich standard errors that treat each fish as one unit (Lin and Wei, 1989)."""
+    cox, robust = _fit(waits, terms), None
+    if cox.fit:
+        sandwich = cox.fit.covariance @ _scatter_between_fish(cox) @ cox.fit.covariance
+        robust = np.sqrt(np.diag(sandwich).clip(0))
+    sizes = (cox.scaling.n_rows, cox.n_events, cox.rows.select("tag").distinct().count())
+    return small_table(
+        waits.sparkSession,
+        [(term, *estimates, *sizes) for term, estimates in zip(terms, cox.per_unit(robust), strict=True)],
+        "term string, coefficient double, std_error double, robust_std_error double, "
+        "n_rows bigint, n_events bigint, n_fish bigint",
+    )
 
-    def score_at(beta: np.ndarray) -> Score:
-        totals = timeline.mapInArrow(partial(_segment_totals, beta), "stratum int, part int, total array<double>")
-        openings, running = {}, {}
-        for stratum, part, total in sorted(totals.collect()):
-            openings[stratum, part] = running.get(stratum, 0.0)
-            running[stratum] = openings[stratum, part] + np.array(total)
-        risk = Score.unflatten(sum_vectors(timeline, partial(_risk_set_terms, beta, openings)), len(beta))
-        return Score(event_sums @ beta - risk.log_likelihood, event_sums - risk.gradient, risk.information)
 
-    return maximise(score_at, np.zeros(len(columns)))
+def proportionality_test(waits: DataFrame, terms: dict[str, Column]) -> DataFrame:
+    """Score tests of whether an effect drifts linearly with time: each term's, and as ``global`` any.
 
+    ``chi_square`` is null without a fit, or if a drift cannot be told from the effects themselves.
+    """
+    cox, size = _fit(waits, terms), len(terms)
+    score = _score_with_drifts(cox) if cox.fit else None
 
-def _timeline(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Changes to the risk set, latest first, each time's ``n_events`` coming after its changes.
+    def chi_square(drifts: Sequence[int]) -> float | None:
+        used = [*range(size), *(size + drift for drift in drifts)]
+        covariance = invert_information(score.information[np.ix_(used, used)]) if score else None
+        return None if covariance is None else float(score.gradient[used] @ covariance @ score.gradient[used])
 
-    The tag is part of the sort key so that even the waits that all end with their trial are spread
-    over many partitions. Nothing happens at time zero, so waits need not leave there.
-    """
-    changes = rows.select(
-        "stratum",
-        F.explode(F.create_map("stop_us", F.lit(1), "start_us", F.lit(-1))).alias("time_us", "joins"),
-        "tag",
-        *columns,
-    ).where(F.col("time_us") > 0)
-    events = (
-        rows.where(F.col("event") == 1)
-        .groupBy("stratum", F.col("stop_us").alias("time_us"))
-        .agg(F.count("*").alias("n_events"))
-    )
-    return checkpoint(
-        changes.unionByName(events, allowMissingColumns=True)
-        .fillna(0)
-        .orderBy("stratum", F.desc("time_us"), "n_events", "tag")
-        .select("stratum", F.spark_partition_id().alias("part"), "joins", "n_events", *columns)
+    tests = {term: [index] for index, term in enumerate(terms)} | {"global": range(size)}
+    return small_table(
+        waits.sparkSession,
+        [(term, len(drifts), chi_square(drifts), cox.n_events) for term, drifts in tests.items()],
+        "term string, degrees int, chi_square double, n_events bigint",
     )
 
 
-def _segments(
-    beta: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[Segment, np.ndarray, np.ndarray, np.ndarray]]:
-    """Cut batches by stratum, giving each piece's terms behind a 1, signed risks and events."""
-    for batch in batches:
-        terms = np.column_stack([batch[name].to_numpy() for name in term_columns(len(beta))])
-        with np.errstate(over="ignore", invalid="ignore"):
-            risks = batch["joins"].to_numpy() * np.exp(terms @ beta)
-        padded = np.insert(terms, 0, 1.0, axis=1)
-        strata, events = batch["stratum"].to_numpy(), batch["n_events"].to_numpy()
-        for stratum in np.unique(strata):
-            inside = strata == stratum
-            yield (int(stratum), batch["part"][0].as_py()), padded[inside], risks[inside], events[inside]
-
-
-def _segment_totals(beta: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What each stratum's part of this partition adds to the risk-weighted moments of the terms."""
-    totals: dict[Segment, np.ndarray] = {}
-    for segment, terms, risks, _ in _segments(beta, batches):
-        totals[segment] = totals.get(segment, 0.0) + ((terms.T * risks) @ terms).ravel()
-    for (stratum, part), total in totals.items():
-        yield pa.record_batch({"stratum": np.int32([stratum]), "part": np.int32([part]), "total": [total]})
-
-
-def _risk_set_terms(
-    beta: np.ndarray, openings: dict[Segment, np.ndarray], batches: Iterator[pa.RecordBatch]
-) -> Iterator[np.ndarray]:
-    """Over this partition's events, sum the log of the total risk and the terms' means and covariances."""
-    running = dict(openings)
-    for segment, terms, risks, events in _segments(beta, batches):
-        width = terms.shape[1]
-        changes = np.einsum("n,ni,nj->nij", risks, terms, terms).reshape(len(risks), -1)
-        moments = running[segment] + np.cumsum(changes, axis=0)
-        running[segment] = moments[-1]
-
-        counts, at_events = events[events > 0], moments[events > 0].reshape(-1, width, width)
-        total_risk = at_events[:, 0, 0]
-        means = at_events[:, 0, 1:] / total_risk[:, None]
-        squares = np.tensordot(counts / total_risk, at_events[:, 1:, 1:], axes=1)
-        yield Score(counts @ np.log(total_risk), counts @ means, squares - (means.T * counts) @ means).flatten()
+def _fit(waits: DataFrame, terms: dict[str, Column]) -> _Cox:
+    rows = model_rows(waits, terms)
+    scaling = Scaling.of(rows, term_columns(len(terms)))
+    n_events = rows.where(F.col("event") == 1).count()
+    if not (n_events and scaling.all_vary):
+        return _Cox(rows, scaling, n_events)
+    timeline = build_timeline(scaling.apply(rows), scaling.columns)
+
+    def score_at(beta: np.ndarray) -> Score:
+        pieces = sweep(timeline, beta)
+
+        def scores(batches: Batches) -> Iterator[np.ndarray]:
+            for piece in pieces(batches):
+                log_likelihood = (piece.terms[piece.is_event] @ beta - np.log(piece.total_risk)).sum()
+                yield Score(log_likelihood, piece.surprises().sum(axis=0), piece.covariances.sum(axis=0)).flatten()
+
+        return Score.unflatten(sum_vectors(timeline, scores), len(beta))
+
+    return _Cox(rows, scaling, n_events, timeline, maximise(score_at, np.zeros(len(terms))))
+
+
+def _scatter_between_fish(cox: _Cox) -> np.ndarray:
+    """The sum over the fish of the outer product of each one's total score residual."""
+    columns, with_hazards = cox.scaling.columns, sweep_with_hazards(cox.timeline, cox.fit.estimate)
+
+    def residuals(batches: Batches) -> Batches:
+        for piece, hazards in with_hazards(batches):
+            shares = piece.risks[:, None] * (hazards[:, 1:] - piece.terms * hazards[:, :1])
+            shares[piece.is_event] = piece.surprises()
+            yield pa.record_batch({"tag": piece.rows["tag"], **dict(zip(columns, shares.T, strict=True))})
+
+    shares = cox.timeline.mapInArrow(residuals, ", ".join(["tag bigint", *(f"{name} double" for name in columns)]))
+    per_fish = shares.groupBy("tag").agg(*(F.sum(name).alias(name) for name in columns))
+    scatter = per_fish.agg(*(F.sum(F.col(one) * F.col(other)) for one, other in product(columns, repeat=2))).first()
+    return np.reshape(tuple(scatter), (len(columns), -1))
+
+
+def _score_with_drifts(cox: _Cox) -> Score:
+    """The score of the terms, and then of the terms times a standardised time, at the fit and at no drift."""
+    clock = Scaling.of(cox.rows.where(F.col("event") == 1), ["stop_us"])
+    pieces = sweep(cox.timeline, cox.fit.estimate)
+
+    def scores(batches: Batches) -> Iterator[np.ndarray]:
+        for piece in pieces(batches):
+            times = (piece.rows["time_us"].to_numpy()[piece.is_event] - clock.mean) / (clock.spread[0] or np.inf)
+            powers = np.vander(times, 2, increasing=True)
+            information = np.einsum("na,nb,nij->aibj", powers, powers, piece.covariances)
+            yield Score(0.0, (powers.T @ piece.surprises()).ravel(), information).flatten()
+
+    return Score.unflatten(sum_vectors(cox.timeline, scores), 2 * len(cox.fit.estimate))

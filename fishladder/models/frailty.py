@@ -1,19 +1,19 @@
-"""Proportional hazards with crossed random effects for fish and trial.
+"""Cox's model with crossed random effects for fish and trial, by penalised partial likelihood.
 
-The log attempt rate is a baseline, plus the fixed terms, plus a normal effect of the fish and one
-of the trial. The baseline of each stratum is constant between quantiles of the attempt times. That
-is the Poisson form of Cox's model, and it frees the likelihood from any ordering in time.
+The log attempt rate is a stratum's baseline, plus the fixed terms, plus a normal effect of the fish
+and one of the trial. The fit alternates. Given all effects, the exact risk sets yield Breslow's
+baseline and with it each fish's exposure. Given the exposures, the model is one of Poisson counts.
 
 There is one effect per fish, so those never leave the executors: each task solves for its own fish
-and eliminates them from the information matrix. What is left is as large as the calendar, and one
-pass without a shuffle gives one Newton step on the penalised likelihood. The two variances follow
-Schall's update ("Estimation in generalized linear models with random effects", 1991).
+and eliminates them from the information matrix. Two trials meet in that matrix only if they share a
+fish, and tasks send just those entries. The two variances follow Schall's update ("Estimation in
+generalized linear models with random effects", 1991).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -21,160 +21,158 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fishladder.functions.clock import MINUTE_US
-from fishladder.models.cox import model_rows
+from fishladder.models.cox import LAST_STRATUM, model_rows
 from fishladder.models.design import Scaling, term_columns
-from fishladder.models.newton import Fit, invert_information
-from fishladder.models.passes import sum_vectors
-from fishladder.scratch import checkpoint, collect_bounded, small_table
+from fishladder.models.newton import Fit, NotConverged, invert_information
+from fishladder.models.risk_sets import Batches, build_timeline, sweep_with_hazards
+from fishladder.operators.skew import lookup
+from fishladder.scratch import checkpoint, small_table
 
 SCHEMA = "component string, term string, level bigint, estimate double, std_error double"
-BASELINE_PIECES = 10
-MAX_TRIALS = 2_000
-MAX_PASSES = 100
+MAX_PASSES = 500
 TOLERANCE = 1e-3
 MIN_VARIANCE = 1e-4
+# The baseline is renewed at the latest after so many steps on the effects.
+STEPS_PER_BASELINE = 5
 
 
 @dataclass(frozen=True)
 class _Parameters:
-    """``shared`` holds the fixed terms, then the baseline pieces, then the trials' effects."""
+    """``shared`` holds the fixed terms, a shift of each stratum's baseline, and the effects of the ``trials``."""
 
+    trials: np.ndarray
     shared: np.ndarray
     fish_variance: float
     trial_variance: float
 
+    @property
+    def n_fixed(self) -> int:
+        return len(self.shared) - len(self.trials)
 
-def mixed_effects_model(waits: DataFrame, terms: dict[str, Column]) -> DataFrame:
+
+def mixed_effects_model(
+    waits: DataFrame, terms: dict[str, Column], variances: tuple[float, float] | None = None
+) -> DataFrame:
     """Fit the model and list its estimates, all on the scale of the log attempt rate.
 
     ``component`` is ``fixed`` for the terms, ``variance`` for the spread between fish and between
     trials, and ``random`` for each single fish or trial, whose tag or number is the ``level``.
     Without a unique finite fit there are only fixed and variance rows, with null estimates.
+
+    Args:
+        variances: Those of fish and trials, if they are to be taken as known.
     """
     spark = waits.sparkSession
     rows = model_rows(waits, terms)
     scaling = Scaling.of(rows, term_columns(len(terms)))
-    unknown = [("fixed", term, None, None, None) for term in terms]
-    unknown += [("variance", term, None, None, None) for term in ("fish", "trial")]
-    knots = _knots(rows)
-    if not (scaling.all_vary and knots):
-        return small_table(spark, unknown, SCHEMA)
-
-    trials = sorted(row.trial for row in collect_bounded(rows.select("trial").distinct(), MAX_TRIALS, "trials"))
-    fish, start = _pack_fish(_split_at(scaling.apply(rows), knots), scaling.columns, trials)
-    solution = _solve(fish, start, len(trials))
+    trials = np.sort(rows.select("trial").distinct().toArrow()["trial"].to_numpy())
+    start = _Parameters(trials, np.zeros(len(terms) + LAST_STRATUM + len(trials)), *variances or (0.5, 0.05))
+    solution = _solve(scaling.apply(rows), start, variances is None) if scaling.all_vary else None
     if solution is None:
-        return small_table(spark, unknown, SCHEMA)
+        unknown = [("fixed", term) for term in terms] + [("variance", "fish"), ("variance", "trial")]
+        return small_table(spark, [(*names, None, None, None) for names in unknown], SCHEMA)
 
-    parameters, fit = solution
+    fish, parameters, fit = solution
     results = np.column_stack([fit.estimate, fit.std_error])
-    fixed = (results[: len(terms)] / scaling.spread[:, None]).tolist()
+    fixed, by_trial = (results[: len(terms)] / scaling.spread[:, None]).tolist(), results[start.n_fixed :].tolist()
     known = [("fixed", term, None, *result) for term, result in zip(terms, fixed, strict=True)]
     known += [("variance", "fish", None, parameters.fish_variance, None)]
     known += [("variance", "trial", None, parameters.trial_variance, None)]
-    known += [("random", "trial", trial, *results[index - len(trials)].tolist()) for index, trial in enumerate(trials)]
-    effects = fish.mapInArrow(partial(_fish_effects, parameters), "level bigint, estimate double, std_error double")
-    labels = {"component": F.lit("random"), "term": F.lit("fish")}
-    return small_table(spark, known, SCHEMA).unionByName(effects.withColumns(labels))
-
-
-def _knots(rows: DataFrame) -> list[int]:
-    """The times at which the baseline may change; none if there are no attempts."""
-    shares = [piece / BASELINE_PIECES for piece in range(1, BASELINE_PIECES)]
-    attempts = rows.where(F.col("event") == 1)
-    minutes = attempts.agg(F.percentile(F.ceil(F.col("stop_us") / MINUTE_US), shares)).first()[0]
-    return sorted({round(minute) * MINUTE_US for minute in minutes or []})
-
-
-def _split_at(rows: DataFrame, knots: Sequence[int]) -> DataFrame:
-    """Cut waits at the knots, giving each part its ``piece`` of the baseline, ``minutes`` and ``events``."""
-    bounds = F.lit([0, *knots, np.iinfo(np.int64).max]).cast("array<bigint>")
-    low, high = bounds[F.col("index")], bounds[F.col("index") + 1]
-    return (
-        rows.withColumn("index", F.explode(F.sequence(F.lit(0), F.lit(len(knots)))))
-        .withColumns(
-            {
-                "piece": F.col("stratum") * BASELINE_PIECES + F.col("index"),
-                "minutes": (F.least("stop_us", high) - F.greatest("start_us", low)) / MINUTE_US,
-                "events": F.when(F.col("stop_us") <= high, F.col("event")).otherwise(0),
-            }
-        )
-        .where(F.col("minutes") > 0)
-    )
-
+    known += [("random", "trial", trial, *result) for trial, result in zip(trials.tolist(), by_trial, strict=True)]
+    effects = _fish_effects(fish, parameters).select(F.lit("random"), F.lit("fish"), "*")
+    return small_table(spark, known, SCHEMA).union(effects)
 
-def _pack_fish(parts: DataFrame, columns: Sequence[str], trials: Sequence[int]) -> tuple[DataFrame, np.ndarray]:
-    """One row per fish with a cell per trial and baseline piece, and starting values for the fit.
 
-    A fish has at most fifty cells per trial however often it tried. A piece without any attempt has
-    a rate of zero and tells nothing about the other parameters, so it is left out.
+def _solve(rows: DataFrame, now: _Parameters, fit_variances: bool) -> tuple[DataFrame, _Parameters, Fit] | None:
+    """Alternate until a step on a new baseline changes nothing."""
+    fish, n_steps = _pack_fish(rows.withColumn("estimate", F.lit(0.0)), now), 0
+    for _ in range(MAX_PASSES):
+        stepped = _newton_step(fish, now, fit_variances)
+        if stepped is None:
+            return None
+        then, (now, fit), n_steps = now, stepped, n_steps + 1
+        variance_changes = [now.fish_variance - then.fish_variance, now.trial_variance - then.trial_variance]
+        settled = np.abs([*(now.shared - then.shared), *variance_changes]).max() < TOLERANCE
+        if settled and n_steps == 1:
+            return fish, now, fit
+        if settled or n_steps == STEPS_PER_BASELINE:
+            effects = checkpoint(_fish_effects(fish, now))
+            fish = _pack_fish(lookup(rows, effects, ["tag"], ["trial", "stop_us"]), now)
+            shared = now.shared.copy()
+            shared[now.n_fixed - LAST_STRATUM : now.n_fixed] = 0
+            now, n_steps = replace(now, shared=shared), 0
+    raise NotConverged(f"the mixed model did not converge in {MAX_PASSES} passes")
+
+
+def _pack_fish(rows: DataFrame, parameters: _Parameters) -> DataFrame:
+    """One row per fish, with its ``events`` and ``exposure`` to the baseline in a cell per trial and stratum.
+
+    ``rows`` has the ``estimate`` of its fish's effect. That and the trial's enter the risks as one more term.
     """
-    crude = parts.groupBy("piece").agg(F.log(F.sum("events") / F.sum("minutes")).alias("log_rate")).dropna()
-    pieces, log_rates = zip(*sorted(crude.collect()), strict=True)
-
-    def place(column: str, levels: Sequence[int], first: int) -> Column:
-        return (F.array_position(F.lit(list(levels)), F.col(column)) + (first - 1)).alias(column)
-
-    cell = F.struct(
-        place("piece", pieces, len(columns)),
-        place("trial", trials, len(columns) + len(pieces)),
-        "events",
-        "minutes",
-        F.array(*columns).alias("terms"),
-    )
-    fish = (
-        parts.where(F.col("piece").isin(*pieces))
-        .groupBy("tag", "trial", "piece", *columns)
-        .agg(F.sum("events").alias("events"), F.sum("minutes").alias("minutes"))
+    n_terms = parameters.n_fixed - LAST_STRATUM
+    *columns, offset = term_columns(n_terms + 1)
+    by_trial = zip(parameters.trials.tolist(), parameters.shared[parameters.n_fixed :].tolist(), strict=True)
+    luck = F.broadcast(small_table(rows.sparkSession, list(by_trial), "trial bigint, luck double"))
+    with_offset = rows.join(luck, "trial").withColumn(offset, F.col("estimate") + F.col("luck"))
+    timeline = build_timeline(with_offset, [*columns, offset])
+    with_hazards = sweep_with_hazards(timeline, np.append(parameters.shared[:n_terms], 1.0))
+
+    def exposures(batches: Batches) -> Batches:
+        for piece, hazards in with_hazards(batches):
+            yield piece.rows.append_column("exposure", pa.array(piece.rows["joins"].to_numpy() * hazards[:, 0]))
+
+    cell = F.struct("trial", "stratum", "events", "exposure", F.array(*columns).alias("terms"))
+    return checkpoint(
+        timeline.mapInArrow(exposures, f"{timeline.schema.toDDL()}, exposure double")
+        .groupBy("tag", "trial", "stratum", *columns)
+        .agg(F.sum("n_events").alias("events"), F.greatest(F.sum("exposure"), F.lit(0.0)).alias("exposure"))
         .groupBy("tag")
         .agg(F.collect_list(cell).alias("cells"))
     )
-    return checkpoint(fish), np.concatenate([np.zeros(len(columns)), log_rates, np.zeros(len(trials))])
 
 
-def _solve(fish: DataFrame, start: np.ndarray, n_trials: int) -> tuple[_Parameters, Fit] | None:
-    size = len(start)
-    is_trial = np.arange(size) >= size - n_trials
-    now = _Parameters(start, fish_variance=0.5, trial_variance=0.05)
-    for _ in range(MAX_PASSES):
-        sums = sum_vectors(fish, partial(_profile_score, now))
-        (fish_squares, fish_freedom), gradient, information = np.split(sums, [2, 2 + size])
-        penalty = is_trial / now.trial_variance
-        covariance = invert_information(information.reshape(size, size) + np.diag(penalty))
-        if covariance is None:
-            return None
-        step = covariance @ (gradient - penalty * now.shared)
-        shared = now.shared + step / max(np.abs(step).max(), 1.0)
-        trial_freedom = n_trials - penalty @ np.diag(covariance)
-        then, now = now, _Parameters(
-            shared,
+def _newton_step(fish: DataFrame, now: _Parameters, fit_variances: bool) -> tuple[_Parameters, Fit] | None:
+    size, n_fixed = len(now.shared), now.n_fixed
+    entries = fish.mapInArrow(partial(_profile_score, now), "index long, value double").groupBy("index").sum("value")
+    sums = np.bincount(*(column.to_numpy() for column in entries.toArrow().columns), size * (size + 1) + 2)
+    information, gradient, (fish_squares, fish_freedom) = np.split(sums, [size**2, size * (size + 1)])
+    penalty = (np.arange(size) >= n_fixed) / now.trial_variance
+    covariance = _invert(information.reshape(size, size) + np.diag(penalty), n_fixed)
+    if covariance is None:
+        return None
+    step = covariance @ (gradient - penalty * now.shared)
+    now = replace(now, shared=now.shared + step / max(np.abs(step).max(), 1.0))
+    if fit_variances:
+        luck, trial_freedom = now.shared[n_fixed:], len(now.trials) - penalty @ np.diag(covariance)
+        now = replace(
+            now,
             fish_variance=max(float(fish_squares / fish_freedom), MIN_VARIANCE),
-            trial_variance=max(float(is_trial @ shared**2 / max(trial_freedom, MIN_VARIANCE)), MIN_VARIANCE),
+            trial_variance=max(float(luck @ luck / max(trial_freedom, MIN_VARIANCE)), MIN_VARIANCE),
         )
-        changes = [*step, now.fish_variance - then.fish_variance, now.trial_variance - then.trial_variance]
-        if np.abs(changes).max() < TOLERANCE:
-            return now, Fit(shared, covariance)
-    return None
+    return now, Fit(now.shared, covariance)
 
 
-class _School:
-    """The cells of a batch of fish, and each fish's best effect given the shared parameters.
+def _invert(information: np.ndarray, n_fixed: int) -> np.ndarray | None:
+    """The covariance, or None. The penalty pins the trials, so only the fixed terms can leave it flat."""
+    # A stratum without attempts has no baseline to shift.
+    unused = [place for place in range(n_fixed - LAST_STRATUM, n_fixed) if information[place, place] == 0]
+    information[unused, unused] = 1.0
+    return None if invert_information(information[:n_fixed, :n_fixed]) is None else np.linalg.inv(information)
 
-    A cell touches few parameters: ``places`` says which, and ``values`` holds its terms there.
-    """
+
+class _School:
+    """The cells of a batch of fish, and each fish's best effect given the shared parameters."""
 
     def __init__(self, batch: pa.RecordBatch, parameters: _Parameters) -> None:
         cells = batch["cells"].flatten()
         terms = cells.field("terms").flatten().to_numpy().reshape(len(cells), -1)
-        fixed_places = np.broadcast_to(np.arange(terms.shape[1]), terms.shape)
         self.owner = np.repeat(np.arange(batch.num_rows), batch["cells"].value_lengths().to_numpy())
-        self.places = np.column_stack([fixed_places, cells.field("piece"), cells.field("trial")])
-        self.values = np.column_stack([terms, np.ones((len(cells), 2))])
+        self.fixed = np.column_stack([terms, np.eye(LAST_STRATUM)[cells.field("stratum").to_numpy() - 1]])
+        self.trial = parameters.n_fixed + np.searchsorted(parameters.trials, cells.field("trial").to_numpy())
         self.events = cells.field("events").to_numpy()
 
-        log_rate = (self.values * parameters.shared[self.places]).sum(axis=1)
-        typical = cells.field("minutes").to_numpy() * np.exp(log_rate)
+        log_rate = self.fixed @ parameters.shared[: parameters.n_fixed] + parameters.shared[self.trial]
+        typical = cells.field("exposure").to_numpy() * np.exp(log_rate)
         seen, due = np.bincount(self.owner, self.events), np.bincount(self.owner, typical)
         self.effect = _shrunken_log_ratio(seen, due, parameters.fish_variance)
         self.precision = due * np.exp(self.effect) + 1 / parameters.fish_variance
@@ -183,32 +181,51 @@ class _School:
 
 def _shrunken_log_ratio(seen: np.ndarray, due: np.ndarray, variance: float) -> np.ndarray:
     """Solve ``seen - due * exp(u) = u / variance``. Newton's method cannot overshoot from above."""
-    effect = np.log(np.maximum(seen / due, 1.0))
-    for _ in range(40):
+    effect, step = np.log(np.divide(seen, due, out=np.ones(len(due)), where=seen > due)), np.inf
+    while np.abs(step).max() > 1e-10:
         expected = due * np.exp(effect)
-        effect += (seen - expected - effect / variance) / (expected + 1 / variance)
+        step = (seen - expected - effect / variance) / (expected + 1 / variance)
+        effect += step
     return effect
 
 
-def _profile_score(parameters: _Parameters, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The fish's sum of squares and degrees of freedom, then the shared gradient and information."""
-    size = len(parameters.shared)
-    for batch in batches:
-        school = _School(batch, parameters)
-        places, weighted = school.places, school.values * school.expected[:, None]
-        gradient = np.bincount(places.ravel(), (school.values * school.events[:, None] - weighted).ravel(), size)
-        information = sum(
-            np.bincount((place[:, None] * size + places).ravel(), (value[:, None] * weighted).ravel(), size**2)
-            for place, value in zip(places.T, school.values.T, strict=True)
-        )
-        by_fish = np.bincount((school.owner[:, None] * size + places).ravel(), weighted.ravel(), batch.num_rows * size)
-        coupling = by_fish.reshape(batch.num_rows, size)
-        absorbed = (coupling.T / school.precision) @ coupling
-        freedom = (1 - 1 / (school.precision * parameters.fish_variance)).sum()
-        yield np.concatenate([[school.effect @ school.effect, freedom], gradient, information - absorbed.ravel()])
-
-
-def _fish_effects(parameters: _Parameters, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _profile_score(parameters: _Parameters, batches: Batches) -> Batches:
+    """Entries of one vector: the shared information and gradient, then the fish's squares and degrees of freedom."""
     for batch in batches:
-        school = _School(batch, parameters)
-        yield pa.record_batch({"level": batch["tag"], "estimate": school.effect, "std_error": school.precision**-0.5})
+        indices, values = (np.concatenate(parts, axis=None) for parts in zip(*_entries(batch, parameters), strict=True))
+        distinct, places = np.unique(indices, return_inverse=True)
+        yield pa.record_batch({"index": distinct, "value": np.bincount(places, values)})
+
+
+def _entries(batch: pa.RecordBatch, parameters: _Parameters) -> Iterator[tuple[Sequence, Sequence]]:
+    school, size, fixed = _School(batch, parameters), len(parameters.shared), np.arange(parameters.n_fixed)
+    weighted = school.fixed * school.expected[:, None]
+    by_fish = np.column_stack([np.bincount(school.owner, column) for column in weighted.T])
+    # What is left of each cell's fixed terms once its fish's effect has taken its share.
+    unabsorbed = weighted - school.expected[:, None] * (by_fish / school.precision[:, None])[school.owner]
+    yield fixed[:, None] * size + fixed, school.fixed.T @ unabsorbed
+    yield school.trial[:, None] * size + fixed, unabsorbed
+    yield school.trial[:, None] + fixed * size, unabsorbed
+    yield school.trial * (size + 1), school.expected
+
+    swims, places = np.unique(school.owner * size + school.trial, return_inverse=True)
+    (fish, trial), expected = np.divmod(swims, size), np.bincount(places, school.expected)
+    n_trials = np.bincount(fish)[fish]
+    one = np.repeat(np.arange(len(swims)), n_trials)
+    other = np.arange(len(one)) + (np.searchsorted(fish, fish) - np.cumsum(n_trials) + n_trials)[one]
+    yield trial[one] * size + trial[other], -expected[one] * expected[other] / school.precision[fish[one]]
+
+    surplus = school.events - school.expected
+    yield size**2 + fixed, surplus @ school.fixed
+    yield size**2 + school.trial, surplus
+    freedom = (1 - 1 / (school.precision * parameters.fish_variance)).sum()
+    yield size * (size + 1) + np.arange(2), [school.effect @ school.effect, freedom]
+
+
+def _fish_effects(fish: DataFrame, parameters: _Parameters) -> DataFrame:
+    def effects(batches: Batches) -> Batches:
+        for batch in batches:
+            school = _School(batch, parameters)
+            yield pa.record_batch({"tag": batch["tag"], "estimate": school.effect, "std_error": school.precision**-0.5})
+
+    return fish.mapInArrow(effects, "tag bigint, estimate double, std_error double")

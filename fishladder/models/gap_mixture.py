@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fishladder.functions.clock import SECOND_US
+from fishladder.models.newton import NotConverged, Score
 from fishladder.models.passes import Histogram, log_histograms
 from fishladder.scratch import small_table
 
 STARTS = 24
-SCOUTING_STEPS = 60
-MAX_STEPS = 50_000
+MAX_STEPS = 2_000
+# Below this gain in log-likelihood per gap, a step is lost in rounding.
+ROUNDING = 1e-14
 # A mixture must gain this much log-likelihood per gap to count as better than one exponential.
 MIN_GAIN = 1e-10
 
@@ -58,12 +60,12 @@ def gap_mixture(steps: DataFrame) -> DataFrame:
 
 
 def fit_mixture(gaps: Histogram) -> Mixture | None:
-    """Expectation-maximisation from splits all along the range, as there can be several maxima."""
+    """The best of the maxima that are reached from splits all along the range."""
     if len(gaps.values) == 0 or np.isclose(gaps.values.min(), gaps.values.max(), rtol=1e-6, atol=0):
         return None
     splits = np.geomspace(gaps.values.min(), gaps.values.max(), STARTS + 2)[1:-1]
-    scouts = [_climb(_from_shares(gaps, gaps.values < split), gaps, SCOUTING_STEPS) for split in splits]
-    best = _climb(max(scouts, key=lambda mixture: mixture.log_likelihood(gaps)), gaps, MAX_STEPS)
+    summits = (_climb(_from_shares(gaps, gaps.values < split), gaps) for split in splits)
+    best = max(summits, key=lambda mixture: mixture.log_likelihood(gaps))
     single = -np.log(np.average(gaps.values, weights=gaps.weights)) - 1
     return best if best.log_likelihood(gaps) / gaps.weights.sum() > single + MIN_GAIN else None
 
@@ -75,10 +77,36 @@ def _from_shares(gaps: Histogram, fast_shares: np.ndarray) -> Mixture:
     return Mixture(float(fast.sum() / gaps.weights.sum()), *means)
 
 
-def _climb(mixture: Mixture, gaps: Histogram, max_steps: int) -> Mixture:
-    for _ in range(max_steps):
-        fast, slow = mixture.log_densities(gaps.values)
-        previous, mixture = mixture, _from_shares(gaps, (1 + np.tanh((fast - slow) / 2)) / 2)
-        if np.allclose(mixture, previous, rtol=1e-12, atol=0):
-            break
-    return mixture
+def _climb(start: Mixture, gaps: Histogram) -> Mixture:
+    """Newton steps on the log odds of the weight and the log means, until nothing more is to be gained.
+
+    The likelihood is not concave, so curvatures count by their size alone, and a step is halved until it gains.
+    """
+    point = np.log([start.fast_weight / (1 - start.fast_weight), start.fast_mean_s, start.slow_mean_s])
+    score, stride = _score(point, gaps), 1.0
+    for _ in range(MAX_STEPS):
+        curvatures, axes = np.linalg.eigh(score.information)
+        step = axes @ (score.gradient @ axes / np.maximum(np.abs(curvatures), ROUNDING))
+        step *= stride / max(np.abs(step).max(), 1.0)
+        tried = _score(point + step, gaps)
+        if step @ score.gradient < ROUNDING:
+            log_odds, *log_means = point + step * (tried.log_likelihood > score.log_likelihood - ROUNDING)
+            fast_odds = np.exp(log_odds if log_means[0] <= log_means[1] else -log_odds)
+            return Mixture(float(fast_odds / (1 + fast_odds)), *sorted(np.exp(log_means).tolist()))
+        if tried.log_likelihood > score.log_likelihood:
+            point, score, stride = point + step, tried, 1.0
+        else:
+            stride /= 2
+    raise NotConverged(f"the gap mixture did not converge in {MAX_STEPS} steps")
+
+
+def _score(point: np.ndarray, gaps: Histogram) -> Score:
+    """The mean log-likelihood of a gap and its derivatives."""
+    weight, means = 1 / (1 + np.exp(-point[0])), np.exp(point[1:])
+    fast, slow = Mixture(weight, *means).log_densities(gaps.values)
+    both, masses = np.logaddexp(fast, slow), gaps.weights / gaps.weights.sum()
+    shares, scaled = np.exp([fast - both, slow - both]), gaps.values / means[:, None]
+    gradient = np.append(masses @ shares[0] - weight, shares * (scaled - 1) @ masses)
+    contrast = np.array([np.ones(len(masses)), scaled[0] - 1, 1 - scaled[1]])
+    if_shares_were_known = np.diag(np.append(weight * (1 - weight), shares * scaled @ masses))
+    return Score(masses @ both, gradient, if_shares_were_known - (contrast * masses * shares.prod(axis=0)) @ contrast.T)

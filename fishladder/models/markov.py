@@ -47,9 +47,12 @@ def count_moves(visits: DataFrame) -> DataFrame:
     )
 
 
-def passage_chances(visits: DataFrame, top_antenna: int) -> DataFrame:
-    """For each antenna and direction of arrival, the chance of reaching the top before the run ends."""
-    moves = collect_bounded(count_moves(visits), MAX_KINDS_OF_MOVE, "kinds of move between antennas")
+def passage_chances(visits: DataFrame, top_antenna: int, max_moves: int = MAX_KINDS_OF_MOVE) -> DataFrame:
+    """For each antenna and direction of arrival, the chance of reaching the top before the run ends.
+
+    The chain is solved in one process. With more than ``max_moves`` kinds of move, that is refused.
+    """
+    moves = collect_bounded(count_moves(visits), max_moves, "kinds of move; raise max_moves if they are real")
     n_visits: Counter[Row] = Counter()
     for state, _, count in moves:
         n_visits[state] += count

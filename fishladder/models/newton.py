@@ -7,12 +7,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-MAX_PASSES = 80
+MAX_PASSES = 200
 # Convergence is quadratic, so the estimate is far more accurate than the last step.
 STEP_TOLERANCE = 1e-7
 FLATNESS = 1e-10
 
 
+class NotConverged(ArithmeticError):
+    """A solver ran out of steps. That says nothing about whether there is a maximum."""
+
+
 class Score(NamedTuple):
     """A log-likelihood at one point, with its gradient and its negative Hessian."""
 
@@ -71,4 +75,4 @@ def maximise(score_at: Callable[[np.ndarray], Score], start: np.ndarray) -> Fit
             point, score, stride = point + stride * step, tried, 1.0
         else:
             stride /= 2
-    return None
+    raise NotConverged(f"Newton's method did not converge in {MAX_PASSES} passes")

@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fishladder.models.design import Scaling, term_columns, with_terms
+from fishladder.models.newton import NotConverged
 from fishladder.parallel import run_together
 from fishladder.scratch import checkpoint, small_table
 
 STARTS = 4
+MAX_PASSES = 1_000
 
 
 class Clustering(NamedTuple):
@@ -68,8 +70,10 @@ def cluster_attempts(attempts: DataFrame, n_clusters: int = 4, seed: int = 0) ->
 def _best_k_means(points: DataFrame, n_clusters: int, seed: int) -> KMeansModel:
     """The best of several starts, since one alone may spend a whole cluster on an outlier."""
     starts = (
-        KMeans(k=n_clusters, seed=seed * STARTS + start, maxIter=100, tol=1e-3, predictionCol="cluster")
+        KMeans(k=n_clusters, seed=seed * STARTS + start, maxIter=MAX_PASSES, tol=1e-3, predictionCol="cluster")
         for start in range(STARTS)
     )
     models = run_together(points.sparkSession, *(partial(start.fit, points) for start in starts))
+    if any(model.summary.numIter >= MAX_PASSES for model in models):
+        raise NotConverged(f"k-means did not converge in {MAX_PASSES} passes")
     return min(models, key=lambda model: model.summary.trainingCost)

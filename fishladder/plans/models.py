@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fishladder.analysis.rates import exposure
 from fishladder.models import ascent, cox, frailty, gap_mixture, markov, motivation, shapes
 from fishladder.models.design import common_terms
-from fishladder.scratch import scratch_folder
+from fishladder.parallel import run_together
+from fishladder.scratch import Workspace, scratch_folder
 from fishladder.sources.tables import write_result
 from fishladder.study import Study
 
@@ -25,6 +29,16 @@ def cox_gap_time_model(spark: SparkSession, study_dir: str) -> DataFrame:
     return cox.cox_model(cox.on_gap_clock(study.trial_waits()), cox.attempt_terms(study.config))
 
 
+def cox_robust_errors(spark: SparkSession, study_dir: str) -> DataFrame:
+    """Both Cox models with standard errors that allow for the repeated waits of one fish."""
+    return _on_both_clocks(cox.robust_errors, Study.open(spark, study_dir))
+
+
+def cox_proportionality_test(spark: SparkSession, study_dir: str) -> DataFrame:
+    """For both Cox models, tests of their assumption that no effect changes as time passes."""
+    return _on_both_clocks(cox.proportionality_test, Study.open(spark, study_dir))
+
+
 def cox_mixed_effects_model(spark: SparkSession, study_dir: str) -> DataFrame:
     """Effects on the attempt rate apart from the keenness of each fish and the luck of each trial."""
     study = Study.open(spark, study_dir)
@@ -69,7 +83,17 @@ def attempt_shape_clusters(
     return clustering.attempts
 
 
-def passage_chances(spark: SparkSession, study_dir: str) -> DataFrame:
+def passage_chances(spark: SparkSession, study_dir: str, *, max_moves: int = markov.MAX_KINDS_OF_MOVE) -> DataFrame:
     """The chance of going on to the top from each antenna, by the direction in which a fish came."""
     study = Study.open(spark, study_dir)
-    return markov.passage_chances(study.visits(), study.config.top_antenna)
+    return markov.passage_chances(study.visits(), study.config.top_antenna, max_moves)
+
+
+def _on_both_clocks(analyse: Callable[[DataFrame, dict], DataFrame], study: Study) -> DataFrame:
+    terms = cox.attempt_terms(study.config)
+    with Workspace(study.spark, "waits") as work:
+        waits = work.spool(study.trial_waits())
+        clocks = {"trial_time": waits, "gap_time": cox.on_gap_clock(waits)}
+        results = run_together(study.spark, *(partial(analyse, rows, terms) for rows in clocks.values()))
+    named = (result.select(F.lit(name).alias("model"), "*") for name, result in zip(clocks, results, strict=True))
+    return reduce(DataFrame.union, named)

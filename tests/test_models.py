@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fishladder.models import ascent, cox, frailty, passes
+from fishladder.models import ascent, cox, frailty, gap_mixture, newton, passes
 from fishladder.models.gap_mixture import fit_mixture
 from fishladder.models.motivation import fish_motivation
 from fishladder.models.shapes import cluster_attempts
@@ -65,15 +65,20 @@ def scattered(spark, monkeypatch):
     return session
 
 
-@pytest.mark.parametrize("query", [models.cox_trial_time_model, models.cox_gap_time_model])
-def test_cox_model_maximises_the_partial_likelihood(scattered, awkward_study, query):
-    rows = complete(sql_records(awkward_study, "trial_waits"), "temp", "fork_length", "holding_days")
+def risk_sets(study: str, gap_clock: bool):
+    """The waits of a Cox model, their terms and events, and for each event its time and who was at risk."""
+    rows = complete(sql_records(study, "trial_waits"), "temp", "fork_length", "holding_days")
     terms = np.array([[*common_terms(row), row["holding_days"]] for row in rows], dtype=float)
     start, stop, event, wait_no = arrays(rows, "start_us", "stop_us", "event", "wait_no")
-    if query is models.cox_gap_time_model:
+    if gap_clock:
         start, stop = 0 * start, stop - start
     stratum, times = np.minimum(wait_no, 5), stop[event == 1, None]
-    at_risk = (stratum == stratum[event == 1, None]) & (start < times) & (times <= stop)
+    return rows, terms, event, times, (stratum == stratum[event == 1, None]) & (start < times) & (times <= stop)
+
+
+@pytest.mark.parametrize("query", [models.cox_trial_time_model, models.cox_gap_time_model])
+def test_cox_model_maximises_the_partial_likelihood(scattered, awkward_study, query):
+    rows, terms, event, _, at_risk = risk_sets(awkward_study, query is models.cox_gap_time_model)
 
     def log_likelihood(beta):
         return event @ terms @ beta - np.log(at_risk @ np.exp(terms @ beta)).sum()
@@ -85,6 +90,47 @@ def test_cox_model_maximises_the_partial_likelihood(scattered, awkward_study, qu
     assert [row.std_error for row in fit] == pytest.approx(std_errors, rel=1e-4)
 
 
+def test_robust_errors_and_drifts_match_sums_over_every_risk_set(scattered, awkward_study):
+    both = (models.cox_robust_errors, models.cox_proportionality_test)
+    outcomes = check_together({query: partial(query, scattered, awkward_study) for query in both})
+    errors, tests = (outcomes[query].result().collect() for query in both)
+    for model in ("trial_time", "gap_time"):
+        rows, terms, event, times, at_risk = risk_sets(awkward_study, model == "gap_time")
+        fit = [row for row in errors if row.model == model]
+        chances = at_risk * np.exp(terms @ [row.coefficient for row in fit])
+        chances /= chances.sum(axis=1, keepdims=True)
+        centred = terms - (chances @ terms)[:, None]
+        centred = np.concatenate([centred, centred * times[:, None] / times.max()], axis=2)
+        residuals = np.einsum("tr,tri->ri", np.eye(len(rows))[event == 1] - chances, centred)
+        information = np.einsum("tr,tri,trj->ij", chances, centred, centred)
+
+        (tags,) = arrays(rows, "tag")
+        influences = (np.unique(tags)[:, None] == tags) @ residuals[:, :5] @ np.linalg.inv(information[:5, :5])
+        assert [row.robust_std_error for row in fit] == pytest.approx(np.linalg.norm(influences, axis=0))
+        assert {row.n_fish for row in fit} == {len(set(tags))}
+
+        score, enlarged = residuals.sum(axis=0), [*([*range(5), drift] for drift in range(5, 10)), [*range(10)]]
+        expected = [score[used] @ np.linalg.solve(information[used][:, used], score[used]) for used in enlarged]
+        assert [row.chi_square for row in tests if row.model == model] == pytest.approx(expected)
+    assert [(row.term, row.degrees) for row in tests[4:6]] == [("holding_days", 1), ("global", 5)]
+
+
+def test_no_drift_can_be_seen_if_all_attempts_are_at_one_time(spark):
+    waits = small_table(spark, [(tag, 1, 1, 0, 9, tag % 2, float(tag % 3)) for tag in range(9)], WAITS)
+    assert rows_of(cox.proportionality_test(waits, {"x": F.col("x")})) == [("global", 1, None, 4), ("x", 1, None, 4)]
+
+
+def test_solvers_that_run_out_of_steps_raise(spark, monkeypatch):
+    for module, limit in ((newton, "MAX_PASSES"), (frailty, "MAX_PASSES"), (gap_mixture, "MAX_STEPS")):
+        monkeypatch.setattr(module, limit, 1)
+    waits = small_table(spark, [(tag, 1, 1, 0, 1 + tag, 1, float(tag % 3)) for tag in range(9)], WAITS)
+    for model in (cox.cox_model, frailty.mixed_effects_model):
+        with pytest.raises(newton.NotConverged):
+            model(waits, {"x": F.col("x")})
+    with pytest.raises(newton.NotConverged):
+        fit_mixture(passes.Histogram(np.array([1.0, 2.0, 90.0]), np.ones(3)))
+
+
 @pytest.mark.parametrize("terms", [["x"], ["tag", "2 * tag"], ["1"]], ids=["runaway", "repeated", "constant"])
 def test_cox_model_without_a_unique_maximum_is_null(spark, terms):
     waits = small_table(spark, [(time % 3, 1, 1, 0, time, 1, float(time < 4)) for time in range(1, 8)], WAITS)
@@ -92,18 +138,34 @@ def test_cox_model_without_a_unique_maximum_is_null(spark, terms):
     assert set(rows_of(fit, "coefficient", "std_error", "n_rows")) == {(None, None, 7)}
 
 
-def test_mixed_model_recovers_simulated_effects(scattered):
-    random = np.random.default_rng(5)
-    keenness, luck = random.normal(0, 0.7, 300), random.normal(0, 0.4, 40)
+def simulated_waits(random, keenness, luck, trials_of) -> list[tuple]:
+    """Poisson attempts of each fish in its trials, with an effect of 0.5 for ``x``, and one unusable wait."""
     waits, length = [], 3 * 3600 * 10**6
     for tag, own in enumerate(keenness):
-        for trial in random.choice(40, 8, replace=False).tolist():
+        for trial in trials_of(tag):
             x, start, number = float(random.integers(2)), 0, 1
             while start < length:
                 stop = start + 1 + int(random.exponential(length / 2 / math.exp(0.5 * x + own + luck[trial])))
                 waits.append((tag, trial, number, start, min(stop, length), int(stop < length), x))
                 start, number = stop, number + 1
-    waits.append((0, 0, 1, 0, length, 1, math.nan))
+    return [*waits, (0, 0, 1, 0, length, 1, math.nan)]
+
+
+def test_mixed_model_of_a_long_study_without_variances_is_the_cox_model(spark):
+    random = np.random.default_rng(6)
+    rows = simulated_waits(random, np.zeros(700), np.zeros(2101), lambda tag: range(3 * tag, 3 * tag + 4))
+    waits, terms = small_table(spark, rows, WAITS), {"x": F.col("x")}
+    mixed = frailty.mixed_effects_model(waits, terms, variances=(1e-10, 1e-10))
+    assert mixed.where("component = 'random' AND term = 'trial'").count() == 2101
+    found, plain = mixed.first(), cox.cox_model(waits, terms).first()
+    assert found.estimate == pytest.approx(plain.coefficient, abs=1e-4)
+    assert found.std_error == pytest.approx(plain.std_error, rel=0.03)
+
+
+def test_mixed_model_recovers_simulated_effects(scattered):
+    random = np.random.default_rng(5)
+    keenness, luck = random.normal(0, 0.7, 300), random.normal(0, 0.4, 40)
+    waits = simulated_waits(random, keenness, luck, lambda _: random.choice(40, 8, replace=False).tolist())
 
     fit = defaultdict(list)
     for row in rows_of(frailty.mixed_effects_model(small_table(scattered, waits, WAITS), {"x": F.col("x")})):
@@ -200,6 +262,12 @@ def test_gap_mixture_is_the_best_fit_to_the_raw_gaps(spark, awkward_study):
     assert np.divide(*densities(*mixture, threshold)) == pytest.approx(1)
 
 
+def test_a_mixture_of_close_means_is_recovered():
+    gaps = np.geomspace(1e-12, 60, 4000)
+    masses = gaps * (0.5 * np.exp(-gaps) + 0.5 / 1.2 * np.exp(-gaps / 1.2))
+    assert fit_mixture(passes.Histogram(gaps, masses)) == pytest.approx((0.5, 1, 1.2), rel=1e-4)
+
+
 @pytest.mark.parametrize("gaps", [[], [3.0, 3.0], [1.0, 2.0, 3.0, 4.0]], ids=["none", "equal", "even"])
 def test_no_mixture_where_one_exponential_does_as_well(gaps):
     assert fit_mixture(passes.Histogram(np.array(gaps), np.ones(len(gaps)))) is None
