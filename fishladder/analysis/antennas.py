@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fishladder.operators.reads import mark_listed
-from fishladder.scratch import collect_bounded
-
-# The log format has room for a hundred antennas; a sheet ten times as long is a mistake.
-MAX_ANTENNAS = 1_000
 
 
 def antenna_line(antennas: DataFrame) -> Column:
-    """The numbers of a flume's antennas as a constant array, for reports with a row for each."""
-    numbers = sorted(row.antenna for row in collect_bounded(antennas.select("antenna"), MAX_ANTENNAS, "antennas"))
-    return F.lit(numbers).cast("array<int>")
+    """The numbers of a flume's antennas as one array, for reports with a row for each."""
+    return antennas.agg(F.collect_list("antenna")).scalar()
 
 
 def dead_antennas(rows: DataFrame, excluded_tags: DataFrame, antennas: DataFrame) -> DataFrame:
@@ -58,3 +53,40 @@ def antenna_efficiency(antenna_slots: DataFrame, antennas: DataFrame) -> DataFra
         .agg(F.count("*").alias("n_passes"), F.count_if(F.array_contains("seen_by", antenna)).alias("n_detected"))
         .withColumn("efficiency", F.col("n_detected") / F.col("n_passes"))
     )
+
+
+def corrected_passage(antenna_slots: DataFrame, trials: DataFrame, antennas: DataFrame) -> DataFrame:
+    """Cormack-Jolly-Seber estimates per flow, layout and antenna, from the kept slots of attempts by antenna.
+
+    An antenna *sees* an attempt if it reads the fish no later than the peak. Those that it misses while
+    others on both sides see them show its ``detection_chance``. With that, ``onward_chance`` estimates
+    how many fish really go on to the next antenna. Chances that would divide by zero are null.
+    """
+    treatment, antenna, seen = ["flow", "configuration"], F.col("antenna"), F.col("seen")
+    arrival = F.struct("first_ts", "first_seq")
+    known_trial = F.when(F.isnotnull("trial"), F.struct("slot", "trial"))
+    until_peak = F.filter("arrivals", lambda one: one.arrival <= F.array_max("arrivals").arrival).antenna
+    histories = (
+        antenna_slots.groupBy("tag", "presence", "antenna")
+        .agg(F.min(arrival).alias("arrival"), F.min(known_trial).alias("began"))
+        .groupBy("tag", "presence")
+        .agg(F.collect_list(F.struct("antenna", "arrival")).alias("arrivals"), F.min("began").trial.alias("trial"))
+        .join(trials.where(F.isnotnull("configuration")), "trial")
+        .withColumn("seen", F.array_intersect(antenna_line(antennas), until_peak))
+        .groupBy(*treatment, "seen")
+        .count()
+    )
+    here, lower, higher = F.array_contains(seen, antenna), F.array_min(seen) < antenna, F.array_max(seen) > antenna
+    missed = ~here & lower & higher
+    cases = {"n_seen": here, "n_from_below": here & lower, "n_onward": here & higher, "n_missed": missed}
+    n_seen, n_from_below, n_arrived = F.col("n_seen"), F.col("n_from_below"), F.col("n_arrived")
+    at_next = F.lead(n_arrived).over(Window.partitionBy(*treatment).orderBy(antenna))
+    return (
+        histories.withColumn("antenna", F.explode(antenna_line(antennas)))
+        .groupBy(*treatment, "antenna")
+        .agg(*(F.sum(F.when(case, F.col("count")).otherwise(0)).alias(name) for name, case in cases.items()))
+        .withColumn("n_arrived", n_from_below + n_seen * F.try_divide("n_missed", "n_onward"))
+        .withColumn("detection_chance", F.try_divide(n_from_below, n_arrived))
+        .withColumn("onward_chance", F.try_divide(at_next, n_arrived - n_from_below + n_seen))
+        .drop("n_arrived")
+    )

@@ -103,3 +103,28 @@ def repeatability(ascents: DataFrame) -> DataFrame:
         )
         .where(F.col("n_fish") >= 2)
     )
+
+
+def configuration_contrasts(ascents: DataFrame) -> DataFrame:
+    """Each pair of baffle layouts, compared on the fish that swam both at one flow; each fish counts once."""
+    fish = ["species", "flow", "tag"]
+    scores = (
+        ascents.where(F.isnotnull("configuration") & is_finite("distance"))
+        .groupBy(*fish, "configuration")
+        .agg(F.avg("distance").alias("score"))
+        .groupBy(*fish)
+        .agg(F.collect_list(F.struct("configuration", "score")).alias("scores"))
+    )
+    difference = F.col("score_b") - F.col("score_a")
+    return (
+        scores.select("*", F.inline("scores").alias("configuration_a", "score_a"))
+        .select("*", F.inline("scores").alias("configuration_b", "score_b"))
+        .where(F.col("configuration_a") < F.col("configuration_b"))
+        .groupBy("species", "flow", "configuration_a", "configuration_b")
+        .agg(
+            F.count("*").alias("n_fish"),
+            F.avg("score_a").alias("mean_distance_a"),
+            F.avg("score_b").alias("mean_distance_b"),
+            (F.stddev_samp(difference) / F.sqrt(F.count("*"))).alias("std_error"),
+        )
+    )

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fishladder.functions.clock import SECOND_US, epoch_micros, micros_between, seconds_between
+from fishladder.functions.clock import SECOND_US, epoch_micros, micros_between, seconds_between, to_micros
 from fishladder.functions.log_format import reader_of
 from fishladder.functions.numbers import floor_to
 from fishladder.operators.blocks import earlier, with_neighbours
-from fishladder.operators.calendar import period_days
-from fishladder.operators.cleaning import MIN_DOWNLOAD_US
+from fishladder.operators.calendar import day_key, period_days
 from fishladder.scratch import checkpoint
 
 
@@ -39,22 +38,22 @@ def garbled_bursts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def reader_outages(manifest: DataFrame, trials: DataFrame) -> DataFrame:
+def reader_outages(manifest: DataFrame, trials: DataFrame, min_minutes: float) -> DataFrame:
     """Holes between a reader's usable downloads of one day, with the seconds of ``trials`` in them."""
     # Usable downloads that start within their minimum length of each other must overlap.
-    # Merging them first leaves at most 288 spans per reader and day.
+    # Merging them first leaves at most 288 spans per reader and day, at the usual five minutes.
     spans = (
         manifest.where(F.col("status") == "usable")
         .groupBy(
             reader_of("source_file").alias("reader"),
             F.col("start_ts").cast("date").alias("log_date"),
-            floor_to(epoch_micros("start_ts"), MIN_DOWNLOAD_US),
+            floor_to(epoch_micros("start_ts"), max(to_micros(60 * min_minutes), 1)),
         )
         .agg(F.min("start_ts").alias("on_ts"), F.max("end_ts").alias("end_ts"))
     )
     covered_until = F.max("end_ts").over(earlier(Window.partitionBy("reader", "log_date").orderBy("on_ts")))
     off, on = F.col("off_ts"), F.col("on_ts")
-    overlaps = (F.col("log_date") == F.col("period_day")) & (F.col("trial_start") < on) & (off < F.col("trial_stop"))
+    overlaps = (day_key("log_date") == F.col("period_day")) & (F.col("trial_start") < on) & (off < F.col("trial_stop"))
     missed_us = micros_between(F.greatest("trial_start", off), F.least("trial_stop", on))
     return (
         spans.withColumn("off_ts", covered_until)

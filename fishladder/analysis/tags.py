@@ -74,16 +74,26 @@ def parked_tags(rows: DataFrame, excluded_tags: DataFrame, min_reads: int = 200)
 
 
 def cloned_tags(rows: DataFrame) -> DataFrame:
-    """Tags that two or more readers saw within one clock second, which no single fish can manage."""
-    n_readers = F.col("n_readers")
+    """Tags that a reader saw at most one second after another reader did, which no single fish can manage.
+
+    ``n_seconds`` counts the clock seconds with such a read, which begin at ``first_ts`` and ``last_ts``.
+    Each reader's last read of a second is handed on to the next second, to be compared with its first.
+    """
+    is_own = F.col("later") == 0
+    handed_on = F.max(F.when(F.isnull("first_us"), F.col("last_us")))
     return (
-        rows.groupBy("tag", floor_to(epoch_micros("ts"), SECOND_US).alias("second"))
-        .agg(F.count_distinct(reader_of("source_file")).alias("n_readers"))
-        .where(n_readers > 1)
+        rows.withColumn("clock_us", epoch_micros("ts"))
+        .groupBy("tag", floor_to("clock_us", SECOND_US).alias("second"), reader_of("source_file").alias("reader"))
+        .agg(F.min("clock_us").alias("first_us"), F.max("clock_us").alias("last_us"))
+        .withColumn("later", F.explode(F.lit([0, SECOND_US])))
+        .groupBy("tag", (F.col("second") + F.col("later")).alias("second"), "reader")
+        .agg(F.min(F.when(is_own, F.col("first_us"))).alias("first_us"), F.max("last_us").alias("last_us"))
+        .groupBy("tag", "second")
+        .agg(((F.count("first_us") > 1) | (F.min("first_us") - handed_on <= SECOND_US)).alias("clashes"))
+        .where("clashes")
         .groupBy("tag")
         .agg(
             F.count("*").alias("n_seconds"),
-            F.max(n_readers).alias("most_readers"),
             from_epoch_micros(F.min("second")).alias("first_ts"),
             from_epoch_micros(F.max("second")).alias("last_ts"),
         )

@@ -7,7 +7,8 @@ import inspect
 from collections.abc import Sequence
 
 from fishladder import streaming
-from fishladder.config import ATTEMPT_RATE, MODES
+from fishladder.config import ATTEMPT_RATE, MODES, StudyConfig
+from fishladder.jobs.corrections import CorrectableExport
 from fishladder.jobs.exports import run_study
 from fishladder.jobs.ingest import FILES_PER_BATCH, LogIngest
 from fishladder.plans import named_queries
@@ -50,8 +51,15 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("downloads_dir")
     ingest.add_argument("output_dir")
     ingest.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    ingest.add_argument("--study", help="study folder whose study.toml holds the cleaning thresholds")
     ingest.set_defaults(command=_ingest)
 
+    correct = commands.add_parser("correct", help="update a stored attempt-rate table from corrected sheets")
+    correct.add_argument("study_dir")
+    correct.add_argument("sheets_dir", help="folder with the corrected periods and subjects")
+    correct.add_argument("output_dir", help="holds the table, which is first built if it is missing")
+    correct.set_defaults(command=_correct)
+
     query = commands.add_parser("query", help="run a named query, and show or store its result")
     query.add_argument("name", choices=list(named_queries()), metavar="NAME")
     query.add_argument("study_dir")
@@ -81,16 +89,25 @@ def _run(arguments: argparse.Namespace) -> None:
         arguments.gap,
         file_format=arguments.format,
         downloads_dir=arguments.downloads,
-        on_export=lambda mode, table: print(f"{mode}: {table.location()}"),
+        on_export=lambda mode, table: print(f"{mode}: {table.path}"),
     )
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
-    job = LogIngest(build_session(), arguments.downloads_dir, arguments.output_dir, arguments.files_per_batch)
+    spark = build_session()
+    config = Study.open(spark, arguments.study).config if arguments.study else StudyConfig()
+    job = LogIngest(spark, arguments.downloads_dir, arguments.output_dir, arguments.files_per_batch, config)
     job.run()
     job.manifest.read().groupBy("status").count().orderBy("status").show()
 
 
+def _correct(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    export = CorrectableExport(Study.open(spark, arguments.study_dir), arguments.output_dir)
+    sheets = Study.open(spark, arguments.sheets_dir)
+    export.correct(sheets.table("periods"), sheets.table("subjects")).groupBy("change_kind").count().show()
+
+
 def _query(arguments: argparse.Namespace) -> None:
     spark, query = build_session(), named_queries()[arguments.name]
     if arguments.output_dir is None:
@@ -100,7 +117,7 @@ def _query(arguments: argparse.Namespace) -> None:
     options = {"output_dir": f"{arguments.output_dir}/tables"} if keeps_tables else {}
     result = StoredTable(spark, f"{arguments.output_dir}/result", file_format=arguments.format)
     result.replace(query(spark, arguments.study_dir, **options))
-    print(result.location())
+    print(result.path)
 
 
 def _watch(arguments: argparse.Namespace) -> None:

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, field, fields, replace
 
 FULL_CALENDAR = "full"
 TWO_HOUR_CALENDAR = "two_hour"
 
-# Labels that stand in the calendar's flow column for the buffers around a day's two trials.
-START_BUFFER = "SDB"
-MID_BUFFER = "MDB"
-END_BUFFER = "EDB"
+# The settings that give the labels of the calendar's flow column their meaning.
+_LABELS = ("trial_flows", "start_buffers", "mid_buffers", "end_buffers")
 
 
 class Category:
@@ -27,6 +26,7 @@ class Category:
     INTO_END_BUFFER = 7
     AFTER_TRIALS = 8
 
+    ALL = range(9)
     OVERRUNNING = (INTO_MID_BUFFER, ACROSS_TRIALS, INTO_END_BUFFER)
 
 
@@ -37,7 +37,7 @@ class Mode:
     Attributes:
         name: Name of the export.
         calendar: Calendar in which reads are placed.
-        categories: Categories of the presences that are kept.
+        categories: Categories of the presences that are kept, unless the study names others.
         trim_overrun: Whether reads after the end of an attempt's trial are cut off.
     """
 
@@ -80,7 +80,14 @@ class StudyConfig:
             together, but are left out of its summary.
         entry_antenna: Antenna at the foot of the flume.
         top_antenna: Antenna at its top.
-        trial_flows: The lower and the higher flow rate of real trials.
+        trial_flows: The flow rates of real trials; models compare the last with the others.
+        start_buffers, mid_buffers, end_buffers: The labels that stand in the calendar's flow column
+            for the buffer before, between and after a day's trials. They must match exactly.
+        kept_categories: For the name of a mode, the categories that it keeps instead of its usual ones.
+        min_minutes: A download that spans less was a reader switched on by mistake, and is dropped.
+        step_ms: A download's last time that was cut short is put so far after the read before it.
+        tag_buckets: Into how many parts by tag the tables are split that are updated in place.
+            Raise it until a day of one part of a live table is about a gigabyte.
         species: The two study species; models take the first as their baseline.
         video_configurations: Baffle layouts in which fish can be seen on film.
     """
@@ -96,18 +103,42 @@ class StudyConfig:
     entry_antenna: int = 1
     top_antenna: int = 12
     trial_flows: tuple[str, ...] = ("100", "150")
+    start_buffers: tuple[str, ...] = ("SDB",)
+    mid_buffers: tuple[str, ...] = ("MDB",)
+    end_buffers: tuple[str, ...] = ("EDB",)
+    kept_categories: Mapping[str, tuple[int, ...]] = field(default_factory=dict)
+    min_minutes: float = 5
+    step_ms: float = 1
+    tag_buckets: int = 1
     species: tuple[str, ...] = ("R", "K")
     video_configurations: tuple[int, ...] = (0, 212, 333)
 
     def __post_init__(self) -> None:
-        if not self.gap_s > 0:
-            raise ValueError(f"gap_s must be positive, got {self.gap_s}")
+        for name in ("gap_s", "tag_buckets"):
+            if not getattr(self, name) > 0:
+                raise ValueError(f"{name} must be positive, got {getattr(self, name)}")
+        if not (self.min_minutes >= 0 and self.step_ms >= 0):
+            raise ValueError("min_minutes and step_ms must not be negative")
+        meanings = Counter(label for name in _LABELS for label in set(getattr(self, name)))
+        if ambiguous := sorted(label for label, count in meanings.items() if count > 1):
+            raise ValueError(f"label(s) with two meanings: {ambiguous}")
+        for name in self.kept_categories:
+            if unknown := [code for code in self.categories_of(mode_named(name)) if code not in Category.ALL]:
+                raise ValueError(f"unknown categories {unknown} for {name}; they run from 0 to {Category.ALL[-1]}")
+
+    def categories_of(self, mode: Mode) -> tuple[int, ...]:
+        """The categories that a mode keeps in this study."""
+        return self.kept_categories.get(mode.name, mode.categories)
 
     @classmethod
     def of(cls, settings: Mapping[str, object]) -> StudyConfig:
         """Build a configuration from plain values, as read from a file or a command line."""
-        unknown = sorted(set(settings) - {field.name for field in fields(cls)})
+        unknown = sorted(set(settings) - {setting.name for setting in fields(cls)})
         if unknown:
             raise ValueError(f"unknown setting(s) {', '.join(unknown)}")
-        config = cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()})
-        return replace(config, gap_s=float(config.gap_s), trial_flows=tuple(map(str, config.trial_flows)))
+        values = {name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()}
+        for name in values.keys() & _LABELS:
+            values[name] = tuple(map(str, values[name] if isinstance(values[name], tuple) else [values[name]]))
+        config = cls(**values)
+        kept = {name: tuple(codes) for name, codes in sorted(config.kept_categories.items())}
+        return replace(config, gap_s=float(config.gap_s), kept_categories=kept)

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fishladder.config import END_BUFFER, MID_BUFFER, START_BUFFER, Category, Mode, StudyConfig
+from fishladder.config import Category, Mode, StudyConfig
 
 KEPT = "kept"
 
@@ -31,25 +29,23 @@ def stitch_rule(config: StudyConfig) -> Column:
     return rule | F.expr(config.stitch_when) if config.stitch_when else rule
 
 
-def classify_presence(first_flow: Column, last_flow: Column, trial_flows: Sequence[str]) -> Column:
+def classify_presence(first_flow: Column, last_flow: Column, config: StudyConfig) -> Column:
     """The category of a presence; null where its two ends fit no course of a study day."""
-    stayed = (
-        F.when(first_flow == START_BUFFER, Category.BEFORE_TRIALS)
-        .when(first_flow == MID_BUFFER, Category.WITHIN_MID_BUFFER)
-        .when(first_flow == END_BUFFER, Category.AFTER_TRIALS)
-        .otherwise(Category.WITHIN_TRIAL)
-    )
-    ends_in_trial = last_flow.isin(*trial_flows)
-    left_trial = (
-        F.when(last_flow == MID_BUFFER, Category.INTO_MID_BUFFER)
-        .when(ends_in_trial, Category.ACROSS_TRIALS)
-        .when(last_flow == END_BUFFER, Category.INTO_END_BUFFER)
-    )
+
+    def course(origins: tuple[str, ...], ends: tuple[str, ...]) -> Column:
+        return first_flow.isin(*origins) & last_flow.isin(*ends)
+
+    start, trial, mid, end = config.start_buffers, config.trial_flows, config.mid_buffers, config.end_buffers
     return (
-        F.when(first_flow == last_flow, stayed)
-        .when(first_flow == START_BUFFER, Category.EARLY_START)
-        .when(first_flow.isin(*trial_flows), left_trial)
-        .when((first_flow == MID_BUFFER) & ends_in_trial, Category.OUT_OF_MID_BUFFER)
+        F.when(course(start, start), Category.BEFORE_TRIALS)
+        .when(first_flow.isin(*start), Category.EARLY_START)
+        .when(course(mid, mid), Category.WITHIN_MID_BUFFER)
+        .when(course(end, end), Category.AFTER_TRIALS)
+        .when(first_flow == last_flow, Category.WITHIN_TRIAL)
+        .when(course(trial, mid), Category.INTO_MID_BUFFER)
+        .when(course(mid, trial), Category.OUT_OF_MID_BUFFER)
+        .when(course(trial, trial), Category.ACROSS_TRIALS)
+        .when(course(trial, end), Category.INTO_END_BUFFER)
     )
 
 
@@ -61,10 +57,10 @@ def fate(mode: Mode, config: StudyConfig) -> Column:
     reason = (
         F.when(F.col("configuration_changed"), "configuration_changed")
         .when(F.col("excluded_pair"), "excluded_pair")
-        .when(category.isNull() | ~category.isin(*mode.categories), "category")
+        .when(category.isNull() | ~category.isin(*config.categories_of(mode)), "category")
     )
     if mode.trim_overrun:
         in_second_trial = (category == Category.ACROSS_TRIALS) & (flow == F.col("last_flow"))
-        reason = reason.when(flow.isin(MID_BUFFER, END_BUFFER), "buffer")
+        reason = reason.when(flow.isin(*config.mid_buffers, *config.end_buffers), "buffer")
         reason = reason.when(in_second_trial, "second_trial")
     return reason.otherwise(KEPT)

@@ -2,55 +2,89 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fishladder.operators.reads import LOAD, first_copies, is_complete
+from fishladder.operators.skew import broadcast_if_few, lookup
 from fishladder.parallel import run_together
-from fishladder.scratch import spool
-from fishladder.sources.tables import StoredTable
+from fishladder.scratch import Workspace
+from fishladder.sources.tables import StoredTable, bucket_of
 from fishladder.study import Study
 
+READS_PER_PARTITION = 10_000_000
+MIN_BUCKETS = 4
+
 
 class Archive:
     """All reads loaded so far, in ``reads``, and optionally their ``attempts``.
 
     A download that is fetched again supersedes whatever was loaded from it before, so merging is
     repeatable and can be done in any batches of whole files.
+
+    Reads are partitioned by a hash of their tag and one of their download. A download's old reads lie in
+    one column of that grid, a fish's reads in one row, and a merge rewrites only the cells where they meet.
+    Attempts are partitioned by the same hash of the tag.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.reads = StoredTable(spark, f"{folder}/reads", key=["source_file"])
-        self.attempts = StoredTable(spark, f"{folder}/attempts", key=["tag"])
+        self.reads = StoredTable(spark, f"{folder}/reads", ["tag_bucket", "file_bucket"])
+        self.attempts = StoredTable(spark, f"{folder}/attempts", ["tag_bucket"])
+
+    @property
+    def n_buckets(self) -> int:
+        """The side of the grid, which is kept as the label of the reads."""
+        return int(self.reads.last_label() or MIN_BUCKETS)
 
-    def seed(self, detections: DataFrame) -> None:
-        """Start the archive from reads that were loaded by other means."""
-        self.reads.replace(_archive_rows(detections, read_no="seq", origin="archive"))
+    def seed(self, detections: DataFrame, n_buckets: int | None = None) -> None:
+        """Start the archive from reads that were loaded by other means, by default on a grid that suits them."""
+        n_buckets = n_buckets or max(math.isqrt(detections.count() // READS_PER_PARTITION), MIN_BUCKETS)
+        rows = _archive_rows(detections, "seq", "archive", n_buckets)
+        self.reads.replace(rows.hint("rebalance", *self.reads.partition_by), str(n_buckets))
 
     def merge(self, clean_reads: DataFrame) -> None:
         """Insert the clean reads of new downloads and replace those of re-fetched ones."""
-        self.reads.upsert(_archive_rows(clean_reads, read_no="line_no", origin="log"))
+        with Workspace(self.reads.spark, "merge") as work:
+            self._store(*self._changes(clean_reads, work))
 
     def build_attempts(self, study: Study) -> None:
         """Store the attempts of the whole archive, under the study's sheets and settings."""
-        self.attempts.replace(_study_of(self.reads.read(), study).attempts())
+        self.attempts.replace(self._attempts_of(self.reads.read(), study).hint("rebalance", "tag_bucket"))
 
     def refresh(self, study: Study, clean_reads: DataFrame) -> None:
         """Merge downloads, and recompute the attempts of only the fish that gain or lose a read.
 
         Attempts are written first. Until the merge follows, the superseded reads are still in the
-        archive, so a restart finds the same fish. ``clean_reads`` is read several times.
+        archive, so a restart finds the same fish.
         """
-        stored = self.reads.read()
-        arriving = _archive_rows(clean_reads, read_no="line_no", origin="log")
-        files = spool(arriving.select("source_file").distinct(), "arriving-files")
-        superseded = stored.join(files, "source_file", "left_semi")
-        touched = spool(arriving.unionByName(superseded).select("tag").distinct(), "touched-tags")
-
-        merged = _study_of(stored.join(files, "source_file", "left_anti").unionByName(arriving), study)
-        affected = merged.with_slots(merged.slots.join(touched, "tag", "left_semi"))
-        self.attempts.upsert(affected.attempts(), keys=touched)
-        self.merge(clean_reads)
+        with Workspace(self.reads.spark, "refresh") as work:
+            arriving, superseded = self._changes(clean_reads, work)
+            fish = ["tag_bucket", "tag"]
+            touched = work.spool(arriving.select(*fish).union(superseded.select(*fish)).distinct())
+            theirs = lookup(self.reads.read(near=touched), touched, fish, ["source_file", "read_no"])
+            merged = theirs.join(superseded, superseded.columns, "left_anti").unionByName(arriving)
+            self.attempts.upsert(work.spool(self._attempts_of(merged, study)), touched)
+            self._store(arriving, superseded)
+
+    def _changes(self, clean_reads: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+        """The arriving rows, and the downloads and tags of the stored rows that they supersede."""
+        arriving = work.spool(_archive_rows(clean_reads, "line_no", "log", self.n_buckets))
+        download = ["file_bucket", "source_file"]
+        files = work.spool(arriving.select(*download).distinct())
+        stored = self.reads.read(near=files) if self.reads.exists() else arriving.limit(0)
+        superseded = lookup(stored, files, download, ["tag"]).select(*download, "tag_bucket", "tag").distinct()
+        return arriving, broadcast_if_few(work.spool(superseded))
+
+    def _store(self, arriving: DataFrame, superseded: DataFrame) -> None:
+        self.reads.upsert(arriving, superseded.drop("tag"), str(self.n_buckets))
+
+    def _attempts_of(self, archive_rows: DataFrame, study: Study) -> DataFrame:
+        """At equal times, seeded reads come first in their own order, then downloads by name and line."""
+        order = {LOAD: F.when(F.col("origin") == "log", F.col("source_file")), "seq": F.col("read_no")}
+        attempts = study.with_rows(archive_rows.withColumns(order)).attempts()
+        return attempts.withColumn("tag_bucket", bucket_of("tag", self.n_buckets))
 
 
 def compact_reads(detections: DataFrame, output_dir: str) -> StoredTable:
@@ -60,7 +94,7 @@ def compact_reads(detections: DataFrame, output_dir: str) -> StoredTable:
     or a tag is, and lets a search for one fish skip most of them.
     """
     spark = detections.sparkSession
-    reads = StoredTable(spark, f"{output_dir}/reads", partition_by=["read_date"])
+    reads = StoredTable(spark, f"{output_dir}/reads", ["read_date"])
     quarantine = StoredTable(spark, f"{output_dir}/quarantine")
     reason = F.coalesce(*(F.when(F.col(name).isNull(), f"null_{name}") for name in ("tag", "antenna", "ts")))
     run_together(
@@ -72,20 +106,16 @@ def compact_reads(detections: DataFrame, output_dir: str) -> StoredTable:
 
 
 def with_change_kind(after: DataFrame, before: DataFrame, key: list[str]) -> DataFrame:
-    """Mark each row of ``after`` as ``inserted``, ``updated`` or ``unchanged`` since ``before``."""
+    """The rows of ``after`` as ``inserted``, ``updated`` or ``unchanged``, and the ``deleted`` ones of ``before``."""
     values = F.struct(*(name for name in after.columns if name not in key))
-    was = F.col("was")
-    kind = F.when(was.isNull(), "inserted").when(was == values, "unchanged").otherwise("updated")
-    compared = after.join(before.select(*key, values.alias("was")), key, "left")
-    return compared.select(*after.columns, kind.alias("change_kind"))
+    now, was = F.col("now"), F.col("was")
+    kind = F.when(was.isNull(), "inserted").when(now.isNull(), "deleted").when(was == now, "unchanged")
+    compared = after.select(*key, values.alias("now")).join(before.select(*key, values.alias("was")), key, "full")
+    judged = compared.select(*key, F.coalesce(now, was).alias("row"), kind.otherwise("updated").alias("change_kind"))
+    return judged.select(*key, "row.*", "change_kind")
 
 
-def _archive_rows(reads: DataFrame, read_no: str, origin: str) -> DataFrame:
+def _archive_rows(reads: DataFrame, read_no: str, origin: str, n_buckets: int) -> DataFrame:
     numbered = reads.select("source_file", F.col(read_no).alias("read_no"), "tag", "antenna", "ts")
-    return numbered.withColumn("origin", F.lit(origin))
-
-
-def _study_of(archive_rows: DataFrame, study: Study) -> Study:
-    """At equal times, seeded reads come first in their own order, then downloads by name and line."""
-    order = {LOAD: F.when(F.col("origin") == "log", F.col("source_file")), "seq": F.col("read_no")}
-    return study.with_rows(archive_rows.withColumns(order))
+    buckets = {"tag_bucket": bucket_of("tag", n_buckets), "file_bucket": bucket_of("source_file", n_buckets)}
+    return numbered.withColumns({"origin": F.lit(origin)} | buckets)

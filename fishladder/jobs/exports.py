@@ -11,17 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fishladder.config import ATTEMPT_RATE, MAX_ASCENT, VIDEO, mode_named
+from fishladder.functions.clock import micros_between
 from fishladder.jobs.ingest import Downloads
 from fishladder.jobs.sheets import rejected_rows
 from fishladder.operators import products
 from fishladder.operators.reads import in_download_order
 from fishladder.parallel import run_together
 from fishladder.schemas import SHEET_KEYS
+from fishladder.scratch import Workspace
 from fishladder.sources.downloads import list_files
 from fishladder.sources.study_folder import OPTIONAL_TABLES
 from fishladder.sources.tables import StoredTable
 from fishladder.study import Study
 
+_SUMMARIZED = ("tag", "trial", "attempt_start", "attempt_stop")
+
 
 @dataclass(frozen=True)
 class Export:
@@ -76,12 +80,12 @@ def run_study(
 
     Every result is labelled with a digest of the inputs and settings. Started again after a stop,
     the job keeps what is finished and does the rest. Started with other inputs or settings,
-    it replaces the earlier exports.
+    it replaces the earlier exports. A folder that it did not write itself is refused.
 
     Args:
         input_dir: The study folder; see :mod:`fishladder.sources.study_folder`.
-        output_dir: Gets a table per mode, the condensed reads in ``slots``, and the rejected
-            ``lines`` and ``sheets`` under ``quarantine``.
+        output_dir: Gets a folder of plain files per mode, the condensed reads in ``slots``, and
+            the rejected ``lines`` and ``sheets`` under ``quarantine``.
         modes: Any of ``attempt_rate``, ``max_ascent`` and ``video``.
         gap_s: Seconds without a read after which an attempt is over: 40, unless the study's
             own settings say otherwise.
@@ -98,6 +102,7 @@ def run_study(
         settings["gap_s"] = gap_s
     study = Study.open(spark, input_dir, downloads_dir, **settings)
     study.folder.require(*(sheet for mode in exports for sheet in EXPORTS[mode].sheets))
+    labels = {mode: table.last_label() for mode, table in exports.items()}
 
     digest = _digest(study)
     slots = StoredTable(spark, f"{output_dir}/slots")
@@ -106,7 +111,7 @@ def run_study(
 
     label = f"{digest}-{file_format}"
     for mode, table in exports.items():
-        if table.last_label() != label:
+        if labels[mode] != label:
             table.replace(EXPORTS[mode].rows(study), label)
         if on_export:
             on_export(mode.name, table)
@@ -129,6 +134,23 @@ def describe_exports(exports: Mapping[str, StoredTable]) -> DataFrame:
     return reduce(DataFrame.unionByName, descriptions)
 
 
+def summarize_published(spark: SparkSession, output_dir: str, modes: Sequence[str]) -> DataFrame:
+    """Per mode, fish and trial, what an outside tool finds in the folders of Parquet exports."""
+    attempts = (
+        spark.read.parquet(f"{output_dir}/{mode}").select(F.lit(mode).alias("mode"), *_SUMMARIZED) for mode in modes
+    )
+    return (
+        reduce(DataFrame.union, attempts)
+        .groupBy("mode", "tag", "trial")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("attempt_start").alias("first_start"),
+            F.max("attempt_stop").alias("last_stop"),
+            F.sum(micros_between("attempt_start", "attempt_stop")).alias("attempt_us"),
+        )
+    )
+
+
 def _prepare(study: Study, slots: StoredTable, quarantine_dir: str, digest: str) -> None:
     """Do the work that all modes share, unless an earlier start has finished it."""
     lines, sheets = (StoredTable(study.spark, f"{quarantine_dir}/{name}") for name in ("lines", "sheets"))
@@ -136,13 +158,14 @@ def _prepare(study: Study, slots: StoredTable, quarantine_dir: str, digest: str)
     def clean_downloads() -> None:
         if slots.last_label() == lines.last_label() == digest:
             return
-        downloads = Downloads.parse(study.folder.log_lines())
-        logged = study.with_rows(in_download_order(downloads.reads()))
-        run_together(
-            study.spark,
-            lambda: slots.replace(logged.slots, digest),
-            lambda: lines.replace(downloads.quarantine(), digest),
-        )
+        with Workspace(study.spark, "cleaning") as work:
+            downloads = Downloads.parse(study.folder.log_lines(), study.config, work)
+            logged = study.with_rows(in_download_order(downloads.reads()))
+            run_together(
+                study.spark,
+                lambda: slots.replace(logged.slots, digest),
+                lambda: lines.replace(downloads.quarantine(), digest),
+            )
 
     def check_sheets() -> None:
         if sheets.last_label() != digest:
@@ -156,6 +179,6 @@ def _digest(study: Study) -> str:
     folder = study.folder
     paths = [folder.locate_downloads() or folder.locate("log_lines")]
     paths += [folder.locate(name) for name in (*SHEET_KEYS, *OPTIONAL_TABLES)]
-    files = list_files(study.spark, [path for path in paths if path], recursive=True)
+    files = list_files(study.spark, [path for path in paths if path])
     listing = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
     return hashlib.sha256(repr((study.config, *listing)).encode()).hexdigest()[:16]

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fishladder.config import StudyConfig
 from fishladder.operators import cleaning
 from fishladder.parallel import run_together
-from fishladder.scratch import spool
-from fishladder.sources.downloads import list_files, scan_logs
+from fishladder.scratch import Workspace, small_table, spool
+from fishladder.sources.downloads import list_downloads, scan_logs
 from fishladder.sources.tables import StoredTable
 
 FILES_PER_BATCH = 100_000
@@ -23,69 +25,91 @@ class Downloads:
 
     parsed: DataFrame
     manifest: DataFrame
+    config: StudyConfig
 
     @classmethod
-    def parse(cls, lines: DataFrame) -> Downloads:
-        """Parse and describe ``lines``; this is the only pass over the raw text."""
-        parsed = spool(cleaning.parse_lines(lines), "parsed-lines")
-        return cls(parsed, spool(cleaning.describe_downloads(parsed), "manifest"))
+    def parse(cls, lines: DataFrame, config: StudyConfig, work: Workspace | None = None) -> Downloads:
+        """Parse and describe ``lines``, into ``work`` if given; this is the only pass over the raw text."""
+        store = work.spool if work else partial(spool, purpose="parsed-lines")
+        parsed = store(cleaning.parse_lines(lines))
+        return cls(parsed, store(cleaning.describe_downloads(parsed, config.min_minutes)), config)
 
     def reads(self) -> DataFrame:
         """The clean reads."""
-        return cleaning.clean_reads(self.parsed, self.manifest)
+        return cleaning.clean_reads(self.parsed, self.manifest, self.config.step_ms)
 
     def quarantine(self) -> DataFrame:
         """The dropped lines, each with its reason."""
         return cleaning.dropped_lines(self.parsed, self.manifest).hint("rebalance")
 
+    def audit(self) -> DataFrame:
+        """The lines that are dropped or repaired."""
+        return cleaning.audit_lines(self.parsed, self.manifest, self.config.step_ms)
+
 
 class LogIngest:
-    """Ingests a folder of downloads in batches of whole files.
+    """Ingests a folder of downloads in numbered batches of whole files.
 
-    The output folder gets three tables: ``reads``, partitioned by day; ``quarantine``; and
-    ``manifest``, which doubles as the ledger of finished downloads. A batch is stored first and
-    recorded afterwards. If the job stops in between, the batch is still pending at the next start,
-    and storing it again retires the rows of the stopped attempt, so nothing is lost or repeated.
+    The output folder gets three tables with a partition per ``batch``: ``reads``, also partitioned by
+    day; ``quarantine``; and ``manifest``, which doubles as the ledger of finished downloads. A batch is
+    stored first and recorded afterwards. If the job stops in between, the next start uses the same
+    number and so replaces what was stored. Nothing is lost or repeated.
     """
 
     def __init__(
-        self, spark: SparkSession, downloads_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+        self,
+        spark: SparkSession,
+        downloads_dir: str,
+        output_dir: str,
+        files_per_batch: int = FILES_PER_BATCH,
+        config: StudyConfig = StudyConfig(),
     ) -> None:
         self._spark = spark
         self._downloads_dir = downloads_dir
         self._files_per_batch = files_per_batch
-        self.reads = StoredTable(spark, f"{output_dir}/reads", key=["source_file"], partition_by=["read_date"])
-        self.quarantine = StoredTable(spark, f"{output_dir}/quarantine", key=["source_file"])
-        self.manifest = StoredTable(spark, f"{output_dir}/manifest")
+        self._config = config
+        self.reads = StoredTable(spark, f"{output_dir}/reads", ["batch", "read_date"])
+        self.quarantine = StoredTable(spark, f"{output_dir}/quarantine", ["batch"])
+        self.manifest = StoredTable(spark, f"{output_dir}/manifest", ["batch"])
 
     def run(self) -> None:
         """Ingest every download that the ledger does not list yet."""
-        while True:
-            batch = self.next_batch()
-            if batch or not self.manifest.exists():
-                self.record(self.store(batch))
-            if len(batch) < self._files_per_batch:
-                return
-
-    def next_batch(self) -> list[str]:
-        """The names of the next pending downloads."""
-        pending = self._unrecorded(list_files(self._spark, [self._downloads_dir]))
-        return [row.source_file for row in pending.orderBy("source_file").take(self._files_per_batch)]
-
-    def store(self, batch: Sequence[str]) -> Downloads:
+        for batch in self.pending_batches():
+            with Workspace(self._spark, "ingest") as work:
+                self.record(batch, self.store(batch, work))
+
+    def pending_batches(self) -> Iterator[dict[str, str]]:
+        """From one listing of the folder, the paths of the unrecorded downloads by name.
+
+        A first run has a batch even without downloads, which leaves empty tables.
+        """
+        paths = list_downloads(self._spark, self._downloads_dir)
+        if self.manifest.exists():
+            unrecorded = self._names(paths).join(self.manifest.read(), "source_file", "left_anti")
+            paths = {name: paths[name] for name in unrecorded.toArrow()["source_file"].to_pylist()}
+        elif not paths:
+            yield {}
+        pending = sorted(paths.items())
+        for first in range(0, len(pending), self._files_per_batch):
+            yield dict(pending[first : first + self._files_per_batch])
+
+    def store(self, batch: Mapping[str, str], work: Workspace | None = None) -> Downloads:
         """Write the reads and the quarantine of a batch."""
-        downloads = Downloads.parse(scan_logs(self._spark, self._downloads_dir, only=batch))
+        lines = scan_logs(self._spark, self._downloads_dir, only=list(batch.values()))
+        downloads = Downloads.parse(lines, self._config, work)
         by_day = downloads.reads().withColumn("read_date", F.col("ts").cast("date")).hint("rebalance", "read_date")
         run_together(
             self._spark,
-            lambda: self._add(self.reads, by_day),
-            lambda: self._add(self.quarantine, downloads.quarantine()),
+            lambda: self._write_batch(self.reads, by_day),
+            lambda: self._write_batch(self.quarantine, downloads.quarantine()),
         )
         return downloads
 
-    def record(self, downloads: Downloads) -> None:
-        """Enter a stored batch in the ledger."""
-        self.manifest.append(downloads.manifest, self._batch_label())
+    def record(self, batch: Mapping[str, str], downloads: Downloads) -> None:
+        """Enter a stored batch in the ledger, including its files without any line."""
+        lineless = {"n_lines": 0, "n_reads": 0, "n_garbled": 0, "shutdown": "missing", "status": "no_reads"}
+        entries = self._names(batch).join(downloads.manifest, "source_file", "left").fillna(lineless)
+        self._write_batch(self.manifest, entries.coalesce(1))
 
     def summary(self) -> DataFrame:
         """Each finished download with what the stored table really holds of it."""
@@ -102,17 +126,10 @@ class LogIngest:
         ledger = self.manifest.read().select("source_file", "status", "n_lines")
         return ledger.join(stored, "source_file", "left").fillna(0, ["n_stored", "n_repaired"])
 
-    def _add(self, table: StoredTable, rows: DataFrame) -> None:
-        label = self._batch_label()
-        if table.last_label() == label:
-            table.upsert(rows, label, keys=self._unrecorded(table.read_latest().select("source_file").distinct()))
-        else:
-            table.append(rows, label)
-
-    def _batch_label(self) -> str:
-        """The number of the first batch that the ledger has not recorded."""
-        return str(int(self.manifest.last_label() or 0) + 1)
+    def _write_batch(self, table: StoredTable, rows: DataFrame) -> None:
+        """Fill the partition of the first batch that the ledger has not recorded."""
+        number = int(self.manifest.last_label() or 0) + 1
+        table.replace(rows.withColumn("batch", F.lit(number)), str(number), partition=f"batch={number}")
 
-    def _unrecorded(self, files: DataFrame) -> DataFrame:
-        names = files.select("source_file")
-        return names.join(self.manifest.read(), "source_file", "left_anti") if self.manifest.exists() else names
+    def _names(self, paths: Mapping[str, str]) -> DataFrame:
+        return small_table(self._spark, [(name,) for name in paths], "source_file string")

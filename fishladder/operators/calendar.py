@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fishladder.functions.clock import epoch_micros
 
 PERIOD_COLUMNS = ("trial", "trial_date", "trial_start", "trial_stop", "risk_origin", "flow", "configuration")
+DAY_KEYS = 256
 
 
 def select_calendar(periods: DataFrame, name: str) -> DataFrame:
@@ -15,14 +16,20 @@ def select_calendar(periods: DataFrame, name: str) -> DataFrame:
     return periods.where(F.col("calendar") == name).drop("calendar")
 
 
+def day_key(time: str) -> Column:
+    """The day of a time or date, counted round a cycle of ``DAY_KEYS``."""
+    return F.pmod(F.unix_date(F.col(time).cast("date")), F.lit(DAY_KEYS))
+
+
 def period_days(calendar: DataFrame) -> DataFrame:
-    """Each period once for every ``period_day`` that it touches.
+    """Each period once for the :func:`day_key` of every day that it touches, as ``period_day``.
 
-    The day turns a range join into a hash join. Accepted periods never overlap, so this adds at
-    most one row per day of the study.
+    The key turns a range join into a hash join. As it repeats, a period has ``DAY_KEYS`` rows at most,
+    even if its stop was mistyped by centuries, and a calendar that is small stays so.
     """
-    days = F.sequence(F.col("trial_start").cast("date"), F.col("trial_stop").cast("date"))
-    return calendar.withColumn("period_day", F.explode(days))
+    last = F.least(F.datediff(F.col("trial_stop").cast("date"), F.col("trial_start").cast("date")), F.lit(DAY_KEYS - 1))
+    keys = F.transform(F.sequence(F.lit(0), last), lambda later: (day_key("trial_start") + later) % DAY_KEYS)
+    return calendar.withColumn("period_day", F.explode(keys))
 
 
 def period_edges(periods: DataFrame) -> DataFrame:
@@ -38,5 +45,5 @@ def assign_periods(rows: DataFrame, calendar: DataFrame, at: str = "ts", how: st
     ``rows`` may be a stream.
     """
     ts = F.col(at)
-    inside = (ts.cast("date") == F.col("period_day")) & (F.col("trial_start") <= ts) & (ts < F.col("trial_stop"))
+    inside = (day_key(at) == F.col("period_day")) & (F.col("trial_start") <= ts) & (ts < F.col("trial_stop"))
     return rows.join(period_days(calendar), inside, how).drop("period_day")

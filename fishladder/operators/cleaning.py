@@ -9,14 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fishladder.functions import log_format
-from fishladder.functions.clock import MINUTE_US, add_micros, micros_between
+from fishladder.functions.clock import add_micros, micros_between, to_micros
 from fishladder.operators.blocks import BLOCK, ROWS_PER_BLOCK, row_block, with_neighbours, with_running_totals
 
-# A reader that ran for less than this was switched on by mistake.
-MIN_DOWNLOAD_US = 5 * MINUTE_US
-# A last time that was cut short is put this far after the read before it.
-FINAL_TIME_STEP_US = 1_000
-
 READ_COLUMNS = ("source_file", "line_no", "tag", "antenna", "ts", "repair")
 
 
@@ -51,12 +46,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def describe_downloads(parsed: DataFrame) -> DataFrame:
+def describe_downloads(parsed: DataFrame, min_minutes: float) -> DataFrame:
     """The manifest: one row per download with its span, line counts, shutdown and status.
 
     The footer is the last marker, provided that no read follows it. Where a marker gives no
     time, the earliest or latest read stands in. ``status`` is ``usable``, ``too_short`` or
-    ``no_reads``. ``landmarks`` holds the line numbers that cleaning goes by.
+    ``no_reads``. ``landmarks`` holds the line numbers that cleaning goes by, and ``in_order``: whether
+    all reads have a time and the last is the latest, so that none needs a repair.
     """
     line_no, kind = F.col("line_no"), F.col("kind")
     marker_line_no = F.when(kind.isin(*log_format.MARKER_KINDS), line_no)
@@ -69,15 +65,17 @@ def describe_downloads(parsed: DataFrame) -> DataFrame:
         .when(has_footer & F.max_by(kind == "unclean", marker_line_no), "unclean")
         .otherwise("missing")
     )
+    ends_latest = F.max_by("ts", F.when(_is_read(), line_no)) == F.max(_read_ts())
     landmarks = F.struct(
         F.min(line_no).alias("first"),
         F.max(F.when(_read_ts().isNotNull(), line_no)).alias("last_timed"),
         F.when(has_footer, last_marker).alias("footer"),
         F.max(line_no).alias("last"),
+        ((F.count(_read_ts()) == F.count_if(_is_read())) & ends_latest).alias("in_order"),
     )
     status = (
         F.when(F.col("landmarks.last_timed").isNull(), "no_reads")
-        .when(micros_between("start_ts", "end_ts") < MIN_DOWNLOAD_US, "too_short")
+        .when(micros_between("start_ts", "end_ts") < to_micros(60 * min_minutes), "too_short")
         .otherwise("usable")
     )
     return (
@@ -116,7 +114,7 @@ def with_drop_reason(parsed: DataFrame, manifest: DataFrame) -> DataFrame:
     return blocked.join(blocks, ["source_file", BLOCK]).select(*parsed.columns, reason.alias("reason"))
 
 
-def with_repairs(parsed: DataFrame) -> DataFrame:
+def with_repairs(parsed: DataFrame, step_ms: float) -> DataFrame:
     """Add ``repair`` and ``new_ts`` to reads with a bad time; both are null on other lines.
 
     A read without a time takes that of the next read (``imputed``). A file's last time is often
@@ -137,16 +135,24 @@ def with_repairs(parsed: DataFrame) -> DataFrame:
         BLOCK,
         F.when(imputed, "imputed").when(cut_short, "final_time").alias("repair"),
         F.when(imputed, F.col("next_ts"))
-        .when(cut_short, add_micros("previous_ts", FINAL_TIME_STEP_US))
+        .when(cut_short, add_micros("previous_ts", to_micros(step_ms / 1000)))
         .alias("new_ts"),
     )
 
 
-def clean_reads(parsed: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The reads of usable downloads, with repaired times. Repeated reads stay."""
+def clean_reads(parsed: DataFrame, manifest: DataFrame, step_ms: float) -> DataFrame:
+    """The reads of usable downloads, with repaired times. Repeated reads stay.
+
+    Only the reads of downloads that may need a repair are put in order.
+    """
+
+    def kept_reads(downloads: DataFrame) -> DataFrame:
+        return with_drop_reason(parsed.where(_is_read()), downloads).where(F.col("reason").isNull())
+
+    in_order = F.col("landmarks.in_order")
+    repaired = with_repairs(kept_reads(manifest.where(~in_order)), step_ms)
     return (
-        with_drop_reason(with_repairs(parsed.where(_is_read())), manifest)
-        .where(F.col("reason").isNull())
+        repaired.unionByName(kept_reads(manifest.where(in_order)), allowMissingColumns=True)
         .withColumns({"ts": F.coalesce("new_ts", "ts"), "repair": F.coalesce("repair", F.lit("none"))})
         .select(*READ_COLUMNS)
     )
@@ -158,10 +164,10 @@ def dropped_lines(parsed: DataFrame, manifest: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
 
 
-def audit_lines(parsed: DataFrame, manifest: DataFrame) -> DataFrame:
+def audit_lines(parsed: DataFrame, manifest: DataFrame, step_ms: float) -> DataFrame:
     """Every line that cleaning drops or repairs, with the ``action`` and any ``new_ts``."""
     return (
-        with_drop_reason(with_repairs(parsed), manifest)
+        with_drop_reason(with_repairs(parsed, step_ms), manifest)
         .select(
             "source_file",
             "line_no",

@@ -114,7 +114,7 @@ def label_presences(slots: DataFrame, calendar: DataFrame, config: StudyConfig)
     return fill_forward(presences, PERIOD_COLUMNS) if config.fill_periods else presences
 
 
-def attach_category(presences: DataFrame, trial_flows: Sequence[str]) -> DataFrame:
+def attach_category(presences: DataFrame, config: StudyConfig) -> DataFrame:
     """Give each slot the ``category`` of its presence and the facts from which that follows.
 
     These are ``first_flow``, ``last_flow`` and ``first_configuration``. ``configuration_changed``
@@ -129,7 +129,7 @@ def attach_category(presences: DataFrame, trial_flows: Sequence[str]) -> DataFra
         }
     ).withColumns(
         {
-            "category": classify_presence(F.col("first_flow"), F.col("last_flow"), trial_flows),
+            "category": classify_presence(F.col("first_flow"), F.col("last_flow"), config),
             "configuration_changed": ~F.col("configuration").eqNullSafe(F.col("first_configuration")),
         }
     )

@@ -90,7 +90,9 @@ def condense(slotted: DataFrame, split_by: Sequence[str] = (), carry: Sequence[s
         parts = parts.withColumns({name: F.struct(LOAD, name) for name in ("first_seq", "last_seq")})
     if unpackable:
         return merge_stretches(parts, keys, *map(at_first_read, carry))
-    return _merge(parts, keys, _packed_ranks(lambda ts: epoch_micros(ts) - F.col("slot"), "seq_high"))
+    # A slot has hardly more than one such part, so they can go straight to the task of their tag.
+    by_tag = parts.repartition("tag")
+    return _merge(by_tag, keys, _packed_ranks(lambda ts: epoch_micros(ts) - F.col("slot"), "seq_high"))
 
 
 def merge_stretches(stretches: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

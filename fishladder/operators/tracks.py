@@ -58,7 +58,8 @@ def with_previous_read(rows: DataFrame, excluded_tags: DataFrame) -> DataFrame:
     """The reads of fish with ``previous_ts``, ``previous_antenna`` and ``gap_us``, null on a tag's first.
 
     Each block is headed by a lead-in: the last read of the block before, without its ``seq``.
-    Excluded tags get no lead-ins and are recognised by that, which spares the reads a join.
+    ``excluded_tags`` get no lead-ins and are recognised by that, so a list that is too long to be
+    broadcast and applied beforehand does not gather the reads by tag.
     """
     blocked = with_blocks(rows)
     lead_ins = exclude_tags(condense(blocked, split_by=["chunk"]), excluded_tags).select(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fishladder.analysis import downloads
 from fishladder.jobs.archive import Archive, compact_reads, with_change_kind
 from fishladder.jobs.ingest import Downloads
-from fishladder.scratch import scratch_folder, spool
+from fishladder.scratch import Workspace, scratch_folder, spool
 from fishladder.sources.study_folder import StudyFolder
 from fishladder.study import Study
 
@@ -43,10 +43,11 @@ def compact_archive(spark: SparkSession, study_dir: str, *, output_dir: str | No
 
 def merge_downloads(spark: SparkSession, study_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge the downloads into the archive in ``output_dir``, which starts as ``detections``; return it."""
-    folder = StudyFolder(spark, study_dir)
-    archive = _open_archive(folder, output_dir)
-    archive.merge(Downloads.parse(folder.log_lines()).reads())
-    return archive.reads.read()
+    study = Study.open(spark, study_dir)
+    archive = _open_archive(study.folder, output_dir)
+    with Workspace(spark, "cleaning") as work:
+        archive.merge(Downloads.parse(study.folder.log_lines(), study.config, work).reads())
+    return archive.reads.read().drop(*archive.reads.partition_by)
 
 
 def refresh_attempt_table(spark: SparkSession, study_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -55,9 +56,11 @@ def refresh_attempt_table(spark: SparkSession, study_dir: str, *, output_dir: st
     archive = _open_archive(study.folder, output_dir)
     if not archive.attempts.exists():
         archive.build_attempts(study)
-    before = archive.attempts.read()
-    archive.refresh(study, spool(Downloads.parse(study.folder.log_lines()).reads(), "clean-reads"))
-    return with_change_kind(archive.attempts.read().select(*_COMPARED), before, ["tag", "presence"])
+    before = spool(archive.attempts.read().select(*_COMPARED), "earlier-attempts")
+    with Workspace(spark, "cleaning") as work:
+        archive.refresh(study, Downloads.parse(study.folder.log_lines(), study.config, work).reads())
+    compared = with_change_kind(archive.attempts.read().select(*_COMPARED), before, ["tag", "presence"])
+    return compared.where("change_kind != 'deleted'")
 
 
 def _open_archive(folder: StudyFolder, output_dir: str | None) -> Archive:

@@ -8,7 +8,7 @@ from fishladder.analysis import downloads
 from fishladder.jobs.ingest import Downloads
 from fishladder.jobs.sheets import load_sheets
 from fishladder.operators import cleaning
-from fishladder.scratch import scratch_folder, spool
+from fishladder.scratch import Workspace, scratch_folder, spool
 from fishladder.sources.downloads import scan_logs, write_logs
 from fishladder.sources.study_folder import StudyFolder
 from fishladder.sources.tables import write_result
@@ -22,25 +22,27 @@ def parse_log_lines(spark: SparkSession, study_dir: str) -> DataFrame:
 
 def log_manifest(spark: SparkSession, study_dir: str) -> DataFrame:
     """One row per download: when the reader ran, how it stopped and whether the file can be used."""
-    return cleaning.describe_downloads(_parsed(spark, study_dir)).drop("landmarks")
+    min_minutes = Study.open(spark, study_dir).config.min_minutes
+    return cleaning.describe_downloads(_parsed(spark, study_dir), min_minutes).drop("landmarks")
 
 
 def clean_reads(spark: SparkSession, study_dir: str) -> DataFrame:
     """The reads that an ingest of the downloads would store, with any repair made to their times."""
-    return Downloads.parse(StudyFolder(spark, study_dir).log_lines()).reads()
+    return _downloads(spark, study_dir).reads()
 
 
 def log_cleaning_audit(spark: SparkSession, study_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store and return the lines that cleaning drops or repairs, so that it can be checked."""
-    logs = Downloads.parse(StudyFolder(spark, study_dir).log_lines())
-    return write_result(cleaning.audit_lines(logs.parsed, logs.manifest), output_dir or scratch_folder(spark, "audit"))
+    with Workspace(spark, "cleaning") as work:
+        return write_result(_downloads(spark, study_dir, work).audit(), output_dir or scratch_folder(spark, "audit"))
 
 
 def rewrite_clean_logs(spark: SparkSession, study_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write cleaned copies of the downloads for tools that expect the reader's format; return their lines."""
     output_dir = output_dir or scratch_folder(spark, "clean-downloads")
-    logs = Downloads.parse(StudyFolder(spark, study_dir).log_lines())
-    write_logs(cleaning.render_downloads(spool(logs.reads(), "clean-reads"), logs.manifest), output_dir)
+    with Workspace(spark, "cleaning") as work:
+        logs = _downloads(spark, study_dir, work)
+        write_logs(cleaning.render_downloads(work.spool(logs.reads()), logs.manifest), output_dir)
     return scan_logs(spark, output_dir)
 
 
@@ -53,7 +55,8 @@ def garbled_bursts(spark: SparkSession, study_dir: str) -> DataFrame:
 def reader_outages(spark: SparkSession, study_dir: str) -> DataFrame:
     """Times at which a reader was off during its day, and how much of a trial it missed."""
     study = Study.open(spark, study_dir)
-    return downloads.reader_outages(log_manifest(spark, study_dir), study.in_trials(study.calendar()))
+    trials = study.in_trials(study.calendar())
+    return downloads.reader_outages(log_manifest(spark, study_dir), trials, study.config.min_minutes)
 
 
 def load_study_sheets(spark: SparkSession, study_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -63,3 +66,8 @@ def load_study_sheets(spark: SparkSession, study_dir: str, *, output_dir: str |
 
 def _parsed(spark: SparkSession, study_dir: str) -> DataFrame:
     return cleaning.parse_lines(StudyFolder(spark, study_dir).log_lines())
+
+
+def _downloads(spark: SparkSession, study_dir: str, work: Workspace | None = None) -> Downloads:
+    study = Study.open(spark, study_dir)
+    return Downloads.parse(study.folder.log_lines(), study.config, work)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fishladder.analysis import ascent, participation, rates, survival, video
-from fishladder.config import FULL_CALENDAR
+from fishladder.analysis import antennas, ascent, participation, rates, survival, video
+from fishladder.config import FULL_CALENDAR, MAX_ASCENT
 from fishladder.operators.attempts import with_previous_attempt
 from fishladder.operators.calendar import select_calendar
 from fishladder.study import Study
@@ -80,3 +80,16 @@ def ascent_by_attempt_number(spark: SparkSession, study_dir: str) -> DataFrame:
 def ascent_repeatability(spark: SparkSession, study_dir: str) -> DataFrame:
     """How alike one fish's ascents are from trial to trial, as an intraclass correlation."""
     return ascent.repeatability(Study.open(spark, study_dir).trial_ascents())
+
+
+def configuration_contrasts(spark: SparkSession, study_dir: str) -> DataFrame:
+    """How much further the same fish get under one baffle layout than under another."""
+    return ascent.configuration_contrasts(Study.open(spark, study_dir).trial_ascents())
+
+
+def detection_corrected_passage(spark: SparkSession, study_dir: str) -> DataFrame:
+    """The chance of passing each stretch of the flume, allowing for fish that an antenna missed."""
+    study = Study.open(spark, study_dir)
+    by_antenna = study.spread_to_antennas(study.kept_slots(MAX_ASCENT))
+    trials = study.in_trials(study.calendar(MAX_ASCENT.calendar))
+    return antennas.corrected_passage(by_antenna, trials, study.sheet("antennas"))

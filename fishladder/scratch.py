@@ -47,7 +47,7 @@ def spool(rows: DataFrame, purpose: str) -> DataFrame:
     Each use of a large table then reads only its own columns. And Spark learns the true size of a
     summary, so it can broadcast one that is small instead of first shuffling the other side.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, purpose))
+    return _store(rows.sparkSession, rows, scratch_folder(rows.sparkSession, purpose))
 
 
 class Workspace:
@@ -69,12 +69,12 @@ class Workspace:
 
     def spool(self, rows: DataFrame) -> DataFrame:
         """Like :func:`spool`, until the block ends."""
-        return _store(rows, f"{self._folder}/{uuid.uuid4().hex}")
+        return _store(self._spark, rows, f"{self._folder}/{uuid.uuid4().hex}")
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
+def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -8,6 +8,9 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     # Downloads are a few kilobytes each; the stock 4 MB would put only 32 of them in a task.
     "spark.sql.files.openCostInBytes": "16k",
+    # Listing a batch of files or a table's partitions would otherwise take one task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Condensed rows carry much work per byte, so even small shuffles are worth spreading out.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every column expression slows planning severalfold.

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -15,13 +17,16 @@ from pyspark.sql import functions as F
 from fishladder.functions.numbers import whole_div
 from fishladder.operators.blocks import so_far
 from fishladder.scratch import spool
-from fishladder.sources.files import SharedPath
+from fishladder.sources.files import SharedPath, escape_wildcards
 
-# Files up to this size are read in one piece; larger and compressed ones line by line.
+# Files up to this size are read in one piece; larger and compressed ones line by line. The lines are the same.
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 LINES_PER_CHUNK = 10_000
 LINE_END = "\r\n"
 
+_BYTE_ORDER_MARK = "\ufeff".encode()
+# This file marks a folder that ``write_logs`` made, the only kind in which names are encoded.
+_ENCODED_NAMES = "_ENCODED_NAMES"
 _COMPRESSED = "(?i:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)"
 # Characters that would make a written file unreadable or invisible to Spark, with the places in a
 # name where they do. They are percent-encoded on disk. The percent sign must come first.
@@ -37,28 +42,37 @@ _UNSAFE_IN_NAMES = {
 def scan_logs(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
     """Read the downloads in ``folder`` as ``(source_file, line_no, line)``.
 
-    Lines may end in CRLF or LF, and the last needs no line end. Bytes that are not UTF-8 become the
-    replacement character. As everywhere in Spark, files whose names begin with ``.`` or ``_`` are
-    not data. With ``only``, no other files are opened.
+    Lines may end in CRLF or LF, and the last needs no line end. A byte-order mark is skipped, and bytes
+    that are not UTF-8 become the replacement character. As everywhere in Spark, files whose names begin
+    with ``.`` or ``_`` are not data. With ``only``, some paths from :func:`list_downloads`, the folder
+    is not listed and no other files are opened.
     """
-    is_wanted = F.lit(True) if only is None else _is_named(only)
-    is_compressed = F.col("_metadata.file_name").rlike(rf"\.{_COMPRESSED}$")
-    is_small = (F.col("_metadata.file_size") <= WHOLE_FILE_BYTES) & ~is_compressed
+    source_file = _source_file(_has_encoded_names(spark, folder))
+    is_compressed = F.col("file_name").rlike(rf"\.{_COMPRESSED}$")
+    is_small = (F.col("file_size") <= WHOLE_FILE_BYTES) & ~is_compressed
+    paths = list(map(escape_wildcards, [folder] if only is None else only))
+    files = spark.read.load(paths, "binaryFile").select("path", "content", "_metadata.file_name", "_metadata.file_size")
     # Opening a file as bytes costs a quarter of opening it as text, and most downloads are tiny.
-    lines = _number_whole_files(spark.read.load(folder, "binaryFile").where(is_wanted & is_small))
-    large = spark.read.text(folder, lineSep="\n").where(is_wanted & ~is_small)
-    if not large.isEmpty():
-        lines = lines.unionByName(_number_split_files(large))
+    lines = _number_whole_files(files.where(is_small), source_file)
+    if large := [escape_wildcards(path) for (path,) in files.where(~is_small).select("path").collect()]:
+        lines = lines.unionByName(_number_split_files(spark.read.text(large, lineSep="\n"), source_file))
     return lines.withColumn("line", _without_last(F.col("line"), "\r"))
 
 
-def list_files(spark: SparkSession, paths: list[str], recursive: bool = False) -> DataFrame:
-    """The ``source_file``, ``n_bytes`` and ``modified`` time of files, without opening them."""
-    return spark.read.load(paths, "binaryFile", recursiveFileLookup=recursive).select(
-        F.expr(_source_file_sql()).alias("source_file"),
-        F.col("length").alias("n_bytes"),
-        F.col("modificationTime").alias("modified"),
-    )
+def list_downloads(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The path of each download in ``folder``, empty ones too, by its ``source_file``."""
+    paths = map(unquote, spark.read.load(escape_wildcards(folder), "binaryFile").inputFiles())
+    named = {path.rpartition("/")[2]: path for path in paths}
+    if not _has_encoded_names(spark, folder):
+        return named
+    encoded = "|".join(f"%{ord(character):X}" for character in _UNSAFE_IN_NAMES)
+    return {re.sub(encoded, lambda found: unquote(found[0]), name): path for name, path in named.items()}
+
+
+def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The name, size and time of change of all files at or under ``paths``, without opening them."""
+    files = spark.read.load(list(map(escape_wildcards, paths)), "binaryFile", recursiveFileLookup=True)
+    return files.select("_metadata.file_name", "length", "modificationTime")
 
 
 def write_logs(lines: DataFrame, folder: str) -> None:
@@ -71,7 +85,8 @@ def write_logs(lines: DataFrame, folder: str) -> None:
     if target.exists():
         raise FileExistsError(f"{folder} exists already; downloads are never overwritten")
     target.make_folder()
-    uri = target.uri().replace("s3a://", "s3://", 1)
+    SharedPath(lines.sparkSession, f"{folder}/{_ENCODED_NAMES}").write_text("")
+    uri = target.uri()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(uri)
@@ -98,7 +113,7 @@ def write_logs(lines: DataFrame, folder: str) -> None:
         .mode("append")
         .save()
     )
-    SharedPath(lines.sparkSession, f"{folder}/_SUCCESS").publish_text("")
+    SharedPath(lines.sparkSession, f"{folder}/_SUCCESS").write_text("")
 
 
 def _name_on_disk() -> Column:
@@ -108,18 +123,16 @@ def _name_on_disk() -> Column:
     return name
 
 
-def _source_file_sql(file_name: str = "_metadata.file_name") -> str:
-    """The download being scanned. Spark reports its file's name with an encoding of its own on top."""
-    name = f"url_decode(replace({file_name}, '+', '%2B'))"
-    for character in reversed(_UNSAFE_IN_NAMES):
-        name = f"replace({name}, '%{ord(character):X}', '{character}')"
-    return name
+def _has_encoded_names(spark: SparkSession, folder: str) -> bool:
+    return SharedPath(spark, f"{folder}/{_ENCODED_NAMES}").exists()
 
 
-def _is_named(names: Sequence[str]) -> Column:
-    """Written as SQL text, since ``isin`` would make several calls to the JVM for each name."""
-    literals = ", ".join(f"X'{name.encode().hex()}'" for name in names)
-    return F.expr(f"CAST({_source_file_sql()} AS BINARY) IN ({literals})") if names else F.lit(False)
+def _source_file(is_encoded: bool) -> Column:
+    """The download with a ``file_name``, which Spark reports with an encoding of its own."""
+    name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+    for character in reversed(_UNSAFE_IN_NAMES) if is_encoded else ():
+        name = F.replace(name, F.lit(f"%{ord(character):X}"), F.lit(character))
+    return name.alias("source_file")
 
 
 def _without_last(text: Column, character: str) -> Column:
@@ -127,18 +140,21 @@ def _without_last(text: Column, character: str) -> Column:
     return F.when(text.endswith(character), shorter).otherwise(text)
 
 
-def _number_whole_files(files: DataFrame) -> DataFrame:
+def _number_whole_files(files: DataFrame, source_file: Column) -> DataFrame:
     """Number lines by their place in the file's text, which takes no shuffle."""
-    body = _without_last(F.col("content").cast("string"), "\n")
+    content, mark = F.col("content"), F.lit(_BYTE_ORDER_MARK)
+    text = F.when(F.startswith(content, mark), F.substr(content, F.lit(len(_BYTE_ORDER_MARK) + 1))).otherwise(content)
     # The outer form keeps Spark from adding a check for empty arrays, which would split each file again.
     return (
-        files.select(F.expr(_source_file_sql()).alias("source_file"), F.split(body, "\n").alias("lines"))
+        files.where(content != mark)
+        .select(source_file, text.cast("string").alias("text"))
+        .select("source_file", F.split(_without_last(F.col("text"), "\n"), "\n").alias("lines"))
         .select("source_file", F.posexplode_outer("lines").alias("index", "line"))
         .select("source_file", (F.col("index").cast("bigint") + 1).alias("line_no"), "line")
     )
 
 
-def _number_split_files(lines: DataFrame) -> DataFrame:
+def _number_split_files(lines: DataFrame, source_file: Column) -> DataFrame:
     """Number lines from their place in a split plus the lengths of the file's earlier splits.
 
     Where Spark splits a file can change from one scan to the next, so the one scan is stored.
@@ -154,7 +170,7 @@ def _number_split_files(lines: DataFrame) -> DataFrame:
     splits = (
         scanned.groupBy("file_name", "split")
         .agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_id"))
-        .withColumns({"shift": lines_so_far - F.col("last_id"), "source_file": F.expr(_source_file_sql("file_name"))})
+        .withColumns({"shift": lines_so_far - F.col("last_id"), "source_file": source_file})
     )
     line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
     return scanned.join(spool(splits, "splits"), ["file_name", "split"]).select("source_file", line_no, "line")

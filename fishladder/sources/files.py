@@ -1,14 +1,19 @@
 """The few file operations that Spark's readers and writers do not offer.
 
-They go through the session's Hadoop file system, so they work wherever Spark can read.
+Those on names and small texts go through the session's Hadoop file system, so they work wherever
+Spark can read. Data is moved by the executors, through the file systems of PyArrow.
 """
 
 from __future__ import annotations
 
-import uuid
+import re
+from collections.abc import Iterator, Sequence
 from contextlib import closing
+from posixpath import basename, dirname
 
-from py4j.java_gateway import JavaClass
+import pyarrow as pa
+from py4j.java_gateway import JavaClass, JavaObject
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import SparkSession
 
 
@@ -21,8 +26,8 @@ class SharedPath:
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
-        """The full address, with the scheme of the file system."""
-        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+        """The full address, with the scheme by which PyArrow knows the file system."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
     def exists(self) -> bool:
         """Whether anything is stored here."""
@@ -33,12 +38,13 @@ class SharedPath:
         return self._fs.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
-        """The entries of a folder; none if it does not exist. They leave the JVM as one text."""
-        if not self.exists():
-            return []
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
-        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
-        return [path.rpartition("/")[2] for path in listing.splitlines()]
+        """The entries of a folder; none if it does not exist."""
+        return self._relative(self._fs.listStatus(self._path), 0) if self.exists() else []
+
+    def data_files(self, depth: int) -> list[str]:
+        """The files of Spark's writers so many folders below this one, relative to it."""
+        pattern = escape_wildcards(self._path.toString()) + "/*" * depth + "/part-*"
+        return self._relative(self._fs.globStatus(self._java("org.apache.hadoop.fs.Path")(pattern)), depth)
 
     def parquet_columns(self) -> list[str] | None:
         """The columns of the Parquet table here, from one footer and its folder names; None if empty.
@@ -71,13 +77,48 @@ class SharedPath:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def publish_text(self, text: str) -> None:
-        """Create a small file that others see either whole or not at all."""
-        draft = SharedPath(self._spark, f"{self._path.getParent().toString()}/_{uuid.uuid4().hex}")
-        with closing(self._fs.create(draft._path, False)) as stream:
+    def write_text(self, text: str) -> None:
+        """Make a small text the content of this file."""
+        with closing(self._fs.create(self._path, True)) as stream:
             stream.write(text.encode())
-        if self.exists() or not self._fs.rename(draft._path, self._path):
-            raise FileExistsError(self.uri())
+
+    def move_to(self, target: SharedPath) -> None:
+        """Rename this to a path at which nothing is stored."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(target.uri())
+
+    def _relative(self, statuses: JavaObject, depth: int) -> list[str]:
+        """The last parts of listed paths. They leave the JVM as one text."""
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return ["/".join(path.split("/")[-depth - 1 :]) for path in listing.split("\0") if path]
 
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self._spark._jvm, class_name)
+
+
+def escape_wildcards(path: str) -> str:
+    """A path as a pattern that matches only itself; Spark and Hadoop take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def copy_files(spark: SparkSession, stem: str, copies: Sequence[Sequence[str]]) -> None:
+    """Let the executors copy each source to its target, both given by what follows the path ``stem``.
+
+    Doing so twice does no harm. Hadoop's checksum file, where there is one, goes along.
+    """
+    uri = SharedPath(spark, stem).uri()
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = FileSystem.from_uri(uri)
+        for pair in (pair for batch in batches for pair in batch["pair"].to_pylist()):
+            paths = [root + ending for ending in pair]
+            checksums = [f"{dirname(path)}/.{basename(path)}.crc" for path in paths]
+            storage.create_dir(dirname(paths[1]))
+            storage.copy_file(*paths)
+            if storage.get_file_info(checksums[0]).type == FileType.File:
+                storage.copy_file(*checksums)
+        yield from ()
+
+    if copies:
+        spark.createDataFrame(pa.table({"pair": list(map(list, copies))})).mapInArrow(copy, "done int").collect()

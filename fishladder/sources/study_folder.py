@@ -9,9 +9,10 @@ the study differs from the defaults of :class:`fishladder.config.StudyConfig`.
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fishladder.operators.sheets import accepted_rows
 from fishladder.schemas import TABLES, ddl
@@ -23,8 +24,9 @@ from fishladder.sources.files import SharedPath
 OPTIONAL_TABLES = ("excluded_tags", "excluded_pairs")
 # These describe the season and not the fish. They are broadcast, provided that their files really are
 # this small. Larger ones, and all tables that grow with the fish, are joined as Spark sees fit.
-SEASON_SHEETS = ("periods", "cameras", "antennas")
+SEASON_SHEETS = ("periods", "cameras", "antennas", "excluded_tags")
 SMALL_SHEET_BYTES = 2 * 1024 * 1024
+SMALL_SHEET_ROWS = 50_000
 
 _CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
 
@@ -40,6 +42,17 @@ class StudyFolder:
         self._accepted: dict[str, DataFrame] = {}
         self._small: dict[str, bool] = {}
 
+    def with_tables(self, tables: Mapping[str, DataFrame]) -> StudyFolder:
+        """This folder as if it held the given rows in place of some tables. Their size is checked by a count."""
+        other = StudyFolder(self.spark, self.path, self._downloads)
+        other._opened, other._small = dict(self._opened), dict(self._small)
+        for table, rows in tables.items():
+            _check_columns(table, rows.columns, TABLES[table])
+            typed = rows.select(*(F.col(name).cast(kind) for name, kind in TABLES[table].items()))
+            other._small[table] = table in SEASON_SHEETS and rows.count() <= SMALL_SHEET_ROWS
+            other._opened[table] = typed.coalesce(1) if other._small[table] else typed
+        return other
+
     def settings(self) -> dict[str, object]:
         """The content of ``study.toml``, if there is one."""
         file = SharedPath(self.spark, f"{self.path}/study.toml")

@@ -1,24 +1,31 @@
-"""Output tables that a job can replace, extend or update without ever being left half written.
+"""Output tables: plain folders of Parquet or CSV files that Spark, PyArrow, pandas or R can open.
 
-Every write is an ordinary Spark write to a fresh ``rows/version=N`` folder, and counts only once
-its marker has appeared in ``_commits``. Nothing is overwritten or deleted, so a stop at any moment
-leaves the table as it was. An update writes just the new rows and the keys that they supersede,
-which makes its cost follow the size of the change and not of the table.
+Spark writes the rows to a staging folder beside the table. The first time, that folder simply
+becomes the table. Later, executors copy its files over the table's own, in the partitions that
+change and no others. The library deletes nothing that an earlier run wrote, so a file for which
+there are no more rows is left without any.
 
-A table has one writer at a time.
+``_table.json`` marks the folder as the library's and names the last write. While files are being
+copied it also lists them, so a job that was stopped halfway is completed by the next use of the
+table. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import uuid
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fishladder.sources.files import SharedPath
+from fishladder.scratch import small_table
+from fishladder.sources.files import SharedPath, copy_files
 
 _CSV = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 WRITE_OPTIONS = {
@@ -28,36 +35,22 @@ WRITE_OPTIONS = {
 # A null token that never occurs keeps a quoted empty text apart from a blank, which is null.
 READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"multiLine": True, "nullValue": "\0"}}
 
-
-class Commit(NamedTuple):
-    """One finished write; its marker is named after these fields.
-
-    Attributes:
-        version: Number of its folder.
-        since: It stands in for all versions from this one up to its own.
-        action: ``upsert`` if it also retires earlier rows by key, else ``add``.
-        label: Lets a restarted job recognise work that it has done.
-    """
-
-    version: int
-    since: int
-    action: str
-    label: str
+_RECORD = "_table.json"
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table in a folder. Use :meth:`open` for one that exists.
 
+    Each write takes a ``label``, by which a restarted job recognises work that it has done.
+
     Attributes:
-        key: Columns by which :meth:`upsert` supersedes rows; several rows may share a key.
-        partition_by: Columns by which each write is split into folders.
+        partition_by: Columns of dates or integers, never null, by which the rows are split into folders.
         file_format: ``parquet`` or ``csv``.
     """
 
     spark: SparkSession
     path: str
-    key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
 
@@ -67,132 +60,108 @@ class StoredTable:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> StoredTable:
-        """An existing table, with the key, partitioning and format with which it was last written."""
-        table = cls(spark, path)
-        return cls(spark, path, **table._describe(table._live_commits()[-1])["layout"])
+        """An existing table, with the partitioning and format with which it was written."""
+        return cls(spark, path, **json.loads(SharedPath(spark, f"{path}/{_RECORD}").read_text())["layout"])
 
-    def replace(self, rows: DataFrame, label: str = "done") -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._commit(Commit(self._write(rows), 0, "add", label), rows.schema)
+    def replace(self, rows: DataFrame, label: str = "done", partition: str = "") -> None:
+        """Make ``rows`` the whole content of the table, or of one ``partition`` such as ``batch=3``."""
+        self._write(rows, [partition], label)
 
     def append(self, rows: DataFrame, label: str = "done") -> None:
         """Add ``rows`` to the table."""
-        version = self._write(rows)
-        self._commit(Commit(version, version, "add", label), rows.schema)
+        self._write(rows, [], label)
 
-    def upsert(self, rows: DataFrame, label: str = "done", keys: DataFrame | None = None) -> None:
-        """Add ``rows`` and retire all earlier rows with the same keys.
+    def upsert(self, rows: DataFrame, stale: DataFrame, label: str = "done") -> None:
+        """Add ``rows`` in place of those that match a row of ``stale``, rewriting only their partitions.
 
-        ``keys`` names the retired keys instead, for when some of them get no new row.
-        """
-        if not self.exists():
-            self.replace(rows, label)
-            return
-        version = self._write(rows)
-        retired = self._load("rows", [version], rows.schema) if keys is None else keys
-        writer = retired.select(*self.key).distinct().write.options(**WRITE_OPTIONS[self.file_format])
-        writer.save(self._folder("keys", version), self.file_format)
-        self._commit(Commit(version, version, "upsert", label), rows.schema)
-
-    def compact(self, after_writes: int = 1) -> None:
-        """Merge the appends and upserts since the last compaction, if there are that many.
-
-        Upserts are applied, which rewrites the table. Appends alone are only merged with each other.
+        ``stale`` has the partition columns and any others. Both arguments are read twice.
         """
-        live = self._live_commits()
-        recent = [commit for commit in live if commit.since == commit.version]
-        if len(recent) >= after_writes:
-            merged = live if any(commit.action == "upsert" for commit in recent) else recent
-            rows = self._read(merged).hint("rebalance", *self.partition_by)
-            self._commit(Commit(self._write(rows), merged[0].since, "add", live[-1].label), rows.schema)
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
-        return self._read(self._live_commits())
-
-    def read_latest(self) -> DataFrame:
-        """Only the rows of the latest write."""
-        return self._read(self._live_commits()[-1:])
-
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        markers = (name.split(".", 3) for name in self._at("_commits").names() if name[0].isdigit())
-        return sorted(Commit(int(version), int(since), action, label) for version, since, action, label in markers)
+        touched: list[str] = []
+        if self.exists():
+            touched = _folders(stale.select(*self.partition_by).union(rows.select(*self.partition_by)))
+            stored = self.read().where(_folder(self.partition_by).isin(touched))
+            rows = rows.unionByName(stored.join(stale, stale.columns, "left_anti"))
+        self._write(rows.hint("rebalance", *self.partition_by), touched, label)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table, until its next write; or only the partitions with the values that ``near`` has for them."""
+        record = self._record()
+        if record is None:
+            raise FileNotFoundError(f"no finished write in {self.path}")
+        schema = StructType.fromJson(record["schema"])
+        rows = self.spark.read.load(self.path, self.file_format, schema, **READ_OPTIONS[self.file_format])
+        if near is not None:
+            shared = [name for name in self.partition_by if name in near.columns]
+            rows = rows.where(_folder(shared).isin(_folders(near.select(*shared))))
+        return rows.select(*schema.names)
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self.commits())
+        """Whether any write has finished. Raises if the folder holds something else."""
+        return self._record() is not None
 
     def last_label(self) -> str | None:
-        """The label of the latest finished write."""
-        commits = self.commits()
-        return commits[-1].label if commits else None
-
-    def location(self) -> str:
-        """The folder of the latest write: after :meth:`replace`, the whole table as plain files."""
-        return self._folder("rows", self._live_commits()[-1].version)
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that the table no longer needs, which its owner may delete."""
-        live = [commit.version for commit in self._live_commits()]
-        return [
-            self._folder(part, version)
-            for part in ("rows", "keys")
-            for version in self._versions(part)
-            if version < live[-1] and version not in live
+        """The label of the latest write."""
+        return (self._record() or {}).get("label")
+
+    def _write(self, rows: DataFrame, superseded: Sequence[str], label: str) -> None:
+        record = {"layout": self._layout(), "schema": rows.schema.jsonValue(), "label": label}
+        is_new = not self.exists()
+        staging = f"{self.path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+        with ExitStack() as clean_up:
+            clean_up.callback(SharedPath(self.spark, staging).remove)
+            self._stage(rows, f"{staging}/rows", self.partition_by)
+            if is_new and not self._at("").exists():
+                SharedPath(self.spark, f"{staging}/rows/{_RECORD}").write_text(json.dumps(record))
+                SharedPath(self.spark, f"{staging}/rows").move_to(self._at(""))
+                return
+            record["copies"] = self._plan_copies(staging, superseded, rows.drop(*self.partition_by).schema)
+            # From here on the staged files may be the only complete ones, so a failure must leave them.
+            deferred = clean_up.pop_all()
+        self._at(_RECORD).write_text(json.dumps(record))
+        self._finish(record)
+        deferred.close()
+
+    def _stage(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+        rows.write.save(folder, self.file_format, partitionBy=list(partition_by), **WRITE_OPTIONS[self.file_format])
+
+    def _plan_copies(self, staging: str, superseded: Sequence[str], schema: StructType) -> list[tuple[str, str]]:
+        """Pair each folder's staged files with its superseded ones, in order, so that sorted rows stay sorted."""
+        staged = _by_folder(SharedPath(self.spark, f"{staging}/rows").data_files(len(self.partition_by)))
+        old = _by_folder(
+            f"{folder}/{file}".lstrip("/")
+            for folder in superseded
+            for file in self._at(folder).data_files(len(self.partition_by) - folder.count("="))
+        )
+        pairs = [
+            (new, target or (_name_after(old[folder][-1], number) if old[folder] else new))
+            for folder in staged | old
+            for number, (new, target) in enumerate(zip_longest(staged[folder], old[folder]))
         ]
-
-    def _live_commits(self) -> list[Commit]:
-        live: list[Commit] = []
-        for commit in reversed(self.commits()):
-            if not live or commit.version < live[-1].since:
-                live.append(commit)
-        if not live:
-            raise FileNotFoundError(f"no finished write in {self.path}")
-        return live[::-1]
-
-    def _write(self, rows: DataFrame) -> int:
-        # Folders of unfinished writes count too, so that their numbers are never reused.
-        version = max(self._versions("rows"), default=0) + 1
-        writer = rows.write.options(**WRITE_OPTIONS[self.file_format]).partitionBy(*self.partition_by)
-        writer.save(self._folder("rows", version), self.file_format)
-        return version
-
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        stored = self._describe(commits[-1])
-        if stored["layout"] != self._layout():
-            raise ValueError(f"{self.path} was written with {stored['layout']}; use StoredTable.open")
-        schema = StructType.fromJson(stored["schema"])
-        rows = self._load("rows", [commit.version for commit in commits], schema)
-        upserts = [commit.version for commit in commits[1:] if commit.action == "upsert"]
-        if upserts:
-            retired = self._load("keys", upserts, StructType([schema[name] for name in self.key]))
-            same_key = [rows[name] == retired[name] for name in self.key]
-            rows = rows.join(retired, [*same_key, rows["version"] < retired["version"]], "left_anti")
-        return rows.select(*schema.names)
-
-    def _load(self, part: str, versions: Sequence[int], schema: StructType) -> DataFrame:
-        reader = self.spark.read.options(basePath=f"{self.path}/{part}", **READ_OPTIONS[self.file_format])
-        folders = [self._folder(part, version) for version in versions]
-        return reader.load(folders, self.file_format, StructType(list(schema)).add("version", "integer"))
-
-    def _commit(self, commit: Commit, schema: StructType) -> None:
-        self._marker(commit).publish_text(json.dumps({"layout": self._layout(), "schema": schema.jsonValue()}))
-
-    def _describe(self, commit: Commit) -> dict:
-        return json.loads(self._marker(commit).read_text())
+        blank = None
+        if any(new is None for new, _ in pairs):
+            self._stage(small_table(self.spark, [], schema.toDDL()), f"{staging}/blank", ())
+            (blank,) = SharedPath(self.spark, f"{staging}/blank").data_files(0)
+        beside = staging.removeprefix(self.path.rstrip("/"))
+        return [(f"{beside}/rows/{new}" if new else f"{beside}/blank/{blank}", f"/{target}") for new, target in pairs]
+
+    def _finish(self, record: dict) -> None:
+        copy_files(self.spark, self.path, record.pop("copies"))
+        self._at(_RECORD).write_text(json.dumps(record))
+
+    def _record(self) -> dict | None:
+        if not self._at(_RECORD).exists():
+            if self._at("").names():
+                raise FileExistsError(f"{self.path} holds files that this library did not write; choose a new folder")
+            return None
+        record = json.loads(self._at(_RECORD).read_text())
+        if record["layout"] != self._layout():
+            raise ValueError(f"{self.path} was written with {record['layout']}; keep that or choose a new folder")
+        if "copies" in record:
+            self._finish(record)
+        return record
 
     def _layout(self) -> dict:
-        return {"key": list(self.key), "partition_by": list(self.partition_by), "file_format": self.file_format}
-
-    def _versions(self, part: str) -> list[int]:
-        return sorted(int(name.partition("=")[2]) for name in self._at(part).names() if name.startswith("version="))
-
-    def _marker(self, commit: Commit) -> SharedPath:
-        return self._at(f"_commits/{'.'.join(map(str, commit))}")
-
-    def _folder(self, part: str, version: int) -> str:
-        return f"{self.path}/{part}/version={version}"
+        return {"partition_by": list(self.partition_by), "file_format": self.file_format}
 
     def _at(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/{name}")
@@ -203,3 +172,29 @@ def write_result(rows: DataFrame, path: str, file_format: str = "parquet") -> Da
     table = StoredTable(rows.sparkSession, path, file_format=file_format)
     table.replace(rows)
     return table.read()
+
+
+def bucket_of(column: str, n_buckets: int) -> Column:
+    """A partition value that spreads a column's values evenly."""
+    return F.pmod(F.xxhash64(column), F.lit(n_buckets)).cast("int")
+
+
+def _folder(partition_by: Sequence[str]) -> Column:
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in partition_by))
+
+
+def _folders(partitions: DataFrame) -> list[str]:
+    return [folder for (folder,) in partitions.distinct().select(_folder(partitions.columns)).collect()]
+
+
+def _by_folder(files: Iterable[str]) -> defaultdict[str, list[str]]:
+    folders = defaultdict(list)
+    for file in sorted(files):
+        folders[file.rpartition("/")[0]].append(file)
+    return folders
+
+
+def _name_after(file: str, number: int) -> str:
+    """The name for a folder's so-manieth file, which sorts behind Spark's own ``part-00000-...``."""
+    folder, _, name = file.rpartition("/")
+    return f"{folder}/part-x{number:07d}.{name.partition('.')[2]}".lstrip("/")

@@ -11,7 +11,8 @@ from fishladder.functions.clock import MINUTE_US, epoch_micros, from_epoch_micro
 from fishladder.functions.numbers import floor_to
 from fishladder.operators.blocks import so_far
 from fishladder.operators.calendar import assign_periods
-from fishladder.streaming.base import LiveTable, on_days_of
+from fishladder.scratch import Workspace
+from fishladder.streaming.base import LiveTable
 
 MAX_TRANSIT_US = 2 * MINUTE_US
 PASSAGE_BLOCK_US = 5 * MINUTE_US
@@ -30,7 +31,7 @@ class BestAscents(LiveTable):
         trials = self.study.in_trials(self.study.calendar(TWO_HOUR_CALENDAR))
         bests = (
             assign_periods(self.study.with_rows(feed).complete_rows, trials, how="inner")
-            .groupBy(*self.key)
+            .groupBy(*self.key, "trial_start")
             .agg(
                 F.max("antenna").alias("max_antenna"),
                 F.min_by("ts", F.struct(F.bitwise_not("antenna"), "ts")).alias("peak_ts"),
@@ -41,8 +42,11 @@ class BestAscents(LiveTable):
         )
         return super().writers(bests)
 
-    def update(self, batch: DataFrame, label: str) -> None:
-        self.table.upsert(self.study.fish_only(batch), label)
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        return self.filed(batch, "trial_start").drop("trial_start")
+
+    def update(self, fresh: DataFrame, label: str, work: Workspace) -> None:
+        self.table.upsert(fresh, fresh.select(*self.key, *self.partition_by), label)
 
 
 class FullPassages(LiveTable):
@@ -53,16 +57,15 @@ class FullPassages(LiveTable):
     blocks that it touches, each on its own.
     """
 
-    key = ("tag", "block")
-    internal_columns = ("block",)
+    key = ("tag", "block", *LiveTable.partition_by)
 
-    def update(self, batch: DataFrame, label: str) -> None:
-        fresh = self.remember(self._end_reads(batch), label)
+    def update(self, fresh: DataFrame, label: str, work: Workspace) -> None:
+        self.remember(fresh, label)
         touched = fresh.select(*self.key).distinct()
-        end_reads = on_days_of(self.history.read(), fresh, "block_date").join(touched, list(self.key), "left_semi")
-        self.table.upsert(self._passages(end_reads), label, keys=touched)
+        end_reads = self.history.read(near=fresh).join(touched, list(self.key), "left_semi")
+        self.table.upsert(work.spool(self._passages(end_reads)), touched, label)
 
-    def _end_reads(self, batch: DataFrame) -> DataFrame:
+    def summarize(self, batch: DataFrame) -> DataFrame:
         config, clock = self.study.config, epoch_micros("ts")
         instants = (
             self.study.with_rows(batch)
@@ -71,11 +74,7 @@ class FullPassages(LiveTable):
             .count()
         )
         blocks = F.array(floor_to(clock, PASSAGE_BLOCK_US), floor_to(clock - MAX_TRANSIT_US, PASSAGE_BLOCK_US))
-        return (
-            self.study.fish_only(instants)
-            .withColumn("block", F.explode(F.array_distinct(blocks)))
-            .withColumn("block_date", from_epoch_micros("block").cast("date"))
-        )
+        return self.filed(instants.withColumn("block", F.explode(F.array_distinct(blocks))), from_epoch_micros("block"))
 
     def _passages(self, end_reads: DataFrame) -> DataFrame:
         # At equal times the top comes first, so that an entry must be strictly earlier.

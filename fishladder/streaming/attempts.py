@@ -1,49 +1,112 @@
-"""Attempts formed live. A late read may extend, join or split earlier ones, so none is ever final."""
+"""Attempts formed live. A late read may extend, join or split earlier ones, so none is ever final.
+
+An attempt can last for days, so it is filed under its first and its last. A batch then finds the
+attempts that reach into its days by the names of the partitions alone.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fishladder.functions.clock import to_micros
+from fishladder.functions.clock import add_micros, to_micros
 from fishladder.operators.sessions import find_presences, merge_runs
 from fishladder.operators.slots import merge_slots, merge_stretches
-from fishladder.scratch import checkpoint
+from fishladder.scratch import Workspace
+from fishladder.sources.tables import StoredTable
 from fishladder.streaming.base import LiveTable
+from fishladder.study import Study
+
+_FISH = ["tag", "tag_bucket"]
+
+
+class _LiveAttempts(LiveTable):
+    partition_by = ("day", "last_day", "tag_bucket")
 
+    def stored_on(self, fish_days: DataFrame) -> DataFrame:
+        """The stored attempts of each fish that reach into one of its given days."""
+        days, buckets = fish_days.agg(F.collect_set("day"), F.collect_set("tag_bucket")).first()
+        own_days = F.sequence("day", "last_day")
+        wanted = fish_days.groupBy("tag").agg(F.collect_set("day").alias("days"))
+        return (
+            self.table.read()
+            .where(F.col("tag_bucket").isin(buckets) & F.arrays_overlap(own_days, F.lit(days).cast("array<date>")))
+            .join(wanted, "tag")
+            .where(F.arrays_overlap(own_days, "days"))
+            .drop("days")
+        )
+
+    def exchange(self, old: DataFrame, new: DataFrame, label: str, work: Workspace) -> None:
+        """Put ``new`` attempts in place of ``old`` ones. Those that came out the same are not written again."""
+        signed = new.withColumn("change", F.lit(1)).unionByName(old.withColumn("change", F.lit(-1)))
+        changes = work.spool(signed.groupBy(*new.columns).agg(F.sum("change").alias("change")).where("change != 0"))
+        added, gone = (changes.where(F.col("change") == sign).drop("change") for sign in (1, -1))
+        self.table.upsert(added, gone, label)
 
-class LiveRuns(LiveTable):
+
+class LiveRuns(_LiveAttempts):
     """Runs by the gap rule alone.
 
     New reads can only extend or join runs, so the stored runs are all the state that is needed.
     """
 
-    key = ("tag",)
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        slots = self.study.with_rows(batch).plain_slots(self.study.config.gap_s)
+        return self._merged(slots.withColumnsRenamed({"first_ts": "run_start", "last_ts": "run_stop"}))
+
+    def update(self, fresh: DataFrame, label: str, work: Workspace) -> None:
+        if not self.table.exists():
+            self.remember(fresh, label, self.table)
+            return
+        gap_us = to_micros(self.study.config.gap_s)
+        old = self.stored_on(_days(fresh, add_micros("run_start", -gap_us), add_micros("run_stop", gap_us)))
+        self.exchange(old, self._merged(fresh.unionByName(old)), label, work)
 
-    def update(self, batch: DataFrame, label: str) -> None:
-        gap_s = self.study.config.gap_s
-        slots = self.study.with_rows(batch).plain_slots(gap_s)
-        spans = slots.select("tag", "first_ts", "last_ts", "n_reads", "max_antenna")
-        if self.table.exists():
-            spans = checkpoint(spans)
-            stored = self.table.read().withColumnsRenamed({"run_start": "first_ts", "run_stop": "last_ts"})
-            spans = spans.unionByName(stored.join(spans.select("tag").distinct(), "tag", "left_semi"))
-        runs = merge_runs(spans, to_micros(gap_s))
-        self.table.upsert(runs.withColumnsRenamed({"first_ts": "run_start", "last_ts": "run_stop"}), label)
+    def _merged(self, spans: DataFrame) -> DataFrame:
+        stretches = spans.withColumnsRenamed({"run_start": "first_ts", "run_stop": "last_ts"})
+        runs = merge_runs(stretches, to_micros(self.study.config.gap_s))
+        named = runs.withColumnsRenamed({"first_ts": "run_start", "last_ts": "run_stop"})
+        return self.filed(named, "run_start").withColumn("last_day", F.col("run_stop").cast("date"))
 
 
-class LivePresences(LiveTable):
+class LivePresences(_LiveAttempts):
     """Presences under the station-holding rule, by which a hidden fish may return after any delay.
 
-    A late read can split a presence, so the slots of all batches are kept, and the presences of
-    each fish in a batch are formed anew from them.
+    A late read can split a presence, so the slots of all batches are kept. It can only affect the
+    presences of the reads next to it, however far away; ``days_seen`` says on which days those lie.
     """
 
-    key = ("tag",)
+    def __init__(self, study: Study, output_dir: str) -> None:
+        super().__init__(study, output_dir)
+        self.days_seen = StoredTable(study.spark, f"{output_dir}/days_seen", ["tag_bucket"])
 
-    def update(self, batch: DataFrame, label: str) -> None:
-        touched = self.remember(self.study.with_rows(batch).slots, label).select("tag").distinct()
-        slots = merge_stretches(self.history.read().join(touched, "tag", "left_semi"), ["tag", "slot"])
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        return self.filed(self.study.with_rows(batch).slots, "first_ts")
+
+    def update(self, fresh: DataFrame, label: str, work: Workspace) -> None:
+        self.remember(fresh, label)
+        self.remember(_days(fresh, F.col("first_ts"), F.col("last_ts")).distinct(), label, self.days_seen)
+        if not self.table.exists():
+            self.remember(self._presences(fresh), label, self.table)
+            return
+        old = work.spool(self.stored_on(work.spool(self._with_neighbouring_days(_hulls(fresh)))))
+        spans = old.select(*_FISH, F.col("presence_start").alias("first_ts"), F.col("presence_stop").alias("last_ts"))
+        hulls = work.spool(_hulls(spans.unionByName(fresh.select(*spans.columns))))
+        slots = self.history.read(near=_days(hulls, F.col("earliest"), F.col("latest"))).join(hulls, _FISH)
+        within = slots.where(F.col("first_ts").between(F.col("earliest"), F.col("latest")))
+        self.exchange(old, self._presences(merge_stretches(within, ["tag", "slot"])), label, work)
+
+    def _with_neighbouring_days(self, hulls: DataFrame) -> DataFrame:
+        """For each fish, the days from the last on which it was seen before its new reads to the first after."""
+        day, first, last = F.col("day"), F.col("earliest").cast("date"), F.col("latest").cast("date")
+        seen = self.days_seen.read(near=hulls).join(hulls, _FISH).groupBy(*_FISH)
+        widened = seen.agg(
+            F.coalesce(F.max(F.when(day < first, day)), F.min(first)).alias("earliest"),
+            F.coalesce(F.min(F.when(day > last, day)), F.max(last)).alias("latest"),
+        )
+        return _days(widened, F.col("earliest"), F.col("latest"))
+
+    def _presences(self, slots: DataFrame) -> DataFrame:
         numbered = find_presences(slots, self.study.calendar(), self.study.config)
         presences = merge_slots(numbered, ["tag", "presence"], F.count_if("stitched").alias("n_holds")).select(
             "tag",
@@ -53,5 +116,14 @@ class LivePresences(LiveTable):
             "n_holds",
             "max_antenna",
             "last_antenna",
+            F.col("last_ts").cast("date").alias("last_day"),
         )
-        self.table.upsert(presences, label)
+        return self.filed(presences, "presence_start")
+
+
+def _hulls(stretches: DataFrame) -> DataFrame:
+    return stretches.groupBy(*_FISH).agg(F.min("first_ts").alias("earliest"), F.max("last_ts").alias("latest"))
+
+
+def _days(rows: DataFrame, start: Column, stop: Column) -> DataFrame:
+    return rows.select(*_FISH, F.explode(F.sequence(start.cast("date"), stop.cast("date"))).alias("day"))

@@ -1,8 +1,9 @@
 """What the streaming jobs share.
 
 Downloads can arrive weeks late and must still count, so no job sets a watermark. State that grows
-with the reads is therefore kept in tables and not in Spark's state store. Each batch is condensed,
-looks up only the keys that it touches, and supersedes their rows.
+with the reads is therefore kept in tables and not in Spark's state store. They are partitioned by day,
+and by a bucket of the tag where they have one. Each batch is condensed, and then reads and rewrites
+only the partitions that it touches.
 """
 
 from __future__ import annotations
@@ -10,17 +11,15 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fishladder.functions.numbers import as_column
 from fishladder.schemas import TABLES, ddl
-from fishladder.sources.tables import StoredTable
+from fishladder.scratch import Workspace
+from fishladder.sources.tables import StoredTable, bucket_of
 from fishladder.study import Study
 
-COMPACT_AFTER_BATCHES = 50
-MAX_LOOKUP_DAYS = 1_000
-
 
 class LiveJob(ABC):
     """A job that follows a feed. Its tables and checkpoints lie together in ``output_dir``.
@@ -69,44 +68,44 @@ class LiveJob(ABC):
 class LiveTable(LiveJob):
     """A job that changes one stored table per batch, and recognises a batch that is replayed."""
 
-    key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
-    internal_columns: Sequence[str] = ()
+    partition_by: Sequence[str] = ("day", "tag_bucket")
 
     def __init__(self, study: Study, output_dir: str) -> None:
         super().__init__(study, output_dir)
-        self.table = StoredTable(study.spark, f"{output_dir}/result", self.key, self.partition_by)
-        self.history = StoredTable(study.spark, f"{output_dir}/history")
+        self.table = StoredTable(study.spark, f"{output_dir}/result", self.partition_by)
+        self.history = StoredTable(study.spark, f"{output_dir}/history", LiveTable.partition_by)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         return {"result": feed.writeStream.outputMode("update").foreachBatch(self.absorb)}
 
     def result(self) -> DataFrame:
-        return self.table.read().drop(*self.internal_columns)
+        return self.table.read().drop(*self.partition_by)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch, unless the table has it already."""
         label = f"batch-{batch_id}"
         if self.table.last_label() != label:
-            self.update(batch, label)
-            for table in filter(StoredTable.exists, (self.table, self.history)):
-                table.compact(COMPACT_AFTER_BATCHES)
+            with Workspace(self.study.spark, "batch") as work:
+                self.update(work.spool(self.summarize(batch)), label, work)
         else:
             # Stateful steps upstream only save their state if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
 
     @abstractmethod
-    def update(self, batch: DataFrame, label: str) -> None:
-        """Write the batch's effect to ``table`` under ``label``, as the last thing it does."""
-
-    def remember(self, summaries: DataFrame, label: str) -> DataFrame:
-        """Add a batch's summaries to ``history`` exactly once, and return them as stored."""
-        if self.history.last_label() != label:
-            self.history.append(summaries, label)
-        return self.history.read_latest()
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        """All that the job needs of a batch."""
 
-
-def on_days_of(stored: DataFrame, fresh: DataFrame, day: str) -> DataFrame:
-    """Narrow a stored table to the days of a batch, so that the files of other days are skipped."""
-    days = [row[day] for row in fresh.select(day).distinct().take(MAX_LOOKUP_DAYS + 1)]
-    return stored.where(F.col(day).isin(days)) if len(days) <= MAX_LOOKUP_DAYS else stored
+    @abstractmethod
+    def update(self, fresh: DataFrame, label: str, work: Workspace) -> None:
+        """Write the effect of a batch's stored summaries to ``table`` under ``label``, as the last thing it does."""
+
+    def remember(self, fresh: DataFrame, label: str, table: StoredTable | None = None) -> None:
+        """Add a batch's rows exactly once to ``history``, or to another table of the job's state."""
+        table = table or self.history
+        if table.last_label() != label:
+            table.append(fresh.hint("rebalance", *table.partition_by), label)
+
+    def filed(self, rows: DataFrame, time: Column | str) -> DataFrame:
+        """The rows of fish, with the ``day`` of their ``time`` and their ``tag_bucket``."""
+        folders = {"day": as_column(time).cast("date"), "tag_bucket": bucket_of("tag", self.study.config.tag_buckets)}
+        return self.study.fish_only(rows).withColumns(folders)

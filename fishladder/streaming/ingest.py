@@ -10,8 +10,8 @@ from fishladder.operators.calendar import assign_periods
 from fishladder.operators.cleaning import parse_lines
 from fishladder.operators.reads import first_copies
 from fishladder.schemas import ddl
-from fishladder.scratch import checkpoint
-from fishladder.streaming.base import LiveJob, LiveTable, on_days_of
+from fishladder.scratch import Workspace
+from fishladder.streaming.base import LiveJob, LiveTable
 
 _PLACED_READ = {
     "source_file": "string",
@@ -57,11 +57,10 @@ class DistinctReads(LiveTable):
     The table of reads is its own memory, and a batch is compared only with the days that it holds.
     """
 
-    partition_by = internal_columns = ("read_date",)
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        return self.filed(first_copies(self.study.with_rows(batch).complete_rows), "ts").drop("n_copies", "read_date")
 
-    def update(self, batch: DataFrame, label: str) -> None:
-        reads = self.study.fish_only(first_copies(self.study.with_rows(batch).complete_rows)).drop("n_copies")
+    def update(self, fresh: DataFrame, label: str, work: Workspace) -> None:
         if self.table.exists():
-            reads = checkpoint(reads)
-            reads = reads.join(on_days_of(self.table.read(), reads, "read_date"), ["tag", "antenna", "ts"], "left_anti")
-        self.table.append(reads.hint("rebalance", "read_date"), label)
+            fresh = fresh.join(self.table.read(near=fresh), ["tag", "antenna", "ts"], "left_anti")
+        self.remember(fresh, label, self.table)

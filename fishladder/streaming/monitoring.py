@@ -9,7 +9,8 @@ from fishladder.functions.clock import MINUTE_US, add_micros, epoch_micros, from
 from fishladder.functions.numbers import floor_to
 from fishladder.operators.calendar import assign_periods
 from fishladder.operators.reads import mark_listed
-from fishladder.streaming.base import LiveTable, on_days_of
+from fishladder.scratch import Workspace
+from fishladder.streaming.base import LiveTable
 
 WINDOW_US = 10 * MINUTE_US
 SLIDE_US = 5 * MINUTE_US
@@ -18,43 +19,44 @@ SLIDE_US = 5 * MINUTE_US
 class AntennaActivity(LiveTable):
     """Reads and exactly counted fish per antenna, in ten-minute windows that slide by five."""
 
-    key = ("window_start", "antenna")
+    partition_by = ("day",)
 
-    def update(self, batch: DataFrame, label: str) -> None:
+    def summarize(self, batch: DataFrame) -> DataFrame:
         panes = (
             self.study.with_rows(batch)
             .complete_rows.groupBy("tag", "antenna", floor_to(epoch_micros("ts"), SLIDE_US).alias("pane"))
             .count()
         )
         starts = F.array(*(from_epoch_micros(F.col("pane") - back) for back in range(0, WINDOW_US, SLIDE_US)))
-        sightings = (
-            self.study.fish_only(panes)
-            .select(F.explode(starts).alias("window_start"), "antenna", "tag", "count")
-            .withColumn("window_date", F.col("window_start").cast("date"))
-        )
-        fresh = self.remember(sightings, label)
+        return self.filed(panes.withColumn("window_start", F.explode(starts)).drop("pane"), "window_start")
+
+    def update(self, fresh: DataFrame, label: str, work: Workspace) -> None:
+        self.remember(fresh, label)
+        touched = fresh.select("window_start", "antenna", "day").distinct()
         windows = (
-            on_days_of(self.history.read(), fresh, "window_date")
-            .join(fresh.select(*self.key).distinct(), list(self.key), "left_semi")
-            .groupBy("window_start", add_micros("window_start", WINDOW_US).alias("window_end"), "antenna")
+            self.history.read(near=touched)
+            .join(touched, touched.columns, "left_semi")
+            .groupBy("window_start", add_micros("window_start", WINDOW_US).alias("window_end"), "antenna", "day")
             .agg(F.sum("count").alias("n_reads"), F.count_distinct("tag").alias("n_tags"))
         )
-        self.table.upsert(windows, label)
+        self.table.upsert(work.spool(windows), touched, label)
 
 
 class OffRosterAlerts(LiveTable):
     """One alert per tag and trial, at the first read of a tag that is not on that trial's roster."""
 
-    def update(self, batch: DataFrame, label: str) -> None:
-        pair = ["tag", "trial"]
+    def summarize(self, batch: DataFrame) -> DataFrame:
         trials = self.study.in_trials(self.study.calendar())
-        firsts = (
+        offenders = (
             assign_periods(self.study.with_rows(batch).complete_rows, trials, how="inner")
-            .groupBy(*pair)
+            .groupBy("tag", "trial", "trial_start")
             .agg(F.min_by(F.struct("seq", "ts", "antenna", "source_file"), "seq").alias("first"))
-            .select(*pair, "first.*")
+            .select("tag", "trial", "trial_start", "first.*")
+            .join(self.study.sheet("roster"), ["tag", "trial"], "left_anti")
         )
-        offenders = self.study.fish_only(firsts).join(self.study.sheet("roster"), pair, "left_anti")
+        return self.filed(offenders, "trial_start").drop("trial_start")
+
+    def update(self, fresh: DataFrame, label: str, work: Workspace) -> None:
         if self.table.exists():
-            offenders = offenders.join(self.table.read(), pair, "left_anti")
-        self.table.append(mark_listed(offenders, self.study.sheet("subjects").select("tag"), "registered"), label)
+            fresh = fresh.join(self.table.read(near=fresh), ["tag", "trial"], "left_anti")
+        self.remember(mark_listed(fresh, self.study.sheet("subjects").select("tag"), "registered"), label, self.table)

@@ -20,6 +20,7 @@ from fishladder.functions.clock import to_micros
 from fishladder.functions.rules import KEPT, fate
 from fishladder.operators import products, risk, sessions, tracks
 from fishladder.operators.attempts import number_attempts, plain_runs, summarize_attempts
+from fishladder.operators.blocks import row_block
 from fishladder.operators.calendar import period_edges, select_calendar
 from fishladder.operators.reads import exclude_tags, is_complete
 from fishladder.operators.slots import apply_drop_rule, condense, condense_with_drop_rule, with_slot
@@ -50,6 +51,10 @@ class Study:
         """The same study with presences, and all that follows from them, built on these slots."""
         return replace(self, _slots=slots)
 
+    def with_sheets(self, **sheets: DataFrame) -> Study:
+        """The same study with other rows, not yet validated, in place of some of its sheets."""
+        return replace(self, folder=self.folder.with_tables(sheets), _slots=None)
+
     def condensed(self) -> Study:
         """The same study with its reads condensed now, so that several modes share one scan."""
         return self.with_slots(checkpoint(self.slots))
@@ -102,7 +107,10 @@ class Study:
 
     def steps(self) -> DataFrame:
         """Every read with the one before it."""
-        return tracks.with_previous_read(self.complete_rows, self.table("excluded_tags"))
+        rows, excluded = self.complete_rows, self.table("excluded_tags")
+        if self.folder.is_small("excluded_tags"):
+            rows, excluded = exclude_tags(rows, F.broadcast(excluded)), excluded.limit(0)
+        return tracks.with_previous_read(rows, excluded)
 
     def visits(self) -> DataFrame:
         """Every stay of a run at an antenna."""
@@ -134,10 +142,15 @@ class Study:
 
     def spread_to_reads(self, slots: DataFrame) -> DataFrame:
         """The reads behind rows of :meth:`presences` or a later table, each with the columns of its slot."""
-        key, reads = ["tag", "slot"], self._slotted_rows
-        if self.config.drop_when:
-            reads = reads.where(f"({self.config.drop_when}) IS NOT TRUE")
-        return reads.join(slots.drop(*(name for name in reads.columns if name not in key)), key)
+        # A slot may hold any number of copies of a read, so it is joined in chunks of successive rows.
+        key, reads = ["tag", "slot", "chunk"], self._spared_rows.withColumn("chunk", row_block("seq"))
+        chunks = reads.select(*key).distinct().join(slots.drop(*set(reads.columns) - set(key)), key[:2])
+        return reads.join(chunks, key).drop("chunk")
+
+    def spread_to_antennas(self, slots: DataFrame) -> DataFrame:
+        """The same slots split by ``antenna``, each part with the ``presence`` and ``trial`` of the whole."""
+        parts = condense(self._spared_rows, split_by=["antenna"])
+        return parts.join(slots.select("tag", "slot", "presence", "trial"), ["tag", "slot"])
 
     def presences(self, calendar: str = FULL_CALENDAR) -> DataFrame:
         """Slots with their presence number and their filled period."""
@@ -146,7 +159,7 @@ class Study:
 
     def categorised(self, calendar: str = FULL_CALENDAR) -> DataFrame:
         """Slots with the category of their presence."""
-        return sessions.attach_category(self.presences(calendar), self.config.trial_flows)
+        return sessions.attach_category(self.presences(calendar), self.config)
 
     def fates(self, *modes: Mode) -> DataFrame:
         """Slots once for each ``mode``, with the ``fate`` of their reads in it."""
@@ -157,10 +170,13 @@ class Study:
             per_calendar.append(self._judged(calendar).select("*", F.inline(rulings).alias("mode", "fate")))
         return reduce(DataFrame.unionByName, per_calendar)
 
+    def kept_slots(self, mode: Mode) -> DataFrame:
+        """The slots from which ``mode`` builds its attempts."""
+        return self._judged(mode.calendar).where(fate(mode, self.config) == KEPT)
+
     def attempts(self, mode: Mode = ATTEMPT_RATE) -> DataFrame:
         """One row per attempt that ``mode`` keeps."""
-        kept = self._judged(mode.calendar).where(fate(mode, self.config) == KEPT)
-        return number_attempts(summarize_attempts(kept))
+        return number_attempts(summarize_attempts(self.kept_slots(mode)))
 
     # From attempts to exports
 
@@ -205,6 +221,10 @@ class Study:
     def _slotted_rows(self) -> DataFrame:
         return with_slot(self.complete_rows, self.config.gap_s, period_edges(self.lookup("periods")))
 
+    @property
+    def _spared_rows(self) -> DataFrame:
+        return self._slotted_rows.where(f"({self.config.drop_when or 'false'}) IS NOT TRUE")
+
     def _judged(self, calendar: str) -> DataFrame:
         """Slots with all that their fate depends on."""
         if not self.config.categories:

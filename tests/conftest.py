@@ -24,7 +24,9 @@ def spark() -> SparkSession:
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            # On so few rows the optimising compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m "
+            "-XX:TieredStopAtLevel=1",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -49,3 +51,12 @@ def awkward_study(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_study(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_study(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def no_guessing(spark: SparkSession) -> SparkSession:
+    """A session in which no table is taken to be small, as on a large study."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    return session

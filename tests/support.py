@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from fishladder.plans import sql
@@ -31,7 +33,9 @@ _SPARK_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 
 def sample_study(scale: str) -> str:
-    """The folder of one of the shared sample studies."""
+    """The folder of one of the shared sample studies. A test that needs one is skipped without them."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample studies")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -93,6 +97,35 @@ def write_study(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def plain_rows(folder: Path | str, *columns: str) -> list[tuple]:
+    """Some columns of a folder of Parquet files, as a tool reads it that knows nothing of the library."""
+    return in_order(row.values() for row in pq.read_table(folder, columns=list(columns)).to_pylist())
+
+
+def stamps(folder: Path) -> dict[Path, int]:
+    """When each data file under a folder was last written."""
+    return {path.relative_to(folder): path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
+def written_since(before: Mapping[Path, int], folder: Path) -> set[str]:
+    """The subfolders with a data file that has been written since :func:`stamps` gave ``before``."""
+    return {str(path.parent) for path, stamp in stamps(folder).items() if before.get(path) != stamp}
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Spoil files for a while, so that a job which opens any of them fails."""
+    saved = {path: (path.read_bytes(), path.stat()) for path in files}
+    assert saved
+    for path in saved:
+        path.write_bytes(b"corruption made up for the test")
+    yield
+    for path, (content, status) in saved.items():
+        assert path.read_bytes().startswith(b"corruption")
+        path.write_bytes(content)
+        os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 def run_sql(study_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a statement over a study."""
     with duckdb.connect() as connection:

@@ -3,19 +3,38 @@
 from __future__ import annotations
 
 import csv
+import gzip
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fishladder import Study, run_study
 from fishladder.cli import main
-from fishladder.jobs.archive import Archive, compact_reads
+from fishladder.jobs import ingest
+from fishladder.jobs.archive import Archive, compact_reads, with_change_kind
+from fishladder.jobs.corrections import CorrectableExport
 from fishladder.jobs.exports import describe_exports
 from fishladder.jobs.ingest import LogIngest
-from fishladder.scratch import small_table
-from fishladder.sources.tables import StoredTable
-from tests.support import at, loaded, period, rows_of, serial, swim, write_study, write_table
+from fishladder.operators.products import ATTEMPT_RATE_COLUMNS
+from fishladder.scratch import small_table, spool
+from fishladder.sources.tables import StoredTable, bucket_of
+from tests.support import (
+    at,
+    loaded,
+    period,
+    plain_rows,
+    rows_of,
+    serial,
+    stamps,
+    swim,
+    unreadable,
+    write_study,
+    write_table,
+    written_since,
+)
 
 MODES = ["attempt_rate", "max_ascent", "video"]
 
@@ -62,9 +81,10 @@ def test_a_restart_keeps_finished_exports_and_does_the_rest(spark, study_dir, tm
     with pytest.raises(Stopped):
         run_study(*arguments, on_export=stop)
     assert not (tmp_path / "out/max_ascent").exists()
+    before = stamps(tmp_path / "out")
     exports = run_study(*arguments)
 
-    assert [len(table.commits()) for table in exports.values()] == [1, 1, 1]
+    assert written_since(before, tmp_path / "out") == {"max_ascent", "video"}
     assert rows_of(describe_exports(exports), "mode", "n_rows", "n_tags", "last_stop") == [
         ("attempt_rate", 4, 2, at("09:18")),
         ("max_ascent", 1, 1, at("09:09:27")),
@@ -98,67 +118,116 @@ def test_bad_requests_are_refused_before_anything_is_written(spark, study_dir, t
         run_study(*arguments, ["attempt_rate", "furthest"])
     with pytest.raises(ValueError, match="unknown format"):
         run_study(*arguments, file_format="xls")
+    with pytest.raises(ValueError, match="unknown categories"):
+        run_study(*arguments, kept_categories={"video": [0, 9]})
+    with pytest.raises(ValueError, match="two meanings.*MDB"):
+        run_study(*arguments, end_buffers=["EDB", "MDB"])
     (study_dir / "cameras.csv").write_text("trial\n11\n")
     with pytest.raises(ValueError, match="video_start"):
         run_study(*arguments, MODES)
     assert not (tmp_path / "out").exists()
 
 
-def test_ingest_survives_a_stop_between_reads_and_ledger(spark, study_dir, tmp_path):
+def test_ingest_survives_a_stop_between_reads_and_ledger(spark, study_dir, tmp_path, monkeypatch):
     arguments = (spark, f"{study_dir}/downloads", f"{tmp_path}/out")
     stopped = LogIngest(*arguments, files_per_batch=1)
-    stopped.record(stopped.store(stopped.next_batch()))
-    stopped.store(stopped.next_batch())
+    first, second = stopped.pending_batches()
+    stopped.record(first, stopped.store(first))
+    stopped.store(second)
 
     # The ledger lists the first download, so this change to it must go unseen.
     write_download(study_dir / "downloads/R1_A.txt", *swim(7, "10:30@1"))
-    # This one sorts first, so the restart does not begin with the batch that was stopped.
-    write_download(study_dir / "downloads/R0_A.txt")
+    # These sort first, so the restart does not begin with the batch that was stopped.
+    (study_dir / "downloads/R0_A.txt.gz").write_bytes(gzip.compress(b""))
+    (study_dir / "downloads/R0_B.txt").touch()
+    listings, list_downloads = [], ingest.list_downloads
+    monkeypatch.setattr(ingest, "list_downloads", lambda *folder: listings.append(folder) or list_downloads(*folder))
     restarted = LogIngest(*arguments, files_per_batch=1)
     restarted.run()
-    restarted.run()
 
-    assert rows_of(restarted.summary(), "source_file", "status", "n_stored", "last_ts") == [
-        ("R0_A.txt", "no_reads", 0, None),
-        ("R1_A.txt", "usable", 2, at("09:09:27")),
-        ("R1_B.txt", "usable", 1, at("09:18")),
+    assert len(listings) == 1 and not list(restarted.pending_batches())
+    assert rows_of(restarted.summary(), "source_file", "status", "n_lines", "n_stored", "last_ts") == [
+        ("R0_A.txt.gz", "no_reads", 0, 0, None),
+        ("R0_B.txt", "no_reads", 0, 0, None),
+        ("R1_A.txt", "usable", 6, 2, at("09:09:27")),
+        ("R1_B.txt", "usable", 5, 1, at("09:18")),
     ]
-    assert restarted.quarantine.read().count() == 6
-    assert len(restarted.manifest.commits()) == 3
-    assert (Path(restarted.reads.location()) / "read_date=2022-08-03").is_dir()
+    stored = plain_rows(tmp_path / "out/reads", "source_file", "line_no")
+    assert stored == [("R1_A.txt", 4), ("R1_A.txt", 5), ("R1_B.txt", 4)]
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 2
+    assert (tmp_path / "out/reads/batch=1/read_date=2022-08-03").is_dir()
 
 
-def test_refresh_touches_only_affected_fish_and_can_be_repeated(spark, tmp_path, monkeypatch):
-    detections = loaded(
-        swim(1, "09:10:00@1 09:11:00@1", source_file="A"),
-        swim(2, "09:20@1", source_file="A"),
-        swim(3, "09:30@1", source_file="B"),
-    )
+def test_refresh_touches_only_affected_partitions_and_can_be_repeated(no_guessing, tmp_path, monkeypatch):
+    bystanders = [swim(tag, "10:00@1", source_file=f"other {tag % 13}") for tag in range(100, 160)]
+    late = swim(1, "09:10:00@1 09:11:00@1", source_file="A") + swim(3, "09:30@1", source_file="B")
+    detections = loaded(late, swim(2, "09:20@1", source_file="A"), *bystanders)
     periods = [period(11, "100", "09:00", "12:00")]
-    study = Study.open(spark, write_study(tmp_path, detections=detections, periods=periods))
-    archive = Archive(spark, f"{tmp_path}/archive")
-    archive.seed(study.table("detections"))
+    study = Study.open(no_guessing, write_study(tmp_path, detections=detections, periods=periods))
+    folder = tmp_path / "archive"
+    archive = Archive(no_guessing, str(folder))
+    archive.seed(study.table("detections"), n_buckets=6)
     archive.build_attempts(study)
+    earlier, before = spool(archive.attempts.read(), "earlier"), stamps(folder)
     schema = "source_file string, line_no bigint, tag bigint, antenna int, ts timestamp_ntz"
-    refetched = small_table(spark, [("B", 3, 1, 4, at("09:10:30"))], schema)
+    refetched = small_table(no_guessing, [("B", 3, 1, 4, at("09:10:30")), ("B", 4, 4, 2, at("09:40"))], schema)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(archive, "merge", stop)
+        patch.setattr(archive, "_store", stop)
         archive.refresh(study, refetched)
     assert archive.reads.read().count() == len(detections)
 
-    for _ in range(2):
+    touched = small_table(no_guessing, [(tag, "B") for tag in (1, 3, 4)], "tag bigint, source_file string")
+    cells = rows_of(touched.select(bucket_of("tag", 6), bucket_of("source_file", 6)))
+    needed = {name for tag, file in cells for name in (f"tag_bucket={tag}", f"file_bucket={file}")}
+    with unreadable(folder / path for path in before if not needed & set(path.parts)):
         archive.refresh(study, refetched)
-        assert rows_of(archive.attempts.read(), "tag", "presence", "max_antenna") == [(1, 1, 4), (2, 1, 1)]
-        assert rows_of(archive.attempts.read_latest(), "tag") == [(1,)]
-        assert rows_of(archive.reads.read(), "source_file", "origin") == [("A", "archive")] * 3 + [("B", "log")]
+    rewritten = {name for tag, file in cells for name in (f"attempts/{tag}", f"reads/{tag}/{file}")}
+    assert {re.sub(r"\w+=", "", name) for name in written_since(before, folder)} == rewritten
+
+    archive.refresh(study, refetched)
+    changes = with_change_kind(archive.attempts.read(), earlier, ["tag", "presence"]).where("tag < 100")
+    assert rows_of(changes, "tag", "presence", "max_antenna", "change_kind") == [
+        (1, 1, 4, "updated"),
+        (1, 2, 1, "deleted"),
+        (2, 1, 1, "unchanged"),
+        (3, 1, 1, "deleted"),
+        (4, 1, 2, "inserted"),
+    ]
+    stored = plain_rows(folder / "reads", "source_file", "origin")
+    assert stored[:5] == [("A", "archive")] * 3 + [("B", "log")] * 2 and len(stored) == 5 + len(bystanders)
+
+
+def test_corrected_sheets_update_the_export_and_are_logged(spark, tmp_path):
+    periods = [period(11, "100", "09:00", "12:00"), period(13, "150", "13:00", "16:00")]
+    subjects = [(tag, species, 150.0, None, None) for tag, species in enumerate("RRRkR", start=1)]
+    # The second read of fish 1 lies in no period, and takes its trial from the first. Fish 2 never tries.
+    reads = loaded(swim(1, "11:00@1 12:30@1"), swim(3, "14:00@1"), swim(4, "14:00@1"))
+    sheets = {"periods": periods, "subjects": subjects, "roster": [(2, 11), (5, 13)]}
+    study = Study.open(spark, write_study(tmp_path, detections=reads, **sheets))
+    corrected = (
+        study.table("periods").withColumn("temp", F.when(F.col("trial") == 11, 18).otherwise(F.col("temp"))),
+        study.table("subjects").where("tag != 5").withColumn("species", F.upper("species")),
+    )
+    job = CorrectableExport(study, f"{tmp_path}/out")
+
+    assert rows_of(job.correct(*corrected), "tag", "day_interval", "change_kind", "temp") == [
+        *((1, interval, "updated", 18) for interval in (1, 2, 3)),
+        (2, 1, "updated", 18),
+        (4, 1, "inserted", 15),
+        (4, 2, "inserted", 15),
+        (5, 1, "deleted", 15),
+    ]
+    assert job.correct(*corrected).isEmpty()
+    afresh = study.with_sheets(periods=corrected[0], subjects=corrected[1]).attempt_rate()
+    assert plain_rows(job.export.path, *ATTEMPT_RATE_COLUMNS) == rows_of(afresh, *ATTEMPT_RATE_COLUMNS)
 
 
 def test_compacted_files_are_sorted_and_incomplete_rows_set_aside(spark, awkward_study, tmp_path):
     detections = Study.open(spark, awkward_study).table("detections")
     reads = compact_reads(detections, str(tmp_path))
 
-    files = [pq.ParquetFile(path).read() for path in Path(reads.location()).glob("read_date=*/*.parquet")]
+    files = [pq.ParquetFile(path).read() for path in Path(reads.path).glob("read_date=*/*.parquet")]
     assert all(file.equals(file.sort_by([("tag", "ascending"), ("ts", "ascending")])) for file in files)
     set_aside = rows_of(StoredTable.open(spark, f"{tmp_path}/quarantine").read(), "reason")
     assert set(set_aside) == {("null_tag",), ("null_antenna",), ("null_ts",)}
@@ -180,5 +249,5 @@ def test_ingest_and_live_jobs_run_from_the_command_line(spark, study_dir, tmp_pa
         write_table(tmp_path / f"feed/{seq}.parquet", "detections", [(seq, *read)])
     main(["watch", "runs", str(study_dir), f"{tmp_path}/feed", f"{tmp_path}/live", "--files-per-batch", "1"])
     runs = StoredTable.open(spark, f"{tmp_path}/live/result")
-    assert len(runs.commits()) == 2
+    assert runs.last_label() == "batch-1"
     assert rows_of(runs.read(), "run_start", "run_stop") == [(at("09:00"), at("09:00:30"))]

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import random
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from fishladder import Study
-from fishladder.operators import graph, tracks
+from fishladder.jobs.ingest import Downloads
+from fishladder.operators import graph, skew, tracks
+from fishladder.operators.calendar import DAY_KEYS, assign_periods, period_days
 from fishladder.operators.slots import condense, with_slot
 from fishladder.plans import attempts
-from fishladder.scratch import checkpoint, small_table
+from fishladder.scratch import small_table
 from fishladder.sources import study_folder
-from tests.support import rows_of, sample_study
+from tests.support import at, loaded, period, rows_of, sample_study, swim, write_study
 
 
 def flood(spark, n_reads: int, seconds: str):
@@ -28,15 +31,6 @@ def plan_of(rows, capsys) -> str:
     return capsys.readouterr().out
 
 
-@pytest.fixture
-def no_guessing(spark):
-    """A session in which no table is taken to be small, as on a large study."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    return session
-
-
 def test_a_flooding_tag_condenses_to_one_row_per_slot(spark):
     slots = condense(with_slot(flood(spark, 360_000, "id / 100"), gap_s=40))
     assert rows_of(slots.agg(F.count("*"), F.sum("n_reads"))) == [(3600 / 40, 360_000)]
@@ -58,6 +52,51 @@ def test_reads_are_scanned_once_and_condensed_before_any_shuffle(no_guessing, ca
     assert not re.search("NestedLoop|Cartesian|Python|SinglePartition", plan)
 
 
+def test_slots_are_shuffled_twice(no_guessing, awkward_study, capsys):
+    plan = plan_of(Study.open(no_guessing, awkward_study).presences(), capsys)
+    assert plan.split("detections.parquet")[0].count("Exchange hashpartitioning") == 2
+
+
+def test_excluded_tags_are_dropped_before_reads_are_shuffled(no_guessing, awkward_study, monkeypatch, capsys):
+    gaps = attempts.read_gaps(no_guessing, awkward_study)
+    *above_scans, _ = plan_of(gaps, capsys).split("detections.parquet")
+    assert all("LeftAnti" in above.rsplit("Exchange hashpartitioning", 1)[1] for above in above_scans)
+
+    monkeypatch.setattr(study_folder, "SMALL_SHEET_BYTES", 0)
+    assert rows_of(attempts.read_gaps(no_guessing, awkward_study)) == rows_of(gaps)
+
+
+def test_only_downloads_that_may_need_a_repair_are_put_in_order(spark, awkward_study, capsys):
+    study = Study.open(spark, awkward_study)
+    plan = plan_of(Downloads.parse(study.folder.log_lines(), study.config).reads(), capsys)
+    to_repair, in_order = re.split(r"\n   \+- ", plan)
+    assert "Window" in to_repair and not re.search("Window|hashpartitioning", in_order)
+
+
+def test_copies_of_one_read_get_their_labels_in_many_tasks(no_guessing, awkward_study):
+    no_guessing.conf.set("spark.sql.adaptive.enabled", "false")
+    study = Study.open(no_guessing, awkward_study).with_rows(flood(no_guessing, 8000, "0"))
+    per_task = study.spread_to_reads(study.presences()).groupBy(F.spark_partition_id()).count()
+    assert all(800 < size < 1200 for (size,) in rows_of(per_task, "count"))
+
+
+def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(no_guessing, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
+    no_guessing.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = no_guessing.range(8000).selectExpr("id", "IF(id < 7990, 0, id) AS key")
+    found = skew.lookup(rows, small_table(no_guessing, [(0, 1), (7999, 2)], "key long, n int"), ["key"], ["id"], "left")
+    assert rows_of(found.groupBy("n").count()) == [(1, 7990), (2, 1), (None, 9)]
+    assert max(rows_of(found.groupBy(F.spark_partition_id()).count(), "count")) < (2500,)
+
+
+def test_a_mistyped_century_adds_few_rows_to_the_calendar(spark, tmp_path):
+    endless = period(11, "100", "09:00", "12:00", trial_stop=at("12:00", date(9999, 8, 3)))
+    reads = loaded(swim(1, "08:00@1 10:00@1"), swim(1, "08:00@1", date(2500, 1, 1)))
+    study = Study.open(spark, write_study(tmp_path, periods=[endless], detections=reads))
+    assert period_days(study.calendar()).count() == DAY_KEYS
+    assert rows_of(assign_periods(study.reads(), study.calendar()), "seq", "trial") == [(1, None), (2, 11), (3, 11)]
+
+
 def test_an_oversized_calendar_is_joined_without_a_broadcast(no_guessing, awkward_study, monkeypatch, capsys):
     usual = attempts.presence_starts(no_guessing, awkward_study)
     monkeypatch.setattr(study_folder, "SMALL_SHEET_BYTES", 0)
@@ -71,10 +110,10 @@ def test_an_oversized_calendar_is_joined_without_a_broadcast(no_guessing, awkwar
 def test_long_chains_and_hubs_contract_in_few_passes(spark, monkeypatch):
     chain = random.Random(0).sample(range(1000), 1000)
     links = [*zip(chain, chain[1:], strict=False), *((5000, spoke) for spoke in range(2000, 2500)), (7000, 7001)]
-    passes = []
-    monkeypatch.setattr(graph, "checkpoint", lambda rows: passes.append(rows) or checkpoint(rows))
+    passes, contract = [], graph._contract
+    monkeypatch.setattr(graph, "_contract", lambda *tables: passes.append(tables) or contract(*tables))
 
-    components = graph.connected_components(graph.both_ways(small_table(spark, links, "a bigint, b bigint"), "a", "b"))
+    components = graph.connected_components(small_table(spark, links, "node bigint, neighbour bigint"))
     sizes = components.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size"))
     assert rows_of(sizes, "least", "size") == [(0, 1000), (2000, 501), (7000, 2)]
     assert len(passes) < 25

@@ -6,15 +6,16 @@ import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from fishladder import Study
-from fishladder.scratch import collect_bounded, scratch_folder, shared_folder, small_table
-from fishladder.sources import downloads
+from fishladder.scratch import Workspace, collect_bounded, scratch_folder, shared_folder, small_table
+from fishladder.sources import downloads, tables
 from fishladder.sources.study_folder import StudyFolder
 from fishladder.sources.tables import StoredTable
-from tests.support import at, download, rows_of
+from tests.support import at, download, plain_rows, rows_of, stamps, written_since
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 10**6], ids=["split", "whole"])
@@ -40,13 +41,27 @@ def test_lines_keep_their_file_and_number(spark, tmp_path, monkeypatch, whole_fi
     ]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6], ids=["split", "whole"])
+def test_byte_order_marks_are_skipped_and_names_kept(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(downloads, "WHOLE_FILE_BYTES", whole_file_bytes)
+    text = "a\r\n\ufeffb"
+    files = {"R1%5FA.txt": text, "R1_A.txt": f"\ufeff{text}", "R[1]*.gz": text, "R{1}.gz": f"\ufeff{text}"}
+    for name, content in (files | {"only a mark": "\ufeff"}).items():
+        (tmp_path / name).write_bytes(gzip.compress(content.encode()) if name.endswith(".gz") else content.encode())
+
+    lines = [line for name in files for line in download(name, "a", "\ufeffb")]
+    assert rows_of(downloads.scan_logs(spark, str(tmp_path))) == lines
+    assert sorted(downloads.list_downloads(spark, str(tmp_path))) == [*files, "only a mark"]
+
+
 def test_downloads_that_are_not_asked_for_are_not_opened(spark, tmp_path):
     wanted = [f"é +%20'{number}.txt" for number in range(12)]
     for name in wanted:
         (tmp_path / name).write_text("line")
     # A broken archive made up for the test: opening it would fail.
     (tmp_path / "other.gz").write_text("not compressed")
-    assert downloads.scan_logs(spark, str(tmp_path), only=wanted).count() == len(wanted)
+    paths = downloads.list_downloads(spark, str(tmp_path))
+    assert downloads.scan_logs(spark, str(tmp_path), only=[paths[name] for name in wanted]).count() == len(wanted)
 
 
 def test_written_downloads_read_back_exactly(spark, awkward_study, tmp_path):
@@ -109,48 +124,58 @@ def test_replacing_a_table_leaves_only_the_new_rows(spark, tmp_path, file_format
     assert rows_of(StoredTable.open(spark, str(tmp_path)).read()) == rows
 
 
-def test_upserts_supersede_by_key(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), key=["name"], partition_by=["size"])
-    table.upsert(pairs(spark, ("a", 1), ("a", 2), ("b", 1), ("c", 1)))
-    first = table.read()
-    table.upsert(pairs(spark, ("a", 3), ("d", 1)))
-    table.upsert(pairs(spark), keys=pairs(spark, ("b", 0), ("d", 0)))
-    table.append(pairs(spark, ("b", 5)), "last")
-
-    expected = [("a", 3), ("b", 5), ("c", 1)]
-    assert rows_of(StoredTable.open(spark, str(tmp_path)).read()) == expected
-    assert first.count() == 4
-    table.compact()
-    assert rows_of(spark.read.parquet(table.location())) == rows_of(table.read()) == expected
-    assert table.last_label() == "last"
+def test_a_replaced_table_is_plain_and_in_order_however_many_files_it_had(spark, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/out put")
+    for n_files in (3, 5, 2):
+        table.replace(spark.range(10 * n_files, numPartitions=n_files))
+        files = sorted(tmp_path.rglob("*.parquet"))
+        assert [row for file in files for row in pq.read_table(file)["id"].to_pylist()] == list(range(10 * n_files))
+        assert spark.read.parquet(table.path).count() == 10 * n_files
 
 
-def test_compacting_appends_leaves_older_rows_where_they_are(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
-    for size in range(5):
-        table.append(pairs(spark, ("a", size)))
-        table.compact(after_writes=2)
+def test_upserts_rewrite_only_the_partitions_that_they_touch(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), ["size"])
+    table.upsert(pairs(spark, ("a", 1), ("b", 1), ("a", 2), ("c", 4)), pairs(spark))
+    before = stamps(tmp_path)
+    table.upsert(pairs(spark, ("a", 3), ("d", 1)), stale=pairs(spark, ("a", 1), ("a", 2)))
+    table.append(pairs(spark, ("e", 3)), "last")
 
-    assert rows_of(table.read()) == [("a", size) for size in range(5)]
-    superseded = table.superseded_folders()
-    assert [folder.rpartition("=")[2] for folder in superseded] == ["1", "2", "4", "5"]
-    assert not any(f"{folder}/" in file for folder in superseded for file in table.read().inputFiles())
+    expected = [("a", 3), ("b", 1), ("c", 4), ("d", 1), ("e", 3)]
+    assert plain_rows(tmp_path, "name", "size") == rows_of(StoredTable.open(spark, str(tmp_path)).read()) == expected
+    assert written_since(before, tmp_path) == {"size=1", "size=2", "size=3"}
+    assert table.last_label() == "last"
 
 
-def test_a_table_is_not_read_under_the_wrong_key(spark, tmp_path):
-    StoredTable(spark, str(tmp_path), key=["name"]).upsert(pairs(spark, ("a", 1)))
+def test_a_folder_of_other_files_or_another_layout_is_refused(spark, tmp_path):
+    StoredTable(spark, f"{tmp_path}/own").replace(pairs(spark, ("a", 1)))
     with pytest.raises(ValueError, match="was written with"):
-        StoredTable(spark, str(tmp_path)).read()
+        StoredTable(spark, f"{tmp_path}/own", file_format="csv").replace(pairs(spark))
+    with pytest.raises(FileExistsError, match="did not write"):
+        StoredTable(spark, str(tmp_path)).replace(pairs(spark))
+    assert plain_rows(tmp_path / "own", "name") == [("a",)]
 
 
-def test_a_failed_write_changes_nothing(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), key=["name"])
-    table.replace(pairs(spark, ("a", 1)))
+def test_a_failed_write_changes_nothing_and_a_stopped_copy_is_completed(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, f"{tmp_path}/table", ["size"])
+    table.replace(pairs(spark, ("a", 1), ("b", 1)))
     with pytest.raises(PySparkException):
-        table.upsert(pairs(spark, ("a", 2)), keys=spark.range(1).selectExpr("string(raise_error('lost')) AS name"))
-    assert rows_of(table.read()) == [("a", 1)]
-    table.upsert(pairs(spark, ("b", 3)))
-    assert rows_of(table.read()) == [("a", 1), ("b", 3)]
+        table.replace(spark.range(1).selectExpr("string(raise_error('lost')) AS name", "1 AS size"))
+    assert [path.name for path in tmp_path.iterdir()] == ["table"] and table.read().count() == 2
+
+    def tear(_, stem, copies):
+        Path(stem + copies[0][1]).write_text("half a file, made up for the test")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(tables, "copy_files", tear)
+        table.upsert(pairs(spark, ("c", 1)), stale=pairs(spark, ("a", 1)), label="stopped")
+    assert table.last_label() == "stopped" and plain_rows(table.path, "name") == [("b",), ("c",)]
+
+
+def test_a_workspace_is_gone_after_its_block(spark):
+    with Workspace(spark, "test") as work:
+        (file,) = work.spool(spark.range(1, numPartitions=1)).inputFiles()
+    assert not Path(file.removeprefix("file:")).parents[1].exists()
 
 
 def test_scratch_folders_are_new_and_shared(spark):

@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
+import re
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from fishladder import Study, streaming
-from fishladder.sources.tables import StoredTable
-from fishladder.streaming import base
-from tests.support import at, download, loaded, period, rows_of, swim, write_study, write_table
+from fishladder import StoredTable, Study, streaming
+from fishladder.scratch import Workspace
+from tests.support import (
+    at,
+    download,
+    loaded,
+    period,
+    rows_of,
+    stamps,
+    swim,
+    unreadable,
+    write_study,
+    write_table,
+    written_since,
+)
+
+AUGUST = {day: date(2022, 8, day) for day in range(1, 32)}
 
 
 @pytest.fixture(scope="module")
@@ -18,6 +33,7 @@ def study(spark, tmp_path_factory):
         tmp_path_factory.mktemp("live"),
         periods=[
             period(11, "100", "09:00", "12:00", configuration=500),
+            period(51, "100", "09:00", "12:00", AUGUST[20], configuration=500),
             period(11, "100", "09:00", "11:00", calendar="two_hour"),
             period(12, "MDB", "11:00", "13:00", calendar="two_hour"),
         ],
@@ -25,7 +41,7 @@ def study(spark, tmp_path_factory):
         subjects=[(2, "R", None, None, None)],
         excluded_tags=[(99, "test")],
     )
-    return Study.open(spark, study_dir)
+    return Study.open(spark, study_dir, tag_buckets=3)
 
 
 def follow(job_class, study: Study, folder: Path, *deliveries: list[tuple]) -> list[list[tuple]]:
@@ -46,14 +62,44 @@ def test_a_late_read_joins_two_runs(study, tmp_path):
     assert after == [(1, at("09:00"), at("09:01:20"), 3, 3), (2, at("09:00"), at("09:00"), 1, 1)]
 
 
-@pytest.mark.parametrize("compact_after", [1, 50])
-def test_a_late_read_splits_a_presence(study, tmp_path, monkeypatch, compact_after):
-    monkeypatch.setattr(base, "COMPACT_AFTER_BATCHES", compact_after)
+def test_a_late_read_splits_a_presence(study, tmp_path):
     before, after = follow(streaming.LivePresences, study, tmp_path, swim(1, "09:00@4 11:00@5"), swim(1, "10:00@1"))
     assert before == [(1, at("09:00"), at("11:00"), 2, 1, 5, 5)]
     assert [presence[1:5] for presence in after] == [(at(time), at(time), 1, 0) for time in ("09:00", "10:00", "11:00")]
 
 
+def test_a_late_read_joins_runs_across_midnight(study, tmp_path):
+    early = swim(1, "23:59:20@1") + swim(1, "00:00:30@2", AUGUST[4])
+    *_, after = follow(streaming.LiveRuns, study, tmp_path, early, swim(1, "23:59:55@1"), swim(1, "00:01@3", AUGUST[4]))
+    assert after == [(1, at("23:59:20"), at("00:01", AUGUST[4]), 4, 3)]
+
+
+def test_a_late_read_reaches_presences_that_are_weeks_away(study, tmp_path):
+    early = swim(1, "09:00@4") + swim(2, "09:00@9") + [*swim(1, "10:00@5", AUGUST[20]), *swim(2, "10:00@5", AUGUST[20])]
+    late = swim(1, "10:00@1", AUGUST[10]) + swim(2, "10:00@6", AUGUST[10])
+    before, after = follow(streaming.LivePresences, study, tmp_path, early, late)
+    assert [(tag, start.day, stop.day) for tag, start, stop, *_ in before] == [(1, 3, 20), (2, 3, 3), (2, 20, 20)]
+    spans = [(tag, start.day, stop.day) for tag, start, stop, *_ in after]
+    assert spans == [(1, 3, 3), (1, 10, 10), (1, 20, 20), (2, 3, 3), (2, 10, 20)]
+
+
+@pytest.mark.parametrize(
+    "job_class", [streaming.LiveRuns, streaming.LivePresences, streaming.AntennaActivity, streaming.FullPassages]
+)
+def test_a_batch_neither_reads_nor_writes_unrelated_days(study, tmp_path, job_class):
+    season = loaded(*(swim(1, "09:00:00@1 09:00:30@12", AUGUST[day]) for day in range(11, 18)))
+    write_table(tmp_path / "feed/season.parquet", "detections", season)
+    job, out = job_class(study, f"{tmp_path}/out"), tmp_path / "out"
+    job.catch_up(job.read_feed(f"{tmp_path}/feed"))
+
+    before, results = stamps(out), rows_of(job.result())
+    write_table(tmp_path / "feed/late.parquet", "detections", [(99, *swim(1, "09:00:40@12", AUGUST[14])[0])])
+    with unreadable(out / path for path in before if re.search("/day=2022-08-1[1267]", str(path))):
+        job.catch_up(job.read_feed(f"{tmp_path}/feed"))
+    assert set(re.findall("day=2022-08-(..)", str(written_since(before, out)))) == {"14"}
+    assert len(rows_of(job.result())) == len(results) and rows_of(job.result()) != results
+
+
 def test_a_late_read_moves_the_peak_earlier(study, tmp_path):
     results = follow(streaming.BestAscents, study, tmp_path, swim(1, "10:00@5 10:10@2 11:30@9"), swim(1, "09:30@5"))
     assert results[-1] == [(1, 11, 5, at("09:30"), at("09:30"), at("10:10"), 3)]
@@ -91,10 +137,10 @@ def test_each_offender_is_reported_once_on_arrival(study, tmp_path):
 @pytest.mark.parametrize(
     ("job_class", "failing_step"),
     [
-        (streaming.LiveRuns, "compact"),
-        (streaming.BestAscents, "compact"),
-        (streaming.LivePresences, "upsert"),
-        (streaming.AntennaActivity, "upsert"),
+        (streaming.LiveRuns, (Workspace, "__exit__")),
+        (streaming.BestAscents, (Workspace, "__exit__")),
+        (streaming.LivePresences, (streaming.LivePresences, "_presences")),
+        (streaming.AntennaActivity, (StoredTable, "upsert")),
     ],
 )
 def test_a_batch_replayed_after_a_crash_counts_once(study, tmp_path, monkeypatch, job_class, failing_step):
@@ -102,7 +148,7 @@ def test_a_batch_replayed_after_a_crash_counts_once(study, tmp_path, monkeypatch
         raise RuntimeError("killed")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="killed"):
-        patch.setattr(StoredTable, failing_step, crash)
+        patch.setattr(*failing_step, crash)
         follow(job_class, study, tmp_path, swim(1, "09:00:00@1 09:00:10@2"))
 
     write_table(tmp_path / "feed/later.parquet", "detections", [(3, 1, 2, at("09:00:20"), "R1_A.txt")])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fishladder import Study
+from fishladder.config import StudyConfig
 from fishladder.functions.rules import classify_presence
 from tests.support import DAY, assert_same_rows, at, loaded, period, rows_of, swim, write_study
 
@@ -146,5 +147,5 @@ def test_every_pair_of_flows_has_its_category(spark):
     expected = [(first, last, categories[i][j]) for i, first in enumerate(flows) for j, last in enumerate(flows)]
     expected.append((None, None, None))
     ends = spark.createDataFrame([row[:2] for row in expected], "first string, last string")
-    classified = ends.withColumn("category", classify_presence(F.col("first"), F.col("last"), ("100", "150")))
+    classified = ends.withColumn("category", classify_presence(F.col("first"), F.col("last"), StudyConfig()))
     assert_same_rows(rows_of(classified), expected)
