@@ -26,8 +26,8 @@ class Letters(NamedTuple):
     codes: np.ndarray
     owners: np.ndarray
 
-    def hashed_grams(self, n: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """The owner of each run of ``n`` entries within one text, and the run's hash of so many bits."""
+    def hashed_grams(self, n: int, bits: int, across_words: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """The owner of each run of ``n`` entries within one text, or one word, and the run's hash of so many bits."""
         count = max(len(self.codes) - n + 1, 0)
         hashes = np.full(count, n << 24, np.uint32)
         for place in range(n):
@@ -35,6 +35,8 @@ class Letters(NamedTuple):
             hashes *= _MULTIPLIER
         hashes ^= hashes >> np.uint32(15)
         inside = self.owners[:count] == self.owners[n - 1 :]
+        for place in () if across_words else range(1, n - 1):
+            inside &= self.codes[place : place + count] != 0
         return self.owners[:count][inside], (hashes[inside] * _MULTIPLIER) >> np.uint32(32 - bits)
 
 

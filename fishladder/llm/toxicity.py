@@ -1,6 +1,6 @@
 """Toxicity scores of texts whose disguised words have first been restored.
 
-The classifier is a noisy OR over character n-grams: each n-gram that a text holds has its own chance
+The classifier is a noisy OR over the n-grams of words: each one that a text holds has its own chance
 of making it toxic. One insult thus counts as much in a book as in a line, and length alone counts
 for nothing. The fit is a convex problem in which a few n-grams explain the toxic examples, and all
 those that merely came along with them get a weight of zero.
@@ -92,7 +92,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _distinct_grams(texts: list[str], wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct hashed n-grams, or only the ``wanted`` ones, with their owners."""
     letters = letters_of(texts)
-    owners, grams = np.concatenate([letters.hashed_grams(length, FEATURE_BITS) for length in GRAM_LENGTHS], axis=1)
+    by_length = [letters.hashed_grams(length, FEATURE_BITS, across_words=False) for length in GRAM_LENGTHS]
+    owners, grams = np.concatenate(by_length, axis=1)
     if wanted is not None:
         is_wanted = np.zeros(1 << FEATURE_BITS, bool)
         is_wanted[wanted] = True

@@ -54,7 +54,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns that no operator may read or change. Maps can be neither hashed nor compared."""
-    return rows.select("*", *(F.create_map(F.lit(1), F.lit(name)).alias(name) for name in (*CLASHING, *names)))
+    new = (name for name in (*CLASHING, *names) if name not in rows.columns)
+    return rows.select("*", *(F.create_map(F.lit(1), F.lit(name)).alias(name) for name in new))
 
 
 def assert_keeps_clashes(result: DataFrame) -> None:
