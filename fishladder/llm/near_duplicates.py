@@ -12,12 +12,14 @@ classes are exact without listing the pairs of a bucket:
 
 Shingles that no other candidate has cannot overlap with anything, which bounds the similarity from
 above. Comparisons that this bound rules out are skipped, and so are members that it rules out for a
-whole bucket, such as the many texts that only share a boilerplate passage. No link is lost by that.
+whole bucket, such as the many texts that only share a boilerplate passage. In step 3, parity bitmaps
+give a second, tighter bound (Sandes, Teodoro and Melo, "Bitmap filter", 2020). Neither loses a link.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,7 @@ from fishladder.scratch import Workspace, spool
 
 # A bucket's members meet its outsiders in parts of about this size, each under its own join key.
 MEMBERS_PER_PART = 256
+PARITY_BITS_PER_SHINGLE = 2
 
 
 @dataclass(frozen=True)
@@ -83,13 +86,13 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
         members = work.spool(lookup(banded, shared, ["bucket"], ["node"]))
 
         candidates = work.spool(members.groupBy("node", *KEY).agg(F.max(_in_crowd()).alias("in_crowd")))
-        texts = work.spool(_texts_of(candidates, docs))
+        texts = work.spool(_texts_of(candidates, docs, likeness))
         members = _with_profiles(members, work.spool(_private_weights(texts, likeness)))
         members = work.spool(lookup(members, work.spool(_pivots(members)), ["bucket"], ["profile.node"]))
 
         to_pivots = work.spool(_verified(_pairs_with_pivots(members, likeness), texts, likeness))
         undecided = work.spool(_undecided(members, work.spool(_clans(to_pivots)), likeness))
-        to_outsiders = work.spool(_verified(_pairs_with_outsiders(undecided, likeness, work), texts, likeness))
+        to_outsiders = work.spool(_verified(_pairs_with_outsiders(undecided, texts, likeness, work), texts, likeness))
         links = to_pivots.union(to_outsiders).select("node", F.col("other.node").alias("neighbour"))
         return spool(_name_classes(rows, nodes, connected_components(links), work), "near-duplicate-classes")
 
@@ -124,9 +127,24 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
     return texts.withColumn("node", F.col("first.row"))
 
 
-def _texts_of(candidates: DataFrame, docs: DataFrame) -> DataFrame:
-    keyed = docs.select(*key_columns(), "text")
-    return keyed.join(broadcast_if_few(candidates), list(KEY)).drop(*KEY).dropDuplicates(["node"])
+def _texts_of(candidates: DataFrame, docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each candidate's ``text`` and its ``parities``: a bitmap in which every shingle flips one bit.
+
+    The bitmap's length is a power of two, so folding it in half gives that of the next smaller length.
+    """
+
+    def parities(texts: pa.Array) -> pa.Array:
+        bags = shingle_bags(texts, likeness.shingle_words)
+        lengths = 1 << np.frexp(bags.totals() * PARITY_BITS_PER_SHINGLE // 64)[1].astype(np.int64)
+        bits = bags.elements.view(np.int64) % (64 * lengths[bags.owners])
+        bitmaps = np.zeros(lengths.sum(), np.int64)
+        places = (np.cumsum(lengths) - lengths)[bags.owners] + bits // 64
+        np.bitwise_xor.at(bitmaps, places, bags.weights % 2 << bits % 64)
+        return lists(np.repeat(np.arange(len(texts)), lengths), bitmaps, len(texts))
+
+    found = docs.select(*key_columns(), "text").join(broadcast_if_few(candidates), list(KEY))
+    distinct = found.drop(*KEY).dropDuplicates(["node"])
+    return distinct.withColumn("parities", text_function(parities, "array<long>")("text"))
 
 
 def _private_weights(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -166,6 +184,19 @@ def _could_link(one: Column, other: Column, likeness: Likeness) -> Column:
     return F.try_divide(overlap, one.weight + other.weight - overlap) >= likeness.threshold
 
 
+def _parities_allow_link(one: Column, other: Column, both_weights: Column, likeness: Likeness) -> Column:
+    """Each bit in which two bitmaps differ takes a shingle that one text has more often than the other."""
+    length = F.least(F.size(one), F.size(other))
+
+    def differing(total: Column, place: Column) -> Column:
+        halves = (F.get(bitmap, place + half * length) for bitmap in (one, other) for half in (0, 1))
+        return total + F.bit_count(reduce(lambda a, b: a.bitwiseXOR(b), map(F.zeroifnull, halves)))
+
+    unshared = F.aggregate(F.sequence(F.lit(0), length - 1), F.lit(0), differing)
+    incomparable = F.greatest(F.size(one), F.size(other)) > 2 * length
+    return incomparable | (F.try_divide(both_weights - unshared, both_weights + unshared) >= likeness.threshold)
+
+
 def _pairs_with_pivots(members: DataFrame, likeness: Likeness) -> DataFrame:
     own, pivot = F.col("profile"), F.col("pivot")
     hopeful = members.where((own.node != pivot.node) & _could_link(own, pivot, likeness))
@@ -187,7 +218,7 @@ def _undecided(members: DataFrame, clans: DataFrame, likeness: Likeness) -> Data
     return in_clans.select("bucket", "profile", F.coalesce("clan", "node").alias("clan"))
 
 
-def _pairs_with_outsiders(members: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
+def _pairs_with_outsiders(members: DataFrame, texts: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
     """The pairs that could still join two clans. Members of one clan never meet each other."""
     divided = members.groupBy("bucket").agg(
         F.min_by("clan", "profile").alias("main_clan"),
@@ -195,15 +226,21 @@ def _pairs_with_outsiders(members: DataFrame, likeness: Likeness, work: Workspac
         (F.min("clan") < F.max("clan")).alias("is_divided"),
     )
     members = lookup(members, work.spool(divided.where("is_divided")), ["bucket"], ["profile.node"])
+    members = members.join(texts.select("node", "parities"), F.col("profile.node") == F.col("node"))
     own, other = F.col("profile"), F.col("other")
     in_main = F.col("clan") == F.col("main_clan")
-    every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
-    outsiders = members.where(~in_main).select("bucket", every_part, own.alias("other"), F.col("clan").alias("rival"))
+    outsiders = members.where(~in_main).select(
+        "bucket",
+        F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"),
+        own.alias("other"),
+        *(F.col(name).alias(f"other_{name}") for name in ("clan", "parities")),
+    )
     return (
-        members.withColumn("part", F.pmod(F.xxhash64(own.node), "n_parts"))
+        members.withColumn("part", F.pmod(F.xxhash64("node"), "n_parts"))
         .join(outsiders, ["bucket", "part"])
-        .where((in_main | (F.col("clan") < F.col("rival"))) & _could_link(own, other, likeness))
-        .select(own.node.alias("node"), "other")
+        .where((in_main | (F.col("clan") < F.col("other_clan"))) & _could_link(own, other, likeness))
+        .where(_parities_allow_link(F.col("parities"), F.col("other_parities"), own.weight + other.weight, likeness))
+        .select("node", "other")
     )
 
 

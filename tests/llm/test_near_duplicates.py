@@ -8,12 +8,15 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fishladder.llm import near_duplicates
 from fishladder.llm.bag_minhash import signatures, weighted_jaccard
 from fishladder.llm.batches import scramble
+from fishladder.llm.documents import key_columns
 from fishladder.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from fishladder.llm.words import Bags, shingle_bags
+from fishladder.scratch import small_table
 from tests.llm.corpus import assert_keeps_clashes, documents, edited, odd_rows, prose, shingles_of
 from tests.support import check_together, in_order, rows_of
 
@@ -119,3 +122,21 @@ def test_one_row_of_each_class_is_kept(spark, results):
 
 def test_an_empty_table_stays_empty(results):
     assert results["empty"].result().isEmpty()
+
+
+def test_parity_bitmaps_rule_out_only_pairs_that_are_not_linked(spark):
+    texts = {text for _, text in crowded_corpus()[30:182:2] if text} | {prose("fold", n) for n in range(120, 145, 4)}
+    docs, likeness = documents(spark, enumerate(texts)), near_duplicates.Likeness()
+    described = near_duplicates._texts_of(docs.select(F.col("doc_id").alias("node"), *key_columns()), docs, likeness)
+    rows = [(parities, shingles_of(text)) for text, parities in rows_of(described, "text", "parities")]
+    pairs = [
+        (one, other, a.total() + b.total(), similarity(a, b))
+        for (one, a), (other, b) in combinations(rows, 2)
+        if 0.5 <= a.total() / b.total() <= 2
+    ]
+
+    table = small_table(spark, pairs, "one array<long>, other array<long>, weights long, similarity double")
+    allowed = near_duplicates._parities_allow_link(table.one, table.other, table.weights, likeness)
+    found = [value for (value,) in rows_of(table.where(allowed), "similarity")]
+    assert sum(value >= 0.8 for value in found) == sum(pair[-1] >= 0.8 for pair in pairs) > 50
+    assert min(found) > 0.65
