@@ -47,6 +47,8 @@ GRAM_LENGTHS = (1, 2, 3)
 MISTAKE_COST = 1.0
 # Turns a machine's output into a confidence: 0.5 on its boundary, 0.98 at the edge of its margin.
 CONFIDENCE_SLOPE = 4.0
+# Below this score a text is mostly a mix of languages, or a few letters.
+MIN_SCORE = 0.65
 
 
 class Contest(NamedTuple):
@@ -147,7 +149,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumns({"lang_pred": verdict.lang_pred, "score": verdict.score})
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
     """The documents, unchanged, whose language :func:`identify_language` finds with at least this score."""
     verdict = _verdict(docs.sparkSession, model)
     return docs.where((verdict.lang_pred != UNDETERMINED) & (verdict.score >= min_score))
