@@ -17,7 +17,7 @@ def select_calendar(periods: DataFrame, name: str) -> DataFrame:
 
 
 def day_key(time: str) -> Column:
-    """The day of a time or date, counted round a cycle of ``DAY_KEYS``."""
+    """The day of a time or date, modulo ``DAY_KEYS``."""
     return F.pmod(F.unix_date(F.col(time).cast("date")), F.lit(DAY_KEYS))
 
 

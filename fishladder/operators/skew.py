@@ -28,21 +28,28 @@ def with_salt(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     return rows.withColumn(SALT, F.pmod(F.xxhash64(*identity), F.lit(salt_count(rows.sparkSession))).cast("int"))
 
 
-def lookup(
+def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join to a stored, narrow ``table`` that never gathers the ``rows`` of a key in one task.
+    """An inner or left join that never gathers the ``rows`` of a key in one task.
 
-    The table is broadcast if a count shows it to be small. Otherwise each key's rows are salted by
-    what tells them apart, their ``identity``, and the table's rows are copied to the salts that occur.
+    They are salted by what tells them apart, their ``identity``, and the rows of ``table`` are copied to
+    the salts that occur.
     """
-    if table.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), list(keys), how)
     salted = with_salt(rows, identity)
     copies = salted.select(*keys, SALT).distinct().join(table, list(keys))
     return salted.join(copies, [*keys, SALT], how).drop(SALT)
 
 
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`salted_join` to a stored, narrow ``table``, or a broadcast of it if a count shows it to be small."""
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, identity, how)
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Hint a broadcast of narrow, stored ``rows`` if a count shows them to be few; else they are shuffled."""
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
