@@ -25,7 +25,7 @@ from pyspark.sql.types import DataType
 from fishladder.llm.batches import enumerate_runs, text_function
 from fishladder.llm.documents import KEY, common_prefix, key_columns, without
 from fishladder.llm.words import Words, encoded, phrase_hashes
-from fishladder.operators.skew import lookup
+from fishladder.operators.skew import salted_join
 from fishladder.scratch import Workspace, spool
 
 _WINNOWED = """n_words long, prints array<struct<
@@ -97,7 +97,7 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFr
 
         prints = rows.select("row", F.inline("prints"))
         in_items = items.withColumnsRenamed({"before": "item_before", "after": "item_after"})
-        hits = lookup(prints, in_items, ["fingerprint", "width", "gram"], ["row"])
+        hits = salted_join(prints, in_items, ["fingerprint", "width", "gram"], ["row"])
         judged = _judge(rows.drop("prints").join(_extend(hits), "row", "left"), rule)
         return spool(judged, "benchmark-overlap")
 

@@ -39,7 +39,7 @@ _FURNITURE_NAME = re.compile(
     |signup|social|sponsor\w*|subscribe|toolbar|topbar|widgets?)\b""",
     re.VERBOSE,
 )
-_WORD_BREAK = re.compile(r"(?<=[a-z])(?=[A-Z])|[_\d]")
+_WORD_BREAK = re.compile(r"(?<=[a-z])(?=[A-Z])|_|\d+\b")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A number this long is no character, and one of thousands of digits would make the parser fail.
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")

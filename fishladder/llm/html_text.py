@@ -28,6 +28,8 @@ SIGMA = 1.0
 MARKUP_BONUS = 3.0
 # A line with less of its text outside links is a menu entry.
 MIN_PLAIN_SHARE = 0.25
+# An advert or a site's masthead has less text than this.
+SNIPPET_CHARS = 300
 
 
 def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
@@ -91,10 +93,12 @@ def _settle_furniture(lines: Sequence[Line], elements: Sequence[Element]) -> Non
     landmarks = [found.first for tag in ("main", "h1") if (found := _landmark(elements, tag))]
     for element in elements[1:]:
         if element.is_furniture:
-            share = (chars_before[element.stop] - chars_before[element.first]) / max(chars_before[-1], 1)
-            holds_landmark = any(element.first <= line < element.stop for line in landmarks)
-            holds_page = element.tag == "form" and element.parent.tag == "body" and element.stop - element.first > 3
-            element.is_furniture = not (share > 0.5 and (holds_landmark or holds_page))
+            n_chars = chars_before[element.stop] - chars_before[element.first]
+            holds_most = n_chars > chars_before[-1] / 2
+            if any(element.first <= line < element.stop for line in landmarks):
+                element.is_furniture = not holds_most and (n_chars < SNIPPET_CHARS or element.tag == "header")
+            elif element.tag == "form" and element.parent.tag == "body":
+                element.is_furniture = not (holds_most and element.stop - element.first > 3)
         element.is_furniture |= element.parent.is_furniture
 
 
@@ -109,42 +113,49 @@ def _containers(elements: Sequence[Element]) -> dict[Element, Element]:
 
 def _article_lines(lines: Sequence[Line], elements: Sequence[Element], dense: np.ndarray) -> np.ndarray:
     """Which lines belong to the article that the dense lines point to."""
-    containers = _containers(elements)
+    containers, headline = _containers(elements), _landmark(elements, "h1")
+    holders = [containers[line.element] for line in lines]
     votes: Counter[Element] = Counter()
     for number in np.flatnonzero(dense):
-        votes[containers[lines[number].element]] += lines[number].n_plain_chars
-
-    article, headline = _landmark(elements, "article"), _landmark(elements, "h1")
+        votes[holders[number]] += lines[number].n_plain_chars
     opening = np.flatnonzero(dense[headline.stop :])[:1] + headline.stop if headline else ()
-    at_headline = {containers[lines[number].element] for number in opening}
-
-    def in_article(element: Element) -> bool:
-        return article is not None and article.first <= element.first and element.stop <= article.stop
-
-    best = max(votes, key=lambda one: votes[one] * MARKUP_BONUS ** (in_article(one) + (one in at_headline)))
-    # An article may be cut into like parts.
-    parts = [
-        one
-        for one in votes
-        if (one.parent, one.tag, one.classes) == (best.parent, best.tag, best.classes)
-        and (one is best or one.classes or one.tag == "section")
-    ]
+    article, at_headline = _landmark(elements, "article"), [holders[number] for number in opening]
+    best = max(votes, key=lambda one: votes[one] * MARKUP_BONUS ** (_covers(article, one) + (one in at_headline)))
+
+    # The article may be cut into parts, and its headline and lead may stand before them.
+    around = containers[best.parent or best]
+    is_headed = headline is not None and _covers(around, headline) and headline.stop <= best.first
+    is_headed = is_headed and (around.tag != "body" or headline.stop == best.first)
+    parts = [one for one in votes if one is best or _continues(one, best, lines, headline if is_headed else None)]
+
     wanted = np.zeros(len(lines), bool)
-    for whole in [article] if in_article(best) else parts:
+    for whole in (*parts, *[one for one in elements if one.tag == "article" and _covers(one, best)][-1:]):
         wanted[whole.first : whole.stop] = True
     for inset in _insets(lines, elements, parts):
         wanted[inset.first : inset.stop] = False
-
-    # Its headline and lead may stand before them.
-    around = containers[best.parent or best]
-    if headline and around.first <= headline.first and (around.tag != "body" or headline.stop == parts[0].first):
-        for number in range(headline.first, max(parts[-1].first, headline.stop)):
-            element = lines[number].element
-            is_lead = dense[number] and element.tag == "p" and element.parent is around
-            wanted[number] |= number < parts[-1].stop and (element.tag in HEADINGS or is_lead)
+    for number in range(headline.first, parts[-1].first) if is_headed else ():
+        element = lines[number].element
+        wanted[number] |= element.tag in HEADINGS or (dense[number] and element.tag == "p" and element.parent is around)
+    if headline and _covers(best, headline):
+        wanted[headline.first : headline.stop] = True
     return wanted
 
 
+def _covers(outer: Element | None, inner: Element) -> bool:
+    return outer is not None and outer.first <= inner.first and inner.stop <= outer.stop
+
+
+def _continues(box: Element, best: Element, lines: Sequence[Line], headline: Element | None) -> bool:
+    """Whether a box beside the best is marked up like it, or is plain paragraphs under the same headline."""
+    if (box.parent, box.tag) != (best.parent, best.tag):
+        return False
+    if box.classes == best.classes and (box.classes or box.tag == "section"):
+        return True
+    inside = _own_lines(box, lines)
+    is_plain = all(map(_is_prose, inside)) and sum(line.element.parent is box for line in inside) > 1
+    return headline is not None and headline.stop <= box.first and box.parent.tag != "body" and is_plain
+
+
 def _insets(lines: Sequence[Line], elements: Sequence[Element], parts: Sequence[Element]) -> Iterator[Element]:
     """Unmarked boxes among or beside the article's paragraphs that are built like adverts or comments."""
     own = set(parts)
@@ -152,8 +163,17 @@ def _insets(lines: Sequence[Line], elements: Sequence[Element], parts: Sequence[
         return
     for box in elements[1:]:
         if box.tag in CONTAINERS and box not in own and (box.parent in own or box.parent is parts[0].parent):
-            inside = [line for line in lines[box.first : box.stop] if not line.element.is_furniture]
-            has_link = any(line.n_plain_chars < len(line.text) for line in inside)
-            is_snippet = len(inside) == 1 and (has_link or inside[0].element.tag == "div")
-            if box.parent.tag == "body" or is_snippet or not all(map(_is_prose, inside)):
+            inside = _own_lines(box, lines)
+            if box.parent.tag == "body" or _is_snippet(inside) or not all(map(_is_prose, inside)):
                 yield box
+
+
+def _own_lines(box: Element, lines: Sequence[Line]) -> list[Line]:
+    return [line for line in lines[box.first : box.stop] if not line.element.is_furniture]
+
+
+def _is_snippet(inside: Sequence[Line]) -> bool:
+    """Whether a box is one short line, with a link or without a paragraph of its own."""
+    if len(inside) != 1 or len(inside[0].text) >= SNIPPET_CHARS:
+        return False
+    return inside[0].n_plain_chars < len(inside[0].text) or inside[0].element.tag == "div"

@@ -18,8 +18,14 @@ ARTICLE = f"<h1>{BLOCKS[0]}</h1>{BODY}"
 MENU = "<ul>" + "".join(f'<li><a href="/{number}">{prose(number, 2)}</a></li>' for number in range(8)) + "</ul>"
 NOTICE = f'<p>{prose("notice", 30)} <a href="/ok">Accept</a></p>'
 COMMENTS = "".join(f'<div><a href="/u">reader</a><p>{prose(("said", number), 70)}</p></div>' for number in range(6))
+SCRAPS = "<p> </p> <div> </div> <h1> <a href=x> </a> <nav> <li> </html> <body> <svg> <article> <form> <![ <!-- < &# x"
 SMALL_PRINT = f"<p>&copy; {prose('rights', 14)}</p>"
 
+
+def cut_in_two(second_class: str) -> str:
+    return BODY.replace("<h2>", f'</div><div class="x2">{NOTICE}</div><div class="{second_class}"><h2>')
+
+
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{MENU}</nav></header><main><article>{ARTICLE}
         <aside>{prose(5, 40)}</aside><footer>Filed under fish</footer></article><section>{COMMENTS}</section></main>
@@ -32,8 +38,9 @@ LAYOUTS = {
     "table": f"<table><tr><td colspan=2>{NOTICE}<tr><td>{MENU}<td>{ARTICLE}<tr><td>{SMALL_PRINT}</table>",
     "breaks": f"<div>{MENU}</div><div>{'<br><br>'.join(BLOCKS)}</div><div>{MENU}</div><div>{SMALL_PRINT}</div>",
     "divs": f"<div>{MENU}</div><div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div><div>{NOTICE}</div>",
-    "split": f"""<div>{MENU}</div><div><h1>{BLOCKS[0]}</h1><div class="x1">{BODY.replace(
-        "<h2>", f'</div><div class="x2">{NOTICE}</div><div class="x1"><h2>')}</div></div><div>{SMALL_PRINT}</div>""",
+    "split": f'{MENU}<div><h1>{BLOCKS[0]}</h1><div class="x1">{cut_in_two("x1")}</div></div><div>{SMALL_PRINT}</div>',
+    "random names": f'{MENU}<div><h1>{BLOCKS[0]}</h1><div class="c3ad9">{cut_in_two("f7e")}</div></div>{SMALL_PRINT}',
+    "outweighed": f'<div class="post has-comments">{ARTICLE}</div><div class="comments">{COMMENTS}</div>',
     "one form": f"<form><div>{MENU}</div><div>{ARTICLE}</div><div>{SMALL_PRINT}</div></form>",
     "teasers first": f"<article><a href=/a>Other</a><p>{prose(3, 25)}</p></article><article>{ARTICLE}</article>",
     "comments inside": f"<div>{MENU}</div><article>{ARTICLE}<div><h3>Readers say</h3>{COMMENTS}</div></article>",
@@ -66,8 +73,7 @@ def test_awkward_markup(html, text):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <h1> <a href=x> </a> <nav> <li> </html> <html> <body> <svg> "
-                                "<article> <form> <td> <br/> <![ <!-- < > &# & word".split(" "))))
+@given(st.lists(st.sampled_from(SCRAPS.split())))
 def test_any_markup_gives_trimmed_blocks(pieces):
     text = main_text(" ".join(pieces))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n"))

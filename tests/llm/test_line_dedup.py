@@ -9,6 +9,7 @@ import pytest
 
 from fishladder.llm import suffix_array
 from fishladder.llm.line_dedup import drop_repeated_runs
+from fishladder.operators import skew
 from fishladder.scratch import Workspace, small_table
 from tests.llm.corpus import assert_keeps_clashes, documents, odd_rows, prose
 from tests.support import check_together, in_order, rows_of
@@ -67,6 +68,7 @@ def results(spark):
         patch.setattr(suffix_array, "HEAD_LINES", 3)
         patch.setattr(suffix_array, "MAX_RANKS_PER_BLOCK", 16)
         patch.setattr(suffix_array, "BLOCKS_PER_MERGE", 8)
+        patch.setattr(skew, "MAX_BROADCAST_ROWS", 60)
         return check_together(
             {
                 "ranks": lambda: sorted_suffixes(spark),

@@ -16,6 +16,7 @@ from fishladder.llm.batches import scramble
 from fishladder.llm.documents import key_columns
 from fishladder.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from fishladder.llm.words import Bags, shingle_bags
+from fishladder.operators import skew
 from fishladder.scratch import small_table
 from tests.llm.corpus import assert_keeps_clashes, documents, edited, odd_rows, prose, shingles_of
 from tests.support import check_together, in_order, rows_of
@@ -85,6 +86,7 @@ def results(spark):
     one_bucket = near_duplicates.Likeness(bands=1, entries_per_band=1)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(near_duplicates, "MEMBERS_PER_PART", 5)
+        patch.setattr(skew, "MAX_BROADCAST_ROWS", 100)
         return check_together(
             {
                 "classes": lambda: near_duplicate_classes(docs),
