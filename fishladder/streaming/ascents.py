@@ -59,6 +59,9 @@ class FullPassages(LiveTable):
 
     key = ("tag", "block", *LiveTable.partition_by)
 
+    def result(self) -> DataFrame:
+        return super().result().drop("block")
+
     def update(self, fresh: DataFrame, label: str, work: Workspace) -> None:
         self.remember(fresh, label)
         touched = fresh.select(*self.key).distinct()

@@ -42,7 +42,7 @@ SEASON = {
     "cameras": [(11, at("09:00"))],
     "excluded_tags": [(99, "test"), (99, "test")],
     "detections": loaded(
-        swim(1, "09:10:00@1 09:10:00@2 09:10:10@2 09:10:50@1 09:40:00@1 09:40:04@3 11:20@1 13:10@2 13:15@3"),
+        swim(1, "09:10:00@1 09:10:00@2 09:10:10@2 09:10:50@1 09:40:00@1 09:40:04@3 11:20@1 13:10@1 13:15@3"),
         swim(2, "09:10:00@1 09:10:02@2 09:10:06@3 09:40:05@1 13:20:00@1 13:20:07@4"),
         swim(12, "10:30@1 12:30@1"),
         swim(99, "08:00:00@1 08:00:01@2") + swim(99, "08:00@1", source_file="R2_A.txt"),
@@ -89,7 +89,7 @@ IN_SEASON = {
     "unknown_tags": ("", (12, 2, at("10:30"), at("12:30"), 1, 2)),
     "dead_antennas": (
         "",
-        *(("R1_A.txt", *row) for row in ((1, 1, 9, "ok"), (2, 1, 4, "ok"), (3, 0, 3, "missed"), (4, 0, 1, "missed"))),
+        *(("R1_A.txt", *row) for row in ((1, 1, 10, "ok"), (2, 1, 3, "ok"), (3, 0, 3, "missed"), (4, 0, 1, "missed"))),
         ("R2_A.txt", 1, 1, 0, "ok"),
         *(("R2_A.txt", antenna, 0, 0, "silent") for antenna in (2, 3, 4)),
     ),
@@ -100,11 +100,10 @@ IN_SEASON = {
     ),
     "gap_histogram": (
         "",
-        *((True, low, n, left / 6) for low, n, left in ((32, 1, 6), (1024, 2, 5), (4096, 2, 3), (8192, 1, 1))),
-        *((False, low, n, left / 8) for low, n, left in ((0, 1, 8), (2, 1, 7), (4, 3, 6), (8, 1, 3), (256, 1, 2))),
-        (False, 4096, 1, 1 / 8),
+        *((True, low, n, left / 7) for low, n, left in ((32, 1, 7), (1024, 2, 6), (4096, 3, 4), (8192, 1, 1))),
+        *((False, low, n, left / 7) for low, n, left in ((0, 1, 7), (2, 1, 6), (4, 3, 5), (8, 1, 2), (256, 1, 1))),
     ),
-    "station_holding_episodes": ("", (9, 1, 4, 15, at("13:10"), at("13:15"), 300, 2, 3, True)),
+    "station_holding_episodes": ("", (9, 1, 4, 15, at("13:10"), at("13:15"), 300, 1, 3, True)),
     "calendar_sensitivity": (
         "",
         (1, 11, 2, 1, 3, 2, 1),
@@ -176,8 +175,8 @@ IN_SEASON = {
         ("100", 0, 2, 2, 2, 1, 0, 1, None),
         ("100", 0, 3, 1, 1, 0, 0, None, None),
         ("100", 0, 4, 0, 0, 0, 0, None, None),
-        ("100", 500, 1, 1, 0, 1, 0, None, 1),
-        ("100", 500, 2, 1, 0, 1, 1, 0, None),
+        ("100", 500, 1, 2, 0, 2, 0, None, None),
+        ("100", 500, 2, 0, 0, 0, 2, None, None),
         ("100", 500, 3, 1, 1, 0, 1, None, None),
         ("100", 500, 4, 1, 1, 0, 0, None, None),
         *(("150", 0, antenna, int(antenna == 1), 0, 0, 0, None, None) for antenna in (1, 2, 3, 4)),
@@ -193,7 +192,7 @@ IN_SEASON = {
     "configuration_contrasts": ("", ("R", "100", 0, 500, 2, 3, 6, 1)),
     "antenna_visits": (
         "tag run visit antenna residence_s n_reads direction",
-        *((1, run, 1, antenna, 0, 1, "first") for run, antenna in enumerate((1, 1, 1, 2, 3), start=1)),
+        *((1, run, 1, antenna, 0, 1, "first") for run, antenna in enumerate((1, 1, 1, 1, 3), start=1)),
         *((*run, 1, 1, 0, 1, "first") for run in ((2, 1), (2, 2), (2, 3), (12, 1), (12, 2))),
         *((*visit, 0, 1, "up") for visit in ((1, 2, 2, 3), (2, 1, 2, 2), (2, 1, 3, 3), (2, 3, 2, 4))),
         (1, 1, 2, 2, 10, 2, "up"),
@@ -216,8 +215,8 @@ IN_SEASON = {
     "following_pairs": ("", (1, 2, 1, 5, at("09:40:05"))),
     "common_paths": (
         "",
-        (1, "1", 4, 3, 0.4),
-        *((rank, route, 1, 1, 0.1) for rank, route in enumerate(["1>2>1", "1>2>3", "1>3", "1>4", "2", "3"], start=2)),
+        (1, "1", 5, 3, 0.5),
+        *((rank, route, 1, 1, 0.1) for rank, route in enumerate(["1>2>1", "1>2>3", "1>3", "1>4", "3"], start=2)),
     ),
 }
 
