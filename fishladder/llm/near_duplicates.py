@@ -5,8 +5,8 @@ of their shingles reaches the threshold. A class is a connected component of the
 classes are exact without listing the pairs of a bucket:
 
 1. Exact copies become one node.
-2. Each member of a bucket is checked against the bucket's *pivot*, its most typical text. That
-   joins a pile of near copies with one comparison per member.
+2. Each member of a bucket is checked against the bucket's *pivot*, the one with most company over
+   all its buckets. That joins a pile of near copies with one comparison per member.
 3. Members that followed one pivot form a *clan*. Those outside a bucket's main clan are checked
    against the members of other clans.
 
@@ -85,9 +85,8 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
         shared = work.spool(banded.groupBy("bucket").agg(F.count("*").alias("n_members")).where("n_members > 1"))
         members = work.spool(lookup(banded, shared, ["bucket"], ["node"]))
 
-        candidates = work.spool(members.groupBy("node", *KEY).agg(F.max(_in_crowd()).alias("in_crowd")))
-        texts = work.spool(_texts_of(candidates, docs, likeness))
-        members = _with_profiles(members, work.spool(_private_weights(texts, likeness)))
+        texts = work.spool(_texts_of(work.spool(_candidates(members)), docs, likeness))
+        members = _with_profiles(members, work.spool(_standings(texts.where("in_crowd"), likeness)))
         members = work.spool(lookup(members, work.spool(_pivots(members)), ["bucket"], ["profile.node"]))
 
         to_pivots = work.spool(_verified(_pairs_with_pivots(members, likeness), texts, likeness))
@@ -127,6 +126,10 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
     return texts.withColumn("node", F.col("first.row"))
 
 
+def _candidates(members: DataFrame) -> DataFrame:
+    return members.groupBy("node", *KEY).agg(F.max(_in_crowd()).alias("in_crowd"), F.sum("n_members").alias("company"))
+
+
 def _texts_of(candidates: DataFrame, docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Each candidate's ``text`` and its ``parities``: a bitmap in which every shingle flips one bit.
 
@@ -147,29 +150,29 @@ def _texts_of(candidates: DataFrame, docs: DataFrame, likeness: Likeness) -> Dat
     return distinct.withColumn("parities", text_function(parities, "array<long>")("text"))
 
 
-def _private_weights(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """For each member of a crowd, how many of its shingles no other such text has."""
+def _standings(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each text's ``company``, and its ``private`` weight: how many of its shingles none of the others has."""
 
     def shingles(some: pa.Array) -> pa.Array:
         bags = shingle_bags(some, likeness.shingle_words)
         return lists(bags.owners, structs(shingle=bags.elements.view(np.int64), n=bags.weights), len(some))
 
     return (
-        texts.where("in_crowd")
-        .select("node", F.inline_outer(text_function(shingles, "array<struct<shingle long, n long>>")("text")))
+        texts.select("node", F.inline_outer(text_function(shingles, "array<struct<shingle long, n long>>")("text")))
         .groupBy("shingle")
         .agg(F.count("*").alias("n_texts"), F.min("node").alias("node"), F.min("n").alias("n"))
         .where(F.col("n_texts") == 1)
+        .unionByName(texts.select("node", "company"), allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.sum("n").alias("private"))
+        .agg(F.max("company").alias("company"), F.sum("n").alias("private"))
     )
 
 
-def _with_profiles(members: DataFrame, private_weights: DataFrame) -> DataFrame:
-    """Describe each member by a ``profile``, which sorts a bucket's most typical one first."""
+def _with_profiles(members: DataFrame, standings: DataFrame) -> DataFrame:
+    """Describe each member by a ``profile``, which sorts a bucket's pivot first."""
     private = F.coalesce(F.when(_in_crowd(), F.col("private")), F.lit(0))
-    profile = F.struct(F.try_divide(private, "weight").alias("oddness"), "node", "weight", private.alias("private"))
-    known = members.join(broadcast_if_few(private_weights), "node", "left")
+    profile = F.struct((-F.zeroifnull("company")).alias("rank"), "weight", "node", private.alias("private"))
+    known = members.join(broadcast_if_few(standings), "node", "left")
     return known.select("bucket", "n_members", profile.alias("profile"))
 
 
