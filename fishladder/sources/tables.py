@@ -6,8 +6,8 @@ change and no others. The library deletes nothing that an earlier run wrote, so
 there are no more rows is left without any.
 
 ``_table.json`` marks the folder as the library's and names the last write. While files are being
-copied it also lists them, so a job that was stopped halfway is completed by the next use of the
-table. A table has one writer at a time.
+copied it also lists them, so a job that was stopped halfway completes that write when it is started
+again. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import zip_longest
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,6 +37,8 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"multiLine": True, "nullValue": "\0"}}
 
 _RECORD = "_table.json"
+# Written just before the record, so that one of the two is whole whenever a job is killed.
+_SPARE_RECORD = "_table.spare.json"
 
 
 @dataclass(frozen=True)
@@ -86,8 +89,8 @@ class StoredTable:
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The table, until its next write; or only the partitions with the values that ``near`` has for them."""
         record = self._record()
-        if record is None:
-            raise FileNotFoundError(f"no finished write in {self.path}")
+        if record is None or "copies" in record:
+            raise FileNotFoundError(f"the last write to {self.path} has not finished")
         schema = StructType.fromJson(record["schema"])
         rows = self.spark.read.load(self.path, self.file_format, schema, **READ_OPTIONS[self.file_format])
         if near is not None:
@@ -96,12 +99,15 @@ class StoredTable:
         return rows.select(*schema.names)
 
     def exists(self) -> bool:
-        """Whether any write has finished. Raises if the folder holds something else."""
-        return self._record() is not None
+        """For the writer: whether there has been a write. Raises if the folder holds something else."""
+        return self.last_label() is not None
 
     def last_label(self) -> str | None:
-        """The label of the latest write."""
-        return (self._record() or {}).get("label")
+        """For the writer: the label of the latest write, which is completed now if it was stopped."""
+        record = self._record() or {}
+        if "copies" in record:
+            self._finish(record)
+        return record.get("label")
 
     def _write(self, rows: DataFrame, superseded: Sequence[str], label: str) -> None:
         record = {"layout": self._layout(), "schema": rows.schema.jsonValue(), "label": label}
@@ -117,7 +123,7 @@ class StoredTable:
             record["copies"] = self._plan_copies(staging, superseded, rows.drop(*self.partition_by).schema)
             # From here on the staged files may be the only complete ones, so a failure must leave them.
             deferred = clean_up.pop_all()
-        self._at(_RECORD).write_text(json.dumps(record))
+        self._keep(record)
         self._finish(record)
         deferred.close()
 
@@ -146,18 +152,23 @@ class StoredTable:
 
     def _finish(self, record: dict) -> None:
         copy_files(self.spark, self.path, record.pop("copies"))
-        self._at(_RECORD).write_text(json.dumps(record))
+        self._keep(record)
+
+    def _keep(self, record: dict) -> None:
+        for name in (_SPARE_RECORD, _RECORD):
+            self._at(name).write_text(json.dumps(record))
 
     def _record(self) -> dict | None:
         if not self._at(_RECORD).exists():
-            if self._at("").names():
+            if set(self._at("").names()) - {_SPARE_RECORD}:
                 raise FileExistsError(f"{self.path} holds files that this library did not write; choose a new folder")
             return None
-        record = json.loads(self._at(_RECORD).read_text())
+        try:
+            record = json.loads(self._at(_RECORD).read_text())
+        except (ValueError, Py4JJavaError):
+            record = json.loads(self._at(_SPARE_RECORD).read_text())
         if record["layout"] != self._layout():
             raise ValueError(f"{self.path} was written with {record['layout']}; keep that or choose a new folder")
-        if "copies" in record:
-            self._finish(record)
         return record
 
     def _layout(self) -> dict:

@@ -85,7 +85,8 @@ class LivePresences(_LiveAttempts):
 
     def update(self, fresh: DataFrame, label: str, work: Workspace) -> None:
         self.remember(fresh, label)
-        self.remember(_days(fresh, F.col("first_ts"), F.col("last_ts")).distinct(), label, self.days_seen)
+        fish_days = fresh.select(*_FISH, "day").distinct()
+        self.days_seen.upsert(fish_days, fish_days)
         if not self.table.exists():
             self.remember(self._presences(fresh), label, self.table)
             return

@@ -169,6 +169,9 @@ def test_a_failed_write_changes_nothing_and_a_stopped_copy_is_completed(spark, t
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(tables, "copy_files", tear)
         table.upsert(pairs(spark, ("c", 1)), stale=pairs(spark, ("a", 1)), label="stopped")
+    with pytest.raises(FileNotFoundError, match="not finished"):
+        table.read()
+    (tmp_path / "table/_table.json").write_text('{"half a record, made up for the test')
     assert table.last_label() == "stopped" and plain_rows(table.path, "name") == [("b",), ("c",)]
 
 
