@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -65,8 +65,8 @@ _KIND_OF = np.array(
 def fit_character_model(docs: DataFrame) -> np.ndarray:
     """The cost of each symbol after each context, from the ``text`` of all documents.
 
-    A context does not reach back beyond the start of its word.
-    Counts are smoothed by Witten-Bell interpolation. Without any text all symbols cost the same.
+    A context does not reach back beyond the start of its word. Counts are smoothed by Witten-Bell
+    interpolation. Without any text all symbols cost the same.
     """
 
     def plain_grams(texts: pa.Array) -> np.ndarray:
@@ -88,11 +88,10 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
     return -np.log(chances, dtype=np.float32).ravel()
 
 
-def restorer(model: np.ndarray) -> Callable[[pa.Array], list[str]]:
-    """A function from a slice of texts to their restored forms, in lower case."""
+def restore(texts: pa.Array, model: np.ndarray) -> list[str]:
+    """A slice of texts in lower case, with their disguised words restored."""
     costs = memoryview(model)
-    decode = lru_cache(maxsize=1 << 16)(lambda written: viterbi(written, costs))
-    return lambda texts: _rewrite_suspects(texts, decode)
+    return _rewrite_suspects(texts, cache(lambda written: viterbi(written, costs)))
 
 
 def deobfuscate(docs: DataFrame, model: np.ndarray) -> DataFrame:
@@ -103,7 +102,7 @@ def deobfuscate(docs: DataFrame, model: np.ndarray) -> DataFrame:
 def restored(docs: DataFrame, model: np.ndarray, then: Callable[[list[str]], pa.Array], returns: str) -> Column:
     """A column that ``then`` computes from the restored texts, within the task that restores them."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return text_function(lambda texts: then(restorer(shared.value)(texts)), returns)("text")
+    return text_function(lambda texts: then(restore(texts, shared.value)), returns)("text")
 
 
 def readings(written: str) -> list[list[tuple[str, float]]]:
@@ -162,8 +161,10 @@ def _rewrite_suspects(texts: pa.Array, rewrite: Callable[[str], str]) -> list[st
     for end, own in zip(ends.tolist(), np.split(stretches, np.searchsorted(stretches[:, 0], ends[:-1])), strict=True):
         pieces = []
         for start, stop in own.tolist():
-            pieces += [joined[done:start], rewrite(joined[start:stop])]
-            done = stop
+            # Without any Latin letter it is a number such as 1.2.3, or another script.
+            if _LATIN_LETTER.search(joined, start, stop):
+                pieces += [joined[done:start], rewrite(joined[start:stop])]
+                done = stop
         results.append("".join([*pieces, joined[done:end]]))
         done = end + 1
     return results
