@@ -22,7 +22,8 @@ from fishladder.llm.letters import letters_of
 from fishladder.operators.skew import broadcast_if_few
 from fishladder.scratch import Workspace
 
-GRAM_LENGTHS = (5, 7)
+# Short n-grams find a stem in any word; long ones tell an insult from a harmless word with its stem.
+GRAM_LENGTHS = (5, 7, 9)
 FEATURE_BITS = 22
 # An n-gram is a candidate if its link to the label reaches this log-likelihood ratio.
 MIN_EVIDENCE = 6.0
