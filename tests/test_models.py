@@ -317,7 +317,9 @@ def test_passage_chances_match_stepping_through_the_chain(spark, awkward_study):
 
 def test_an_empty_study_gives_no_estimates(spark, empty_study):
     def values(query):
-        return {value for row in rows_of(query(spark, empty_study)) for value in row if not isinstance(value, str)}
+        # A test's degrees of freedom follow from the model's terms, not from the data.
+        rows = rows_of(query(spark, empty_study).drop("degrees"))
+        return {value for row in rows for value in row if not isinstance(value, str)}
 
     unstated = {name: query for name, query in named_queries().items() if not (sql.FOLDER / f"{name}.sql").exists()}
     for name, outcome in check_together({name: partial(values, query) for name, query in unstated.items()}).items():
