@@ -10,6 +10,8 @@ from fishladder.operators.blocks import earlier, median_micros, row_block
 from fishladder.scratch import checkpoint, spool
 
 MM_PER_METRE = 1000
+# Equally common routes are compared by so many characters before any is spelled out in full.
+OPENING_CHARS = 128
 
 
 def transitions(steps: DataFrame, gap_s: float) -> DataFrame:
@@ -65,7 +67,7 @@ def common_paths(visits: DataFrame, top: int = 50) -> DataFrame:
 
     Runs are counted by a 128-bit fingerprint of their route, which is combined visit by visit.
     Only one run of each route that can make the list is spelled out, so the endless route of a
-    parked tag is not assembled unless it is itself a contender.
+    parked tag is not assembled just because it ties with the last one listed.
     """
     visits = checkpoint(visits.select("tag", "run", "visit", "antenna"))
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), "visit", "antenna")) for seed in range(2))
@@ -82,10 +84,9 @@ def common_paths(visits: DataFrame, top: int = 50) -> DataFrame:
             F.min_by("run", "tag").alias("run"),
         )
     )
-    fewest_listed = routes.orderBy(F.desc("n_runs")).limit(top).agg(F.min("n_runs")).scalar()
     all_runs = routes.agg(F.sum("n_runs")).scalar()
     example = ["tag", "run", "n_runs", "n_tags"]
-    contenders = spool(routes.where(F.col("n_runs") >= fewest_listed).select(*example), "common-routes")
+    contenders = _contenders(routes.select(*example), visits, top)
     ranking = (F.desc("n_runs"), "route")
     return (
         visits.join(contenders, ["tag", "run"])
@@ -105,5 +106,26 @@ def common_paths(visits: DataFrame, top: int = 50) -> DataFrame:
     )
 
 
+def _contenders(routes: DataFrame, visits: DataFrame, top: int) -> DataFrame:
+    """The routes that can be among the ``top``: by their number of runs, and then by how their text opens.
+
+    Cutting texts to one length never reverses their order, so neither step loses a route of the list.
+    """
+
+    def leading(rows: DataFrame, standing: Column) -> DataFrame:
+        ranked = rows.withColumn("standing", standing)
+        last_listed = ranked.orderBy("standing").limit(top).agg(F.max("standing")).scalar()
+        return spool(ranked.where(F.col("standing") <= last_listed).select(*routes.columns), "common-routes")
+
+    opening = F.substring(_joined_in_order("visit", F.col("antenna").cast("string")), 1, OPENING_CHARS)
+    openings = checkpoint(
+        visits.where(F.col("visit") <= OPENING_CHARS)
+        .join(leading(routes, -F.col("n_runs")), ["tag", "run"])
+        .groupBy(*routes.columns)
+        .agg(opening.alias("opening"))
+    )
+    return leading(openings, F.struct(-F.col("n_runs"), "opening"))
+
+
 def _joined_in_order(position: str, text: Column) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(position, text.alias("text"))))["text"], ">")

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from fishladder import Study
+from fishladder.analysis import movement
 from fishladder.jobs.ingest import Downloads
 from fishladder.operators import graph, skew, tracks
 from fishladder.operators.calendar import DAY_KEYS, assign_periods, period_days
@@ -107,6 +109,21 @@ def test_an_oversized_calendar_is_joined_without_a_broadcast(no_guessing, awkwar
     assert rows_of(shuffled) == rows_of(usual)
 
 
+def test_routes_tied_at_the_cut_are_not_all_spelled_out(spark, monkeypatch):
+    draw = random.Random(0)
+    routes = [draw.choices([1, 2, 10, 11, 12], k=draw.randint(6, 30)) for _ in range(300)] + [[10], [10, 1], [9], [9]]
+    rows = [(tag, 1, *visit) for tag, route in enumerate(routes) for visit in enumerate(route, start=1)]
+    spelled, narrow = [], movement._contenders
+    monkeypatch.setattr(movement, "OPENING_CHARS", 5)
+    monkeypatch.setattr(movement, "_contenders", lambda *given: spelled.append(narrow(*given)) or spelled[0])
+
+    listed = movement.common_paths(small_table(spark, rows, "tag long, run long, visit long, antenna int"), top=8)
+    counts = Counter(">".join(map(str, route)) for route in routes)
+    expected = sorted(counts, key=lambda route: (-counts[route], route))[:8]
+    assert rows_of(listed, "route_rank", "route") == list(enumerate(expected, start=1))
+    assert 8 < spelled[0].count() < 30
+
+
 def test_long_chains_and_hubs_contract_in_few_passes(spark, monkeypatch):
     chain = random.Random(0).sample(range(1000), 1000)
     links = [*zip(chain, chain[1:], strict=False), *((5000, spoke) for spoke in range(2000, 2500)), (7000, 7001)]
