@@ -9,6 +9,8 @@ import re
 from collections.abc import Iterator, Mapping
 from typing import Any
 
+Schema = Mapping[str, Any] | bool
+
 MAX_DEPTH = 100
 
 _TYPES = {
@@ -31,8 +33,12 @@ _BOUNDS = {
     "minItems": ("array", operator.ge),
     "maxItems": ("array", operator.le),
 }
-_KEYWORDS = {*_BOUNDS, "type", "enum", "pattern", "required", "properties", "additionalProperties", "items", "anyOf"}
-_ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
+# Keywords that hold a list of schemas for the value itself, schemas by name, and one schema for its parts.
+_COMBINATIONS = ("allOf", "anyOf", "oneOf")
+_NAMED = ("properties", "$defs", "definitions")
+_FOR_PARTS = ("items", "additionalProperties")
+_KEYWORDS = {*_BOUNDS, *_COMBINATIONS, *_NAMED, *_FOR_PARTS, "$ref", "type", "enum", "const", "pattern", "required"}
+_ANNOTATIONS = {"$schema", "$comment", "title", "description", "default", "deprecated", "examples", "format"}
 
 
 def parse_object(text: str) -> dict[str, Any] | None:
@@ -53,30 +59,43 @@ def canonical(value: Any) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
-def check_schema(schema: Mapping[str, Any] | bool) -> None:
-    """Refuse a schema with a keyword that :func:`violations` would pass over in silence."""
+def check_schema(schema: Schema, root: Schema | None = None) -> None:
+    """Refuse a schema that :func:`violations` would fail on, or with a keyword that it would pass over."""
     if isinstance(schema, bool):
         return
+    root = root or schema
     unknown = schema.keys() - _KEYWORDS - _ANNOTATIONS
     if unknown:
         raise ValueError(f"unsupported schema keywords: {', '.join(sorted(unknown))}")
-    nested = [schema[keyword] for keyword in ("items", "additionalProperties") if keyword in schema]
-    for part in (*nested, *schema.get("properties", {}).values(), *schema.get("anyOf", ())):
-        check_schema(part)
+    if not _TYPES.keys() >= set(_kinds(schema)):
+        raise ValueError(f"unknown type in a schema: {schema['type']}")
+    _refuse_loops(schema, root, ())
+    nested = [schema[keyword] for keyword in _FOR_PARTS if keyword in schema]
+    nested += [part for keyword in _NAMED for part in schema.get(keyword, {}).values()]
+    for part in (*nested, *_options(schema)):
+        check_schema(part, root)
 
 
-def violations(value: Any, schema: Mapping[str, Any] | bool, path: str = "$") -> Iterator[str]:
-    """Where a value breaks a JSON Schema, each as ``path: keyword``."""
+def violations(value: Any, schema: Schema, path: str = "$", root: Schema | None = None) -> Iterator[str]:
+    """Where a value breaks a JSON Schema, each as ``path: keyword``. References are looked up in ``root``."""
     if isinstance(schema, bool):
         yield from () if schema else (f"{path}: not allowed",)
         return
-    kinds = schema.get("type", list(_TYPES))
-    if not any(type(value) in _TYPES[kind] for kind in ([kinds] if isinstance(kinds, str) else kinds)):
+    root = root or schema
+    if "$ref" in schema:
+        yield from violations(value, _resolve(schema["$ref"], root), path, root)
+    for part in schema.get("allOf", ()):
+        yield from violations(value, part, path, root)
+    if not any(type(value) in _TYPES[kind] for kind in _kinds(schema)):
         yield f"{path}: type"
-    if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
+    if "enum" in schema and not any(_equal(value, allowed) for allowed in schema["enum"]):
         yield f"{path}: enum"
-    if "anyOf" in schema and all(any(violations(value, option)) for option in schema["anyOf"]):
-        yield f"{path}: anyOf"
+    if "const" in schema and not _equal(value, schema["const"]):
+        yield f"{path}: const"
+    for keyword, most in (("anyOf", math.inf), ("oneOf", 1)):
+        n_met = sum(not any(violations(value, option, path, root)) for option in schema.get(keyword, ()))
+        if keyword in schema and not 1 <= n_met <= most:
+            yield f"{path}: {keyword}"
     if isinstance(value, str) and not re.search(schema.get("pattern", ""), value):
         yield f"{path}: pattern"
     for keyword, (kind, holds) in _BOUNDS.items():
@@ -85,12 +104,48 @@ def violations(value: Any, schema: Mapping[str, Any] | bool, path: str = "$") ->
             yield f"{path}: {keyword}"
     if isinstance(value, list):
         for index, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{index}]")
+            yield from violations(item, schema.get("items", True), f"{path}[{index}]", root)
     if isinstance(value, dict):
         yield from (f"{path}.{name}: required" for name in schema.get("required", ()) if name not in value)
         for name in sorted(value):
             part = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            yield from violations(value[name], part, f"{path}.{name}")
+            yield from violations(value[name], part, f"{path}.{name}", root)
+
+
+def _equal(value: Any, constant: Any) -> bool:
+    """Whether a parsed value is a schema's constant. As in JSON, 1 equals 1.0 but not true."""
+    return canonical(value) == canonical(json.loads(canonical(constant), parse_float=_number))
+
+
+def _kinds(schema: Mapping[str, Any]) -> list[str]:
+    kinds = schema.get("type", _TYPES)
+    return [kinds] if isinstance(kinds, str) else list(kinds)
+
+
+def _options(schema: Mapping[str, Any]) -> list[Schema]:
+    return [option for keyword in _COMBINATIONS for option in schema.get(keyword, ())]
+
+
+def _resolve(reference: str, root: Mapping[str, Any]) -> Schema:
+    """The schema itself, or one of its definitions. Nothing is ever fetched from elsewhere."""
+    match reference.split("/"):
+        case ["#"]:
+            return root
+        case ["#", keyword, name] if keyword in _NAMED and name in root.get(keyword, ()):
+            return root[keyword][name]
+    raise ValueError(f"the schema does not define {reference}")
+
+
+def _refuse_loops(schema: Schema, root: Mapping[str, Any], followed: tuple[str, ...]) -> None:
+    """A reference may lead back to itself only through a part of the value, or checking would never end."""
+    if isinstance(schema, bool):
+        return
+    if (reference := schema.get("$ref")) is not None:
+        if reference in followed:
+            raise ValueError(f"{reference} is defined by itself")
+        _refuse_loops(_resolve(reference, root), root, (*followed, reference))
+    for option in _options(schema):
+        _refuse_loops(option, root, followed)
 
 
 def _number(digits: str) -> int | float:

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fishladder.llm.json_values import canonical, parse_object, violations
+from fishladder.llm.json_values import canonical, check_schema, parse_object, violations
 from fishladder.llm.tool_calls import format_conversations, link_tool_calls, topological_order
 from fishladder.scratch import small_table
 from tests.llm.corpus import with_clashes
@@ -75,6 +75,38 @@ def test_each_violation_is_named_with_its_path():
     ]
 
 
+def test_references_and_combinations_are_followed():
+    leaf = {"allOf": [{"type": "integer"}, {"oneOf": [{"maximum": 5}, {"minimum": 3}]}]}
+    properties = {"kind": {"const": "tree"}, "leaf": {"$ref": "#/$defs/leaf"}, "twigs": {"items": {"$ref": "#"}}}
+    schema = {"$defs": {"leaf": leaf}, "properties": properties}
+    check_schema(schema)
+    assert not list(violations({"kind": "tree", "twigs": [{"leaf": 1}, {"twigs": [{"leaf": 9}]}]}, schema))
+    assert list(violations({"kind": "bush", "leaf": 0.5, "twigs": [{"leaf": 4}]}, schema)) == [
+        "$.kind: const",
+        "$.leaf: type",
+        "$.twigs[0].leaf: oneOf",
+    ]
+
+
+def test_a_whole_number_equals_its_decimal_spelling_in_a_schema():
+    schema = {"additionalProperties": {"enum": [0.5, 1.0]}}
+    assert list(violations(parse_object('{"a": 1.0, "b": 1, "c": true}'), schema)) == ["$.c: enum"]
+
+
+@pytest.mark.parametrize(
+    ("schema", "message"),
+    [
+        ({"items": {"type": "float"}}, "unknown type"),
+        ({"properties": {"a": {"$ref": "#/$defs/lost"}}}, "does not define"),
+        ({"$ref": "other.json"}, "does not define"),
+        ({"$defs": {"a": {"anyOf": [{"$ref": "#/$defs/a"}]}}}, "defined by itself"),
+    ],
+)
+def test_a_broken_schema_is_refused_before_any_row_is_read(schema, message):
+    with pytest.raises(ValueError, match=message):
+        check_schema(schema)
+
+
 def test_calls_follow_what_they_need_and_results_their_calls(spark):
     calls = "One moment. " + call("b", "a", arguments='"{\\"n\\": 2.0}"') + call("a")
     rows = chat(1, ("user", "Add."), ("assistant", calls), result("b", 3), ("user", "Well?"), result("a"))
