@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fishladder.llm.sieve import sift
 from fishladder.operators.skew import broadcast_if_few
 
 # These two numbers stand for a document wherever its text need not travel. They are never null,
@@ -57,14 +58,20 @@ def in_fold(folds: int, fold: int) -> Column:
 
 def only(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose ``KEY`` is in the stored table ``keys``."""
-    return _filter_by_key(docs, keys, "left_semi")
+    return sift(_packed(docs), keys, KEY).possible.join(_listed(keys), list(KEY)).select("document.*")
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose ``KEY`` is not in the stored table ``keys``."""
-    return _filter_by_key(docs, keys, "left_anti")
+    possible, unmatched = sift(_packed(docs), keys, KEY)
+    # Spark would push an anti join below the sieve, and shuffle every text after all.
+    unlisted = possible.join(_listed(keys), list(KEY), "left").where(F.isnull("listed"))
+    return unlisted.select("document.*").union(unmatched.select("document.*"))
 
 
-def _filter_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    packed = docs.select(F.struct("*").alias("document"), *key_columns())
-    return packed.join(broadcast_if_few(keys.select(*KEY)), list(KEY), how).select("document.*")
+def _packed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.struct("*").alias("document"), *key_columns())
+
+
+def _listed(keys: DataFrame) -> DataFrame:
+    return broadcast_if_few(keys.select(*KEY).distinct().withColumn("listed", F.lit(True)))

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from fishladder.llm.bag_minhash import band_keys, signatures, weighted_jaccard
 from fishladder.llm.batches import lists, structs, text_function
 from fishladder.llm.documents import KEY, digest, key_columns, only, whole_text, without
+from fishladder.llm.sieve import sift
 from fishladder.llm.words import SHINGLE_WORDS, shingle_bags
 from fishladder.operators.blocks import so_far
 from fishladder.operators.graph import connected_components
@@ -83,7 +84,7 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
         nodes = work.spool(_distinct_texts(rows))
         banded = nodes.select("node", "weight", "first.*", F.explode("buckets").alias("bucket")).drop("row", "doc_id")
         shared = work.spool(banded.groupBy("bucket").agg(F.count("*").alias("n_members")).where("n_members > 1"))
-        members = work.spool(lookup(banded, shared, ["bucket"], ["node"]))
+        members = work.spool(lookup(sift(banded, shared, ["bucket"]).possible, shared, ["bucket"], ["node"]))
 
         texts = work.spool(_texts_of(work.spool(_candidates(members)), docs, likeness))
         members = _with_profiles(members, work.spool(_standings(texts.where("in_crowd"), likeness)))
@@ -145,8 +146,8 @@ def _texts_of(candidates: DataFrame, docs: DataFrame, likeness: Likeness) -> Dat
         np.bitwise_xor.at(bitmaps, places, bags.weights % 2 << bits % 64)
         return lists(np.repeat(np.arange(len(texts)), lengths), bitmaps, len(texts))
 
-    found = docs.select(*key_columns(), "text").join(broadcast_if_few(candidates), list(KEY))
-    distinct = found.drop(*KEY).dropDuplicates(["node"])
+    possible = sift(docs.select(*key_columns(), "text"), candidates, KEY).possible
+    distinct = possible.join(broadcast_if_few(candidates), list(KEY)).drop(*KEY).dropDuplicates(["node"])
     return distinct.withColumn("parities", text_function(parities, "array<long>")("text"))
 
 
