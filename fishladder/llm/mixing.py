@@ -4,12 +4,17 @@ Spark sums the tokens of all documents per *cell*, one for each combination of s
 topic. The cells' weights are then raked: scaled to the targets of one margin after the other until
 they settle. A cell's weight, held to at most 1, is the probability with which each of its
 documents is kept, so the sample meets all margins at once in expectation and repeats no document.
+
+Every value has its own target, however rare it is. A small table of cells is raked in one process,
+a large one in Spark, by the same steps and with the same result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +24,8 @@ from pyspark.sql import functions as F
 from fishladder.llm.batches import structs, text_function
 from fishladder.llm.documents import key_columns
 from fishladder.llm.words import Words, encoded, into_bags
-from fishladder.scratch import Workspace, collect_bounded, small_table
+from fishladder.operators.skew import lookup
+from fishladder.scratch import Workspace, spool
 
 KEYWORD_BYTES = 6
 # Raking has settled when a sweep moves less than this share of the tokens wanted.
@@ -37,19 +43,16 @@ class Margin:
         weights: Relative weights of values. The key None stands for null and all values not named,
             which are left out if it is missing.
         exponent: Without ``weights``, a value's weight is its number of tokens to this power:
-            1 keeps the natural shares and 0 evens them out.
-        min_share: Without ``weights``, null and all values with a smaller share of the tokens are
-            raked as one. That bounds the cells however many values there are.
+            1 keeps the natural shares and 0 evens them out. Null is a value like any other.
     """
 
     column: str
     weights: Mapping[str | None, float] | None = None
     exponent: float = 1.0
-    min_share: float = 0.001
 
     def __post_init__(self) -> None:
-        if not all(0 <= weight < np.inf for weight in (self.weights or {}).values()) or self.min_share <= 0:
-            raise ValueError(f"margin {self.column}: weights must not be negative, and min_share must be positive")
+        if not all(0 <= weight < np.inf for weight in (self.weights or {}).values()):
+            raise ValueError(f"margin {self.column}: weights must not be negative")
 
 
 # Large sources are held back more than large languages and topics.
@@ -95,7 +98,7 @@ def mix(
 
     Args:
         token_share: The share of all tokens to keep, or of those that no weight of 0 rules out.
-        max_cells: Bounds the table that is raked and broadcast. More cells raise ``ValueError``.
+        max_cells: Up to so many cells are raked in one process. More are raked in Spark, which is slower.
     """
     if not 0 < token_share <= 1:
         raise ValueError("token_share must be above 0 and at most 1")
@@ -104,20 +107,14 @@ def mix(
         F.struct("*").alias("document"),
         F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("tokens"),
         (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key_columns()), 11) / 2.0**53).alias("draw"),
-        *(F.col(margin.column).cast("string").alias(name) for name, margin in zip(names, margins, strict=True)),
+        *(_category(margin).alias(name) for name, margin in zip(names, margins, strict=True)),
     )
-    tokens = F.sum("tokens").alias("tokens")
     with Workspace(docs.sparkSession, "mixing") as work:
-        sums = work.spool(rows.groupBy(*names).agg(tokens).where(F.col("tokens") > 0))
-        named = {name: _named_values(sums, name, margin) for name, margin in zip(names, margins, strict=True)}
-        categories = {name: _category(name, values) for name, values in named.items()}
-        cells = sorted(collect_bounded(sums.withColumns(categories).groupBy(*names).agg(tokens), max_cells, "cells"))
-
-    probabilities, error = _calibrate(cells, margins, list(named.values()), token_share)
-    schema = ", ".join([*(f"{name} long" for name in names), "probability double"])
-    fitted = [(*cell[:-1], probability) for cell, probability in zip(cells, probabilities.tolist(), strict=True)]
-    calibrated = F.broadcast(small_table(docs.sparkSession, fitted, schema))
-    joined = rows.withColumns(categories).join(calibrated, names, "left")
+        cells = work.spool(rows.groupBy(*names).agg(F.sum("tokens").alias("tokens")).where(F.col("tokens") > 0))
+        calibrate = _calibrate if cells.count() <= max_cells else _calibrate_in_spark
+        calibrated, error = calibrate(cells, dict(zip(names, margins, strict=True)), token_share)
+
+    joined = lookup(rows, calibrated, names, ["draw"], "left")
     probability = F.when(F.col("tokens") > 0, F.col("probability")).otherwise(0.0)
     added = {"probability": probability, "selected": F.col("draw") < probability, "margin_error": F.lit(error)}
     own = [F.col("document")[name].alias(name) for name in docs.columns if name.lower() not in added]
@@ -131,8 +128,7 @@ def rake(tokens: np.ndarray, categories: Sequence[np.ndarray], targets: Sequence
     """
     weights = np.ones(len(tokens))
     factors = [np.ones(len(target)) for target in targets]
-    bounds = [MAX_FACTOR ** len(targets), *[MAX_FACTOR] * (len(targets) - 1)]
-    margins = list(zip(categories, targets, factors, bounds, strict=True))[::-1]
+    margins = list(zip(categories, targets, factors, _factor_bounds(len(targets)), strict=True))[::-1]
     for _ in range(MAX_SWEEPS):
         before = np.minimum(weights, 1)
         for category, target, factor, bound in margins:
@@ -150,30 +146,39 @@ def rake(tokens: np.ndarray, categories: Sequence[np.ndarray], targets: Sequence
     raise ArithmeticError(f"raking did not settle in {MAX_SWEEPS} sweeps")
 
 
-def _named_values(sums: DataFrame, name: str, margin: Margin) -> list[str]:
-    """The values that have a target of their own."""
+def _factor_bounds(n_margins: int) -> list[float]:
+    return [MAX_FACTOR**n_margins, *[MAX_FACTOR] * (n_margins - 1)]
+
+
+def _category(margin: Margin) -> Column:
+    """A key to join on: the value behind "=", or the empty text for null and what ``weights`` do not name."""
+    key = F.concat(F.lit("="), F.col(margin.column).cast("string"))
     if margin.weights is not None:
-        return [value for value in margin.weights if value is not None]
-    total = sums.agg(F.sum("tokens")).first()[0] or 0
-    large = sums.groupBy(name).agg(F.sum("tokens").alias("tokens")).where(F.col("tokens") >= margin.min_share * total)
-    return sorted(value for value, _ in large.collect() if value is not None)
+        key = F.when(key.isin(list(_category_weights(margin))), key)
+    return F.coalesce(key, F.lit(""))
 
 
-def _category(name: str, values: Sequence[str]) -> Column:
-    """The place of a column's value among ``values``, from 1, and 0 for any other."""
-    return F.coalesce(F.array_position(F.lit(list(values)).cast("array<string>"), F.col(name)), F.lit(0))
+def _category_weights(margin: Margin) -> dict[str, float]:
+    return {"": 0.0} | {"" if value is None else f"={value}": float(weight) for value, weight in margin.weights.items()}
 
 
-def _calibrate(
-    cells: Sequence[tuple], margins: Sequence[Margin], named: Sequence[list[str]], token_share: float
-) -> tuple[np.ndarray, float]:
-    """The probability of each cell, and the largest miss of a target."""
-    *categories, tokens = np.array(cells, np.int64).reshape(-1, len(margins) + 1).T
+def _calibrate(cells: DataFrame, margins: Mapping[str, Margin], token_share: float) -> tuple[DataFrame, float]:
+    """The stored ``probability`` of each cell, and the largest miss of a target."""
+    table = cells.toArrow().sort_by([(name, "ascending") for name in margins])
+    probabilities, error = _probabilities(table, margins, token_share)
+    fitted = table.select(list(margins)).append_column("probability", pa.array(probabilities))
+    return spool(cells.sparkSession.createDataFrame(fitted), "mixture"), error
+
+
+def _probabilities(cells: pa.Table, margins: Mapping[str, Margin], token_share: float) -> tuple[np.ndarray, float]:
+    tokens = cells["tokens"].to_numpy()
+    columns = [cells[name].combine_chunks().dictionary_encode() for name in margins]
+    categories = [column.indices.to_numpy().astype(np.int64) for column in columns]
     wishes = [
-        np.bincount(category, tokens, len(values) + 1) ** margin.exponent
+        np.bincount(category, tokens) ** margin.exponent
         if margin.weights is None
-        else np.array([margin.weights.get(value, 0.0) for value in (None, *values)], float)
-        for margin, category, values in zip(margins, categories, named, strict=True)
+        else np.fromiter(map(_category_weights(margin).get, column.dictionary.to_pylist()), float)
+        for margin, category, column in zip(margins.values(), categories, columns, strict=True)
     ]
     allowed = np.all([wish[category] > 0 for wish, category in zip(wishes, categories, strict=True)], axis=0)
     supply = tokens * allowed.astype(float)
@@ -201,3 +206,83 @@ def _share_out(budget: float, wishes: np.ndarray, supply: np.ndarray) -> np.ndar
         targets[value] = min(supply[value], budget * wishes[value] / wishes_left)
         budget -= targets[value]
     return targets
+
+
+def _calibrate_in_spark(cells: DataFrame, margins: Mapping[str, Margin], token_share: float) -> tuple[DataFrame, float]:
+    """Like :func:`_calibrate`, for any number of cells and values: only totals are fetched."""
+    names = list(margins)
+    allowed = [_wish(name, margin) > 0 for name, margin in margins.items() if margin.weights is not None]
+    cells = cells.withColumn("supply", F.col("tokens").cast("double") * prod(one.cast("int") for one in allowed))
+    budget = token_share * (cells.agg(F.sum("supply")).first()[0] or 0.0)
+    if not budget:
+        return spool(cells.select(*names, F.lit(0.0).alias("probability")), "mixture"), 0.0
+
+    with Workspace(cells.sparkSession, "calibration") as work:
+        for name, margin in margins.items():
+            values = cells.groupBy(name).agg(F.sum("tokens").alias("tokens"), F.sum("supply").alias("supply"))
+            values = work.spool(values.withColumn("wish", _wish(name, margin)))
+            targets = values.select(name, _shared_out(budget, values).alias(f"{name}_target"))
+            cells = work.spool(lookup(cells, targets, [name], names))
+        raked = _rake_in_spark(cells, names, budget, work)
+        kept, misses = F.sum(F.col("supply") * F.col("probability")), []
+        for name in names:
+            values = raked.groupBy(name).agg(F.abs(kept - F.max(f"{name}_target")).alias("miss"))
+            misses.append(values.agg(F.max("miss")).first()[0])
+        return spool(raked.select(*names, "probability"), "mixture"), max(misses) / budget
+
+
+def _wish(name: str, margin: Margin) -> Column:
+    """The relative weight of a value, given the sum of its ``tokens``."""
+    if margin.weights is None:
+        return F.pow("tokens", float(margin.exponent))
+    return F.create_map(*(F.lit(part) for pair in _category_weights(margin).items() for part in pair))[F.col(name)]
+
+
+def _shared_out(budget: float, values: DataFrame) -> Column:
+    """The targets of :func:`_share_out`: the tokens per ``wish`` rise until no more values run out of ``supply``."""
+    level = 0.0
+    while True:
+        spent = F.col("supply") <= level * F.col("wish")
+        given, wishes_left = values.agg(
+            F.sum(F.when(spent, F.col("supply")).otherwise(0.0)), F.sum(F.when(~spent, F.col("wish")))
+        ).first()
+        if not wishes_left or (budget - given) / wishes_left <= level:
+            return F.least("supply", level * F.col("wish"))
+        level = (budget - given) / wishes_left
+
+
+def _rake_in_spark(cells: DataFrame, names: Sequence[str], budget: float, work: Workspace) -> DataFrame:
+    """Add the ``probability`` of :func:`rake` to cells that carry their ``supply`` and their values' targets."""
+    weight = prod(F.col(f"{name}_factor") for name in names)
+    probability = F.least(weight, F.lit(1.0))
+    cells = cells.withColumns({f"{name}_factor": F.lit(1.0) for name in names})
+    margins = list(zip(names, _factor_bounds(len(names)), strict=True))[::-1]
+    with ExitStack() as held:
+        for _ in range(MAX_SWEEPS):
+            # A sweep's tables last until the next sweep is stored, so the space used does not grow.
+            with held.pop_all():
+                sweep = held.enter_context(Workspace(cells.sparkSession, "raking"))
+                cells = cells.withColumn("before", probability)
+                for name, bound in margins:
+                    factors = sweep.spool(_next_factors(cells, name, weight, bound))
+                    cells = sweep.spool(lookup(cells.drop(f"{name}_factor"), factors, [name], names))
+            moved = cells.agg(F.sum(F.col("supply") * F.abs(probability - F.col("before")))).first()[0]
+            if moved <= TOLERANCE * budget:
+                settled = F.when(F.col("supply") > 0, probability).otherwise(0.0)
+                return work.spool(cells.withColumn("probability", settled))
+    raise ArithmeticError(f"raking did not settle in {MAX_SWEEPS} sweeps")
+
+
+def _next_factors(cells: DataFrame, name: str, weight: Column, bound: float) -> DataFrame:
+    """The factors of one margin's values after a step of :func:`rake`."""
+    values = cells.groupBy(name).agg(
+        F.sum(F.when(weight >= 1, F.col("supply")).otherwise(0.0)).alias("full"),
+        F.sum(F.when(weight < 1, F.col("supply") * weight).otherwise(0.0)).alias("partial"),
+        F.max(f"{name}_target").alias("target"),
+        F.max(f"{name}_factor").alias("factor"),
+    )
+    full, partial, target, factor = map(F.col, ("full", "partial", "target", "factor"))
+    fixed = F.when(target > full + partial, full).otherwise(0.0)
+    movable = full - fixed + partial
+    scaled = factor * F.when(movable > 0, (target - fixed) / movable).otherwise(1.0)
+    return values.select(name, F.least(F.greatest(scaled, F.lit(1 / bound)), F.lit(bound)).alias(f"{name}_factor"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fishladder.llm.mixing import Margin, mix, rake, with_tokens_and_topic
+from fishladder.operators import skew
 from fishladder.scratch import small_table
 from tests.llm.corpus import assert_keeps_clashes, documents, odd_rows, with_clashes, words_of
 from tests.support import rows_of
@@ -69,10 +70,32 @@ def test_of_contradicting_margins_the_first_prevails(spark):
     assert np.array(rows_of(mixed, "probability", "margin_error")) == pytest.approx(np.array([[1, 1], [3, 1]]) / 4)
 
 
-def test_rare_values_are_raked_as_one(spark):
+def test_rare_values_and_null_have_their_own_targets_in_a_table_of_any_size(spark):
     docs = counted(spark, ("web", "en", 900), *((f"blog {number}", "en", 1) for number in range(99)), (None, "en", 1))
-    mixed = mix(docs, [Margin("source", exponent=0.5, min_share=0.01)], token_share=0.2, max_cells=2)
-    assert [row[0] for row in rows_of(mixed.select("probability").distinct())] == pytest.approx([150 / 900, 0.5])
+    mixed = mix(docs, [Margin("source", exponent=0.5)], token_share=0.2, max_cells=2)
+    assert [row[0] for row in rows_of(mixed.select("probability").distinct())] == pytest.approx([100 / 900, 1])
+
+
+def test_a_long_tail_of_sources_holds_a_large_one_back(spark):
+    docs = counted(spark, ("web", "en", 100_000), *((f"blog {number}", "en", 100) for number in range(2000)))
+    mixed = mix(docs, [Margin("source", exponent=0.5), Margin("lang", exponent=0.7)])
+    tokens_per_wish = 150_000 / (100_000**0.5 + 2000 * 100**0.5)
+    expected = [tokens_per_wish / 100_000**0.5, *[tokens_per_wish / 100**0.5] * 2000]
+    assert [row[1] for row in rows_of(mixed, "doc_id", "probability")] == pytest.approx(expected)
+
+
+def test_raking_in_spark_agrees_with_raking_in_one_process(spark, monkeypatch):
+    sizes = {"web": (900, 420, 50), "books": (200, 100, 70), "": (60, 31, 0), None: (2, 1, 0), "spam": (0, 0, 9)}
+    rows = [(source, *cell) for source, own in sizes.items() for cell in zip(("en", "fr", "xx"), own, strict=True)]
+    margins = [Margin("source", exponent=0.5), Margin("lang", {"en": 3, "xx": 0, None: 2})]
+
+    def fitted(**limits):
+        mixed = mix(counted(spark, *rows), margins, token_share=0.2, **limits)
+        return np.array(rows_of(mixed, "doc_id", "probability", "margin_error"))
+
+    expected = fitted()
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 3)
+    assert fitted(max_cells=3) == pytest.approx(expected, abs=1e-9)
 
 
 def test_draws_depend_on_the_seed_and_not_on_the_partitions(spark):
