@@ -5,11 +5,14 @@ without one last. A run is a *later copy* if the same lines also begin at an ear
 same document or another, and *maximal* if it is part of no longer one. Judging whole runs lets a
 short line such as "}" stay where it is new, and go where it is part of a copied passage.
 The first occurrence of every line always stays.
+
+A short run may repeat by chance, but not again and again. So later copies of *boilerplate* go whatever
+their length: runs that hold a letter or digit, and whose lines are all common in the corpus.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fishladder.llm.documents import KEY, digest, key_columns
@@ -17,32 +20,42 @@ from fishladder.llm.suffix_array import longest_repeats
 from fishladder.scratch import Workspace, spool
 
 MIN_RUN_CHARS = 50
+# A line that the corpus holds so many times is common.
+COMMON_COUNT = 10
+
 
+def drop_repeated_runs(
+    docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_lines: int = 1, common_count: int = COMMON_COUNT
+) -> DataFrame:
+    """Every row, its ``text`` without the later copies that are boilerplate or have ``min_chars`` characters.
 
-def drop_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_lines: int = 1) -> DataFrame:
-    """Every row, its ``text`` without the later copies that have at least so many characters and lines.
+    Either kind must have at least ``min_lines`` lines.
 
-    Adds ``removed_runs``, the maximal runs as line numbers from 0, from ``start`` up to ``stop``, which
-    may overlap, and ``n_lines_removed``. A text that loses all lines becomes empty; a null text stays
-    null. Rows with the same id and text are one document and get the same result. Different texts
-    under one id are ordered by their hash.
+    Adds ``removed_runs``, the maximal runs of each kind as line numbers from 0, from ``start`` up to
+    ``stop``, which may overlap, and ``n_lines_removed``. A text that loses all lines becomes empty; a
+    null text stays null. Rows with the same id and text are one document and get the same result.
+    Different texts under one id are ordered by their hash.
     """
     with Workspace(docs.sparkSession, "line-dedup") as work:
         digests = docs.select(*key_columns(), F.transform(_lines("text"), digest).alias("digests"))
         lines = work.spool(digests).select(*KEY, F.posexplode("digests").alias("line", "digest"))
-        copies = spool(_maximal_runs(longest_repeats(lines, work)), "repeated-runs")
+        copies = spool(_maximal_runs(longest_repeats(lines, common_count, work)), "repeated-runs")
+
+    def text_of(run: Column) -> Column:
+        return F.array_join(F.slice("lines", run.start + 1, run.stop - run.start), "")
 
-    def is_long(run: Column) -> Column:
-        n_lines = run.stop - run.start
-        n_chars = F.length(F.array_join(F.slice("lines", run.start + 1, n_lines), ""))
-        return (n_lines >= min_lines) & (n_chars >= min_chars)
+    def deleted_parts(run: Column) -> Column:
+        whole = F.array(F.struct(run.start.alias("start"), run.stop.alias("stop")))
+        boilerplate = F.filter(run.common, lambda part: text_of(part).rlike(r"[\p{L}\p{N}]"))
+        parts = F.when(F.length(text_of(run)) >= min_chars, whole).otherwise(boilerplate)
+        return F.filter(parts, lambda part: part.stop - part.start >= min_lines)
 
     removed = F.flatten(F.transform("runs", lambda run: F.sequence(run.start, run.stop - 1)))
     rows = (
         docs.select(F.struct("*").alias("document"), *key_columns())
         .join(copies, list(KEY), "left")
         .withColumn("lines", F.when(F.isnotnull("runs"), _lines("document.text")))
-        .withColumn("runs", F.filter("runs", is_long))
+        .withColumn("runs", F.flatten(F.transform("runs", deleted_parts)))
         .withColumn("kept", F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), removed))
     )
     shortened = F.array_join(F.transform("kept", lambda line: F.get("lines", line)), "\n")
@@ -60,6 +73,19 @@ def _lines(text: str) -> Column:
 
 
 def _maximal_runs(repeats: DataFrame) -> DataFrame:
-    """Each document's ``runs``: of the repeats that stop at one line, the longest."""
-    runs = repeats.groupBy(*KEY, (F.col("line") + F.col("n_lines")).alias("stop")).agg(F.min("line").alias("start"))
-    return runs.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("runs"))
+    """Each document's ``runs``: of the repeats that stop at one line, the longest.
+
+    The same goes for the repeats of common lines alone. Each is listed in ``common`` of one run around it.
+    """
+    backwards = Window.partitionBy(*KEY).orderBy(F.desc("line"))
+    stop = F.col("line") + F.col("n_lines")
+    next_rare_line = F.min(F.when(~F.col("is_common"), F.col("line"))).over(backwards)
+    begins = F.col("is_common") & ~F.lead("common_stop").over(backwards).eqNullSafe(F.col("common_stop"))
+    common = F.when(begins, F.struct(F.col("line").alias("start"), F.col("common_stop").alias("stop")))
+    runs = (
+        repeats.withColumn("common_stop", F.least(stop, next_rare_line))
+        .withColumn("common", common)
+        .groupBy(*KEY, stop.alias("stop"))
+        .agg(F.min("line").alias("start"), F.sort_array(F.collect_list("common")).alias("common"))
+    )
+    return runs.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "stop", "common"))).alias("runs"))

@@ -73,17 +73,23 @@ def suffix_array(lines: DataFrame, work: Workspace) -> SuffixArray:
     return SuffixArray(every, ranked.withColumnRenamed("row_no", "rank"))
 
 
-def longest_repeats(lines: DataFrame, work: Workspace) -> DataFrame:
+def longest_repeats(lines: DataFrame, common_count: int, work: Workspace) -> DataFrame:
     """For each ``PLACE``, the most lines from there on that also begin at an earlier place: ``n_lines``, if any.
 
     An *interval* of the suffix array holds all suffixes with some common prefix. A suffix repeats as
     many lines as the narrowest interval around it in which it is not the earliest. For all but the
     earliest of equal suffixes, that is their whole length. The result is partitioned by document.
+
+    ``is_common`` tells whether the place's own line stands at ``common_count`` places or more.
     """
     array = suffix_array(lines, work)
     outranked = _close_intervals(_with_common_prefixes(array, work), work)
-    at_most = array.suffixes.select(*PLACE, F.col("remaining").alias("n_lines")).unionByName(outranked)
-    return at_most.repartition(*KEY).groupBy(*PLACE).agg(F.min("n_lines").alias("n_lines")).where("n_lines > 0")
+    whole = array.suffixes.select(*PLACE, F.col("remaining").alias("n_lines"), F.col("head")[0].alias("line_id"))
+    common = whole.groupBy("line_id").agg((F.count("*") >= common_count).alias("is_common")).where("is_common")
+    marked = lookup(whole, work.spool(common), ["line_id"], PLACE, "left").drop("line_id")
+    at_most = marked.fillna({"is_common": False}).unionByName(outranked.withColumn("is_common", F.lit(False)))
+    by_place = at_most.repartition(*KEY).groupBy(*PLACE)
+    return by_place.agg(F.min("n_lines").alias("n_lines"), F.max("is_common").alias("is_common")).where("n_lines > 0")
 
 
 def _with_heads(lines: DataFrame, work: Workspace) -> DataFrame:

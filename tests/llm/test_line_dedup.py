@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import pairwise, takewhile
 
 import pytest
@@ -26,7 +27,8 @@ def tangled_documents() -> list[list[str]]:
     return [*docs, docs[5], docs[5]]
 
 
-def brute_force(docs: list[list[str]], min_chars: int, min_lines: int) -> list[tuple]:
+def brute_force(docs: list[list[str]], min_chars: int, min_lines: int, common_count: int = 10) -> list[tuple]:
+    counts = Counter(line for lines in docs for line in lines)
     earlier, results = [], []
     for number, lines in enumerate(docs):
         removed = set()
@@ -36,6 +38,9 @@ def brute_force(docs: list[list[str]], min_chars: int, min_lines: int) -> list[t
             length = max(map(len, shared), default=0)
             if length >= min_lines and len("".join(suffix[:length])) >= min_chars:
                 removed |= set(range(start, start + length))
+            common = list(takewhile(lambda line: counts[line] >= common_count, suffix[:length]))
+            if len(common) >= min_lines and any(map(str.isalnum, "".join(common))):
+                removed |= set(range(start, start + len(common)))
             earlier.append(suffix)
         results.append((number, "\n".join(line for at, line in enumerate(lines) if at not in removed), len(removed)))
     return results
@@ -59,6 +64,12 @@ WORKED = [
     (None, f"{OTHER}\nlast"),
     (4, f"{LONG}\r\n{LONG} "),
 ]
+FOOTED = [
+    *((number, f"title {number}\nRead more\n--\nbody {number}\n}}") for number in range(8)),
+    (8, "eighth\nYes.\nRead more\n--"),
+    (9, "ninth\nYes.\nRead more\n--"),
+    *[(10, "Yes.\ntenth")] * 10,
+]
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +84,10 @@ def results(spark):
             {
                 "ranks": lambda: sorted_suffixes(spark),
                 "tangled": lambda: drop_repeated_runs(tangled, min_chars=12, min_lines=7),
+                "none common": lambda: drop_repeated_runs(tangled, 12, 7, common_count=1000),
+                "some common": lambda: drop_repeated_runs(tangled, 12, 1, common_count=100),
                 "worked": lambda: drop_repeated_runs(documents(spark, WORKED + odd_rows())),
+                "footed": lambda: drop_repeated_runs(documents(spark, FOOTED)),
                 "empty": lambda: drop_repeated_runs(documents(spark, [])),
             }
         )
@@ -90,6 +104,12 @@ def test_later_copies_of_long_runs_are_deleted(results):
     assert found == brute_force(tangled_documents(), min_chars=12, min_lines=7)
 
 
+@pytest.mark.parametrize(("case", "min_lines", "common_count"), [("none common", 7, 1000), ("some common", 1, 100)])
+def test_runs_of_rare_lines_must_be_long(results, case, min_lines, common_count):
+    found = rows_of(results[case].result(), "doc_id", "text", "n_lines_removed")
+    assert found == brute_force(tangled_documents(), 12, min_lines, common_count)
+
+
 def test_short_lines_go_only_with_a_passage_and_odd_rows_stay(results):
     worked = results["worked"].result()
     expected = [
@@ -105,5 +125,15 @@ def test_short_lines_go_only_with_a_passage_and_odd_rows_stay(results):
     assert_keeps_clashes(worked)
 
 
+def test_short_boilerplate_goes_while_rare_repeats_and_bare_punctuation_stay(results):
+    assert rows_of(results["footed"].result(), "doc_id", "text", "removed_runs") == [
+        (*FOOTED[0], []),
+        *((number, f"title {number}\nbody {number}\n}}", [{"start": 1, "stop": 3}]) for number in range(1, 8)),
+        (8, "eighth\nYes.", [{"start": 2, "stop": 4}]),
+        (9, "ninth\nYes.", [{"start": 2, "stop": 4}]),
+        *[(10, "Yes.\ntenth", [])] * 10,
+    ]
+
+
 def test_an_empty_table_stays_empty(results):
     assert results["empty"].result().isEmpty()
