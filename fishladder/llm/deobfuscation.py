@@ -6,7 +6,8 @@ by the channel, and a stretch of text is a lattice of them. The Viterbi algorith
 the least total of channel cost and cost under a character language model. Costs are in nats.
 
 Plainly written words have a single path, so only the suspicious stretches of a text are decoded.
-The language model is counted on the plain words of the whole corpus.
+The language model is counted on the plain words of the whole corpus. Words with a doubled letter are
+both counted and decoded: the model learns which doubles are usual, and so tells "fool" from "idiiot".
 """
 
 from __future__ import annotations
@@ -70,7 +71,8 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
     """
 
     def plain_grams(texts: pa.Array) -> np.ndarray:
-        symbols = _SYMBOL_OF.take(letters_of(_rewrite_suspects(texts, lambda _: "")).codes, mode="clip")
+        plain = _rewrite_suspects(texts, lambda _: "", with_doubles=False)
+        symbols = _SYMBOL_OF.take(letters_of(plain).codes, mode="clip")
         grams, in_word = symbols.copy(), True
         for back in range(1, ORDER):
             earlier = np.roll(symbols, back)
@@ -91,7 +93,7 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
 def restore(texts: pa.Array, model: np.ndarray) -> list[str]:
     """A slice of texts in lower case, with their disguised words restored."""
     costs = memoryview(model)
-    return _rewrite_suspects(texts, cache(lambda written: viterbi(written, costs)))
+    return _rewrite_suspects(texts, cache(lambda written: viterbi(written, costs)), with_doubles=True)
 
 
 def deobfuscate(docs: DataFrame, model: np.ndarray) -> DataFrame:
@@ -151,11 +153,11 @@ def viterbi(written: str, costs: memoryview) -> str:
     return "".join(reversed(pieces))
 
 
-def _rewrite_suspects(texts: pa.Array, rewrite: Callable[[str], str]) -> list[str]:
+def _rewrite_suspects(texts: pa.Array, rewrite: Callable[[str], str], with_doubles: bool) -> list[str]:
     """The texts in lower case, with each suspicious stretch passed through ``rewrite``."""
     lowered = pc.utf8_lower(texts).to_pylist()
     joined = "\n".join(["", *lowered, ""])
-    stretches = _suspects(joined)
+    stretches = _suspects(joined, with_doubles)
     ends = np.cumsum([len(text) + 1 for text in lowered])
     results, done = [], 1
     for end, own in zip(ends.tolist(), np.split(stretches, np.searchsorted(stretches[:, 0], ends[:-1])), strict=True):
@@ -170,8 +172,11 @@ def _rewrite_suspects(texts: pa.Array, rewrite: Callable[[str], str]) -> list[st
     return results
 
 
-def _suspects(text: str) -> np.ndarray:
-    """Start and stop of each stretch of whole words that shows a disguise. The text begins and ends blank."""
+def _suspects(text: str, with_doubles: bool) -> np.ndarray:
+    """Start and stop of each stretch of whole words that shows a disguise. The text begins and ends blank.
+
+    Repetition takes three equal letters, or two ``with_doubles``.
+    """
     codes = code_points(text)
     kinds = _KIND_OF.take(codes, mode="clip")
     latin, stand_in, spacer, closer, blank = (kinds & bit > 0 for bit in (_LATIN, _STAND_IN, _SPACER, _CLOSER, _BLANK))
@@ -181,13 +186,20 @@ def _suspects(text: str) -> np.ndarray:
 
     substituted = stand_in & (ahead(latin) | ahead(latin, -1) & ~closer)
     doubled = latin & (codes == ahead(codes))
+    repeated = doubled if with_doubles else doubled & ahead(doubled)
     letter_like = latin | stand_in & ~spacer
     alone = letter_like & ~ahead(latin) & ~ahead(letter_like, -1)
-    between_singles = spacer & ahead(alone) & ahead(alone, -1)
-    spaced = between_singles & (ahead(between_singles, 2) | ahead(between_singles, -2))
+    # Spacing is two or more successive runs of spacers, each between single letters.
+    starts, stops = (np.flatnonzero(spacer != ahead(spacer)) + 1).reshape(-1, 2).T
+    between_singles = alone[starts - 1] & alone[stops]
+    starts, stops = starts[between_singles], stops[between_singles]
+    successive = (stops + 1 == ahead(starts)) | (starts - 1 == ahead(stops, -1))
+    edges = np.zeros(len(codes), bool)
+    edges[starts[successive]] = edges[stops[successive]] = True
+    spaced = np.logical_xor.accumulate(edges)
     broken = spacer & ~blank & ahead(latin) & ahead(latin, -1)
 
-    signs = np.flatnonzero(substituted | doubled & ahead(doubled) | spaced | broken)
+    signs = np.flatnonzero(substituted | repeated | spaced | broken)
     gaps = np.flatnonzero(blank & ~spaced)
     following = np.unique(np.searchsorted(gaps, signs))
     return np.column_stack([gaps[following - 1] + 1, gaps[following]])

@@ -33,6 +33,11 @@ DISGUISES = {
     "l000ser": "loser",
     "іdіоt": "idiot",
     "y o u a r e s t u p i d": "you are stupid",
+    "idiiot": "idiot",
+    "stuppid": "stupid",
+    "i. d. i. o. t": "idiot",
+    "l  o  s  e  r": "loser",
+    "s - t - u - p - i - d": "stupid",
 }
 
 
@@ -68,7 +73,7 @@ def test_the_character_model_is_a_distribution(model):
 
 
 def test_disguises_are_undone_and_plain_text_is_left(spark, model):
-    plain = ["well-known", "in 1984, $5 or 3.5 * 2!", "you are\nwell!!!", "а с о, мир", "1.0.5", ""]
+    plain = ["well-known", "in 1984, $5 or 3.5 * 2!", "you are\nwell!!!", "а с о, мир", "1.0.5", "", "well, fool"]
     expected = DISGUISES | {text: text for text in plain} | {None: ""}
     restored = deobfuscate(documents(spark, enumerate(expected)), model.characters)
     assert dict(rows_of(restored, "text", "restored_text")) == expected
