@@ -7,12 +7,14 @@ two clusters. Runs of lines in the upper cluster are the content regions.
 
 The article is the element that holds most of these regions' text. Taking it whole settles the edges
 that smoothing blurs, and leaves out dense text elsewhere, such as unmarked notices and comments.
+Within it, links are judged by the box around them, so a linked heading or source stays and a menu goes.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from fishladder.llm.html_lines import CONTAINERS, HEADINGS, Element, Line, read_
 SIGMA = 1.0
 # Text counts so many times more inside the page's article element, and again right at its headline.
 MARKUP_BONUS = 3.0
-# A line with less of its text outside links is a menu entry.
+# Lines with less of their text outside links look like a menu.
 MIN_PLAIN_SHARE = 0.25
 # An advert or a site's masthead has less text than this.
 SNIPPET_CHARS = 300
@@ -56,8 +58,9 @@ def main_text(html: str, sigma: float = SIGMA) -> str:
         return ""
     smoothed = smooth(np.log1p(ratios), sigma)
     dense = (ratios > 0) & (smoothed >= min(cluster_threshold(smoothed), smoothed[ratios > 0].max()))
-    wanted = _article_lines(lines, elements, dense)
-    return "\n".join(line.text for line, is_wanted in zip(lines, wanted, strict=True) if is_wanted and _is_prose(line))
+    wanted = np.flatnonzero(_article_lines(lines, elements, dense))
+    article = [lines[number] for number in wanted if not lines[number].element.is_furniture]
+    return "\n".join(line.text for line in _without_menus(article, lines))
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -161,19 +164,59 @@ def _insets(lines: Sequence[Line], elements: Sequence[Element], parts: Sequence[
     own = set(parts)
     if not any(line.element.tag == "p" and line.element.parent in own for line in lines):
         return
+    in_thread = _thread_lines(lines, elements)
     for box in elements[1:]:
         if box.tag in CONTAINERS and box not in own and (box.parent in own or box.parent is parts[0].parent):
             inside = _own_lines(box, lines)
-            if box.parent.tag == "body" or _is_snippet(inside) or not all(map(_is_prose, inside)):
+            sizes = [len(line.text) * (not line.element.is_furniture) for line in lines[box.first : box.stop]]
+            is_thread = 2 * np.dot(sizes, in_thread[box.first : box.stop]) > sum(sizes)
+            if box.parent.tag == "body" or _is_snippet(inside) or _is_menu(inside) or is_thread:
                 yield box
 
 
+def _thread_lines(lines: Sequence[Line], elements: Sequence[Element]) -> np.ndarray:
+    """Which lines are in comments: like boxes side by side, of which each opens with a link to its author."""
+    boxes = (box for box in elements if (box.tag in CONTAINERS or box.tag == "li") and box.stop - box.first > 1)
+    signed = [box for box in boxes if not _is_text(lines[box.first]) and not lines[box.first].element.is_furniture]
+    alike = Counter((box.parent, box.tag) for box in signed)
+    in_thread = np.zeros(len(lines), bool)
+    for box in signed:
+        in_thread[box.first : box.stop] |= box.tag != "section" and alike[box.parent, box.tag] > 1
+    return in_thread
+
+
+def _without_menus(article: Sequence[Line], lines: Sequence[Line]) -> Iterator[Line]:
+    """The article's lines, but for lists and boxes of links, and loose links before or after its text."""
+    is_menu = cache(lambda box: _is_menu(_own_lines(box, lines)))
+    texts = [number for number, line in enumerate(article) if _is_text(line)]
+    first, last = min(texts, default=0), max(texts, default=0)
+    for number, line in enumerate(article):
+        if not _is_prose(line):
+            box = line.element
+            while box.tag not in CONTAINERS and box.stop - box.first == 1:
+                box = box.parent
+            is_loose = not _is_text(line) and (line.element.tag in CONTAINERS or box.tag in ("body", "html"))
+            if is_menu(box) or (is_loose and not first < number < last):
+                continue
+        yield line
+
+
+def _is_text(line: Line) -> bool:
+    return _is_prose(line) or line.element.tag in HEADINGS
+
+
+def _is_menu(inside: Sequence[Line]) -> bool:
+    """Whether all the text of a box, below its heading if it has one, is mostly links."""
+    body = inside[1:] if inside and inside[0].element.tag in HEADINGS else inside
+    return sum(line.n_plain_chars for line in body) < MIN_PLAIN_SHARE * sum(len(line.text) for line in body)
+
+
 def _own_lines(box: Element, lines: Sequence[Line]) -> list[Line]:
     return [line for line in lines[box.first : box.stop] if not line.element.is_furniture]
 
 
 def _is_snippet(inside: Sequence[Line]) -> bool:
-    """Whether a box is one short line, with a link or without a paragraph of its own."""
-    if len(inside) != 1 or len(inside[0].text) >= SNIPPET_CHARS:
+    """Whether a box is one short line other than a heading, with a link or without a paragraph of its own."""
+    if len(inside) != 1 or len(inside[0].text) >= SNIPPET_CHARS or inside[0].element.tag in HEADINGS:
         return False
     return inside[0].n_plain_chars < len(inside[0].text) or inside[0].element.tag == "div"

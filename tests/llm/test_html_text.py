@@ -55,6 +55,22 @@ def test_the_article_is_recovered_exactly(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>").split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    ("inner", "blocks"),
+    [
+        ("<section><h2><a href=#x>Heading</a></h2><p>text</p></section>", ["Heading", "text"]),
+        ("<div><h2><a href=#x>A longer heading</a></h2><p>text</p></div>" * 2, ["A longer heading", "text"] * 2),
+        ("<div><h2><a href=#x>Heading</a></h2></div><p>text</p>", ["Heading", "text"]),
+        ("<div><p>Salmon leap weirs.</p><p><a href=/s>Source</a></p></div>", ["Salmon leap weirs.", "Source"]),
+        ("<ul><li>salmon<li><a href=/t>trout</a></ul><p><a href=/s>Source</a></p>", ["salmon", "trout", "Source"]),
+        (f"<div><h3>More</h3>{MENU}</div>{MENU}{COMMENTS}<a href=#top>Top</a>", []),
+    ],
+    ids=["section", "two boxes", "wrapped heading", "source", "list item", "menus and comments"],
+)
+def test_links_within_the_article_are_judged_by_their_whole_box(inner, blocks):
+    assert main_text(f"{MENU}<article>{ARTICLE}{inner}</article>").split("\n") == BLOCKS + blocks
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
