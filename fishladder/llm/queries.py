@@ -13,6 +13,8 @@ from fishladder.llm.decontamination import benchmark_overlap
 from fishladder.llm.documents import in_fold, read_table
 from fishladder.llm.html_text import extract_main_text
 from fishladder.llm.language import fit_language_model, identify_language
+from fishladder.llm.license_templates import COMMON_NAMES
+from fishladder.llm.licenses import scan_licenses
 from fishladder.llm.line_dedup import drop_repeated_runs
 from fishladder.llm.mixing import mix, with_tokens_and_topic
 from fishladder.llm.near_duplicates import near_duplicate_classes
@@ -50,6 +52,30 @@ FROM worded LEFT JOIN totals USING (id)
 WHERE NOT is_item
 """
 
+# What ``license_mentions`` says of the three most common names, in plain SQL for DuckDB that tries every word.
+COMMON_LICENSE_NAMES_SQL = r"""
+WITH worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), labelled AS (
+    SELECT doc_id, unnest(range(len(words))) AS place, unnest([CASE
+        WHEN words[at_word + 1 : at_word + 2] = ['mit', 'license'] THEN 'mit'
+        WHEN words[at_word + 1 : at_word + 2] = ['apache', 'license'] THEN 'apache'
+        WHEN words[at_word + 1 : at_word + 3] = ['general', 'public', 'license'] THEN 'gpl'
+    END FOR at_word IN range(len(words))]) AS label
+    FROM worded
+), totals AS (
+    SELECT doc_id, count(*) AS n_base, min(place) AS first_word, max(place) AS last_word,
+        string_agg(DISTINCT label, ',' ORDER BY label) AS base_labels
+    FROM labelled WHERE label IS NOT NULL GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_base, 0) AS n_base, first_word, last_word,
+    coalesce(base_labels, '') AS base_labels
+FROM worded LEFT JOIN totals USING (doc_id)
+"""
+
 
 def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's toxicity. The labels of a fifth of them, marked ``held_out``, are kept for judging it."""
@@ -104,5 +130,28 @@ def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, corpus_dir, "pages").select("page_id", "url", "html"))
 
 
+def license_mentions(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's license ``labels``, and the ``score`` of its closest copy of a template (0 without any).
+
+    The base columns count and place only the plain names of the MIT, Apache and General Public licenses.
+    """
+    scanned = scan_licenses(read_table(spark, corpus_dir, "documents").select("doc_id", "text"))
+    base = F.filter("licenses", lambda copy: copy["template"].isin(*(template.name for template in COMMON_NAMES)))
+
+    def labels(copies: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(f"{copies}.label")), ",")
+
+    return scanned.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("licenses").alias("labels"),
+        F.zeroifnull(F.array_max("licenses.score")).alias("score"),
+    )
+
+
 def _digest_of_list(values: Column) -> Column:
     return F.sha2(F.array_join(F.sort_array(values.cast("array<string>")), ","), 256)
