@@ -11,6 +11,8 @@ TWO_HOUR_CALENDAR = "two_hour"
 
 # The settings that give the labels of the calendar's flow column their meaning.
 _LABELS = ("trial_flows", "start_buffers", "mid_buffers", "end_buffers")
+# The behaviours that are looked for in the letters of a run, unless a study names its own.
+SEQUENCE_RULES = {"give_up": "U+P+D+", "retry": "D+P*U+", "dither": "UP*D(P*UP*D)+"}
 
 
 class Category:
@@ -88,6 +90,10 @@ class StudyConfig:
         step_ms: A download's last time that was cut short is put so far after the read before it.
         tag_buckets: Into how many parts by tag the tables are split that are updated in place.
             Raise it until a day of one part of a live table is about a gigabyte.
+        silence_s: A fish last read among the baffles raises an alert once it is unseen for longer than this.
+        lateness_s: A read that arrives after one that is more than this much later is too late for alerting.
+        pause_s: Successive reads at least this far apart spell a pause in ``sequence_rules``.
+        sequence_rules: Named regular expressions over the letters of a run: P (pause), U (up) and D (down).
         species: The two study species; models take the first as their baseline.
         video_configurations: Baffle layouts in which fish can be seen on film.
     """
@@ -110,15 +116,20 @@ class StudyConfig:
     min_minutes: float = 5
     step_ms: float = 1
     tag_buckets: int = 1
+    silence_s: float = 600
+    lateness_s: float = 24 * 3600
+    pause_s: float = 5
+    sequence_rules: Mapping[str, str] = field(default_factory=SEQUENCE_RULES.copy)
     species: tuple[str, ...] = ("R", "K")
     video_configurations: tuple[int, ...] = (0, 212, 333)
 
     def __post_init__(self) -> None:
-        for name in ("gap_s", "tag_buckets"):
+        for name in ("gap_s", "tag_buckets", "silence_s"):
             if not getattr(self, name) > 0:
                 raise ValueError(f"{name} must be positive, got {getattr(self, name)}")
-        if not (self.min_minutes >= 0 and self.step_ms >= 0):
-            raise ValueError("min_minutes and step_ms must not be negative")
+        for name in ("min_minutes", "step_ms", "lateness_s", "pause_s"):
+            if not getattr(self, name) >= 0:
+                raise ValueError(f"{name} must not be negative, got {getattr(self, name)}")
         meanings = Counter(label for name in _LABELS for label in set(getattr(self, name)))
         if ambiguous := sorted(label for label, count in meanings.items() if count > 1):
             raise ValueError(f"label(s) with two meanings: {ambiguous}")

@@ -18,9 +18,14 @@ SALTS_PER_PARTITION = 4
 MAX_BROADCAST_ROWS = 500_000
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of shuffle partitions. Naming it keeps Spark from merging those that are small but laborious."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salt_count(spark: SparkSession) -> int:
     """Into how many parts a key must be cut to reach every shuffle partition."""
-    return SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return SALTS_PER_PARTITION * task_count(spark)
 
 
 def with_salt(rows: DataFrame, identity: Sequence[str]) -> DataFrame:

@@ -8,15 +8,18 @@ very many copies must be, is split further by ``seq``, which here must be unique
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fishladder.functions.clock import epoch_micros, micros_between, seconds_between, to_micros
+from fishladder.functions.log_format import reader_of
 from fishladder.functions.numbers import is_true
-from fishladder.operators.blocks import row_block, so_far
-from fishladder.operators.reads import exclude_tags
+from fishladder.operators.blocks import earlier, row_block, so_far
+from fishladder.operators.reads import LOAD, exclude_tags
 from fishladder.operators.slots import condense, with_slot
-from fishladder.scratch import checkpoint
+from fishladder.scratch import Workspace, checkpoint
 
 BLOCK_SECONDS = 60
 # There is a quantile for each shuffle partition, within this range.
@@ -55,20 +58,22 @@ def with_blocks(reads: DataFrame) -> DataFrame:
 
 
 def with_previous_read(rows: DataFrame, excluded_tags: DataFrame) -> DataFrame:
-    """The reads of fish with ``previous_ts``, ``previous_antenna`` and ``gap_us``, null on a tag's first.
+    """The reads of fish with ``previous_ts``, ``previous_antenna``, ``previous_seq`` and ``gap_us``, null at first.
 
     Each block is headed by a lead-in: the last read of the block before, without its ``seq``.
     ``excluded_tags`` get no lead-ins and are recognised by that, so a list that is too long to be
     broadcast and applied beforehand does not gather the reads by tag.
     """
     blocked = with_blocks(rows)
-    lead_ins = exclude_tags(condense(blocked, split_by=["chunk"]), excluded_tags).select(
+    lead_ins = exclude_tags(condense(blocked.drop(LOAD), split_by=["chunk"]), excluded_tags).select(
         "tag",
         *_BLOCK,
         F.lag("last_ts").over(_across_blocks()).alias("ts"),
         F.lag("last_antenna").over(_across_blocks()).alias("antenna"),
+        F.lag("last_seq").over(_across_blocks()).alias("previous_seq"),
     )
-    previous = {f"previous_{name}": F.lag(name).over(_in_block()) for name in ("ts", "antenna")}
+    own = {"ts": F.col("ts"), "antenna": F.col("antenna"), "seq": F.coalesce("seq", "previous_seq")}
+    previous = {f"previous_{name}": F.lag(value).over(_in_block()) for name, value in own.items()}
     has_lead_in = F.first("seq").over(so_far(_in_block())).isNull()
     return (
         blocked.unionByName(lead_ins, allowMissingColumns=True)
@@ -79,6 +84,46 @@ def with_previous_read(rows: DataFrame, excluded_tags: DataFrame) -> DataFrame:
     )
 
 
+def steps_by_reader(reads: DataFrame) -> DataFrame:
+    """Like :func:`with_previous_read`, within each reader: ``tag`` becomes a struct of the tag and the ``reader``."""
+    apart = reads.withColumn("tag", F.struct("tag", reader_of("source_file").alias("reader")))
+    return with_previous_read(apart, apart.limit(0))
+
+
+def opens_run(gap_s: float) -> Column:
+    """Whether a step leads to the first read of a run."""
+    return ~is_true(F.col("gap_us") <= to_micros(gap_s))
+
+
+def count_along(steps: DataFrame, counted: Mapping[str, Column], keep: Sequence[str], work: Workspace) -> DataFrame:
+    """``tag``, the columns to ``keep``, and for each condition the number of the tag's steps so far that meet it.
+
+    ``steps`` may be any selection from the output of :func:`with_previous_read`.
+    """
+    in_block = (F.count_if(condition).over(so_far(_in_block())).alias(name) for name, condition in counted.items())
+    stored = work.spool(steps.select("tag", *_BLOCK, *keep, *in_block))
+    brought = (F.zeroifnull(F.sum(F.max(name)).over(earlier(_across_blocks()))).alias(name) for name in counted)
+    before = stored.groupBy("tag", *_BLOCK).agg(F.struct(*brought).alias("before"))
+    totals = ((F.col(name) + F.col("before")[name]).alias(name) for name in counted)
+    return stored.join(before, ["tag", *_BLOCK]).select("tag", *keep, *totals)
+
+
+def route_legs(steps: DataFrame, gap_s: float, work: Workspace) -> DataFrame:
+    """The antennas that each ``tag`` and ``run`` visits, as a ``route`` per ``leg`` of bounded length.
+
+    The first leg of a run has the ``first_seq`` and ``source_file`` of its first read; the others have nulls.
+    """
+    opens = F.col("opens")
+    arrivals = steps.withColumn("opens", opens_run(gap_s)).where(opens | F.expr("antenna != previous_antenna"))
+    counted = {"run": opens, "visit": F.lit(True)}
+    visits = count_along(arrivals, counted, ["antenna", "opens", "seq", "source_file"], work)
+    return visits.groupBy("tag", "run", row_block("visit").alias("leg")).agg(
+        F.sort_array(F.collect_list(F.struct("visit", "antenna")))["antenna"].alias("route"),
+        F.max(F.when(opens, F.col("seq"))).alias("first_seq"),
+        F.max(F.when(opens, F.col("source_file"))).alias("source_file"),
+    )
+
+
 def antenna_visits(steps: DataFrame, gap_s: float) -> DataFrame:
     """Condense the output of :func:`with_previous_read` into stays of a run at one antenna.
 
