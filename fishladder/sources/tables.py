@@ -88,16 +88,17 @@ class StoredTable:
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The table, until its next write; or only the partitions with the values that ``near`` has for them."""
-        record = self._record()
-        if record is None or "copies" in record:
-            raise FileNotFoundError(f"the last write to {self.path} has not finished")
-        schema = StructType.fromJson(record["schema"])
+        schema = StructType.fromJson(self._finished_record()["schema"])
         rows = self.spark.read.load(self.path, self.file_format, schema, **READ_OPTIONS[self.file_format])
         if near is not None:
             shared = [name for name in self.partition_by if name in near.columns]
             rows = rows.where(_folder(shared).isin(_folders(near.select(*shared))))
         return rows.select(*schema.names)
 
+    def label(self) -> str:
+        """For readers: the label of the last write. Like :meth:`read`, it raises if that has not finished."""
+        return self._finished_record()["label"]
+
     def exists(self) -> bool:
         """For the writer: whether there has been a write. Raises if the folder holds something else."""
         return self.last_label() is not None
@@ -171,6 +172,12 @@ class StoredTable:
             raise ValueError(f"{self.path} was written with {record['layout']}; keep that or choose a new folder")
         return record
 
+    def _finished_record(self) -> dict:
+        record = self._record()
+        if record is None or "copies" in record:
+            raise FileNotFoundError(f"the last write to {self.path} has not finished")
+        return record
+
     def _layout(self) -> dict:
         return {"partition_by": list(self.partition_by), "file_format": self.file_format}
 

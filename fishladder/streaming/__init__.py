@@ -5,6 +5,7 @@ from fishladder.streaming.attempts import LivePresences, LiveRuns
 from fishladder.streaming.base import LiveJob
 from fishladder.streaming.ingest import DistinctReads, LiveLogIngest
 from fishladder.streaming.monitoring import AntennaActivity, OffRosterAlerts
+from fishladder.streaming.unseen import UnseenAlerts
 
 __all__ = [
     "AntennaActivity",
@@ -16,4 +17,5 @@ __all__ = [
     "LivePresences",
     "LiveRuns",
     "OffRosterAlerts",
+    "UnseenAlerts",
 ]

@@ -1,6 +1,6 @@
 """What the streaming jobs share.
 
-Downloads can arrive weeks late and must still count, so no job sets a watermark. State that grows
+Downloads can arrive weeks late and must still count, so no watermark drops a read. State that grows
 with the reads is therefore kept in tables and not in Spark's state store. They are partitioned by day,
 and by a bucket of the tag where they have one. Each batch is condensed, and then reads and rewrites
 only the partitions that it touches.
@@ -9,7 +9,7 @@ only the partitions that it touches.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -40,21 +40,11 @@ class LiveJob(ABC):
 
     def start(self, feed: DataFrame, **trigger: object) -> list[StreamingQuery]:
         """Start on any stream of ``feed_table`` rows, carrying on where the last start stopped."""
-        queries = []
-        for name, writer in self.writers(feed).items():
-            timed = writer.trigger(**trigger) if trigger else writer
-            queries.append(timed.start(checkpointLocation=f"{self.output_dir}/checkpoints/{name}"))
-        return queries
+        return self._launch(self.writers(feed), **trigger)
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process all that has arrived, then stop."""
-        queries = self.start(feed, availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        self._drain(self.writers(feed))
 
     @abstractmethod
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
@@ -64,6 +54,22 @@ class LiveJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last finished batch."""
 
+    def _launch(self, writers: Mapping[str, DataStreamWriter], **trigger: object) -> list[StreamingQuery]:
+        queries = []
+        for name, writer in writers.items():
+            timed = writer.trigger(**trigger) if trigger else writer
+            queries.append(timed.start(checkpointLocation=f"{self.output_dir}/checkpoints/{name}"))
+        return queries
+
+    def _drain(self, writers: Mapping[str, DataStreamWriter]) -> None:
+        queries = self._launch(writers, availableNow=True)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
+
 
 class LiveTable(LiveJob):
     """A job that changes one stored table per batch, and recognises a batch that is replayed."""

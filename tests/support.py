@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 
 from fishladder.plans import sql
 from fishladder.schemas import TABLES
+from fishladder.streaming import LiveJob
+from fishladder.study import Study
 
 DAY = date(2022, 8, 3)
 
@@ -97,6 +99,17 @@ def write_study(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def follow(job_class: type[LiveJob], study: Study, folder: Path, *deliveries: list[tuple]) -> list[list[tuple]]:
+    """Deliver reads in parts, each to a newly started job; return the result after each part."""
+    rows, results = iter(loaded(*deliveries)), []
+    for number, delivery in enumerate(deliveries):
+        write_table(folder / f"feed/{number}.parquet", "detections", [next(rows) for _ in delivery])
+        job = job_class(study, f"{folder}/out")
+        job.catch_up(job.read_feed(f"{folder}/feed"))
+        results.append(rows_of(job.result()))
+    return results
+
+
 def plain_rows(folder: Path | str, *columns: str) -> list[tuple]:
     """Some columns of a folder of Parquet files, as a tool reads it that knows nothing of the library."""
     return in_order(row.values() for row in pq.read_table(folder, columns=list(columns)).to_pylist())

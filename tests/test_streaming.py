@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -13,6 +12,7 @@ from fishladder.scratch import Workspace
 from tests.support import (
     at,
     download,
+    follow,
     loaded,
     period,
     rows_of,
@@ -44,17 +44,6 @@ def study(spark, tmp_path_factory):
     return Study.open(spark, study_dir, tag_buckets=3)
 
 
-def follow(job_class, study: Study, folder: Path, *deliveries: list[tuple]) -> list[list[tuple]]:
-    """Deliver reads in parts, each to a newly started job; return the result after each part."""
-    rows, results = iter(loaded(*deliveries)), []
-    for number, delivery in enumerate(deliveries):
-        write_table(folder / f"feed/{number}.parquet", "detections", [next(rows) for _ in delivery])
-        job = job_class(study, f"{folder}/out")
-        job.catch_up(job.read_feed(f"{folder}/feed"))
-        results.append(rows_of(job.result()))
-    return results
-
-
 def test_a_late_read_joins_two_runs(study, tmp_path):
     early = swim(1, "09:00:00@1 09:01:20@2") + swim(2, "09:00@1") + swim(99, "09:00@1")
     before, after = follow(streaming.LiveRuns, study, tmp_path, early, swim(1, "09:00:40@3"))
