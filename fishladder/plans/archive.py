@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fishladder.analysis import downloads
+from fishladder.analysis import downloads, overlaps
 from fishladder.jobs.archive import Archive, compact_reads, with_change_kind
 from fishladder.jobs.ingest import Downloads
 from fishladder.scratch import Workspace, scratch_folder, spool
@@ -30,6 +31,18 @@ def duplicate_downloads(spark: SparkSession, study_dir: str) -> DataFrame:
     return downloads.duplicate_downloads(StudyFolder(spark, study_dir).read("detections"))
 
 
+def overlapping_downloads(
+    spark: SparkSession, study_dir: str, *, min_percent: int = 50, tolerance_us: int = overlaps.TOLERANCE_US
+) -> DataFrame:
+    """Downloads, archived or raw, whose reads largely recur in another download and would count twice."""
+    study = Study.open(spark, study_dir)
+    archived = study.table("detections").withColumn("origin", F.lit("archive"))
+    with Workspace(spark, "cleaning") as work:
+        raw = Downloads.parse(study.folder.log_lines(), study.config, work).reads().withColumn("origin", F.lit("log"))
+        both = archived.unionByName(raw, allowMissingColumns=True)
+        return overlaps.overlapping_downloads(both, min_percent, tolerance_us)
+
+
 def backward_clock_steps(spark: SparkSession, study_dir: str) -> DataFrame:
     """Archived rows at which a download's clock runs backwards."""
     return downloads.backward_clock_steps(StudyFolder(spark, study_dir).read("detections"))
