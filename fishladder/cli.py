@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import tomllib
 from collections.abc import Sequence
 
 from fishladder import streaming
@@ -25,7 +26,10 @@ LIVE_JOBS: dict[str, type[streaming.LiveJob]] = {
     "full-passages": streaming.FullPassages,
     "antenna-activity": streaming.AntennaActivity,
     "off-roster-alerts": streaming.OffRosterAlerts,
+    "unseen-alerts": streaming.UnseenAlerts,
 }
+# Each assignment is a line of TOML.
+_ASSIGNMENTS = {"dest": "assignments", "nargs": "+", "default": [], "metavar": "NAME=VALUE"}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -65,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("study_dir")
     query.add_argument("output_dir", nargs="?", help="gets the result, and any tables that the query keeps")
     query.add_argument("--format", choices=list(WRITE_OPTIONS), default="parquet")
+    query.add_argument("--set", **_ASSIGNMENTS, help="options of the query, such as tag=610000000001")
     query.set_defaults(command=_query)
 
     watch = commands.add_parser("watch", help="follow a folder of arriving Parquet files")
@@ -74,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("output_dir")
     watch.add_argument("--every", help="keep running at this interval, such as '1 minute' (default: catch up and stop)")
     watch.add_argument("--files-per-batch", type=int)
+    watch.add_argument("--set", **_ASSIGNMENTS, help="settings that override study.toml, such as silence_s=300")
     watch.set_defaults(command=_watch)
 
     commands.add_parser("list", help="list the named queries").set_defaults(command=_list)
@@ -110,19 +116,20 @@ def _correct(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     spark, query = build_session(), named_queries()[arguments.name]
+    options = tomllib.loads("\n".join(arguments.assignments))
     if arguments.output_dir is None:
-        query(spark, arguments.study_dir).show(truncate=False)
+        query(spark, arguments.study_dir, **options).show(truncate=False)
         return
-    keeps_tables = "output_dir" in inspect.signature(query).parameters
-    options = {"output_dir": f"{arguments.output_dir}/tables"} if keeps_tables else {}
+    if "output_dir" in inspect.signature(query).parameters:
+        options["output_dir"] = f"{arguments.output_dir}/tables"
     result = StoredTable(spark, f"{arguments.output_dir}/result", file_format=arguments.format)
     result.replace(query(spark, arguments.study_dir, **options))
     print(result.path)
 
 
 def _watch(arguments: argparse.Namespace) -> None:
-    spark = build_session()
-    job = LIVE_JOBS[arguments.job](Study.open(spark, arguments.study_dir), arguments.output_dir)
+    spark, settings = build_session(), tomllib.loads("\n".join(arguments.assignments))
+    job = LIVE_JOBS[arguments.job](Study.open(spark, arguments.study_dir, **settings), arguments.output_dir)
     feed = job.read_feed(arguments.feed_dir, arguments.files_per_batch)
     if arguments.every:
         job.start(feed, processingTime=arguments.every)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fishladder.analysis import antennas, exceptions, gaps, participation, tags
+from fishladder.analysis import antennas, exceptions, gaps, participation, shared_tags, silences, tags
 from fishladder.config import FULL_CALENDAR, MAX_ASCENT, MODES
-from fishladder.scratch import scratch_folder
+from fishladder.models.change_points import propose_edges
+from fishladder.scratch import Workspace, scratch_folder, spool
 from fishladder.sources.tables import write_result
 from fishladder.study import Study
 
@@ -47,6 +49,21 @@ def cloned_tags(spark: SparkSession, study_dir: str) -> DataFrame:
     return study.fish_only(tags.cloned_tags(study.complete_rows))
 
 
+def split_shared_tag(
+    spark: SparkSession, study_dir: str, *, tag: int | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """The pieces of track of a tag that many transponders carry, chained into the fewest single fish.
+
+    Without a ``tag``, the one with most reads is split. Each of its reads is stored with its reader and fish.
+    """
+    study = Study.open(spark, study_dir)
+    chosen = shared_tags.busiest_tag(study.reads()) if tag is None else tag
+    with Workspace(spark, "shared-tag") as work:
+        split = shared_tags.split_into_fish(study.reads().where(F.col("tag") == chosen), study.config.gap_s, work)
+        write_result(split.reads, output_dir or scratch_folder(spark, "single-fish"))
+        return spool(split.pieces, "pieces")
+
+
 def approx_dominant_tags(spark: SparkSession, study_dir: str) -> DataFrame:
     """Tags that hold about a hundredth of the archive or more, and whether they are excluded."""
     study = Study.open(spark, study_dir)
@@ -92,12 +109,24 @@ def station_holding_episodes(spark: SparkSession, study_dir: str) -> DataFrame:
     return exceptions.holding_episodes(Study.open(spark, study_dir).presences())
 
 
+def unseen_alerts(spark: SparkSession, study_dir: str) -> DataFrame:
+    """The alerts and late reads that the live job would have reported, had the archive arrived in load order."""
+    study = Study.open(spark, study_dir)
+    return silences.unseen_alerts(study.reads(), study.calendar(), study.config)
+
+
 def calendar_holes(spark: SparkSession, study_dir: str) -> DataFrame:
     """Holes in the calendar in which fish were read, and so borrow a period from an earlier read."""
     study = Study.open(spark, study_dir)
     return exceptions.calendar_holes(study.slots, study.calendar())
 
 
+def proposed_period_edges(spark: SparkSession, study_dir: str) -> DataFrame:
+    """Each day cut where the rate of runs changes; cuts in holes of the calendar are proposed as edges."""
+    study = Study.open(spark, study_dir)
+    return propose_edges(study.runs(), study.calendar())
+
+
 def calendar_sensitivity(spark: SparkSession, study_dir: str) -> DataFrame:
     """What each fish loses, in attempts and antennas, when trials are cut to two hours."""
     study = Study.open(spark, study_dir).condensed()
