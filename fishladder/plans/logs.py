@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fishladder.analysis import downloads
+from fishladder.analysis import downloads, provenance
+from fishladder.config import ATTEMPT_RATE
 from fishladder.jobs.ingest import Downloads
 from fishladder.jobs.sheets import load_sheets
 from fishladder.operators import cleaning
+from fishladder.operators.clock_repair import repair_clocks
+from fishladder.operators.reads import in_download_order
 from fishladder.scratch import Workspace, scratch_folder, spool
 from fishladder.sources.downloads import scan_logs, write_logs
 from fishladder.sources.study_folder import StudyFolder
@@ -46,6 +49,27 @@ def rewrite_clean_logs(spark: SparkSession, study_dir: str, *, output_dir: str |
     return scan_logs(spark, output_dir)
 
 
+def repair_log_clocks(spark: SparkSession, study_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Store and return the clean ``reads`` with times that never run backwards, and an ``audit`` of those moved."""
+    output_dir = output_dir or scratch_folder(spark, "repaired-clocks")
+    with Workspace(spark, "cleaning") as work:
+        repaired = repair_clocks(_downloads(spark, study_dir, work).reads().drop("repair"), work)
+        reads = write_result(repaired, f"{output_dir}/reads")
+    write_result(reads.where("shift_us != 0").hint("rebalance"), f"{output_dir}/audit")
+    return reads
+
+
+def attempt_provenance(spark: SparkSession, study_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """The evidence for each attempt in the downloads. Stores a table that links every line kept to its attempt."""
+    with Workspace(spark, "cleaning") as work:
+        logs = _downloads(spark, study_dir, work)
+        study = Study.open(spark, study_dir).with_rows(in_download_order(work.spool(logs.reads())))
+        kept = study.spread_to_reads(study.kept_slots(ATTEMPT_RATE)).select(*provenance.LINK_COLUMNS)
+        links = write_result(kept, output_dir or scratch_folder(spark, "attempt-lines"))
+        evidence = provenance.attempt_evidence(links, logs.parsed, logs.manifest, study.config.gap_s, work)
+        return spool(evidence.where("trial IS NOT NULL"), "evidence")
+
+
 def garbled_bursts(spark: SparkSession, study_dir: str) -> DataFrame:
     """Stretches of garbled lines, each with the times between which reads may have been lost."""
     kinds = _parsed(spark, study_dir).select("source_file", "line_no", "kind", "ts")
