@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fishladder.analysis.rates import exposure
-from fishladder.models import ascent, cox, frailty, gap_mixture, markov, motivation, shapes
+from fishladder.models import ascent, cox, frailty, gap_mixture, hidden_walk, markov, motivation, shapes
 from fishladder.models.design import common_terms
+from fishladder.operators.tracks import route_legs
 from fishladder.parallel import run_together
-from fishladder.scratch import Workspace, scratch_folder
+from fishladder.scratch import Workspace, collect_bounded, scratch_folder, spool
+from fishladder.sources.study_folder import SMALL_SHEET_ROWS
 from fishladder.sources.tables import write_result
 from fishladder.study import Study
 
@@ -89,6 +91,15 @@ def passage_chances(spark: SparkSession, study_dir: str, *, max_moves: int = mar
     return markov.passage_chances(study.visits(), study.config.top_antenna, max_moves)
 
 
+def likely_peaks(spark: SparkSession, study_dir: str, *, keep: float = hidden_walk.KEEP_HEADING) -> DataFrame:
+    """How far each run really got, given that antennas miss fish and are sometimes dead."""
+    study = Study.open(spark, study_dir)
+    antennas = [row.antenna for row in collect_bounded(study.sheet("antennas"), SMALL_SHEET_ROWS, "antennas")]
+    with Workspace(spark, "walks") as work:
+        legs = route_legs(study.steps(), study.config.gap_s, work)
+        return spool(hidden_walk.likely_peaks(legs, antennas, work, keep), "peaks")
+
+
 def _on_both_clocks(analyse: Callable[[DataFrame, dict], DataFrame], study: Study) -> DataFrame:
     terms = cox.attempt_terms(study.config)
     with Workspace(study.spark, "waits") as work:
