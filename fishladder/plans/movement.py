@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fishladder.analysis import crowding, movement
+from fishladder.analysis.sequence_rules import match_rules
+from fishladder.analysis.similar_routes import similar_runs
+from fishladder.operators import tracks
+from fishladder.scratch import Workspace, spool
 from fishladder.study import Study
 
 
@@ -30,6 +37,27 @@ def common_paths(spark: SparkSession, study_dir: str) -> DataFrame:
     return movement.common_paths(Study.open(spark, study_dir).visits())
 
 
+def sequence_rule_matches(
+    spark: SparkSession, study_dir: str, *, rules: Mapping[str, str] | None = None, pause_s: float | None = None
+) -> DataFrame:
+    """Where runs meet named rules over their pauses and moves. Rules and pause default to the study's own."""
+    study = Study.open(spark, study_dir)
+    rules = study.config.sequence_rules if rules is None else rules
+    pause_s = study.config.pause_s if pause_s is None else pause_s
+    with Workspace(spark, "rules") as work:
+        return spool(match_rules(study.steps(), rules, study.config.gap_s, pause_s, work), "matches")
+
+
+def similar_attempts(spark: SparkSession, study_dir: str, *, top: int = 3) -> DataFrame:
+    """For each run of a tag on one reader, the others whose routes are most like its own."""
+    study = Study.open(spark, study_dir)
+    antennas = range(study.config.entry_antenna, study.config.top_antenna + 1)
+    with Workspace(spark, "routes") as work:
+        legs = tracks.route_legs(tracks.steps_by_reader(study.reads()), study.config.gap_s, work)
+        runs = legs.withColumns({"run": F.struct("tag.reader", "run"), "tag": F.col("tag.tag")})
+        return spool(similar_runs(runs, antennas, work, top), "neighbours")
+
+
 def flume_occupancy(spark: SparkSession, study_dir: str) -> DataFrame:
     """How crowded each channel got on each day, and for how long."""
     return crowding.occupancy(Study.open(spark, study_dir).runs())
