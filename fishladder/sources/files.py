@@ -41,9 +41,16 @@ class SharedPath:
         """The entries of a folder; none if it does not exist."""
         return self._relative(self._fs.listStatus(self._path), 0) if self.exists() else []
 
-    def data_files(self, depth: int) -> list[str]:
-        """The files of Spark's writers so many folders below this one, relative to it."""
-        pattern = escape_wildcards(self._path.toString()) + "/*" * depth + "/part-*"
+    def data_files(self, depth: int, within: Sequence[str] = ("",)) -> list[str]:
+        """The files of Spark's writers so many folders below this one, relative to it.
+
+        Only the subfolders ``within`` are listed. These need not exist, and ``*`` stands for any name.
+        """
+        if not within:
+            return []
+        stems = (list(filter(None, folder.split("/"))) for folder in within)
+        choices = ",".join("/".join([*stem, *"*" * (depth - len(stem)), "part-*"]) for stem in stems)
+        pattern = f"{escape_wildcards(self._path.toString())}/{{{choices}}}"
         return self._relative(self._fs.globStatus(self._java("org.apache.hadoop.fs.Path")(pattern)), depth)
 
     def parquet_columns(self) -> list[str] | None:

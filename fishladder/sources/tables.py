@@ -1,13 +1,14 @@
 """Output tables: plain folders of Parquet or CSV files that Spark, PyArrow, pandas or R can open.
 
 Spark writes the rows to a staging folder beside the table. The first time, that folder simply
-becomes the table. Later, executors copy its files over the table's own, in the partitions that
-change and no others. The library deletes nothing that an earlier run wrote, so a file for which
+becomes the table. Later, executors copy its files to the table: beside the others, or over those that
+hold rows which are to go. The library deletes nothing that an earlier run wrote, so a file for which
 there are no more rows is left without any.
 
 ``_table.json`` marks the folder as the library's and names the last write. While files are being
-copied it also lists them, so a job that was stopped halfway completes that write when it is started
-again. A table has one writer at a time.
+copied it also lists them as ``copies``, so a job that was stopped halfway completes that write when it
+is started again. A record without that list is the only mark of completion: there is no ``_SUCCESS``,
+which would outlive the write that made it. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fishladder.scratch import small_table
+from fishladder.scratch import Workspace, small_table
 from fishladder.sources.files import SharedPath, copy_files
 
 _CSV = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -36,6 +37,7 @@ WRITE_OPTIONS = {
 # A null token that never occurs keeps a quoted empty text apart from a blank, which is null.
 READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"multiLine": True, "nullValue": "\0"}}
 
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 _RECORD = "_table.json"
 # Written just before the record, so that one of the two is whole whenever a job is killed.
 _SPARE_RECORD = "_table.spare.json"
@@ -68,32 +70,46 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, label: str = "done", partition: str = "") -> None:
         """Make ``rows`` the whole content of the table, or of one ``partition`` such as ``batch=3``."""
-        self._write(rows, [partition], label)
+        self._write(rows, self._files([partition]) if self.exists() else [], label)
 
     def append(self, rows: DataFrame, label: str = "done") -> None:
         """Add ``rows`` to the table."""
         self._write(rows, [], label)
 
     def upsert(self, rows: DataFrame, stale: DataFrame, label: str = "done") -> None:
-        """Add ``rows`` in place of those that match a row of ``stale``, rewriting only their partitions.
+        """Add ``rows`` in place of those that match a row of ``stale``. Only files with such a row are rewritten.
 
-        ``stale`` has the partition columns and any others. Both arguments are read twice.
+        ``stale`` has the partition columns and any others, and is read several times. The rows that stay do not
+        share a file with the new ones, which the next write is the most likely to change again.
         """
-        touched: list[str] = []
-        if self.exists():
-            touched = _folders(stale.select(*self.partition_by).union(rows.select(*self.partition_by)))
-            stored = self.read().where(_folder(self.partition_by).isin(touched))
-            rows = rows.unionByName(stored.join(stale, stale.columns, "left_anti"))
-        self._write(rows.hint("rebalance", *self.partition_by), touched, label)
+        rows, outdated = rows.hint("rebalance", *self.partition_by), []
+        if self.exists() and (folders := self._folders_near(stale)):
+            file = F.concat_ws("/", *_folder_names(self.partition_by), "_metadata.file_name").alias("file")
+            matching = self._load(folders).select(*stale.columns, file).join(stale, stale.columns, "left_semi")
+            outdated = [row.file for row in matching.select("file").distinct().collect()]
+        if outdated:
+            staying = self._load(outdated).join(stale, stale.columns, "left_anti")
+            rows = rows.unionByName(staying.hint("rebalance", *self.partition_by))
+        self._write(rows, outdated, label)
+
+    def exchange(self, old: DataFrame, new: DataFrame, key: Sequence[str], label: str, work: Workspace) -> None:
+        """Put ``new`` rows in place of the stored ``old`` ones. Those that came out the same are not written again."""
+        signed = new.withColumn("change", F.lit(1)).unionByName(old.withColumn("change", F.lit(-1)))
+        changes = work.spool(signed.groupBy(*new.columns).agg(F.sum("change").alias("change")).where("change != 0"))
+        gone = changes.where("change < 0").select(*self.partition_by, *key)
+        self.upsert(changes.where("change > 0").drop("change"), gone, label)
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The table, until its next write; or only the partitions with the values that ``near`` has for them."""
-        schema = StructType.fromJson(self._finished_record()["schema"])
-        rows = self.spark.read.load(self.path, self.file_format, schema, **READ_OPTIONS[self.file_format])
-        if near is not None:
-            shared = [name for name in self.partition_by if name in near.columns]
-            rows = rows.where(_folder(shared).isin(_folders(near.select(*shared))))
-        return rows.select(*schema.names)
+        """The table, until its next write; or only the partitions with the values that ``near`` has for them.
+
+        Other partitions are not even listed.
+        """
+        rows = self._load([""] if near is None else self._folders_near(near))
+        return rows.select(*self._schema().names)
+
+    def top_partitions(self) -> list[str]:
+        """The values that the first partition column has ever had, as text."""
+        return [name.partition("=")[2] for name in self._at("").names() if "=" in name]
 
     def label(self) -> str:
         """For readers: the label of the last write. Like :meth:`read`, it raises if that has not finished."""
@@ -110,6 +126,24 @@ class StoredTable:
             self._finish(record)
         return record.get("label")
 
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._finished_record()["schema"])
+
+    def _files(self, within: Sequence[str]) -> list[str]:
+        return self._at("").data_files(len(self.partition_by), within)
+
+    def _folders_near(self, near: DataFrame) -> list[str]:
+        names = zip(self.partition_by, _folder_names(self.partition_by), strict=True)
+        pattern = F.concat_ws("/", *(folder if name in near.columns else F.lit("*") for name, folder in names))
+        return list(_by_folder(self._files([folder for (folder,) in near.select(pattern).distinct().collect()])))
+
+    def _load(self, parts: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's folders or files."""
+        if not parts:
+            return small_table(self.spark, [], self._schema().toNullable().toDDL())
+        paths, options = [f"{self.path}/{part}" for part in parts], READ_OPTIONS[self.file_format]
+        return self.spark.read.load(paths, self.file_format, self._schema(), basePath=self.path, **options)
+
     def _write(self, rows: DataFrame, superseded: Sequence[str], label: str) -> None:
         record = {"layout": self._layout(), "schema": rows.schema.jsonValue(), "label": label}
         is_new = not self.exists()
@@ -129,18 +163,15 @@ class StoredTable:
         deferred.close()
 
     def _stage(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-        rows.write.save(folder, self.file_format, partitionBy=list(partition_by), **WRITE_OPTIONS[self.file_format])
+        options = WRITE_OPTIONS[self.file_format] | _NO_SUCCESS_FILE
+        rows.write.save(folder, self.file_format, partitionBy=list(partition_by), **options)
 
     def _plan_copies(self, staging: str, superseded: Sequence[str], schema: StructType) -> list[tuple[str, str]]:
         """Pair each folder's staged files with its superseded ones, in order, so that sorted rows stay sorted."""
         staged = _by_folder(SharedPath(self.spark, f"{staging}/rows").data_files(len(self.partition_by)))
-        old = _by_folder(
-            f"{folder}/{file}".lstrip("/")
-            for folder in superseded
-            for file in self._at(folder).data_files(len(self.partition_by) - folder.count("="))
-        )
+        old = _by_folder(superseded)
         pairs = [
-            (new, target or (_name_after(old[folder][-1], number) if old[folder] else new))
+            (new, target or (_name_after(new, number) if old[folder] else new))
             for folder in staged | old
             for number, (new, target) in enumerate(zip_longest(staged[folder], old[folder]))
         ]
@@ -197,12 +228,8 @@ def bucket_of(column: str, n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(n_buckets)).cast("int")
 
 
-def _folder(partition_by: Sequence[str]) -> Column:
-    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in partition_by))
-
-
-def _folders(partitions: DataFrame) -> list[str]:
-    return [folder for (folder,) in partitions.distinct().select(_folder(partitions.columns)).collect()]
+def _folder_names(partition_by: Sequence[str]) -> list[Column]:
+    return [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in partition_by]
 
 
 def _by_folder(files: Iterable[str]) -> defaultdict[str, list[str]]:
@@ -213,6 +240,6 @@ def _by_folder(files: Iterable[str]) -> defaultdict[str, list[str]]:
 
 
 def _name_after(file: str, number: int) -> str:
-    """The name for a folder's so-manieth file, which sorts behind Spark's own ``part-00000-...``."""
+    """A staged file's name as the folder's so-manieth, which sorts behind Spark's own ``part-00000-...``."""
     folder, _, name = file.rpartition("/")
-    return f"{folder}/part-x{number:07d}.{name.partition('.')[2]}".lstrip("/")
+    return f"{folder}/part-x{number:07d}{name.removeprefix('part')}".lstrip("/")
