@@ -88,8 +88,8 @@ class StudyConfig:
         kept_categories: For the name of a mode, the categories that it keeps instead of its usual ones.
         min_minutes: A download that spans less was a reader switched on by mistake, and is dropped.
         step_ms: A download's last time that was cut short is put so far after the read before it.
-        tag_buckets: Into how many parts by tag the tables are split that are updated in place.
-            Raise it until a day of one part of a live table is about a gigabyte.
+        tag_buckets: Into how many parts by tag each day of a live table is split. More of them let a small,
+            late download open less of its day; files are of bounded size with any number.
         silence_s: A fish last read among the baffles raises an alert once it is unseen for longer than this.
         lateness_s: A read that arrives after one that is more than this much later is too late for alerting.
         pause_s: Successive reads at least this far apart spell a pause in ``sequence_rules``.

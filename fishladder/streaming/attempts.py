@@ -1,16 +1,17 @@
 """Attempts formed live. A late read may extend, join or split earlier ones, so none is ever final.
 
-An attempt can last for days, so it is filed under its first and its last. A batch then finds the
-attempts that reach into its days by the names of the partitions alone.
+An attempt can last for days, so it is filed under its first and under its ``reach``: the number of further
+days, rounded up to a power of two. A batch can then name the few partitions whose attempts may reach into
+its days, and neither lists nor opens any other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fishladder.functions.clock import add_micros, to_micros
-from fishladder.operators.sessions import find_presences, merge_runs
+from fishladder.functions.clock import DAY_US, add_micros, to_micros
+from fishladder.operators.sessions import find_presences, merge_runs, number_runs
 from fishladder.operators.slots import merge_slots, merge_stretches
 from fishladder.scratch import Workspace
 from fishladder.sources.tables import StoredTable
@@ -21,27 +22,26 @@ _FISH = ["tag", "tag_bucket"]
 
 
 class _LiveAttempts(LiveTable):
-    partition_by = ("day", "last_day", "tag_bucket")
-
-    def stored_on(self, fish_days: DataFrame) -> DataFrame:
-        """The stored attempts of each fish that reach into one of its given days."""
-        days, buckets = fish_days.agg(F.collect_set("day"), F.collect_set("tag_bucket")).first()
-        own_days = F.sequence("day", "last_day")
-        wanted = fish_days.groupBy("tag").agg(F.collect_set("day").alias("days"))
-        return (
-            self.table.read()
-            .where(F.col("tag_bucket").isin(buckets) & F.arrays_overlap(own_days, F.lit(days).cast("array<date>")))
-            .join(wanted, "tag")
-            .where(F.arrays_overlap(own_days, "days"))
-            .drop("days")
-        )
+    partition_by = ("reach", "day", "tag_bucket")
+    # The columns with the time of an attempt's first and last read.
+    span: tuple[str, str]
+
+    def stored_near(self, fish_days: DataFrame) -> DataFrame:
+        """The stored attempts of the partitions that can reach into one of the given days."""
+        reaches = F.lit(self.table.top_partitions()).cast("array<int>")
+        reaching = fish_days.select("day", "tag_bucket").distinct().withColumn("reach", F.explode(reaches))
+        first_days = F.sequence(F.date_sub("day", "reach"), "day")
+        return self.table.read(near=reaching.withColumn("day", F.explode(first_days)))
+
+    def file_attempts(self, attempts: DataFrame) -> DataFrame:
+        """The attempts of fish, with their partition."""
+        start, stop = (F.col(name).cast("date") for name in self.span)
+        reach = F.when(start == stop, 0).otherwise(F.pow(2, F.ceil(F.log2(F.datediff(stop, start)))))
+        return self.filed(attempts, start).withColumn("reach", reach.cast("int"))
 
     def exchange(self, old: DataFrame, new: DataFrame, label: str, work: Workspace) -> None:
-        """Put ``new`` attempts in place of ``old`` ones. Those that came out the same are not written again."""
-        signed = new.withColumn("change", F.lit(1)).unionByName(old.withColumn("change", F.lit(-1)))
-        changes = work.spool(signed.groupBy(*new.columns).agg(F.sum("change").alias("change")).where("change != 0"))
-        added, gone = (changes.where(F.col("change") == sign).drop("change") for sign in (1, -1))
-        self.table.upsert(added, gone, label)
+        """Put ``new`` attempts in place of ``old`` ones."""
+        self.table.exchange(old, new, ["tag", self.span[0]], label, work)
 
 
 class LiveRuns(_LiveAttempts):
@@ -50,6 +50,8 @@ class LiveRuns(_LiveAttempts):
     New reads can only extend or join runs, so the stored runs are all the state that is needed.
     """
 
+    span = ("run_start", "run_stop")
+
     def summarize(self, batch: DataFrame) -> DataFrame:
         slots = self.study.with_rows(batch).plain_slots(self.study.config.gap_s)
         return self._merged(slots.withColumnsRenamed({"first_ts": "run_start", "last_ts": "run_stop"}))
@@ -59,23 +61,26 @@ class LiveRuns(_LiveAttempts):
             self.remember(fresh, label, self.table)
             return
         gap_us = to_micros(self.study.config.gap_s)
-        old = self.stored_on(_days(fresh, add_micros("run_start", -gap_us), add_micros("run_stop", gap_us)))
+        near = self.stored_near(_days(fresh, add_micros("run_start", -gap_us), add_micros("run_stop", gap_us)))
+        old = near.join(fresh, "tag", "left_semi")
         self.exchange(old, self._merged(fresh.unionByName(old)), label, work)
 
     def _merged(self, spans: DataFrame) -> DataFrame:
         stretches = spans.withColumnsRenamed({"run_start": "first_ts", "run_stop": "last_ts"})
         runs = merge_runs(stretches, to_micros(self.study.config.gap_s))
-        named = runs.withColumnsRenamed({"first_ts": "run_start", "last_ts": "run_stop"})
-        return self.filed(named, "run_start").withColumn("last_day", F.col("run_stop").cast("date"))
+        return self.file_attempts(runs.withColumnsRenamed({"first_ts": "run_start", "last_ts": "run_stop"}))
 
 
 class LivePresences(_LiveAttempts):
     """Presences under the station-holding rule, by which a hidden fish may return after any delay.
 
     A late read can split a presence, so the slots of all batches are kept. It can only affect the
-    presences of the reads next to it, however far away; ``days_seen`` says on which days those lie.
+    presences of the reads next to it, however far away; ``days_seen`` says on which days those lie. Each
+    such neighbourhood is an *island* of whole presences, and is recomputed without the time between islands.
     """
 
+    span = ("presence_start", "presence_stop")
+
     def __init__(self, study: Study, output_dir: str) -> None:
         super().__init__(study, output_dir)
         self.days_seen = StoredTable(study.spark, f"{output_dir}/days_seen", ["tag_bucket"])
@@ -85,31 +90,41 @@ class LivePresences(_LiveAttempts):
 
     def update(self, fresh: DataFrame, label: str, work: Workspace) -> None:
         self.remember(fresh, label)
-        fish_days = fresh.select(*_FISH, "day").distinct()
-        self.days_seen.upsert(fish_days, fish_days)
+        new_days = fresh.select(*_FISH, "day").distinct()
         if not self.table.exists():
-            self.remember(self._presences(fresh), label, self.table)
+            self.remember(new_days, label, self.days_seen)
+            self.remember(self._presences(fresh.withColumn("island", F.lit(1))), label, self.table)
             return
-        old = work.spool(self.stored_on(work.spool(self._with_neighbouring_days(_hulls(fresh)))))
-        spans = old.select(*_FISH, F.col("presence_start").alias("first_ts"), F.col("presence_stop").alias("last_ts"))
-        hulls = work.spool(_hulls(spans.unionByName(fresh.select(*spans.columns))))
-        slots = self.history.read(near=_days(hulls, F.col("earliest"), F.col("latest"))).join(hulls, _FISH)
-        within = slots.where(F.col("first_ts").between(F.col("earliest"), F.col("latest")))
-        self.exchange(old, self._presences(merge_stretches(within, ["tag", "slot"])), label, work)
-
-    def _with_neighbouring_days(self, hulls: DataFrame) -> DataFrame:
-        """For each fish, the days from the last on which it was seen before its new reads to the first after."""
-        day, first, last = F.col("day"), F.col("earliest").cast("date"), F.col("latest").cast("date")
-        seen = self.days_seen.read(near=hulls).join(hulls, _FISH).groupBy(*_FISH)
-        widened = seen.agg(
-            F.coalesce(F.max(F.when(day < first, day)), F.min(first)).alias("earliest"),
-            F.coalesce(F.min(F.when(day > last, day)), F.max(last)).alias("latest"),
-        )
-        return _days(widened, F.col("earliest"), F.col("latest"))
+        known_days = work.spool(self.days_seen.read(near=fresh).join(fresh, "tag", "left_semi"))
+        self.remember(new_days.subtract(known_days), label, self.days_seen)
+
+        all_days = known_days.union(new_days).distinct()
+        by_day, day = Window.partitionBy("tag").orderBy("day"), F.col("day")
+        adjacent = F.array_compact(F.array(F.lag(day).over(by_day), day, F.lead(day).over(by_day)))
+        around = work.spool(all_days.withColumn("days", adjacent).join(new_days, new_days.columns, "left_semi"))
+        old = work.spool(self._stored_on(around.select(*_FISH, F.explode("days").alias("day"))))
+        self.exchange(old, self._presences(self._slots_of(_islands(around, old), all_days, work)), label, work)
+
+    def _stored_on(self, fish_days: DataFrame) -> DataFrame:
+        """The stored presences of each fish that reach into one of its given days."""
+        wanted = fish_days.groupBy("tag").agg(F.collect_set("day").alias("days"))
+        reaches_one = F.exists("days", lambda day: day.between(*(F.col(name).cast("date") for name in self.span)))
+        return self.stored_near(fish_days).join(wanted, "tag").where(reaches_one).drop("days")
+
+    def _slots_of(self, islands: DataFrame, fish_days: DataFrame, work: Workspace) -> DataFrame:
+        """The slots of all batches that lie on an island, with its number."""
+        shore = F.col("earliest"), F.col("latest")
+        on_days = fish_days.join(islands, "tag").where(F.col("day").between(*(time.cast("date") for time in shore)))
+        days = work.spool(on_days)
+        slots = self.history.read(near=days).join(days, [*_FISH, "day"]).where(F.col("first_ts").between(*shore))
+        return merge_stretches(slots, ["tag", "slot", "island"])
 
     def _presences(self, slots: DataFrame) -> DataFrame:
-        numbered = find_presences(slots, self.study.calendar(), self.study.config)
-        presences = merge_slots(numbered, ["tag", "presence"], F.count_if("stitched").alias("n_holds")).select(
+        """An island begins with a presence, whatever the end of the island before it may suggest."""
+        same_island = F.lag("island").over(Window.partitionBy("tag").orderBy("slot")) == F.col("island")
+        numbered = find_presences(slots, self.study.calendar(), self.study.config).withColumn("goes_on", same_island)
+        holds = F.count_if(F.col("stitched") & F.col("goes_on")).alias("n_holds")
+        presences = merge_slots(numbered, ["tag", "presence", "island"], holds).select(
             "tag",
             F.col("first_ts").alias("presence_start"),
             F.col("last_ts").alias("presence_stop"),
@@ -117,13 +132,18 @@ class LivePresences(_LiveAttempts):
             "n_holds",
             "max_antenna",
             "last_antenna",
-            F.col("last_ts").cast("date").alias("last_day"),
         )
-        return self.filed(presences, "presence_start")
+        return self.file_attempts(presences)
 
 
-def _hulls(stretches: DataFrame) -> DataFrame:
-    return stretches.groupBy(*_FISH).agg(F.min("first_ts").alias("earliest"), F.max("last_ts").alias("latest"))
+def _islands(neighbourhoods: DataFrame, presences: DataFrame) -> DataFrame:
+    """Each fish's stretches of ``days`` and its presences, united where they overlap."""
+    first_day, last_day = (pick("days").cast("timestamp_ntz") for pick in (F.array_min, F.array_max))
+    spans = neighbourhoods.select("tag", first_day.alias("first_ts"), add_micros(last_day, DAY_US - 1).alias("last_ts"))
+    united = number_runs(spans.union(presences.select("tag", *LivePresences.span)), gap_us=0)
+    return united.groupBy("tag", F.col("run").alias("island")).agg(
+        F.min("first_ts").alias("earliest"), F.max("last_ts").alias("latest")
+    )
 
 
 def _days(rows: DataFrame, start: Column, stop: Column) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Downloads can arrive weeks late and must still count, so no watermark drops a read. State that grows
 with the reads is therefore kept in tables and not in Spark's state store. They are partitioned by day,
-and by a bucket of the tag where they have one. Each batch is condensed, and then reads and rewrites
-only the partitions that it touches.
+and by a bucket of the tag where they have one. Each batch is condensed. It then opens only the
+partitions that it touches, and rewrites only the files with a row that it changes.
 """
 
 from __future__ import annotations
