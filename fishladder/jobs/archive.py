@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import math
+import json
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fishladder.operators.reads import LOAD, first_copies, is_complete
@@ -14,8 +15,26 @@ from fishladder.scratch import Workspace
 from fishladder.sources.tables import StoredTable, bucket_of
 from fishladder.study import Study
 
-READS_PER_PARTITION = 10_000_000
-MIN_BUCKETS = 4
+# A season has about a hundred days, so a partition gets some five million reads.
+READS_PER_BUCKET = 500_000_000
+# A tag with this share of all reads is in nearly every delivery. At most 20 tags can have it.
+DOMINANT_SHARE = 0.05
+# Downloads without a day in their name are dealt over so many partitions.
+UNDATED_PARTITIONS = 64
+
+
+@dataclass(frozen=True)
+class _TagBuckets:
+    """How tags are dealt into partitions. Dominant ones lie apart, so that reading them drags no others along."""
+
+    n_buckets: int = 1
+    dominant_tags: tuple[int, ...] = ()
+
+    def column(self) -> Column:
+        return F.when(F.col("tag").isin(*self.dominant_tags), -1).otherwise(bucket_of("tag", self.n_buckets))
+
+    def label(self) -> str:
+        return json.dumps(asdict(self))
 
 
 class Archive:
@@ -24,67 +43,79 @@ class Archive:
     A download that is fetched again supersedes whatever was loaded from it before, so merging is
     repeatable and can be done in any batches of whole files.
 
-    Reads are partitioned by a hash of their tag and one of their download. A download's old reads lie in
-    one column of that grid, a fish's reads in one row, and a merge rewrites only the cells where they meet.
-    Attempts are partitioned by the same hash of the tag.
+    Reads are partitioned by the day in their download's name and by a bucket of their tag. A delivery thus
+    opens only its own days. New downloads are added as new files, and an old file is rewritten only if it holds
+    a download that was fetched again. Attempts, which are far fewer, are partitioned by week and the same bucket.
+    ``fish_days``, with about a row per fish and day, says in which partitions of both tables a fish is found.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.reads = StoredTable(spark, f"{folder}/reads", ["tag_bucket", "file_bucket"])
-        self.attempts = StoredTable(spark, f"{folder}/attempts", ["tag_bucket"])
-
-    @property
-    def n_buckets(self) -> int:
-        """The side of the grid, which is kept as the label of the reads."""
-        return int(self.reads.last_label() or MIN_BUCKETS)
+        self.reads = StoredTable(spark, f"{folder}/reads", ["file_day", "tag_bucket"])
+        self.attempts = StoredTable(spark, f"{folder}/attempts", ["week", "tag_bucket"])
+        self.fish_days = StoredTable(spark, f"{folder}/fish_days", ["tag_bucket"])
 
     def seed(self, detections: DataFrame, n_buckets: int | None = None) -> None:
-        """Start the archive from reads that were loaded by other means, by default on a grid that suits them."""
-        n_buckets = n_buckets or max(math.isqrt(detections.count() // READS_PER_PARTITION), MIN_BUCKETS)
-        rows = _archive_rows(detections, "seq", "archive", n_buckets)
-        self.reads.replace(rows.hint("rebalance", *self.reads.partition_by), str(n_buckets))
+        """Start the archive from reads that were loaded by other means, by default in buckets that suit them."""
+        n_reads = detections.count()
+        sizes = detections.where(F.isnotnull("tag")).groupBy("tag").count()
+        dominant = sorted(row.tag for row in sizes.where(F.col("count") >= DOMINANT_SHARE * n_reads).collect())
+        buckets = _TagBuckets(n_buckets or n_reads // READS_PER_BUCKET + 1, tuple(dominant))
+        rows = _archive_rows(detections, "seq", "archive", buckets)
+        self.reads.replace(rows.hint("rebalance", *self.reads.partition_by), buckets.label())
 
     def merge(self, clean_reads: DataFrame) -> None:
         """Insert the clean reads of new downloads and replace those of re-fetched ones."""
         with Workspace(self.reads.spark, "merge") as work:
-            self._store(*self._changes(clean_reads, work))
+            self._store(*self._receive(clean_reads, work))
 
     def build_attempts(self, study: Study) -> None:
         """Store the attempts of the whole archive, under the study's sheets and settings."""
-        self.attempts.replace(self._attempts_of(self.reads.read(), study).hint("rebalance", "tag_bucket"))
+        reads = self.reads.read()
+        self.fish_days.replace(_fish_days(reads).hint("rebalance", "tag_bucket"))
+        self.attempts.replace(self._attempts_of(reads, study).hint("rebalance", *self.attempts.partition_by))
 
     def refresh(self, study: Study, clean_reads: DataFrame) -> None:
         """Merge downloads, and recompute the attempts of only the fish that gain or lose a read.
 
         Attempts are written first. Until the merge follows, the superseded reads are still in the
-        archive, so a restart finds the same fish.
+        archive, so a restart finds the same fish. Missing attempts are built beforehand.
         """
+        if not self.attempts.exists():
+            self.build_attempts(study)
         with Workspace(self.reads.spark, "refresh") as work:
-            arriving, superseded = self._changes(clean_reads, work)
-            fish = ["tag_bucket", "tag"]
-            touched = work.spool(arriving.select(*fish).union(superseded.select(*fish)).distinct())
-            theirs = lookup(self.reads.read(near=touched), touched, fish, ["source_file", "read_no"])
-            merged = theirs.join(superseded, superseded.columns, "left_anti").unionByName(arriving)
-            self.attempts.upsert(work.spool(self._attempts_of(merged, study)), touched)
-            self._store(arriving, superseded)
-
-    def _changes(self, clean_reads: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
-        """The arriving rows, and the downloads and tags of the stored rows that they supersede."""
-        arriving = work.spool(_archive_rows(clean_reads, "line_no", "log", self.n_buckets))
-        download = ["file_bucket", "source_file"]
-        files = work.spool(arriving.select(*download).distinct())
-        stored = self.reads.read(near=files) if self.reads.exists() else arriving.limit(0)
-        superseded = lookup(stored, files, download, ["tag"]).select(*download, "tag_bucket", "tag").distinct()
-        return arriving, broadcast_if_few(work.spool(superseded))
-
-    def _store(self, arriving: DataFrame, superseded: DataFrame) -> None:
-        self.reads.upsert(arriving, superseded.drop("tag"), str(self.n_buckets))
+            arriving, files = self._receive(clean_reads, work)
+            superseded = lookup(self.reads.read(near=files), files, files.columns, ["tag"])
+            touched = study.fish_only(arriving.select("tag").union(superseded.select("tag")).distinct())
+            places = work.spool(self.fish_days.read().join(touched, "tag", "left_semi"))
+            fish = places.select("tag").distinct()
+
+            theirs = lookup(self.reads.read(near=places), fish, ["tag"], ["source_file", "read_no"])
+            staying = theirs.join(broadcast_if_few(files), files.columns, "left_anti")
+            old = self.attempts.read(near=places).join(fish, "tag", "left_semi")
+            new = self._attempts_of(staying.unionByName(arriving), study)
+            self.attempts.exchange(old, new, ["tag", "presence"], "done", work)
+            self._store(arriving, files)
+
+    @property
+    def _buckets(self) -> _TagBuckets:
+        """They are kept as the label of the reads."""
+        return _TagBuckets(**json.loads(self.reads.last_label() or "{}"))
+
+    def _receive(self, clean_reads: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+        """The arriving rows and their downloads. They are indexed at once, as a surplus entry does no harm."""
+        arriving = work.spool(_archive_rows(clean_reads, "line_no", "log", self._buckets))
+        if self.fish_days.exists():
+            self.fish_days.append(_fish_days(arriving).subtract(self.fish_days.read()).hint("rebalance", "tag_bucket"))
+        return arriving, work.spool(arriving.select("file_day", "source_file").distinct())
+
+    def _store(self, arriving: DataFrame, files: DataFrame) -> None:
+        self.reads.upsert(arriving, broadcast_if_few(files), self._buckets.label())
 
     def _attempts_of(self, archive_rows: DataFrame, study: Study) -> DataFrame:
         """At equal times, seeded reads come first in their own order, then downloads by name and line."""
         order = {LOAD: F.when(F.col("origin") == "log", F.col("source_file")), "seq": F.col("read_no")}
         attempts = study.with_rows(archive_rows.withColumns(order)).attempts()
-        return attempts.withColumn("tag_bucket", bucket_of("tag", self.n_buckets))
+        return attempts.withColumns({"week": _week_of("attempt_start"), "tag_bucket": self._buckets.column()})
 
 
 def compact_reads(detections: DataFrame, output_dir: str) -> StoredTable:
@@ -115,7 +146,17 @@ def with_change_kind(after: DataFrame, before: DataFrame, key: list[str]) -> Dat
     return judged.select(*key, "row.*", "change_kind")
 
 
-def _archive_rows(reads: DataFrame, read_no: str, origin: str, n_buckets: int) -> DataFrame:
+def _archive_rows(reads: DataFrame, read_no: str, origin: str, buckets: _TagBuckets) -> DataFrame:
     numbered = reads.select("source_file", F.col(read_no).alias("read_no"), "tag", "antenna", "ts")
-    buckets = {"tag_bucket": bucket_of("tag", n_buckets), "file_bucket": bucket_of("source_file", n_buckets)}
-    return numbered.withColumns({"origin": F.lit(origin)} | buckets)
+    named_day = F.regexp_extract("source_file", "_([0-9]{6,8})", 1).try_cast("int")
+    file_day = F.coalesce(named_day, -1 - bucket_of("source_file", UNDATED_PARTITIONS))
+    return numbered.withColumns({"origin": F.lit(origin), "file_day": file_day, "tag_bucket": buckets.column()})
+
+
+def _fish_days(archive_rows: DataFrame) -> DataFrame:
+    week = _week_of("ts").alias("week")
+    return archive_rows.where(is_complete()).select("tag", "file_day", week, "tag_bucket").distinct()
+
+
+def _week_of(time: str) -> Column:
+    return F.trunc(F.col(time).cast("date"), "week")

@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fishladder.config import FULL_CALENDAR
+from fishladder.functions.clock import epoch_micros, from_epoch_micros
 from fishladder.jobs.archive import with_change_kind
-from fishladder.operators.calendar import assign_periods, select_calendar
+from fishladder.operators.calendar import day_key, period_days, period_edges, select_calendar
 from fishladder.operators.products import ATTEMPT_RATE_COLUMNS
 from fishladder.operators.skew import broadcast_if_few, lookup
+from fishladder.operators.slots import with_slot
 from fishladder.parallel import run_together
 from fishladder.scratch import Workspace
 from fishladder.sources.tables import StoredTable, bucket_of
 from fishladder.study import Study
 
 KEY = ["tag", "trial", "day_interval"]
+# A correction of one fish reads and writes one bucket.
+MIN_BUCKETS = 16
+READS_PER_BUCKET = 20_000_000
 
 _SHEETS = ("periods", "subjects")
 
@@ -28,11 +33,17 @@ class CorrectableExport:
     Corrections are numbered. Each stores its sheets, then its ``change_log``, and last applies that log
     to ``export``, whose label is the number of the sheets that it reflects. A correction that was
     stopped before that has had no effect, and the next one takes its number.
+
+    The archive, which must not change afterwards, is condensed once into ``slots`` by bucket of the tag.
+    ``fish_days`` says who was read when. A correction opens only the buckets of the fish that it can affect,
+    and goes back to the archive only for the seconds around a new edge of a period.
     """
 
     def __init__(self, study: Study, folder: str) -> None:
         self._study = study
         self._sheets = {name: StoredTable(study.spark, f"{folder}/{name}", ["correction"]) for name in _SHEETS}
+        self._slots = StoredTable(study.spark, f"{folder}/slots", ["tag_bucket"])
+        self._fish_days = StoredTable(study.spark, f"{folder}/fish_days")
         self.export = StoredTable(study.spark, f"{folder}/export", ["tag_bucket"])
         self.change_log = StoredTable(study.spark, f"{folder}/change_log", ["correction"])
 
@@ -43,17 +54,18 @@ class CorrectableExport:
         """
         corrected = self._study.with_sheets(periods=periods, subjects=subjects)
         if not self.export.exists():
-            self._store_sheets(self._study, 0)
-            self.export.replace(self._rows(self._study).hint("rebalance", "tag_bucket"), "0")
+            self._build()
         number = int(self.export.last_label()) + 1
         self._store_sheets(corrected, number)
 
         with Workspace(self._study.spark, "correction") as work:
-            tags = work.spool(_affected_tags(self._as_of(number - 1), corrected, work))
-            reads = lookup(corrected.table("detections"), tags, ["tag"], ["seq"])
-            roster = corrected.table("roster").join(tags, "tag", "left_semi")
-            after = self._rows(corrected.with_sheets(roster=roster).with_rows(reads))
-            before = self.export.read(near=self._bucketed(tags)).join(tags, "tag", "left_semi")
+            tags = work.spool(self._bucketed(self._affected_tags(self._as_of(number - 1), corrected, work)))
+            slots, before, roster = (
+                rows.join(tags, "tag", "left_semi")
+                for rows in (self._slots.read(near=tags), self.export.read(near=tags), corrected.table("roster"))
+            )
+            recut = self._cut_at_new_edges(slots.drop("tag_bucket"), corrected, work)
+            after = self._rows(corrected.with_sheets(roster=roster).with_slots(recut))
             _store(self.change_log, with_change_kind(after, before, KEY).where("change_kind != 'unchanged'"), number)
 
         changes = _stored(self.change_log, number)
@@ -61,6 +73,62 @@ class CorrectableExport:
         self.export.upsert(current, changes.select(*KEY, "tag_bucket"), str(number))
         return changes.drop("tag_bucket")
 
+    def _build(self) -> None:
+        """The number of buckets is kept as the label of the slots."""
+        study = self._study
+        n_buckets = max(study.config.tag_buckets, MIN_BUCKETS, study.table("detections").count() // READS_PER_BUCKET)
+        bucketed = study.slots.withColumn("tag_bucket", bucket_of("tag", n_buckets))
+        self._slots.replace(bucketed.hint("rebalance", "tag_bucket"), str(n_buckets))
+
+        slots = self._slots.read().drop("tag_bucket")
+        ends = slots.select("tag", F.explode(F.array("first_ts", "last_ts")).alias("ts"))
+        days = ends.groupBy("tag", F.col("ts").cast("date").alias("day")).agg(F.min("ts"), F.max("ts"))
+        by_day = days.toDF("tag", "day", "first_ts", "last_ts").sortWithinPartitions("day")
+        run_together(study.spark, partial(self._fish_days.replace, by_day), partial(self._store_sheets, study, 0))
+        self.export.replace(self._rows(study.with_slots(slots)).hint("rebalance", "tag_bucket"), "0")
+
+    def _affected_tags(self, before: Study, after: Study, work: Workspace) -> DataFrame:
+        """Fish whose entry changed, or that were listed for a period that did, or were about during it.
+
+        A read that only inherits a period does so from a read of the same fish in that period.
+        """
+
+        def changed(sheet: str) -> DataFrame:
+            both = before.sheet(sheet).unionByName(after.sheet(sheet))
+            return both.groupBy(*both.columns).count().where("count = 1").drop("count")
+
+        affected = [changed("subjects")]
+        periods = broadcast_if_few(work.spool(select_calendar(changed("periods"), FULL_CALENDAR)))
+        start, stop = periods.agg(F.min(epoch_micros("trial_start")), F.max(epoch_micros("trial_stop"))).first()
+        if start is not None:
+            first_day, last_day = (from_epoch_micros(F.lit(time)).cast("date") for time in (start, stop))
+            days = self._fish_days.read().where(F.col("day").between(first_day, last_day))
+            overlaps = F.expr("first_ts < trial_stop AND trial_start <= last_ts")
+            affected.append(days.join(period_days(periods), (day_key("day") == F.col("period_day")) & overlaps))
+            affected.append(after.sheet("roster").join(periods, "trial", "left_semi"))
+        return reduce(DataFrame.union, (rows.select("tag") for rows in affected)).distinct()
+
+    def _cut_at_new_edges(self, slots: DataFrame, corrected: Study, work: Workspace) -> DataFrame:
+        """Condense a fish's reads afresh in each cell of time in which an edge now parts one of its slots."""
+
+        def in_cells(rows: DataFrame, time: Column) -> DataFrame:
+            timed = rows.select(F.struct("*").alias("row"), time.alias("ts"))
+            return with_slot(timed, corrected.config.gap_s).select("row.*", F.col("slot").alias("cell"))
+
+        stored = in_cells(slots, F.col("first_ts"))
+        edges = in_cells(period_edges(corrected.calendar()), from_epoch_micros("cut"))
+        is_parted = (epoch_micros("first_ts") < F.col("cut")) & (F.col("cut") <= epoch_micros("last_ts"))
+        parted = stored.join(edges, "cell").where(is_parted)
+        spans = stored.join(parted, ["tag", "cell"], "left_semi").groupBy("tag", "cell")
+        cells = work.spool(spans.agg(F.max(epoch_micros("last_ts")).alias("last_us")))
+        start, stop = cells.agg(F.min("cell"), F.max("last_us")).first()
+        if start is None:
+            return slots
+        in_range = F.col("ts").between(*(from_epoch_micros(F.lit(time)) for time in (start, stop)))
+        reads = lookup(in_cells(corrected.complete_rows.where(in_range), F.col("ts")), cells, ["tag", "cell"], ["seq"])
+        whole = stored.join(cells, ["tag", "cell"], "left_anti").drop("cell")
+        return whole.unionByName(corrected.with_rows(reads.drop("cell")).slots)
+
     def _store_sheets(self, study: Study, number: int) -> None:
         stores = (partial(_store, table, study.table(name), number) for name, table in self._sheets.items())
         run_together(study.spark, *stores)
@@ -72,23 +140,7 @@ class CorrectableExport:
         return self._bucketed(study.attempt_rate().select(*ATTEMPT_RATE_COLUMNS))
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("tag_bucket", bucket_of("tag", self._study.config.tag_buckets))
-
-
-def _affected_tags(before: Study, after: Study, work: Workspace) -> DataFrame:
-    """Fish whose entry changed, or that were listed for or read in a period that did.
-
-    A read that only inherits a period does so from a read of the same fish in that period.
-    """
-
-    def changed(sheet: str) -> DataFrame:
-        both = before.sheet(sheet).unionByName(after.sheet(sheet))
-        return both.groupBy(*both.columns).count().where("count = 1").drop("count")
-
-    periods = broadcast_if_few(work.spool(select_calendar(changed("periods"), FULL_CALENDAR)))
-    listed = after.sheet("roster").join(periods, "trial", "left_semi")
-    read = assign_periods(after.complete_rows, periods, how="inner")
-    return reduce(DataFrame.union, (rows.select("tag") for rows in (changed("subjects"), listed, read))).distinct()
+        return rows.withColumn("tag_bucket", bucket_of("tag", int(self._slots.label())))
 
 
 def _store(table: StoredTable, rows: DataFrame, number: int) -> None:

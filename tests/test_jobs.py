@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fishladder import Study, run_study
 from fishladder.cli import main
 from fishladder.jobs import ingest
-from fishladder.jobs.archive import Archive, compact_reads, with_change_kind
+from fishladder.jobs.archive import UNDATED_PARTITIONS, Archive, compact_reads, with_change_kind
 from fishladder.jobs.corrections import CorrectableExport
 from fishladder.jobs.exports import describe_exports
 from fishladder.jobs.ingest import LogIngest
@@ -178,12 +178,13 @@ def test_refresh_touches_only_affected_partitions_and_can_be_repeated(no_guessin
     assert archive.reads.read().count() == len(detections)
 
     touched = small_table(no_guessing, [(tag, "B") for tag in (1, 3, 4)], "tag bigint, source_file string")
-    cells = rows_of(touched.select(bucket_of("tag", 6), bucket_of("source_file", 6)))
-    needed = {name for tag, file in cells for name in (f"tag_bucket={tag}", f"file_bucket={file}")}
-    with unreadable(folder / path for path in before if not needed & set(path.parts)):
+    cells = rows_of(touched.select(bucket_of("tag", 6), -1 - bucket_of("source_file", UNDATED_PARTITIONS)))
+    needed = {name for tag, file in cells for name in (f"tag_bucket={tag}", f"file_day={file}")}
+    with unreadable(folder / path for path in before if not {"fish_days", *needed} & set(path.parts)):
         archive.refresh(study, refetched)
-    rewritten = {name for tag, file in cells for name in (f"attempts/{tag}", f"reads/{tag}/{file}")}
-    assert {re.sub(r"\w+=", "", name) for name in written_since(before, folder)} == rewritten
+    rewritten = {name for tag, file in cells for name in (f"attempts/2022-08-01/{tag}", f"reads/{file}/{tag}")}
+    written = {re.sub(r"\w+=", "", name) for name in written_since(before, folder)}
+    assert {name for name in written if not name.startswith("fish_days")} == rewritten
 
     archive.refresh(study, refetched)
     changes = with_change_kind(archive.attempts.read(), earlier, ["tag", "presence"]).where("tag < 100")
