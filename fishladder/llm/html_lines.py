@@ -31,15 +31,24 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDED_BY["tr"] = {"td", "th", "tr"}
 
-# Words by which the class, id or role of an element commonly marks it as furniture.
-_FURNITURE_NAME = re.compile(
-    r"""\b(ads?|advert\w*|alert\w*|aside|banner|breadcrumbs?|byline|comments?|commentlist|complementary|consent
-    |contentinfo|cookies?|dialog|discussion|disqus|footer|gdpr|masthead|menu|menubar|modal|nav|navbar|navigation
-    |newsletter|notice|pager|pagination|popup|promo\w*|related|replies|reply|respond|share|sharing|side|sidebar
-    |signup|social|sponsor\w*|subscribe|toolbar|topbar|widgets?)\b""",
-    re.VERBOSE,
+# Words in a class, id or role that can only mean an advert, or other furniture.
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement adverts sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """breadcrumb breadcrumbs byline comment commentlist comments complementary contentinfo disqus footer masthead
+    menubar nav navbar navigation pager pagination sidebar toolbar topbar""".split()
 )
-_WORD_BREAK = re.compile(r"(?<=[a-z])(?=[A-Z])|_|\d+\b")
+# Words that often name furniture, but may as well name what an article is about.
+DOUBTFUL_WORDS = frozenset(
+    """alert aside banner consent cookie cookies dialog discussion gdpr menu modal newsletter notice popup promo
+    promotion related replies reply respond share sharing side signup social sponsor subscribe widget widgets""".split()
+)
+# The text-to-tag ratio of a line is multiplied by this for each doubtful word on the elements around it.
+DOUBT = 0.2
+
+_WRAPPERS = ("html", "body", "main")
+# Classes such as "tag-cookies" or "has-sidebar" do not say what their element is.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(category|has|no|tag|topic|with|without)[-_]\S+")
+_WORD_BREAK = re.compile(r"(?<=[a-z])(?=[A-Z])|[-_]|\d+\b")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A number this long is no character, and one of thousands of digits would make the parser fail.
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -47,7 +56,10 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(eq=False)
 class Element:
-    """A block or muted element, covering the lines from ``first`` up to ``stop``."""
+    """A block or muted element, covering the lines from ``first`` up to ``stop``.
+
+    ``trust`` is below 1 if it, or an element around it, has a doubtful name.
+    """
 
     tag: str
     classes: str
@@ -56,6 +68,7 @@ class Element:
     stop: int = 0
     is_furniture: bool = False
     is_muted: bool = False
+    trust: float = 1.0
 
 
 @dataclass
@@ -76,6 +89,13 @@ def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     return reader.lines, reader.elements
 
 
+def _names(tag: str, given: dict[str, str]) -> set[str]:
+    """The words that say what an element is. The id of a section or heading is an anchor named after its subject."""
+    attributes = ("class", "role") if tag == "section" or tag in HEADINGS else ("class", "role", "id")
+    written = " ".join(given[name] for name in attributes if name in given)
+    return set(_WORD_BREAK.sub(" ", _DESCRIPTIVE_CLASS.sub("", written)).lower().split()) if written else set()
+
+
 class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -95,7 +115,9 @@ class _LineReader(HTMLParser):
             return
         given = {name: value or "" for name, value in attrs}
         muted = tag in MUTED or "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
-        if tag in BLOCKS:
+        if tag not in BLOCKS:
+            muted |= not ADVERT_WORDS.isdisjoint(_names(tag, given))
+        else:
             while self._current.tag == "p" or self._current.tag in ENDED_BY.get(tag, ()):
                 self._close_current()
         if tag in BLOCKS or muted or self._open[tag]:
@@ -134,13 +156,14 @@ class _LineReader(HTMLParser):
         self._current.stop = len(self.lines)
 
     def _open_element(self, tag: str, given: dict[str, str], muted: bool) -> None:
-        names = _WORD_BREAK.sub(" ", " ".join(given.get(name, "") for name in ("class", "id", "role"))).lower()
+        names = _names(tag, given)
         # A header inside an article or the main part holds the headline, not the site's.
         site_header = (tag == "header" or "header" in names) and not (self._open["article"] or self._open["main"])
-        marked = site_header or (tag in FURNITURE and tag != "header") or bool(_FURNITURE_NAME.search(names))
+        marked = site_header or (tag in FURNITURE and tag != "header") or not FURNITURE_WORDS.isdisjoint(names)
         element = Element(tag, given.get("class", ""), self._current, len(self.lines))
-        element.is_furniture = marked and tag not in ("html", "body", "main")
+        element.is_furniture = marked and tag not in _WRAPPERS
         element.is_muted = (muted and tag not in ("html", "body")) or self._current.is_muted
+        element.trust = self._current.trust * DOUBT ** (0 if tag in _WRAPPERS else len(names & DOUBTFUL_WORDS))
         self.elements.append(element)
         self._open[tag] += 1
         self._current = element

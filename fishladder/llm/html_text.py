@@ -1,13 +1,15 @@
 """The main text of web pages, by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
 Each line of a page gets the ratio of its plain text to its tags. Link text counts as markup, and so
-does all that the page itself marks as furniture: menus, adverts, comments and the like. The ratios
-are smoothed with a Gaussian kernel, so that a short line among long ones is not lost, and split into
-two clusters. Runs of lines in the upper cluster are the content regions.
-
-The article is the element that holds most of these regions' text. Taking it whole settles the edges
-that smoothing blurs, and leaves out dense text elsewhere, such as unmarked notices and comments.
-Within it, links are judged by the box around them, so a linked heading or source stays and a menu goes.
+does all that the page beyond doubt marks as furniture, such as a ``nav`` or an advert. A name that only
+suggests furniture lowers the ratio. The ratios are smoothed with a Gaussian kernel, so that a short line
+among long ones is not lost, and split into two clusters. Runs of lines in the upper cluster are the
+content regions.
+
+The article is the element that holds most of these regions' text. Its plain paragraphs all stay, which
+settles the edges that smoothing blurs. A box in it that is heavy with markup or has a doubtful name stays
+only if it lies in a content region. Links are judged by the box around them, so a linked heading or source
+stays, while a menu, a call to action or a comment signed with a link goes. Length alone decides nothing.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ SIGMA = 1.0
 MARKUP_BONUS = 3.0
 # Lines with less of their text outside links look like a menu.
 MIN_PLAIN_SHARE = 0.25
-# An advert or a site's masthead has less text than this.
-SNIPPET_CHARS = 300
+# A lone line without a paragraph of its own is a call to action if more of it than this is a link.
+MAX_LINK_SHARE = 0.25
 
 
 def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
@@ -39,7 +41,8 @@ def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds; ``<br>`` ends a block. A page that is null, empty or all furniture gives the
-    empty text. Of two equally good candidates the first is the article.
+    empty text. Of two equally good candidates the first is the article. Pages may have any length, every
+    row comes back once with its other columns, and an empty table gives an empty one.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:
@@ -53,12 +56,14 @@ def main_text(html: str, sigma: float = SIGMA) -> str:
     """The article of one page."""
     lines, elements = read_lines(html)
     _settle_furniture(lines, elements)
-    ratios = np.array([_is_prose(line) * line.n_plain_chars / max(line.n_tags, 1) for line in lines])
+    ratios = np.array([_weight(line) / max(line.n_tags, 1) for line in lines])
     if not ratios.any():
         return ""
     smoothed = smooth(np.log1p(ratios), sigma)
-    dense = (ratios > 0) & (smoothed >= min(cluster_threshold(smoothed), smoothed[ratios > 0].max()))
-    wanted = np.flatnonzero(_article_lines(lines, elements, dense))
+    # A line with a doubtful name may not lean on its neighbours.
+    levels = np.where([line.element.trust < 1 for line in lines], np.minimum(np.log1p(ratios), smoothed), smoothed)
+    dense = (ratios > 0) & (levels >= min(cluster_threshold(smoothed), levels[ratios > 0].max()))
+    wanted = np.flatnonzero(_article_lines(lines, elements, dense * levels))
     article = [lines[number] for number in wanted if not lines[number].element.is_furniture]
     return "\n".join(line.text for line in _without_menus(article, lines))
 
@@ -86,20 +91,29 @@ def _is_prose(line: Line) -> bool:
     return not line.element.is_furniture and (not mostly_links or line.element.tag == "h1")
 
 
+def _weight(line: Line) -> float:
+    return _is_prose(line) * line.n_plain_chars * line.element.trust
+
+
 def _landmark(elements: Sequence[Element], tag: str) -> Element | None:
     return next((one for one in elements if one.tag == tag and one.stop > one.first and not one.is_furniture), None)
 
 
 def _settle_furniture(lines: Sequence[Line], elements: Sequence[Element]) -> None:
-    """Pass the mark of furniture on to the children, unless it is on a wrapper such as ``has-sidebar``."""
+    """Pass the mark of furniture on to the children, unless it is on a wrapper such as ``sidebar-left``.
+
+    A wrapper holds the headline or the main part, and most of the text or several paragraphs.
+    """
     chars_before = np.cumsum([0, *(line.n_plain_chars for line in lines)]).tolist()
+    paragraphs_before = np.cumsum([0, *(line.element.tag == "p" for line in lines)]).tolist()
     landmarks = [found.first for tag in ("main", "h1") if (found := _landmark(elements, tag))]
     for element in elements[1:]:
         if element.is_furniture:
             n_chars = chars_before[element.stop] - chars_before[element.first]
             holds_most = n_chars > chars_before[-1] / 2
             if any(element.first <= line < element.stop for line in landmarks):
-                element.is_furniture = not holds_most and (n_chars < SNIPPET_CHARS or element.tag == "header")
+                has_paragraphs = paragraphs_before[element.stop] - paragraphs_before[element.first] > 1
+                element.is_furniture = not holds_most and (not has_paragraphs or element.tag == "header")
             elif element.tag == "form" and element.parent.tag == "body":
                 element.is_furniture = not (holds_most and element.stop - element.first > 3)
         element.is_furniture |= element.parent.is_furniture
@@ -114,13 +128,13 @@ def _containers(elements: Sequence[Element]) -> dict[Element, Element]:
     return containers
 
 
-def _article_lines(lines: Sequence[Line], elements: Sequence[Element], dense: np.ndarray) -> np.ndarray:
-    """Which lines belong to the article that the dense lines point to."""
-    containers, headline = _containers(elements), _landmark(elements, "h1")
+def _article_lines(lines: Sequence[Line], elements: Sequence[Element], levels: np.ndarray) -> np.ndarray:
+    """Which lines belong to the article. The text of each content region votes with its smoothed ``levels``."""
+    containers, headline, dense = _containers(elements), _landmark(elements, "h1"), levels > 0
     holders = [containers[line.element] for line in lines]
     votes: Counter[Element] = Counter()
     for number in np.flatnonzero(dense):
-        votes[holders[number]] += lines[number].n_plain_chars
+        votes[holders[number]] += _weight(lines[number]) * levels[number]
     opening = np.flatnonzero(dense[headline.stop :])[:1] + headline.stop if headline else ()
     article, at_headline = _landmark(elements, "article"), [holders[number] for number in opening]
     best = max(votes, key=lambda one: votes[one] * MARKUP_BONUS ** (_covers(article, one) + (one in at_headline)))
@@ -134,7 +148,7 @@ def _article_lines(lines: Sequence[Line], elements: Sequence[Element], dense: np
     wanted = np.zeros(len(lines), bool)
     for whole in (*parts, *[one for one in elements if one.tag == "article" and _covers(one, best)][-1:]):
         wanted[whole.first : whole.stop] = True
-    for inset in _insets(lines, elements, parts):
+    for inset in _insets(lines, elements, parts, dense):
         wanted[inset.first : inset.stop] = False
     for number in range(headline.first, parts[-1].first) if is_headed else ():
         element = lines[number].element
@@ -159,29 +173,34 @@ def _continues(box: Element, best: Element, lines: Sequence[Line], headline: Ele
     return headline is not None and headline.stop <= box.first and box.parent.tag != "body" and is_plain
 
 
-def _insets(lines: Sequence[Line], elements: Sequence[Element], parts: Sequence[Element]) -> Iterator[Element]:
-    """Unmarked boxes among or beside the article's paragraphs that are built like adverts or comments."""
+def _insets(
+    lines: Sequence[Line], elements: Sequence[Element], parts: Sequence[Element], dense: np.ndarray
+) -> Iterator[Element]:
+    """Boxes among or beside the article's paragraphs that are too sparse, or built like adverts or comments."""
     own = set(parts)
-    if not any(line.element.tag == "p" and line.element.parent in own for line in lines):
+    paragraphs = [number for number, line in enumerate(lines) if line.element.tag == "p" and line.element.parent in own]
+    if not paragraphs:
         return
-    in_thread = _thread_lines(lines, elements)
+    in_thread = _thread_lines(lines, elements, paragraphs[-1])
     for box in elements[1:]:
         if box.tag in CONTAINERS and box not in own and (box.parent in own or box.parent is parts[0].parent):
             inside = _own_lines(box, lines)
             sizes = [len(line.text) * (not line.element.is_furniture) for line in lines[box.first : box.stop]]
-            is_thread = 2 * np.dot(sizes, in_thread[box.first : box.stop]) > sum(sizes)
-            if box.parent.tag == "body" or _is_snippet(inside) or _is_menu(inside) or is_thread:
+            is_thread, is_dense = (2 * (sizes @ mark[box.first : box.stop]) > sum(sizes) for mark in (in_thread, dense))
+            is_sparse = not is_dense and (box.trust < box.parent.trust or _is_markup_heavy(inside))
+            if box.parent.tag == "body" or is_sparse or is_thread or _is_menu(inside) or _is_call_to_action(inside):
                 yield box
 
 
-def _thread_lines(lines: Sequence[Line], elements: Sequence[Element]) -> np.ndarray:
-    """Which lines are in comments: like boxes side by side, of which each opens with a link to its author."""
+def _thread_lines(lines: Sequence[Line], elements: Sequence[Element], last_paragraph: int) -> np.ndarray:
+    """Which lines are in comments: boxes that open with a link to their author, side by side or after the article."""
     boxes = (box for box in elements if (box.tag in CONTAINERS or box.tag == "li") and box.stop - box.first > 1)
     signed = [box for box in boxes if not _is_text(lines[box.first]) and not lines[box.first].element.is_furniture]
     alike = Counter((box.parent, box.tag) for box in signed)
     in_thread = np.zeros(len(lines), bool)
     for box in signed:
-        in_thread[box.first : box.stop] |= box.tag != "section" and alike[box.parent, box.tag] > 1
+        is_appended = box.tag != "li" and box.first > last_paragraph
+        in_thread[box.first : box.stop] |= box.tag != "section" and (alike[box.parent, box.tag] > 1 or is_appended)
     return in_thread
 
 
@@ -215,8 +234,11 @@ def _own_lines(box: Element, lines: Sequence[Line]) -> list[Line]:
     return [line for line in lines[box.first : box.stop] if not line.element.is_furniture]
 
 
-def _is_snippet(inside: Sequence[Line]) -> bool:
-    """Whether a box is one short line other than a heading, with a link or without a paragraph of its own."""
-    if len(inside) != 1 or len(inside[0].text) >= SNIPPET_CHARS or inside[0].element.tag in HEADINGS:
-        return False
-    return inside[0].n_plain_chars < len(inside[0].text) or inside[0].element.tag == "div"
+def _is_markup_heavy(inside: Sequence[Line]) -> bool:
+    """Whether a box has no paragraph, heading, list or table, and more tags than its lines need."""
+    return all(line.element.tag == "div" for line in inside) and sum(line.n_tags for line in inside) > 2 * len(inside)
+
+
+def _is_call_to_action(inside: Sequence[Line]) -> bool:
+    is_bare_line = len(inside) == 1 and inside[0].element.tag == "div"
+    return is_bare_line and inside[0].n_plain_chars < (1 - MAX_LINK_SHARE) * len(inside[0].text)

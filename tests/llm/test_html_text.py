@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import re
+from html import unescape
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fishladder.llm import html_text, queries
 from fishladder.llm.html_text import cluster_threshold, extract_main_text, main_text, smooth
 from fishladder.scratch import small_table
 from tests.llm.corpus import assert_keeps_clashes, prose, with_clashes
-from tests.support import in_order, rows_of
+from tests.support import in_order, plain_rows, rows_of, sample_study
 
 BLOCKS = ["The headline", prose(1, 60), "Short.", "A heading", prose(2, 45), "one", "two", "The end."]
 BODY = "<p>{1}</p><p>{2}</p><h2>{3}</h2><p>{4}</p><ul><li>{5}<li>{6}</ul><p>{7}</p>".format(*BLOCKS)
@@ -19,6 +23,7 @@ MENU = "<ul>" + "".join(f'<li><a href="/{number}">{prose(number, 2)}</a></li>' f
 NOTICE = f'<p>{prose("notice", 30)} <a href="/ok">Accept</a></p>'
 COMMENTS = "".join(f'<div><a href="/u">reader</a><p>{prose(("said", number), 70)}</p></div>' for number in range(6))
 SCRAPS = "<p> </p> <div> </div> <h1> <a href=x> </a> <nav> <li> </html> <body> <svg> <article> <form> <![ <!-- < &# x"
+SUBJECTS = ("discussion", "related-work", "side-effects")
 SMALL_PRINT = f"<p>&copy; {prose('rights', 14)}</p>"
 
 
@@ -71,6 +76,56 @@ def test_links_within_the_article_are_judged_by_their_whole_box(inner, blocks):
     assert main_text(f"{MENU}<article>{ARTICLE}{inner}</article>").split("\n") == BLOCKS + blocks
 
 
+@pytest.mark.parametrize(
+    ("inner", "blocks"),
+    [
+        *((f"<div>{'x' * size}</div>", ["x" * size]) for size in (5, 299, 300)),
+        ("<div><p>See the <a href=/r>report</a> too.</p></div>", ["See the report too."]),
+        *((f"<section id={name}><h2>On</h2><p>it</p></section>", ["On", "it"]) for name in SUBJECTS),
+        *((f"<div class={name}><p>{prose(name, 50)}</p></div>", [prose(name, 50)]) for name in SUBJECTS),
+        ("<h2 id=market-share>Market share</h2>", ["Market share"]),
+        ("<pre><span class=comment># leap</span></pre>", ["# leap"]),
+        ("<p>Salmon <span class=advert>Buy <span>nets</span> now</span>leap.</p>", ["Salmon leap."]),
+        ("<div class=share><p>Like</p></div>", []),
+        (f"<div><a href=/u>reader</a><p>{prose('lone', 70)}</p></div>", []),
+    ],
+    ids=lambda value: value[:30] if isinstance(value, str) else "",
+)
+def test_neither_length_nor_a_doubtful_name_takes_text_from_the_article(inner, blocks):
+    page = f'{MENU}<article class="post tag-cookies">{BODY}{inner}</article>'
+    assert main_text(page).split("\n") == BLOCKS[1:] + blocks
+
+
+@pytest.mark.parametrize(
+    ("step", "stand_in"), [("smooth", lambda values, _: values), ("cluster_threshold", lambda _: 0.0)]
+)
+def test_smoothing_and_clustering_each_decide_what_stays(monkeypatch, step, stand_in):
+    blocks = [prose(1, 80), prose(2, 80), "a + b", prose(3, 80), prose(4, 80)]
+    ticker = "<div>" + "<div><i></i><span><b>FSH</b></span> <span>+2</span></div>" * 12 + "</div>"
+    formula = "<div><span><i>a</i> + <i>b</i></span></div>"
+    page = f"<div><p>{blocks[0]}</p><p>{blocks[1]}</p>{formula}<p>{blocks[3]}</p>{ticker}<p>{blocks[4]}</p></div>"
+    assert main_text(page).split("\n") == blocks
+    monkeypatch.setattr(html_text, step, stand_in)
+    assert main_text(page).split("\n") != blocks
+
+
+def test_dense_text_outweighs_more_sparse_text_and_the_first_of_equals_wins():
+    prices = "<div>" + "<div><span><b>trout</b></span> <span><i>4.50</i></span></div>" * 60 + "</div>"
+    first, second = (f"<div><p>{letter * 200}</p><p>{letter * 200}</p></div>" for letter in "ab")
+    assert main_text(f"{prices}{MENU}{first}{MENU}{second}{MENU}").split("\n") == ["a" * 200] * 2
+
+
+def test_the_sample_pages_give_the_blocks_of_their_article_element(spark):
+    def by_regular_expressions(html: str) -> str:
+        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
+        return "\n".join(filter(None, (" ".join(unescape(re.sub("<.*?>", "", one)).split()) for one in blocks)))
+
+    folder = sample_study("sf0.1")
+    pages = plain_rows(f"{folder}/pages.parquet", "page_id", "url", "html")
+    expected = [(*page, text := by_regular_expressions(html), len(text)) for *page, html in pages]
+    assert rows_of(queries.page_texts(spark, folder)) == expected
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
