@@ -7,12 +7,12 @@ import math
 import operator
 import re
 from collections.abc import Iterator, Mapping
+from decimal import Decimal
+from itertools import accumulate
 from typing import Any
 
 Schema = Mapping[str, Any] | bool
 
-MAX_DEPTH = 100
-
 _TYPES = {
     "null": (type(None),),
     "boolean": (bool,),
@@ -39,21 +39,37 @@ _NAMED = ("properties", "$defs", "definitions")
 _FOR_PARTS = ("items", "additionalProperties")
 _KEYWORDS = {*_BOUNDS, *_COMBINATIONS, *_NAMED, *_FOR_PARTS, "$ref", "type", "enum", "const", "pattern", "required"}
 _ANNOTATIONS = {"$schema", "$comment", "title", "description", "default", "deprecated", "examples", "format"}
+_BRACKETS = {"[": 1, "{": 1, "]": -1, "}": -1}
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[][{}]', re.DOTALL)
+_WHITE_SPACE = re.compile(r"\s*")
 
 
 def parse_object(text: str) -> dict[str, Any] | None:
     """A JSON object with whole numbers as integers; None for anything else.
 
-    So is one with no canonical form (NaN, infinities, lone surrogates) or nested beyond ``MAX_DEPTH``.
+    So is one with no canonical form (NaN, infinities, lone surrogates) or too deep for Python's parser.
     """
     try:
         value = json.loads(text, parse_float=_number)
         canonical(value).encode()
-        return value if isinstance(value, dict) and _depth(value) <= MAX_DEPTH else None
+        return value if isinstance(value, dict) else None
     except (ValueError, RecursionError):
         return None
 
 
+def end_of_value(text: str, start: int) -> int:
+    """Where the JSON value ends that stands at ``start``, after any white space; ``start`` if there is none."""
+    try:
+        return json.JSONDecoder().raw_decode(text, _WHITE_SPACE.match(text, start).end())[1]
+    except (ValueError, RecursionError):
+        return start
+
+
+def nesting_depth(text: str) -> int:
+    """How deep the brackets of a text of JSON go, whether or not it can be parsed."""
+    return max(accumulate(_BRACKETS.get(token, 0) for token in _STRING_OR_BRACKET.findall(text)), default=0)
+
+
 def canonical(value: Any) -> str:
     """One spelling for equal values: keys sorted, no white space, and only the escapes that JSON needs."""
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
@@ -149,10 +165,6 @@ def _refuse_loops(schema: Schema, root: Mapping[str, Any], followed: tuple[str,
 
 
 def _number(digits: str) -> int | float:
+    """A whole number keeps all its digits, however it is written."""
     number = float(digits)
-    return int(number) if math.isfinite(number) and number.is_integer() and abs(number) < 2**53 else number
-
-
-def _depth(value: Any) -> int:
-    parts = value.values() if isinstance(value, dict) else value if isinstance(value, list) else None
-    return 0 if parts is None else 1 + max(map(_depth, parts), default=0)
+    return round(Decimal(digits) if number else 0) if number.is_integer() else number

@@ -7,15 +7,16 @@ A message is a row of ``conv_id``, ``turn``, ``role`` and ``text``. An assistant
 and the text of a ``tool`` message is a result: ``{"tool_call_id": "c2", "content": ...}``.
 
 Results are logged as they come in, so they are joined to their calls by id and moved right behind
-them. The calls of one message are sorted topologically; a dependency on another message holds if
-that message came earlier. Nothing is dropped: what is wrong with a step is listed in its ``problems``.
+them. The calls of one message are sorted topologically. A call that needs one of a later message then
+waits, and follows as soon as all that it needs has come. No step and no field is dropped: what is wrong
+with a step is listed in its ``problems``.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -27,17 +28,19 @@ from pyspark.sql.types import DataType
 from fishladder.functions.numbers import whole_div
 from fishladder.llm.batches import text_function
 from fishladder.llm.documents import digest, nulls_last
-from fishladder.llm.json_values import canonical, check_schema, parse_object, violations
-from fishladder.operators.blocks import with_row_numbers
+from fishladder.llm.json_values import canonical, check_schema, end_of_value, nesting_depth, parse_object, violations
+from fishladder.operators.blocks import with_row_numbers, with_running_totals
 from fishladder.operators.skew import broadcast_if_few, lookup
 from fishladder.scratch import Workspace, spool
 
 Tools = Mapping[str, Mapping[str, Any]]
 
 MAX_STEPS_PER_RECORD = 1000
+# Deeper steps are linked and written as usual, but many parsers refuse them, and they are not validated.
+MAX_DEPTH = 100
 
-_CALL_START = "<tool_call>"
-_CALL = re.compile(rf"{_CALL_START}(.*?)(?:</tool_call>|\Z)", re.DOTALL)
+_CALL_START, _CALL_END = "<tool_call>", "</tool_call>"
+_RESULT_ID = re.compile(r'"tool_call_id"\s*:\s*"([^"\\]*)"')
 _STEPS = "array<struct<kind string, call_id string, needs array<string>, problems array<string>, json string>>"
 _COLUMNS = ("conv_id", "place", "kind", "call_id", "problems", "json")
 
@@ -47,12 +50,14 @@ def link_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:
 
     Sorting a ``conv_id`` by ``place`` gives the linked order, and ``json`` is the step in canonical form.
     ``problems`` may hold ``malformed``, ``unknown_tool``, ``invalid_arguments`` with the path,
-    ``dependency_cycle``, ``unmet_dependency``, ``unanswered``, ``orphan``, and ``duplicate_id`` for
-    every call or result of an id but the first.
+    ``too_deep``, ``dependency_cycle``, ``unmet_dependency`` (on an id that no call has), ``unanswered``,
+    ``orphan``, and ``duplicate_id`` for every call or result of an id but the first. Calls that wait
+    for each other across messages stay where they are.
 
     Rows with a null ``conv_id`` are one conversation. A null turn comes last, and messages of one turn
     are ordered by a hash. A null role or text is JSON null. Repeated rows give repeated steps, or just
-    one where they hold calls or results.
+    one where they hold calls or results. Texts may have any length, other columns are ignored, and an
+    empty table gives an empty one.
 
     Args:
         tools: The JSON Schema of each tool's arguments, by the tool's name.
@@ -77,8 +82,8 @@ def format_conversations(messages: DataFrame, tools: Tools, max_steps: int = MAX
     """Each conversation as canonical ``json``, its steps in the order of :func:`link_tool_calls`.
 
     Repeated rows count once. A conversation of more than ``max_steps`` steps is continued in further
-    rows, numbered by ``part`` from 0. The other columns are ``conv_id``, ``n_steps``, ``n_calls`` and
-    the distinct ``problems``.
+    rows, numbered by ``part`` from 0. A part that would end in a call takes its result along. The other
+    columns are ``conv_id``, ``n_steps``, ``n_calls`` and the distinct ``problems``.
     """
     steps = link_tool_calls(messages, tools).withColumn("conversation", F.struct("conv_id"))
     sizes = steps.groupBy("conversation").count().where(F.col("count") > max_steps).drop("count")
@@ -125,8 +130,8 @@ def _placed(messages: DataFrame) -> DataFrame:
 
 
 def _place(step: Column) -> Column:
-    """Steps are numbered in twos, which leaves room for a result behind each call."""
-    return F.struct("turn", "tie", (step * 2).alias("step")).alias("place")
+    """``behind`` makes room after a step: odd numbers for results, even ones for the calls that waited for it."""
+    return F.struct("turn", "tie", step.alias("step"), F.lit(0).alias("behind")).alias("place")
 
 
 def _has_tool_traffic() -> Column:
@@ -156,16 +161,29 @@ def _tool_steps(rows: DataFrame, tools: Tools) -> DataFrame:
 
 def _read_result(text: str) -> list[tuple]:
     result = parse_object(text) or {}
-    call_id = result.get("tool_call_id")
-    if not isinstance(call_id, str):
-        return [("result", None, [], ["malformed"], canonical({"role": "tool", "content": text}))]
-    message = {"role": "tool", "tool_call_id": call_id, "content": result.get("content")}
-    return [("result", call_id, [], [], canonical(message))]
+    call_id, problems = result.get("tool_call_id"), ["too_deep"] * (nesting_depth(text) > MAX_DEPTH)
+    if isinstance(call_id, str) and result.get("role", "tool") == "tool":
+        return [("result", call_id, [], problems, canonical({"role": "tool"} | result))]
+    named = _RESULT_ID.search(text)
+    return [("result", named and named[1], [], problems or ["malformed"], canonical({"role": "tool", "content": text}))]
+
+
+def _split_at_calls(text: str) -> Iterator[str]:
+    """Speech and calls in turn. A call ends at the first end tag after its JSON, or with the text."""
+    position = 0
+    while (start := text.find(_CALL_START, position)) >= 0:
+        yield text[position:start]
+        start += len(_CALL_START)
+        stop = text.find(_CALL_END, end_of_value(text, start))
+        stop = len(text) if stop < 0 else stop
+        yield text[start:stop]
+        position = stop + len(_CALL_END)
+    yield text[position:]
 
 
 def _read_calls(text: str, tools: Tools) -> list[tuple]:
     """What an assistant says around its calls, and then the calls in topological order."""
-    pieces = _CALL.split(text)
+    pieces = list(_split_at_calls(text))
     speech, sources = "".join(pieces[::2]).strip(), pieces[1::2]
     steps = [("message", None, [], [], canonical({"role": "assistant", "content": speech}))] if speech else []
 
@@ -180,26 +198,29 @@ def _read_calls(text: str, tools: Tools) -> list[tuple]:
         if call is None:
             steps.append(("call", None, [], ["malformed"], message))
             continue
-        broken = violations(call["arguments"], tools.get(call["name"], True))
-        problems = [f"invalid_arguments {violation}" for violation in broken]
+        if nesting_depth(message) > MAX_DEPTH:
+            problems = ["too_deep"]
+        else:
+            broken = violations(call["arguments"], tools.get(call["name"], True))
+            problems = [f"invalid_arguments {violation}" for violation in broken]
         problems += ["unknown_tool"] * (call["name"] not in tools) + ["dependency_cycle"] * (number in blocked)
-        elsewhere = [other for other in call["depends_on"] if other not in numbers]
-        steps.append(("call", call["id"], elsewhere, problems, message))
+        steps.append(("call", call["id"], call["depends_on"], problems, message))
     return steps
 
 
 def _parse_call(source: str) -> dict[str, Any] | None:
-    """A call with exactly its four fields. Its arguments may also have been logged as a text of JSON."""
+    """A call with its four fields and any others. Arguments may be called ``parameters``, or be a text of JSON."""
     given = parse_object(source) or {}
     call_id, name = given.get("id"), given.get("name")
-    arguments, depends_on = given.get("arguments", {}), given.get("depends_on") or []
+    arguments = given["arguments"] if "arguments" in given else given.pop("parameters", {})
+    depends_on = given.get("depends_on") or []
     if isinstance(arguments, str):
         arguments = parse_object(arguments)
     if not isinstance(arguments, dict) or not isinstance(depends_on, list):
         return None
     if not all(isinstance(word, str) for word in (call_id, name, *depends_on)):
         return None
-    return {"id": call_id, "name": name, "arguments": arguments, "depends_on": sorted(set(depends_on))}
+    return given | {"id": call_id, "name": name, "arguments": arguments, "depends_on": sorted(set(depends_on))}
 
 
 def _link(steps: DataFrame, work: Workspace) -> DataFrame:
@@ -219,7 +240,8 @@ def _link(steps: DataFrame, work: Workspace) -> DataFrame:
 
     hashed_id = digest(F.struct(*identifier)).alias("needed")
     needs = steps.withColumn("call_id", F.explode("needs")).select(*position, hashed_id)
-    met = lookup(needs, links.select(hashed_id, "call_place"), ["needed"], ["place"]).where("call_place < place")
+    calls = links.where(F.isnotnull("call_place")).select(hashed_id, "call_place")
+    met = work.spool(lookup(needs, calls, ["needed"], ["place"]).drop("needed"))
     n_met = met.groupBy(*position).agg(F.count("*").alias("n_met"))
 
     has_call, has_result = F.isnotnull("call_place"), F.isnotnull("result_place")
@@ -229,16 +251,61 @@ def _link(steps: DataFrame, work: Workspace) -> DataFrame:
         "orphan": has_result & ~has_call,
         "unmet_dependency": F.coalesce("n_met", F.lit(0)) < F.size("needs"),
     }
-    problems = F.concat("problems", F.array_compact(F.array(*(F.when(holds, name) for name, holds in found.items()))))
-    behind_call = F.col("call_place").withField("step", F.col("call_place.step") + 1)
-    place = F.when((F.col("kind") == "result") & has_call, behind_call).otherwise(F.col("place"))
+    is_answer = (F.col("kind") == "result") & has_call
     joined = steps.join(partners, position, "left").join(n_met, position, "left")
-    return joined.withColumns({"problems": problems, "place": place})
+    placed = joined.withColumn("place", F.when(is_answer, F.col("call_place")).otherwise(F.col("place")))
+
+    looks_ahead = F.expr("(place.turn, place.tie) < (call_place.turn, call_place.tie)")
+    if not met.where(looks_ahead).isEmpty():
+        placed = placed.join(_waiting_calls(met, looks_ahead, work), position, "left")
+        placed = placed.withColumn("place", F.coalesce("new_place", "place"))
+        found["dependency_cycle"] = F.col("is_stuck") & ~is_answer
+    further = F.array_compact(F.array(*(F.when(holds, name) for name, holds in found.items())))
+    place = F.col("place").withField("behind", F.col("place.behind") + is_answer.cast("int"))
+    return placed.withColumns({"problems": F.array_union("problems", further), "place": place})
+
+
+def _waiting_calls(needs: DataFrame, looks_ahead: Column, work: Workspace) -> DataFrame:
+    """By their ``place``, the calls that get a ``new_place`` behind a later one, or are stuck in a cycle.
+
+    A *tangle* is a stretch of turns during which some call is always waiting. Nothing outside it can change
+    its order, so a task gets the dependencies of one tangle, and neither texts nor whole conversations.
+    """
+    turn = ["conversation", "turn"]
+    edges = needs.withColumns({"turn": F.col("place.turn"), "change": looks_ahead.cast("int")})
+    ends = needs.where(looks_ahead).select("conversation", "call_place.turn", F.lit(-1))
+    changes = work.spool(edges.select(*turn, "change").union(ends).groupBy(*turn).agg(F.sum("change").alias("change")))
+    counted = work.spool(with_running_totals(changes, turn[:1], "turn", {"n_waiting": F.col("change")}))
+    tangles = with_running_totals(counted, turn[:1], "turn", {"tangle": F.expr("int(n_waiting = change)")})
+    place = needs.schema["place"].dataType.simpleString()
+    returns = f"conversation {needs.schema['conversation'].dataType.simpleString()}, place {place}, new_place {place}"
+    moves = edges.join(tangles.select(*turn, "tangle"), turn).groupBy("conversation", "tangle")
+    return moves.applyInArrow(_untangle, returns).withColumn("is_stuck", F.isnull("new_place"))
+
+
+def _untangle(edges: pa.Table) -> pa.Table:
+    place_type = edges["place"].type
+    ends = [[tuple(place.values()) for place in edges[name].to_pylist()] for name in ("place", "call_place")]
+    places = sorted({*ends[0], *ends[1]})
+    numbers = {place: number for number, place in enumerate(places)}
+    needs: list[set[int]] = [set() for _ in places]
+    for call, needed in zip(*ends, strict=True):
+        needs[numbers[call]].add(numbers[needed])
+
+    moves, latest = dict.fromkeys(places), -1
+    for count, call in enumerate(topological_order(needs)):
+        if call > latest:
+            latest = call
+            del moves[places[call]]
+        else:
+            moves[places[call]] = (*places[latest][:-1], 2 * count)
+    old, new = (pa.array(list(column), place_type) for column in (moves, moves.values()))
+    return pa.table({"conversation": edges["conversation"][: len(moves)], "place": old, "new_place": new})
 
 
 def _cut_into_parts(steps: DataFrame, max_steps: int) -> DataFrame:
     """Give the steps of conversations that are too long for one task their ``part``."""
     numbered = with_row_numbers(steps.distinct(), ["conversation", "place"], lambda rows: spool(rows, "long-steps"))
     starts = spool(numbered.groupBy("conversation").agg(F.min("row_no").alias("start")), "long-starts")
-    part = whole_div(F.col("row_no") - F.col("start"), max_steps).alias("part")
+    part = whole_div(F.col("row_no") - F.col("start") - F.col("place.behind") % 2, max_steps).alias("part")
     return lookup(numbered, starts, ["conversation"], ["row_no"]).select(*steps.columns, part)

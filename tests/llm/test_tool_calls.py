@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from itertools import permutations
 
 import pytest
@@ -47,6 +48,7 @@ def test_the_order_is_the_first_valid_one(needs):
 def test_equal_values_are_spelled_alike():
     value = parse_object('{ "b": [1.0, 2.5, -0.0, 1e2], "a": "\\u00e9\\n" }')
     assert canonical(value) == '{"a":"é\\n","b":[1,2.5,0,100]}'
+    assert canonical(parse_object('{"n": [1e16, 1e23]}')) == canonical({"n": [10**16, 10**23]})
 
 
 def test_what_has_no_canonical_form_is_refused():
@@ -125,7 +127,8 @@ def test_calls_follow_what_they_need_and_results_their_calls(spark):
 
 def test_faulty_steps_are_kept_with_their_problems(spark):
     rows = chat(1, ("assistant", call("a", "b") + call("b", "a") + call("c", arguments="{}")), *map(result, "abc"))
-    rows += chat(2, ("assistant", call("a", "b", name="sum")), result("z"), ("assistant", call("b", "a")), result("b"))
+    stuck = call("a", "b", "lost", name="sum")
+    rows += chat(2, ("assistant", stuck), result("z"), ("assistant", call("b", "a")), result("b"))
     rows += chat(3, ("assistant", call("a")), ("assistant", call("a")), result("a"), result("a", 3))
     rows += chat(4, ("assistant", '<tool_call>{"id": "a", "na'), ("tool", None), ("user", call("quoted")))
     steps = link_tool_calls(table(spark, rows), TOOLS).orderBy("conv_id", "place").collect()
@@ -137,9 +140,9 @@ def test_faulty_steps_are_kept_with_their_problems(spark):
         (1, "result", "a"),
         (1, "call", "b", "dependency_cycle"),
         (1, "result", "b"),
-        (2, "call", "a", "unknown_tool", "unanswered", "unmet_dependency"),
+        (2, "call", "a", "unknown_tool", "unanswered", "unmet_dependency", "dependency_cycle"),
         (2, "result", "z", "orphan"),
-        (2, "call", "b"),
+        (2, "call", "b", "dependency_cycle"),
         (2, "result", "b"),
         (3, "call", "a"),
         (3, "result", "a"),
@@ -151,6 +154,58 @@ def test_faulty_steps_are_kept_with_their_problems(spark):
     ]
 
 
+def test_random_conversations_match_a_plain_linker(spark):
+    draw, rows, expected = random.Random(0), [], []
+    for conv_id in range(60):
+        ids = [f"c{number}" for number in range(draw.randint(1, 12))]
+        needs = {one: set(draw.sample(ids[:at], min(at, draw.choice([0, 0, 1, 2])))) for at, one in enumerate(ids)}
+        unsaid, answered, messages = draw.sample(ids, len(ids)), draw.sample(ids, len(ids) * 3 // 4), []
+        while unsaid:
+            messages += [[unsaid.pop() for _ in range(min(len(unsaid), draw.randint(0, 3)))]]
+        logged = [("assistant", "".join(call(one, *needs[one]) for one in message) or "Hm.") for message in messages]
+        for one in answered:
+            logged.insert(draw.randint(0, len(logged)), result(one))
+        rows += chat(conv_id, *logged)
+
+        done, waiting = set(), []
+        for message in messages:
+            expected += [(conv_id, "message", None)] * (not message)
+            while message:
+                waiting.append(next(one for one in message if needs[one].isdisjoint(message)))
+                message.remove(waiting[-1])
+                while ready := next((one for one in waiting if one not in done and needs[one] <= done), None):
+                    done.add(ready)
+                    exchange = [(conv_id, "call", ready), (conv_id, "result", ready)]
+                    expected += exchange if ready in answered else [(*exchange[0], "unanswered")]
+
+    steps = link_tool_calls(table(spark, rows), TOOLS).orderBy("conv_id", "place").collect()
+    assert [(step.conv_id, step.kind, step.call_id, *step.problems) for step in steps] == expected
+
+
+def test_every_field_survives_and_no_part_separates_a_result_from_its_call(spark):
+    asked = {"id": "a", "name": "add", "parameters": {"n": 1, "note": "</tool_call>"}, "type": "function"}
+    answer = {"tool_call_id": "a", "output": "overflow", "is_error": True}
+    rows = chat(1, ("user", "Add."), ("assistant", f"<tool_call>\n{json.dumps(asked)}\n</tool_call>"))
+    rows += [(1, 2, "tool", json.dumps(answer)), (1, 3, "user", "Thanks.")]
+    first, second = rows_of(format_conversations(table(spark, rows), TOOLS, max_steps=2))
+
+    assert first[:5] == (1, 0, 3, 1, []) and second[:5] == (1, 1, 1, 0, [])
+    _, written, answered = json.loads(first[5])["messages"]
+    assert written["tool_call"] == {"arguments": asked.pop("parameters"), "depends_on": []} | asked
+    assert answered == {"role": "tool"} | answer
+
+
+def test_deep_steps_are_linked_and_flagged(spark):
+    rows = []
+    for depth in (150, 100_000):
+        deep_call = call("a", arguments='{"n": ' + "[" * 150 + "]" * 150 + "}")
+        deep_result = '{"content": ' + "[" * depth + "]" * depth + ', "tool_call_id": "a"}'
+        rows += chat(depth, ("tool", deep_result), ("assistant", deep_call))
+    steps = link_tool_calls(table(spark, rows), TOOLS).orderBy("conv_id", "place").collect()
+    expected = [("call", "a", ["too_deep"]), ("result", "a", ["too_deep"])]
+    assert [(step.kind, step.call_id, step.problems) for step in steps] == expected * 2
+
+
 def test_a_long_conversation_of_odd_rows_is_continued_in_parts(spark):
     texts = [None, "", 'a "quote" \x1f 𝔘', "long " * 200_000, *map(str, range(20))]
     rows = chat(None, *(("user", text) for text in texts), ("assistant", call("a")), (None, "no role"))
