@@ -2,12 +2,12 @@
 
 Lines end at a line feed and are compared exactly. Documents are in the order of their ids, those
 without one last. A run is a *later copy* if the same lines also begin at an earlier place, in the
-same document or another, and *maximal* if it is part of no longer one. Judging whole runs lets a
-short line such as "}" stay where it is new, and go where it is part of a copied passage.
-The first occurrence of every line always stays.
+same document or another, and *maximal* if it is part of no longer one. Every later copy that holds
+any text goes, and the first occurrence of every line stays. Empty lines go only as part of such a run.
 
-A short run may repeat by chance, but not again and again. So later copies of *boilerplate* go whatever
-their length: runs that hold a letter or digit, and whose lines are all common in the corpus.
+For code, ask for a least length. A short line such as "}" then stays where it is new, and goes where it is
+part of a copied passage. Later copies of *boilerplate* still go whatever their length: runs that hold a
+letter or digit, and whose lines are all common in the corpus.
 """
 
 from __future__ import annotations
@@ -19,13 +19,12 @@ from fishladder.llm.documents import KEY, digest, key_columns
 from fishladder.llm.suffix_array import longest_repeats
 from fishladder.scratch import Workspace, spool
 
-MIN_RUN_CHARS = 50
 # A line that the corpus holds so many times is common.
 COMMON_COUNT = 10
 
 
 def drop_repeated_runs(
-    docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_lines: int = 1, common_count: int = COMMON_COUNT
+    docs: DataFrame, min_chars: int = 1, min_lines: int = 1, common_count: int = COMMON_COUNT
 ) -> DataFrame:
     """Every row, its ``text`` without the later copies that are boilerplate or have ``min_chars`` characters.
 
@@ -34,7 +33,8 @@ def drop_repeated_runs(
     Adds ``removed_runs``, the maximal runs of each kind as line numbers from 0, from ``start`` up to
     ``stop``, which may overlap, and ``n_lines_removed``. A text that loses all lines becomes empty; a
     null text stays null. Rows with the same id and text are one document and get the same result.
-    Different texts under one id are ordered by their hash.
+    Different texts under one id are ordered by their hash. Texts may have any length, other columns pass
+    through, and an empty table gives an empty one.
     """
     with Workspace(docs.sparkSession, "line-dedup") as work:
         digests = docs.select(*key_columns(), F.transform(_lines("text"), digest).alias("digests"))

@@ -86,8 +86,9 @@ def results(spark):
                 "tangled": lambda: drop_repeated_runs(tangled, min_chars=12, min_lines=7),
                 "none common": lambda: drop_repeated_runs(tangled, 12, 7, common_count=1000),
                 "some common": lambda: drop_repeated_runs(tangled, 12, 1, common_count=100),
-                "worked": lambda: drop_repeated_runs(documents(spark, WORKED + odd_rows())),
-                "footed": lambda: drop_repeated_runs(documents(spark, FOOTED)),
+                "worked": lambda: drop_repeated_runs(documents(spark, WORKED + odd_rows()), min_chars=50),
+                "footed": lambda: drop_repeated_runs(documents(spark, FOOTED), min_chars=50),
+                "by default": lambda: drop_repeated_runs(tangled),
                 "empty": lambda: drop_repeated_runs(documents(spark, [])),
             }
         )
@@ -135,5 +136,12 @@ def test_short_boilerplate_goes_while_rare_repeats_and_bare_punctuation_stay(res
     ]
 
 
+def test_by_default_every_later_copy_of_a_line_goes(results):
+    lines = [line for text in tangled_documents() for line in text if line]
+    texts = rows_of(results["by default"].result(), "doc_id", "text")
+    kept = [line for _, text in texts for line in text.split("\n") if line]
+    assert kept == list(dict.fromkeys(lines))
+
+
 def test_an_empty_table_stays_empty(results):
     assert results["empty"].result().isEmpty()
