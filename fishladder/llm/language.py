@@ -25,7 +25,7 @@ from fishladder.scratch import collect_bounded, small_table
 
 UNDETERMINED = "und"
 
-# ISO 639-1 codes by branch of their language family. Any other language is a family of its own.
+# ISO 639-1 codes by branch of their language family.
 FAMILIES = {
     "baltic": ("lt", "lv"),
     "celtic": ("br", "cy", "ga", "gd"),
@@ -40,6 +40,9 @@ FAMILIES = {
     "turkic": ("az", "kk", "ky", "tr", "tt", "uz"),
     "uralic": ("et", "fi", "hu"),
 }
+# Any other language is a family of its own. More of them than this share families, so that the number of
+# machines grows with the power 4/3 of theirs and not with its square.
+FAMILIES_OF_ONE = 16
 
 FEATURE_BITS = 13
 GRAM_LENGTHS = (1, 2, 3)
@@ -93,7 +96,7 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame,
     max_examples: int = 3000,
-    max_languages: int = 100,
+    max_languages: int = 8000,
     families: Mapping[str, Iterable[str]] = FAMILIES,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of documents.
@@ -103,11 +106,12 @@ def fit_language_model(
 
     Args:
         max_examples: A machine is fitted on at most so many whole texts per side, drawn by their hash.
-        max_languages: Bounds the size of the model. More distinct labels raise ``ValueError``.
+        max_languages: More distinct labels raise ``ValueError``. By default that takes more of them than there
+            are languages in ISO 639-3, which means that the column holds something else.
         families: Language codes by family. A label such as ``pt-BR`` belongs where ``pt`` does.
     """
     spark = docs.sparkSession
-    labelled = docs.select("text", "lang").where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
+    labelled = docs.select("text", "lang").where((F.col("lang") != UNDETERMINED) & has_letter())
     labelled = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text", "lang"), 1))
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw"))
     n_texts = dict(collect_bounded(sizes, max_languages, "languages; raise max_languages if they are real"))
@@ -139,6 +143,11 @@ def fit_language_model(
     return LanguageModel(grouped, machines)
 
 
+def has_letter() -> Column:
+    """Whether a document has anything by which to tell its language."""
+    return F.col("text").rlike(r"\p{L}")
+
+
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and a ``score`` from 0 to 1 to each row, from its whole text alone.
 
@@ -167,10 +176,13 @@ def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
 
 def _group_by_family(languages: Iterable[str], families: Mapping[str, Iterable[str]]) -> list[tuple[str, ...]]:
     family_of = {code: family for family, codes in families.items() for code in codes}
+    codes = {language: re.split("[-_]", language.lower())[0] for language in sorted(languages)}
+    unlisted = sorted(set(codes.values()) - family_of.keys())
+    n_shared = max(FAMILIES_OF_ONE, round(len(unlisted) ** (2 / 3)))
+    family_of |= {code: f"unlisted {number % n_shared}" for number, code in enumerate(unlisted)}
     grouped: dict[str, list[str]] = {}
-    for language in sorted(languages):
-        code = re.split("[-_]", language.lower())[0]
-        grouped.setdefault(family_of.get(code, code), []).append(language)
+    for language, code in codes.items():
+        grouped.setdefault(family_of[code], []).append(language)
     return [tuple(members) for members in grouped.values()]
 
 

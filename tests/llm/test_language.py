@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from fishladder.llm import queries
+from fishladder.llm import language, queries
 from fishladder.llm.documents import read_table
-from fishladder.llm.language import Contest, fit_language_model, identify_language, keep_identified
+from fishladder.llm.language import Contest, LanguageModel, fit_language_model, identify_language, keep_identified
 from tests.llm.corpus import assert_keeps_clashes, documents, odd_rows, prose, with_clashes
 from tests.support import rows_of, sample_study
 
@@ -72,6 +74,36 @@ def test_with_no_choice_of_language_no_machine_is_needed(spark, rows, expected):
     assert identify_language(documents(spark, []), simple).isEmpty()
 
 
+def test_a_hundred_and_fifty_languages_need_few_machines(spark):
+    def texts(seed: str, n_texts: int) -> list[tuple]:
+        alphabets = {f"x{no}": " ".join(chr(0x4E00 + 4 * no + at) for at in range(6)) for no in range(150)}
+        return [(0, prose((seed, no), 20, own), lang, lang) for lang, own in alphabets.items() for no in range(n_texts)]
+
+    many = fit_language_model(documents(spark, texts("learn", 3)))
+    found = rows_of(identify_language(documents(spark, texts("judge", 1)), many), "source", "lang_pred")
+    assert len(many.machines) < 1000 and all(truth == predicted for truth, predicted in found)
+
+
+def test_a_machine_is_the_exact_optimum_of_its_loss():
+    texts = [prose(number, 6, SYLLABLES[lang]) for lang in ("da", "sv") for number in range(30)]
+    features, signs = language._features(pa.array(texts)).astype(float), np.repeat([1, -1], 30)
+    sparse = pa.Table.from_struct_array(language._sparse_features(pa.array(texts))).to_pydict()
+    fitted = language._fit_machine(pa.table(sparse | {"contest": [0] * 60, "sign": signs, "draw": range(60)}))
+
+    # With the examples inside the margin known, the optimum solves a linear system.
+    inside, previous = np.ones(60, bool), None
+    while not np.array_equal(inside, previous):
+        rows, ridge = features[inside], np.eye(inside.sum()) / (2 * language.MISTAKE_COST)
+        exact = rows.T @ np.linalg.solve(rows @ rows.T + ridge, signs[inside])
+        inside, previous = signs * (features @ exact) < 1, inside
+    assert np.frombuffer(fitted["weights"][0].as_py(), np.float32) == pytest.approx(exact, abs=2e-3)
+
+
+def test_a_tie_goes_to_the_first_language():
+    undecided = LanguageModel([("da", "sv")], {Contest(("da",), ("sv",)): np.zeros((1 << language.FEATURE_BITS) + 1)})
+    assert undecided.predict(pa.array(["og"])).to_pylist() == [{"lang_pred": "da", "score": 0.5}]
+
+
 def test_held_out_documents_are_identified(spark):
     folder = sample_study("sf0.01")
     found = queries.document_languages(spark, folder).join(read_table(spark, folder, "documents"), "doc_id")
