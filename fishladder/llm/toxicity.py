@@ -41,9 +41,7 @@ class ToxicityModel:
     leak: float
 
 
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_features: int = 8192
-) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> ToxicityModel:
     """Count the character model on all ``docs``, and fit the classifier to ``labels`` (``doc_id``, ``toxic``).
 
     Null labels and labels of unknown or null ids are ignored. Equal texts are one example, which is
@@ -51,7 +49,6 @@ def fit_toxicity_model(
 
     Args:
         max_examples: At most so many labelled documents are used, drawn by a hash of their id.
-        max_features: The fit chooses among at most so many n-grams, those with the most evidence.
     """
     characters = fit_character_model(docs)
     known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
@@ -61,8 +58,8 @@ def fit_toxicity_model(
         distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
         examples = work.spool(deobfuscate(distinct, characters).select("toxic", F.col("restored_text").alias("text")))
         n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-        strongest = _candidates(examples, n_toxic, n_clean).orderBy(F.desc("evidence"), "code").limit(max_features)
-        candidates = strongest.toArrow()
+        candidates = _candidates(examples, n_toxic, n_clean).toArrow()
+        candidates = candidates.sort_by([("evidence", "descending"), ("code", "ascending")])
         features = candidates["code"].to_numpy()
 
         def held(texts: pa.Array) -> pa.Array:
