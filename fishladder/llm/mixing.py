@@ -21,13 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fishladder.llm.batches import structs, text_function
-from fishladder.llm.documents import key_columns
-from fishladder.llm.words import Words, encoded, into_bags
+from fishladder.llm.documents import key_columns, only
+from fishladder.llm.topics import describe_documents
 from fishladder.operators.skew import lookup
 from fishladder.scratch import Workspace, spool
 
-KEYWORD_BYTES = 6
 # Raking has settled when a sweep moves less than this share of the tokens wanted.
 TOLERANCE = 1e-7
 MAX_SWEEPS = 100_000
@@ -59,33 +57,13 @@ class Margin:
 BALANCED = (Margin("source", exponent=0.5), Margin("lang", exponent=0.7), Margin("topic", exponent=0.7))
 
 
-def with_tokens_and_topic(docs: DataFrame, n_topics: int = 8) -> DataFrame:
-    """Add ``n_tokens``, the number of words, and a rough ``topic``, for a corpus that has neither.
-
-    A document's keyword is its most frequent long word, and keywords are hashed into ``n_topics``
-    topics. The topic is null without a long word.
-    """
-
-    def profile(texts: pa.Array) -> pa.Array:
-        words = Words(encoded(texts))
-        long = words.stops - words.starts >= KEYWORD_BYTES
-        bags = into_bags(np.repeat(np.arange(len(texts)), words.counts)[long], words.hashes()[long], len(texts))
-        topics = [
-            int(bags.elements[span][bags.weights[span].argmax()]) % n_topics if span.stop > span.start else None
-            for span in bags.spans()
-        ]
-        return structs(n_tokens=words.counts, topic=pa.array(topics, pa.int32()))
-
-    found = text_function(profile, "n_tokens long, topic int")("text")
-    return docs.withColumns({"n_tokens": found.n_tokens, "topic": found.topic})
-
-
 def mix(
     docs: DataFrame,
     margins: Sequence[Margin] = BALANCED,
     token_share: float = 0.5,
     seed: int = 0,
     max_cells: int = 500_000,
+    identity: Sequence[str] = (),
 ) -> DataFrame:
     """Add each document's calibrated ``probability``, whether it is ``selected``, and ``margin_error``.
 
@@ -94,11 +72,13 @@ def mix(
     prevails; ``margin_error`` is then the largest miss of any target, as a share of the tokens wanted.
 
     A document without tokens, or with a null count, has probability 0. The draw depends on the seed,
-    id and text alone, so repeated rows all count and share their fate.
+    id and text alone, so repeated rows all count and share their fate. Other columns pass through, and an
+    empty table gives an empty one.
 
     Args:
         token_share: The share of all tokens to keep, or of those that no weight of 0 rules out.
         max_cells: Up to so many cells are raked in one process. More are raked in Spark, which is slower.
+        identity: Columns on which the draw depends instead of the id and the text.
     """
     if not 0 < token_share <= 1:
         raise ValueError("token_share must be above 0 and at most 1")
@@ -106,7 +86,7 @@ def mix(
     rows = docs.select(
         F.struct("*").alias("document"),
         F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("tokens"),
-        (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key_columns()), 11) / 2.0**53).alias("draw"),
+        (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *(identity or key_columns())), 11) / 2.0**53).alias("draw"),
         *(_category(margin).alias(name) for name, margin in zip(names, margins, strict=True)),
     )
     with Workspace(docs.sparkSession, "mixing") as work:
@@ -121,6 +101,16 @@ def mix(
     return joined.select(*own, *(value.alias(name) for name, value in added.items()))
 
 
+def draw_mixture(docs: DataFrame, margins: Sequence[Margin] = BALANCED, token_share: float = 0.5) -> DataFrame:
+    """The documents that :func:`mix` selects, unchanged, from a corpus without token counts or topics.
+
+    Both are found by :func:`fishladder.llm.topics.describe_documents`, which alone reads the words.
+    """
+    described = describe_documents(docs, [margin.column for margin in margins if margin.column != "topic"])
+    selected = mix(described, margins, token_share, identity=["identity"]).where("selected")
+    return only(docs, spool(selected.select("identity.*"), "selected"))
+
+
 def rake(tokens: np.ndarray, categories: Sequence[np.ndarray], targets: Sequence[np.ndarray]) -> np.ndarray:
     """Probabilities of cells, each a product of one factor per margin or else 1, that meet the ``targets``.
 

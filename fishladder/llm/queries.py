@@ -16,9 +16,10 @@ from fishladder.llm.language import fit_language_model, identify_language
 from fishladder.llm.license_templates import COMMON_NAMES
 from fishladder.llm.licenses import scan_licenses
 from fishladder.llm.line_dedup import drop_repeated_runs
-from fishladder.llm.mixing import mix, with_tokens_and_topic
+from fishladder.llm.mixing import mix
 from fishladder.llm.near_duplicates import near_duplicate_classes
 from fishladder.llm.sharding import assign_shards
+from fishladder.llm.topics import describe_documents
 from fishladder.llm.toxicity import fit_toxicity_model, score_toxicity
 
 # What ``benchmark_contamination`` returns, in plain SQL for DuckDB that spells out every window.
@@ -121,8 +122,8 @@ def document_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def mixture_sample(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's probability in a balanced sample of half the tokens, and whether it was drawn."""
-    docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text", "source", "lang")
-    return mix(with_tokens_and_topic(docs)).drop("text")
+    described = describe_documents(read_table(spark, corpus_dir, "documents"))
+    return mix(described, identity=["identity"]).drop("identity")
 
 
 def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fishladder.llm.mixing import Margin, mix, rake, with_tokens_and_topic
+from fishladder.llm.mixing import Margin, draw_mixture, mix, rake
 from fishladder.operators import skew
 from fishladder.scratch import small_table
 from tests.llm.corpus import assert_keeps_clashes, documents, odd_rows, with_clashes, words_of
-from tests.support import rows_of
+from tests.support import in_order, rows_of
 
 
 def skewed(spark):
@@ -49,6 +49,19 @@ def test_raking_keeps_the_odds_ratios_of_the_corpus():
     assert (40 * a + 10 * b, 40 * a + 20 * c) == pytest.approx((10, 9))
 
 
+def test_raking_finds_what_newtons_method_does_on_the_dual():
+    draw = np.random.default_rng(1)
+    categories, tokens = np.indices((4, 3, 2)).reshape(3, -1), draw.uniform(50, 200, 24)
+    members = np.vstack([np.eye(category.max() + 1)[category].T for category in categories])
+    wanted = members @ draw.uniform(1, 10, 24)
+
+    logs = np.zeros(len(members))
+    for _ in range(50):
+        kept = tokens * np.exp(logs @ members)
+        logs -= np.linalg.lstsq(members * kept @ members.T, members @ kept - wanted, rcond=1e-10)[0]
+    assert rake(tokens, list(categories), np.split(wanted, [4, 7])) == pytest.approx(np.exp(logs @ members), rel=1e-5)
+
+
 def test_raking_settles_on_any_sparse_table():
     draw = np.random.default_rng(0)
     for n_cells in draw.integers(1, 30, 150):
@@ -107,10 +120,12 @@ def test_draws_depend_on_the_seed_and_not_on_the_partitions(spark):
 
 def test_odd_rows_and_empty_tables(spark):
     rows = [(1, "Salmon leap; SALMON return upstream", "en", "web"), (2, "a salmon", "en", "books"), *odd_rows()]
-    mixed = mix(with_tokens_and_topic(with_clashes(documents(spark, rows), "topic", "selected")))
-    found = rows_of(mixed, "doc_id", "text", "n_tokens", "probability", "topic")
-
-    assert len(found) == len(rows) and found[0][4] == found[1][4] is not None
-    assert all(n == len(words_of(text)) and 0 <= chance <= min(n, 1) for _, text, n, chance, _ in found)
+    docs = with_clashes(documents(spark, rows), "topic", "selected", "identity")
+    mixed = mix(docs.withColumns({"n_tokens": F.col("n_chars"), "topic": F.col("doc_id") % 2}))
+    found = rows_of(mixed, "n_tokens", "probability")
+    assert len(found) == len(rows) and all(0 <= chance <= min(n_tokens or 0, 1) for n_tokens, chance in found)
     assert_keeps_clashes(mixed)
-    assert mix(with_tokens_and_topic(documents(spark, []))).isEmpty()
+
+    everything = draw_mixture(docs, token_share=1)
+    assert rows_of(everything, "doc_id", "text") == in_order(row[:2] for row in rows if words_of(row[1]))
+    assert everything.dtypes == docs.dtypes and draw_mixture(documents(spark, [])).isEmpty()
