@@ -2,46 +2,72 @@
 
 Each stage is a function of the session, the documents that the stage before it kept, and the corpus
 folder. All but the last return the columns of ``documents``; the last adds each document's shard.
+
+Every stage reads whole texts of any length, passes other columns through whatever their names, and makes an
+empty table of an empty one.
 """
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fishladder.llm.decontamination import drop_contaminated
 from fishladder.llm.documents import read_table
-from fishladder.llm.language import fit_language_model, keep_identified
-from fishladder.llm.mixing import mix, with_tokens_and_topic
+from fishladder.llm.language import LanguageModel, fit_language_model, has_letter, keep_identified
+from fishladder.llm.mixing import draw_mixture
 from fishladder.llm.near_duplicates import drop_near_duplicates
-from fishladder.llm.sharding import assign_shards
+from fishladder.llm.sharding import MAX_SHARD_BYTES, assign_shards
 from fishladder.scratch import Workspace, spool
 
 
-def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or whose language the model is not sure of."""
-    return keep_identified(docs, fit_language_model(docs))
+def identify_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the documents that have no letter, or whose language the model is not sure of.
+
+    Null and empty texts go, as do texts on which two languages tie. Repeated rows share their fate. Without a
+    ``model``, one is learned from the documents that have a ``lang``. If none has, no language can be judged:
+    all documents with a letter stay, with a warning.
+    """
+    model = model or fit_language_model(docs)
+    if not model.families and not docs.isEmpty():
+        warnings.warn("no document has both a language and a letter to learn from; pass a fitted model", stacklevel=2)
+        return docs.where(has_letter())
+    return keep_identified(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of exact and near copies."""
+    """Keep the document with the smallest id of each class of exact and near copies.
+
+    Null and empty texts are one class, a null id counts as the largest, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more repeats the folder's benchmark."""
+    """Drop the documents of which a twentieth or more repeats the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half of the tokens, so that no source, language or topic dominates."""
-    described = docs.select(F.struct("*").alias("original"), "doc_id", "text", "source", "lang")
-    return mix(with_tokens_and_topic(described)).where("selected").select("original.*")
+    """Draw half of the tokens, so that no source, language or topic dominates.
+
+    A null source or language is a value of its own. Texts without a word go, and repeated rows share their fate.
+    """
+    return draw_mixture(docs)
+
 
+def shard(spark: SparkSession, docs: DataFrame, sf_dir: str, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
+    """Give each document a shard of at most ``max_bytes``, or one of its own if it is larger.
 
-def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document a shard of bounded size."""
-    return assign_shards(docs)
+    Every row stays. A null text has no bytes, and repeated rows lie together as long as they fit.
+    """
+    return assign_shards(docs, max_bytes)
 
 
 STAGES = [
