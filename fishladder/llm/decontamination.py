@@ -58,7 +58,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     ``start`` up to ``stop``; ``item_ids``, the distinct items hit, sorted; and ``contaminated``.
 
     A null or empty text has no words, on either side, so it hits nothing. An item with a null id
-    marks words like any other but is not listed.
+    marks words like any other but is not listed. Texts may have any length, and other columns are ignored.
+    An empty benchmark hits nothing, and an empty table of documents gives an empty one.
     """
     return _overlap(docs, benchmark, rule).drop(*KEY)
 

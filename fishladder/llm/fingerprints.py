@@ -39,7 +39,11 @@ def sketch(text: Column | str, k: int = SKETCH_SIZE, shingle_words: int = SHINGL
 
 
 def fingerprint_documents(docs: DataFrame, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Add each row's ``sketch`` and ``n_shingles``, the estimated number of its distinct shingles."""
+    """Add each row's ``sketch`` and ``n_shingles``, the estimated number of its distinct shingles.
+
+    Null and empty texts get an empty sketch and 0, and equal texts of any length equal sketches. Every row comes
+    back once with its other columns, and an empty table gives an empty one.
+    """
     sketched = docs.withColumn("sketch", sketch("text", k, shingle_words))
     return sketched.withColumn("n_shingles", distinct_count(F.col("sketch"), k))
 

@@ -60,7 +60,8 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
     ``class_id`` is the smallest id in the class, and null only if no member has one. Exactly one
     row of each class is its representative, also among repeated rows. Null and empty texts form one
-    class. Texts shorter than a shingle are linked only to texts of the same words.
+    class. Texts shorter than a shingle are linked only to texts of the same words. Texts may have any
+    length, other columns are ignored, and an empty table gives an empty one.
     """
     return _classify(docs, likeness).drop(*KEY, "repeats_representative")
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from fishladder.llm.language import fit_language_model
 from fishladder.scratch import small_table
 from tests.llm.corpus import assert_keeps_clashes, documents, edited, odd_rows, prose, with_clashes
 from tests.support import check_together, rows_of
@@ -64,5 +66,20 @@ def test_the_result_is_rebalanced_and_sharded(outcome):
     assert_keeps_clashes(results["full"])
 
 
+def test_an_unlabelled_corpus_is_kept_or_judged_by_a_given_model(spark):
+    rows = [(1, prose(1, 80, SYLLABLES["en"])), (2, "qqq xxx"), (3, "42"), (4, None)]
+    with pytest.warns(UserWarning, match="fitted model"):
+        assert rows_of(corpus_pipeline.identify_languages(spark, documents(spark, rows), ""), "doc_id") == [(1,), (2,)]
+    model = fit_language_model(documents(spark, clean_rows()))
+    assert rows_of(corpus_pipeline.identify_languages(spark, documents(spark, rows), "", model), "doc_id") == [(1,)]
+
+
+def test_the_last_stage_fills_several_shards_within_their_limit(spark):
+    sharded = corpus_pipeline.shard(spark, documents(spark, clean_rows()), "", max_bytes=50_000)
+    sizes = rows_of(sharded.groupBy("shard").agg(F.count("*"), F.sum(F.octet_length("text"))))
+    assert len(sizes) >= 8 and sum(n_docs for _, n_docs, _ in sizes) == 600
+    assert all(n_bytes <= 50_000 for *_, n_bytes in sizes)
+
+
 def test_an_empty_corpus_gives_no_shards(outcome):
     assert outcome[0]["empty"].isEmpty()
