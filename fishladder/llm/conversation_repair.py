@@ -64,8 +64,8 @@ def plan_repairs(
     long = spool(rows.groupBy("conversation").count().where(F.col("count") > messages_per_block), "long-conversations")
     sized = lookup(rows, long, ["conversation"], _MESSAGE[1:], "left")
 
-    in_one_block = {BLOCK: F.lit(0).cast("long"), "seen_before": F.lit(False)}
-    pieces = _with_faults(sized.where(F.isnull("count")).drop("count").withColumns(in_one_block)).withColumns(
+    short = sized.where(F.isnull("count")).drop("count").repartition("conversation")
+    pieces = _with_faults(short.withColumns({BLOCK: F.lit(0).cast("long"), "seen_before": F.lit(False)})).withColumns(
         {"pattern": F.concat("pattern", F.lit(END)), "entry": F.lit(NOBODY), "exit_prices": _nothing_follows()}
     )
     if not long.isEmpty():
@@ -92,7 +92,10 @@ def summarize_repairs(edits: DataFrame) -> DataFrame:
 
 
 def _with_faults(blocked: DataFrame) -> DataFrame:
-    """Add each message's ``place`` from 0, its ``fault``, the ``previous`` initial and the block's ``pattern``."""
+    """Add each message's ``place`` from 0, its ``fault``, the ``previous`` initial and the block's ``pattern``.
+
+    The rows should be partitioned by block already, so that the windows do not each shuffle the texts.
+    """
     in_order = Window.partitionBy(*_PIECE).orderBy(*_MESSAGE[1:], "copy")
     among_equals = Window.partitionBy(*_PIECE, "role", "text").orderBy("turn")
     ending = F.right(F.rtrim(whole_text(), F.lit(WHITE_SPACE)), F.lit(1))
@@ -120,7 +123,7 @@ def _with_faults(blocked: DataFrame) -> DataFrame:
 def _in_many_blocks(rows: DataFrame, costs: EditCosts, block_size: int) -> DataFrame:
     """The messages of long conversations with their faults, and their block's ``entry`` and ``exit_prices``."""
     with Workspace(rows.sparkSession, "conversation-blocks") as work:
-        marked = work.spool(_with_faults(_cut(rows, block_size, work)))
+        marked = work.spool(_with_faults(_cut(rows, block_size, work).repartition(*_PIECE)))
         blocks = work.spool(marked.groupBy(*_PIECE, "pattern").agg(F.max_by("initial", "place").alias("closer")))
         successors = blocks.select("conversation", (F.col(BLOCK) - 1).alias(BLOCK), F.lit("").alias("ending"))
         patterns = blocks.join(successors, _PIECE, "left").select(
