@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from fishladder.functions.numbers import floor_to, is_finite, is_true, whole_div
@@ -27,9 +27,10 @@ from fishladder.scratch import spool
 COMPONENTS_PER_BLOCK = 1 << 21
 # Rows are dealt into further blocks for idle cores, but not into smaller ones than this.
 MIN_ROWS_PER_BLOCK = 1024
+# Beyond so many pairs of blocks, a task takes several, one after the other.
+MAX_TASKS = 50_000
 
 _ANY_SCORE = [-(2**63), 2**63 - 1]
-_CELL = ["anchor_block", "row_block"]
 _FOUND = "key struct<high: long, low: long>, window long, vec_id long, score long"
 
 
@@ -147,14 +148,23 @@ def _search(index: EmbeddingIndex, anchors: DataFrame, n_anchors: int, top: int,
     n_anchor_blocks = math.ceil(n_anchors / per_block) or 1
     cores = anchors.sparkSession.sparkContext.defaultParallelism
     for_idle_cores = min(math.ceil(2 * cores / n_anchor_blocks), index.n_rows // MIN_ROWS_PER_BLOCK)
-    sides = {"anchor_block": n_anchor_blocks, "row_block": max(math.ceil(index.n_rows / per_block), for_idle_cores, 1)}
+    n_row_blocks = max(math.ceil(index.n_rows / per_block), for_idle_cores, 1)
 
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        """Each row in one block of its own side, for every block of the other. Bytes say little of a cell's work."""
-        every_other = F.explode(F.sequence(F.lit(0), F.lit(sides[other] - 1)))
-        cell = {own: F.pmod("key.high", F.lit(sides[own])).cast("int"), other: every_other}
-        return rows.withColumns(cell).repartition(min(math.prod(sides.values()), 4 * cores), *_CELL)
+    def own(n_blocks: int) -> Column:
+        return F.pmod("key.high", F.lit(n_blocks)).cast("int")
 
-    cells = dealt(anchors, *_CELL).groupBy(*_CELL).cogroup(dealt(index.rows, *_CELL[::-1]).groupBy(*_CELL))
+    def every(n_blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+
+    def dealt(rows: DataFrame, **cell: Column) -> GroupedData:
+        """Cells go to the tasks in turn. A hash would give some tasks several and leave others idle."""
+        n_tasks = min(n_anchor_blocks * n_row_blocks, MAX_TASKS)
+        task = (F.col("anchor_block").cast("long") * n_row_blocks + F.col("row_block")) % n_tasks
+        placed = rows.withColumns(cell).withColumn("task", task.cast("int"))
+        return placed.repartitionById(n_tasks, "task").groupBy("task", *cell)
+
+    cells = dealt(anchors, anchor_block=own(n_anchor_blocks), row_block=every(n_row_blocks)).cogroup(
+        dealt(index.rows, anchor_block=every(n_anchor_blocks), row_block=own(n_row_blocks))
+    )
     rank = F.row_number().over(Window.partitionBy("key", "window").orderBy(F.desc("score"), "vec_id"))
     return cells.applyInArrow(search_cell, _FOUND).withColumn("rank", rank).where(F.col("rank") <= top)
