@@ -12,6 +12,8 @@ others, so a task holds a few numbers for each piece of one reader: no reads, an
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +30,8 @@ from fishladder.scratch import Workspace
 MAX_STEP = 2
 
 _NONE = -1
+# The length of an augmenting path, its last start, and its last end unless that start opens a new fish.
+_Path = tuple[float, int, int]
 _READ = ("seq", "antenna", "ts", "source_file")
 _PIECE = ("first_seq", "tag", "reader", "piece_start", "piece_stop", "n_reads", "fish", "n_fish", "total_cost")
 
@@ -92,22 +96,29 @@ class _Links:
     """The links among one reader's pieces, worked out when they are asked for."""
 
     def __init__(self, pieces: pa.Table, max_step: int) -> None:
-        self._starts, self._stops, self._entries, self._exits = (
+        self._starts, self._stops, self._entries, self.exits = (
             pieces[name].cast(pa.int64()).to_numpy()
             for name in ("piece_start", "piece_stop", "first_antenna", "last_antenna")
         )
-        self._near = {entry: np.flatnonzero(abs(self._exits - entry) <= max_step) for entry in set(self._entries)}
+        self._max_step = max_step
+        self._near = {entry: np.flatnonzero(abs(self.exits - entry) <= max_step) for entry in set(self._entries)}
         self.dearest = max_step + math.log1p((self._starts[-1] - self._starts[0]) / SECOND_US)
 
-    def into(self, piece: int) -> np.ndarray:
-        """The earlier pieces that this one may follow."""
+    def exits_near(self, piece: int) -> range:
+        """The antennas from which a fish can go on to a piece."""
+        return range(self._entries[piece] - self._max_step, self._entries[piece] + self._max_step + 1)
+
+    def into(self, piece: int, budget: float) -> np.ndarray:
+        """The earlier pieces that this one may follow, but for those whose time alone costs more than ``budget``."""
+        longest_us = math.ceil(math.expm1(min(budget, self.dearest)) * SECOND_US * (1 + 1e-9)) + 1
+        first = self._stops.searchsorted(max(int(self._starts[piece]) - longest_us, int(self._stops[0])))
         near = self._near[self._entries[piece]]
-        return near[: near.searchsorted(piece)]
+        return near[slice(*near.searchsorted([first, piece]))]
 
     def cost(self, before: np.ndarray | int, piece: int) -> np.ndarray:
         """What it costs to let a piece follow each of some others."""
         seconds = (self._starts[piece] - self._stops[before]) / SECOND_US
-        return abs(self._exits[before] - self._entries[piece]) + np.log1p(seconds)
+        return abs(self.exits[before] - self._entries[piece]) + np.log1p(seconds)
 
 
 class _Matching:
@@ -115,40 +126,55 @@ class _Matching:
 
     Starts are added one by one. The new one takes an end, whose earlier follower takes another, and so on,
     until an end was free or a start opens a new fish, which costs more than all links together. Prices on
-    starts and ends keep the costs in Dijkstra's search from being negative.
+    starts and ends keep the costs in Dijkstra's search from being negative. The search looks back in time only as
+    far as a link could still beat the nearest free end, so where fish keep returning it stays short.
     """
 
     def __init__(self, links: _Links, n_pieces: int) -> None:
         self.before, self._after = [_NONE] * n_pieces, [_NONE] * n_pieces
         self._links, self._new_fish = links, n_pieces * links.dearest + 1
         self._start_prices, self._end_prices = np.zeros((2, n_pieces))
-        self._takers = np.zeros(n_pieces, np.int64)
+        self._distances, self._takers = np.full(n_pieces, np.inf), np.zeros(n_pieces, np.int64)
+        self._passed_for = np.zeros(n_pieces, np.int64)
+        self._free_ends: defaultdict[int, list[int]] = defaultdict(list)
         for piece in range(1, n_pieces):
+            self._free_ends[links.exits[piece - 1]].append(piece - 1)
             passed: dict[int, float] = {}
             length, start, end = self._shortest_path(piece, passed)
             self._reprice(piece, length, passed)
             self._shift(start, end, piece)
 
-    def _shortest_path(self, piece: int, passed: dict[int, float]) -> tuple[float, int, int]:
-        """Its length, last start, and last end if it has one. ``passed`` gets the distance of each nearer end."""
-        distances, is_open = np.full(piece, np.inf), np.ones(piece, bool)
-        start, reached, opening = piece, 0.0, (math.inf, piece, _NONE)
+    def _direct_paths(self, piece: int) -> Iterator[_Path]:
+        """To a new fish, and to the latest free end at each antenna nearby."""
+        yield self._new_fish, piece, _NONE
+        for ends in map(self._free_ends.get, self._links.exits_near(piece)):
+            while ends and self._after[ends[-1]] != _NONE:
+                ends.pop()
+            if ends:
+                yield self._links.cost(ends[-1], piece), piece, ends[-1]
+
+    def _shortest_path(self, piece: int, passed: dict[int, float]) -> _Path:
+        """``passed`` gets the distance of each end that is nearer than the path is long."""
+        distances, best = self._distances, min(self._direct_paths(piece))
+        start, reached, first = piece, 0.0, piece - 1
         while True:
             so_far = reached - self._start_prices[start]
-            opening = min(opening, (so_far + self._new_fish, start, _NONE))
-            ends = self._links.into(start)
-            ends = ends[is_open[ends]]
+            best = min(best, (so_far + self._new_fish, start, _NONE))
+            ends = self._links.into(start, budget=best[0] - so_far)
+            ends = ends[self._passed_for[ends] != piece]
             offers = so_far + self._links.cost(ends, start) - self._end_prices[ends]
             better = offers < distances[ends]
             distances[ends[better]], self._takers[ends[better]] = offers[better], start
 
-            end = int(distances.argmin())
+            first = min([first, *ends[:1].tolist()])
+            end = first + int(distances[first:piece].argmin())
             reached = distances[end]
-            if opening[0] <= reached:
-                return opening
-            if self._after[end] == _NONE:
-                return reached, int(self._takers[end]), end
-            passed[end], distances[end], is_open[end] = reached, np.inf, False
+            if reached < best[0] and self._after[end] == _NONE:
+                best = reached, int(self._takers[end]), end
+            if reached >= best[0]:
+                distances[first:piece] = np.inf
+                return best
+            passed[end], distances[end], self._passed_for[end] = reached, np.inf, piece
             start = self._after[end]
 
     def _reprice(self, piece: int, length: float, passed: dict[int, float]) -> None:

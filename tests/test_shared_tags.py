@@ -9,8 +9,11 @@ from datetime import timedelta
 from functools import cache
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from fishladder.analysis import shared_tags
 from fishladder.cli import main
 from fishladder.plans.diagnostics import split_shared_tag
 from tests.support import at, loaded, plain_rows, rows_of, swim, write_study
@@ -71,6 +74,34 @@ def test_fish_are_the_fewest_and_cheapest(spark, tmp_path):
     assert not found and plain_rows(tmp_path / "fish", "seq", "reader", "fish") == sorted(labels)
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_no_exchange_of_links_improves_a_long_reader(seed):
+    """A matching is optimal if the moves that remain hold no cycle of negative cost, by Floyd and Warshall."""
+    draw, n_pieces = np.random.default_rng(seed), 200
+    times = np.cumsum(draw.lognormal(15, 3, 2 * n_pieces).astype(np.int64) * draw.integers(0, 2, 2 * n_pieces))
+    starts, stops, (entries, exits) = times[::2], times[1::2], draw.integers(1, 6 + 2 * seed, (2, n_pieces))
+    pieces = {"piece_start": starts, "piece_stop": stops, "first_antenna": entries, "last_antenna": exits}
+    fish = shared_tags._with_fish(pa.table(pieces), max_step=2)["fish"].to_numpy()
+
+    is_used = np.zeros((n_pieces, n_pieces), bool)
+    for chain in (np.flatnonzero(fish == number) for number in set(fish)):
+        is_used[chain[:-1], chain[1:]] = True
+    steps = abs(exits[:, None] - entries)
+    costs = np.where(np.triu(steps <= 2, 1), steps + np.log1p(abs(starts - stops[:, None]) / 1e6) - 1e4, np.inf)
+    assert np.isfinite(costs[is_used]).all()
+
+    ends, beginnings, hub = slice(0, n_pieces), slice(n_pieces, -1), -1
+    moves = np.full((2 * n_pieces + 1, 2 * n_pieces + 1), np.inf)
+    moves[ends, beginnings] = np.where(is_used, np.inf, costs)
+    moves[beginnings, ends] = np.where(is_used, -costs, np.inf).T
+    moves[ends, hub], moves[hub, ends] = np.where([is_used.any(axis=1), ~is_used.any(axis=1)], 0, np.inf)
+    moves[hub, beginnings], moves[beginnings, hub] = np.where([is_used.any(axis=0), ~is_used.any(axis=0)], 0, np.inf)
+    moves += 1e-9
+    for via in range(len(moves)):
+        moves = np.minimum(moves, moves[:, via, None] + moves[via])
+    assert moves.diagonal().min() >= 0
+
+
 def test_a_near_link_is_given_up_to_save_a_fish(spark, tmp_path):
     study_dir = write_study(tmp_path, detections=loaded(swim(7, "09:00@1 09:10@5 09:11@3 09:20@7")))
     assert rows_of(split_shared_tag(spark, study_dir), "first_seq", "fish") == [(1, 1), (2, 2), (3, 1), (4, 2)]
