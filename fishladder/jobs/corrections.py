@@ -81,8 +81,8 @@ class CorrectableExport:
         self._slots.replace(bucketed.hint("rebalance", "tag_bucket"), str(n_buckets))
 
         slots = self._slots.read().drop("tag_bucket")
-        ends = slots.select("tag", F.explode(F.array("first_ts", "last_ts")).alias("ts"))
-        days = ends.groupBy("tag", F.col("ts").cast("date").alias("day")).agg(F.min("ts"), F.max("ts"))
+        on_days = slots.withColumn("day", F.explode(F.array("first_ts", "last_ts").cast("array<date>")))
+        days = on_days.groupBy("tag", "day").agg(F.min("first_ts"), F.max("last_ts"))
         by_day = days.toDF("tag", "day", "first_ts", "last_ts").sortWithinPartitions("day")
         run_together(study.spark, partial(self._fish_days.replace, by_day), partial(self._store_sheets, study, 0))
         self.export.replace(self._rows(study.with_slots(slots)).hint("rebalance", "tag_bucket"), "0")

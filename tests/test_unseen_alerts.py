@@ -16,6 +16,14 @@ from tests.support import at, follow, in_order, loaded, period, plain_rows, rows
 BAFFLES = (at("09:00"), at("12:00"))
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """Every partition has a state store that is saved with each batch, and two are enough."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 @pytest.fixture(scope="module")
 def study_dir(tmp_path_factory):
     periods = [period(11, "100", "09:00", "12:00", configuration=500), period(13, "150", "12:00", "16:00")]
