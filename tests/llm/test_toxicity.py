@@ -9,9 +9,10 @@ import zlib
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from fishladder.llm import deobfuscation, queries
+from fishladder.llm import deobfuscation, queries, toxicity
 from fishladder.llm.deobfuscation import deobfuscate, readings, viterbi
 from fishladder.llm.documents import read_table
 from fishladder.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -89,6 +90,20 @@ def test_one_disguised_insult_is_caught_in_a_text_of_any_length(spark, model):
     assert_keeps_clashes(scored)
 
 
+def test_no_weights_on_a_fine_grid_are_likelier_than_the_fitted_ones():
+    toxic = [[0]] * 9 + [[0, 1]] * 4 + [[1]] * 3 + [[]] * 2
+    clean = [[0]] * 2 + [[1]] * 6 + [[]] * 40
+    weights, leak = toxicity._fit_noisy_or(pa.array(toxic), np.array([2, 6]), len(clean))
+
+    def likelihood(first, second, base):
+        """With the prior: one more toxic example, and a price on each weight and twice that on the leak."""
+        rates = [[base + first * (0 in held) + second * (1 in held) for held in kind] for kind in ([*toxic, []], clean)]
+        return sum(np.log(-np.expm1(-rate)) for rate in rates[0]) - sum(rates[1]) - first - second - 2 * base
+
+    grid = np.meshgrid(np.linspace(0, 3, 90), np.linspace(0, 1, 60), np.linspace(0.005, 0.3, 60))
+    assert likelihood(*weights, leak) >= likelihood(*grid).max() - 1e-3
+
+
 def test_without_examples_nothing_is_toxic(spark):
     unlearned = fit_toxicity_model(documents(spark, []), labels(spark, []))
     assert rows_of(score_toxicity(documents(spark, [(1, "1d10t")]), unlearned), "predicted") == [(0,)]
