@@ -8,14 +8,13 @@ bounds their inner product. A row is scored, in integers, only if its bounds ove
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fishladder.llm.batches import enumerate_runs
-
 # Cosines are widened by this. Single-precision angles are off by under 1e-6, and the arc cosine of an
 # almost parallel vector by under 2e-5 even with a million components.
 COSINE_SLACK = 1e-4
@@ -25,6 +24,8 @@ CLUSTERING_STEPS = 8
 # The rows with the highest bounds are scored first. Each further lot is larger by a factor.
 FIRST_LOT, LOT_GROWTH = 64, 8
 
+_TOO_LONG = "a vector is too long for exact scores in 64 bits; normalise it or lower the scale"
+
 
 class Probe(NamedTuple):
     """A vector that is searched for, with what the index stores of it."""
@@ -40,8 +41,9 @@ class IndexBlock:
     def __init__(self, rows: pa.Table, width: int) -> None:
         self.ids = rows["vec_id"].to_numpy()
         self.labels = rows["label"].to_numpy()
-        self.vectors = as_matrix(rows["vector"].combine_chunks(), width)
         self.norms = rows["norm"].to_numpy()
+        # No part of an inner product exceeds the product of the norms, so short vectors are scored in 32 bits.
+        self.vectors = as_matrix(rows["vector"], width, np.int32 if self.norms.max() < 2**15 else np.int64)
         self.angles = pc.list_flatten(rows["angles"]).to_numpy().reshape(len(rows), -1).T.copy()
 
     def probe(self, row: int) -> Probe:
@@ -60,7 +62,7 @@ class IndexBlock:
 
     def scores(self, probe: Probe, rows: np.ndarray) -> np.ndarray:
         """The exact inner products."""
-        return self.vectors.take(rows, axis=0) @ probe.vector
+        return np.einsum("ij,j->i", self.vectors.take(rows, axis=0), probe.vector)
 
     def best_in_windows(self, probe: Probe, rows: np.ndarray, windows: np.ndarray, top: int) -> list[tuple]:
         """For each pair of a least and a greatest score, the ``top`` rows within it: by score, then smaller id.
@@ -92,10 +94,33 @@ class IndexBlock:
             lot_size *= LOT_GROWTH
 
 
-def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """Lists of integers as the rows of a matrix; shorter ones are filled up with zeros."""
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[enumerate_runs(pc.list_value_length(vectors).to_numpy())] = pc.list_flatten(vectors).to_numpy()
+def rounded(embeddings: pa.Array, scale: int) -> pa.Array:
+    """Each list of numbers times ``scale``, rounded down and packed; null if a number is null or not finite."""
+    components = pc.list_flatten(embeddings).cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(pc.list_value_length(embeddings).to_numpy()).tolist()
+    vectors = (components[start:stop] for start, stop in pairwise([0, *ends]))
+    return pa.array([pack(np.floor(scale * one)) if np.isfinite(one).all() else None for one in vectors], pa.binary())
+
+
+def pack(vector: np.ndarray) -> bytes:
+    """Whole numbers as bytes, which Spark moves in one piece: the size of a component, then all in that size."""
+    largest = np.abs(vector).max(initial=0)
+    if largest >= MAX_NORM:
+        raise ValueError(_TOO_LONG)
+    size = 1 if largest < 2**7 else 2 if largest < 2**15 else 4
+    return bytes([size]) + vector.astype(f"<i{size}").tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The inverse of :func:`pack`."""
+    return np.frombuffer(packed[1:], f"<i{packed[0]}")
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type = np.int64) -> np.ndarray:
+    """Packed vectors as the rows of a matrix; shorter ones are filled up with zeros."""
+    matrix = np.zeros((len(vectors), width), dtype)
+    for row, vector in zip(matrix, map(unpack, vectors.to_pylist()), strict=True):
+        row[: len(vector)] = vector
     return matrix
 
 
@@ -111,8 +136,8 @@ def choose_references(sample: np.ndarray, n_references: int) -> np.ndarray:
     while len(references) < min(n_references, len(directions)):
         references = np.vstack([references, directions[(directions @ references.T).max(axis=1).argmin()]])
     for _ in range(CLUSTERING_STEPS):
-        sums = np.zeros_like(references)
-        np.add.at(sums, (directions @ references.T).argmax(axis=1), directions)
+        nearest = (directions @ references.T).argmax(axis=1)
+        sums = np.stack([directions[nearest == number].sum(axis=0) for number in range(len(references))])
         references = np.where(sums.any(axis=1, keepdims=True), _unit(sums), references)
     return references
 
@@ -121,7 +146,7 @@ def norms_and_angles(vectors: np.ndarray, references: np.ndarray) -> tuple[np.nd
     """What the index stores of each vector. The zero vector is at a right angle to every reference."""
     norms = np.linalg.norm(vectors, axis=1)
     if (norms >= MAX_NORM).any():
-        raise ValueError("a vector is too long for exact scores in 64 bits; normalise it or lower the scale")
+        raise ValueError(_TOO_LONG)
     return norms, np.arccos(np.clip(_unit(vectors) @ references.T, -1, 1)).astype(np.float32)
 
 

@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from fishladder.functions.numbers import floor_to, is_finite, is_true, whole_div
-from fishladder.llm.angular_index import IndexBlock, as_matrix, choose_references, norms_and_angles
+from fishladder.functions.numbers import floor_to, whole_div
+from fishladder.llm.angular_index import IndexBlock, as_matrix, choose_references, norms_and_angles, rounded
 from fishladder.llm.batches import structs
 from fishladder.llm.documents import digest
-from fishladder.scratch import spool
+from fishladder.scratch import Workspace, spool
 
-# A block holds about so many components in all, which take 16 MB.
+# A block holds about so many components in all, which take 8 or 16 MB.
 COMPONENTS_PER_BLOCK = 1 << 21
 # Rows are dealt into further blocks for idle cores, but not into smaller ones than this.
 MIN_ROWS_PER_BLOCK = 1024
@@ -56,23 +56,32 @@ def build_index(
         n_references: More directions make the bounds tighter and dearer.
         sample_size: The directions are fitted on so many rows. They change the speed and never a result.
     """
-    is_sound = F.forall("embedding", lambda component: is_true(is_finite(component)))
-    vector = F.transform("embedding", lambda component: F.floor(scale * component.cast("double")))
-    usable = embeddings.where(F.isnotnull("vec_id") & F.isnotnull("label") & is_sound).select(
-        F.col("vec_id").cast("long"), "label", vector.alias("vector")
+
+    @F.arrow_udf("binary")
+    def packed(some: pa.Array) -> pa.Array:
+        return rounded(some, scale)
+
+    complete = embeddings.where(F.isnotnull("vec_id") & F.isnotnull("label") & F.isnotnull("embedding"))
+    vectors = complete.select(
+        F.col("vec_id").cast("long"), "label", packed("embedding").alias("vector"), F.size("embedding").alias("width")
     )
-    width = max(usable.agg(F.max(F.size("vector"))).first()[0] or 0, 1)
-    sample = usable.orderBy(F.xxhash64("vec_id", "vector")).limit(sample_size).toArrow()["vector"]
-    references = choose_references(as_matrix(sample.combine_chunks(), width), n_references)
+    with Workspace(embeddings.sparkSession, "embeddings") as work:
+        usable = work.spool(vectors).where(F.isnotnull("vector"))
+        width = max(usable.agg(F.max("width")).first()[0] or 0, 1)
+        sample = usable.orderBy(F.xxhash64("vec_id", "vector")).limit(sample_size).toArrow()["vector"]
+        references = choose_references(as_matrix(sample, width), n_references)
+        rows = spool(_measured(usable.drop("width").distinct(), references), "embedding-index")
+    return EmbeddingIndex(rows, rows.count(), width)
 
+
+def _measured(rows: DataFrame, references: np.ndarray) -> DataFrame:
     @F.arrow_udf("norm double, angles array<float>")
     def measure(vectors: pa.Array) -> pa.Array:
-        norms, angles = norms_and_angles(as_matrix(vectors, width), references)
+        norms, angles = norms_and_angles(as_matrix(vectors, references.shape[1]), references)
         return structs(norm=norms, angles=pa.array(list(angles), pa.list_(pa.float32())))
 
-    measured = usable.distinct().withColumns({"key": digest(F.struct("*")), "measures": measure("vector")})
-    rows = spool(measured.select("key", *usable.columns, "measures.*"), "embedding-index")
-    return EmbeddingIndex(rows, rows.count(), width)
+    measured = rows.withColumns({"key": digest(F.struct("*")), "measures": measure("vector")})
+    return measured.select("key", *rows.columns, "measures.*")
 
 
 def mine_hard_negatives(

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fishladder.llm import hard_negatives
-from fishladder.llm.angular_index import IndexBlock, choose_references, norms_and_angles
+from fishladder.llm.angular_index import IndexBlock, choose_references, norms_and_angles, pack, unpack
 from fishladder.llm.hard_negatives import build_index, mine_hard_negatives
 from fishladder.scratch import small_table
 from tests.llm.corpus import with_clashes
@@ -41,8 +41,8 @@ def by_scoring_everything(rows: list[tuple], every: int) -> list[tuple]:
 
 def block_of(vectors: np.ndarray, n_references: int = 8) -> IndexBlock:
     norms, angles = norms_and_angles(vectors, choose_references(vectors, n_references))
-    ids = np.arange(len(vectors))
-    columns = {"vec_id": ids, "label": ids, "vector": list(vectors), "norm": norms, "angles": list(angles)}
+    ids, packed = np.arange(len(vectors)), list(map(pack, vectors))
+    columns = {"vec_id": ids, "label": ids, "vector": packed, "norm": norms, "angles": list(angles)}
     return IndexBlock(pa.table(columns), vectors.shape[1])
 
 
@@ -74,6 +74,18 @@ def test_bounds_hold_for_parallel_opposite_zero_and_huge_vectors(directions, len
         assert np.all((low <= block.scores(probe, rows)) & (block.scores(probe, rows) <= high))
 
 
+@pytest.mark.parametrize("largest", [0, 127, 128, 2**15 - 1, 2**15, 2**31 - 1])
+def test_packed_vectors_come_back_whole(largest):
+    for vector in ([], [largest], [-largest, 0, 1], [largest, -largest]):
+        assert unpack(pack(np.array(vector))).tolist() == vector
+
+
+@pytest.mark.parametrize("lengths", [(2**15 - 1, 2**15 - 1), (2**15 - 1, 2**30), (2**30, 3), (46_341, 46_341)])
+def test_scores_are_exact_between_blocks_of_short_and_long_vectors(lengths):
+    probes, block = (block_of(np.array([[length, 0], [-length, 0]])) for length in lengths)
+    assert block.scores(probes.probe(0), np.arange(2)).tolist() == [math.prod(lengths), -math.prod(lengths)]
+
+
 def test_few_rows_of_clustered_vectors_are_scored(monkeypatch):
     draw = np.random.default_rng(1)
     centres = draw.normal(0, 30, (8, 64))
@@ -96,3 +108,5 @@ def test_tables_without_a_triplet(spark, rows):
 def test_scores_that_could_overflow_are_refused():
     with pytest.raises(ValueError, match="too long"):
         block_of(np.array([[2**31, 0]]))
+    with pytest.raises(ValueError, match="too long"):
+        pack(np.array([-1e300]))
