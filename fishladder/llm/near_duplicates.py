@@ -8,7 +8,9 @@ classes are exact without listing the pairs of a bucket:
 2. Each member of a bucket is checked against the bucket's *pivot*, the one with most company over
    all its buckets. That joins a pile of near copies with one comparison per member.
 3. Members that followed one pivot form a *clan*. Those outside a bucket's main clan are checked
-   against the members of other clans.
+   against the members of other clans. Where a bucket has many such outsiders, each is instead checked
+   against the texts that share one of its rarest shingles, if these are far fewer
+   (:mod:`fishladder.llm.prefix_filter`).
 
 Shingles that no other candidate has cannot overlap with anything, which bounds the similarity from
 above. Comparisons that this bound rules out are skipped, and so are members that it rules out for a
@@ -29,15 +31,20 @@ from pyspark.sql import functions as F
 from fishladder.llm.bag_minhash import band_keys, signatures, weighted_jaccard
 from fishladder.llm.batches import lists, structs, text_function
 from fishladder.llm.documents import KEY, digest, key_columns, only, whole_text, without
+from fishladder.llm.prefix_filter import search_by_prefix
 from fishladder.llm.sieve import sift
 from fishladder.llm.words import SHINGLE_WORDS, shingle_bags
 from fishladder.operators.blocks import so_far
 from fishladder.operators.graph import connected_components
-from fishladder.operators.skew import SALT, broadcast_if_few, lookup, with_salt
+from fishladder.operators.skew import SALT, broadcast_if_few, lookup, salted_join, with_salt
 from fishladder.scratch import Workspace, spool
 
 # A bucket's members meet its outsiders in parts of about this size, each under its own join key.
 MEMBERS_PER_PART = 256
+# A bucket with more outsiders than this is a *throng*, whose outsiders may be searched for by their rare shingles.
+FEW_OUTSIDERS = 256
+# Texts that meet on a shingle are shuffled as a pair, which costs about so many meetings in a bucket.
+SHINGLE_MEETING_COST = 16
 PARITY_BITS_PER_SHINGLE = 2
 
 
@@ -152,15 +159,20 @@ def _texts_of(candidates: DataFrame, docs: DataFrame, likeness: Likeness) -> Dat
     return distinct.withColumn("parities", text_function(parities, "array<long>")("text"))
 
 
-def _standings(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each text's ``company``, and its ``private`` weight: how many of its shingles none of the others has."""
+def _shingles(likeness: Likeness) -> Column:
+    """A row for each distinct ``shingle`` of ``text``, with ``n``: how often it occurs there."""
 
     def shingles(some: pa.Array) -> pa.Array:
         bags = shingle_bags(some, likeness.shingle_words)
         return lists(bags.owners, structs(shingle=bags.elements.view(np.int64), n=bags.weights), len(some))
 
+    return F.inline_outer(text_function(shingles, "array<struct<shingle long, n long>>")("text"))
+
+
+def _standings(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each text's ``company``, and its ``private`` weight: how many of its shingles none of the others has."""
     return (
-        texts.select("node", F.inline_outer(text_function(shingles, "array<struct<shingle long, n long>>")("text")))
+        texts.select("node", _shingles(likeness))
         .groupBy("shingle")
         .agg(F.count("*").alias("n_texts"), F.min("node").alias("node"), F.min("n").alias("n"))
         .where(F.col("n_texts") == 1)
@@ -224,26 +236,61 @@ def _undecided(members: DataFrame, clans: DataFrame, likeness: Likeness) -> Data
 
 
 def _pairs_with_outsiders(members: DataFrame, texts: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
-    """The pairs that could still join two clans. Members of one clan never meet each other."""
-    divided = members.groupBy("bucket").agg(
-        F.min_by("clan", "profile").alias("main_clan"),
-        F.ceil(F.count("*") / MEMBERS_PER_PART).alias("n_parts"),
-        (F.min("clan") < F.max("clan")).alias("is_divided"),
+    """The pairs that could still join two clans. A bucket's main clan is the one with most members in it."""
+    clans = members.groupBy("bucket", "clan").count()
+    buckets = clans.groupBy("bucket").agg(
+        F.max(F.struct("count", "clan")).clan.alias("main_clan"),
+        F.sum("count").alias("n_members"),
+        (F.sum("count") - F.max("count")).alias("n_outsiders"),
     )
-    members = lookup(members, work.spool(divided.where("is_divided")), ["bucket"], ["profile.node"])
-    members = members.join(texts.select("node", "parities"), F.col("profile.node") == F.col("node"))
-    own, other = F.col("profile"), F.col("other")
+    divided = work.spool(buckets.where("n_outsiders > 0"))
+    members = lookup(members, divided, ["bucket"], ["profile.node"]).withColumn("node", F.col("profile.node"))
+    is_throng = F.col("n_outsiders") > FEW_OUTSIDERS
+    if divided.where(is_throng).isEmpty():
+        return _pairs_in_buckets(members, texts, likeness)
+
+    thronged = work.spool(members.where(is_throng))
+    served, pairs = _pairs_by_rare_shingles(thronged, texts, likeness, work)
+    unserved = members.where(~is_throng).unionByName(thronged.join(broadcast_if_few(served), "node", "left_anti"))
+    return pairs.union(_pairs_in_buckets(unserved, texts, likeness))
+
+
+def _pairs_by_rare_shingles(
+    members: DataFrame, texts: DataFrame, likeness: Likeness, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The outsiders that are cheaper to search for by shingles than by buckets, and all their possible links."""
+    meetings = F.sum(F.when(F.col("clan") != F.col("main_clan"), F.col("n_members")))
+    nodes = members.groupBy("node", "profile", "clan").agg((meetings / SHINGLE_MEETING_COST).alias("budget"))
+    nodes = work.spool(nodes.join(texts.select("node", "text", "parities"), "node"))
+    shingles = work.spool(nodes.select("node", "profile.weight", _shingles(likeness)))
+    seekers = nodes.select("node", "budget").where(F.isnotnull("budget"))
+    served, pairs = search_by_prefix(shingles, seekers, likeness.threshold, work)
+
+    ones = nodes.select("node", "profile", "clan", "parities")
+    others = ones.toDF("partner", "other", "other_clan", "other_parities")
+    described = salted_join(salted_join(pairs, ones, ["node"], ["partner"]), others, ["partner"], ["node"])
+    return served, _within_bounds(described.where(F.col("clan") != F.col("other_clan")), likeness)
+
+
+def _pairs_in_buckets(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Let the outsiders of each bucket meet its members. Those of the main clan never meet each other."""
+    members = members.join(texts.select("node", "parities"), "node")
+    n_parts = F.ceil(F.col("n_members") / MEMBERS_PER_PART)
     in_main = F.col("clan") == F.col("main_clan")
     outsiders = members.where(~in_main).select(
         "bucket",
-        F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"),
-        own.alias("other"),
+        F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part"),
+        F.col("profile").alias("other"),
         *(F.col(name).alias(f"other_{name}") for name in ("clan", "parities")),
     )
+    met = members.withColumn("part", F.pmod(F.xxhash64("node"), n_parts)).join(outsiders, ["bucket", "part"])
+    return _within_bounds(met.where(in_main | (F.col("clan") < F.col("other_clan"))), likeness)
+
+
+def _within_bounds(pairs: DataFrame, likeness: Likeness) -> DataFrame:
+    own, other = F.col("profile"), F.col("other")
     return (
-        members.withColumn("part", F.pmod(F.xxhash64("node"), "n_parts"))
-        .join(outsiders, ["bucket", "part"])
-        .where((in_main | (F.col("clan") < F.col("other_clan"))) & _could_link(own, other, likeness))
+        pairs.where(_could_link(own, other, likeness))
         .where(_parities_allow_link(F.col("parities"), F.col("other_parities"), own.weight + other.weight, likeness))
         .select("node", "other")
     )
