@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fishladder.models.absorption import GOAL, LOCAL_STATES, LOST, goal_chances
 from fishladder.operators.tracks import direction_of
-from fishladder.scratch import collect_bounded, small_table
-
-# A hundred antennas, all that the log format allows, give at most 30,000 kinds of move.
-MAX_KINDS_OF_MOVE = 100_000
+from fishladder.scratch import Workspace, spool
 
 
 def count_moves(visits: DataFrame) -> DataFrame:
@@ -47,39 +42,23 @@ def count_moves(visits: DataFrame) -> DataFrame:
     )
 
 
-def passage_chances(visits: DataFrame, top_antenna: int, max_moves: int = MAX_KINDS_OF_MOVE) -> DataFrame:
+def passage_chances(visits: DataFrame, top_antenna: int, local_states: int = LOCAL_STATES) -> DataFrame:
     """For each antenna and direction of arrival, the chance of reaching the top before the run ends.
 
-    The chain is solved in one process. With more than ``max_moves`` kinds of move, that is refused.
+    There may be any number of antennas, garbled ones too. Spark reduces the chain to ``local_states``.
     """
-    moves = collect_bounded(count_moves(visits), max_moves, "kinds of move; raise max_moves if they are real")
-    n_visits: Counter[Row] = Counter()
-    for state, _, count in moves:
-        n_visits[state] += count
-    chances = _absorption_chances(moves, n_visits, {state for state in n_visits if state.antenna == top_antenna})
-    return small_table(
-        visits.sparkSession,
-        [(*state, count, chances.get(state, 0.0)) for state, count in sorted(n_visits.items())],
-        "antenna int, direction string, n_visits bigint, top_chance double",
-    )
-
-
-def _absorption_chances(moves: list[Row], n_visits: Counter[Row], goals: set[Row]) -> dict[Row, float]:
-    """Solve for the states that can reach a goal. Leaving out the rest keeps their zeros exact."""
-    sources = defaultdict(set)
-    for state, successor, _ in moves:
-        sources[successor].add(state)
-    hopeful, frontier = set(), goals
-    while frontier:
-        frontier = set().union(*(sources[state] for state in frontier)) - hopeful - goals
-        hopeful |= frontier
-
-    index = {state: place for place, state in enumerate(sorted(hopeful))}
-    system, into_goal = np.eye(len(index)), np.zeros(len(index))
-    for state, successor, count in moves:
-        if state in index and successor in goals:
-            into_goal[index[state]] += count / n_visits[state]
-        elif state in index and successor in index:
-            system[index[state], index[successor]] -= count / n_visits[state]
-    solution = np.linalg.solve(system, into_goal).clip(0, 1).tolist()
-    return dict(zip(index, solution, strict=True)) | dict.fromkeys(goals, 1.0)
+    state, successor = F.col("state"), F.col("successor")
+
+    def number(of: Column) -> Column:
+        kind = F.when(of.direction == "up", 1).when(of.direction == "down", 2).otherwise(0)
+        own = 3 * (of.antenna.cast("long") + 2**31) + kind
+        return F.when(of.isNull(), LOST).when(of.antenna == top_antenna, GOAL).otherwise(own)
+
+    with Workspace(visits.sparkSession, "chain") as work:
+        moves = work.spool(count_moves(visits))
+        numbered = moves.select(number(state), number(successor), "count").toDF("state", "successor", "weight")
+        chances = goal_chances(numbered.where(state != GOAL), work, local_states).toDF("number", "chance")
+        states = moves.groupBy("state").agg(F.sum("count").alias("n_visits")).withColumn("number", number(state))
+        top_chance = F.when(F.col("number") == GOAL, 1.0).otherwise(F.col("chance")).alias("top_chance")
+        found = spool(states.join(chances, "number", "left").select("state.*", "n_visits", top_chance), "chances")
+    return found.orderBy("antenna", "direction")

@@ -85,10 +85,10 @@ def attempt_shape_clusters(
     return clustering.attempts
 
 
-def passage_chances(spark: SparkSession, study_dir: str, *, max_moves: int = markov.MAX_KINDS_OF_MOVE) -> DataFrame:
+def passage_chances(spark: SparkSession, study_dir: str, *, local_states: int = markov.LOCAL_STATES) -> DataFrame:
     """The chance of going on to the top from each antenna, by the direction in which a fish came."""
     study = Study.open(spark, study_dir)
-    return markov.passage_chances(study.visits(), study.config.top_antenna, max_moves)
+    return markov.passage_chances(study.visits(), study.config.top_antenna, local_states)
 
 
 def likely_peaks(spark: SparkSession, study_dir: str, *, keep: float = hidden_walk.KEEP_HEADING) -> DataFrame:
