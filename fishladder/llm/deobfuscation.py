@@ -38,6 +38,8 @@ CLOSERS = "!|+(*"
 SUBSTITUTION_COST = 2.5
 SPACING_COST = 1.5
 REPETITION_COST = 2.0
+# Many plain words have a letter twice, so undoing just that takes more evidence than undoing a longer run.
+DOUBLING_COST = 6.0
 # The cost of reading a stand-in among letters as itself.
 LITERAL_COST = 6.0
 
@@ -109,13 +111,17 @@ def restored(docs: DataFrame, model: np.ndarray, then: Callable[[list[str]], pa.
 
 def readings(written: str) -> list[list[tuple[str, float]]]:
     """The lattice: for each written character, what it may mean and at what cost. "" means nothing."""
+    word_from = len(written) - len(written.lstrip("([\"'"))
     punctuation_from = len(written.rstrip(CLOSERS + ".,;:?)\"'"))
     lattice = []
     for place, char in enumerate(written):
-        meanings = {letter: SUBSTITUTION_COST for letter in STAND_INS.get(char, "")}
-        meanings[char] = LITERAL_COST if meanings and place < punctuation_from else 0.0
-        if place < punctuation_from and (meanings[char] or char.isalpha()) and written[place - 1 : place] == char:
-            meanings |= {char: 0.0, "": REPETITION_COST}
+        in_word = word_from <= place < punctuation_from
+        is_bracket = place < word_from and ")" in written[punctuation_from:]
+        meanings = {letter: SUBSTITUTION_COST for letter in STAND_INS.get(char, "") if not is_bracket}
+        meanings[char] = LITERAL_COST if meanings and in_word else 0.0
+        if in_word and (meanings[char] or char.isalpha()) and written[place - 1 : place] == char:
+            is_double = char.isalpha() and char * 3 not in written[max(place - 2, 0) : place + 2]
+            meanings |= {char: 0.0, "": DOUBLING_COST if is_double else REPETITION_COST}
         if place < punctuation_from and char in SPACERS:
             meanings[""] = SPACING_COST
         lattice.append(list(meanings.items()))

@@ -80,6 +80,22 @@ def test_disguises_are_undone_and_plain_text_is_left(spark, model):
     assert dict(rows_of(restored, "text", "restored_text")) == expected
 
 
+def test_a_bracket_that_is_closed_is_no_letter(spark):
+    characters = deobfuscation.fit_character_model(documents(spark, [(1, "hello chello idiot well known fool " * 20)]))
+    written = ["(hello)", "(1d10t)", '"(well known)"', "((fool))."]
+    expected = ["(hello)", "(idiot)", '"(well known)"', "((fool))."]
+    assert deobfuscation.restore(pa.array(written), characters) == expected
+    assert "c" in dict(readings("(reep")[0])
+
+
+def test_undoing_a_double_letter_costs_more_than_undoing_a_longer_run():
+    def costs_of_dropping(written):
+        return [cost for meanings in readings(written) for meaning, cost in meanings if not meaning]
+
+    assert costs_of_dropping("worthless") == costs_of_dropping("ooze") == [deobfuscation.DOUBLING_COST]
+    assert costs_of_dropping("looose") == costs_of_dropping("ooops") == [deobfuscation.REPETITION_COST] * 2
+
+
 def test_one_disguised_insult_is_caught_in_a_text_of_any_length(spark, model):
     rows = [(number, f"{prose(number, 30)} {disguise}") for number, disguise in enumerate(DISGUISES)]
     rows += [(100, prose("long", 120_000) + " l0s3r")]
