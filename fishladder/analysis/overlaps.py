@@ -28,6 +28,7 @@ CELL_TOLERANCES = 32
 
 _DOWNLOAD = ["origin", "source_file"]
 _CELL = ["tag", "antenna", "cell"]
+_READ = ["id", "tag", "antenna", "time_us"]
 _CONTENT = ["n_reads", "first_us", "last_us", "hash_0", "hash_1"]
 
 
@@ -38,19 +39,66 @@ def overlapping_downloads(rows: DataFrame, min_percent: int = 50, tolerance_us:
     where the same tag was read by the same antenna at most ``tolerance_us`` away, and then counts once.
     ``first_ts`` and ``last_ts`` span the first download's recurring reads.
     """
+    with Workspace(rows.sparkSession, "overlaps") as work:
+        downloads, _, pairs = _search(rows, min_percent, tolerance_us, work)
+        originals = downloads.where(F.col("id") == F.col("own_id"))
+        in_itself = originals.selectExpr("id", "id AS other", "n_reads AS n_shared", "first_us", "last_us")
+        return spool(_spread_to_copies(work.spool(pairs.unionByName(in_itself)), downloads), "overlaps")
+
+
+def mark_repeats(
+    rows: DataFrame, work: Workspace, min_percent: int = 50, tolerance_us: int = TOLERANCE_US
+) -> DataFrame:
+    """Add ``repeats_origin`` and ``repeats_file``: the download that has a row's read already, else null.
+
+    Downloads take precedence by their number of reads, the fuller first, and then by origin and name. A read is
+    a repeat if it recurs in a download that goes before its own and overlaps it as in
+    :func:`overlapping_downloads`; the foremost such download is named. Precedence has no cycles, so dropping all
+    repeats never drops the last of them. Incomplete rows are no repeats, nor are copies within one download,
+    which ``seq`` tells apart. Full copies are never paired with each other, however many there are.
+    """
+    downloads, cells, pairs = _search(rows, min_percent, tolerance_us, work)
+    precedence = F.struct((-F.col("n_reads")).alias("order"), *_DOWNLOAD)
+    leaders = work.spool(downloads.groupBy("id").agg(F.min(precedence).alias("leader")))
+    copy_of = F.when(F.col("leader") < precedence, F.col("leader")).alias("copy_of")
+    named = work.spool(lookup(downloads, leaders, ["id"], _DOWNLOAD).select(*_DOWNLOAD, "id", copy_of))
+
+    numbered = lookup(rows.withColumn("time_us", epoch_micros("ts")), named, _DOWNLOAD, ["seq"], "left")
+    marked = lookup(numbered, _holders(cells, pairs, leaders, tolerance_us, work), _READ, ["seq"], "left")
+    holder = F.when(is_complete(), F.coalesce("holder", "copy_of"))
+    return marked.select(*rows.columns, holder.origin.alias("repeats_origin"), holder.source_file.alias("repeats_file"))
+
+
+def _search(rows: DataFrame, min_percent: int, tolerance_us: int, work: Workspace) -> tuple[DataFrame, ...]:
+    """All downloads, the cells that their originals share, and the overlapping pairs of originals."""
     if not 0 < min_percent <= 100 or tolerance_us < 0:
         raise ValueError("min_percent must be above 0 and at most 100, and the tolerance not negative")
     needed = whole_div(F.col("n_reads") * min_percent + 99, 100)
     timed = rows.where(is_complete()).select(*_DOWNLOAD, "tag", "antenna", epoch_micros("ts").alias("time_us"))
+    reads = work.spool(timed.distinct())
+    downloads = _with_originals(reads, work)
+    originals = downloads.where(F.col("id") == F.col("own_id")).select(*_DOWNLOAD, "id", "n_reads")
+    cells = work.spool(_shared_cells(lookup(reads, originals, _DOWNLOAD, ["tag", "time_us"]), tolerance_us, work))
+    return downloads, cells, _contained(cells, needed, tolerance_us, work)
 
-    with Workspace(rows.sparkSession, "overlaps") as work:
-        reads = work.spool(timed.distinct())
-        downloads = _with_originals(reads, work)
-        originals = downloads.where(F.col("id") == F.col("own_id"))
-        numbered = lookup(reads, originals.select(*_DOWNLOAD, "id", "n_reads"), _DOWNLOAD, ["tag", "time_us"])
-        pairs = _contained(work.spool(_shared_cells(numbered, tolerance_us, work)), needed, tolerance_us, work)
-        in_itself = originals.selectExpr("id", "id AS other", "n_reads AS n_shared", "first_us", "last_us")
-        return spool(_spread_to_copies(work.spool(pairs.unionByName(in_itself)), downloads), "overlaps")
+
+def _holders(cells: DataFrame, pairs: DataFrame, leaders: DataFrame, tolerance_us: int, work: Workspace) -> DataFrame:
+    """The reads of originals that recur in a partner of higher precedence, with the foremost such ``holder``."""
+    ranked = lookup(work.spool(pairs.select("id", "other")), leaders, ["id"], ["other"])
+    ranked = lookup(ranked, leaders.toDF("other", "holder"), ["other"], ["id"])
+    superiors = work.spool(ranked.where(F.col("holder") < F.col("leader")).drop("leader"))
+    probes = lookup(cells.select("id", *_CELL, "own"), superiors, ["id"], _CELL)
+    found = probes.join(_as_others(cells), ["other", *_CELL]).withColumn("time_us", F.explode(_recurring(tolerance_us)))
+    return work.spool(found.groupBy(*_READ).agg(F.min("holder").alias("holder")))
+
+
+def _as_others(cells: DataFrame) -> DataFrame:
+    return cells.select(F.col("id").alias("other"), *_CELL, "near")
+
+
+def _recurring(tolerance_us: int) -> Column:
+    """Those of a download's ``own`` times in a cell that agree with one of the other download's."""
+    return F.filter("own", lambda own: F.exists("near", lambda near: F.abs(own - near) <= tolerance_us))
 
 
 def _with_originals(reads: DataFrame, work: Workspace) -> DataFrame:
@@ -108,12 +156,11 @@ def _contained(cells: DataFrame, needed: Column, tolerance_us: int, work: Worksp
         return parts.groupBy(*pair).agg(*sums).toDF(*parts.columns)
 
     def recurrences(met: DataFrame) -> DataFrame:
-        times = F.filter("own", lambda own: F.exists("near", lambda near: F.abs(own - near) <= tolerance_us))
-        return met.withColumn("times", times).selectExpr(
+        return met.withColumn("times", _recurring(tolerance_us)).selectExpr(
             *pair, "bigint(size(times)) AS n_shared", "array_min(times) AS first_us", "array_max(times) AS last_us"
         )
 
-    others = cells.select(F.col("id").alias("other"), *_CELL, "near")
+    others = _as_others(cells)
     sought = lookup(cells.drop("near").where(F.size("own") > 0), work.spool(_prefixes(cells, needed)), ["id"], _CELL)
     in_prefix = F.col("commonness") <= F.col("cut")
 

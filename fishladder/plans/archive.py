@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from fishladder.analysis import downloads, overlaps
 from fishladder.jobs.archive import Archive, compact_reads, with_change_kind
 from fishladder.jobs.ingest import Downloads
+from fishladder.operators.blocks import with_row_numbers
+from fishladder.operators.reads import LOAD, in_download_order
+from fishladder.schemas import TABLES
 from fishladder.scratch import Workspace, scratch_folder, spool
 from fishladder.sources.study_folder import StudyFolder
+from fishladder.sources.tables import write_result
 from fishladder.study import Study
 
+_REPEAT = ("origin", "source_file", "read_no", "tag", "antenna", "ts", "repeats_origin", "repeats_file")
 _COMPARED = (
     "tag",
     "presence",
@@ -35,12 +40,32 @@ def overlapping_downloads(
     spark: SparkSession, study_dir: str, *, min_percent: int = 50, tolerance_us: int = overlaps.TOLERANCE_US
 ) -> DataFrame:
     """Downloads, archived or raw, whose reads largely recur in another download and would count twice."""
-    study = Study.open(spark, study_dir)
-    archived = study.table("detections").withColumn("origin", F.lit("archive"))
     with Workspace(spark, "cleaning") as work:
-        raw = Downloads.parse(study.folder.log_lines(), study.config, work).reads().withColumn("origin", F.lit("log"))
-        both = archived.unionByName(raw, allowMissingColumns=True)
-        return overlaps.overlapping_downloads(both, min_percent, tolerance_us)
+        rows = _archived_and_raw(Study.open(spark, study_dir), work)
+        return overlaps.overlapping_downloads(rows, min_percent, tolerance_us)
+
+
+def reconcile_downloads(
+    spark: SparkSession,
+    study_dir: str,
+    *,
+    min_percent: int = 50,
+    tolerance_us: int = overlaps.TOLERANCE_US,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Unite archived and raw downloads so that their overlaps count once; return the rows left out, and why.
+
+    The rows that stay are stored with the columns of ``detections``, so a study can use them in its place. Their
+    ``seq`` counts from 1: archived rows first in their own order, then raw downloads by name and line.
+    """
+    with Workspace(spark, "reconcile") as work:
+        rows = _archived_and_raw(Study.open(spark, study_dir), work)
+        marked = work.spool(overlaps.mark_repeats(rows, work, min_percent, tolerance_us))
+        kept = with_row_numbers(marked.where(F.isnull("repeats_file")), [LOAD, "seq"], work.spool)
+        detections = kept.withColumn("seq", F.col("row_no") + 1).select(*TABLES["detections"])
+        write_result(detections, output_dir or scratch_folder(spark, "reconciled"))
+        repeats = marked.where(F.isnotnull("repeats_file")).withColumnRenamed("seq", "read_no")
+        return spool(repeats.select(*_REPEAT), "repeats")
 
 
 def backward_clock_steps(spark: SparkSession, study_dir: str) -> DataFrame:
@@ -76,6 +101,13 @@ def refresh_attempt_table(spark: SparkSession, study_dir: str, *, output_dir: st
     return compared.where("change_kind != 'deleted'")
 
 
+def _archived_and_raw(study: Study, work: Workspace) -> DataFrame:
+    """The rows of ``detections`` and the clean reads of the downloads, with their ``origin``."""
+    raw = in_download_order(Downloads.parse(study.folder.log_lines(), study.config, work).reads())
+    archived = study.table("detections").withColumn("origin", F.lit("archive"))
+    return archived.unionByName(raw.select(*TABLES["detections"], LOAD, F.lit("log").alias("origin")), True)
+
+
 def _open_archive(folder: StudyFolder, output_dir: str | None) -> Archive:
     archive = Archive(folder.spark, output_dir or scratch_folder(folder.spark, "archive"))
     if not archive.reads.exists():

@@ -11,8 +11,9 @@ import pytest
 
 from fishladder.analysis import overlaps
 from fishladder.operators import skew
-from fishladder.scratch import small_table
-from tests.support import assert_same_rows, at, rows_of
+from fishladder.plans.archive import reconcile_downloads
+from fishladder.scratch import Workspace, small_table
+from tests.support import assert_same_rows, at, download, loaded, plain_rows, rows_of, serial, swim, write_study
 
 ROW = "origin string, source_file string, tag long, antenna int, ts timestamp_ntz"
 MICROSECOND = timedelta(microseconds=1)
@@ -32,9 +33,8 @@ def by_all_pairs(rows: list[tuple], min_percent: int, tolerance_us: int) -> list
     return pairs
 
 
-@pytest.mark.parametrize(("min_percent", "tolerance_us", "max_broadcast"), [(50, 5, 10**5), (20, 0, 1), (100, 9, 500)])
-def test_pairs_match_comparing_all_of_them(spark, monkeypatch, min_percent, tolerance_us, max_broadcast):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast)
+def tangled_downloads() -> list[tuple]:
+    """Stretches of one season, some with slightly other times and some under several names."""
     draw = random.Random(5)
     season = [(draw.randint(1, 2), draw.randint(1, 2), at("09:00") + 4 * step * MICROSECOND) for step in range(300)]
     rows = [("log", "void", None, 1, at("09:00")), ("log", "hot only", *HOT_READ)]
@@ -44,13 +44,52 @@ def test_pairs_match_comparing_all_of_them(spark, monkeypatch, min_percent, tole
         reads = [*reads[: draw.choice([1, 2, 3, 10, 40])], HOT_READ, HOT_READ, (1, None, at("09:00"))]
         names = [("archive", f"file {number}"), ("log", f"file {number}"), ("log", f"copy {number}")]
         rows += [(*name, *read) for name in names[: draw.choice([1, 1, 1, 2, 3])] for read in reads]
+    return rows
 
+
+@pytest.mark.parametrize(("min_percent", "tolerance_us", "max_broadcast"), [(50, 5, 10**5), (20, 0, 1), (100, 9, 500)])
+def test_pairs_match_comparing_all_of_them(spark, monkeypatch, min_percent, tolerance_us, max_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast)
+    rows = tangled_downloads()
     expected = by_all_pairs(rows, min_percent, tolerance_us)
     found = overlaps.overlapping_downloads(small_table(spark, rows, ROW), min_percent, tolerance_us)
     assert_same_rows(rows_of(found), expected)
     assert len(expected) > 200
 
 
+def test_repeats_match_looking_for_each_read_in_every_partner(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 100)
+    rows, expected = tangled_downloads(), []
+    reads, partners = defaultdict(set), defaultdict(list)
+    for row in (row for row in rows if None not in row):
+        reads[row[:2]].add(row[2:])
+    for pair in by_all_pairs(rows, 50, 5):
+        partners[pair[:2]].append(pair[2:4])
+    for seq, row in enumerate(rows):
+        near = {(*row[2:4], row[4] + shift * MICROSECOND) for shift in range(-5, 6)}
+        holders = [row[:2], *(other for other in partners[row[:2]] if reads[other] & near)]
+        foremost = min(holders, key=lambda name: (-len(reads[name]), name))
+        expected.append((seq, None, None) if foremost == row[:2] else (seq, *foremost))
+
+    table = small_table(spark, [(*row, seq) for seq, row in enumerate(rows)], f"{ROW}, seq long")
+    with Workspace(spark, "repeats") as work:
+        assert rows_of(overlaps.mark_repeats(table, work), "seq", "repeats_origin", "repeats_file") == expected
+    assert 100 < sum(origin is None for _, origin, _ in expected) < len(rows) / 2
+
+
+def test_an_overlap_counts_once_and_each_download_keeps_what_only_it_has(spark, tmp_path):
+    early = swim(5, "08:00@1 09:00@1 09:00@1 10:30@2", source_file="early")
+    full = swim(5, "09:00@1 10:30@2 12:00@3 13:30@4", source_file="full")
+    lines = download("full", *(f'{antenna},"{tag:014}",{serial(ts)}' for tag, antenna, ts, _ in full))
+    broken = [(None, 1, at("09:00"), "early")]
+    study_dir = write_study(tmp_path, detections=loaded(early, broken), log_lines=lines)
+
+    repeats = reconcile_downloads(spark, study_dir, output_dir=f"{tmp_path}/out")
+    assert rows_of(repeats, "source_file", "read_no", "repeats_file") == [("early", no, "full") for no in (2, 3, 4)]
+    stored = plain_rows(tmp_path / "out", "seq", "tag", "antenna", "ts", "source_file")
+    assert stored == loaded(early[:1], broken, full)
+
+
 def test_a_read_in_every_download_pairs_none_of_them(spark, monkeypatch):
     def reads_of(number: int) -> list[tuple]:
         return [(1, 1, at("09:00") + timedelta(seconds=3 * number + step)) for step in range(6)] + [HOT_READ]
