@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 
 from fishladder.functions.clock import SECOND_US
 from fishladder.operators import tracks
+from fishladder.operators.blocks import with_row_numbers
 from fishladder.operators.skew import lookup
 from fishladder.scratch import Workspace
 
 # One fish is read at most so many antennas from where it was read last.
 MAX_STEP = 2
+# A fish is released within a week, so one transponder is read on at most so many days.
+MAX_DAYS = 7
 
 _NONE = -1
 # The length of an augmenting path, its last start, and its last end unless that start opens a new fish.
@@ -54,6 +57,12 @@ def busiest_tag(reads: DataFrame) -> int | None:
     return top.tag if top else None
 
 
+def outstaying_tags(reads: DataFrame, max_days: int = MAX_DAYS) -> DataFrame:
+    """The tags that were read on more different days than one fish spends in the tank."""
+    days = reads.select("tag", F.col("ts").cast("date")).distinct()
+    return days.groupBy("tag").count().where(F.col("count") > max_days).select("tag")
+
+
 def split_into_fish(reads: DataFrame, gap_s: float, work: Workspace, max_step: int = MAX_STEP) -> SplitTag:
     """Split each tag of ``reads``. A link costs its step in antennas plus ln(1 + the seconds that it bridges)."""
     opens = tracks.opens_run(gap_s) | (F.abs(F.col("antenna").cast("long") - F.col("previous_antenna")) > max_step)
@@ -78,6 +87,28 @@ def split_into_fish(reads: DataFrame, gap_s: float, work: Workspace, max_step: i
     return SplitTag(chained.select(*_PIECE), labelled.select("tag", *_READ, "reader", "fish"))
 
 
+def give_own_tags(reads: DataFrame, shared: DataFrame, gap_s: float, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Split the ``shared`` tags and give each single fish a number, so that any later step tells them apart.
+
+    The new numbers are negative and below every tag that was read. They count down by shared tag, reader and
+    fish, so the same reads always get the same numbers, but further reads may shift them.
+
+    Returns:
+        All reads, those of other tags unchanged; and each new ``tag`` with its ``shared_tag``, ``reader`` and ``fish``.
+    """
+    marks = work.spool(shared.select("tag").distinct().withColumn("is_shared", F.lit(True)))
+    marked = lookup(reads.select("tag", *_READ), marks, ["tag"], ["seq"], "left")
+    split = split_into_fish(marked.where("is_shared").drop("is_shared"), gap_s, work)
+
+    fish = ["tag", "reader", "fish"]
+    first_number = min(reads.agg(F.min("tag")).first()[0] or 0, 0) - 1
+    counted = with_row_numbers(split.pieces.select(*fish).distinct(), fish, work.spool)
+    numbers = work.spool(counted.select(*fish, (first_number - F.col("row_no")).alias("own_tag")))
+    retagged = lookup(split.reads, numbers, fish, ["seq"]).select(F.col("own_tag").alias("tag"), *_READ)
+    others = marked.where(F.isnull("is_shared")).drop("is_shared")
+    return others.unionByName(retagged), numbers.toDF("shared_tag", "reader", "fish", "tag")
+
+
 def _with_fish(pieces: pa.Table, max_step: int) -> pa.Table:
     links = _Links(pieces, max_step)
     fish, n_fish, costs = [], 0, []

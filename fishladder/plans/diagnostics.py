@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from fishladder.analysis import antennas, exceptions, gaps, participation, shared_tags, silences, tags
 from fishladder.config import FULL_CALENDAR, MAX_ASCENT, MODES
 from fishladder.models.change_points import propose_edges
+from fishladder.operators.skew import broadcast_if_few
+from fishladder.schemas import TABLES
 from fishladder.scratch import Workspace, scratch_folder, spool
 from fishladder.sources.tables import write_result
 from fishladder.study import Study
@@ -64,6 +66,23 @@ def split_shared_tag(
         return spool(split.pieces, "pieces")
 
 
+def separate_shared_tags(
+    spark: SparkSession, study_dir: str, *, max_days: int = shared_tags.MAX_DAYS, output_dir: str | None = None
+) -> DataFrame:
+    """Give each single fish behind a shared tag a number of its own; return the runs of all fish.
+
+    A tag counts as shared if it was read on more than ``max_days`` days. The reads of all fish are stored with the
+    columns of ``detections``, so a study can use them in its place. Runs of the new numbers have their
+    ``shared_tag``, ``reader`` and ``fish``, which are null for the others.
+    """
+    study = Study.open(spark, study_dir)
+    with Workspace(spark, "shared-tags") as work:
+        shared = shared_tags.outstaying_tags(study.reads(), max_days)
+        reads, numbers = shared_tags.give_own_tags(study.reads(), shared, study.config.gap_s, work)
+        stored = write_result(reads.select(*TABLES["detections"]), output_dir or scratch_folder(spark, "separated"))
+        return spool(study.with_rows(stored).runs().join(broadcast_if_few(numbers), "tag", "left"), "separated-runs")
+
+
 def approx_dominant_tags(spark: SparkSession, study_dir: str) -> DataFrame:
     """Tags that hold about a hundredth of the archive or more, and whether they are excluded."""
     study = Study.open(spark, study_dir)

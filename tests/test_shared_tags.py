@@ -15,8 +15,19 @@ import pytest
 
 from fishladder.analysis import shared_tags
 from fishladder.cli import main
-from fishladder.plans.diagnostics import split_shared_tag
-from tests.support import at, loaded, plain_rows, rows_of, swim, write_study
+from fishladder.plans.diagnostics import separate_shared_tags, split_shared_tag
+from tests.support import (
+    DAY,
+    assert_same_rows,
+    at,
+    loaded,
+    plain_rows,
+    rows_of,
+    sample_study,
+    sql_records,
+    swim,
+    write_study,
+)
 
 
 def cut(reads: list[tuple]) -> list[list[tuple]]:
@@ -120,3 +131,44 @@ def test_the_caller_or_the_count_chooses_the_tag(spark, tmp_path, empty_study):
     main(["query", "split_shared_tag", study_dir, f"{tmp_path}/out", "--set", "tag=5"])
     assert plain_rows(tmp_path / "out/result", "tag", "n_fish") == [(5, 1)] * 2
     assert split_shared_tag(spark, empty_study).isEmpty()
+
+
+def test_shared_tags_come_apart_into_the_runs_of_the_fish_that_carried_them(spark, tmp_path):
+    """Each track is listed under the number that its fish should get."""
+    next_day = DAY + timedelta(days=1)
+    tracks = {
+        -4: swim(7, "09:00:00@1 09:00:10@2 09:00:20@3 09:30:00@2"),
+        -5: swim(7, "09:00:05@10 09:00:15@11 09:00:25@12"),
+        -6: swim(7, "09:00:00@1 09:00:30@2", next_day, "R2_A.txt"),
+        -7: swim(8, "10:00:00@4"),
+        -8: swim(8, "10:00:01@9 10:00:01@9", next_day),
+        9: swim(9, "09:00:00@1 09:00:05@12"),
+        -3: swim(-3, "09:00:00@1"),
+    }
+    truth = loaded(*([(own, *read[1:]) for read in reads] for own, reads in tracks.items()))
+    study_dir = write_study(tmp_path, detections=loaded(*tracks.values()))
+    runs = separate_shared_tags(spark, study_dir, max_days=1, output_dir=f"{tmp_path}/out")
+
+    assert plain_rows(tmp_path / "out", "seq", "tag", "antenna", "ts", "source_file") == truth
+    expected = sql_records(write_study(tmp_path / "truth", detections=truth), "plain_attempts")
+    assert_same_rows(rows_of(runs, *expected[0]), [run.values() for run in expected])
+    origins = {tag: rest for tag, *rest in rows_of(runs, "tag", "shared_tag", "reader", "fish")}
+    assert (origins[-5], origins[-6], origins[9]) == ([7, "R1", 2], [7, "R2", 1], [None] * 3)
+
+
+def test_separating_the_sample_study_loses_no_read_and_changes_only_the_factory_tag(spark):
+    study_dir, n_reads = sample_study("sf0.01"), Counter()
+    before = sql_records(study_dir, "plain_attempts")
+    for run in before:
+        n_reads[run["tag"]] += run["n_reads"]
+    ((factory_tag, n_shared),) = n_reads.most_common(1)
+
+    runs = separate_shared_tags(spark, study_dir)
+    untouched = [run.values() for run in before if run["tag"] != factory_tag]
+    assert_same_rows(rows_of(runs.where("shared_tag IS NULL"), *before[0]), untouched)
+    own_tags, sizes = zip(*rows_of(runs.where("shared_tag IS NOT NULL"), "tag", "n_reads"), strict=True)
+    assert sum(sizes) == n_shared and len(set(own_tags)) > 3
+
+
+def test_separating_an_empty_study_gives_no_runs(spark, empty_study):
+    assert separate_shared_tags(spark, empty_study).isEmpty()
