@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fishladder.functions.clock import epoch_micros, from_epoch_micros
-from fishladder.functions.numbers import floor_to, whole_div
+from fishladder.functions.numbers import floor_to, is_true, whole_div
 from fishladder.operators.blocks import so_far
-from fishladder.operators.reads import is_complete
+from fishladder.operators.reads import is_complete, mark_listed
 from fishladder.operators.skew import lookup, salted_join
 from fishladder.scratch import Workspace, spool
 
@@ -61,10 +61,14 @@ def mark_repeats(
     precedence = F.struct((-F.col("n_reads")).alias("order"), *_DOWNLOAD)
     leaders = work.spool(downloads.groupBy("id").agg(F.min(precedence).alias("leader")))
     copy_of = F.when(F.col("leader") < precedence, F.col("leader")).alias("copy_of")
-    named = work.spool(lookup(downloads, leaders, ["id"], _DOWNLOAD).select(*_DOWNLOAD, "id", copy_of))
-
-    numbered = lookup(rows.withColumn("time_us", epoch_micros("ts")), named, _DOWNLOAD, ["seq"], "left")
-    marked = lookup(numbered, _holders(cells, pairs, leaders, tolerance_us, work), _READ, ["seq"], "left")
+    named = lookup(downloads, leaders, ["id"], _DOWNLOAD).select(*_DOWNLOAD, "id", copy_of)
+    holders = _holders(cells, pairs, leaders, tolerance_us, work)
+    losing = work.spool(mark_listed(named, holders.select("id"), "is_held").where("is_held OR copy_of IS NOT NULL"))
+
+    # Most downloads lose no read, and their rows go past the join on single reads.
+    numbered = lookup(rows.withColumn("time_us", epoch_micros("ts")), losing, _DOWNLOAD, ["seq"], "left")
+    held = lookup(numbered.where("is_held"), holders, _READ, ["seq"], "left")
+    marked = held.unionByName(numbered.where(~is_true("is_held")), allowMissingColumns=True)
     holder = F.when(is_complete(), F.coalesce("holder", "copy_of"))
     return marked.select(*rows.columns, holder.origin.alias("repeats_origin"), holder.source_file.alias("repeats_file"))
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from fishladder.functions import log_format
 from fishladder.functions.clock import add_micros, micros_between, to_micros
+from fishladder.functions.numbers import is_true
 from fishladder.operators.blocks import BLOCK, ROWS_PER_BLOCK, row_block, with_neighbours, with_running_totals
+from fishladder.operators.skew import broadcast_if_few
 
 READ_COLUMNS = ("source_file", "line_no", "tag", "antenna", "ts", "repair")
 
@@ -143,16 +145,17 @@ def with_repairs(parsed: DataFrame, step_ms: float) -> DataFrame:
 def clean_reads(parsed: DataFrame, manifest: DataFrame, step_ms: float) -> DataFrame:
     """The reads of usable downloads, with repaired times. Repeated reads stay.
 
-    Only the reads of downloads that may need a repair are put in order.
+    Only the reads of downloads that may need a repair are put in order. A usable download that needs none keeps
+    all its reads, so only the others are looked up in the ``manifest``, which must describe all of ``parsed``.
     """
-
-    def kept_reads(downloads: DataFrame) -> DataFrame:
-        return with_drop_reason(parsed.where(_is_read()), downloads).where(F.col("reason").isNull())
-
+    reads = parsed.where(_is_read() & F.isnotnull("source_file") & F.isnotnull("line_no"))
     in_order = F.col("landmarks.in_order")
-    repaired = with_repairs(kept_reads(manifest.where(~in_order)), step_ms)
+    flawed = manifest.where(~is_true(in_order & (F.col("status") == "usable"))).select("source_file")
+    sound = reads.join(broadcast_if_few(flawed), "source_file", "left_anti")
+    unordered = with_drop_reason(reads, broadcast_if_few(manifest.where(~in_order)))
+    repaired = with_repairs(unordered.where(F.col("reason").isNull()), step_ms)
     return (
-        repaired.unionByName(kept_reads(manifest.where(in_order)), allowMissingColumns=True)
+        repaired.unionByName(sound, allowMissingColumns=True)
         .withColumns({"ts": F.coalesce("new_ts", "ts"), "repair": F.coalesce("repair", F.lit("none"))})
         .select(*READ_COLUMNS)
     )

@@ -58,7 +58,7 @@ def reconcile_downloads(
     The rows that stay are stored with the columns of ``detections``, so a study can use them in its place. Their
     ``seq`` counts from 1: archived rows first in their own order, then raw downloads by name and line.
     """
-    with Workspace(spark, "reconcile") as work:
+    with Workspace(spark, "reconcile", compact=True) as work:
         rows = _archived_and_raw(Study.open(spark, study_dir), work)
         marked = work.spool(overlaps.mark_repeats(rows, work, min_percent, tolerance_us))
         kept = with_row_numbers(marked.where(F.isnull("repeats_file")), [LOAD, "seq"], work.spool)

@@ -16,6 +16,9 @@ from pyspark.sql.types import DataType
 
 from fishladder.sources.files import SharedPath
 
+# Version 2 of Parquet stores integers and times as differences.
+_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -54,10 +57,12 @@ class Workspace:
     """A new scratch folder for the steps of one computation, which is removed when its block ends.
 
     Whatever leaves the ``with`` block must be stored elsewhere, for example by :func:`spool`.
+    A ``compact`` workspace suits reads, whose numbers and times rise in small steps.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
+    def __init__(self, spark: SparkSession, purpose: str, *, compact: bool = False) -> None:
         self._spark = spark
+        self._options = _COMPACT if compact else {}
         self._folder = scratch_folder(spark, purpose)
 
     def __enter__(self) -> Workspace:
@@ -69,11 +74,11 @@ class Workspace:
 
     def spool(self, rows: DataFrame) -> DataFrame:
         """Like :func:`spool`, until the block ends."""
-        return _store(self._spark, rows, f"{self._folder}/{uuid.uuid4().hex}")
+        return _store(self._spark, rows, f"{self._folder}/{uuid.uuid4().hex}", **self._options)
 
 
-def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _store(spark: SparkSession, rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

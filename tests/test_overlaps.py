@@ -107,3 +107,30 @@ def test_a_read_in_every_download_pairs_none_of_them(spark, monkeypatch):
 def test_impossible_shares_are_refused(spark):
     with pytest.raises(ValueError, match="min_percent"):
         overlaps.overlapping_downloads(small_table(spark, [], ROW), min_percent=0)
+
+
+def one_overlap_among_many(spark):
+    """A thousand reads that no other download has, and a short download that lies within a longer one."""
+    rows = [("log", f"{no % 10}", 1, 1, at("09:00") + timedelta(seconds=no)) for no in range(1000)]
+    rows += [("log", name, 2, no, at("10:00")) for name, size in (("short", 2), ("long", 5)) for no in range(size)]
+    return small_table(spark, [(*row, seq) for seq, row in enumerate(rows)], f"{ROW}, seq long")
+
+
+def sizes_of_lookups(monkeypatch, watched: list[str]) -> list[int]:
+    sizes = []
+
+    def counting(rows, table, keys, *others):
+        if keys == watched:
+            sizes.append(rows.count())
+        return skew.lookup(rows, table, keys, *others)
+
+    monkeypatch.setattr(overlaps, "lookup", counting)
+    return sizes
+
+
+def test_only_downloads_that_lose_a_read_are_joined_read_by_read(spark, monkeypatch):
+    sizes = sizes_of_lookups(monkeypatch, overlaps._READ)
+    with Workspace(spark, "repeats") as work:
+        repeats = overlaps.mark_repeats(one_overlap_among_many(spark), work).where("repeats_file IS NOT NULL")
+        assert rows_of(repeats, "seq", "repeats_file") == [(1000, "long"), (1001, "long")]
+    assert sizes == [2]

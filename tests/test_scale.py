@@ -75,6 +75,12 @@ def test_only_downloads_that_may_need_a_repair_are_put_in_order(spark, awkward_s
     assert "Window" in to_repair and not re.search("Window|hashpartitioning", in_order)
 
 
+def test_reads_are_not_shuffled_to_meet_the_manifest(no_guessing, awkward_study, capsys):
+    study = Study.open(no_guessing, awkward_study)
+    plan = plan_of(Downloads.parse(study.folder.log_lines(), study.config).reads(), capsys)
+    assert set(re.findall(r"\w+Join", plan)) == {"BroadcastHashJoin"}
+
+
 def test_copies_of_one_read_get_their_labels_in_many_tasks(no_guessing, awkward_study):
     no_guessing.conf.set("spark.sql.adaptive.enabled", "false")
     study = Study.open(no_guessing, awkward_study).with_rows(flood(no_guessing, 8000, "0"))
