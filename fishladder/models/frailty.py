@@ -25,7 +25,7 @@ from fishladder.models.cox import LAST_STRATUM, model_rows
 from fishladder.models.design import Scaling, term_columns
 from fishladder.models.newton import Fit, NotConverged, invert_information
 from fishladder.models.risk_sets import Batches, build_timeline, sweep_with_hazards
-from fishladder.operators.skew import lookup
+from fishladder.operators.skew import broadcast_if_few
 from fishladder.scratch import checkpoint, small_table
 
 SCHEMA = "component string, term string, level bigint, estimate double, std_error double"
@@ -97,7 +97,8 @@ def _solve(rows: DataFrame, now: _Parameters, fit_variances: bool) -> tuple[Data
             return fish, now, fit
         if settled or n_steps == STEPS_PER_BASELINE:
             effects = checkpoint(_fish_effects(fish, now))
-            fish = _pack_fish(lookup(rows, effects, ["tag"], ["trial", "stop_us"]), now)
+            # The length of the study bounds the waits of a tag, so this join needs no salt.
+            fish = _pack_fish(rows.join(broadcast_if_few(effects.select("tag", "estimate")), "tag"), now)
             shared = now.shared.copy()
             shared[now.n_fixed - LAST_STRATUM : now.n_fixed] = 0
             now, n_steps = replace(now, shared=shared), 0
@@ -107,24 +108,26 @@ def _solve(rows: DataFrame, now: _Parameters, fit_variances: bool) -> tuple[Data
 def _pack_fish(rows: DataFrame, parameters: _Parameters) -> DataFrame:
     """One row per fish, with its ``events`` and ``exposure`` to the baseline in a cell per trial and stratum.
 
-    ``rows`` has the ``estimate`` of its fish's effect. That and the trial's enter the risks as one more term.
+    ``rows`` has the ``estimate`` of its fish's effect. With the trial's and the fixed terms it makes one log risk.
+    The baseline needs nothing else, so the sweeps see that as their only term and carry the real ones along.
     """
     n_terms = parameters.n_fixed - LAST_STRATUM
-    *columns, offset = term_columns(n_terms + 1)
+    columns, (log_risk, *carried) = term_columns(n_terms), term_columns(n_terms + 1)
     by_trial = zip(parameters.trials.tolist(), parameters.shared[parameters.n_fixed :].tolist(), strict=True)
     luck = F.broadcast(small_table(rows.sparkSession, list(by_trial), "trial bigint, luck double"))
-    with_offset = rows.join(luck, "trial").withColumn(offset, F.col("estimate") + F.col("luck"))
-    timeline = build_timeline(with_offset, [*columns, offset])
-    with_hazards = sweep_with_hazards(timeline, np.append(parameters.shared[:n_terms], 1.0))
+    fixed = sum(F.col(name) * beta for name, beta in zip(columns, parameters.shared[:n_terms].tolist(), strict=True))
+    terms = dict(zip(carried, map(F.col, columns), strict=True)) | {log_risk: fixed + F.col("estimate") + F.col("luck")}
+    timeline = build_timeline(rows.join(luck, "trial").withColumns(terms), [log_risk, *carried])
+    with_hazards = sweep_with_hazards(timeline, np.ones(1))
 
     def exposures(batches: Batches) -> Batches:
         for piece, hazards in with_hazards(batches):
             yield piece.rows.append_column("exposure", pa.array(piece.rows["joins"].to_numpy() * hazards[:, 0]))
 
-    cell = F.struct("trial", "stratum", "events", "exposure", F.array(*columns).alias("terms"))
+    cell = F.struct("trial", "stratum", "events", "exposure", F.array(*carried).alias("terms"))
     return checkpoint(
         timeline.mapInArrow(exposures, f"{timeline.schema.toDDL()}, exposure double")
-        .groupBy("tag", "trial", "stratum", *columns)
+        .groupBy("tag", "trial", "stratum", *carried)
         .agg(F.sum("n_events").alias("events"), F.greatest(F.sum("exposure"), F.lit(0.0)).alias("exposure"))
         .groupBy("tag")
         .agg(F.collect_list(cell).alias("cells"))
@@ -204,9 +207,11 @@ def _entries(batch: pa.RecordBatch, parameters: _Parameters) -> Iterator[tuple[S
     # What is left of each cell's fixed terms once its fish's effect has taken its share.
     unabsorbed = weighted - school.expected[:, None] * (by_fish / school.precision[:, None])[school.owner]
     yield fixed[:, None] * size + fixed, school.fixed.T @ unabsorbed
-    yield school.trial[:, None] * size + fixed, unabsorbed
-    yield school.trial[:, None] + fixed * size, unabsorbed
-    yield school.trial * (size + 1), school.expected
+    met = np.flatnonzero(np.bincount(school.trial))
+    by_trial = np.column_stack([np.bincount(school.trial, column)[met] for column in unabsorbed.T])
+    yield met[:, None] * size + fixed, by_trial
+    yield met[:, None] + fixed * size, by_trial
+    yield met * (size + 1), np.bincount(school.trial, school.expected)[met]
 
     swims, places = np.unique(school.owner * size + school.trial, return_inverse=True)
     (fish, trial), expected = np.divmod(swims, size), np.bincount(places, school.expected)
@@ -217,7 +222,7 @@ def _entries(batch: pa.RecordBatch, parameters: _Parameters) -> Iterator[tuple[S
 
     surplus = school.events - school.expected
     yield size**2 + fixed, surplus @ school.fixed
-    yield size**2 + school.trial, surplus
+    yield size**2 + met, np.bincount(school.trial, surplus)[met]
     freedom = (1 - 1 / (school.precision * parameters.fish_variance)).sum()
     yield size * (size + 1) + np.arange(2), [school.effect @ school.effect, freedom]
 

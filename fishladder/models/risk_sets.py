@@ -82,7 +82,7 @@ def sweep(timeline: DataFrame, beta: np.ndarray) -> Callable[[Batches], Iterator
     def moments(batches: Batches) -> Iterator[tuple[Segment, np.ndarray]]:
         return ((segment, (terms.T * risks) @ terms) for segment, _, terms, risks in _cut(beta, batches))
 
-    openings, _ = _running_totals(timeline, moments)
+    openings, _ = _running_totals(timeline, len(beta), moments)
 
     def pieces(batches: Batches) -> Iterator[Piece]:
         running = dict(openings)
@@ -105,7 +105,7 @@ def sweep_with_hazards(
     """Like :func:`sweep`, with the sum of :meth:`Piece.hazards` from time zero up to each change."""
     pieces = sweep(timeline, beta)
     openings, totals = _running_totals(
-        timeline, lambda batches: ((piece.segment, piece.hazards().sum(axis=0)) for piece in pieces(batches))
+        timeline, len(beta), lambda batches: ((piece.segment, piece.hazards().sum(axis=0)) for piece in pieces(batches))
     )
 
     def with_hazards(batches: Batches) -> Iterator[tuple[Piece, np.ndarray]]:
@@ -131,7 +131,7 @@ def _cut(beta: np.ndarray, batches: Batches) -> Iterator[tuple[Segment, pa.Recor
 
 
 def _running_totals(
-    timeline: DataFrame, summands: Callable[[Batches], Iterator[tuple[Segment, np.ndarray]]]
+    timeline: DataFrame, n_terms: int, summands: Callable[[Batches], Iterator[tuple[Segment, np.ndarray]]]
 ) -> tuple[dict[Segment, np.ndarray], dict[int, np.ndarray]]:
     """The sum of the ``summands`` of its stratum before each segment, and that of each whole stratum."""
 
@@ -143,7 +143,8 @@ def _running_totals(
             yield pa.record_batch({"stratum": np.int32([stratum]), "part": np.int32([part]), "total": [total]})
 
     openings, totals = {}, {}
-    segments = timeline.mapInArrow(add_up, "stratum int, part int, total array<double>")
+    needed = timeline.select("stratum", "part", "joins", "n_events", *term_columns(n_terms))
+    segments = needed.mapInArrow(add_up, "stratum int, part int, total array<double>")
     for stratum, part, total in sorted(segments.collect()):
         openings[stratum, part] = totals.get(stratum, np.zeros(len(total)))
         totals[stratum] = openings[stratum, part] + total

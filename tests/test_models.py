@@ -9,6 +9,7 @@ from itertools import pairwise
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -324,3 +325,14 @@ def test_an_empty_study_gives_no_estimates(spark, empty_study):
     unstated = {name: query for name, query in named_queries().items() if not (sql.FOLDER / f"{name}.sql").exists()}
     for name, outcome in check_together({name: partial(values, query) for name, query in unstated.items()}).items():
         assert outcome.result() <= {None, 0}, name
+
+
+def test_a_further_fish_adds_only_its_pairs_of_trials_to_the_entries_of_the_mixed_model():
+    parameters = frailty._Parameters(np.arange(2), np.zeros(1 + cox.LAST_STRATUM + 2), 0.5, 0.05)
+    cells = [{"trial": no % 2, "stratum": 1 + no // 2, "events": 1, "exposure": 0.5, "terms": [1.0]} for no in range(4)]
+
+    def n_entries(n_fish: int) -> int:
+        entries = frailty._entries(pa.record_batch({"cells": [cells] * n_fish}), parameters)
+        return sum(np.size(values) for _, values in entries)
+
+    assert n_entries(101) - n_entries(1) == 100 * 2 * 2
