@@ -6,7 +6,8 @@ the rarer reads, its *prefix*, are joined to all downloads. The common rest is l
 that the prefix leaves. A read that stands in every download thus pairs none of them.
 
 Full copies are set aside first, and get the partners of their original at the end. Times that almost agree
-are brought together in short *cells*; a read near the edge of its cell also visits the next.
+are brought together in short *cells*; a read near the edge of its cell also visits the next. Reads are
+shuffled twice, in stretches of time that compress well. Only those that are not alone in a cell enter any join.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fishladder.functions.clock import epoch_micros, from_epoch_micros
+from fishladder.functions.clock import MINUTE_US, epoch_micros, from_epoch_micros
 from fishladder.functions.numbers import floor_to, is_true, whole_div
 from fishladder.operators.blocks import so_far
 from fishladder.operators.reads import is_complete, mark_listed
-from fishladder.operators.skew import lookup, salted_join
+from fishladder.operators.skew import lookup, salted_join, task_count, tasks_for
 from fishladder.scratch import Workspace, spool
 
 # Logs write times in steps of 8.64 microseconds, so they differ from the archive's by up to half of that.
@@ -39,7 +40,7 @@ def overlapping_downloads(rows: DataFrame, min_percent: int = 50, tolerance_us:
     where the same tag was read by the same antenna at most ``tolerance_us`` away, and then counts once.
     ``first_ts`` and ``last_ts`` span the first download's recurring reads.
     """
-    with Workspace(rows.sparkSession, "overlaps") as work:
+    with Workspace(rows.sparkSession, "overlaps", compact=True) as work:
         downloads, _, pairs = _search(rows, min_percent, tolerance_us, work)
         originals = downloads.where(F.col("id") == F.col("own_id"))
         in_itself = originals.selectExpr("id", "id AS other", "n_reads AS n_shared", "first_us", "last_us")
@@ -79,10 +80,13 @@ def _search(rows: DataFrame, min_percent: int, tolerance_us: int, work: Workspac
         raise ValueError("min_percent must be above 0 and at most 100, and the tolerance not negative")
     needed = whole_div(F.col("n_reads") * min_percent + 99, 100)
     timed = rows.where(is_complete()).select(*_DOWNLOAD, "tag", "antenna", epoch_micros("ts").alias("time_us"))
-    reads = work.spool(timed.distinct())
+    # A download stays in a few tasks, so its totals are merged before they are shuffled.
+    by_hour = timed.withColumn("hour", whole_div("time_us", 60 * MINUTE_US))
+    reads = work.spool(by_hour.repartition(task_count(rows.sparkSession), *_DOWNLOAD, "hour").distinct().drop("hour"))
     downloads = _with_originals(reads, work)
     originals = downloads.where(F.col("id") == F.col("own_id")).select(*_DOWNLOAD, "id", "n_reads")
-    cells = work.spool(_shared_cells(lookup(reads, originals, _DOWNLOAD, ["tag", "time_us"]), tolerance_us, work))
+    visits = lookup(work.spool(_visits_in_company(reads, tolerance_us)), originals, _DOWNLOAD, ["tag", "time_us"])
+    cells = work.spool(_shared_cells(visits.drop(*_DOWNLOAD), tolerance_us, work))
     return downloads, cells, _contained(cells, needed, tolerance_us, work)
 
 
@@ -114,14 +118,41 @@ def _with_originals(reads: DataFrame, work: Workspace) -> DataFrame:
     return work.spool(salted_join(downloads, ids, _CONTENT, ["own_id"]))
 
 
-def _shared_cells(reads: DataFrame, tolerance_us: int, work: Workspace) -> DataFrame:
+def _cell_width(tolerance_us: int) -> int:
+    return CELL_TOLERANCES * max(tolerance_us, 1)
+
+
+def _visits_in_company(reads: DataFrame, tolerance_us: int) -> DataFrame:
+    """Distinct reads once for each ``cell`` that they visit, unless no other read does.
+
+    A cell is too short to hold more than a few reads of any download.
+    """
+    time, width = F.col("time_us"), _cell_width(tolerance_us)
+    home = floor_to(time, width)
+    first, last = (floor_to(time + shift, width) - home for shift in (-tolerance_us, tolerance_us))
+    cell = home + F.col("step")
+    in_order = Window.partitionBy("tag", "minute").orderBy("antenna", "cell")
+    before, after = (
+        (near("cell").over(in_order) == F.col("cell")) & (near("antenna").over(in_order) == F.col("antenna"))
+        for near in (F.lag, F.lead)
+    )
+    return (
+        reads.withColumn("step", F.explode(F.sequence(first, last, F.lit(width))))
+        .withColumn("minute", whole_div(cell, MINUTE_US))
+        .repartition(tasks_for(reads), "tag", "minute")
+        .withColumn("cell", cell)
+        .withColumn("has_company", before | after)
+        .where("has_company")
+        .select(*reads.columns, "cell")
+    )
+
+
+def _shared_cells(visits: DataFrame, tolerance_us: int, work: Workspace) -> DataFrame:
     """Per download and cell that it shares with another: its ``own`` times there, and all that are ``near``.
 
     ``commonness`` is the logarithm of the number of reads in the cell.
     """
-    time, width = F.col("time_us"), CELL_TOLERANCES * max(tolerance_us, 1)
-    reached = F.sequence(floor_to(time - tolerance_us, width), floor_to(time + tolerance_us, width), F.lit(width))
-    visits = reads.select("id", "n_reads", "tag", "antenna", time, F.explode(reached).alias("cell"))
+    time, width = F.col("time_us"), _cell_width(tolerance_us)
     cells = visits.groupBy(*_CELL).agg(
         F.floor(F.log2(F.count("*"))).alias("commonness"), (F.min("id") < F.max("id")).alias("is_shared")
     )

@@ -16,6 +16,8 @@ SALT = "salt"
 SALTS_PER_PARTITION = 4
 # A hash table of this many rows of a few numbers takes under 100 MB.
 MAX_BROADCAST_ROWS = 500_000
+# A task sorts or groups this many narrow rows in about 100 MB.
+ROWS_PER_TASK = 1_000_000
 
 
 def task_count(spark: SparkSession) -> int:
@@ -23,6 +25,14 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, copies: int = 1) -> int:
+    """Enough tasks to keep all cores busy and each task small, if it makes so many ``copies`` of stored ``rows``.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that very regular rows take.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() * copies // ROWS_PER_TASK + 1)
+
+
 def salt_count(spark: SparkSession) -> int:
     """Into how many parts a key must be cut to reach every shuffle partition."""
     return SALTS_PER_PARTITION * task_count(spark)

@@ -40,7 +40,7 @@ def overlapping_downloads(
     spark: SparkSession, study_dir: str, *, min_percent: int = 50, tolerance_us: int = overlaps.TOLERANCE_US
 ) -> DataFrame:
     """Downloads, archived or raw, whose reads largely recur in another download and would count twice."""
-    with Workspace(spark, "cleaning") as work:
+    with Workspace(spark, "cleaning", compact=True) as work:
         rows = _archived_and_raw(Study.open(spark, study_dir), work)
         return overlaps.overlapping_downloads(rows, min_percent, tolerance_us)
 

@@ -134,3 +134,10 @@ def test_only_downloads_that_lose_a_read_are_joined_read_by_read(spark, monkeypa
         repeats = overlaps.mark_repeats(one_overlap_among_many(spark), work).where("repeats_file IS NOT NULL")
         assert rows_of(repeats, "seq", "repeats_file") == [(1000, "long"), (1001, "long")]
     assert sizes == [2]
+
+
+def test_reads_that_are_alone_in_their_cell_enter_no_join(spark, monkeypatch):
+    sizes = sizes_of_lookups(monkeypatch, overlaps._CELL)
+    pairs = overlaps.overlapping_downloads(one_overlap_among_many(spark), tolerance_us=0)
+    assert rows_of(pairs, "source_file", "other_file", "n_shared") == [("short", "long", 2)]
+    assert sizes == [4]
