@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fishladder.operators.reads import LOAD, first_copies, is_complete
-from fishladder.operators.skew import broadcast_if_few, lookup
+from fishladder.operators.skew import broadcast_if_few
 from fishladder.parallel import run_together
 from fishladder.scratch import Workspace
 from fishladder.sources.tables import StoredTable, bucket_of
@@ -82,19 +82,20 @@ class Archive:
         """
         if not self.attempts.exists():
             self.build_attempts(study)
-        with Workspace(self.reads.spark, "refresh") as work:
+        with Workspace(self.reads.spark, "refresh", compact=True) as work:
             arriving, files = self._receive(clean_reads, work)
-            superseded = lookup(self.reads.read(near=files), files, files.columns, ["tag"])
+            loaded = self.reads.read(near=files).select(*files.columns, "tag").distinct()
+            superseded = work.spool(loaded.join(broadcast_if_few(files), files.columns, "left_semi"))
+            refetched = work.spool(superseded.select(*files.columns).distinct())
             touched = study.fish_only(arriving.select("tag").union(superseded.select("tag")).distinct())
             places = work.spool(self.fish_days.read().join(touched, "tag", "left_semi"))
-            fish = places.select("tag").distinct()
+            fish = broadcast_if_few(work.spool(places.select("tag").distinct()))
 
-            theirs = lookup(self.reads.read(near=places), fish, ["tag"], ["source_file", "read_no"])
-            staying = theirs.join(broadcast_if_few(files), files.columns, "left_anti")
+            staying = self.reads.read(near=places).join(broadcast_if_few(refetched), files.columns, "left_anti")
             old = self.attempts.read(near=places).join(fish, "tag", "left_semi")
-            new = self._attempts_of(staying.unionByName(arriving), study)
+            new = self._attempts_of(staying.unionByName(arriving), study, fish)
             self.attempts.exchange(old, new, ["tag", "presence"], "done", work)
-            self._store(arriving, files)
+            self._store(arriving, refetched)
 
     @property
     def _buckets(self) -> _TagBuckets:
@@ -111,10 +112,15 @@ class Archive:
     def _store(self, arriving: DataFrame, files: DataFrame) -> None:
         self.reads.upsert(arriving, broadcast_if_few(files), self._buckets.label())
 
-    def _attempts_of(self, archive_rows: DataFrame, study: Study) -> DataFrame:
-        """At equal times, seeded reads come first in their own order, then downloads by name and line."""
+    def _attempts_of(self, archive_rows: DataFrame, study: Study, fish: DataFrame | None = None) -> DataFrame:
+        """At equal times, seeded reads come first in their own order, then downloads by name and line.
+
+        The wanted ``fish`` are picked from the slots. Spark moves that test down to the scan if they are few,
+        and otherwise shuffles only the slots for it.
+        """
         order = {LOAD: F.when(F.col("origin") == "log", F.col("source_file")), "seq": F.col("read_no")}
-        attempts = study.with_rows(archive_rows.withColumns(order)).attempts()
+        slots = study.with_rows(archive_rows.withColumns(order)).slots
+        attempts = study.with_slots(slots if fish is None else slots.join(fish, "tag", "left_semi")).attempts()
         return attempts.withColumns({"week": _week_of("attempt_start"), "tag_bucket": self._buckets.column()})
 
 

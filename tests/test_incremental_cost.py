@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fishladder import StoredTable, Study, streaming
 from fishladder.jobs.archive import Archive
 from fishladder.jobs.corrections import CorrectableExport
+from fishladder.operators import skew
 from fishladder.operators.products import ATTEMPT_RATE_COLUMNS
 from fishladder.scratch import small_table
 from fishladder.sources import tables
@@ -156,3 +157,21 @@ def test_presences_from_scattered_batches_equal_those_of_one(spark, tmp_path):
     reads = [(no % 40, draw.randint(1, 6), at(draw.choice(times), draw.choice(DAYS)), "R") for no in range(700)]
     *_, scattered = follow(streaming.LivePresences, study, tmp_path / "parts", reads[:500], reads[500:600], reads[600:])
     assert [scattered] == follow(streaming.LivePresences, study, tmp_path / "whole", reads)
+
+
+def test_a_refresh_of_many_fish_condenses_the_archive_before_any_shuffle(no_guessing, season, monkeypatch, capsys):
+    def explaining(table, old, new, *others):
+        new.explain()
+        exchange(table, old, new, *others)
+
+    study, exchange = Study.open(no_guessing, season.folder.path), StoredTable.exchange
+    archive = Archive(no_guessing, f"{study.folder.path}/archive")
+    archive.seed(study.table("detections"))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(StoredTable, "exchange", explaining)
+    delivery = [(name, line_no, *read) for line_no, (*read, name) in enumerate(day_of_reads(19))]
+    archive.refresh(study, small_table(no_guessing, delivery, CLEAN_READ))
+
+    above_scan = capsys.readouterr().out.split("/archive/reads")[0]
+    assert "partial_" in above_scan.rsplit("Exchange hashpartitioning", 1)[1]
+    assert archive.attempts.read().count() == 2 * 11 * len(DAYS)
