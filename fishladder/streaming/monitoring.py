@@ -9,6 +9,7 @@ from fishladder.functions.clock import MINUTE_US, add_micros, epoch_micros, from
 from fishladder.functions.numbers import floor_to
 from fishladder.operators.calendar import assign_periods
 from fishladder.operators.reads import mark_listed
+from fishladder.operators.skew import broadcast_if_few, tasks_for
 from fishladder.scratch import Workspace
 from fishladder.streaming.base import LiveTable
 
@@ -32,14 +33,18 @@ class AntennaActivity(LiveTable):
 
     def update(self, fresh: DataFrame, label: str, work: Workspace) -> None:
         self.remember(fresh, label)
-        touched = fresh.select("window_start", "antenna", "day").distinct()
-        windows = (
-            self.history.read(near=touched)
-            .join(touched, touched.columns, "left_semi")
+        touched = broadcast_if_few(work.spool(fresh.select("window_start", "antenna", "day").distinct()))
+        self.table.upsert(work.spool(self._windows(touched)), touched, label)
+
+    def _windows(self, touched: DataFrame) -> DataFrame:
+        """The history has about a row per fish and window, so grouping it before the shuffle would only fill memory."""
+        history = self.history.read(near=touched)
+        return (
+            history.join(touched, touched.columns, "left_semi")
+            .repartition(tasks_for(history), "window_start", "antenna")
             .groupBy("window_start", add_micros("window_start", WINDOW_US).alias("window_end"), "antenna", "day")
             .agg(F.sum("count").alias("n_reads"), F.count_distinct("tag").alias("n_tags"))
         )
-        self.table.upsert(work.spool(windows), touched, label)
 
 
 class OffRosterAlerts(LiveTable):

@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 
 from fishladder import StoredTable, Study, streaming
+from fishladder.operators import skew
 from fishladder.scratch import Workspace
 from tests.support import (
     at,
@@ -159,3 +160,13 @@ def test_lines_are_ingested_or_quarantined_once(study, tmp_path):
     assert (tmp_path / "out/reads/read_date=2022-08-03").is_dir()
     quarantine = study.spark.read.parquet(f"{tmp_path}/out/quarantine")
     assert rows_of(quarantine, "line_no", "reason") == [(2, "garbled")] * 2 + [(3, "no_time")] * 2
+
+
+def test_fish_are_counted_in_as_many_tasks_as_the_history_needs(study, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 4)
+    reads = [read for tag in range(10) for read in swim(tag, "09:01@1 09:21@2 09:41@3 10:01@4")]
+    (windows,) = follow(streaming.AntennaActivity, study, tmp_path, reads)
+    assert [window[3:] for window in windows] == [(10, 10)] * 8
+
+    job = streaming.AntennaActivity(study, f"{tmp_path}/out")
+    assert job._windows(job.table.read().select("window_start", "antenna", "day")).rdd.getNumPartitions() > 80 / 4
