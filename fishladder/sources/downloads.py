@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fishladder.functions.numbers import whole_div
 from fishladder.operators.blocks import so_far
+from fishladder.operators.skew import task_count
 from fishladder.scratch import spool
 from fishladder.sources.files import SharedPath, escape_wildcards
 
@@ -53,7 +54,7 @@ def scan_logs(spark: SparkSession, folder: str, only: Sequence[str] | None = Non
     paths = list(map(escape_wildcards, [folder] if only is None else only))
     files = spark.read.load(paths, "binaryFile").select("path", "content", "_metadata.file_name", "_metadata.file_size")
     # Opening a file as bytes costs a quarter of opening it as text, and most downloads are tiny.
-    lines = _number_whole_files(files.where(is_small), source_file)
+    lines = _number_whole_files(_in_few_tasks(files.where(is_small)), source_file)
     if large := [escape_wildcards(path) for (path,) in files.where(~is_small).select("path").collect()]:
         lines = lines.unionByName(_number_split_files(spark.read.text(large, lineSep="\n"), source_file))
     return lines.withColumn("line", _without_last(F.col("line"), "\r"))
@@ -72,7 +73,7 @@ def list_downloads(spark: SparkSession, folder: str) -> dict[str, str]:
 def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The name, size and time of change of all files at or under ``paths``, without opening them."""
     files = spark.read.load(list(map(escape_wildcards, paths)), "binaryFile", recursiveFileLookup=True)
-    return files.select("_metadata.file_name", "length", "modificationTime")
+    return _in_few_tasks(files.select("_metadata.file_name", "length", "modificationTime"))
 
 
 def write_logs(lines: DataFrame, folder: str) -> None:
@@ -116,6 +117,12 @@ def write_logs(lines: DataFrame, folder: str) -> None:
     SharedPath(lines.sparkSession, f"{folder}/_SUCCESS").write_text("")
 
 
+def _in_few_tasks(files: DataFrame) -> DataFrame:
+    """With its stock settings Spark starts a task, and writes an output file, for every 32 tiny files."""
+    spark = files.sparkSession
+    return files.coalesce(max(task_count(spark), spark.sparkContext.defaultParallelism))
+
+
 def _name_on_disk() -> Column:
     name = F.col("source_file")
     for character, pattern in _UNSAFE_IN_NAMES.items():

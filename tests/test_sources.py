@@ -197,3 +197,12 @@ def test_a_table_that_must_be_small_is_never_cut_short(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="more than 2 rows"):
         collect_bounded(spark.range(3), 2, "rows")
+
+
+def test_tasks_do_not_multiply_with_tiny_downloads(spark, tmp_path):
+    session, n_tasks = spark.newSession(), max(8, spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.files.openCostInBytes", "128m")
+    for number in range(5 * n_tasks):
+        (tmp_path / f"{number}.txt").write_text("line")
+    for rows in (downloads.scan_logs(session, str(tmp_path)), downloads.list_files(session, [str(tmp_path)])):
+        assert rows.count() == 5 * n_tasks and rows.rdd.getNumPartitions() <= n_tasks
