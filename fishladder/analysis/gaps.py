@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fishladder.functions.clock import SECOND_US, seconds_between
-from fishladder.functions.numbers import whole_div
+from fishladder.functions.clock import DAY_US, SECOND_US, epoch_micros, seconds_between
+from fishladder.functions.numbers import floor_to, whole_div
 from fishladder.operators.blocks import so_far, throughout
 from fishladder.operators.sessions import merge_runs
+from fishladder.operators.skew import tasks_for
+from fishladder.scratch import Workspace, spool
 
 THRESHOLDS_S = (5, 10, 20, 40, 80, 160, 320, 640)
 PERMILLES = (500, 900, 950, 990, 999)
@@ -22,19 +24,38 @@ def threshold_sweep(slots: DataFrame, thresholds_s: Sequence[int] = THRESHOLDS_S
     """The number and shape of runs under each threshold, from slots no wider than the smallest.
 
     Runs under a larger threshold are unions of those under the smallest, so only these are
-    repeated per threshold, and they stay in the task that holds their tag.
+    repeated per threshold, and they stay in the task that holds their tag and day.
     """
     thresholds = F.explode(F.lit(list(thresholds_s)))
-    finest = merge_runs(slots, min(thresholds_s) * SECOND_US).withColumn("threshold_s", thresholds)
-    runs = merge_runs(finest, F.col("threshold_s").cast("bigint") * SECOND_US, per=["tag", "threshold_s"])
-    shapes = runs.groupBy("threshold_s").agg(
+    with Workspace(slots.sparkSession, "sweep") as work:
+        shapes = spool(_shapes(_runs_per_threshold(slots, thresholds_s, work)), "shapes")
+    every_threshold = slots.sparkSession.range(1, numPartitions=1).select(thresholds.alias("threshold_s"))
+    return every_threshold.join(shapes, "threshold_s", "left").fillna(0, ["n_runs", "n_single"])
+
+
+def _runs_per_threshold(slots: DataFrame, thresholds_s: Sequence[int], work: Workspace) -> DataFrame:
+    """Form runs day by day, then merge the few near midnight that may go on in another day."""
+    stored = work.spool(slots.select("tag", "first_ts", "last_ts", "n_reads", "max_antenna"))
+    first, last, day = epoch_micros("first_ts"), epoch_micros("last_ts"), F.col("day")
+    gap_us, per_day = F.col("threshold_s").cast("bigint") * SECOND_US, ["tag", "day"]
+    dated = stored.withColumn("day", floor_to(first, DAY_US))
+    by_day = dated.repartition(tasks_for(stored, len(thresholds_s)), *per_day)
+    finest = merge_runs(by_day, min(thresholds_s) * SECOND_US, per_day)
+    repeated = finest.withColumn("threshold_s", F.explode(F.lit(list(thresholds_s))))
+    pieces = work.spool(merge_runs(repeated, gap_us, [*per_day, "threshold_s"]))
+    # The last slot of a day may reach into the next, by less than a gap.
+    near_midnight = (first - day <= 2 * gap_us) | (day + DAY_US - last <= gap_us)
+    overnight = merge_runs(pieces.where(near_midnight), gap_us, ["tag", "threshold_s"])
+    return pieces.where(~near_midnight).drop("day").unionByName(overnight)
+
+
+def _shapes(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("threshold_s").agg(
         F.count("*").alias("n_runs"),
         F.count_if(F.col("n_reads") == 1).alias("n_single"),
         F.avg(seconds_between("first_ts", "last_ts")).alias("mean_duration_s"),
         F.avg("max_antenna").alias("mean_max_antenna"),
     )
-    every_threshold = slots.sparkSession.range(1, numPartitions=1).select(thresholds.alias("threshold_s"))
-    return every_threshold.join(shapes, "threshold_s", "left").fillna(0, ["n_runs", "n_single"])
 
 
 def gap_histogram(steps: DataFrame, entry_antenna: int) -> DataFrame:

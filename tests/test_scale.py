@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fishladder import Study
-from fishladder.analysis import movement
+from fishladder.analysis import gaps, movement
 from fishladder.jobs.ingest import Downloads
 from fishladder.operators import graph, skew, tracks
 from fishladder.operators.calendar import DAY_KEYS, assign_periods, period_days
@@ -140,3 +140,16 @@ def test_long_chains_and_hubs_contract_in_few_passes(spark, monkeypatch):
     sizes = components.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size"))
     assert rows_of(sizes, "least", "size") == [(0, 1000), (2000, 501), (7000, 2)]
     assert len(passes) < 25
+
+
+def test_a_sweep_spreads_one_tag_over_tasks_and_joins_its_runs_across_midnight(spark, monkeypatch):
+    def watching(stretches, *others):
+        largest.append(max(rows_of(stretches.groupBy(F.spark_partition_id()).count(), "count"))[0])
+        return merge(stretches, *others)
+
+    largest, merge = [], gaps.merge_runs
+    monkeypatch.setattr(gaps, "merge_runs", watching)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    sweep = gaps.threshold_sweep(condense(with_slot(flood(spark, 4000, "id * 600"), gap_s=7)), [7, 600])
+    assert rows_of(sweep, "threshold_s", "n_runs", "mean_duration_s") == [(7, 4000, 0), (600, 1, 3999 * 600)]
+    assert max(largest) < 2000
