@@ -13,7 +13,7 @@ from fishladder.config import StudyConfig
 from fishladder.operators import cleaning
 from fishladder.parallel import run_together
 from fishladder.scratch import Workspace, small_table, spool
-from fishladder.sources.downloads import list_downloads, scan_logs
+from fishladder.sources.downloads import DownloadListing, list_downloads
 from fishladder.sources.tables import StoredTable
 
 FILES_PER_BATCH = 100_000
@@ -68,6 +68,7 @@ class LogIngest:
         self._downloads_dir = downloads_dir
         self._files_per_batch = files_per_batch
         self._config = config
+        self._listing: DownloadListing | None = None
         self.reads = StoredTable(spark, f"{output_dir}/reads", ["batch", "read_date"])
         self.quarantine = StoredTable(spark, f"{output_dir}/quarantine", ["batch"])
         self.manifest = StoredTable(spark, f"{output_dir}/manifest", ["batch"])
@@ -83,7 +84,7 @@ class LogIngest:
 
         A first run has a batch even without downloads, which leaves empty tables.
         """
-        paths = list_downloads(self._spark, self._downloads_dir)
+        paths = self._listing = list_downloads(self._spark, self._downloads_dir)
         if self.manifest.exists():
             unrecorded = self._names(paths).join(self.manifest.read(), "source_file", "left_anti")
             paths = {name: paths[name] for name in unrecorded.toArrow()["source_file"].to_pylist()}
@@ -95,8 +96,8 @@ class LogIngest:
 
     def store(self, batch: Mapping[str, str], work: Workspace | None = None) -> Downloads:
         """Write the reads and the quarantine of a batch."""
-        lines = scan_logs(self._spark, self._downloads_dir, only=list(batch.values()))
-        downloads = Downloads.parse(lines, self._config, work)
+        listing = self._listing or list_downloads(self._spark, self._downloads_dir)
+        downloads = Downloads.parse(listing.scan(batch), self._config, work)
         by_day = downloads.reads().withColumn("read_date", F.col("ts").cast("date")).hint("rebalance", "read_date")
         run_together(
             self._spark,

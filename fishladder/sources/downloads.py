@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import unquote
@@ -48,11 +49,19 @@ def scan_logs(spark: SparkSession, folder: str, only: Sequence[str] | None = Non
     with ``.`` or ``_`` are not data. With ``only``, some paths from :func:`list_downloads`, the folder
     is not listed and no other files are opened.
     """
-    source_file = _source_file(_has_encoded_names(spark, folder))
+    files = _open_files(spark, [folder] if only is None else only)
+    return _lines_of(files, _source_file(_has_encoded_names(spark, folder)))
+
+
+def _open_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    files = spark.read.load(list(map(escape_wildcards, paths)), "binaryFile")
+    return files.select("path", "content", "_metadata.file_name", "_metadata.file_size")
+
+
+def _lines_of(files: DataFrame, source_file: Column) -> DataFrame:
+    spark = files.sparkSession
     is_compressed = F.col("file_name").rlike(rf"\.{_COMPRESSED}$")
     is_small = (F.col("file_size") <= WHOLE_FILE_BYTES) & ~is_compressed
-    paths = list(map(escape_wildcards, [folder] if only is None else only))
-    files = spark.read.load(paths, "binaryFile").select("path", "content", "_metadata.file_name", "_metadata.file_size")
     # Opening a file as bytes costs a quarter of opening it as text, and most downloads are tiny.
     lines = _number_whole_files(_in_few_tasks(files.where(is_small)), source_file)
     if large := [escape_wildcards(path) for (path,) in files.where(~is_small).select("path").collect()]:
@@ -60,11 +69,34 @@ def scan_logs(spark: SparkSession, folder: str, only: Sequence[str] | None = Non
     return lines.withColumn("line", _without_last(F.col("line"), "\r"))
 
 
-def list_downloads(spark: SparkSession, folder: str) -> dict[str, str]:
+class DownloadListing(dict[str, str]):
+    """The paths of a folder's downloads by name, listed once for any number of scans."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        is_encoded = _has_encoded_names(spark, folder)
+        self._folder = folder
+        self._files = _open_files(spark, [folder])
+        self._source_file = _source_file(is_encoded)
+        super().__init__(_paths_by_name(self._files, is_encoded))
+        self._names = sorted(self)
+
+    def scan(self, batch: Mapping[str, str]) -> DataFrame:
+        """Like :func:`scan_logs` for some of the paths. Those of successive names are not looked up again."""
+        names = sorted(batch)
+        first = bisect_left(self._names, names[0]) if names else 0
+        if not names or self._names[first : first + len(names)] != names:
+            return scan_logs(self._files.sparkSession, self._folder, only=list(batch.values()))
+        return _lines_of(self._files.where(self._source_file.between(names[0], names[-1])), self._source_file)
+
+
+def list_downloads(spark: SparkSession, folder: str) -> DownloadListing:
     """The path of each download in ``folder``, empty ones too, by its ``source_file``."""
-    paths = map(unquote, spark.read.load(escape_wildcards(folder), "binaryFile").inputFiles())
-    named = {path.rpartition("/")[2]: path for path in paths}
-    if not _has_encoded_names(spark, folder):
+    return DownloadListing(spark, folder)
+
+
+def _paths_by_name(files: DataFrame, is_encoded: bool) -> dict[str, str]:
+    named = {path.rpartition("/")[2]: path for path in map(unquote, files.inputFiles())}
+    if not is_encoded:
         return named
     encoded = "|".join(f"%{ord(character):X}" for character in _UNSAFE_IN_NAMES)
     return {re.sub(encoded, lambda found: unquote(found[0]), name): path for name, path in named.items()}

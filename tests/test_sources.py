@@ -206,3 +206,19 @@ def test_tasks_do_not_multiply_with_tiny_downloads(spark, tmp_path):
         (tmp_path / f"{number}.txt").write_text("line")
     for rows in (downloads.scan_logs(session, str(tmp_path)), downloads.list_files(session, [str(tmp_path)])):
         assert rows.count() == 5 * n_tasks and rows.rdd.getNumPartitions() <= n_tasks
+
+
+def test_successive_downloads_are_scanned_from_one_listing_and_open_no_others(spark, tmp_path, monkeypatch):
+    names = ["a.txt", "b +%20.txt", "b!.txt", "bé.txt", "c.txt"]
+    for name in names:
+        (tmp_path / name).write_text("line")
+    listing = downloads.list_downloads(spark, str(tmp_path))
+    # A file made unopenable for the test.
+    (tmp_path / "c.txt").unlink()
+
+    def scanned(wanted: list[str]) -> list[str]:
+        return [name for name, *_ in rows_of(listing.scan({name: listing[name] for name in wanted}))]
+
+    assert scanned(names[0:3:2]) == names[0:3:2]
+    monkeypatch.delattr(downloads, "_open_files")
+    assert scanned(names[1:4]) == names[1:4]
