@@ -19,7 +19,7 @@ from fishladder.functions.numbers import whole_div
 from fishladder.operators.blocks import so_far
 from fishladder.operators.skew import task_count
 from fishladder.scratch import spool
-from fishladder.sources.files import SharedPath, escape_wildcards
+from fishladder.sources.files import SharedPath, escape_wildcards, input_files
 
 # Files up to this size are read in one piece; larger and compressed ones line by line. The lines are the same.
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
@@ -95,7 +95,7 @@ def list_downloads(spark: SparkSession, folder: str) -> DownloadListing:
 
 
 def _paths_by_name(files: DataFrame, is_encoded: bool) -> dict[str, str]:
-    named = {path.rpartition("/")[2]: path for path in map(unquote, files.inputFiles())}
+    named = {path.rpartition("/")[2]: path for path in map(unquote, input_files(files))}
     if not is_encoded:
         return named
     encoded = "|".join(f"%{ord(character):X}" for character in _UNSAFE_IN_NAMES)

@@ -14,7 +14,7 @@ from posixpath import basename, dirname
 import pyarrow as pa
 from py4j.java_gateway import JavaClass, JavaObject
 from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
@@ -109,6 +109,12 @@ def escape_wildcards(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """The same as ``rows.inputFiles()``, which makes a call to the JVM for each file, but fetched as one text."""
+    predef = getattr(rows.sparkSession._jvm, "scala.Predef")
+    return list(filter(None, predef.genericWrapArray(rows._jdf.inputFiles()).mkString("\0").split("\0")))
+
+
 def copy_files(spark: SparkSession, stem: str, copies: Sequence[Sequence[str]]) -> None:
     """Let the executors copy each source to its target, both given by what follows the path ``stem``.
 

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.java_collections import JavaArray
 from pyspark.errors import PySparkException
 
 from fishladder import Study
@@ -222,3 +223,11 @@ def test_successive_downloads_are_scanned_from_one_listing_and_open_no_others(sp
     assert scanned(names[0:3:2]) == names[0:3:2]
     monkeypatch.delattr(downloads, "_open_files")
     assert scanned(names[1:4]) == names[1:4]
+
+
+def test_the_names_of_downloads_are_not_fetched_one_by_one(spark, tmp_path, monkeypatch):
+    assert downloads.list_downloads(spark, str(tmp_path)) == {}
+    for name in "abc":
+        (tmp_path / name).write_text("line")
+    monkeypatch.setattr(JavaArray, "__getitem__", lambda *_: pytest.fail("a single path was fetched"))
+    assert sorted(downloads.list_downloads(spark, str(tmp_path))) == ["a", "b", "c"]
