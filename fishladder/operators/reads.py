@@ -6,6 +6,8 @@ an optional ``load`` column comes between the two; nulls sort first.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +35,15 @@ def in_download_order(logged_reads: DataFrame) -> DataFrame:
     return logged_reads.withColumns({LOAD: F.col("source_file"), "seq": F.col("line_no")})
 
 
-def first_copies(reads: DataFrame) -> DataFrame:
-    """Each physical read once, as it was first loaded, with its ``n_copies`` and ``read_date``."""
-    return reads.groupBy("tag", "antenna", "ts").agg(
+def first_copies(reads: DataFrame, *aggregates: Column, within: Sequence[str] = ()) -> DataFrame:
+    """Each physical read once, as it was first loaded, with its ``n_copies``, ``read_date`` and further ``aggregates``.
+
+    ``within`` names columns that all copies share. They are kept, and reads partitioned by them are not shuffled again.
+    """
+    return reads.groupBy("tag", "antenna", "ts", *within).agg(
         F.min("seq").alias("seq"),
         F.min_by("source_file", "seq").alias("source_file"),
         F.count("*").alias("n_copies"),
         F.col("ts").cast("date").alias("read_date"),
+        *aggregates,
     )

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fishladder.functions.clock import MINUTE_US, epoch_micros
+from fishladder.functions.numbers import whole_div
 from fishladder.operators.calendar import assign_periods
 from fishladder.operators.cleaning import parse_lines
 from fishladder.operators.reads import first_copies
+from fishladder.operators.skew import tasks_for
 from fishladder.schemas import ddl
 from fishladder.scratch import Workspace
 from fishladder.streaming.base import LiveJob, LiveTable
@@ -54,13 +57,19 @@ class LiveLogIngest(LiveJob):
 class DistinctReads(LiveTable):
     """Passes on each physical read once, however often and however late it is sent again.
 
-    The table of reads is its own memory, and a batch is compared only with the days that it holds.
+    The table of reads is its own memory, and a batch is compared only with the days that it holds. One shuffle
+    finds the copies both within the batch and in the table. It keeps a fish's hour together, which compresses well.
     """
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        return self.filed(first_copies(self.study.with_rows(batch).complete_rows), "ts").drop("n_copies", "read_date")
+        return self.filed(self.study.with_rows(batch).complete_rows, "ts")
 
     def update(self, fresh: DataFrame, label: str, work: Workspace) -> None:
+        copies = fresh.withColumn("is_new", F.lit(True))
         if self.table.exists():
-            fresh = fresh.join(self.table.read(near=fresh), ["tag", "antenna", "ts"], "left_anti")
-        self.remember(fresh, label, self.table)
+            known = self.table.read(near=fresh).drop("seq", "source_file").withColumn("is_new", F.lit(False))
+            copies = copies.unionByName(known, allowMissingColumns=True)
+        hour = whole_div(epoch_micros("ts"), 60 * MINUTE_US)
+        by_hour = copies.withColumn("hour", hour).repartition(tasks_for(copies), "tag", "hour")
+        reads = first_copies(by_hour, F.every("is_new").alias("is_new"), within=["hour", *self.partition_by])
+        self.remember(reads.where("is_new").drop("hour", "n_copies", "read_date", "is_new"), label, self.table)

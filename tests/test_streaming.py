@@ -170,3 +170,12 @@ def test_fish_are_counted_in_as_many_tasks_as_the_history_needs(study, tmp_path,
 
     job = streaming.AntennaActivity(study, f"{tmp_path}/out")
     assert job._windows(job.table.read().select("window_start", "antenna", "day")).rdd.getNumPartitions() > 80 / 4
+
+
+def test_a_batch_is_not_joined_to_the_reads_that_were_passed_on(study, tmp_path, monkeypatch, capsys):
+    append = StoredTable.append
+    monkeypatch.setattr(StoredTable, "append", lambda table, rows, label: rows.explain() or append(table, rows, label))
+    results = follow(streaming.DistinctReads, study, tmp_path, swim(1, "09:00@1"), swim(1, "09:00@1 10:00@1 10:00@1"))
+    assert results[-1] == [(1, 1, at("09:00"), 1, "R1_A.txt"), (1, 1, at("10:00"), 3, "R1_A.txt")]
+    plan = capsys.readouterr().out.rsplit("Physical Plan", 1)[1]
+    assert "Join" not in plan and plan.count("Exchange") == 2
