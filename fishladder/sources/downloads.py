@@ -24,6 +24,8 @@ from fishladder.sources.files import SharedPath, escape_wildcards, input_files
 # Files up to this size are read in one piece; larger and compressed ones line by line. The lines are the same.
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 LINES_PER_CHUNK = 10_000
+# Arrow sends Python 10,000 rows at a time, which are some 10 MB if each has so many characters.
+CHARS_PER_PIECE = 1024
 LINE_END = "\r\n"
 
 _BYTE_ORDER_MARK = "\ufeff".encode()
@@ -112,7 +114,8 @@ def write_logs(lines: DataFrame, folder: str) -> None:
     """Write one text file per ``source_file`` into a new folder, in line order and with CRLF.
 
     Lines are sorted and joined in chunks all over the cluster. A file can only have one writer,
-    but all that is left for it to do is to append finished chunks. ``_SUCCESS`` appears last.
+    but all that is left for it to do is to append finished chunks. It gets them in short pieces, so its
+    memory depends neither on the number of downloads nor on their size. ``_SUCCESS`` appears last.
     """
     target = SharedPath(lines.sparkSession, folder)
     if target.exists():
@@ -127,20 +130,21 @@ def write_logs(lines: DataFrame, folder: str) -> None:
         for name, parts in groupby(chunks, itemgetter("source_file")):
             # A task that is lost halfway leaves only a hidden draft, never a partial download.
             draft = f"{root}/_{uuid.uuid4().hex}"
-            with storage.open_output_stream(draft, compression=None) as stream:
+            with storage.open_output_stream(draft, compression=None, buffer_size=64 * CHARS_PER_PIECE) as stream:
                 for part in parts:
                     stream.write(part["text"])
             storage.move(draft, f"{root}/{name}")
         yield from ()
 
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    text = F.concat(F.array_join(in_order, LINE_END), F.lit(LINE_END)).cast("binary")
+    text = F.concat(F.array_join(in_order, LINE_END), F.lit(LINE_END))
     (
         lines.groupBy("source_file", whole_div("line_no", LINES_PER_CHUNK).alias("chunk"))
         .agg(text.alias("text"))
         .withColumn("source_file", _name_on_disk())
         .repartition("source_file")
         .sortWithinPartitions("source_file", "chunk")
+        .transform(_in_pieces)
         .mapInArrow(write_files, "source_file string")
         .write.format("noop")
         .mode("append")
@@ -149,6 +153,12 @@ def write_logs(lines: DataFrame, folder: str) -> None:
     SharedPath(lines.sparkSession, f"{folder}/_SUCCESS").write_text("")
 
 
+def _in_pieces(chunks: DataFrame) -> DataFrame:
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{CHARS_PER_PIECE}}}"), 0)
+    cut = chunks.select("source_file", F.explode_outer(pieces).alias("text"))
+    return cut.withColumn("text", F.col("text").cast("binary"))
+
+
 def _in_few_tasks(files: DataFrame) -> DataFrame:
     """With its stock settings Spark starts a task, and writes an output file, for every 32 tiny files."""
     spark = files.sparkSession

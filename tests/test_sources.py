@@ -231,3 +231,14 @@ def test_the_names_of_downloads_are_not_fetched_one_by_one(spark, tmp_path, monk
         (tmp_path / name).write_text("line")
     monkeypatch.setattr(JavaArray, "__getitem__", lambda *_: pytest.fail("a single path was fetched"))
     assert sorted(downloads.list_downloads(spark, str(tmp_path))) == ["a", "b", "c"]
+
+
+def test_long_downloads_reach_their_writer_in_short_pieces(spark, tmp_path, monkeypatch):
+    # Line noise made up for the test.
+    texts = ["é\U0001f41f" * 3000, "", "x" * 1023, "end"] * 5
+    sent, cut = [], downloads._in_pieces
+    monkeypatch.setattr(downloads, "_in_pieces", lambda chunks: sent.append(cut(chunks)) or sent[0])
+    lines = small_table(spark, download("long.txt", *texts), "source_file string, line_no long, line string")
+    downloads.write_logs(lines, f"{tmp_path}/out")
+    assert (tmp_path / "out/long.txt").read_bytes() == "".join(f"{text}\r\n" for text in texts).encode()
+    assert max(len(text.decode()) for (text,) in rows_of(sent[0], "text")) == downloads.CHARS_PER_PIECE
