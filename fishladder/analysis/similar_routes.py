@@ -10,6 +10,7 @@ runs are searched for. Two lower bounds rule out most pairs. Both are half a Man
 Routes are sorted into *tiles* of similar ones. A search in its own tile gives each route a radius. It is then sent
 only to the tiles that lie within that radius: first by their *band* of total crossings, then by the box around
 their counts. In a tile, routes are warped in the order of their bounds, until the bound exceeds the radius.
+Distances are small whole numbers, so most routes could at best tie. Those that would lose the tie are not warped.
 """
 
 from __future__ import annotations
@@ -28,14 +29,17 @@ from fishladder.operators.blocks import with_row_numbers
 from fishladder.operators.skew import lookup, salted_join, task_count
 from fishladder.scratch import Workspace
 
-ROUTES_PER_TILE = 512
+ROUTES_PER_TILE = 2048
 # The total crossings of a band's routes differ by a factor of about 1 + 1 / this.
 BANDS_PER_E_FOLD = 4
 # Pairs are warped together in arrays of about so many numbers.
-CELLS_AT_ONCE = 1 << 16
+CELLS_AT_ONCE = 1 << 17
+# Tables are filled by diagonals if these hold so many numbers; shorter ones do not pay for their steps.
+MIN_DIAGONAL_CELLS = 512
 
 _COUNTS = ("crossings", "visits")
 _FAR = 2**60
+_ANY_ID = 2**63 - 1
 
 
 def similar_runs(legs: DataFrame, antennas: range, work: Workspace, top: int = 3) -> DataFrame:
@@ -99,16 +103,19 @@ def _in_tiles(routes: DataFrame, antennas: range, work: Workspace) -> DataFrame:
 def _nearest_routes(tiled: DataFrame, top: int, work: Workspace) -> DataFrame:
     """For the ``key`` of each rare route, the ``top`` other routes by ``distance`` and their earliest run."""
     rare = tiled.where("is_rare")
-    at_home = work.spool(_search(rare.withColumns({"radius": F.lit(_FAR), "lot": F.lit(0).cast("long")}), tiled, top))
-    radii = at_home.groupBy("key").agg(F.when(F.count("*") == top, F.max("distance")).alias("radius"))
-    seekers = rare.join(radii, "key", "left").fillna({"radius": _FAR}).withColumnRenamed("tile", "home")
+    no_limits = {"radius": _FAR, "last_id": _ANY_ID}
+    at_first = {name: F.lit(value).cast("long") for name, value in (no_limits | {"lot": 0}).items()}
+    at_home = work.spool(_search(rare.withColumns(at_first), tiled, top))
+    worst = F.max(F.struct(F.col("distance").alias("radius"), F.col("other_id").alias("last_id")))
+    limits = at_home.groupBy("key").agg(F.when(F.count("*") == top, worst).alias("worst")).select("key", "worst.*")
+    seekers = rare.join(limits, "key", "left").fillna(no_limits).withColumnRenamed("tile", "home")
 
     reach, travel = 2 * F.col("radius"), F.col("travel")
     in_bands = seekers.withColumn("band", F.explode(F.sequence(_band(travel - reach), _band(travel + reach))))
     sent = work.spool(
         salted_join(in_bands, work.spool(_boxes(tiled)), ["band"], ["home"])
         .where((F.col("tile") != F.col("home")) & (F.greatest(*map(_distance_to_box, _COUNTS)) <= reach))
-        .select(*tiled.columns, "radius")
+        .select(*tiled.columns, *no_limits)
     )
     lots = work.spool(sent.groupBy("tile").agg(F.ceil(F.count("*") / ROUTES_PER_TILE).alias("n_lots")))
     in_lots = lookup(sent, lots, ["tile"], ["id"]).withColumn("lot", F.pmod(F.xxhash64("id"), "n_lots"))
@@ -140,8 +147,8 @@ def _search(seekers: DataFrame, tiled: DataFrame, top: int) -> DataFrame:
 
     def search_cell(rows: pa.Table) -> pa.Table:
         is_seeker = rows["radius"].is_valid()
-        sought, offered = rows.filter(is_seeker), rows.filter(pc.invert(is_seeker)).sort_by("id")
-        ones, others, distances = _nearest(sought, offered, top)
+        sought, offered = rows.filter(is_seeker), rows.filter(pc.invert(is_seeker))
+        ones, others, distances = _nearest(sought, offered, top, sought["last_id"].to_numpy())
         found = [sought["key"].take(ones), offered["key"].take(others), offered["id"].take(others), distances]
         return pa.table(found, ["key", "other_key", "other_id", "distance"])
 
@@ -177,49 +184,113 @@ def _counts(route: np.ndarray, antennas: range) -> dict[str, object]:
     return {"crossings": np.append(crossings[:-1], route[[0, -1]]), "visits": visits, "travel": crossings.sum()}
 
 
+def _integers_for(greatest: int) -> type[np.signedinteger]:
+    """The narrowest type that reaches beyond ``greatest``. Sums of narrow numbers are several times as fast."""
+    return next((kind for kind in (np.int8, np.int16, np.int32) if greatest < np.iinfo(kind).max), np.int64)
+
+
 def _lower_bounds(sought: pa.Table, offered: pa.Table) -> np.ndarray:
     """A bound on the distance from each sought route (row) to each offered one (column)."""
 
-    def manhattan(name: str) -> np.ndarray:
-        ones, others = (pc.list_flatten(rows[name]).to_numpy().reshape(len(rows), -1).T for rows in (sought, offered))
-        return sum(np.abs(np.subtract.outer(*count)) for count in zip(ones, others, strict=True))
+    def counts(rows: pa.Table, name: str) -> np.ndarray:
+        return pc.list_flatten(rows[name]).to_numpy().reshape(len(rows), -1)
+
+    return (np.maximum(*(_manhattan(counts(sought, name), counts(offered, name)) for name in _COUNTS)) + 1) // 2
 
-    return (np.maximum(*map(manhattan, _COUNTS)) + 1) // 2
 
+def _manhattan(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The distances between the rows of two arrays, summed in strips that fit the processor's cache."""
+    both = np.vstack([ones, others])
+    both -= both.min(axis=0)
+    kind = _integers_for(both.max(axis=0).sum())
+    ones, others = np.hsplit(both.T.astype(kind, order="C"), [len(ones)])
+    totals = np.zeros((ones.shape[1], others.shape[1]), kind)
+    height = 1 + CELLS_AT_ONCE // totals.shape[1]
+    for start in range(0, len(totals), height):
+        strip = totals[start : start + height]
+        gaps = np.empty_like(strip)
+        for own, theirs in zip(ones[:, start : start + height, None], others, strict=True):
+            strip += np.abs(np.subtract(own, theirs, out=gaps), out=gaps)
+    return totals
 
-def _nearest(sought: pa.Table, offered: pa.Table, top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, offered row and distance of each sought route's ``top`` within its radius; ties go to the earlier row."""
-    routes, radii = _Routes.of(sought, offered), sought["radius"].to_numpy()[:, None]
-    bounds = _lower_bounds(sought, offered)
-    bounds[np.equal.outer(sought["id"].to_numpy(), offered["id"].to_numpy())] = _FAR + 1
-    by_bound, distances = bounds.argsort(axis=1), np.full_like(bounds, _FAR + 1)
-    done, next_stop = 0, 2 * top
-    while (is_due := np.take_along_axis(bounds, by_bound[:, done:next_stop], axis=1) <= radii).any():
-        ones, others = is_due.nonzero()[0], by_bound[:, done:next_stop][is_due]
-        distances[ones, others] = _warp_distances(routes, ones, len(sought) + others)
-        if len(offered) >= top:
-            radii = np.minimum(radii, np.partition(distances, top - 1, axis=1)[:, top - 1 : top])
-        done, next_stop = next_stop, 2 * next_stop
 
-    best = distances.argsort(axis=1, kind="stable")[:, :top]
-    is_found = np.take_along_axis(distances, best, axis=1) <= radii
-    ones, others = is_found.nonzero()[0], best[is_found]
-    return ones, others, distances[ones, others]
+def _nearest(sought: pa.Table, offered: pa.Table, top: int, last_ids: np.ndarray | int = _ANY_ID) -> np.ndarray:
+    """Row, offered row and distance of each sought route's ``top`` within its radius; ties go to the smaller id.
+
+    At the radius itself, only routes with ids up to the sought one's entry in ``last_ids`` count.
+    """
+    routes, bounds = _Routes.of(sought, offered), _lower_bounds(sought, offered)
+    own_ids, ids = sought["id"].to_numpy(), offered["id"].to_numpy()
+    radii, last_ids = sought["radius"].to_numpy().copy(), np.full(len(sought), last_ids)
+
+    def within_limits(ones: np.ndarray, others: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        is_within = (distances + (ids[others] > last_ids[ones]) <= radii[ones]) & (ids[others] != own_ids[ones])
+        return np.array([ones[is_within], others[is_within], distances[is_within]])
+
+    best, highest = np.empty((3, 0), np.int64), bounds.max(axis=1)
+    done, width = bounds.min(axis=1).astype(np.int64) - 1, 1
+    while len(rows := np.flatnonzero(done < np.minimum(radii, highest))):
+        stops = np.minimum(done + width, np.minimum(radii, highest))
+        ones, others = _cells_between(bounds, rows, done, stops)
+        ones, others, _ = within_limits(ones, others, bounds[ones, others])
+        found = np.hstack([best, within_limits(ones, others, _warp_distances(routes, ones, len(sought) + others))])
+        found = found[:, np.lexsort((ids[found[1]], found[2], found[0]))]
+        places = np.arange(found.shape[1]) - found[0].searchsorted(found[0])
+        best, (ones, others, distances) = found[:, places < top], found[:, places == top - 1]
+        radii[ones], last_ids[ones] = distances, ids[others]
+        done, width = stops, 2 * width
+    return best
+
+
+def _cells_between(bounds: np.ndarray, rows: np.ndarray, above: np.ndarray, up_to: np.ndarray) -> list[np.ndarray]:
+    """Row and column of those ``bounds`` in some ``rows`` that lie between the two limits of their row."""
+    lower, upper = (limits[rows, None].astype(bounds.dtype) for limits in (above, up_to))
+    chosen = bounds[rows]
+    places, columns = np.divmod(np.flatnonzero((lower < chosen) & (chosen <= upper)), bounds.shape[1])
+    return [rows[places], columns]
 
 
 def _warp_distances(routes: _Routes, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The distance of each pair. Pairs of like length are warped together, looping over the shorter route only."""
+    """The distance of each pair. Pairs of like lengths are warped together."""
     shorter, longer = np.where(routes.lengths[ones] <= routes.lengths[others], [ones, others], [others, ones])
-    sizes = np.frexp(routes.lengths[longer])[1]
+    sizes = np.frexp(routes.lengths)[1].astype(np.int16)
+    shapes = sizes[longer] << 8 | sizes[shorter]
     distances = np.empty(len(ones), np.int64)
-    for size in np.unique(sizes).tolist():
-        alike = np.flatnonzero(sizes == size)
-        for pairs in np.array_split(alike, min(len(alike), 1 + (len(alike) << size) // CELLS_AT_ONCE)):
-            distances[pairs] = _warp(routes, shorter[pairs], longer[pairs])
+    for shape in np.flatnonzero(np.bincount(shapes)).tolist():
+        alike = np.flatnonzero(shapes == shape)
+        n_cells = len(alike) * int(routes.lengths[longer[alike]].max())
+        for pairs in np.array_split(alike, min(len(alike), 1 + n_cells // CELLS_AT_ONCE)):
+            is_wide = routes.lengths[shorter[pairs]].sum() >= MIN_DIAGONAL_CELLS
+            distances[pairs] = (_warp_by_diagonals if is_wide else _warp_by_rows)(routes, shorter[pairs], longer[pairs])
     return distances
 
 
-def _warp(routes: _Routes, shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
+def _warp_by_diagonals(routes: _Routes, shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
+    """Fill the tables of many pairs a diagonal at a time. Its cells depend only on the two diagonals before."""
+    rows, columns = routes.side_by_side(shorter), routes.side_by_side(longer)
+    height, width = len(rows), len(columns)
+    least, most = int(min(rows.min(), columns.min())), int(max(rows.max(), columns.max()))
+    # Every cell can be reached in as many steps as the longer side has.
+    kind = _integers_for((most - least) * width)
+    rows, backwards = (rows - least).astype(kind), (columns[::-1] - least).astype(kind)
+
+    # A diagonal is kept by row, from 1. Whatever lies outside the table stays too large to be chosen.
+    before, last, spare = np.full((3, height + 1, len(shorter)), np.iinfo(kind).max, kind)
+    last[1] = np.abs(rows[0] - backwards[-1])
+    pairs = np.arange(len(shorter))
+    in_last_rows = routes.lengths[shorter].astype(np.int64) * len(pairs) + pairs
+    at_ends = [last.take(in_last_rows)]
+    for diagonal in range(1, height + width - 1):
+        start, stop, shift = max(0, diagonal - width + 1), min(height, diagonal + 1), width - 1 - diagonal
+        cells = np.minimum(last[start:stop], last[start + 1 : stop + 1], out=spare[start + 1 : stop + 1])
+        np.minimum(cells, before[start:stop], out=cells)
+        cells += np.abs(rows[start:stop] - backwards[start + shift : stop + shift])
+        before, last, spare = last, spare, before
+        at_ends.append(last.take(in_last_rows))
+    return np.array(at_ends)[routes.lengths[shorter] + routes.lengths[longer] - 2, pairs]
+
+
+def _warp_by_rows(routes: _Routes, shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
     """Fill the tables of many pairs a row at a time. Within a row, a running minimum stands for the loop."""
     columns, ends = routes.side_by_side(longer), (routes.lengths[longer] - 1, np.arange(len(longer)))
     entries = np.full_like(columns, _FAR)

@@ -7,7 +7,7 @@ import random
 from collections import defaultdict
 from datetime import timedelta
 from functools import cache
-from itertools import groupby
+from itertools import groupby, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +57,10 @@ def described(routes: list[tuple[int, ...]]) -> pa.Table:
     return pa.Table.from_pylist([row | similar_routes._counts(np.array(row["route"]), range(1, 7)) for row in rows])
 
 
+def within(table: pa.Table, radius: int) -> pa.Table:
+    return table.set_column(table.column_names.index("radius"), "radius", [[radius] * len(table)])
+
+
 def ascents(draw: random.Random, n_routes: int) -> list[tuple[int, ...]]:
     routes = []
     for _ in range(n_routes):
@@ -85,6 +89,42 @@ def test_bounds_spare_most_warps(monkeypatch):
     assert len(warped) < len(table) ** 2 / 5
 
 
+def test_routes_that_would_lose_a_tie_are_not_warped(monkeypatch):
+    # Each goes to and fro in the same stretches in another order, so that their bounds are all alike.
+    swings = sorted(set(permutations([(2, 3), (2, 3), (2, 3), (4, 3), (4, 3), (4, 3)])))
+    own, *shuffled = [sum(order, (3,)) for order in swings]
+    table = described([own, (2, *own), (4, *own), (*own, 2), *((*route, 4) for route in shuffled)])
+    measure, warped = similar_routes._warp_distances, []
+    monkeypatch.setattr(similar_routes, "_warp_distances", lambda *pairs: warped.extend(pairs[1]) or measure(*pairs))
+    found = similar_routes._nearest(within(table[:1], 1), table, top=3, last_ids=3)
+    assert found.T.tolist() == [[0, 1, 1], [0, 2, 1], [0, 3, 1]]
+    assert len(warped) == 3
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(ROUTES, min_size=2, max_size=12, unique=True), st.integers(0, 30), st.integers(0, 12))
+def test_the_nearest_within_a_radius_are_those_of_warping_with_all(routes, radius, last_id):
+    table = within(described(routes), radius)
+    sought, offered = range(0, len(routes), 2), range(len(routes) - 1, 0, -1)
+    expected = []
+    for one in sought:
+        ranked = sorted((warp(routes[one], routes[other]), other) for other in offered if other != one)
+        expected += [(one, other, distance) for distance, other in ranked[:3] if (distance, other) <= (radius, last_id)]
+    found = similar_routes._nearest(table.take(list(sought)), table.take(list(offered)), 3, last_id)
+    assert [(sought[one], offered[other], distance) for one, other, distance in found.T] == expected
+
+
+@pytest.mark.parametrize("spacing", [1, 2, 300, 2**24, 2**27])
+def test_many_pairs_are_warped_exactly_however_far_apart_the_antennas(spacing):
+    draw = random.Random(11)
+    walks = [collapsed(draw.choices(range(-8, 9), k=draw.randint(1, 20))) for _ in range(30)]
+    routes = [tuple(spacing * antenna for antenna in walk) for walk in [*walks, (-8, -7) * 7, (7, 8) * 7]]
+    exact = [warp(one, other) for one in routes for other in routes]
+    ones, others = np.tile(np.indices((len(routes), len(routes))).reshape(2, -1), 100)
+    distances = similar_routes._warp_distances(similar_routes._Routes.of(described(routes)), ones, others)
+    assert distances.tolist() == exact * 100
+
+
 def test_neighbours_are_found_across_many_tiles(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(similar_routes, "ROUTES_PER_TILE", 16)
     draw = random.Random(10)
